@@ -1,0 +1,422 @@
+"""Flatten one Python file into plain rows with the standard parser and tokenizer.
+
+This is the only per-file Python in the analysis. It records what is written and where it stands,
+and computes no metric and no finding: those are Spark expressions over the rows. Source text is
+parsed, never compiled or run.
+"""
+
+import ast
+import io
+import token
+import tokenize
+from collections.abc import Callable, Collection, Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from operator import attrgetter
+from typing import Any, NamedTuple
+
+import pyarrow as pa
+
+FUNCTION_KINDS = ("FunctionDef", "AsyncFunctionDef")
+DEFINITION_KINDS = (*FUNCTION_KINDS, "ClassDef")
+COMPREHENSION_KINDS = ("ListComp", "SetComp", "DictComp", "GeneratorExp")
+LOOP_KINDS = ("For", "AsyncFor", "While")
+
+
+class Place(NamedTuple):
+    """What surrounds a node. The defaults describe the top level of a module.
+
+    ``scopes`` are the scopes that a name here can see, innermost first and without the module; an
+    inner scope always has the higher number. ``closure`` is the part of them that a nested scope
+    will see, and ``host`` the place where ``:=`` binds from inside a comprehension. ``owner`` is
+    the definition whose body holds the node: 0 for the module, None in a definition's header.
+    """
+
+    scopes: tuple[int, ...] = ()
+    closure: tuple[int, ...] = ()
+    scope_kind: str = "module"
+    host: Any = None
+    owner: int | None = 0
+    function: str = ""
+    in_assert: bool = False
+    in_loop: bool = False
+    in_annotation: bool = False
+
+    def enter(self, scope: int, kind: str) -> "Place":
+        """The place inside a new scope that opens here."""
+        return self._replace(
+            scopes=(scope, *(self.scopes if kind == "type_parameters" else self.closure)),
+            closure=self.closure if kind == "class" else (scope, *self.closure),
+            scope_kind=kind,
+            host=(self.host or self) if kind == "comprehension" else None,
+            in_loop=False,
+        )
+
+
+@dataclass(slots=True)
+class Visit:
+    """A node as the walk met it. ``slot`` names the parent's field, as in ``If.orelse``."""
+
+    node: ast.AST
+    parent: Any
+    slot: str | None
+    position: int
+    depth: int
+    place: Place
+    kind: str = ""
+    node_no: int = 0
+    inside: dict[str, Place] | None = None
+
+
+_PLACE_CHANGING_KINDS = frozenset(
+    {*DEFINITION_KINDS, *COMPREHENSION_KINDS, *LOOP_KINDS}
+    | {"Lambda", "TypeAlias", "Assert", "NamedExpr", "AnnAssign", "comprehension", "arg"}
+)
+_SCALAR_FIELDS = frozenset({"id", "attr", "arg", "name", "kind", "type_comment"})
+
+
+def _places_inside(visit: Visit) -> dict[str, Place]:
+    """The place of each field of a node that differs from the node's own."""
+    node, kind, place = visit.node, visit.kind, visit.place
+    header_scope, body_scope = 2 * visit.node_no, 2 * visit.node_no + 1
+    if kind == "arg":
+        return {"annotation": visit.parent.parent.inside.get("returns")}
+    if kind == "AnnAssign":
+        return {"annotation": place._replace(in_annotation=True)}
+    if kind in DEFINITION_KINDS:
+        header = place._replace(owner=None)
+        typed = header.enter(header_scope, "type_parameters") if node.type_params else header
+        if kind == "ClassDef":
+            body = typed.enter(body_scope, "class")
+        else:
+            body = typed.enter(body_scope, "function")._replace(function=node.name)
+        return {
+            **dict.fromkeys(("decorator_list", "args"), header),
+            **dict.fromkeys(("type_params", "bases", "keywords"), typed),
+            "returns": typed._replace(in_annotation=True),
+            "body": body._replace(owner=visit.node_no),
+        }
+    if kind in LOOP_KINDS:
+        return {"body": place._replace(in_loop=True)}
+    if kind in COMPREHENSION_KINDS:
+        return dict.fromkeys(node._fields, place.enter(body_scope, "comprehension"))
+    if kind == "comprehension":
+        return {"iter": visit.parent.place} if visit.position == 0 else {}
+    if kind == "Lambda":
+        return {"body": place.enter(body_scope, "lambda")}
+    if kind == "NamedExpr":
+        return {"target": place.host or place}
+    if kind == "TypeAlias":
+        return dict.fromkeys(("type_params", "value"), place.enter(header_scope, "type_parameters"))
+    return dict.fromkeys(node._fields, place._replace(in_assert=True))
+
+
+class _ChildFields(dict):
+    """Per node class, the fields that may hold children and their slots, last field first."""
+
+    def __init__(self, skipped: Collection[str]):
+        self.skipped = skipped
+
+    def __missing__(self, cls: type) -> list[tuple[str, str]]:
+        fields = () if cls is ast.Constant else reversed(cls._fields)
+        self[cls] = [(f, f"{cls.__name__}.{f}") for f in fields if f not in self.skipped]
+        return self[cls]
+
+
+_ALL_CHILDREN = _ChildFields(_SCALAR_FIELDS)
+_CHILDREN_BUT_CONTEXTS = _ChildFields(_SCALAR_FIELDS | {"ctx"})
+
+
+def _walk(tree: ast.Module, child_fields: _ChildFields) -> list[Visit]:
+    """List the nodes in pre-order, without recursion, since trees can be thousands deep."""
+    visits = []
+    pending = [Visit(tree, None, None, 0, 0, Place())]
+    while pending:
+        visit = pending.pop()
+        node = visit.node
+        visit.kind = type(node).__name__
+        visit.node_no = len(visits)
+        visits.append(visit)
+        if visit.kind in _PLACE_CHANGING_KINDS:
+            visit.inside = _places_inside(visit)
+        for field, slot in child_fields[type(node)]:
+            value = getattr(node, field)
+            if not value:
+                continue
+            place = visit.inside.get(field, visit.place) if visit.inside else visit.place
+            if isinstance(value, ast.AST):
+                pending.append(Visit(value, visit, slot, 0, visit.depth + 1, place))
+            elif isinstance(value, list):
+                for i in range(len(value) - 1, -1, -1):
+                    if isinstance(value[i], ast.AST):
+                        pending.append(Visit(value[i], visit, slot, i, visit.depth + 1, place))
+    return visits
+
+
+class ParsedFile:
+    """A text that parses. Constructing it raises what ``ast.parse`` raises."""
+
+    def __init__(self, code: str):
+        self.code = code
+        self.tree = ast.parse(code)
+
+    @cached_property
+    def visits(self) -> list[Visit]:
+        """Every node but the Load, Store and Del leaves, which are a quarter of a tree."""
+        return _walk(self.tree, _CHILDREN_BUT_CONTEXTS)
+
+    def tokens(self) -> Iterator[tokenize.TokenInfo]:
+        """The lexical tokens, with CRLF and CR read as LF."""
+        return tokenize.generate_tokens(io.StringIO(self.code, newline=None).readline)
+
+
+class Part(NamedTuple):
+    """One piece of syntax that can be asked for: its Arrow type and how to read it off a file."""
+
+    type: pa.DataType
+    read: Callable[[ParsedFile], Any]
+
+
+def _rows(**columns: pa.DataType) -> pa.DataType:
+    return pa.list_(pa.struct(columns.items()))
+
+
+def storable(text: str) -> str:
+    """Replace lone surrogates, which escapes such as ``\\ud800`` produce and UTF-8 can't hold."""
+    return text.encode("utf-8", "replace").decode()
+
+
+_NAME_FIELDS = {
+    "Name": "id",
+    "Attribute": "attr",
+    "arg": "arg",
+    "alias": "name",
+    **dict.fromkeys(DEFINITION_KINDS, "name"),
+}
+
+
+def _name(visit: Visit) -> str | None:
+    return getattr(visit.node, _NAME_FIELDS[visit.kind]) if visit.kind in _NAME_FIELDS else None
+
+
+def _constant(visit: Visit) -> str | None:
+    """Text that is equal for constants of equal type and value. Huge integers only print as hex."""
+    if visit.kind != "Constant":
+        return None
+    value = visit.node.value
+    return hex(value) if type(value) is int else ascii(value)
+
+
+def _text(visit: Visit) -> str | None:
+    is_text = visit.kind == "Constant" and isinstance(visit.node.value, str)
+    return storable(visit.node.value) if is_text else None
+
+
+def _parameters(visit: Visit) -> int | None:
+    return len(visit.node.args.args) if visit.kind in FUNCTION_KINDS else None
+
+
+def _has_docstring(visit: Visit) -> bool:
+    can_have_one = visit.kind in DEFINITION_KINDS or visit.kind == "Module"
+    return can_have_one and ast.get_docstring(visit.node, clean=False) is not None
+
+
+NODE_COLUMNS = {
+    "node_no": (pa.int32(), attrgetter("node_no")),
+    "parent_no": (pa.int32(), lambda v: v.parent and v.parent.node_no),
+    "grandparent_no": (pa.int32(), lambda v: v.parent.parent.node_no if v.depth > 1 else None),
+    "kind": (pa.string(), attrgetter("kind")),
+    "slot": (pa.string(), attrgetter("slot")),
+    "position": (pa.int32(), attrgetter("position")),
+    "depth": (pa.int32(), attrgetter("depth")),
+    "line": (pa.int32(), lambda v: getattr(v.node, "lineno", None)),
+    "col": (pa.int32(), lambda v: getattr(v.node, "col_offset", None)),
+    "name": (pa.string(), _name),
+    "constant": (pa.string(), _constant),
+    "text": (pa.string(), _text),
+    "keyword": (pa.string(), lambda v: v.node.arg if v.kind == "keyword" else None),
+    "module": (pa.string(), lambda v: getattr(v.node, "module", None)),
+    "parameters": (pa.int32(), _parameters),
+    "has_docstring": (pa.bool_(), _has_docstring),
+    "is_catch_all": (pa.bool_(), lambda v: v.kind == "MatchAs" and v.node.pattern is None),
+    "owner": (pa.int32(), attrgetter("place.owner")),
+    "function": (pa.string(), attrgetter("place.function")),
+    "scope_kind": (pa.string(), attrgetter("place.scope_kind")),
+    "in_assert": (pa.bool_(), attrgetter("place.in_assert")),
+    "in_loop": (pa.bool_(), attrgetter("place.in_loop")),
+}
+
+
+def nodes(*columns: str, kinds: Collection[str] = (), slots: Collection[str] = ()) -> Part:
+    """Ask for some ``NODE_COLUMNS`` of the nodes of given kinds or in given slots, in pre-order.
+
+    With neither kinds nor slots, every node is returned. Narrow requests keep the traffic between
+    Python and the JVM small, which Catalyst can't do for a Python function.
+    """
+    getters = [NODE_COLUMNS[column][1] for column in columns]
+    kinds, slots = frozenset(kinds), frozenset(slots)
+
+    def read(file: ParsedFile) -> list[tuple]:
+        if kinds or slots:
+            picked = [v for v in file.visits if v.kind in kinds or v.slot in slots]
+        else:
+            picked = _walk(file.tree, _ALL_CHILDREN)
+        return list(zip(*(map(getter, picked) for getter in getters)))
+
+    return Part(_rows(**{column: NODE_COLUMNS[column][0] for column in columns}), read)
+
+
+TREE_DEPTH = Part(
+    pa.int32(), lambda file: max(v.depth + hasattr(v.node, "ctx") for v in file.visits)
+)
+
+_TARGET_USAGES = {
+    "Assign.targets": "assign",
+    "AnnAssign.target": "annotate",
+    "AugAssign.target": "update",
+    "For.target": "loop",
+    "AsyncFor.target": "loop",
+}
+_CAPTURES = {
+    "ExceptHandler": ("name", "handler"),
+    "MatchMapping": ("rest", "store"),
+    **dict.fromkeys(("MatchAs", "MatchStar"), ("name", "store")),
+    **dict.fromkeys(("TypeVar", "TypeVarTuple", "ParamSpec"), ("name", "parameter")),
+}
+_NAMING_KINDS = frozenset(
+    {"Name", "arg", "alias", "Global", "Nonlocal", *DEFINITION_KINDS, *_CAPTURES}
+)
+
+
+def _usages(visit: Visit) -> Iterator[tuple[str, str, Visit | None]]:
+    """Yield (name, usage, statement) for what a node other than a plain read does to names."""
+    node, kind, parent = visit.node, visit.kind, visit.parent
+    if kind == "arg":
+        yield node.arg, "parameter", None
+    elif kind == "Name" and isinstance(node.ctx, ast.Del):
+        yield node.id, "delete", None
+    elif kind == "Name":
+        usage = _TARGET_USAGES.get(visit.slot, "store")
+        if usage == "annotate" and parent.node.value is None:
+            usage = "declare"
+        yield node.id, usage, parent if usage in ("assign", "annotate") else None
+        if node.id == "__all__" and usage in ("assign", "annotate", "update"):
+            yield from ((name, "export", None) for name in _listed_names(parent.node))
+    elif kind == "alias":
+        if node.name == "*":
+            usage = "star_import"
+        elif getattr(parent.node, "module", None) == "__future__" and not parent.node.level:
+            usage = "future_import"
+        else:
+            usage = "dotted_import" if "." in node.name and not node.asname else "import"
+        yield node.asname or node.name.partition(".")[0], usage, parent
+    elif kind in DEFINITION_KINDS:
+        yield node.name, "definition", visit
+    elif kind in _CAPTURES:
+        field, usage = _CAPTURES[kind]
+        if getattr(node, field):
+            yield getattr(node, field), usage, None
+    else:
+        yield from ((name, kind.lower(), None) for name in node.names)
+
+
+def _listed_names(assignment: ast.stmt) -> list[str]:
+    """The string constants of a list or tuple that a statement assigns or adds."""
+    adds = not isinstance(assignment, ast.AugAssign) or isinstance(assignment.op, ast.Add)
+    if not adds or not isinstance(assignment.value, (ast.List, ast.Tuple)):
+        return []
+    values = [item.value for item in assignment.value.elts if isinstance(item, ast.Constant)]
+    return [storable(value) for value in values if isinstance(value, str)]
+
+
+def _statement(visit: Visit) -> tuple[str, int, int, int, int]:
+    node = visit.node
+    block = f"{visit.parent.node_no} {visit.slot}"
+    return block, node.lineno, node.col_offset, node.end_lineno, node.end_col_offset
+
+
+def _read_names(file: ParsedFile) -> list[tuple]:
+    rows = []
+    for visit in file.visits:
+        if visit.kind not in _NAMING_KINDS:
+            continue
+        node = visit.node
+        place = visit.parent.parent.inside["body"] if visit.kind == "arg" else visit.place
+        where = (node.lineno, node.col_offset, place.scopes, place.scope_kind)
+        if visit.kind == "Name" and isinstance(node.ctx, ast.Load):
+            rows.append((node.id, "annotation" if place.in_annotation else "read", *where, None))
+        else:
+            for name, usage, statement in _usages(visit):
+                rows.append((name, usage, *where, statement and _statement(statement)))
+    return rows
+
+
+# Each mention of a variable name: how it is used, where, and which scopes it can see. Imports,
+# definitions and assignments also carry their statement's extent and its block of siblings.
+NAMES = Part(
+    _rows(
+        name=pa.string(),
+        usage=pa.string(),
+        line=pa.int32(),
+        col=pa.int32(),
+        scopes=pa.list_(pa.int32()),
+        scope_kind=pa.string(),
+        statement=pa.struct(
+            [("block", pa.string())]
+            + [(field, pa.int32()) for field in ("line", "col", "end_line", "end_col")]
+        ),
+    ),
+    _read_names,
+)
+
+_LAYOUT_TOKENS = frozenset({token.NL, token.INDENT, token.DEDENT, token.ENDMARKER})
+
+
+def _read_tokens(file: ParsedFile) -> list[tuple]:
+    rows, statement_no, has_code = [], 1, False
+    for kind, text, start, end, _ in file.tokens():
+        if kind == token.NEWLINE:
+            statement_no, has_code = statement_no + has_code, False
+        elif text and kind not in _LAYOUT_TOKENS:
+            has_code = has_code or kind != token.COMMENT
+            rows.append((statement_no, token.tok_name[kind], text, start[0], end[0]))
+    return rows
+
+
+# Every token but line ends and indentation, with the number of its logical line.
+TOKENS = Part(
+    _rows(
+        statement_no=pa.int32(),
+        token_type=pa.string(),
+        token_text=pa.string(),
+        start_line=pa.int32(),
+        end_line=pa.int32(),
+    ),
+    _read_tokens,
+)
+
+
+def _read_marks(file: ParsedFile) -> list[tuple]:
+    rows, code_before = [], 0
+    for kind, text, start, end, line in file.tokens():
+        if kind == token.NEWLINE:
+            rows.append(("NEWLINE", code_before, start[0], end[0]))
+            code_before = 0
+        elif kind == token.COMMENT:
+            mark = "COMMENT" if line[: start[1]].strip() else "COMMENT_LINE"
+            rows.append((mark, code_before, start[0], end[0]))
+        elif kind not in _LAYOUT_TOKENS:
+            if kind == token.STRING:
+                rows.append(("STRING", code_before, start[0], end[0]))
+            elif kind == token.OP and (text == ":" or text == ";"):
+                rows.append((text, code_before, start[0], end[0]))
+            code_before += 1
+    return rows
+
+
+# The tokens that shape lines: logical line ends, colons, semicolons, strings and comments, each
+# with the number of code tokens before it in its logical line.
+MARKS = Part(
+    _rows(mark=pa.string(), code_before=pa.int32(), start_line=pa.int32(), end_line=pa.int32()),
+    _read_marks,
+)

@@ -1,0 +1,86 @@
+"""The arithmetic of a small dense network, applied by each task to its own rows.
+
+Parameters are one flat vector, so that tasks can add theirs up.
+"""
+
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
+
+# Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
+_MOMENTUM_DECAY, _ENERGY_DECAY, _EPSILON = 0.9, 0.999, 1e-7
+
+
+def initial_weights(sizes: Sequence[int], seed: int) -> np.ndarray:
+    """Uniform weights scaled to each layer's width (Glorot and Bengio, 2010), and zero biases."""
+    random = np.random.default_rng(seed)
+    pieces = []
+    for inputs, outputs in pairwise(sizes):
+        bound = np.sqrt(6 / (inputs + outputs))
+        pieces += [random.uniform(-bound, bound, inputs * outputs), np.zeros(outputs)]
+    return np.concatenate(pieces).astype(np.float32)
+
+
+def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each layer's matrix and bias, as views into the flat vector."""
+    layers, start = [], 0
+    for inputs, outputs in pairwise(sizes):
+        end = start + inputs * outputs
+        layers.append((weights[start:end].reshape(inputs, outputs), weights[end : end + outputs]))
+        start = end + outputs
+    return layers
+
+
+def _log_softmax(logits: np.ndarray) -> np.ndarray:
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+
+
+def log_probabilities(weights: np.ndarray, sizes: Sequence[int], x: np.ndarray) -> np.ndarray:
+    """The logarithm of each row's class probabilities."""
+    *hidden, (matrix, bias) = _layers(weights.astype(np.float64), sizes)
+    for hidden_matrix, hidden_bias in hidden:
+        x = np.maximum(x @ hidden_matrix + hidden_bias, 0)
+    return _log_softmax(x @ matrix + bias)
+
+
+def gradient(
+    weights: np.ndarray,
+    sizes: Sequence[int],
+    x: np.ndarray,
+    y: np.ndarray,
+    dropout: Sequence[float],
+    l2: float,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """The gradient of mean cross-entropy under dropout, plus an L2 penalty on the first layer."""
+    layers = _layers(weights, sizes)
+    inputs, gates = [x], []
+    for (matrix, bias), rate in zip(layers[:-1], dropout, strict=True):
+        signal = inputs[-1] @ matrix + bias
+        kept = (signal > 0) & (random.random(signal.shape) >= rate)
+        gates.append(kept.astype(weights.dtype) / (1 - rate))
+        inputs.append(signal * gates[-1])
+    error = np.exp(_log_softmax(inputs[-1] @ layers[-1][0] + layers[-1][1]))
+    error[np.arange(len(y)), y] -= 1
+    error /= len(y)
+
+    result = np.empty_like(weights)
+    slopes = _layers(result, sizes)
+    for depth in reversed(range(len(layers))):
+        slopes[depth][0][:] = inputs[depth].T @ error
+        slopes[depth][1][:] = error.sum(axis=0)
+        if depth:
+            error = error @ layers[depth][0].T * gates[depth - 1]
+    slopes[0][0][:] += 2 * l2 * layers[0][0]
+    return result
+
+
+def adam_step(state: np.ndarray, slope: np.ndarray, step: int, rate: float) -> None:
+    """Update, in place, a state of three rows: weights, momentum and mean squared gradient."""
+    weights, momentum, energy = state
+    momentum += (1 - _MOMENTUM_DECAY) * (slope - momentum)
+    energy += (1 - _ENERGY_DECAY) * (slope * slope - energy)
+    corrected = rate * (1 - _ENERGY_DECAY**step) ** 0.5 / (1 - _MOMENTUM_DECAY**step)
+    weights -= corrected * momentum / (np.sqrt(energy) + _EPSILON)

@@ -1,0 +1,88 @@
+"""What one task does for the neural classifier: train on, score or predict its Arrow batches."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+
+from codeassay.models import dense_layers
+from codeassay.session import ship_with_tasks
+
+ship_with_tasks(dense_layers.__name__)
+ship_with_tasks(__name__)
+
+SUM_SCHEMA = "shard int, total binary"
+
+
+class EpochPlan(NamedTuple):
+    """Where an epoch starts and how it steps."""
+
+    sizes: Sequence[int]
+    state: np.ndarray
+    steps_taken: int
+    learning_rate: float
+    batch_size: int
+    dropout: Sequence[float]
+    l2: float
+    seed: tuple[int, int]
+
+
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(-1, width)
+
+
+def _as_sum(shard: int, total: np.ndarray) -> pa.RecordBatch:
+    packed = total.astype(np.float64).tobytes()
+    return pa.record_batch({"shard": pa.array([shard], pa.int32()), "total": [packed]})
+
+
+def train_shard(plan: EpochPlan, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take one pass of Adam steps. Yields (rows, steps, state...), all but the first times rows."""
+    shard = TaskContext.get().partitionId()
+    random = np.random.default_rng([*plan.seed, shard])
+    state, step, rows = plan.state.copy(), plan.steps_taken, 0
+    for batch in batches:
+        x, y = _matrix(batch["features"], plan.sizes[0]), batch["y"].to_numpy()
+        order = random.permutation(len(y))
+        for start in range(0, len(y), plan.batch_size):
+            chosen = order[start : start + plan.batch_size]
+            slope = dense_layers.gradient(
+                state[0], plan.sizes, x[chosen], y[chosen], plan.dropout, plan.l2, random
+            )
+            step += 1
+            dense_layers.adam_step(state, slope, step, plan.learning_rate)
+        rows += len(y)
+    yield _as_sum(shard, rows * np.concatenate([[1.0, step], state.ravel()]))
+
+
+def evaluate_shard(
+    weights: np.ndarray, sizes: Sequence[int], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Yield (rows, summed cross-entropy, hits) for the fitted rows and then the held-out ones."""
+    totals = np.zeros((2, 3))
+    for batch in batches:
+        y = batch["y"].to_numpy()
+        logs = dense_layers.log_probabilities(weights, sizes, _matrix(batch["features"], sizes[0]))
+        per_row = np.column_stack([np.ones(len(y)), -logs[np.arange(len(y)), y], logs.argmax(1) == y])
+        held_out = batch["held_out"].to_numpy(zero_copy_only=False)
+        totals += [per_row[~held_out].sum(axis=0), per_row[held_out].sum(axis=0)]
+    yield _as_sum(TaskContext.get().partitionId(), totals)
+
+
+def total_of(sums: pa.Table) -> np.ndarray:
+    """Add partial sums in shard order, so that the result doesn't depend on which came first."""
+    return sum(np.frombuffer(total) for total in sums.sort_by("shard")["total"].to_pylist())
+
+
+def merge_sums(key: tuple[pa.Scalar, ...], sums: pa.Table) -> pa.Table:
+    """Turn a group of partial sums into one."""
+    return pa.Table.from_batches([_as_sum(key[0].as_py(), total_of(sums))])
+
+
+def predict_batch(weights: np.ndarray, sizes: Sequence[int], vectors: pa.Array) -> pa.Array:
+    """Class probabilities, rounded past the noise that a row's place in its batch can add."""
+    logs = dense_layers.log_probabilities(weights, sizes, _matrix(vectors, sizes[0]))
+    flat = pa.array(np.exp(logs).round(12).ravel())
+    return pa.FixedSizeListArray.from_arrays(flat, sizes[-1]).cast(pa.list_(pa.float64()))
