@@ -72,7 +72,7 @@ _PLACE_CHANGING_KINDS = frozenset(
     {*DEFINITION_KINDS, *COMPREHENSION_KINDS, *LOOP_KINDS}
     | {"Lambda", "TypeAlias", "Assert", "NamedExpr", "AnnAssign", "comprehension", "arg"}
 )
-_SCALAR_FIELDS = frozenset({"id", "attr", "arg", "name", "kind", "type_comment"})
+_SCALAR_FIELDS = frozenset({"id", "attr", "arg", "kind", "type_comment"})
 
 
 def _places_inside(visit: Visit) -> dict[str, Place]:

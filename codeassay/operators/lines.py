@@ -18,9 +18,10 @@ _BARE_STRINGS = f"""filter(syntax.marks, (m, i) ->
     m.mark = 'STRING' AND {_NEXT}.mark = 'NEWLINE' AND {_NEXT}.code_before = 1)"""
 
 # Inside brackets, a comment has code before it in its logical line and more code after it.
+_ENDS_LOGICAL_LINE = f"{_NEXT}.mark = 'NEWLINE' AND {_NEXT}.code_before = m.code_before"
 _COMMENT_LINES = count_where(
     "syntax.marks",
-    f"(m, i) -> m.mark = 'COMMENT_LINE' AND (m.code_before = 0 OR {_NEXT}.mark = 'NEWLINE')",
+    f"(m, i) -> m.mark = 'COMMENT_LINE' AND (m.code_before = 0 OR {_ENDS_LOGICAL_LINE})",
 )
 
 # Semicolons cut a logical line into pieces. A piece counts once if it has a colon, and once more

@@ -128,14 +128,17 @@ FROM labeled_files
 """
 
 THRESHOLD_SWEEP_SQL = """
-WITH measured AS (SELECT * FROM labeled_files WHERE NOT isnan(mi_score) AND NOT isnan(avg_cc))
 SELECT mi_good::BIGINT AS mi_good, mi_bad::BIGINT AS mi_bad,
     cc_good::BIGINT AS cc_good, cc_bad::BIGINT AS cc_bad, new_label,
-    (SELECT count(*) FROM measured WHERE new_label = CASE
+    count(file_id) FILTER (new_label = CASE
         WHEN mi_score >= mi_good AND avg_cc <= cc_good THEN 'good'
         WHEN mi_score < mi_bad OR avg_cc > cc_bad THEN 'bad'
         ELSE 'medium' END) AS files,
-    100.0::DOUBLE * files / (SELECT nullif(count(*), 0) FROM measured) AS share_pct
-FROM unnest([65, 70]) a(mi_good), unnest([40, 45]) b(mi_bad), unnest([5, 4]) c(cc_good),
-    unnest([10, 8]) d(cc_bad), unnest(['good', 'medium', 'bad']) e(new_label)
+    100.0::DOUBLE * files / nullif(count(file_id), 0) AS share_pct
+FROM (
+    FROM unnest([65, 70]) a(mi_good), unnest([40, 45]) b(mi_bad), unnest([5, 4]) c(cc_good),
+        unnest([10, 8]) d(cc_bad), unnest(['good', 'medium', 'bad']) e(new_label)
+)
+LEFT JOIN labeled_files ON NOT isnan(mi_score) AND NOT isnan(avg_cc)
+GROUP BY 1, 2, 3, 4, 5
 """
