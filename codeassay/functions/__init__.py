@@ -1,6 +1 @@
-"""Scalar building blocks.
-
-Apart from ``python_syntax``, every function here takes and returns Spark SQL text, for use in
-``selectExpr``, ``where`` or ``F.expr``. Text nests freely inside lambda functions, and a large
-expression reaches the JVM in one call instead of one call per operator.
-"""
+"""Scalar building blocks. Each takes and returns Columns, and runs in the JVM."""

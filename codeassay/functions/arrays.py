@@ -1,30 +1,44 @@
-"""SQL text for folding and cutting array columns."""
+"""Fold, filter and build nested columns."""
 
+from collections.abc import Callable
 
-def let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once and make it available to ``body`` as ``name``.
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-    Spark re-evaluates an expression inside a lambda for every element, and may inline a plain
-    column there too. Binding the value keeps such expressions linear in the array's length.
+
+def record(**fields: Column) -> Column:
+    """A struct with the given field names."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, and pass it to ``body``.
+
+    Spark evaluates an expression inside a lambda again for every element, and may inline a plain
+    column there too. Binding the value keeps the work linear in the length of the array.
     """
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def count_where(array: str, predicate: str) -> str:
-    """The number of elements that satisfy a lambda predicate, as a bigint."""
-    return f"bigint(array_size(filter({array}, {predicate})))"
+def count_where(items: Column, predicate: Callable[..., Column]) -> Column:
+    """The number of elements that satisfy a predicate, which may also take their index."""
+    return F.array_size(F.filter(items, predicate)).cast("bigint")
 
 
-def sum_of(array: str, element: str, value: str, zero: str = "0L") -> str:
-    """The sum of ``value``, an expression over ``element``, across the array."""
-    return f"aggregate({array}, {zero}, (subtotal, {element}) -> subtotal + ({value}))"
+def total(numbers: Column, data_type: str = "bigint") -> Column:
+    """The sum of an array, added up in order."""
+    return F.aggregate(numbers, F.lit(0).cast(data_type), lambda so_far, number: so_far + number)
 
 
-def cut_before(array: str, element: str, condition: str) -> str:
-    """Cut an array into runs that each open with an element meeting ``condition``.
+def where_in(items: Column, field: str, values: Column) -> Column:
+    """The structs of an array whose ``field`` is among ``values``."""
+    return let(values, lambda kept: F.filter(items, lambda x: F.array_contains(kept, x[field])))
 
-    Elements before the first such element belong to no run.
-    """
-    starts = f"array_compact(transform({array}, ({element}, i) -> IF({condition}, i + 1, NULL)))"
-    end = f"coalesce(get(starts, k + 1), array_size({array}) + 1)"
-    return let("starts", starts, f"transform(starts, (s, k) -> slice({array}, s, {end} - s))")
+
+def where_follows(items: Column, predicate: Callable[[Column, Column], Column]) -> Column:
+    """Sort an array, and keep each element for which ``predicate(previous, element)`` holds."""
+
+    def kept(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, i: predicate(F.get(ordered, i - 1), item))
+
+    return let(F.sort_array(items), kept)

@@ -1,4 +1,4 @@
-"""SQL text for reading JSON strictly.
+"""Read JSON strictly.
 
 ``from_json`` coerces types and overlooks text after the value, which would let damaged files pass.
 Here values stay variants until their type has been checked, and anything unexpected becomes null.
@@ -6,51 +6,60 @@ Here values stay variants until their type has been checked, and anything unexpe
 
 from collections.abc import Callable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from codeassay.functions.arrays import let
-from codeassay.functions.literals import strings
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _last_of_each_key(entries: Column) -> Column:
+    size = F.array_size(entries)
+
+    def is_last(entry: Column, i: Column) -> Column:
+        return ~F.array_contains(F.slice(entries["key"], i + 2, size), entry["key"])
+
+    all_differ = F.array_size(F.array_distinct(entries["key"])) == size
+    return F.when(all_differ, entries).otherwise(F.filter(entries, is_last))
 
 
-def object_entries(body: str) -> str:
+def object_entries(body: Column) -> Column:
     """The (key, value) entries of a body that is exactly one JSON object, else null.
 
     Of a repeated key, the last entry counts. The body is parsed as the first of two list items,
     so that the parser has to read to its very end.
     """
-    items = f"from_json('[' || {body} || ', {{}}]', 'array<map<string, variant>>', {_STRICT})"
-    entries = let("items", items, "IF(array_size(items) = 2, map_entries(items[0]), NULL)")
-    last_of_each = """IF(array_size(array_distinct(found.key)) = array_size(found), found,
-        filter(found, (e, i) -> NOT exists(slice(found, i + 2, array_size(found)), f -> f.key = e.key)))"""
-    return let("found", entries, last_of_each)
+    pair = F.from_json(F.format_string("[%s, {}]", body), "array<map<string, variant>>", _STRICT)
+    entries = let(pair, lambda items: F.when(F.array_size(items) == 2, F.map_entries(items[0])))
+    return let(entries, _last_of_each_key)
 
 
-def field(entries: str, key: str) -> str:
+def field(entries: Column, key: str) -> Column:
     """The value under a key, or null."""
-    return f"get(filter({entries}, e -> e.key = {strings([key])}), 0).value"
+    return F.get(F.filter(entries, lambda entry: entry["key"] == key), 0)["value"]
 
 
-def _if_typed(value: str, type_pattern: str, data_type: str) -> str:
-    checked = f"IF(schema_of_variant(v) RLIKE '^({type_pattern})', try_cast(v AS {data_type}), NULL)"
-    return let("v", value, checked)
+def _if_typed(value: Column, type_pattern: str, data_type: str) -> Column:
+    return F.when(F.schema_of_variant(value).rlike(f"^({type_pattern})"), value.try_cast(data_type))
 
 
-def as_string(value: str) -> str:
+def as_string(value: Column) -> Column:
     """A JSON string, or null for any other value."""
     return _if_typed(value, "STRING", "string")
 
 
-def as_integer(value: str) -> str:
+def as_integer(value: Column) -> Column:
     """A JSON integer, or null for any other value."""
     return _if_typed(value, "BIGINT", "bigint")
 
 
-def as_number(value: str) -> str:
+def as_number(value: Column) -> Column:
     """A JSON number as a double, or null for any other value."""
     return _if_typed(value, "BIGINT|DECIMAL|DOUBLE", "double")
 
 
-def as_list(value: str, as_item: Callable[[str], str]) -> str:
+def as_list(value: Column, as_item: Callable[[Column], Column]) -> Column:
     """A JSON list whose items all convert, or null."""
-    items = f"transform({_if_typed(value, 'ARRAY', 'array<variant>')}, item -> {as_item('item')})"
-    return let("list", items, "IF(forall(list, item -> item IS NOT NULL), list, NULL)")
+    converted = F.transform(_if_typed(value, "ARRAY", "array<variant>"), as_item)
+    return let(converted, lambda items: F.when(F.forall(items, F.isnotnull), items))

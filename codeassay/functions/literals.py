@@ -1,19 +1,26 @@
-"""Python values as SQL literals."""
+"""Python lists and dictionaries as constant columns."""
 
+import json
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def strings(values: Iterable[str]) -> str:
-    """Comma-separated string literals, for ``IN (...)`` and ``array(...)``."""
-    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
-    return ", ".join(f"'{value}'" for value in escaped)
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested constant of the given type, also when it is empty.
 
-def double(value: float) -> str:
-    """A double literal that keeps every bit of the value."""
-    return f"double('{float(value)!r}')"
+    ``F.lit`` makes one JVM call and one plan node per element. This makes one of each in all, and
+    Catalyst folds it into a literal.
+    """
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
-def doubles(values: Iterable[float]) -> str:
-    """An ``array<double>`` literal, typed even when empty."""
-    return f"CAST(array({', '.join(map(double, values))}) AS array<double>)"
+def strings(values: Iterable[str]) -> Column:
+    """A constant array of strings."""
+    return constant(list(values), "array<string>")
+
+
+def doubles(values: Iterable[float]) -> Column:
+    """A constant array of doubles that keeps every bit of each value."""
+    return constant([float(value) for value in values], "array<double>")

@@ -1,12 +1,15 @@
-"""SQL text for rounding, clipping and missing numbers."""
+"""Rounding, clipping and missing numbers."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from codeassay.functions.arrays import let
 
-# 2**27 + 1: multiplying by it splits a double into two halves whose products are exact.
-_SPLITTER = "134217729D"
+# Multiplying by this splits a double into two halves whose products are exact.
+_SPLITTER = 2.0**27 + 1
 
 
-def round_exact(value: str, places: int) -> str:
+def round_exact(value: Column, places: int) -> Column:
     """Round a double by its exact binary value, halves to even, as Python's ``round`` does.
 
     Spark's ``round`` and ``bround`` work on the shortest decimal text, so they turn 2.675 into
@@ -14,44 +17,53 @@ def round_exact(value: str, places: int) -> str:
     the difference shows. Where scaling lands on a half, the product's rounding error (Dekker,
     1971) tells on which side the true value lies.
     """
-    scale = f"{10**places}D"
-    scaled = f"(x * {scale})"
-    high = f"(x * {_SPLITTER} - (x * {_SPLITTER} - x))"
-    error = f"(({high} * {scale} - {scaled}) + (x - {high}) * {scale})"
-    nudge = f"IF(abs({scaled} - rint({scaled})) = 0.5D, signum({error}) / 4, 0D)"
-    return let("x", f"double({value})", f"rint({scaled} + {nudge}) / {scale}")
+    scale = 10.0**places
+
+    def rounded(x: Column) -> Column:
+        scaled, split = x * scale, x * _SPLITTER
+        high = split - (split - x)
+        error = (high * scale - scaled) + (x - high) * scale
+        on_half = F.abs(scaled - F.rint(scaled)) == 0.5
+        return F.rint(F.when(on_half, scaled + F.signum(error) / 4).otherwise(scaled)) / scale
 
+    return let(value.cast("double"), rounded)
 
-def round_quotient(numerator: str, denominator: str, places: int) -> str:
+
+def round_quotient(numerator: Column, denominator: Column, places: int) -> Column:
     """Round the exact quotient of two counts, halves to even; null if the denominator is 0."""
-    divisor = f"nullif({denominator}, 0)"
-    scaled = f"(CAST({numerator} AS decimal(28, 0)) * {10**places})"
-    whole = f"({scaled} div {divisor})"
-    excess = f"(2 * ({scaled} % {divisor}) - {divisor})"
-    rounds_up = f"{excess} > 0 OR ({excess} = 0 AND {whole} % 2 = 1)"
-    return f"({whole} + IF({rounds_up}, 1, 0)) / {10**places}D"
+    divisor = F.when(denominator != 0, denominator)
+    scaled = numerator.cast("decimal(28, 0)") * 10**places
+    whole = F.call_function("div", scaled, divisor)
+    excess = 2 * (scaled % divisor) - divisor
+    rounds_up = (excess > 0) | ((excess == 0) & (whole % 2 == 1))
+    return (whole + rounds_up.cast("int")) / 10.0**places
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: Column, denominator: Column) -> Column:
     """A quotient that is 0 where the denominator is 0."""
-    return f"coalesce(try_divide(double({numerator}), {denominator}), 0D)"
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def clip(value: str, low: float, high: float) -> str:
-    """Hold a non-null value between two bounds."""
-    return f"least(greatest({value}, {low}D), {high}D)"
+def percent(part: Column, whole: Column) -> Column:
+    """A share in percent; null where the whole is 0."""
+    return F.try_divide(100.0 * part, whole)
 
 
-def nan_to_null(value: str) -> str:
-    """A number as a double, with NaN turned into null."""
-    return f"nanvl(double({value}), NULL)"
+def at_most(value: Column, bound: float) -> Column:
+    """Cap a non-null value."""
+    return F.least(value, F.lit(bound))
+
+
+def clip(value: Column, low: float, high: float) -> Column:
+    """Hold a non-null value between two bounds."""
+    return at_most(F.greatest(value, F.lit(low)), high)
 
 
-def is_missing(value: str) -> str:
-    """Whether a number is null or NaN."""
-    return f"({nan_to_null(value)} IS NULL)"
+def nan_to_null(value: Column) -> Column:
+    """A number with NaN turned into null, so that aggregates and comparisons pass over it."""
+    return F.when(~F.isnan(value), value)
 
 
-def or_zero(value: str) -> str:
-    """A number of any type, with null and NaN turned into 0."""
-    return f"IF({is_missing(value)}, 0, {value})"
+def or_zero(value: Column) -> Column:
+    """A number with null and NaN turned into 0."""
+    return F.coalesce(nan_to_null(value), F.lit(0))

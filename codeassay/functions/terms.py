@@ -1,7 +1,9 @@
-"""SQL text that reduces source code to words and word pairs."""
+"""Reduce source code to words and word pairs."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from codeassay.functions.arrays import let
-from codeassay.functions.literals import strings
 
 # What is cut from code before words are read, in this order: triple-quoted strings, quoted
 # strings, comments. Escapes are ignored, so an apostrophe in a comment can swallow code.
@@ -17,17 +19,20 @@ _NOISE_PATTERNS = (
 _WORD_PATTERN = r"\b[a-z][a-z0-9]+"
 
 
-def normalized(code: str) -> str:
+def normalized(code: Column) -> Column:
     """Lower-case words separated by single spaces, with snake_case and camelCase split."""
     text = code
     for pattern in _NOISE_PATTERNS:
-        text = f"regexp_replace({text}, {strings([pattern])}, ' ')"
-    text = f"regexp_replace({text}, '([a-z])([A-Z])', '$1 $2')"
-    return f"lower(trim(regexp_replace({text}, '[^a-zA-Z0-9]+', ' ')))"
+        text = F.regexp_replace(text, pattern, " ")
+    text = F.regexp_replace(text, "([a-z])([A-Z])", "$1 $2")
+    return F.lower(F.trim(F.regexp_replace(text, "[^a-zA-Z0-9]+", " ")))
 
 
-def terms(code: str) -> str:
+def terms(code: Column) -> Column:
     """An array of the code's words, followed by each pair of neighbouring words."""
-    words = f"regexp_extract_all({normalized(code)}, r'{_WORD_PATTERN}', 0)"
-    pairs = "transform(slice(words, 2, array_size(words)), (word, i) -> words[i] || ' ' || word)"
-    return let("words", words, f"concat(words, {pairs})")
+
+    def with_pairs(words: Column) -> Column:
+        later = F.slice(words, 2, F.array_size(words))
+        return F.concat(words, F.transform(later, lambda word, i: F.concat_ws(" ", words[i], word)))
+
+    return let(F.regexp_extract_all(normalized(code), F.lit(_WORD_PATTERN), 0), with_pairs)

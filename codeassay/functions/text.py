@@ -1,53 +1,73 @@
-"""SQL text for decoding, fingerprinting and counting source text."""
+"""Decode, fingerprint and count source text."""
 
 import string
 
-LINE_END = r"r'\r\n|\r|\n'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from codeassay.functions.arrays import let
+
+LINE_END = r"\r\n|\r|\n"
 
 # Everything that Python's str.splitlines treats as the end of a line.
-ANY_LINE_END = r"r'\r\n|[\n\r\x0B\x0C\x1C-\x1E\x85\x{2028}\x{2029}]'"
+ANY_LINE_END = r"\r\n|[\n\r\x0B\x0C\x1C-\x1E\x85\x{2028}\x{2029}]"
+
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+
 
-_REPLACEMENT = "'\N{REPLACEMENT CHARACTER}'"
+def replace_each(text: Column, replacements: dict[str, str]) -> Column:
+    """Make literal replacements, one after the other."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
-def decode_replacing(content: str) -> str:
+def decode_replacing(content: Column) -> Column:
     """Decode UTF-8 bytes, putting one U+FFFD in place of each invalid sequence."""
-    return f"make_valid_utf8(string({content}))"
+    return F.make_valid_utf8(content.cast("string"))
 
 
-def decode_dropping(content: str) -> str:
+def decode_dropping(content: Column) -> Column:
     """Decode UTF-8 bytes, dropping invalid sequences and keeping any genuine U+FFFD.
 
     Spark can only replace invalid bytes, so genuine replacement characters are escaped while the
     inserted ones are removed.
     """
-    text = f"string({content})"
-    escaped = f"replace(replace({text}, '~', '~0'), {_REPLACEMENT}, '~1')"
-    cleaned = f"replace(make_valid_utf8({escaped}), {_REPLACEMENT}, '')"
-    restored = f"replace(replace({cleaned}, '~1', {_REPLACEMENT}), '~0', '~')"
-    return f"IF(is_valid_utf8({text}), {text}, {restored})"
+    text = content.cast("string")
+    repaired = F.make_valid_utf8(replace_each(text, {"~": "~0", _REPLACEMENT: "~1"}))
+    restored = replace_each(repaired, {_REPLACEMENT: "", "~1": _REPLACEMENT, "~0": "~"})
+    return F.when(F.is_valid_utf8(text), text).otherwise(restored)
 
 
-def has_content(text: str) -> str:
+def has_content(text: Column) -> Column:
     """Whether the text holds a character that Python's ``str.strip`` would keep."""
-    return rf"({text} RLIKE r'[^\p{{IsWhite_Space}}\x1C-\x1F]')"
+    return text.rlike(r"[^\p{IsWhite_Space}\x1C-\x1F]")
 
 
-def line_count(text: str, line_end: str = LINE_END) -> str:
+def line_count(text: Column, line_end: str = LINE_END) -> Column:
     """The number of lines, an unterminated last line included."""
-    unterminated = f"{text} != '' AND NOT right({text}, 1) RLIKE {line_end}"
-    return f"bigint(regexp_count({text}, {line_end}) + IF({unterminated}, 1, 0))"
+    unterminated = (text != "") & ~F.right(text, F.lit(1)).rlike(line_end)
+    return F.regexp_count(text, F.lit(line_end)) + unterminated.cast("bigint")
 
 
-def ascii_lower(text: str) -> str:
+def ascii_lower(text: Column) -> Column:
     """Lower-case the ASCII letters and leave every other character alone."""
-    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def content_key(text: str) -> str:
+def content_key(text: Column) -> Column:
     """A 32-byte stand-in for the text in groupings and joins.
 
     MD5 is what the tables publish as ``content_hash``, but anyone can craft two files with one
     MD5, so identity rests on SHA-256.
     """
-    return f"unhex(sha2({text}, 256))"
+    return F.unhex(F.sha2(text, 256))
+
+
+def parent_folders(path: Column) -> Column:
+    """Every folder above a ``/``-separated path, the root being the empty string."""
+
+    def prefixes(segments: Column) -> Column:
+        return F.transform(segments, lambda _, n: F.array_join(F.slice(segments, 1, n), "/"))
+
+    return F.array_distinct(let(F.split(path, "/"), prefixes))

@@ -18,17 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeassay.models import dense_layers, shard_work
-from codeassay.models.base import MODEL_INPUT, Examples, Model
+from codeassay.models.base import Examples, Model, model_input
 from codeassay.operators.classes import StratifiedSplit
-from codeassay.operators.partitioning import cached, small_table
+from codeassay.operators.partitioning import cached
 from codeassay.settings import SplitSettings
 from codeassay.sources.fitted_state import require_json
 from codeassay.sources.storage import write_json
+from codeassay.sources.tables import small_table
 
 _FAN_IN = 64
 
 _HISTORY = """epoch bigint, n_fit bigint, n_validation bigint, learning_rate double,
-    train_loss double, train_accuracy double, val_loss double, val_accuracy double, is_best boolean"""
+    train_loss double, train_accuracy double, val_loss double, val_accuracy double,
+    is_best boolean"""
 
 
 class Epoch(NamedTuple):
@@ -48,7 +50,7 @@ def _sum_over_shards(rows: DataFrame, shards: int, work: Callable) -> np.ndarray
     """Add up one vector per shard, as a tree, so that no step takes in more than a few dozen."""
     sums = rows.mapInArrow(work, shard_work.SUM_SCHEMA)
     while shards > _FAN_IN:
-        groups = sums.groupBy(F.expr(f"int(shard div {_FAN_IN}) AS group"))
+        groups = sums.groupBy((F.col("shard") / _FAN_IN).cast("int").alias("group"))
         sums = groups.applyInArrow(shard_work.merge_sums, shard_work.SUM_SCHEMA)
         shards = math.ceil(shards / _FAN_IN)
     return shard_work.total_of(sums.toArrow())
@@ -71,7 +73,7 @@ class Network(Model):
         def class_probabilities(vectors: pa.Array) -> pa.Array:
             return predict(vectors)
 
-        return rows.withColumn("probabilities", class_probabilities(F.expr(MODEL_INPUT)))
+        return rows.withColumn("probabilities", class_probabilities(model_input()))
 
     def write(self, spark: SparkSession, folder: str) -> None:
         saved = {"sizes": self.sizes, "weights": self.weights.tolist(), "epochs": self.epochs}
@@ -111,11 +113,9 @@ class NetworkSettings:
     seed: int = 42
 
     def fit(self, train: Examples) -> Network:
-        by_class = train.rows.selectExpr("file_id", "string(y) AS quality_label", "y AS class_index", "features")
-        holdout = StratifiedSplit.fit(by_class, SplitSettings(self.validation_share, self.seed + 1))
-        marked = holdout.apply(by_class).selectExpr(
-            "features", "class_index AS y", "split = 'test' AS held_out"
-        )
+        validation = SplitSettings(self.validation_share, self.seed + 1)
+        held_out = StratifiedSplit.fit(train.rows, validation, by="y").is_held_out()
+        marked = train.rows.select("features", "y", held_out.alias("held_out"))
         with cached(marked) as rows:
             return self._run_epochs(rows, train)
 
@@ -126,7 +126,7 @@ class NetworkSettings:
         plan = shard_work.EpochPlan(
             sizes, state, 0, self.learning_rate, self.batch_size, self.dropout, self.l2, (0, 0)
         )
-        fitted = rows.where("NOT held_out")
+        fitted = rows.where(~F.col("held_out"))
         epochs, best_weights, stale = [], start, 0
         while len(epochs) < self.max_epochs and stale < self.stop_after:
             plan = _train_epoch(fitted, train.shards, plan._replace(seed=(self.seed, len(epochs))))
@@ -153,6 +153,6 @@ def _train_epoch(rows: DataFrame, shards: int, plan: shard_work.EpochPlan) -> sh
 def _evaluate(rows: DataFrame, shards: int, plan: shard_work.EpochPlan, number: int) -> Epoch:
     work = partial(shard_work.evaluate_shard, plan.state[0], plan.sizes)
     totals = _sum_over_shards(rows, shards, work).reshape(2, 3)
-    counts = totals[:, 0]
+    counts = totals[:, 0].astype(int)
     means = totals[:, 1:] / np.maximum(counts, 1)[:, None]
-    return Epoch(number, int(counts[0]), int(counts[1]), plan.learning_rate, *means.ravel().tolist())
+    return Epoch(number, *counts.tolist(), plan.learning_rate, *means.ravel().tolist())

@@ -65,7 +65,8 @@ def evaluate_shard(
     for batch in batches:
         y = batch["y"].to_numpy()
         logs = dense_layers.log_probabilities(weights, sizes, _matrix(batch["features"], sizes[0]))
-        per_row = np.column_stack([np.ones(len(y)), -logs[np.arange(len(y)), y], logs.argmax(1) == y])
+        losses, hits = -logs[np.arange(len(y)), y], logs.argmax(axis=1) == y
+        per_row = np.column_stack([np.ones(len(y)), losses, hits])
         held_out = batch["held_out"].to_numpy(zero_copy_only=False)
         totals += [per_row[~held_out].sum(axis=0), per_row[held_out].sum(axis=0)]
     yield _as_sum(TaskContext.get().partitionId(), totals)

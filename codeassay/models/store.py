@@ -54,7 +54,7 @@ def load_model(spark: SparkSession, folder: str) -> SavedModel:
     metadata = require_json(spark, f"{folder}/{METADATA_FILE}")
     if metadata.get("model_kind") not in _KINDS:
         raise SavedStateError(f"{folder} holds no model of a known kind")
-    model = _KINDS[metadata["model_kind"]].read(
-        spark, f"{folder}/model/{metadata['model_id']}", metadata["n_features"], metadata["n_classes"]
-    )
-    return SavedModel(model, metadata["model_id"], tuple(metadata["labels"]))
+    kind, model_id = _KINDS[metadata["model_kind"]], metadata["model_id"]
+    shape = metadata["n_features"], metadata["n_classes"]
+    model = kind.read(spark, f"{folder}/model/{model_id}", *shape)
+    return SavedModel(model, model_id, tuple(metadata["labels"]))

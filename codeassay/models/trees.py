@@ -1,9 +1,7 @@
 """Random forest and gradient-boosted trees, on MLlib."""
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -14,23 +12,23 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import let, sum_of
+from codeassay.functions.arrays import let, total
 from codeassay.functions.literals import doubles
-from codeassay.models.base import MODEL_INPUT, Examples, Model
-from codeassay.sources.storage import shared_folder
+from codeassay.models.base import Examples, Model, model_input
+from codeassay.session import side_by_side
+from codeassay.sources.storage import enable_checkpoints
 
 _COLUMNS = {"featuresCol": "vector", "labelCol": "label"}
-_CONCURRENT_CLASSES = 4
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("vector", array_to_vector(F.expr(MODEL_INPUT)))
+    return rows.withColumn("vector", array_to_vector(model_input()))
 
 
-def _label(value: str, n_classes: int) -> Column:
+def _label(value: Column, n_classes: int) -> Column:
     """A label column that declares its classes, so that MLlib keeps one that has no rows."""
     declared = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-    return F.expr(f"double({value})").alias("label", metadata=declared)
+    return value.cast("double").alias("label", metadata=declared)
 
 
 def _score(
@@ -51,9 +49,8 @@ class Forest(Model):
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         scored = _score(self.trees, _with_vector(rows), "votes")
-        return scored.selectExpr(
-            "* EXCEPT (vector, votes)", f"slice(votes, 1, {self.n_classes}) AS probabilities"
-        )
+        probabilities = F.slice("votes", 1, self.n_classes)
+        return scored.select(*rows.columns, probabilities.alias("probabilities"))
 
     def importances(self) -> list[float]:
         return self.trees.featureImportances.toArray().tolist()
@@ -69,21 +66,27 @@ class Forest(Model):
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A random forest with balanced class weights. MLlib allows no depth above 30."""
+    """A random forest with balanced class weights. MLlib allows no depth above 30.
+
+    Fully grown trees get larger with the corpus, and the driver holds them all. So a leaf must also
+    carry ``min_leaf_share`` of the weight, which limits a tree to 4,000 leaves. Every row is still
+    trained on, and below some 5,000 rows the limit has no effect.
+    """
 
     trees: int = 300
     max_depth: int = 30
     min_leaf_rows: int = 2
+    min_leaf_share: float = 1 / 4_000
     features_per_split: str = "sqrt"
     bins: int = 32
     seed: int = 42
 
     def fit(self, train: Examples) -> Forest:
-        shared_folder(train.rows.sparkSession)
+        enable_checkpoints(train.rows.sparkSession)
         rows = _with_vector(train.rows).select(
             "vector",
-            _label("y", train.n_classes),
-            F.expr(f"{doubles(train.balanced_weights())}[int(y)] AS weight"),
+            _label(F.col("y"), train.n_classes),
+            doubles(train.balanced_weights())[F.col("y")].alias("weight"),
         )
         forest = RandomForestClassifier(
             **_COLUMNS,
@@ -91,6 +94,7 @@ class ForestSettings:
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=self.min_leaf_share,
             featureSubsetStrategy=self.features_per_split,
             maxBins=self.bins,
             seed=self.seed,
@@ -115,9 +119,9 @@ class Boosting(Model):
         scored = _with_vector(rows)
         for y, ensemble in enumerate(self.ensembles):
             scored = _score(ensemble, scored, f"odds_{y}")
-        own = f"array({', '.join(f'odds_{y}[1]' for y in range(self.n_classes))})"
-        shares = let("total", sum_of("own", "p", "p", "0D"), "transform(own, p -> p / total)")
-        return scored.selectExpr(*rows.columns, f"{let('own', own, shares)} AS probabilities")
+        own = F.array(*(F.col(f"odds_{y}")[1] for y in range(self.n_classes)))
+        shares = let(own, lambda odds: F.transform(odds, lambda p: p / total(odds, "double")))
+        return scored.select(*rows.columns, shares.alias("probabilities"))
 
     def importances(self) -> list[float]:
         summed = sum(ensemble.featureImportances.toArray() for ensemble in self.ensembles)
@@ -150,9 +154,8 @@ class BoostingSettings:
 
     def fit(self, train: Examples) -> Boosting:
         spark = train.rows.sparkSession
-        shared_folder(spark)
+        enable_checkpoints(spark)
 
-        @inheritable_thread_target(spark)
         def fit_class(y: int) -> GBTClassificationModel:
             booster = GBTClassifier(
                 **_COLUMNS,
@@ -163,8 +166,8 @@ class BoostingSettings:
                 maxBins=self.bins,
                 seed=self.seed,
             )
-            return booster.fit(_with_vector(train.rows).select("vector", _label(f"y = {y}", 2)))
+            is_own = _label(F.col("y") == y, 2)
+            return booster.fit(_with_vector(train.rows).select("vector", is_own))
 
-        with ThreadPoolExecutor(_CONCURRENT_CLASSES) as pool:
-            ensembles = tuple(pool.map(fit_class, range(train.n_classes)))
+        ensembles = tuple(side_by_side(spark, fit_class, range(train.n_classes)))
         return Boosting(train.n_features, train.n_classes, ensembles)

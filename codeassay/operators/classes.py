@@ -4,28 +4,26 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from codeassay.operators.partitioning import small_table
+from codeassay.functions.literals import constant, strings
+from codeassay.functions.numbers import percent
 from codeassay.settings import SplitSettings
 
 MAX_CLASSES = 1_000
 
-# Draws are counted in 4,096 ranges, so only that fraction of a class is ever sorted.
+# Lots are counted in 4,096 ranges, so only that fraction of a class is ever sorted.
 _RANGE_SHIFT = 64 - 12
 
 
 def encode_labels(labeled: DataFrame) -> DataFrame:
     """Number the labels from 0 in code point order, and count their rows."""
-    return (
-        labeled.groupBy("quality_label")
-        .agg(F.expr("count(*) AS files"))
-        .selectExpr(
-            "quality_label", "row_number() OVER (ORDER BY quality_label) - 1L AS class_index", "files"
-        )
-    )
+    index = F.row_number().over(Window.orderBy("quality_label")).cast("bigint") - 1
+    sizes = labeled.groupBy("quality_label").agg(F.count("*").alias("files"))
+    return sizes.select("quality_label", index.alias("class_index"), "files")
 
 
 def collect_classes(per_class: DataFrame) -> list[Row]:
@@ -36,6 +34,16 @@ def collect_classes(per_class: DataFrame) -> list[Row]:
     return rows
 
 
+def labels_of(labeled: DataFrame) -> list[str]:
+    """The distinct labels in class index order."""
+    return sorted(row[0] for row in collect_classes(labeled.select("quality_label").distinct()))
+
+
+def class_index(labels: list[str]) -> Column:
+    """The place of a row's ``quality_label`` among the given labels, from 0."""
+    return F.array_position(strings(labels), F.col("quality_label")) - 1
+
+
 def held_out_quotas(sizes: Mapping[str, int], share: Fraction) -> dict[str, int]:
     """Share ceil(share * n) test places among the classes by largest remainder."""
     total = sum(sizes.values())
@@ -47,93 +55,101 @@ def held_out_quotas(sizes: Mapping[str, int], share: Fraction) -> dict[str, int]
     return quotas
 
 
-def _draw(seed: int) -> str:
+def _lot(seed: int) -> Column:
     """Each file's pseudo-random lot. The hash of a bigint is one-to-one, so lots never tie."""
-    return f"xxhash64({seed}L, bigint(file_id))"
+    return F.xxhash64(F.lit(seed).cast("bigint"), F.col("file_id").cast("bigint"))
+
+
+def _of_class(values: dict[str, int], label: Column) -> Column:
+    return constant(values, "map<string, bigint>")[label]
+
+
+def _border(histogram: Mapping[int, int], quota: int) -> tuple[int, int]:
+    """The range in which a quota runs out, and how many of that range's lots it still takes."""
+    for lot_range in sorted(histogram):
+        if quota <= histogram[lot_range]:
+            return lot_range, quota
+        quota -= histogram[lot_range]
+    raise ValueError("the quota exceeds the class")
 
 
 @dataclass(frozen=True)
 class StratifiedSplit:
-    """A fitted split: in each class, the files whose lot is at most the cutoff are test files.
+    """A fitted split: in each class, the files whose lot is at most the cutoff are held out.
 
-    It can be applied to any table with ``file_id`` and ``quality_label`` without a shuffle, and
+    It can be applied to any table with ``file_id`` and the class column without a shuffle, and
     doesn't depend on row order or partitioning.
     """
 
+    by: str
     seed: int
     sizes: dict[str, int]
     quotas: dict[str, int]
     cutoffs: dict[str, int]
 
     @classmethod
-    def fit(cls, labeled: DataFrame, settings: SplitSettings = SplitSettings()) -> "StratifiedSplit":
+    def fit(
+        cls, rows: DataFrame, settings: SplitSettings = SplitSettings(), by: str = "quality_label"
+    ) -> Self:
         """Find the cutoffs that give every class exactly its quota.
 
         Ranking a whole class would sort it in one task. A histogram of the lots shows in which
         narrow range the quota runs out, and only that range is ranked.
         """
-        lots = labeled.selectExpr("quality_label", f"{_draw(settings.seed)} AS lot").selectExpr(
-            "*", f"shiftright(lot, {_RANGE_SHIFT}) AS lot_range"
-        )
-        histograms = dict(
-            collect_classes(
-                lots.groupBy("quality_label", "lot_range")
-                .count()
-                .groupBy("quality_label")
-                .agg(F.expr("map_from_entries(collect_list(struct(lot_range, count)))"))
-            )
+        label, lot = F.col("label"), _lot(settings.seed)
+        lots = rows.select(
+            F.col(by).cast("string").alias("label"),
+            lot.alias("lot"),
+            F.shiftright(lot, _RANGE_SHIFT).alias("lot_range"),
         )
-        sizes = {label: sum(histograms[label].values()) for label in sorted(histograms)}
+        histogram = F.map_from_entries(F.collect_list(F.struct("lot_range", "count")))
+        per_class = lots.groupBy(label, "lot_range").count().groupBy(label).agg(histogram)
+        histograms = dict(collect_classes(per_class))
+        sizes = {name: sum(histograms[name].values()) for name in sorted(histograms)}
         quotas = held_out_quotas(sizes, settings.test_share)
-        borders = small_table(
-            labeled.sparkSession,
-            [(label, *_border(histograms[label], quota)) for label, quota in quotas.items() if quota],
-            "quality_label string, lot_range bigint, last_place bigint",
-        )
+
+        ranges, places = {}, {}
+        for name, quota in quotas.items():
+            ranges[name], places[name] = _border(histograms[name], quota)
         last_lots = (
-            lots.join(F.broadcast(borders), ["quality_label", "lot_range"])
-            .selectExpr("*", "row_number() OVER (PARTITION BY quality_label ORDER BY lot) AS place")
-            .where("place = last_place")
-            .select("quality_label", "lot")
+            lots.where(F.col("lot_range") == _of_class(ranges, label))
+            .withColumn("place", F.row_number().over(Window.partitionBy(label).orderBy("lot")))
+            .where(F.col("place") == _of_class(places, label))
+            .select(label, "lot")
         )
-        return cls(settings.seed, sizes, quotas, dict(last_lots.collect()))
+        return cls(by, settings.seed, sizes, quotas, dict(last_lots.collect()))
 
     @property
     def labels(self) -> list[str]:
         """The labels in class index order."""
         return sorted(self.sizes)
 
-    def apply(self, labeled: DataFrame) -> DataFrame:
-        """Add ``split``, train or test, and the class index ``y``."""
-        classes = small_table(
-            labeled.sparkSession,
-            [(label, y, self.cutoffs.get(label)) for y, label in enumerate(self.labels)],
-            "quality_label string, y bigint, cutoff bigint",
-        )
-        return labeled.join(F.broadcast(classes), "quality_label").selectExpr(
-            *labeled.columns, f"IF({_draw(self.seed)} <= cutoff, 'test', 'train') AS split", "y"
-        )
+    @property
+    def n_test(self) -> int:
+        return sum(self.quotas.values())
 
+    @property
+    def n_train(self) -> int:
+        return sum(self.sizes.values()) - self.n_test
 
-def _border(histogram: Mapping[int, int], quota: int) -> tuple[int, int]:
-    """The range in which a quota runs out, and how many of that range's lots it still takes."""
-    for lot_range in sorted(histogram):
-        if quota <= histogram[lot_range]:
-            return lot_range, quota
-        quota -= histogram[lot_range]
-    raise ValueError("the quota exceeds the class")
+    def is_held_out(self) -> Column:
+        """Whether a row is one of the test rows."""
+        cutoff = _of_class(self.cutoffs, F.col(self.by).cast("string"))
+        return (_lot(self.seed) <= cutoff).eqNullSafe(True)
+
+    def apply(self, labeled: DataFrame) -> DataFrame:
+        """Add ``split``, train or test, and the class index ``y``."""
+        split = F.when(self.is_held_out(), "test").otherwise("train")
+        return labeled.withColumns({"split": split, "y": class_index(self.labels)})
 
 
 def split_balance(assigned: DataFrame) -> DataFrame:
     """Each class's size and share within each split, and its balanced weight for training."""
-    in_split = "OVER (PARTITION BY split)"
+    files, in_split = F.col("files"), Window.partitionBy("split")
+    split_files, classes = F.sum(files).over(in_split), F.count("*").over(in_split)
+    weight = F.when(F.col("split") == "train", split_files / (classes * files))
     return (
         assigned.groupBy("split", "quality_label", F.col("y").alias("class_index"))
-        .agg(F.expr("count(*) AS files"))
-        .selectExpr(
-            "*",
-            f"100D * files / sum(files) {in_split} AS share_pct",
-            f"""IF(split = 'train', sum(files) {in_split} / (count(*) {in_split} * files), NULL)
-            AS class_weight""",
-        )
+        .agg(F.count("*").alias("files"))
+        .withColumns({"share_pct": percent(files, split_files), "class_weight": weight})
     )

@@ -5,81 +5,88 @@ the number of decisions in its own body; nested definitions, decorators, default
 insides of assertions don't count.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from codeassay.functions.arrays import cut_before, let, sum_of
-from codeassay.functions.literals import strings
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from codeassay.functions.arrays import let, record, total
 from codeassay.functions.numbers import round_exact
-from codeassay.functions.python_syntax import DEFINITION_KINDS, FUNCTION_KINDS, LOOP_KINDS, nodes
 from codeassay.operators.syntax import parse
+from codeassay.parsing.nodes import BODIES
+
+PARTS = {"bodies": BODIES}
 
-_DECISION_KINDS = ("If", "IfExp", "Assert", "comprehension", "match_case", *LOOP_KINDS)
-_DECISION_SLOTS = ("Try.handlers", "comprehension.ifs")
-_ELSE_SLOTS = tuple(f"{kind}.orelse" for kind in ("Try", *LOOP_KINDS))
 
-PARTS = {
-    "branches": nodes(
-        *("node_no", "grandparent_no", "kind", "slot", "position", "name", "line"),
-        *("owner", "in_assert", "is_catch_all"),
-        kinds=(*_DECISION_KINDS, *DEFINITION_KINDS),
-        slots=(*_DECISION_SLOTS, *_ELSE_SLOTS, "BoolOp.values", "match_case.pattern"),
+def _decisions(branch: Column) -> Column:
+    kind, arms, default = branch["kind"], branch["arms"], branch["has_default"].cast("int")
+    return (
+        F.when(branch["in_assert"], 0)
+        .when(kind.isin("If", "IfExp", "Assert"), 1)
+        .when(kind.isin("For", "AsyncFor", "While"), 1 + default)
+        .when(kind == "BoolOp", arms - 1)
+        .when(kind == "comprehension", 1 + arms)
+        .when(kind == "Try", arms + default)
+        .when(kind == "Match", arms - default)
     )
-}
-
-_DECISIONS = f"""IF(n.kind IN ({strings(_DECISION_KINDS)}), 1, 0) + CASE
-    WHEN n.slot IN ({strings(_DECISION_SLOTS)}) THEN 1
-    WHEN n.slot IN ({strings(_ELSE_SLOTS)}) AND n.position = 0 THEN 1
-    WHEN n.slot = 'BoolOp.values' AND n.position > 0 THEN 1
-    ELSE 0 END"""
-
-
-def _weight(rows: str, owner: str) -> str:
-    """The decisions in one body. A match statement's catch-all case is its default, not one."""
-    catch_alls = "filter(own, n -> n.is_catch_all AND n.slot = 'match_case.pattern')"
-    defaults = f"array_size(array_distinct(transform({catch_alls}, n -> n.grandparent_no)))"
-    own = f"filter({rows}, n -> n.owner = {owner} AND NOT n.in_assert)"
-    return let("own", own, f"{sum_of('own', 'n', _DECISIONS)} - {defaults}")
-
-
-def _definitions(rows: str, kinds: tuple[str, ...], owner: str) -> str:
-    """One run of rows per definition in a body. Rows are in pre-order, so a run holds its tree."""
-    return cut_before(rows, "n", f"n.kind IN ({strings(kinds)}) AND n.owner = {owner}")
-
-
-def _block(rows: str, kind: str, complexity: str, adds_to_file: str) -> str:
-    return f"""named_struct('line', bigint({rows}[0].line), 'kind', {kind}, 'name', {rows}[0].name,
-        'complexity', {complexity}, 'adds_to_file', {adds_to_file})"""
-
-
-_IS_CLASS = "top[0].kind = 'ClassDef'"
-_METHODS = f"""transform(
-    {_definitions("top", FUNCTION_KINDS, f"IF({_IS_CLASS}, top[0].node_no, NULL)")},
-    body -> {_block("body", "'method'", f"1 + {_weight('body', 'body[0].node_no')}", "0L")})"""
-_TOTAL = f"1 + {_weight('top', 'top[0].node_no')} + {sum_of('methods', 'm', 'm.complexity')}"
-_TOP_BLOCK = _block(
-    "top",
-    f"IF({_IS_CLASS}, 'class', 'function')",
-    "IF(array_size(methods) < 2, total, total div array_size(methods) + 1)",
-    "total - 1",
-)
-_BLOCKS = f"""flatten(transform(
-    {_definitions("syntax.branches", DEFINITION_KINDS, "0")},
-    top -> {let("methods", _METHODS, let("total", _TOTAL, f"concat(array({_TOP_BLOCK}), methods)"))}
-))"""
-
-_MEAN = f"try_divide({sum_of('blocks', 'b', 'b.complexity')}, array_size(blocks))"
-
-# A struct of the file's figures, for a row that parsed with PARTS.
-FILE_COMPLEXITY = let(
-    "blocks",
-    _BLOCKS,
-    f"""named_struct(
-    'blocks', bigint(array_size(blocks)),
-    'avg_cc', {round_exact(f"coalesce({_MEAN}, 1)", 2)},
-    'max_cc', coalesce(array_max(blocks.complexity), 1),
-    'total_cc', 1 + {_weight("syntax.branches", "0")} + {sum_of("blocks", "b", "b.adds_to_file")}
-    )""",
-)
+
+
+def _paths(body: Column) -> Column:
+    """One more than the weight of a body."""
+    return 1 + total(F.transform(body["branches"], _decisions))
+
+
+def _module() -> Column:
+    return F.col("syntax.bodies")[0]
+
+
+def _definitions_in(body: Column) -> Column:
+    return F.transform(body["inner"], lambda number: F.col("syntax.bodies")[number])
+
+
+def _block(body: Column, kind: Column, complexity: Column, adds_to_file: Column) -> Column:
+    where = {"line": body["line"], "kind": kind, "name": body["name"]}
+    return record(**where, complexity=complexity, adds_to_file=adds_to_file.cast("bigint"))
+
+
+def _blocks_of(outermost: Column) -> Column:
+    """The block of an outermost definition, followed by those of its methods."""
+    is_class = outermost["is_class"]
+
+    def with_own_block(methods: Column) -> Column:
+        count, paths = F.array_size(methods), _paths(outermost) + total(methods["complexity"])
+        kind = F.when(is_class, "class").otherwise("function")
+
+        def own(paths: Column) -> Column:
+            score = F.when(count < 2, paths).otherwise(F.floor(paths / count) + 1)
+            return _block(outermost, kind, score, paths - 1)
+
+        return F.array_prepend(methods, let(paths, own))
+
+    bodies = F.filter(_definitions_in(outermost), lambda inner: is_class & ~inner["is_class"])
+    methods = F.transform(bodies, lambda m: _block(m, F.lit("method"), _paths(m), F.lit(0)))
+    return let(methods, with_own_block)
+
+
+@cache
+def _blocks() -> Column:
+    return F.flatten(F.transform(_definitions_in(_module()), _blocks_of))
+
+
+@cache
+def figures() -> Column:
+    """A struct of the file's complexity figures, for a row that parsed with ``PARTS``."""
+
+    def rolled_up(blocks: Column) -> Column:
+        scores, count = blocks["complexity"], F.array_size(blocks)
+        return record(
+            blocks=count.cast("bigint"),
+            avg_cc=round_exact(F.coalesce(F.try_divide(total(scores), count), F.lit(1)), 2),
+            max_cc=F.coalesce(F.array_max(scores), F.lit(1)),
+            total_cc=_paths(_module()) + total(blocks["adds_to_file"]),
+        )
+
+    return let(_blocks(), rolled_up)
 
 
 def block_complexity(files: DataFrame) -> DataFrame:
@@ -89,11 +96,10 @@ def block_complexity(files: DataFrame) -> DataFrame:
     scores; with two methods or more it scores the total per method, rounded down, plus 1.
     """
     parsed = parse(files, **PARTS).where("parse_ok")
-    blocks = parsed.selectExpr("* EXCEPT (code, syntax, parse_ok)", f"inline({_BLOCKS})")
-    return blocks.drop("adds_to_file")
+    return parsed.select(*files.columns, F.inline(_blocks())).drop("code", "adds_to_file")
 
 
 def file_complexity(files: DataFrame) -> DataFrame:
     """Per file that parses: its blocks, their mean and highest score (1 if none), and its total."""
     parsed = parse(files, **PARTS).where("parse_ok")
-    return parsed.selectExpr("file_id", f"inline(array({FILE_COMPLEXITY}))")
+    return parsed.withColumn("complexity", figures()).select("file_id", "complexity.*")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeassay.functions.text import content_key
+from codeassay.operators.syntax import having_code
 
 _SALTS = 256
 _SKETCH_BITS = 14
@@ -17,18 +18,15 @@ _SKETCH_BITS = 14
 
 def with_content_key(files: DataFrame) -> DataFrame:
     """Drop rows without code, and add ``content_key`` to the others."""
-    return files.where("code IS NOT NULL").selectExpr("*", f"{content_key('code')} AS content_key")
+    return having_code(files).withColumn("content_key", content_key(F.col("code")))
 
 
 def first_per_text(keyed: DataFrame, order: Sequence[str] = ("file_id",)) -> DataFrame:
     """Keep the first row of each ``content_key`` by ``order``, and count its ``copies``."""
-    columns = ", ".join(column for column in keyed.columns if column != "content_key")
+    row = F.struct(*(column for column in keyed.columns if column != "content_key"))
     return (
         keyed.groupBy("content_key")
-        .agg(
-            F.expr(f"min_by(struct({columns}), struct({', '.join(order)})) AS earliest"),
-            F.expr("count(*) AS copies"),
-        )
+        .agg(F.min_by(row, F.struct(*order)).alias("earliest"), F.count("*").alias("copies"))
         .select("content_key", "earliest.*", "copies")
     )
 
@@ -43,8 +41,8 @@ def drop_copies(files: DataFrame, order: Sequence[str] = ("file_id",)) -> DataFr
 
 def count_copies(files: DataFrame) -> DataFrame:
     """One row per distinct text: its first file, its MD5 and its copies. No code is shuffled."""
-    fingerprints = with_content_key(files).selectExpr(
-        "content_key", "file_id", "repo", "file_path", "md5(code) AS content_hash"
+    fingerprints = with_content_key(files).select(
+        "content_key", "file_id", "repo", "file_path", F.md5("code").alias("content_hash")
     )
     return first_per_text(fingerprints).drop("content_key")
 
@@ -60,35 +58,29 @@ def copies_between_repos(files: DataFrame) -> DataFrame:
         with_content_key(files)
         .groupBy("content_key", "repo")
         .agg(
-            F.expr("min(file_id) AS first_id"),
-            F.expr("count(*) AS files"),
-            F.expr("max(octet_length(code)) AS text_bytes"),
+            F.min("file_id").alias("first_id"),
+            F.count("*").alias("files"),
+            F.max(F.octet_length("code")).alias("text_bytes"),
         )
-        .withColumn("salt", F.expr(f"pmod(xxhash64(repo), {_SALTS})"))
+        .withColumn("salt", F.pmod(F.xxhash64("repo"), _SALTS))
     )
+    # Both sides of the join use every column of the holders, so Spark computes those only once.
+    original = F.min("earliest").over(Window.partitionBy("content_key"))
     originals = (
         holders.groupBy("content_key", "salt")
-        .agg(F.expr("min(struct(first_id, repo, files, text_bytes)) AS earliest"))
-        .select(
-            "content_key",
-            "salt",
-            F.min("earliest").over(Window.partitionBy("content_key")).alias("original"),
-        )
+        .agg(F.min(F.struct("first_id", "repo", "files", "text_bytes")).alias("earliest"))
+        .select("content_key", "salt", original.alias("original"))
     )
+    holds_original = F.col("first_id") == F.col("original.first_id")
     return (
         holders.join(originals, ["content_key", "salt"])
-        .selectExpr(
-            "original.repo AS original_repo",
-            "repo AS copy_repo",
-            "files - IF(first_id = original.first_id, 1, 0) AS removed",
-            "text_bytes",
-        )
-        .where("removed > 0")
-        .groupBy("original_repo", "copy_repo")
+        .withColumn("removed", F.col("files") - holds_original.cast("int"))
+        .where(F.col("removed") > 0)
+        .groupBy(F.col("original.repo").alias("original_repo"), F.col("repo").alias("copy_repo"))
         .agg(
-            F.expr("sum(removed) AS removed_files"),
-            F.expr("count(*) AS distinct_texts"),
-            F.expr("sum(removed * text_bytes) AS removed_bytes"),
+            F.sum("removed").alias("removed_files"),
+            F.count("*").alias("distinct_texts"),
+            F.sum(F.col("removed") * F.col("text_bytes")).alias("removed_bytes"),
         )
     )
 
@@ -99,21 +91,17 @@ def estimate_distinct_texts(files: DataFrame) -> DataFrame:
     Only one HyperLogLog sketch per repository and task is shuffled, and the corpus figure merges
     the repositories' sketches.
     """
+    sketch = F.hll_sketch_agg(F.xxhash64("code"), _SKETCH_BITS)
     per_repo = (
-        files.where("code IS NOT NULL")
-        .groupBy("repo")
-        .agg(
-            F.expr("count(*) AS files"),
-            F.expr(f"hll_sketch_agg(xxhash64(code), {_SKETCH_BITS}) AS sketch"),
-        )
-    )
-    corpus = per_repo.selectExpr(
-        "'corpus' AS grain",
-        "'' AS repo",
-        "coalesce(sum(files), 0) AS files",
-        "hll_union_agg(sketch) AS sketch",
+        having_code(files)
+        .groupBy(F.lit("repo").alias("grain"), "repo")
+        .agg(F.count("*").alias("files"), sketch.alias("sketch"))
     )
-    estimate = "least(greatest(hll_sketch_estimate(sketch), 1), files)"
-    return corpus.unionByName(per_repo.withColumn("grain", F.lit("repo"))).selectExpr(
-        "* EXCEPT (sketch)", f"{estimate} AS distinct_estimate"
+    corpus = per_repo.select(
+        F.lit("corpus").alias("grain"),
+        F.lit("").alias("repo"),
+        F.zeroifnull(F.sum("files")).alias("files"),
+        F.hll_union_agg("sketch").alias("sketch"),
     )
+    estimate = F.least(F.greatest(F.hll_sketch_estimate("sketch"), F.lit(1)), "files")
+    return corpus.unionByName(per_repo).withColumn("distinct_estimate", estimate).drop("sketch")

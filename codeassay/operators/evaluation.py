@@ -5,60 +5,59 @@ per pair. The reports then work on that handful of rows.
 """
 
 from collections.abc import Sequence
-from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from codeassay.functions.literals import constant, strings
 from codeassay.functions.numbers import ratio
-from codeassay.operators.partitioning import small_table
 
+_SCORES = ("precision_value", "recall_value", "f1")
 
-def tally(predictions: DataFrame, truth: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
+
+def tally(
+    predictions: DataFrame, truth: str | Column, predicted: str | Column, by: Sequence[str] = ()
+) -> DataFrame:
     """Count ``files`` per ``truth`` and ``predicted`` label, within each group of ``by``."""
-    pairs = predictions.selectExpr(*by, f"{truth} AS truth", f"{predicted} AS predicted")
-    return pairs.groupBy(*by, "truth", "predicted").agg(F.expr("count(*) AS files"))
+    counts = predictions.groupBy(*by, truth, predicted).count()
+    return counts.toDF(*by, "truth", "predicted", "files")
 
 
-def confusion_matrix(
-    cells: DataFrame, labels: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def confusion_matrix(cells: DataFrame, labels: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Complete a tally with a zero for every pair of ``labels`` that doesn't occur.
 
     With ``by``, every group that has a prediction is completed.
     """
-    grid = list(product(labels, repeat=2))
-    if by:
-        pairs = [F.struct(F.lit(t).alias("truth"), F.lit(p).alias("predicted")) for t, p in grid]
-        pair_type = "array<struct<truth: string, predicted: string>>"
-        empty = cells.select(*by).distinct().select(*by, F.inline(F.array(*pairs).cast(pair_type)))
-    else:
-        empty = small_table(cells.sparkSession, grid, "truth string, predicted string")
+    empty_cells = constant(
+        [{"truth": truth, "predicted": guess, "files": 0} for truth in labels for guess in labels],
+        "array<struct<truth string, predicted string, files bigint>>",
+    )
+    groups = cells.select(*by).distinct() if by else cells.sparkSession.range(1, numPartitions=1)
     return (
-        cells.unionByName(empty.withColumn("files", F.lit(0)))
+        cells.unionByName(groups.select(*by, F.inline(empty_cells)))
         .groupBy(*by, "truth", "predicted")
-        .agg(F.expr("sum(files) AS files"))
+        .agg(F.sum("files").alias("files"))
     )
 
 
 def _per_class(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each cell counts for the class that it truly is and for the class that it was taken for."""
-    sides = """inline(array(
-        struct(truth AS class_label, files AS support, 0L AS claimed),
-        struct(predicted AS class_label, 0L AS support, files AS claimed)))"""
+
+    def files_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("files")).otherwise(0))
+
+    label = F.col("class_label")
+    is_true, is_claimed = F.col("truth") == label, F.col("predicted") == label
+    support, claimed, hits = map(files_where, (is_true, is_claimed, is_true & is_claimed))
     return (
-        cells.selectExpr(*by, "truth = predicted AS is_hit", sides)
-        .groupBy(*by, "class_label")
+        cells.withColumn("class_label", F.explode(F.array_distinct(F.array("truth", "predicted"))))
+        .groupBy(*by, label)
         .agg(
-            F.expr("sum(support) AS support"),
-            F.expr("sum(claimed) AS claimed"),
-            F.expr("sum(IF(is_hit, support, 0)) AS hits"),
-        )
-        .selectExpr(
-            "*",
-            f"{ratio('hits', 'claimed')} AS precision_value",
-            f"{ratio('hits', 'support')} AS recall_value",
-            f"{ratio('2 * hits', 'support + claimed')} AS f1",
+            support.alias("support"),
+            hits.alias("hits"),
+            ratio(hits, claimed).alias("precision_value"),
+            ratio(hits, support).alias("recall_value"),
+            ratio(2 * hits, support + claimed).alias("f1"),
         )
     )
 
@@ -69,36 +68,35 @@ def class_report(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Each class enters its own row and the three summary rows with a weight. Accuracy is the
     support-weighted mean of recall.
     """
-    roles = """inline(array(
-        struct('class' AS row_kind, class_label AS shown_label, 1L AS weight),
-        struct('macro' AS row_kind, '' AS shown_label, 1L AS weight),
-        struct('weighted' AS row_kind, '' AS shown_label, support AS weight),
-        struct('accuracy' AS row_kind, '' AS shown_label, support AS weight)))"""
-    means = [
-        f"sum(weight * IF(row_kind = 'accuracy', recall_value, {name})) / sum(weight) AS {name}"
-        for name in ("precision_value", "recall_value", "f1")
-    ]
+    kind = F.col("row_kind")
+    shown_label = F.when(kind == "class", F.col("class_label")).otherwise("")
+    weight = F.when(kind.isin("class", "macro"), 1).otherwise(F.col("support"))
+
+    def mean_of(score: str) -> Column:
+        value = F.when(kind == "accuracy", F.col("recall_value")).otherwise(F.col(score))
+        return (F.sum(weight * value) / F.sum(weight)).alias(score)
+
     return (
         _per_class(cells, by)
-        .selectExpr("*", roles)
-        .groupBy(*by, "row_kind", F.col("shown_label").alias("class_label"))
-        .agg(*map(F.expr, means), F.expr("sum(support) AS support"))
+        .withColumn("row_kind", F.explode(strings(["class", "macro", "weighted", "accuracy"])))
+        .groupBy(*by, kind, shown_label.alias("class_label"))
+        .agg(*map(mean_of, _SCORES), F.sum("support").alias("support"))
     )
 
 
 def leaderboard(cells: DataFrame, by: str) -> DataFrame:
     """Rank the predictors named in column ``by`` by weighted F1. All that tie first are best."""
-    # Summing in label order keeps equal tallies exactly equal, and so tied.
-    weighted_sum = """aggregate(sort_array(collect_list(struct(class_label, f1 * support AS part))),
-        0D, (total, class) -> total + class.part)"""
+    files = F.sum("support")
+    # Equal scores must tie, whatever order their sums were merged in.
+    by_score = Window.orderBy(F.desc(F.round("weighted_f1", 12)))
     return (
         _per_class(cells, [by])
         .groupBy(by)
         .agg(
-            F.expr("sum(support) AS files"),
-            F.expr("sum(hits) / sum(support) AS accuracy"),
-            F.expr(f"{weighted_sum} / sum(support) AS weighted_f1"),
+            files.alias("files"),
+            (F.sum("hits") / files).alias("accuracy"),
+            (F.sum(F.col("f1") * F.col("support")) / files).alias("weighted_f1"),
         )
-        .selectExpr("*", "bigint(rank() OVER (ORDER BY weighted_f1 DESC)) AS predictor_rank")
-        .selectExpr("*", "predictor_rank = 1 AS is_best")
+        .withColumn("predictor_rank", F.rank().over(by_score).cast("bigint"))
+        .withColumn("is_best", F.col("predictor_rank") == 1)
     )

@@ -2,23 +2,27 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeassay.functions.numbers import is_missing, or_zero
+from codeassay.functions.arrays import count_where
+from codeassay.functions.numbers import nan_to_null, or_zero
 from codeassay.operators import lint, metrics, structure
 from codeassay.operators.syntax import parse
 from codeassay.operators.tfidf import Vocabulary, with_tfidf
-from codeassay.schemas import LINT_COLUMNS, METRIC_COLUMNS, NAMED_FEATURES, STRUCTURE_COLUMNS
+from codeassay.schemas import NAMED_FEATURES
 
 TERM_PREFIX = "tfidf_"
 
-IS_TRAINABLE = "code IS NOT NULL AND quality_label IS NOT NULL"
+
+def is_trainable() -> Column:
+    """Whether a row has both code and a label."""
+    return F.col("code").isNotNull() & F.col("quality_label").isNotNull()
 
 
 def trainable(labeled: DataFrame) -> DataFrame:
     """The rows that have both code and a label."""
-    return labeled.where(IS_TRAINABLE)
+    return labeled.where(is_trainable())
 
 
 def named_features_of(rows: DataFrame) -> list[str]:
@@ -27,65 +31,74 @@ def named_features_of(rows: DataFrame) -> list[str]:
     return [name for name in NAMED_FEATURES if name in present]
 
 
+def _values(named: Sequence[str]) -> Column:
+    return F.array(*named).cast("array<double>")
+
+
+def _missing_values(rows: DataFrame) -> Column:
+    return count_where(_values(named_features_of(rows)), lambda value: nan_to_null(value).isNull())
+
+
 def audit(labeled: DataFrame) -> dict[str, int]:
     """Count the rows read and kept, and the missing metrics of the kept rows, in one scan."""
-    missing = " + ".join([f"int({is_missing(n)})" for n in named_features_of(labeled)] or ["0"])
-    counts = labeled.selectExpr(
-        "count(*) AS rows_read",
-        f"count_if({IS_TRAINABLE}) AS rows_kept",
-        f"count_if(NOT ({IS_TRAINABLE})) AS rows_dropped",
-        f"coalesce(sum(IF({IS_TRAINABLE}, {missing}, 0)), 0) AS values_filled",
+    kept = is_trainable()
+    counts = labeled.select(
+        F.count("*").alias("rows_read"),
+        F.count_if(kept).alias("rows_kept"),
+        F.count_if(~kept).alias("rows_dropped"),
+        F.zeroifnull(F.sum(F.when(kept, _missing_values(labeled)))).alias("values_filled"),
     )
     return counts.first().asDict()
 
 
 def count_missing(features: DataFrame) -> int:
     """The number of null or NaN values among the named features."""
-    missing = " + ".join(f"int({is_missing(name)})" for name in named_features_of(features))
-    return features.selectExpr(f"coalesce(sum({missing}), 0)").first()[0]
+    return features.select(F.sum(_missing_values(features))).first()[0] or 0
 
 
-def _with_recorded_metrics(labeled: DataFrame) -> tuple[DataFrame, list[str], str]:
-    """The trainable rows with gaps filled, their metric columns, and the SQL for their length."""
-    recorded = [name for name in METRIC_COLUMNS if name in labeled.columns]
-    rows = trainable(labeled).selectExpr(
-        "file_id", "quality_label", "code", *(f"{or_zero(name)} AS {name}" for name in recorded)
+def with_named_features(files: DataFrame) -> DataFrame:
+    """Add ``parse_ok`` and the 26 named features to each row that has code, from one parse.
+
+    Where the code doesn't parse, the nine metrics are null.
+    """
+    return (
+        parse(files, **metrics.PARTS, **structure.PARTS, **lint.PARTS)
+        .transform(metrics.add_metrics)
+        .transform(structure.add_structure)
+        .transform(lint.add_lint_counts)
+        .drop("syntax")
     )
-    return rows, recorded, "loc" if "loc" in recorded else "1"
+
+
+def _with_recorded_metrics(labeled: DataFrame) -> DataFrame:
+    recorded = named_features_of(labeled)
+    return trainable(labeled).select("file_id", "quality_label", "code", *recorded).fillna(0)
+
+
+def _recorded_lines(labeled: DataFrame) -> Column:
+    return F.col("loc") if "loc" in labeled.columns else F.lit(1)
 
 
 def lint_features(labeled: DataFrame) -> DataFrame:
-    """Just the label and the four lint features of each trainable row."""
-    rows, _, loc = _with_recorded_metrics(labeled)
-    return lint.add_lint_counts(parse(rows, **lint.PARTS), ["quality_label"], loc)
+    """Each trainable row with the four lint features, which is cheaper than all features."""
+    parsed = parse(_with_recorded_metrics(labeled), **lint.PARTS)
+    return lint.add_lint_counts(parsed, _recorded_lines(labeled)).drop("code", "syntax")
 
 
-def training_features(
-    labeled: DataFrame, vocabularies: Mapping[str, Vocabulary] | None = None
-) -> DataFrame:
-    """The features and label of each trainable row, from one parse and one shuffle.
+def training_features(labeled: DataFrame, **vocabularies: Vocabulary) -> DataFrame:
+    """The features and label of each trainable row, from one parse and without a join.
 
     The nine metrics are the recorded ones, with 0 where missing; a metric that the table lacks is
-    left out. Each entry of ``vocabularies`` adds an array of term weights under its key.
+    left out. Each of the ``vocabularies`` adds an array of term weights under its name.
     """
-    vocabularies = vocabularies or {}
-    rows, recorded, loc = _with_recorded_metrics(labeled)
-    rows = structure.add_structure(parse(rows, **structure.PARTS, **lint.PARTS))
+    rows = (
+        parse(_with_recorded_metrics(labeled), **structure.PARTS, **lint.PARTS)
+        .transform(structure.add_structure)
+        .transform(lint.add_lint_counts, _recorded_lines(labeled))
+    )
     for column, vocabulary in vocabularies.items():
         rows = with_tfidf(rows, vocabulary, column)
-    named = [*recorded, *STRUCTURE_COLUMNS]
-    rows = lint.add_lint_counts(rows, [*named, *vocabularies, "quality_label"], loc)
-    return rows.select("file_id", *named, *LINT_COLUMNS, *vocabularies, "quality_label")
-
-
-def measured_features(files: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The same features for files that have no recorded metrics, with ``parse_ok``.
-
-    Where the code doesn't parse, the nine metrics are null.
-    """
-    parsed = parse(files.select("file_id", "code"), **metrics.PARTS, **structure.PARTS, **lint.PARTS)
-    rows = with_tfidf(structure.add_structure(metrics.add_metrics(parsed)), vocabulary)
-    return lint.add_lint_counts(rows, ["parse_ok", *METRIC_COLUMNS, *STRUCTURE_COLUMNS, "tfidf"])
+    return rows.select("file_id", *named_features_of(rows), *vocabularies, "quality_label")
 
 
 def feature_names(named: Sequence[str], vocabulary: Vocabulary) -> list[str]:
@@ -93,18 +106,17 @@ def feature_names(named: Sequence[str], vocabulary: Vocabulary) -> list[str]:
     return [*named, *(TERM_PREFIX + term for term in vocabulary.terms)]
 
 
-def feature_vector(named: Sequence[str], weights: str = "tfidf") -> str:
-    """SQL for one ``array<double>`` of the named features followed by the term weights."""
-    values = ", ".join(f"double({or_zero(name)})" for name in named)
-    return f"concat(array({values}), {weights})"
+def feature_vector(named: Sequence[str], weights: str = "tfidf") -> Column:
+    """One ``array<double>`` of the named features, 0 where missing, and then the term weights."""
+    return F.concat(F.transform(_values(named), or_zero), weights)
 
 
-def one_column_each(rows: DataFrame, array: str, names: Sequence[str]) -> DataFrame:
-    """Replace an array by one column per element, for tools that want a flat table."""
-    place = rows.columns.index(array)
-    elements = ", ".join(f"{array}[{i}] AS `{name}`" for i, name in enumerate(names))
-    flat = [F.expr(f"struct({elements}) AS {array}")] if names else []
-    before, after = rows.columns[:place], rows.columns[place + 1 :]
-    return rows.select(*before, *flat, *after).select(
-        *before, *([f"{array}.*"] if names else []), *after
-    )
+def one_column_each(rows: DataFrame, arrays: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Replace arrays by one named column per element, for tools that want a flat table."""
+    flat = {}
+    for column in rows.columns:
+        if column in arrays:
+            flat |= {name: f"{column}[{i}]" for i, name in enumerate(arrays[column])}
+        else:
+            flat[column] = column
+    return rows.selectExpr(*flat.values()).toDF(*flat)

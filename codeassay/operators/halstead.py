@@ -1,47 +1,47 @@
 """Operator and operand counts and program volume (Halstead, 1977)."""
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from codeassay.functions.arrays import count_where, let
-from codeassay.functions.python_syntax import nodes
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from codeassay.functions.arrays import let, record
 from codeassay.operators.syntax import parse
+from codeassay.parsing.nodes import OPERANDS, OPERATORS
+
+PARTS = {"operators": OPERATORS, "operands": OPERANDS}
+
+
+def _identity(operand: Column, number: Column) -> Column:
+    """Names and constants repeat within functions of one name; other operands are one of a kind."""
+    return F.coalesce(
+        F.concat(operand["function"], F.lit(" name "), operand["name"]),
+        F.concat(operand["function"], F.lit(" constant "), operand["constant"]),
+        number.cast("string"),
+    )
+
+
+def _count(items: Column) -> Column:
+    return F.array_size(items).cast("bigint")
+
+
+def _with_volume(counts: Column) -> Column:
+    length = counts["operators"] + counts["operands"]
+    vocabulary = counts["distinct_operators"] + counts["distinct_operands"]
+    return counts.withField("volume", length * F.log2(F.greatest(vocabulary, F.lit(1))))
+
 
-_OPERATOR_SLOTS = ("BinOp.op", "UnaryOp.op", "BoolOp.op", "AugAssign.op", "Compare.ops")
-_OPERAND_SLOTS = (
-    "BinOp.left",
-    "BinOp.right",
-    "UnaryOp.operand",
-    "BoolOp.values",
-    "AugAssign.target",
-    "AugAssign.value",
-    "Compare.left",
-    "Compare.comparators",
-)
-
-PARTS = {
-    "operators": nodes("kind", slots=_OPERATOR_SLOTS),
-    "operands": nodes("function", "name", "constant", slots=_OPERAND_SLOTS),
-}
-
-# Names and constants repeat within functions of one name; any other operand is one of a kind.
-_IDENTITY = "o.function || coalesce(' name ' || o.name, ' constant ' || o.constant)"
-
-_COUNTS = f"""named_struct(
-    'operators', bigint(array_size(syntax.operators)),
-    'operands', bigint(array_size(syntax.operands)),
-    'distinct_operators', bigint(array_size(array_distinct(syntax.operators.kind))),
-    'distinct_operands',
-        array_size(array_distinct(array_compact(transform(syntax.operands, o -> {_IDENTITY}))))
-        + {count_where("syntax.operands", "o -> o.name IS NULL AND o.constant IS NULL")})"""
-
-# A struct of the counts and the volume, for a row that parsed with PARTS.
-HALSTEAD = let(
-    "h",
-    _COUNTS,
-    """struct(h.operators, h.operands, h.distinct_operators, h.distinct_operands,
-    (h.operators + h.operands) * log2(greatest(h.distinct_operators + h.distinct_operands, 1))
-    AS volume)""",
-)
+@cache
+def figures() -> Column:
+    """A struct of the counts and the volume, for a row that parsed with ``PARTS``."""
+    operators, operands = F.col("syntax.operators"), F.col("syntax.operands")
+    counts = record(
+        operators=_count(operators),
+        operands=_count(operands),
+        distinct_operators=_count(F.array_distinct(operators)),
+        distinct_operands=_count(F.array_distinct(F.transform(operands, _identity))),
+    )
+    return let(counts, _with_volume)
 
 
 def halstead_volume(files: DataFrame) -> DataFrame:
@@ -50,4 +50,4 @@ def halstead_volume(files: DataFrame) -> DataFrame:
     Only arithmetic, unary and boolean operations, comparisons and augmented assignments count.
     """
     parsed = parse(files, **PARTS).where("parse_ok")
-    return parsed.selectExpr("file_id", f"inline(array({HALSTEAD}))")
+    return parsed.withColumn("halstead", figures()).select("file_id", "halstead.*")

@@ -1,28 +1,41 @@
 """The training label: good, medium or bad, cut from maintainability and mean complexity."""
 
-from collections.abc import Sequence
-from dataclasses import astuple, fields
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, astuple
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from codeassay.functions.numbers import is_missing
+from codeassay.functions.literals import constant
+from codeassay.functions.numbers import nan_to_null, percent
 from codeassay.operators.metrics import with_metrics
-from codeassay.schemas import QUALITY_LABELS
+from codeassay.schemas import QUALITY_LABELS, ddl
 from codeassay.settings import STRICT_THRESHOLDS, Thresholds
+from codeassay.sources.tables import small_table
 
 ERROR_LABEL = "error"
 
-HAS_LABEL_METRICS = f"NOT ({is_missing('mi_score')} OR {is_missing('avg_cc')})"
+THRESHOLD_COLUMNS = dict.fromkeys(asdict(Thresholds()), "double")
 
 
-def label_rule(thresholds: Thresholds = Thresholds()) -> str:
-    """SQL for the label of a row with ``mi_score`` and ``avg_cc``; null if either is missing."""
-    return f"""CASE
-        WHEN NOT ({HAS_LABEL_METRICS}) THEN NULL
-        WHEN mi_score >= {thresholds.mi_good}D AND avg_cc <= {thresholds.cc_good}D THEN 'good'
-        WHEN mi_score < {thresholds.mi_bad}D OR avg_cc > {thresholds.cc_bad}D THEN 'bad'
-        ELSE 'medium' END"""
+def has_label_metrics() -> Column:
+    """Whether ``mi_score`` and ``avg_cc`` are both neither null nor NaN."""
+    return nan_to_null(F.col("mi_score")).isNotNull() & nan_to_null(F.col("avg_cc")).isNotNull()
+
+
+def _label(bounds: Mapping[str, float] | Column) -> Column:
+    mi, cc = F.col("mi_score"), F.col("avg_cc")
+    return (
+        F.when((mi >= bounds["mi_good"]) & (cc <= bounds["cc_good"]), "good")
+        .when((mi < bounds["mi_bad"]) | (cc > bounds["cc_bad"]), "bad")
+        .otherwise("medium")
+    )
+
+
+def label_rule(thresholds: Thresholds = Thresholds()) -> Column:
+    """The label of a row with ``mi_score`` and ``avg_cc``; null if either is missing."""
+    return F.when(has_label_metrics(), _label(asdict(thresholds)))
 
 
 def with_labels(files: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -30,16 +43,17 @@ def with_labels(files: DataFrame, thresholds: Thresholds = Thresholds()) -> Data
 
     Code that doesn't parse stays, with ``parse_ok`` false and the label ``error``.
     """
-    label = f"IF(parse_ok, {label_rule(thresholds)}, '{ERROR_LABEL}')"
-    return with_metrics(files).selectExpr("*", f"{label} AS quality_label")
+    label = F.when(F.col("parse_ok"), _label(asdict(thresholds))).otherwise(ERROR_LABEL)
+    return with_metrics(files).withColumn("quality_label", label)
 
 
 def relabel(labeled: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Label again from the recorded metrics, without reading the code, and flag the changes."""
-    labels = labeled.selectExpr(
-        "file_id", "quality_label AS old_label", f"{label_rule(thresholds)} AS new_label"
+    old, new = F.col("quality_label"), label_rule(thresholds)
+    changed = ~old.eqNullSafe(new)
+    return labeled.select(
+        "file_id", old.alias("old_label"), new.alias("new_label"), changed.alias("changed")
     )
-    return labels.selectExpr("*", "old_label IS DISTINCT FROM new_label AS changed")
 
 
 def threshold_mixes(
@@ -51,17 +65,21 @@ def threshold_mixes(
 
 
 def sweep_thresholds(labeled: DataFrame, settings: Sequence[Thresholds]) -> DataFrame:
-    """The class balance under each setting, empty classes included, from one pass over the rows."""
-    cells = []
-    for number, setting in enumerate(settings):
-        bounds = ", ".join(f"'{f.name}', {getattr(setting, f.name)}" for f in fields(setting))
-        for label in QUALITY_LABELS:
-            files = f"count_if(label_{number} = '{label}')"
-            cells.append(f"named_struct({bounds}, 'new_label', '{label}', 'files', {files})")
+    """The class balance under each of some distinct settings, empty classes included."""
+    bounds = ddl(THRESHOLD_COLUMNS)
+    every_class = small_table(
+        labeled.sparkSession,
+        [(*astuple(setting), label, 0) for setting in settings for label in QUALITY_LABELS],
+        f"{bounds}, new_label string, files bigint",
+    )
+    every_setting = constant([asdict(setting) for setting in settings], f"array<struct<{bounds}>>")
+    all_files = F.sum("files").over(Window.partitionBy(*THRESHOLD_COLUMNS))
     return (
-        labeled.where(HAS_LABEL_METRICS)
-        .selectExpr(*(f"{label_rule(s)} AS label_{n}" for n, s in enumerate(settings)))
-        .selectExpr("count(*) AS taken", f"array({', '.join(cells)}) AS cells")
-        .selectExpr("taken", "inline(cells)")
-        .selectExpr("* EXCEPT (taken)", "try_divide(100D * files, taken) AS share_pct")
+        labeled.where(has_label_metrics())
+        .withColumn("setting", F.explode(every_setting))
+        .select("setting.*", _label(F.col("setting")).alias("new_label"), F.lit(1).alias("files"))
+        .unionByName(every_class)
+        .groupBy(*THRESHOLD_COLUMNS, "new_label")
+        .agg(F.sum("files").alias("files"))
+        .withColumn("share_pct", percent(F.col("files"), all_files))
     )

@@ -1,64 +1,99 @@
 """Physical, logical, source, comment and blank line counts."""
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from codeassay.functions.arrays import count_where, let, sum_of
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from codeassay.functions.arrays import count_where, let, record, total
 from codeassay.functions.numbers import ratio, round_exact
-from codeassay.functions.python_syntax import MARKS
-from codeassay.functions.text import LINE_END
+from codeassay.functions.text import replace_each
 from codeassay.operators.syntax import parse
+from codeassay.parsing.tokens import MARKS
 
 PARTS = {"marks": MARKS}
 
-_NEXT = "get(syntax.marks, i + 1)"
-_IS_FILLED = r"line -> line RLIKE r'\P{IsWhite_Space}'"
-
-# A bare string is a logical line of one string literal and no comment, usually a docstring.
-_BARE_STRINGS = f"""filter(syntax.marks, (m, i) ->
-    m.mark = 'STRING' AND {_NEXT}.mark = 'NEWLINE' AND {_NEXT}.code_before = 1)"""
-
-# Inside brackets, a comment has code before it in its logical line and more code after it.
-_ENDS_LOGICAL_LINE = f"{_NEXT}.mark = 'NEWLINE' AND {_NEXT}.code_before = m.code_before"
-_COMMENT_LINES = count_where(
-    "syntax.marks",
-    f"(m, i) -> m.mark = 'COMMENT_LINE' AND (m.code_before = 0 OR {_ENDS_LOGICAL_LINE})",
-)
-
-# Semicolons cut a logical line into pieces. A piece counts once if it has a colon, and once more
-# if code stands between its last colon, or its start, and its end.
-_CUT_BEFORE = "get(cuts, i - 1)"
-_CODE_UNTIL_CUT = f"IF({_CUT_BEFORE}.mark != 'NEWLINE', {_CUT_BEFORE}.code_before + 1, 0)"
-_LOGICAL_LINES = let(
-    "cuts",
-    "filter(syntax.marks, m -> m.mark IN (':', ';', 'NEWLINE'))",
-    count_where("cuts", f"(m, i) -> m.mark != ':' AND {_CUT_BEFORE}.mark = ':'")
-    + " + "
-    + count_where("cuts", f"(m, i) -> m.mark != ':' AND m.code_before > {_CODE_UNTIL_CUT}"),
-)
-
-_STRING_LINES = count_where("slice(text, s.start_line, s.end_line - s.start_line + 1)", _IS_FILLED)
-_TALLY = f"""named_struct(
-    'loc', bigint(array_size(text) - IF(element_at(text, -1) = '', 1, 0)),
-    'filled', {count_where("text", _IS_FILLED)},
-    'multi', {sum_of("bare", "s", f"IF(s.end_line > s.start_line, {_STRING_LINES}, 0)")},
-    'short_strings', {count_where("bare", "s -> s.end_line = s.start_line")},
-    'comment_lines', {_COMMENT_LINES},
-    'comments', {count_where("syntax.marks", "m -> m.mark IN ('COMMENT', 'COMMENT_LINE')")},
-    'lloc', {_LOGICAL_LINES})"""
-
-_COUNTS = f"""named_struct(
-    'loc', t.loc,
-    'lloc', t.lloc,
-    'sloc', t.filled - t.multi - t.short_strings - t.comment_lines,
-    'comments', t.comments,
-    'blank', t.loc - t.filled,
-    'multi', t.multi,
-    'comment_ratio', {round_exact(ratio("t.comments", "t.lloc"), 3)})"""
-
-# A struct of the counts, for a row that parsed with PARTS.
-LINE_COUNTS = let(
-    "text", f"split(code, {LINE_END})", let("bare", _BARE_STRINGS, let("t", _TALLY, _COUNTS))
-)
+
+def _filled(lines: Column) -> Column:
+    return count_where(lines, lambda line: line.rlike(r"\P{IsWhite_Space}"))
+
+
+def _ends_line(mark: Column, code_tokens: Column | int) -> Column:
+    """Whether a mark closes a logical line that has the given number of code tokens."""
+    return (mark["kind"] == "NEWLINE") & (mark["code_before"] == code_tokens)
+
+
+def _bare_strings(marks: Column) -> Column:
+    """The logical lines of one string literal and no comment, which are mostly docstrings."""
+    return F.filter(
+        marks, lambda mark, i: (mark["kind"] == "STRING") & _ends_line(F.get(marks, i + 1), 1)
+    )
+
+
+def _comment_lines(marks: Column) -> Column:
+    """The comment-only lines outside brackets. Inside them, code stands both before and after."""
+
+    def counts(mark: Column, i: Column) -> Column:
+        before = mark["code_before"]
+        is_outside = (before == 0) | _ends_line(F.get(marks, i + 1), before)
+        return (mark["kind"] == "COMMENT_LINE") & is_outside
+
+    return count_where(marks, counts)
+
+
+def _statements(cuts: Column) -> Column:
+    """The number of statements, from the colons, semicolons and logical line ends.
+
+    Semicolons cut a logical line into pieces. A piece counts once if it has a colon, and once more
+    if code stands between its last colon, or its start, and its end.
+    """
+
+    def ended_by(cut: Column, i: Column) -> Column:
+        last = F.get(cuts, i - 1)
+        code_so_far = F.when(last["kind"] != "NEWLINE", last["code_before"] + 1).otherwise(0)
+        has_colon = last["kind"].eqNullSafe(":").cast("int")
+        ends_in_code = (cut["code_before"] > code_so_far).cast("int")
+        return F.when(cut["kind"] == ":", 0).otherwise(has_colon + ends_in_code)
+
+    return total(F.transform(cuts, ended_by))
+
+
+def _tally(lines: Column, bare: Column, marks: Column) -> Column:
+    def spanned(string: Column) -> Column:
+        first, last = string["start_line"], string["end_line"]
+        return F.when(last > first, _filled(F.slice(lines, first, last - first + 1))).otherwise(0)
+
+    cuts = F.filter(marks, lambda mark: mark["kind"].isin("NEWLINE", ":", ";"))
+    return record(
+        loc=F.array_size(lines) - (F.element_at(lines, -1) == "").cast("bigint"),
+        lloc=let(cuts, _statements),
+        filled=_filled(lines),
+        multi=total(F.transform(bare, spanned)),
+        short_strings=count_where(bare, lambda string: string["start_line"] == string["end_line"]),
+        comment_lines=_comment_lines(marks),
+        comments=count_where(marks, lambda mark: mark["kind"].startswith("COMMENT")),
+    )
+
+
+def _counts(tally: Column) -> Column:
+    return record(
+        loc=tally["loc"],
+        lloc=tally["lloc"],
+        sloc=tally["filled"] - tally["multi"] - tally["short_strings"] - tally["comment_lines"],
+        comments=tally["comments"],
+        blank=tally["loc"] - tally["filled"],
+        multi=tally["multi"],
+        comment_ratio=round_exact(ratio(tally["comments"], tally["lloc"]), 3),
+    )
+
+
+@cache
+def figures() -> Column:
+    """A struct of the line counts, for a row that parsed with ``PARTS``."""
+    marks = F.col("syntax.marks")
+    split = F.split(replace_each(F.col("code"), {"\r\n": "\n", "\r": "\n"}), "\n")
+    both = record(lines=split, bare=_bare_strings(marks))
+    return let(let(both, lambda file: _tally(file["lines"], file["bare"], marks)), _counts)
 
 
 def line_counts(files: DataFrame) -> DataFrame:
@@ -69,4 +104,4 @@ def line_counts(files: DataFrame) -> DataFrame:
     strings and comment lines. ``comments`` includes those that follow code.
     """
     parsed = parse(files, **PARTS).where("parse_ok")
-    return parsed.selectExpr("file_id", f"inline(array({LINE_COUNTS}))")
+    return parsed.withColumn("counts", figures()).select("file_id", "counts.*")

@@ -1,151 +1,155 @@
-"""Lint rules over resolved names, and the four lint features that they feed."""
+"""The core lint rules, and the four lint features that they feed.
 
-from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
+Each rule picks its hits from the resolved names of one file, mostly as a difference between the
+variables that are read and those that are bound.
+"""
 
-from pyspark.sql import DataFrame
+import builtins
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeassay.functions.literals import strings
+from codeassay.functions.arrays import count_where, record, where_follows, where_in
+from codeassay.functions.literals import constant, strings
 from codeassay.functions.numbers import round_exact
 from codeassay.functions.text import ANY_LINE_END, line_count
-from codeassay.operators.scopes import (
-    IS_BINDING,
-    IS_PREDEFINED,
-    IS_READ,
-    MODULE_SCOPE,
-    PARTS,
-    resolve_names,
-    text_position,
-)
+from codeassay.operators import scopes
+from codeassay.operators.findings import Rule, as_findings, is_error
 from codeassay.operators.syntax import parse
+from codeassay.parsing.names import SIBLING_BINDINGS
 
+PARTS = {**scopes.PARTS, "siblings": SIBLING_BINDINGS}
 
-class Rule(NamedTuple):
-    """When a row is a finding, what to say about it, and where to point."""
-
-    condition: str
-    message: str
-    is_error: bool = False
-    line: str = "line"
-    col: str = "col"
-    name: str = "name"
-
-
-# A finding about a name that contains one of these words is an error, whatever its rule.
-ERROR_WORDS = ("undefined", "SyntaxError")
-
-_REPLACEABLE = "usage IN ('import', 'future_import', 'definition')"
-_SIBLING_BLOCK = f"IF({_REPLACEABLE} OR usage = 'assign', statement.block, NULL)"
-_ASSIGNS_LOCAL = "usage IN ('assign', 'annotate') AND scope_kind = 'function' AND scope = home"
-_POSITION = text_position("line", "col")
-
-RULES = {
-    "syntax_error": Rule(
-        "NOT parse_ok", "the file is not valid Python", True, line="0", col="0", name="''"
-    ),
-    "undefined_name": Rule(
-        f"{IS_READ} AND NOT is_bound AND NOT {IS_PREDEFINED}", "nothing defines '%s'", True
-    ),
-    "star_import": Rule(
-        "usage = 'star_import'",
-        "a star import hides where names come from",
-        True,
-        line="statement.line",
-        col="statement.col",
-    ),
-    "unused_import": Rule(
-        "usage IN ('import', 'dotted_import') AND NOT is_used AND NOT is_exported",
-        "'%s' is imported and never used",
-    ),
-    "unused_local": Rule(
-        f"{_ASSIGNS_LOCAL} AND NOT is_used AND {_POSITION} = first_assigned",
-        "local variable '%s' is assigned and never read",
-    ),
-    "redefinition": Rule(
-        f"""replaced.block = {_SIBLING_BLOCK} AND replaced.moment < moment
-        AND replaced.reads_before = reads_before""",
-        "'%s' replaces an import or definition that was never used",
-        line="statement.line",
-        col="statement.col",
-    ),
-}
-
-# One sort serves every fact about a variable, that is, a name in its home scope.
-BY_VARIABLE = f"PARTITION BY file_id, name, home ORDER BY {_SIBLING_BLOCK}, moment"
-WHOLE_VARIABLE = f"OVER ({BY_VARIABLE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-
-# The number of lines that lint_per_loc divides by when none was recorded.
-MEASURED_LOC = f"IF(parse_ok, {line_count('code')}, {line_count('code', ANY_LINE_END)})"
-
-
-def with_variable_facts(mentions: DataFrame) -> DataFrame:
-    """Tell each resolved mention what else happens to its variable."""
-    binding = f"IF({_REPLACEABLE}, struct(statement.block, moment, reads_before), NULL)"
-    return mentions.selectExpr(
-        "*",
-        f"any({IS_BINDING}) {WHOLE_VARIABLE} AS is_bound",
-        f"any({IS_READ}) {WHOLE_VARIABLE} AS is_used",
-        f"any(usage = 'export' AND scope = {MODULE_SCOPE}) {WHOLE_VARIABLE} AS is_exported",
-        f"min(IF({_ASSIGNS_LOCAL}, {_POSITION}, NULL)) {WHOLE_VARIABLE} AS first_assigned",
-        f"lag({binding}) OVER ({BY_VARIABLE}) AS replaced",
-    )
+# Names that need no binding: the interpreter's own, those that `site` adds, and the module's path.
+PREDEFINED_NAMES = sorted(
+    {*dir(builtins), "copyright", "credits", "exit", "help", "license", "quit", "__file__"} - {"_"}
+)
 
 
-def _is_error(rule: Rule) -> str:
-    if rule.is_error:
-        return "true"
-    return "(" + " OR ".join(f"contains({rule.name}, '{word}')" for word in ERROR_WORDS) + ")"
+def _syntax_errors() -> Column:
+    whole_file = constant([{"name": "", "position": 0}], "array<struct<name:string,position:long>>")
+    return F.when(~F.col("parse_ok"), whole_file)
 
 
-def apply_rules(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """Test all rules in one pass over the rows, and return one row per finding."""
-    findings = ", ".join(
-        f"""IF({rule.condition}, named_struct(
-            'lint_rule', '{title}', 'line', bigint({rule.line}), 'col', bigint({rule.col}),
-            'name', {rule.name}, 'severity', IF({_is_error(rule)}, 'error', 'warning'),
-            'message', format_string({strings([rule.message])}, {rule.name})), NULL)"""
-        for title, rule in rules.items()
-    )
-    exploded = rows.selectExpr("file_id", f"explode(array({findings})) AS finding")
-    return exploded.where("finding IS NOT NULL").select("file_id", "finding.*")
+def _undefined_names() -> Column:
+    defined = F.concat("names.bindings.variable", strings(PREDEFINED_NAMES))
+    undefined = F.array_except("names.reads.variable", defined)
+    return where_in(F.col("names.reads"), "variable", undefined)["mention"]
 
 
-def lint_findings(files: DataFrame, rules: Iterable[str] = tuple(RULES)) -> DataFrame:
-    """One row per finding of the named ``RULES``, with its position, severity and message.
+def _star_imports() -> Column:
+    return F.filter("names.bindings.mention", lambda mention: mention["usage"] == "star_import")
 
-    Statement order matters only to ``redefinition``, which compares siblings in one block, so
-    alternatives in the branches of an ``if`` or ``try`` never clash.
-    """
-    mentions = with_variable_facts(resolve_names(parse(files, **PARTS)))
-    return apply_rules(mentions, {title: RULES[title] for title in rules})
 
+def _unread_bindings() -> Column:
+    unread = F.array_except("names.bindings.variable", "names.reads.variable")
+    return where_in(F.col("names.bindings"), "variable", unread)
+
+
+def _unused_imports() -> Column:
+    def is_private_import(binding: Column) -> Column:
+        is_exported = F.array_contains("syntax.exports.name", binding["variable"])
+        return binding["mention"]["usage"].isin("import", "dotted_import") & ~is_exported
+
+    return F.filter("unread", is_private_import)["mention"]
+
+
+def _unused_locals() -> Column:
+    """The first assignment to each variable of a function that nothing reads."""
+
+    def assigns_local(binding: Column) -> Column:
+        mention, scope = binding["mention"], binding["scope"]
+        return (
+            (mention["usage"] == "assign")
+            & (scopes.kind_of_scope(scope) == "function")
+            & (binding["variable"] == scopes.variable_of(mention["name"], scope))
+        )
+
+    def is_first(previous: Column, binding: Column) -> Column:
+        return ~previous["variable"].eqNullSafe(binding["variable"])
+
+    return where_follows(F.filter("unread", assigns_local), is_first)["mention"]
+
+
+def _redefinitions() -> Column:
+    """Only siblings are compared, so alternatives in the branches of an if or try never clash."""
+
+    def replaces_unused(earlier: Column, later: Column) -> Column:
+        def lies_between(read: Column) -> Column:
+            is_between = read["position"].between(earlier["end"], later["end"])
+            return is_between & (read["name"] == later["name"])
+
+        return (
+            ~earlier["is_assignment"]
+            & (earlier["name"] == later["name"])
+            & (earlier["block"] == later["block"])
+            & (earlier["position"] < later["position"])
+            & ~F.exists("syntax.scopes", lambda scope: F.exists(scope["reads"], lies_between))
+        )
 
-def add_lint_counts(parsed: DataFrame, keep: Sequence[str], loc: str = MEASURED_LOC) -> DataFrame:
-    """Reduce rows parsed with ``PARTS`` to ``file_id``, the ``keep`` columns and the lint features.
+    return where_follows(F.col("syntax.siblings"), replaces_unused)
 
-    ``loc`` is the SQL expression for the number of lines that ``lint_per_loc`` divides by.
+
+@cache
+def core_rules() -> dict[str, Rule]:
+    """The rules by title. Each finds an array of structs with a ``name`` and a ``position``."""
+    return {
+        "syntax_error": Rule(_syntax_errors(), "the file is not valid Python", is_error=True),
+        "undefined_name": Rule(_undefined_names(), "nothing defines '{name}'", is_error=True),
+        "star_import": Rule(_star_imports(), "a star import hides its names", is_error=True),
+        "unused_import": Rule(_unused_imports(), "'{name}' is imported and never used"),
+        "unused_local": Rule(_unused_locals(), "local '{name}' is assigned and never read"),
+        "redefinition": Rule(_redefinitions(), "'{name}' is replaced before anything used it"),
+    }
+
+
+@cache
+def _hits_of(title: str) -> Column:
+    def titled(hit: Column) -> Column:
+        return record(lint_rule=F.lit(title), name=hit["name"], position=hit["position"])
+
+    return F.coalesce(F.transform(core_rules()[title].finds, titled), F.array())
+
+
+def _hits(*titles: str) -> Column:
+    return F.concat(*map(_hits_of, titles or core_rules()))
+
+
+def _with_rule_inputs(parsed: DataFrame) -> DataFrame:
+    return scopes.resolve_names(parsed).withColumn("unread", _unread_bindings())
+
+
+def lint_findings(files: DataFrame, *titles: str) -> DataFrame:
+    """One row per finding of the named core rules, or of all, with its severity and message."""
+    resolved = _with_rule_inputs(parse(files, **PARTS))
+    return as_findings(resolved.select("file_id", F.inline(_hits(*titles))), core_rules())
+
+
+def _measured_lines() -> Column:
+    code = F.col("code")
+    return F.when(F.col("parse_ok"), line_count(code)).otherwise(line_count(code, ANY_LINE_END))
+
+
+def add_lint_counts(parsed: DataFrame, lines: Column | None = None) -> DataFrame:
+    """Add the four lint features to rows parsed with ``PARTS``.
+
+    ``lines`` is what ``lint_per_loc`` divides by; without it, the lines of the code are counted.
     """
-    mentions = with_variable_facts(resolve_names(parsed, [*keep, f"{loc} AS lint_lines"]))
-    total = " + ".join(f"IF({rule.condition}, 1, 0)" for rule in RULES.values())
-    errors = " + ".join(
-        f"IF({rule.condition} AND {_is_error(rule)}, 1, 0)" for rule in RULES.values()
-    )
-    per_file = mentions.groupBy("file_id").agg(
-        F.expr("first(file, true) AS file"),
-        F.expr(f"sum({errors}) AS lint_errors"),
-        F.expr(f"sum({total}) AS lint_total"),
-    )
-    return per_file.selectExpr(
-        "file_id",
-        *(f"file.{column}" for column in keep),
-        "lint_errors",
-        "lint_total - lint_errors AS lint_warnings",
-        "lint_total",
-        f"{round_exact('lint_total / greatest(file.lint_lines, 1)', 4)} AS lint_per_loc",
+    rules = core_rules()
+    lines = _measured_lines() if lines is None else lines
+    found = _with_rule_inputs(parsed).withColumn("hits", _hits())
+    errors = count_where(F.col("hits"), lambda hit: is_error(rules, hit["lint_rule"], hit["name"]))
+    counted = found.withColumns({"errors": errors, "total": F.array_size("hits").cast("bigint")})
+    return counted.select(
+        *parsed.columns,
+        F.col("errors").alias("lint_errors"),
+        (F.col("total") - F.col("errors")).alias("lint_warnings"),
+        F.col("total").alias("lint_total"),
+        round_exact(F.col("total") / F.greatest(lines, F.lit(1)), 4).alias("lint_per_loc"),
     )
 
 
 def lint_counts(files: DataFrame) -> DataFrame:
     """Errors, warnings, their total and the total per line, for each file that has code."""
-    return add_lint_counts(parse(files, **PARTS), keep=())
+    return add_lint_counts(parse(files, **PARTS)).drop("code", "syntax", "parse_ok")

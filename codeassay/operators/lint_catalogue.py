@@ -1,296 +1,15 @@
 """The wider lint catalogue: faults of order, placement, formatting and literals.
 
 These findings are reported, but they don't feed the lint features, so saved models keep their
-meaning. Rules about variables are windows over resolved names. Rules about constructs see a node
-with its children and grandchildren, gathered by one grouping.
+meaning when a rule is added.
 """
 
-import __future__
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from codeassay.functions.arrays import count_where, let, sum_of
-from codeassay.functions.literals import strings
-from codeassay.functions.python_syntax import nodes
-from codeassay.operators import scopes
-from codeassay.operators.lint import WHOLE_VARIABLE, Rule, apply_rules, with_variable_facts
-from codeassay.operators.scopes import IS_BINDING, IS_PREDEFINED, MODULE_SCOPE, text_position
-from codeassay.operators.syntax import parse
-
-# When a binding first makes its variable available. One made from another scope can come at any
-# time, and `:=` can run before a read to its left.
-_AVAILABLE_FROM = f"""CASE
-    WHEN NOT {IS_BINDING} OR usage IN ('update', 'declare') THEN NULL
-    WHEN scope != home OR usage = 'parameter' THEN 0
-    WHEN usage = 'store' THEN {text_position("line", "0")}
-    ELSE moment END"""
-
-_VARIABLE_FACTS = {
-    "available_from": f"min({_AVAILABLE_FROM})",
-    "imported_at": f"min(IF(usage IN ({strings(scopes.IMPORT_USAGES)}), moment, NULL))",
-    "first_parameter": "min(IF(usage = 'parameter', moment, NULL))",
-    "binding_scopes": f"collect_set(IF({IS_BINDING} AND scope != home, scope, NULL))",
-}
-
-VARIABLE_RULES = {
-    "used_before_assignment": Rule(
-        f"""usage IN ('read', 'update', 'delete') AND scope = home AND is_bound
-        AND (available_from IS NULL OR moment < available_from)
-        AND (scope_kind = 'function' OR (scope_kind = 'module' AND NOT {IS_PREDEFINED}))""",
-        "'%s' is read before it has a value",
-        True,
-    ),
-    "undefined_export": Rule(
-        f"usage = 'export' AND scope = {MODULE_SCOPE} AND NOT is_bound",
-        "__all__ lists '%s', which the module doesn't define",
-        True,
-    ),
-    "nested_star_import": Rule(
-        f"usage = 'star_import' AND scope != {MODULE_SCOPE}",
-        "a star import is allowed only at module level",
-        True,
-    ),
-    "duplicate_parameter": Rule(
-        "usage = 'parameter' AND moment > first_parameter", "parameter '%s' is named twice"
-    ),
-    "import_shadowed_by_loop": Rule(
-        "usage = 'loop' AND imported_at < moment", "loop variable '%s' overwrites an import"
-    ),
-    "unused_exception": Rule(
-        "usage = 'handler' AND NOT is_used", "exception '%s' is named and never read"
-    ),
-    "unused_annotation": Rule(
-        """usage = 'declare' AND scope_kind = 'function' AND NOT is_used
-        AND available_from IS NULL""",
-        "local variable '%s' is annotated and never used",
-    ),
-    "needless_declaration": Rule(
-        f"""usage IN ('global', 'nonlocal') AND scope != {MODULE_SCOPE}
-        AND NOT array_contains(binding_scopes, scope)""",
-        "'%s' is declared global or nonlocal where nothing assigns it",
-    ),
-}
-
-_SUBJECT_KINDS = (
-    *("Module", "ImportFrom", "Return", "Yield", "YieldFrom", "Await", "Break", "Continue"),
-    *("Try", "Raise", "Assert", "If", "IfExp", "Compare", "BinOp", "Call"),
-    *("JoinedStr", "Dict", "Tuple", "List"),
-)
-_CHILD_SLOTS = (
-    *("Module.body", "ImportFrom.names", "Try.handlers", "Raise.exc"),
-    *("Assert.test", "If.test", "IfExp.test", "Compare.left", "Compare.ops", "Compare.comparators"),
-    *("BinOp.left", "BinOp.op", "BinOp.right", "Call.func", "Call.args", "Call.keywords"),
-    *("JoinedStr.values", "Dict.keys", "Dict.values", "Tuple.elts", "List.elts"),
-)
-_GRANDCHILD_SLOTS = ("ExceptHandler.type", "Tuple.elts", "Attribute.value", "Call.func")
-
-_CONSTRUCTS = nodes(
-    *("node_no", "parent_no", "grandparent_no", "kind", "slot", "position", "line", "col"),
-    *("name", "constant", "text", "keyword", "module", "has_docstring", "scope_kind", "in_loop"),
-    kinds=_SUBJECT_KINDS,
-    slots=(*_CHILD_SLOTS, *_GRANDCHILD_SLOTS),
-)
-
-
-def _children(*slots: str) -> str:
-    return f"filter(children, c -> c.slot IN ({strings(slots)}))"
-
-
-def _child(*slots: str) -> str:
-    return f"get({_children(*slots)}, 0)"
-
-
-def _below(child: str, slot: str) -> str:
-    """The grandchildren that a child holds in one of its slots."""
-    found = f"filter(grandchildren, g -> g.parent_no = holder AND g.slot = '{slot}')"
-    return let("holder", f"{child}.node_no", found)
-
-
-def _matches(text: str, pattern: str, group: int) -> str:
-    return f"regexp_extract_all({text}, {strings([pattern])}, {group})"
-
-
-_IS_FUTURE = "{0}.kind = 'ImportFrom' AND {0}.module <=> '__future__'"
-_LATE_FUTURE_IMPORT = let(
-    "first_other",
-    f"""get(filter(children, c -> NOT ({_IS_FUTURE.format("c")})
-        AND NOT (c.position = 0 AND node.has_docstring)), 0).position""",
-    f"get(filter(children, c -> {_IS_FUTURE.format('c')} AND c.position > first_other), 0)",
-)
-
-_IS_LITERAL = "({0}.constant NOT IN ('None', 'True', 'False', 'Ellipsis'))"
-_COMPARES_LITERAL_BY_IDENTITY = let(
-    "sides",
-    _children("Compare.left", "Compare.comparators"),
-    f"""exists({_children("Compare.ops")}, op -> op.kind IN ('Is', 'IsNot') AND (
-        {_IS_LITERAL.format("sides[op.position]")} OR {_IS_LITERAL.format("sides[op.position + 1]")}))""",
-)
-
-_SPELLING = "IF({0}.kind = 'Name', {0}.name, {0}.constant)"
-_REPEATED_KEY = let(
-    "entries",
-    let(
-        "dict_values",
-        _children("Dict.values"),
-        f"""array_sort(transform({_children("Dict.keys")}, k -> struct(
-            {_SPELLING.format("k")} AS key,
-            coalesce({_SPELLING.format("dict_values[k.position]")}, '#' || k.position) AS value)))""",
-    ),
-    """get(filter(entries, (e, i) ->
-        e.key = get(entries, i + 1).key AND e.value != get(entries, i + 1).value), 0).key""",
-)
-
-# A printf-style conversion: an optional key, flags, width and precision, then its letter.
-_CONVERSION = r"(?s)%(?:\([^)]*\))?[#0 +-]*(?:\*|\d+)?(?:\.(?:\*|\d*))?[hlL]?.?"
-_CONVERSIONS = f"""IF(kind = 'BinOp' AND {_child("BinOp.op")}.kind = 'Mod',
-    array_remove({_matches(f"{_child('BinOp.left')}.text", _CONVERSION, 0)}, '%%'), NULL)"""
-_PERCENT_VALUES = f"""IF({_child("BinOp.right")}.kind = 'Tuple',
-    {_below(_child("BinOp.right"), "Tuple.elts")}, NULL)"""
-_VALUES_TAKEN = sum_of("conversions", "c", "1 + regexp_count(c, '[*]')")
-_KEYED = count_where("conversions", "c -> startswith(c, '%(')")
-
-# The name or number at the start of each replacement field of str.format; '' if it has neither.
-_FORMAT_TEXT = f"get({_below(_child('Call.func'), 'Attribute.value')}, 0).text"
-_FORMAT_FIELDS = f"""IF(kind = 'Call' AND {_child("Call.func")}.name = 'format',
-    {_matches(f"replace({_FORMAT_TEXT}, '{{{{', '')", r"[{]([^{}!:.\[]*)", 1)}, NULL)"""
-_AUTOMATIC = count_where("fields", "f -> f = ''")
-_WANTED = f"""concat(filter(fields, f -> f != ''),
-    transform(filter(fields, f -> f = ''), (f, i) -> string(i)))"""
-_GIVEN = f"""transform({_children("Call.args", "Call.keywords")},
-    c -> IF(c.slot = 'Call.args', string(c.position), c.keyword))"""
-_PLAIN_CALL = """fields IS NOT NULL AND NOT mixes_numbering
-    AND NOT exists(children, c -> c.kind = 'Starred' OR (c.kind = 'keyword' AND c.keyword IS NULL))"""
-
-_OUTSIDE_FUNCTION = "node.scope_kind IN ('module', 'class')"
-_TARGET_SLOTS = ("Assign.targets", "For.target", "comprehension.target", "withitem.optional_vars")
-_TEST = _child("Assert.test", "If.test", "IfExp.test")
-_RAISED = _child("Raise.exc")
-
-CONSTRUCT_RULES = {
-    "return_outside_function": Rule(
-        f"kind = 'Return' AND {_OUTSIDE_FUNCTION}", "return stands outside any function"
-    ),
-    "yield_outside_function": Rule(
-        f"kind IN ('Yield', 'YieldFrom', 'Await') AND {_OUTSIDE_FUNCTION}",
-        "yield or await stands outside any function",
-    ),
-    "jump_outside_loop": Rule(
-        "kind IN ('Break', 'Continue') AND NOT node.in_loop", "break or continue has no loop"
-    ),
-    "bare_except_not_last": Rule(
-        f"""kind = 'Try' AND array_size(array_except(
-            slice(children.node_no, 1, greatest(array_size(children) - 1, 0)),
-            grandchildren.parent_no)) > 0""",
-        "a bare except makes the handlers after it unreachable",
-    ),
-    "late_future_import": Rule(
-        f"""late_import IS NOT NULL
-        OR ({_IS_FUTURE.format("node")} AND node.slot != 'Module.body')""",
-        "a __future__ import must come before all other code",
-        line="coalesce(late_import.line, line)",
-        col="coalesce(late_import.col, col)",
-    ),
-    "unknown_future_feature": Rule(
-        f"""{_IS_FUTURE.format("node")}
-        AND exists(children, c -> c.name NOT IN ({strings(__future__.all_feature_names)}))""",
-        "__future__ has no such feature",
-    ),
-    "tuple_as_condition": Rule(
-        f"kind IN ('Assert', 'If', 'IfExp') AND array_size({_below(_TEST, 'Tuple.elts')}) > 0",
-        "a tuple as a condition is always true",
-    ),
-    "identity_with_literal": Rule(
-        f"kind = 'Compare' AND {_COMPARES_LITERAL_BY_IDENTITY}", "compare literals with ==, not is"
-    ),
-    "raise_not_implemented": Rule(
-        f"""kind = 'Raise' AND 'NotImplemented' IN
-        ({_RAISED}.name, get({_below(_RAISED, "Call.func")}, 0).name)""",
-        "NotImplemented is no exception; raise NotImplementedError",
-    ),
-    "print_chevron": Rule(
-        f"""kind = 'BinOp' AND {_child("BinOp.op")}.kind = 'RShift'
-        AND {_child("BinOp.left")}.kind = 'Name' AND {_child("BinOp.left")}.name = 'print'""",
-        "print >> is old syntax; pass file= instead",
-    ),
-    "two_starred_targets": Rule(
-        f"""kind IN ('Tuple', 'List') AND node.slot IN ({strings(_TARGET_SLOTS)})
-        AND {count_where("children", "c -> c.kind = 'Starred'")} > 1""",
-        "only one target can be starred",
-    ),
-    "repeated_key": Rule(
-        "repeated_key IS NOT NULL", "key %s is given different values", name="repeated_key"
-    ),
-    "fstring_without_fields": Rule(
-        """kind = 'JoinedStr' AND node.slot != 'FormattedValue.format_spec'
-        AND NOT exists(children, c -> c.kind = 'FormattedValue')""",
-        "this f-string formats nothing",
-    ),
-    "percent_format_invalid": Rule(
-        f"""exists(conversions, c -> NOT c RLIKE '[diouxXeEfFgGcrsa]$')
-        OR {_KEYED} BETWEEN 1 AND array_size(conversions) - 1""",
-        "the %% format has an unknown conversion, or mixes named and positional ones",
-    ),
-    "percent_format_mismatch": Rule(
-        f"""conversions IS NOT NULL AND {let("given", _PERCENT_VALUES, f'''
-            NOT exists(given, v -> v.kind = 'Starred')
-            AND ({_KEYED} > 0 OR array_size(given) != {_VALUES_TAKEN})''')}""",
-        "the %% format doesn't fit the values that it is given",
-    ),
-    "format_mixed_numbering": Rule(
-        "mixes_numbering", "the format mixes automatic and manual field numbers"
-    ),
-    "format_missing_argument": Rule(
-        f"{_PLAIN_CALL} AND array_size(array_except({_WANTED}, {_GIVEN})) > 0",
-        "the format has a field that no argument fills",
-    ),
-    "format_unused_argument": Rule(
-        f"{_PLAIN_CALL} AND array_size(array_except({_GIVEN}, {_WANTED})) > 0",
-        "format is given an argument that no field uses",
-    ),
-}
-
-
-def variable_findings(files: DataFrame) -> DataFrame:
-    """The findings of ``VARIABLE_RULES``."""
-    mentions = with_variable_facts(scopes.resolve_names(parse(files, **scopes.PARTS)))
-    facts = (f"{fact} {WHOLE_VARIABLE} AS {name}" for name, fact in _VARIABLE_FACTS.items())
-    return apply_rules(mentions.selectExpr("*", *facts), VARIABLE_RULES)
-
 
-def construct_findings(files: DataFrame) -> DataFrame:
-    """The findings of ``CONSTRUCT_RULES``."""
-    roles = f"""array(
-        IF(n.kind IN ({strings(_SUBJECT_KINDS)}), n.node_no, NULL),
-        IF(n.slot IN ({strings(_CHILD_SLOTS)}), n.parent_no, NULL),
-        IF(n.slot IN ({strings(_GRANDCHILD_SLOTS)}), n.grandparent_no, NULL))"""
-    families = (
-        parse(files, constructs=_CONSTRUCTS)
-        .select("file_id", "syntax.constructs")
-        .repartition("file_id")
-        .selectExpr("file_id", "explode(constructs) AS n")
-        .selectExpr("file_id", "n", f"posexplode({roles}) AS (generation, subject)")
-        .where("subject IS NOT NULL")
-        .groupBy("file_id", "subject")
-        .agg(
-            F.expr("first(IF(generation = 0, n, NULL), true) AS node"),
-            F.expr("sort_array(collect_list(IF(generation = 1, n, NULL))) AS children"),
-            F.expr("collect_list(IF(generation = 2, n, NULL)) AS grandchildren"),
-        )
-        .where("node IS NOT NULL")
-        .selectExpr("*", "node.kind", "node.line", "node.col", "'' AS name")
-        .selectExpr(
-            "*",
-            f"IF(kind = 'Module', {_LATE_FUTURE_IMPORT}, NULL) AS late_import",
-            f"IF(kind = 'Dict', {_REPEATED_KEY}, NULL) AS repeated_key",
-            f"{_CONVERSIONS} AS conversions",
-            f"{_FORMAT_FIELDS} AS fields",
-        )
-    )
-    mixes_numbering = f"{_AUTOMATIC} > 0 AND exists(fields, f -> f RLIKE '^[0-9]+$')"
-    return apply_rules(families.selectExpr("*", f"{mixes_numbering} AS mixes_numbering"), CONSTRUCT_RULES)
+from codeassay.operators.lint_constructs import construct_findings
+from codeassay.operators.lint_variables import variable_findings
 
 
 def catalogue_findings(files: DataFrame) -> DataFrame:
-    """All findings of the wider catalogue, in the same shape as those of the core rules."""
+    """All findings beyond the core rules, in the same shape as those of the core rules."""
     return variable_findings(files).unionByName(construct_findings(files))

@@ -1,6 +1,9 @@
 """The nine static metrics of a file, led by the maintainability index (Coleman et al., 1994)."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from codeassay.functions.numbers import clip, ratio, round_exact
 from codeassay.operators import complexity, halstead, lines
@@ -8,29 +11,41 @@ from codeassay.operators.syntax import parse
 
 PARTS = {**lines.PARTS, **complexity.PARTS, **halstead.PARTS}
 
-_COMMENT_PERCENT = ratio("100 * (lines.comments + lines.multi)", "lines.sloc")
-_RAW_INDEX = f"""(171 - 5.2D * ln(halstead.volume) - 0.23D * complexity.total_cc
-    - 16.2D * ln(lines.lloc) + 50 * sin(sqrt(2.46D * radians({_COMMENT_PERCENT})))) * 100 / 171"""
-_MAINTAINABILITY = f"""CASE
-    WHEN NOT parse_ok THEN NULL
-    WHEN halstead.volume = 0 OR lines.lloc = 0 THEN 100D
-    ELSE {round_exact(clip(_RAW_INDEX, 0, 100), 2)} END"""
+_LINE_METRICS = ("loc", "lloc", "sloc", "comments", "blank", "comment_ratio")
+
+
+@cache
+def _maintainability() -> Column:
+    """From 0 to 100: it falls with volume, branching and length, and rises with comments."""
+    counts, volume = F.col("lines"), F.col("halstead.volume")
+    comment_percent = ratio(100 * (counts["comments"] + counts["multi"]), counts["sloc"])
+    index = (
+        171
+        - 5.2 * F.ln(volume)
+        - 0.23 * F.col("complexity.total_cc")
+        - 16.2 * F.ln(counts["lloc"])
+        + 50 * F.sin(F.sqrt(2.46 * F.radians(comment_percent)))
+    )
+    is_trivial = (volume == 0) | (counts["lloc"] == 0)
+    return F.when(is_trivial, 100.0).otherwise(round_exact(clip(index * 100 / 171, 0, 100), 2))
 
 
 def add_metrics(parsed: DataFrame) -> DataFrame:
     """Add the nine metrics to rows parsed with ``PARTS``; they are null where parsing failed."""
-    measured = parsed.selectExpr(
-        "*",
-        f"IF(parse_ok, {lines.LINE_COUNTS}, NULL) AS lines",
-        f"IF(parse_ok, {complexity.FILE_COMPLEXITY}, NULL) AS complexity",
-        f"IF(parse_ok, {halstead.HALSTEAD}, NULL) AS halstead",
+    parse_ok = F.col("parse_ok")
+    measured = parsed.withColumns(
+        {
+            "lines": F.when(parse_ok, lines.figures()),
+            "complexity": F.when(parse_ok, complexity.figures()),
+            "halstead": F.when(parse_ok, halstead.figures()),
+        }
     )
-    return measured.selectExpr(
-        "* EXCEPT (lines, complexity, halstead)",
-        f"{_MAINTAINABILITY} AS mi_score",
+    return measured.select(
+        *parsed.columns,
+        F.when(parse_ok, _maintainability()).alias("mi_score"),
         "complexity.avg_cc",
         "complexity.max_cc",
-        *(f"lines.{c}" for c in ("loc", "lloc", "sloc", "comments", "blank", "comment_ratio")),
+        *(f"lines.{name}" for name in _LINE_METRICS),
     )
 
 
@@ -39,6 +54,4 @@ def with_metrics(files: DataFrame) -> DataFrame:
 
     Rows are independent and nothing is joined back, so this also works on a stream.
     """
-    return add_metrics(parse(files, **PARTS)).selectExpr(
-        "* EXCEPT (syntax)", "syntax.error_message"
-    )
+    return add_metrics(parse(files, **PARTS)).select("*", "syntax.error_message").drop("syntax")

@@ -3,12 +3,9 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from codeassay.sources.storage import materialize
 
@@ -19,8 +16,8 @@ MAX_BROADCAST_ROWS = 100_000
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input before CPU-heavy work on its rows.
 
-    Spark sizes tasks by bytes, and a megabyte of code takes a second to analyse. An input that
-    fills the cluster by itself is left alone, so nothing large is ever shuffled here.
+    Spark sizes tasks by bytes, and a megabyte of code takes half a second to analyse. An input
+    that fills the cluster by itself is left alone, so nothing large is ever shuffled here.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if not rows.isStreaming and _source_bytes(rows) >= cores * BYTES_PER_CORE:
@@ -35,19 +32,16 @@ def _source_bytes(rows: DataFrame) -> int:
     return max(int(str(size)) for size in sizes)
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """Turn a few local rows into a table that Spark reads without starting Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
+def broadcast_if_small(
+    rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, row_bound: int | None = None
+) -> DataFrame:
+    """Mark rows for broadcast if there are at most ``max_rows``; more rows join by shuffle.
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow rows for broadcast after checking their number; more rows join by shuffle."""
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    They are counted unless the caller knows a ``row_bound``. The default limit suits narrow rows.
+    """
+    if row_bound is None:
+        row_bound = rows.count()
+    return F.broadcast(rows) if row_bound <= max_rows else rows
 
 
 def top_per_group(
@@ -59,8 +53,8 @@ def top_per_group(
     at most ``k`` rows from each task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    top = rows.withColumn(rank, place).where(f"{rank} <= {k}")
-    return top.withColumn(rank, F.expr(f"bigint({rank})"))
+    top = rows.withColumn(rank, place).where(F.col(rank) <= k)
+    return top.withColumn(rank, F.col(rank).cast("bigint"))
 
 
 def first_per_group(
@@ -77,27 +71,25 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     (keys, order), each range is lagged by itself, and only the last row of each range crosses to
     the next one. The ranges are stored, so that a lost executor can't redraw their borders.
     """
-    ranged = rows.repartitionByRange(*keys, *order).select(
-        *keys, F.spark_partition_id().alias("range_no"), F.struct(*rows.columns).alias("row")
-    )
-    ranged = materialize(ranged, "ranges")
+    with cached(rows):
+        ranged = rows.repartitionByRange(*keys, *order).select(
+            *keys, F.spark_partition_id().alias("range_no"), F.struct(*rows.columns).alias("row")
+        )
+        ranged = materialize(ranged, "ranges")
     piece = [*keys, "range_no"]
     row_order = [f"row.{column}" for column in order]
+    across_ranges = Window.partitionBy(*keys).orderBy("range_no")
     handed_over = (
         ranged.groupBy(*piece)
         .agg(F.max_by("row", F.struct(*row_order)).alias("last"))
-        .select(
-            *piece,
-            F.lag("last").over(Window.partitionBy(*keys).orderBy("range_no")).alias("row"),
-            F.lit(True).alias("is_copy"),
-        )
-        .where("row IS NOT NULL")
+        .select(*piece, F.lag("last").over(across_ranges).alias("row"))
+        .where(F.col("row").isNotNull())
     )
     return (
-        ranged.withColumn("is_copy", F.lit(False))
-        .unionByName(handed_over)
+        ranged.withColumn("is_own", F.lit(True))
+        .unionByName(handed_over, allowMissingColumns=True)
         .withColumn("previous", F.lag("row").over(Window.partitionBy(*piece).orderBy(*row_order)))
-        .where("NOT is_copy")
+        .where("is_own")
         .select("row.*", "previous")
     )
 

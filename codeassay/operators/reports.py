@@ -1,20 +1,23 @@
 """Reports on a corpus: its funnel, its class balance, and quality by repository and folder."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeassay.functions.numbers import nan_to_null, round_quotient
-from codeassay.functions.text import content_key
+from codeassay.functions.literals import strings
+from codeassay.functions.numbers import nan_to_null, percent, round_quotient
+from codeassay.functions.text import content_key, parent_folders
 from codeassay.operators.complexity import block_complexity
 from codeassay.operators.evaluation import leaderboard
 from codeassay.operators.labeling import label_rule
-from codeassay.operators.partitioning import small_table, top_per_group
-from codeassay.operators.review import VERDICT
-from codeassay.operators.syntax import parse
+from codeassay.operators.partitioning import top_per_group
+from codeassay.operators.review import verdict_rule
+from codeassay.operators.syntax import having_code, parse
 from codeassay.operators.versions import newest_versions
 from codeassay.settings import STRICT_THRESHOLDS
+from codeassay.sources.tables import small_table
 
 # The star bounds of the collector's searches.
 STAR_BOUNDS = (200, 300, 500)
@@ -26,149 +29,150 @@ def curation_funnel(raw: DataFrame) -> DataFrame:
     One scan serves all stages: each distinct text is parsed once and remembers its copies. Rows
     without code travel as one more group.
     """
-    texts = (
-        raw.groupBy(F.expr(f"{content_key('code')} AS content_key"))
-        .agg(F.expr("coalesce(any_value(code), '') AS code"), F.expr("count(*) AS copies"))
-        .selectExpr("code", "copies", "content_key IS NOT NULL AS has_code")
+    texts = raw.groupBy(content_key(F.col("code")).alias("content_key")).agg(
+        F.coalesce(F.any_value("code"), F.lit("")).alias("code"), F.count("*").alias("copies")
     )
+    has_code, copies = F.col("content_key").isNotNull(), F.col("copies")
+    stages = {
+        "fetched": F.sum(copies),
+        "collected": F.sum(F.when(has_code, copies)),
+        "deduplicated": F.count_if(has_code),
+        "labeled": F.count_if(has_code & F.col("parse_ok")),
+    }
+    remaining, place = F.col("remaining"), F.col("place")
     return (
         parse(texts)
-        .selectExpr(
-            """array(
-                coalesce(sum(copies), 0),
-                coalesce(sum(IF(has_code, copies, 0)), 0),
-                count_if(has_code),
-                count_if(has_code AND parse_ok)) AS remaining"""
-        )
-        .selectExpr("*", "posexplode(array('fetched', 'collected', 'deduplicated', 'labeled'))")
-        .selectExpr(
-            "pos + 1L AS stage_no",
-            "col AS stage",
-            "remaining[pos] AS files",
-            "remaining[greatest(pos - 1, 0)] - remaining[pos] AS removed",
+        .select(F.array(*map(F.zeroifnull, stages.values())).alias("remaining"))
+        .select(remaining, F.posexplode(strings(stages)).alias("place", "stage"))
+        .select(
+            (place + 1).cast("bigint").alias("stage_no"),
+            "stage",
+            remaining[place].alias("files"),
+            F.zeroifnull(F.get(remaining, place - 1) - remaining[place]).alias("removed"),
         )
     )
 
 
 def parse_error_rates(files: DataFrame) -> DataFrame:
     """The share of files that don't parse, in each repository and in the whole corpus."""
-    counts = "grain string, repo string, files bigint, parse_errors bigint"
-    empty_corpus = small_table(files.sparkSession, [("corpus", "", 0, 0)], counts)
+    empty_corpus = small_table(files.sparkSession, [("corpus", "")], "grain string, repo string")
+    repo_or_none = F.when(F.col("grain") == "repo", F.col("repo")).otherwise("")
     return (
-        parse(files.select("repo", "code"))
-        .selectExpr(
-            "inline(array(('repo' AS grain, repo), ('corpus' AS grain, '' AS repo)))",
-            "1L AS files",
-            "bigint(NOT parse_ok) AS parse_errors",
+        parse(files)
+        .select(F.explode(strings(["repo", "corpus"])).alias("grain"), "repo", "parse_ok")
+        .unionByName(empty_corpus, allowMissingColumns=True)
+        .groupBy("grain", repo_or_none.alias("repo"))
+        .agg(
+            F.count("parse_ok").alias("files"),
+            F.count_if(~F.col("parse_ok")).alias("parse_errors"),
         )
-        .unionByName(empty_corpus)
-        .groupBy("grain", "repo")
-        .agg(F.expr("sum(files) AS files"), F.expr("sum(parse_errors) AS parse_errors"))
-        .selectExpr("*", "try_divide(100D * parse_errors, files) AS error_pct")
+        .withColumn("error_pct", percent(F.col("parse_errors"), F.col("files")))
     )
 
 
 def label_distribution(labeled: DataFrame) -> DataFrame:
     """The size and share of each class, ranked from the largest."""
+    by_size = Window.orderBy(F.desc("files"), "quality_label")
+    all_classes = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        labeled.where("quality_label IS NOT NULL")
+        labeled.dropna(subset="quality_label")
         .groupBy("quality_label")
-        .agg(F.expr("count(*) AS files"))
-        .selectExpr(
+        .agg(F.count("*").alias("files"))
+        .select(
             "quality_label",
-            "bigint(row_number() OVER (ORDER BY files DESC, quality_label)) AS label_rank",
+            F.row_number().over(by_size).cast("bigint").alias("label_rank"),
             "files",
-            "100D * files / sum(files) OVER () AS share_pct",
+            percent(F.col("files"), F.sum("files").over(all_classes)).alias("share_pct"),
         )
     )
 
 
 def label_counts() -> list[Column]:
     """Aggregates for the number of good, medium and bad files."""
-    labels = ("good", "medium", "bad")
-    return [F.expr(f"count_if(quality_label = '{label}') AS {label}_files") for label in labels]
+    return [
+        F.count_if(F.col("quality_label") == label).alias(f"{label}_files")
+        for label in ("good", "medium", "bad")
+    ]
 
 
-def _quality_by(labeled: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:
-    return labeled.groupBy(*keys).agg(
-        F.expr("count(*) AS files"),
+def _quality() -> list[Column]:
+    return [
+        F.count("*").alias("files"),
         *label_counts(),
-        F.expr("sum(loc) AS total_loc"),
-        F.expr("avg(mi_score) AS mean_mi"),
-        *map(F.expr, more),
-    )
+        F.sum("loc").alias("total_loc"),
+        F.avg("mi_score").alias("mean_mi"),
+    ]
 
 
 def quality_by_repo(labeled: DataFrame) -> DataFrame:
     """Each repository's label counts, size, mean maintainability and complexity."""
-    return _quality_by(labeled, ["repo"], "avg(avg_cc) AS mean_cc", "max(max_cc) AS max_cc")
+    return labeled.groupBy("repo").agg(
+        *_quality(), F.avg("avg_cc").alias("mean_cc"), F.max("max_cc").alias("max_cc")
+    )
 
 
 def quality_by_folder(labeled: DataFrame) -> DataFrame:
     """The same for every folder, counting files at any depth below it. The root is ''."""
-    depth = "array_size(split(file_path, '/')) - 1"
-    folders = f"transform(sequence(0, {depth}), n -> substring_index(file_path, '/', n))"
-    rows = labeled.selectExpr(
-        "repo", "quality_label", "loc", "mi_score", f"explode(array_distinct({folders})) AS folder"
-    )
-    return _quality_by(rows, ["repo", "folder"])
+    rows = labeled.withColumn("folder", F.explode(parent_folders(F.col("file_path"))))
+    return rows.groupBy("repo", "folder").agg(*_quality())
+
+
+def _star_band(bounds: Sequence[int]) -> Column:
+    stars = F.col("stars")
+    band = F.when(stars.isNull(), "unknown").when(stars <= bounds[0], f"up_to_{bounds[0]}")
+    for low, high in pairwise(bounds):
+        band = band.when(stars <= high, f"{low + 1}_to_{high}")
+    return band.otherwise(f"over_{bounds[-1]}")
 
 
 def quality_by_star_band(labeled: DataFrame, bounds: Sequence[int] = STAR_BOUNDS) -> DataFrame:
     """Class shares within bands of stars, to see whether popular repositories hold better code."""
-    names = [f"up_to_{bounds[0]}", *(f"{a + 1}_to_{b}" for a, b in zip(bounds, bounds[1:]))]
-    cases = " ".join(f"WHEN stars <= {bound} THEN '{name}'" for bound, name in zip(bounds, names))
-    band = f"CASE WHEN stars IS NULL THEN 'unknown' {cases} ELSE 'over_{bounds[-1]}' END"
+    share = percent(F.col("files"), F.sum("files").over(Window.partitionBy("star_band")))
     return (
-        labeled.where("quality_label IS NOT NULL")
-        .groupBy(F.expr(f"{band} AS star_band"), "quality_label")
+        labeled.dropna(subset="quality_label")
+        .groupBy(_star_band(bounds).alias("star_band"), "quality_label")
         .agg(
-            F.expr("count(*) AS files"),
-            F.expr("count(DISTINCT repo) AS repos"),
-            F.expr(f"avg({nan_to_null('mi_score')}) AS mean_mi"),
-        )
-        .selectExpr(
-            "* EXCEPT (mean_mi)",
-            "100D * files / sum(files) OVER (PARTITION BY star_band) AS share_pct",
-            "mean_mi",
+            F.count("*").alias("files"),
+            F.count_distinct("repo").alias("repos"),
+            F.avg(nan_to_null(F.col("mi_score"))).alias("mean_mi"),
         )
+        .select("star_band", "quality_label", "files", "repos", share.alias("share_pct"), "mean_mi")
     )
 
 
 def most_complex_functions(fetches: DataFrame, k: int = 10) -> DataFrame:
-    """Each repository's ``k`` most complex functions and methods, in the newest version of a path."""
-    current = newest_versions(fetches.where("code IS NOT NULL"))
-    functions = block_complexity(current).where("kind != 'class'")
+    """Each repository's ``k`` most complex functions and methods, in its paths' newest versions."""
+    blocks = block_complexity(newest_versions(having_code(fetches)))
     order = [F.desc("complexity"), "file_path", "line"]
-    return top_per_group(functions, ["repo"], order, k, "block_rank").select(
+    ranked = top_per_group(blocks.where(F.col("kind") != "class"), ["repo"], order, k, "block_rank")
+    return ranked.select(
         "repo", "block_rank", "file_id", "file_path", "line", "kind", "name", "complexity"
     )
 
 
 def lint_means_by_label(features: DataFrame) -> DataFrame:
     """Mean lint errors, warnings and findings per file in each class, to three places."""
+    files = F.count("*")
     means = (
-        F.expr(f"{round_quotient(f'sum(lint_{kind})', 'count(*)', 3)} AS mean_{kind}")
+        round_quotient(F.sum(f"lint_{kind}"), files, 3).alias(f"mean_{kind}")
         for kind in ("errors", "warnings", "total")
     )
-    return features.groupBy("quality_label").agg(F.expr("count(*) AS files"), *means)
+    return features.groupBy("quality_label").agg(files.alias("files"), *means)
 
 
 def baseline_leaderboard(features: DataFrame) -> DataFrame:
     """Rank three predictors that need no training: the commonest label and two stricter rules."""
-    outcomes = (
-        features.selectExpr(
-            "quality_label AS truth",
-            f"{label_rule(STRICT_THRESHOLDS)} AS strict",
-            f"{VERDICT} AS verdict",
+    commonest = F.first("truth").over(Window.orderBy(F.desc("class_size"), "truth"))
+    cells = (
+        features.groupBy(
+            F.col("quality_label").alias("truth"),
+            label_rule(STRICT_THRESHOLDS).alias("strict"),
+            verdict_rule().alias("verdict"),
         )
-        .groupBy("truth", "strict", "verdict")
-        .agg(F.expr("count(*) AS files"))
-        .selectExpr("*", "sum(files) OVER (PARTITION BY truth) AS class_size")
-        .selectExpr("*", "first(truth) OVER (ORDER BY class_size DESC, truth) AS majority")
-    )
-    cells = outcomes.unpivot(
-        ["truth", "files"], ["majority", "strict", "verdict"], "predictor", "predicted"
+        .agg(F.count("*").alias("files"))
+        .withColumn("class_size", F.sum("files").over(Window.partitionBy("truth")))
+        .withColumn("majority", commonest)
+        .unpivot(["truth", "files"], ["majority", "strict", "verdict"], "predictor", "predicted")
     )
     return leaderboard(cells, "predictor")
 
@@ -178,16 +182,12 @@ def preview(rows: DataFrame, key: str, columns: Sequence[str], k: int = 5) -> Da
 
     Both ends are top-k selections, so the table is never sorted.
     """
-    total = rows.count()
-    narrow = rows.select(key, *columns)
-
-    def side(name: str, direction: str, row_no: str) -> DataFrame:
-        order = F.asc(key) if direction == "ASC" else F.desc(key)
-        place = f"row_number() OVER (ORDER BY {key} {direction})"
-        return (
-            narrow.orderBy(order)
-            .limit(k)
-            .selectExpr(f"'{name}' AS side", key, f"{row_no.format(place)} AS row_no", *columns)
-        )
 
-    return side("head", "ASC", "{} - 1L").unionByName(side("tail", "DESC", f"{total}L - {{}}"))
+    def side(name: str, order: Column, first_row_no: int, step: int) -> DataFrame:
+        steps = F.row_number().over(Window.orderBy(order)).cast("bigint") - 1
+        row_no = (first_row_no + step * steps).alias("row_no")
+        end = rows.select(key, *columns).orderBy(order).limit(k)
+        return end.select(F.lit(name).alias("side"), key, row_no, *columns)
+
+    head = side("head", F.asc(key), 0, step=1)
+    return head.unionByName(side("tail", F.desc(key), rows.count() - 1, step=-1))

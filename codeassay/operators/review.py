@@ -1,143 +1,171 @@
 """Rule-based review of a file: a verdict, a confidence, a score and the reasons behind them.
 
 The verdict is stricter than the training label, as it also weighs lint findings, the most complex
-block and nesting. No trained model takes part.
+block and nesting. No trained model takes part, and no row is shuffled.
 """
 
-from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from codeassay.functions.arrays import record
 from codeassay.functions.literals import strings
-from codeassay.functions.numbers import clip, round_exact
+from codeassay.functions.numbers import at_most, clip, round_exact
 from codeassay.functions.text import ANY_LINE_END, has_content, line_count
-from codeassay.operators import lint, metrics, structure
-from codeassay.operators.syntax import parse
+from codeassay.operators.features import with_named_features
 from codeassay.schemas import LINT_COLUMNS, METRIC_COLUMNS, STRUCTURE_COLUMNS
 
 SIGNALS = (
     *METRIC_COLUMNS,
-    *("ast_functions", "ast_classes", "ast_imports", "ast_try_blocks", "ast_returns"),
-    *("ast_docstring_ratio", "lint_errors", "lint_warnings", "lint_total"),
+    "ast_functions",
+    "ast_classes",
+    "ast_imports",
+    "ast_try_blocks",
+    "ast_returns",
+    "ast_docstring_ratio",
+    "lint_errors",
+    "lint_warnings",
+    "lint_total",
 )
 
-# The scoring rules and their weights, over a row of the 26 named features.
-VERDICT = """CASE
-    WHEN ast_parse_error = 1 OR lint_errors >= 3 OR mi_score < 40 OR avg_cc > 10 OR max_cc > 15
-        THEN 'bad'
-    WHEN mi_score >= 65 AND avg_cc <= 5 AND lint_total <= 1 AND ast_max_depth <= 10
-        THEN 'good'
-    ELSE 'medium' END"""
-_CONFIDENCE = """CASE verdict
-    WHEN 'bad' THEN 0.72D + least((10 - least(mi_score, 10)) / 40, 0.12D)
-        + least((lint_errors + lint_total) / 60, 0.10D)
-    WHEN 'good' THEN 0.68D + least((mi_score - 60) / 120, 0.20D)
-        + least((5 - least(avg_cc, 5)) / 50, 0.08D)
-    ELSE 0.60D + least(abs(mi_score - 55) / 120, 0.10D) END"""
-_SCORE = """0.5D * mi_score - 2.5D * avg_cc - lint_total - 0.5D * ast_max_depth
-    + 10 * ast_docstring_ratio + 2 * ast_functions"""
+VERDICT_COLUMNS = ("verdict", "confidence", "quality_score", "parse_error")
 
 
 class Reason(NamedTuple):
     """Something worth telling the author: when it holds, the figure behind it and its wording."""
 
-    condition: str
-    figure: str
-    message: str
-
-
-REASONS = {
-    "parse_error": Reason("ast_parse_error = 1", "NULL", "The file is not valid Python."),
-    "lint_errors": Reason("lint_errors > 0", "lint_errors", "Lint errors to fix: %.0f."),
-    "lint_clean": Reason("lint_total = 0", "lint_total", "Lint has nothing to report."),
-    "mi_strong": Reason("mi_score >= 65", "mi_score", "Easy to maintain, at %.2f of 100."),
-    "mi_low": Reason("mi_score < 40", "mi_score", "Hard to maintain, at %.2f of 100."),
-    "complexity_low": Reason("avg_cc <= 5", "avg_cc", "Few branches: %.2f paths per block."),
-    "complexity_high": Reason("avg_cc > 10", "avg_cc", "Many branches: %.2f paths per block."),
-    "docstrings": Reason(
-        "ast_docstring_ratio > 0",
-        "ast_docstring_ratio",
-        "A share of %.2f of the functions is documented.",
-    ),
-    "deep_nesting": Reason("ast_max_depth > 10", "ast_max_depth", "Syntax nests %.0f levels deep."),
-}
-_GENERAL = Reason("true", "NULL", "No single signal stands out; the score weighs them all.")
-
-
-def _reason_if_it_holds(code: str, reason: Reason) -> str:
-    figure = f"double({reason.figure})"
-    message = f"format_string({strings([reason.message])}, {round_exact(figure, 2)})"
-    entry = f"named_struct('reason', '{code}', 'figure', {figure}, 'message', {message})"
-    return f"IF({reason.condition}, {entry}, NULL)"
-
-
-def with_signals(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``file_id``, the ``keep`` columns and the 26 named features of each non-blank file.
-
-    One parse feeds them all. A file that doesn't parse stays: its metrics are 0, apart from its
-    number of lines.
-    """
-    parsed = parse(files.where(has_content("code")), **metrics.PARTS, **structure.PARTS, **lint.PARTS)
-    measured = structure.add_structure(metrics.add_metrics(parsed))
-    shown = {name: f"coalesce({name}, 0)" for name in METRIC_COLUMNS} | {
-        "loc": f"coalesce(loc, {line_count('code', ANY_LINE_END)})",
-        "ast_avg_args": round_exact("ast_avg_args", 2),
-        "ast_docstring_ratio": round_exact("ast_docstring_ratio", 3),
+    holds: Column
+    figure: Column | None
+    wording: str
+
+
+def verdict_rule() -> Column:
+    """The verdict on a row of the 26 named features."""
+    mi, cc = F.col("mi_score"), F.col("avg_cc")
+    is_broken = (F.col("ast_parse_error") == 1) | (F.col("lint_errors") >= 3)
+    is_tangled = (mi < 40) | (cc > 10) | (F.col("max_cc") > 15)
+    is_clean = (mi >= 65) & (cc <= 5) & (F.col("lint_total") <= 1) & (F.col("ast_max_depth") <= 10)
+    return F.when(is_broken | is_tangled, "bad").when(is_clean, "good").otherwise("medium")
+
+
+@cache
+def _confidence() -> Column:
+    mi, cc, verdict = F.col("mi_score"), F.col("avg_cc"), F.col("verdict")
+    faults = F.col("lint_errors") + F.col("lint_total")
+    in_bad = 0.72 + clip((10 - mi) / 40, 0, 0.12) + at_most(faults / 60, 0.10)
+    in_good = 0.68 + at_most((mi - 60) / 120, 0.20) + clip((5 - cc) / 50, 0, 0.08)
+    in_medium = 0.60 + at_most(F.abs(mi - 55) / 120, 0.10)
+    chosen = F.when(verdict == "bad", in_bad).when(verdict == "good", in_good).otherwise(in_medium)
+    return clip(chosen, 0.55, 0.98)
+
+
+@cache
+def _quality_score() -> Column:
+    # What one unit of each signal adds to the score.
+    weights = {
+        "mi_score": 0.5,
+        "avg_cc": -2.5,
+        "lint_total": -1,
+        "ast_max_depth": -0.5,
+        "ast_docstring_ratio": 10,
+        "ast_functions": 2,
     }
-    features = [*METRIC_COLUMNS, *STRUCTURE_COLUMNS]
-    filled = measured.selectExpr(
-        *("file_id", "parse_ok", "syntax", *keep),
-        *(f"{shown.get(name, name)} AS {name}" for name in features),
-    )
-    return lint.add_lint_counts(filled, [*keep, *features], loc="loc")
+    return clip(sum(F.col(signal) * weight for signal, weight in weights.items()), 0, 100)
+
+
+def _reasons() -> dict[str, Reason]:
+    mi, cc, depth = F.col("mi_score"), F.col("avg_cc"), F.col("ast_max_depth")
+    errors, findings = F.col("lint_errors"), F.col("lint_total")
+    documented = F.col("ast_docstring_ratio")
+    reasons = {
+        "parse_error": Reason(F.col("ast_parse_error") == 1, None, "The file is not valid Python."),
+        "lint_errors": Reason(errors > 0, errors, "Lint errors to fix: %.0f."),
+        "lint_clean": Reason(findings == 0, findings, "Lint has nothing to report."),
+        "mi_strong": Reason(mi >= 65, mi, "Easy to maintain, at %.2f of 100."),
+        "mi_low": Reason(mi < 40, mi, "Hard to maintain, at %.2f of 100."),
+        "complexity_low": Reason(cc <= 5, cc, "Few branches: %.2f paths per block."),
+        "complexity_high": Reason(cc > 10, cc, "Many branches: %.2f paths per block."),
+        "docstrings": Reason(documented > 0, documented, "Share of documented functions: %.2f."),
+        "deep_nesting": Reason(depth > 10, depth, "Syntax nests %.0f levels deep."),
+    }
+    none_holds = ~F.greatest(*(reason.holds for reason in reasons.values()))
+    return reasons | {"general": Reason(none_holds, None, "No single signal stands out.")}
 
 
-def with_verdicts(signals: DataFrame) -> DataFrame:
-    """Add ``verdict``, ``confidence``, ``quality_score``, ``parse_error`` and ``explanation``.
+@cache
+def _explanation() -> Column:
+    def entry(code: str, reason: Reason) -> Column:
+        figure = F.lit(reason.figure).cast("double")
+        return record(reason=F.lit(code), figure=figure, message=F.lit(reason.wording))
+
+    def worded(found: Column) -> Column:
+        message = F.printf(found["message"], round_exact(found["figure"], 2))
+        return found.withField("message", message)
+
+    tested = (F.when(reason.holds, entry(code, reason)) for code, reason in _reasons().items())
+    return F.transform(F.array_compact(F.array(*tested)), worded)
+
+
+def with_signals(files: DataFrame) -> DataFrame:
+    """Add the 26 named features, as a review shows them, to each file that isn't blank.
 
-    ``explanation`` lists the reasons that hold, in order, as (reason, figure, message).
+    A file that doesn't parse stays: its metrics are 0, apart from its number of lines.
     """
-    specific = ", ".join(_reason_if_it_holds(code, reason) for code, reason in REASONS.items())
-    general = _reason_if_it_holds("general", _GENERAL)
-    judged = signals.selectExpr(
-        "*", f"{VERDICT} AS verdict", f"array_compact(array({specific})) AS explanation"
-    )
-    return judged.selectExpr(
-        "* EXCEPT (explanation)",
-        f"{clip(_CONFIDENCE, 0.55, 0.98)} AS confidence",
-        f"{clip(_SCORE, 0, 100)} AS quality_score",
-        "ast_parse_error = 1 AS parse_error",
-        f"IF(array_size(explanation) > 0, explanation, array({general})) AS explanation",
+    code = F.col("code")
+    shown = {name: F.coalesce(name, F.lit(0)) for name in METRIC_COLUMNS} | {
+        "loc": F.coalesce("loc", line_count(code, ANY_LINE_END)),
+        "ast_avg_args": round_exact(F.col("ast_avg_args"), 2),
+        "ast_docstring_ratio": round_exact(F.col("ast_docstring_ratio"), 3),
+    }
+    return with_named_features(files.where(has_content(code))).withColumns(shown)
+
+
+def with_verdicts(signals: DataFrame) -> DataFrame:
+    """Add the ``VERDICT_COLUMNS`` and ``explanation``: the (reason, figure, message) that hold."""
+    return signals.withColumn("verdict", verdict_rule()).withColumns(
+        {
+            "confidence": _confidence(),
+            "quality_score": _quality_score(),
+            "parse_error": F.col("ast_parse_error") == 1,
+            "explanation": _explanation(),
+        }
     )
 
 
-def review(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The signals and the verdict of each non-blank file."""
-    return with_verdicts(with_signals(files, keep))
+def review(files: DataFrame) -> DataFrame:
+    """Add the signals and the verdict to each file that isn't blank."""
+    return with_verdicts(with_signals(files))
+
+
+def _place() -> Column:
+    return (F.col("pos") + 1).cast("bigint")
 
 
 def signal_rows(signals: DataFrame) -> DataFrame:
     """The eighteen headline signals of each file as numbered name and value rows."""
-    entries = ", ".join(
-        f"struct('{name}' AS signal_name, {number}L AS signal_no, double({name}) AS signal_value)"
-        for number, name in enumerate(SIGNALS, 1)
+    return signals.select("file_id", F.posexplode(F.array(*SIGNALS))).select(
+        "file_id",
+        strings(SIGNALS)[F.col("pos")].alias("signal_name"),
+        _place().alias("signal_no"),
+        F.col("col").alias("signal_value"),
     )
-    return signals.selectExpr("file_id", f"inline(array({entries}))")
 
 
 def reason_rows(reviews: DataFrame) -> DataFrame:
     """Each review's reasons as numbered rows."""
-    reasons = reviews.selectExpr("file_id", "posexplode_outer(explanation)")
-    return reasons.selectExpr("file_id", "pos + 1L AS reason_no", "col.*")
+    reasons = reviews.select("file_id", F.posexplode_outer("explanation"))
+    return reasons.select("file_id", _place().alias("reason_no"), "col.*")
 
 
 def review_documents(reviews: DataFrame) -> DataFrame:
     """Each review as one nested record, ready for ``to_json`` or a web page."""
-    return reviews.selectExpr(
-        *("file_id", "verdict", "confidence", "quality_score", "parse_error"),
-        "explanation.message AS rationale",
-        f"struct({', '.join(METRIC_COLUMNS)}) AS metrics",
-        f"struct({', '.join(STRUCTURE_COLUMNS)}) AS structure",
-        f"struct({', '.join(LINT_COLUMNS)}) AS lint",
+    return reviews.select(
+        "file_id",
+        *VERDICT_COLUMNS,
+        F.col("explanation.message").alias("rationale"),
+        F.struct(*METRIC_COLUMNS).alias("metrics"),
+        F.struct(*STRUCTURE_COLUMNS).alias("structure"),
+        F.struct(*LINT_COLUMNS).alias("lint"),
     )

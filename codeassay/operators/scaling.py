@@ -2,55 +2,62 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeassay.functions.literals import double, doubles, strings
+from codeassay.functions.literals import constant, doubles, strings
 from codeassay.functions.numbers import or_zero
 
 
 @dataclass(frozen=True)
 class Scaler:
-    """The mean and scale of each feature, in vector order."""
+    """The mean and scale of each feature, in vector order. A scale of 0 counts as 1."""
 
     names: tuple[str, ...]
     means: tuple[float, ...]
     scales: tuple[float, ...]
 
     @classmethod
-    def fit(cls, train: DataFrame, vector: str, names: Sequence[str]) -> "Scaler":
-        """Take the mean and population deviation of the array expression ``vector``.
+    def fit(cls, train: DataFrame, vector: Column, names: Sequence[str]) -> Self:
+        """Take the mean and population deviation of each place in an array column.
 
         A constant feature gets scale 1 and its exact value as mean, so it becomes all zeros.
         """
+        is_constant = F.min("x") == F.max("x")
         moments = (
-            train.selectExpr(f"posexplode({vector}) AS (place, x)")
+            train.select(F.posexplode(vector).alias("place", "x"))
             .groupBy("place")
             .agg(
-                F.expr("IF(min(x) = max(x), min(x), avg(x)) AS mean"),
-                F.expr("IF(min(x) = max(x), 1D, stddev_pop(x)) AS scale"),
+                F.when(is_constant, F.min("x")).otherwise(F.avg("x")).alias("mean"),
+                F.when(is_constant, 1.0).otherwise(F.stddev_pop("x")).alias("scale"),
             )
         )
-        fitted = {row.place: (row.mean, row.scale or 1.0) for row in moments.collect()}
-        pairs = [fitted.get(place, (0.0, 1.0)) for place in range(len(names))]
-        return cls(tuple(names), tuple(m for m, _ in pairs), tuple(s for _, s in pairs))
+        means, scales = [0.0] * len(names), [1.0] * len(names)
+        for place, mean, scale in moments.collect():
+            means[place], scales[place] = mean, scale
+        return cls(tuple(names), tuple(means), tuple(scales))
 
-    def standardized(self, vector: str) -> str:
-        """SQL for the standardised form of an array expression."""
-        centred = f"zip_with({vector}, {doubles(self.means)}, (x, mean) -> x - mean)"
-        return f"zip_with({centred}, {doubles(self.scales)}, (x, scale) -> x / scale)"
+    def _scaled(self, value: Column, place: Column) -> Column:
+        divisors = doubles(scale or 1 for scale in self.scales)
+        return (value - doubles(self.means)[place]) / divisors[place]
+
+    def standardized(self, vector: Column) -> Column:
+        """The standardised form of an array column."""
+        return F.transform(vector, self._scaled)
 
     def scale_columns(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """One row per file and listed column that the scaler names, scaled to a 32-bit float.
 
-        Columns are matched by name, a missing value counts as 0 and a scale of 0 as 1.
+        Columns are matched by name, and a missing value counts as 0.
         """
-        places = {name: self.names.index(name) for name in columns if name in self.names}
-        entries = ", ".join(
-            f"""struct({strings([name])}, {place},
-            ({or_zero(name)} - {double(self.means[place])}) / {double(self.scales[place] or 1)})"""
-            for name, place in places.items()
+        named = [column for column in columns if column in self.names]
+        places = constant([self.names.index(column) for column in named], "array<bigint>")
+        values, place = F.array(*named).cast("array<double>"), places[F.col("pos")]
+        return rows.select("file_id", F.posexplode(values)).select(
+            "file_id",
+            strings(self.names)[place].alias("feature"),
+            place.alias("feature_index"),
+            self._scaled(or_zero(F.col("col")), place).cast("float").alias("scaled"),
         )
-        entry_type = "struct<feature: string, feature_index: bigint, scaled: float>"
-        return rows.selectExpr("file_id", f"inline(CAST(array({entries}) AS array<{entry_type}>))")

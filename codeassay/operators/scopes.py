@@ -1,101 +1,79 @@
-"""Resolve every mention of a name to the scope that it belongs to, with windows.
+"""Resolve every mention of a name to the variable that it means.
 
-The names of a file cross the network once, as one array keyed by ``file_id``. Every window after
-that partitions by ``file_id`` and more, so it reuses that shuffle, and no partition outgrows a
-single file.
+A variable is a name in its home scope: the innermost visible scope that binds the name anywhere,
+or else the module. It is written as the bare name at module level and as ``name@scope`` elsewhere,
+so that lint rules can compare sets of variables.
+
+Names never resolve across files, and a file has a mention for every twenty bytes. So mentions are
+resolved inside their file's row instead of being shuffled.
 """
 
-import builtins
-from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from codeassay.functions.literals import strings
-from codeassay.functions.python_syntax import NAMES
+from codeassay.functions.arrays import let, record
+from codeassay.parsing.names import EXPORTS, SCOPES
 
-PARTS = {"names": NAMES}
+PARTS = {"scopes": SCOPES, "exports": EXPORTS}
 
 MODULE_SCOPE = 0
 
-# Names that need no binding: the interpreter's own, those that `site` adds, and the module's path.
-PREDEFINED_NAMES = frozenset(
-    {*dir(builtins), "copyright", "credits", "exit", "help", "license", "quit", "__file__"} - {"_"}
-)
-
-IMPORT_USAGES = ("import", "dotted_import", "future_import")
-READ_USAGES = ("read", "annotation", "delete", "update")
-BINDING_USAGES = (
-    *IMPORT_USAGES,
-    *("definition", "parameter", "assign", "annotate", "declare", "update"),
-    *("loop", "handler", "store"),
-)
-
-IS_READ = f"usage IN ({strings(READ_USAGES)})"
-IS_BINDING = f"usage IN ({strings(BINDING_USAGES)})"
-IS_PREDEFINED = f"name IN ({strings(sorted(PREDEFINED_NAMES))})"
-
-
-def text_position(line: str, col: str) -> str:
-    """A line and column as one number that orders positions in a file."""
-    return f"(shiftleft(bigint({line}), 32) + {col})"
-
-
-def _candidate_scopes(parsed: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """One row per mention and scope that it can see; ``hop`` 0 is the scope it stands in."""
-    takes_effect = f"""coalesce(
-        {text_position("m.statement.end_line", "m.statement.end_col")},
-        {text_position("m.line", "m.col")})"""
-    return (
-        parsed.selectExpr(
-            "file_id", f"struct({', '.join(carried)}) AS file", "parse_ok", "syntax.names"
-        )
-        .repartition("file_id")
-        .selectExpr("* EXCEPT (names)", "posexplode_outer(names) AS (mention_no, m)")
-        .selectExpr("*", "posexplode_outer(m.scopes) AS (hop, scope)")
-        .selectExpr(
-            "file_id",
-            "IF(mention_no > 0 OR hop > 0, NULL, file) AS file",
-            "parse_ok",
-            "mention_no",
-            *(f"m.{field}" for field in ("name", "usage", "line", "col", "scope_kind", "statement")),
-            f"{takes_effect} AS moment",
-            "coalesce(hop, 0) AS hop",
-            f"coalesce(scope, {MODULE_SCOPE}) AS scope",
+
+def variable_of(name: Column, scope: Column) -> Column:
+    """The variable that a name stands for when the given scope is its home."""
+    return F.when(scope == MODULE_SCOPE, name).otherwise(F.concat_ws("@", name, scope))
+
+
+def _claims(scope: Column, number: Column) -> Column:
+    """A map from name to variable, for the names that a scope binds itself or declares global."""
+    declarations = scope["declarations"]
+    own = F.array_except(scope["bindings"]["name"], declarations["name"])
+    shared = F.array_distinct(F.filter(declarations, lambda d: d["usage"] == "global")["name"])
+    return F.map_from_entries(
+        F.concat(
+            F.transform(own, lambda name: record(name=name, variable=variable_of(name, number))),
+            F.transform(shared, lambda name: record(name=name, variable=name)),
         )
     )
 
 
-def resolve_names(parsed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """One row per mention of a name in rows parsed with ``PARTS``; ``file_id`` must be unique.
+def _resolved(role: str, claims: Column) -> Column:
+    """The reads, bindings or declarations of all scopes as one array, each with its variable."""
 
-    ``scope`` is where the mention stands and ``home`` the scope it resolves to: the innermost
-    visible one that binds the name anywhere, or the module. ``moment`` orders mentions, a binding
-    statement taking effect at its end, and ``reads_before`` counts the reads of that spelling up
-    to the moment, in any scope.
+    def of_scope(scope: Column, number: Column) -> Column:
+        def resolve(mention: Column) -> Column:
+            name = mention["name"]
+            # Visible scopes come outermost first, so the innermost claim overrides all others.
+            variable = F.aggregate(
+                scope["visible"], name, lambda outer, inner: F.coalesce(claims[inner][name], outer)
+            )
+            return record(variable=variable, scope=number, mention=mention)
 
-    A file without names still has one row. Exactly one row per file holds the ``carried`` columns
-    in the struct ``file``, so per-file results need no join back to a second parse.
-    """
-    in_scope = "OVER (PARTITION BY file_id, name, scope)"
-    declared = _candidate_scopes(parsed, carried).selectExpr(
-        "*",
-        f"any(hop = 0 AND {IS_BINDING}) {in_scope} AS binds",
-        f"any(hop = 0 AND usage = 'global') {in_scope} AS is_global",
-        f"any(hop = 0 AND usage = 'nonlocal') {in_scope} AS is_nonlocal",
-    )
+        return F.transform(scope[role], resolve)
 
-    by_moment = "PARTITION BY file_id, name ORDER BY moment, mention_no"
-    same_mention = f"OVER ({by_moment} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
-    so_far = f"OVER ({by_moment} ROWS UNBOUNDED PRECEDING)"
-    innermost_local = f"max(IF(binds AND NOT is_nonlocal, scope, {MODULE_SCOPE})) {same_mention}"
-    innermost_global = f"max(IF(is_global, scope, {MODULE_SCOPE})) {same_mention}"
-    resolved = declared.selectExpr(
-        "* EXCEPT (binds, is_global, is_nonlocal)",
-        f"{innermost_local} AS innermost_local",
-        f"{innermost_global} AS innermost_global",
-        f"count_if(hop = 0 AND {IS_READ}) {so_far} AS reads_before",
-    )
-    return resolved.where("hop = 0").selectExpr(
-        "* EXCEPT (hop, innermost_local, innermost_global)",
-        f"IF(innermost_local > innermost_global, innermost_local, {MODULE_SCOPE}) AS home",
+    return F.flatten(F.transform("syntax.scopes", of_scope))
+
+
+@cache
+def _names() -> Column:
+    roles = ("reads", "bindings", "declarations")
+    return let(
+        F.transform("syntax.scopes", _claims),
+        lambda claims: record(**{role: _resolved(role, claims) for role in roles}),
     )
+
+
+def resolve_names(parsed: DataFrame) -> DataFrame:
+    """Add the struct ``names`` to rows parsed with ``PARTS``.
+
+    It holds the file's ``reads``, ``bindings`` and ``declarations``. Each is an array of the
+    ``variable`` meant, the number of the ``scope`` that it stands in, and the ``mention`` itself.
+    """
+    return parsed.withColumn("names", _names())
+
+
+def kind_of_scope(number: Column) -> Column:
+    """Whether a scope is the module, a class, a function, a lambda or a comprehension."""
+    return F.col("syntax.scopes")[number]["kind"]

@@ -1,40 +1,82 @@
 """Choose which repositories and files to collect."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeassay.functions.literals import strings
+from codeassay.functions.arrays import record
+from codeassay.functions.numbers import at_most
 from codeassay.functions.text import ascii_lower, decode_dropping
 from codeassay.operators.partitioning import broadcast_if_small, first_per_group, top_per_group
-from codeassay.schemas import RAW_COLUMNS
+from codeassay.schemas import PATH_KEY, RAW_COLUMNS
 from codeassay.settings import CollectionLimits
 
 COLLECTION_ORDER = ("search_no", "repo_rank", "file_rank")
 
-_ENTRY_KEY = ["repo", "file_path"]
+# The searches' shortlists meet in one task, so together they may hold this many entries.
+MAX_SHORTLISTED = 1_000_000
+
+_SELECTED = "repo string, search_no bigint, repo_rank bigint, repo_url string, stars bigint"
 
 
-def matching_listings(searches: DataFrame, listings: DataFrame) -> DataFrame:
+def matching_listings(
+    searches: DataFrame, listings: DataFrame, search_count: int | None = None
+) -> DataFrame:
     """Pair each search with the listings that meet its language, star, size and topic criteria.
 
     Bounds are strict, names ignore ASCII case, and a null criterion is no criterion.
     """
-    criteria = searches.selectExpr(
-        "search_no",
-        f"{ascii_lower('main_language')} AS language",
-        "stars_above",
-        "size_below_kb",
-        f"{ascii_lower('topic')} AS topic",
-    )
+    language = ascii_lower(F.col("main_language"))
+    topic, size_limit = F.col("topic"), F.col("size_below_kb")
+    criteria = searches.withColumns({"main_language": language, "topic": ascii_lower(topic)})
     return (
-        listings.withColumn("language", F.expr(ascii_lower("main_language")))
-        .join(broadcast_if_small(criteria), "language")
-        .where("stars > stars_above AND (size_below_kb IS NULL OR size_kb < size_below_kb)")
-        .where(f"topic IS NULL OR exists(topics, t -> {ascii_lower('t')} = topic)")
+        listings.withColumn("main_language", language)
+        .join(broadcast_if_small(criteria, row_bound=search_count), "main_language")
+        .where(F.col("stars") > F.col("stars_above"))
+        .where(size_limit.isNull() | (F.col("size_kb") < size_limit))
+        .where(topic.isNull() | F.exists("topics", lambda listed: ascii_lower(listed) == topic))
         .select("search_no", "listing_id", "repo", "repo_url", "stars")
     )
 
 
+def _take_turns(turns: Column, quota: int) -> Column:
+    """Walk (search_no, shortlist) structs in order, each taking its first free candidates."""
+
+    def take(taken: Column, turn: Column) -> Column:
+        def selected(candidate: Column, place: Column) -> Column:
+            return record(
+                repo=candidate["repo"],
+                search_no=turn["search_no"],
+                repo_rank=place.cast("bigint") + 1,
+                repo_url=candidate["repo_url"],
+                stars=candidate["stars"],
+            )
+
+        free = F.filter(turn["shortlist"], lambda c: ~F.array_contains(taken["repo"], c["repo"]))
+        return F.concat(taken, F.transform(F.slice(free, 1, quota), selected))
+
+    return F.aggregate(turns, F.array().cast(f"array<struct<{_SELECTED}>>"), take)
+
+
+def _select(searches: DataFrame, listings: DataFrame, quota: int, search_count: int) -> DataFrame:
+    places = quota * search_count
+    if places * search_count > MAX_SHORTLISTED:
+        raise ValueError(f"{search_count} searches of {quota} repositories are too many for a run")
+    by_stars = [F.desc("stars"), "repo", "listing_id"]
+    matches = matching_listings(searches, listings, search_count)
+    best_listings = first_per_group(matches, ["search_no", "repo"], by_stars)
+    candidate = F.struct("place", "repo", "repo_url", "stars")
+    return (
+        top_per_group(best_listings, ["search_no"], by_stars, places, "place")
+        .groupBy("search_no")
+        .agg(F.sort_array(F.collect_list(candidate)).alias("shortlist"))
+        .agg(F.sort_array(F.collect_list(F.struct("search_no", "shortlist"))).alias("turns"))
+        .select(F.inline(_take_turns(F.col("turns"), quota)))
+    )
+
+
 def select_repositories(
     searches: DataFrame, listings: DataFrame, limits: CollectionLimits = CollectionLimits()
 ) -> DataFrame:
@@ -44,48 +86,32 @@ def select_repositories(
     together. So the catalogue is reduced to those shortlists in parallel, and only they are
     walked in order.
     """
-    quota = limits.repos_per_search
-    by_stars = [F.desc("stars"), "repo", "listing_id"]
-    matches = first_per_group(matching_listings(searches, listings), ["search_no", "repo"], by_stars)
-    shortlists = (
-        top_per_group(matches, ["search_no"], by_stars, quota * searches.count(), "place")
-        .groupBy("search_no")
-        .agg(F.expr("sort_array(collect_list(struct(place, repo, repo_url, stars))) AS shortlist"))
-    )
-    take_turns = f"""aggregate(
-        sort_array(collect_list(struct(search_no, shortlist))),
-        CAST(array() AS array<struct<
-            repo: string, search_no: bigint, repo_rank: bigint, repo_url: string, stars: bigint>>),
-        (taken, turn) -> concat(taken, transform(
-            slice(filter(turn.shortlist, c -> NOT array_contains(taken.repo, c.repo)), 1, {quota}),
-            (c, i) -> struct(c.repo, turn.search_no, i + 1L AS repo_rank, c.repo_url, c.stars))))"""
-    return shortlists.agg(F.expr(f"{take_turns} AS taken")).selectExpr("inline(taken)")
+    return _select(searches, listings, limits.repos_per_search, searches.count())
 
 
-def _entry_rules(limits: CollectionLimits) -> dict[str, str]:
+def _entry_rules(limits: CollectionLimits) -> dict[str, Column]:
     """What a tree entry must satisfy, in the order tested, under the name of those that fail."""
     return {
-        "directories": "entry_type != 'dir'",
-        "not_python": f"endswith(file_path, {strings([limits.suffix])})",
-        "wrong_size": f"file_size >= {limits.min_bytes} AND file_size <= {limits.max_bytes}",
-        "unreadable": "file_bytes IS NOT NULL",
+        "directories": F.col("entry_type") != "dir",
+        "not_python": F.col("file_path").endswith(limits.suffix),
+        "wrong_size": F.col("file_size").between(limits.min_bytes, limits.max_bytes),
+        "unreadable": F.col("file_bytes").isNotNull(),
     }
 
 
 def _qualifying(entries: DataFrame, limits: CollectionLimits) -> DataFrame:
-    return entries.where(" AND ".join(_entry_rules(limits).values()))
+    return entries.where(reduce(and_, _entry_rules(limits).values()))
 
 
 def _decoded_once(entries: DataFrame) -> DataFrame:
     """Drop entries that a retried listing repeated, and turn ``file_bytes`` into ``code``."""
-    return entries.dropDuplicates(_ENTRY_KEY).selectExpr(
-        "* EXCEPT (file_bytes)", f"{decode_dropping('file_bytes')} AS code"
-    )
+    distinct = entries.dropDuplicates(PATH_KEY)
+    return distinct.withColumn("code", decode_dropping(F.col("file_bytes"))).drop("file_bytes")
 
 
 def eligible_files(entries: DataFrame, limits: CollectionLimits = CollectionLimits()) -> DataFrame:
     """Every readable source file of acceptable size, decoded, with no limit per repository."""
-    return _decoded_once(_qualifying(entries, limits).select(*_ENTRY_KEY, "file_size", "file_bytes"))
+    return _decoded_once(_qualifying(entries, limits).select(*PATH_KEY, "file_size", "file_bytes"))
 
 
 def first_files(entries: DataFrame, limits: CollectionLimits = CollectionLimits()) -> DataFrame:
@@ -93,12 +119,11 @@ def first_files(entries: DataFrame, limits: CollectionLimits = CollectionLimits(
 
     Only paths are ranked; no content is shuffled.
     """
-    paths = _qualifying(entries, limits).select(*_ENTRY_KEY, "file_size").distinct()
+    paths = _qualifying(entries, limits).select(*PATH_KEY, "file_size").distinct()
     segments = F.split("file_path", "/")
-    ranked = top_per_group(
-        paths, ["repo"], [F.array_size(segments), segments], limits.files_per_repo, "file_rank"
-    )
-    return ranked.select(*_ENTRY_KEY, "file_rank", "file_size")
+    breadth_first = [F.array_size(segments), segments]
+    ranked = top_per_group(paths, ["repo"], breadth_first, limits.files_per_repo, "file_rank")
+    return ranked.select(*PATH_KEY, "file_rank", "file_size")
 
 
 def collect_files(
@@ -109,27 +134,35 @@ def collect_files(
 ) -> DataFrame:
     """The first files of every selected repository, with its metadata and the collection order.
 
-    The winners are chosen by path, and only their content is fetched afterwards.
+    The winners are chosen by path, and only their content is fetched afterwards. The limits bound
+    both the repositories and the winners, which is what lets them be broadcast.
     """
-    repos = broadcast_if_small(select_repositories(searches, listings, limits))
-    chosen = first_files(entries.join(repos, "repo", "left_semi"), limits).join(repos, "repo")
-    contents = _qualifying(entries, limits).select(*_ENTRY_KEY, "file_bytes")
-    files = _decoded_once(contents.join(broadcast_if_small(chosen), _ENTRY_KEY))
-    return files.select(*RAW_COLUMNS, *COLLECTION_ORDER)
+    search_count = searches.count()
+    most_repos = search_count * limits.repos_per_search
+    selected = _select(searches, listings, limits.repos_per_search, search_count)
+    repos = broadcast_if_small(selected, row_bound=most_repos)
+    winners = broadcast_if_small(
+        first_files(entries.join(repos, "repo", "left_semi"), limits).join(repos, "repo"),
+        row_bound=most_repos * limits.files_per_repo,
+    )
+    contents = _qualifying(entries, limits).select(*PATH_KEY, "file_bytes")
+    return _decoded_once(contents.join(winners, PATH_KEY)).select(*RAW_COLUMNS, *COLLECTION_ORDER)
 
 
 def skip_reasons(entries: DataFrame, limits: CollectionLimits = CollectionLimits()) -> DataFrame:
     """Per repository, how many entries each rule skipped and how many were collected."""
     rules = _entry_rules(limits)
-    first_failed = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{n}'" for n, rule in rules.items())
+    failed = (F.when(~rule.eqNullSafe(True), name) for name, rule in rules.items())
+    qualifying = F.count_if(F.col("reason").isNull())
+    collected = at_most(qualifying, limits.files_per_repo)
     return (
-        entries.selectExpr(*_ENTRY_KEY, f"CASE {first_failed} END AS reason")
+        entries.select(*PATH_KEY, F.coalesce(*failed).alias("reason"))
         .distinct()
         .groupBy("repo")
         .agg(
-            F.expr("count(*) AS entries"),
-            *(F.expr(f"count_if(reason = '{name}') AS {name}") for name in rules),
-            F.expr(f"greatest(count_if(reason IS NULL) - {limits.files_per_repo}, 0) AS over_cap"),
-            F.expr(f"least(count_if(reason IS NULL), {limits.files_per_repo}) AS collected"),
+            F.count("*").alias("entries"),
+            *(F.count_if(F.col("reason") == name).alias(name) for name in rules),
+            (qualifying - collected).alias("over_cap"),
+            collected.alias("collected"),
         )
     )

@@ -2,40 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from codeassay.functions.literals import strings
 from codeassay.functions.numbers import nan_to_null, round_quotient
-from codeassay.operators.partitioning import small_table
+from codeassay.sources.tables import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# The reciprocal of the rank error that estimated quartiles may have.
+_QUARTILE_ACCURACY = 1_000
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Type, filled and missing values of every column, from one scan. NaN counts as missing."""
-    entries = []
-    for number, field in enumerate(rows.schema.fields, 1):
-        value = f"`{field.name}`"
-        if isinstance(field.dataType, (DoubleType, FloatType)):
-            value = nan_to_null(value)
-        entries.append(
-            f"""named_struct('column_name', {strings([field.name])}, 'column_no', {number}L,
-            'data_type', {strings([field.dataType.simpleString()])},
-            'non_missing', count({value}), 'missing', count(*) - count({value}))"""
-        )
+    types = dict(rows.dtypes)
+    filled = (
+        F.count(nan_to_null(F.col(name)) if data_type in ("double", "float") else name)
+        for name, data_type in types.items()
+    )
+    place, missing = F.col("place"), F.col("all_rows") - F.col("non_missing")
     return (
-        rows.selectExpr(f"array({', '.join(entries)}) AS entries")
-        .selectExpr("inline(entries)")
-        .selectExpr("*", f"{round_quotient('100 * missing', 'missing + non_missing', 1)} AS missing_pct")
+        rows.select(F.count("*").alias("all_rows"), F.array(*filled).alias("filled"))
+        .select("all_rows", F.posexplode("filled").alias("place", "non_missing"))
+        .select(
+            strings(types)[place].alias("column_name"),
+            (place + 1).cast("bigint").alias("column_no"),
+            strings(types.values())[place].alias("data_type"),
+            "non_missing",
+            missing.alias("missing"),
+            round_quotient(100 * missing, F.col("all_rows"), 1).alias("missing_pct"),
+        )
     )
 
 
 def _long_form(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One (feature, value) row per row and column, with NaN as null."""
-    pairs = ", ".join(f"struct('{c}' AS feature, {nan_to_null(c)} AS value)" for c in columns)
-    return rows.selectExpr(*by, f"inline(array({pairs}))")
+    pairs = rows.unpivot(list(by), list(columns), "feature", "value")
+    return pairs.withColumn("value", nan_to_null(F.col("value").cast("double")))
 
 
 def _ranked_histogram(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -44,79 +49,76 @@ def _ranked_histogram(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
     Counting equal values first leaves the windows a group's distinct values instead of its rows.
     These features are counts and small ratios, so those stay few however large the corpus gets.
     """
-    group = f"PARTITION BY {', '.join([*by, 'feature'])}"
-    histogram = (
+    group = Window.partitionBy(*by, "feature")
+
+    def value_at(place: Column) -> Column:
+        return F.min(F.when(F.col("up_to_here") > place, F.col("value"))).over(group)
+
+    def interpolated(share: float) -> Column:
+        place = share * (F.col("files") - 1)
+        low, high = value_at(F.floor(place)), value_at(F.ceil(place))
+        return low + (high - low) * (place - F.floor(place))
+
+    return (
         _long_form(rows, columns, by)
-        .where("value IS NOT NULL")
+        .where(F.col("value").isNotNull())
         .groupBy(*by, "feature", "value")
-        .agg(F.expr("count(*) AS frequency"))
-        .selectExpr(
-            "*",
-            f"sum(frequency) OVER ({group} ORDER BY value) AS up_to_here",
-            f"sum(frequency) OVER ({group}) AS files",
-        )
+        .agg(F.count("*").alias("frequency"))
+        .withColumn("up_to_here", F.sum("frequency").over(group.orderBy("value")))
+        .withColumn("files", F.sum("frequency").over(group))
+        .withColumns({name: interpolated(share) for name, share in QUARTILES.items()})
     )
 
-    def interpolated(share: float) -> str:
-        place = f"({share}D * (files - 1))"
-        low = f"min(IF(up_to_here > floor({place}), value, NULL)) OVER ({group})"
-        high = f"min(IF(up_to_here > ceil({place}), value, NULL)) OVER ({group})"
-        return f"{low} + ({high} - {low}) * ({place} - floor({place}))"
-
-    return histogram.selectExpr("*", *(f"{interpolated(q)} AS {n}" for n, q in QUARTILES.items()))
-
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles; one row per column, always."""
-    mean = "sum(value * frequency) OVER (PARTITION BY feature) / files"
-    squares = "sum(frequency * pow(value - mean_value, 2))"
+    value, frequency, files = F.col("value"), F.col("frequency"), F.max("files")
+    mean = F.sum(value * frequency).over(Window.partitionBy("feature")) / F.col("files")
+    squares = F.sum(frequency * (value - F.col("mean")) ** 2)
     every_feature = small_table(rows.sparkSession, [(c,) for c in columns], "feature string")
     return (
         _ranked_histogram(rows, columns, by=())
-        .selectExpr("*", f"{mean} AS mean_value")
+        .withColumn("mean", mean)
         .unionByName(every_feature, allowMissingColumns=True)
         .groupBy("feature")
         .agg(
-            F.expr("coalesce(max(files), 0) AS files"),
-            F.expr("max(mean_value) AS mean_value"),
-            F.expr(f"sqrt(try_divide({squares}, max(files) - 1)) AS std_value"),
-            F.expr("min(value) AS min_value"),
-            *(F.expr(f"max({name}) AS {name}") for name in QUARTILES),
-            F.expr("max(value) AS max_value"),
+            F.zeroifnull(files).alias("files"),
+            F.max("mean").alias("mean_value"),
+            F.sqrt(F.try_divide(squares, files - 1)).alias("std_value"),
+            F.min(value).alias("min_value"),
+            *(F.max(name).alias(name) for name in QUARTILES),
+            F.max(value).alias("max_value"),
         )
     )
 
 
 def box_statistics(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """What a box plot shows: quartiles, whiskers at the last values within 1.5 IQR, and outliers."""
-    inside = "value BETWEEN p25 - 1.5D * (p75 - p25) AND p75 + 1.5D * (p75 - p25)"
+    """What a box plot shows: quartiles, whiskers at the last values within 1.5 IQR, outliers."""
+    value, low, high = F.col("value"), F.col("p25"), F.col("p75")
+    reach = 1.5 * (high - low)
+    is_inside = value.between(low - reach, high + reach)
     return (
         _ranked_histogram(rows, columns, by)
         .groupBy(*by, "feature", "files", *QUARTILES)
         .agg(
-            F.expr(f"least(min(IF({inside}, value, NULL)), p25) AS whisker_low"),
-            F.expr(f"greatest(max(IF({inside}, value, NULL)), p75) AS whisker_high"),
-            F.expr(f"sum(IF({inside}, 0, frequency)) AS outliers"),
+            F.least(F.min(F.when(is_inside, value)), low).alias("whisker_low"),
+            F.greatest(F.max(F.when(is_inside, value)), high).alias("whisker_high"),
+            F.sum(F.when(is_inside, 0).otherwise(F.col("frequency"))).alias("outliers"),
         )
     )
 
 
 def estimate_quartiles(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Exact counts and extremes, and quartiles to a rank error of 0.1%, in bounded memory."""
-    shares = ", ".join(map(str, QUARTILES.values()))
+    quartiles = F.percentile_approx("value", list(QUARTILES.values()), _QUARTILE_ACCURACY)
     return (
         _long_form(rows, columns, by)
         .groupBy(*by, "feature")
         .agg(
-            F.expr("count(value) AS files"),
-            F.expr("min(value) AS min_value"),
-            F.expr(f"percentile_approx(value, array({shares}), 1000) AS quartiles"),
-            F.expr("max(value) AS max_value"),
-        )
-        .selectExpr(
-            *(*by, "feature", "files", "min_value"),
-            *(f"quartiles[{i}] AS {name}" for i, name in enumerate(QUARTILES)),
-            "max_value",
+            F.count("value").alias("files"),
+            F.min("value").alias("min_value"),
+            *(quartiles[i].alias(name) for i, name in enumerate(QUARTILES)),
+            F.max("value").alias("max_value"),
         )
     )
 
@@ -127,17 +129,16 @@ def correlations(rows: DataFrame, columns: Sequence[str], others: Sequence[str])
     Every pair gets a row. The coefficient is null where either side is constant, which is decided
     by comparing extremes, because a variance merged from many tasks is rarely exactly 0.
     """
-    values = ", ".join(f"double({column})" for column in dict.fromkeys([*columns, *others]))
     names = list(dict.fromkeys([*columns, *others]))
     moments = (
-        rows.selectExpr(*(f"double({c}) AS {c}" for c in others), f"posexplode(array({values}))")
-        .groupBy("pos")
+        rows.select(*others, F.posexplode(F.array(*names)).alias("place", "x"))
+        .groupBy("place")
         .agg(
-            F.expr("IF(min(col) < max(col), stddev_pop(col), NULL) AS deviation"),
-            F.expr(f"array({', '.join(f'covar_pop(col, {c})' for c in others)}) AS covariances"),
+            F.when(F.min("x") < F.max("x"), F.stddev_pop("x")).alias("deviation"),
+            F.array(*(F.covar_pop("x", other) for other in others)).alias("covariances"),
         )
     )
-    fitted = {names[row.pos]: row for row in moments.collect()}
+    fitted = {names[row.place]: row for row in moments.collect()}
 
     def coefficient(a: str, b: str) -> float | None:
         if not (fitted and fitted[a].deviation and fitted[b].deviation):
@@ -157,9 +158,10 @@ def correlations(rows: DataFrame, columns: Sequence[str], others: Sequence[str])
 
 def rank_by_correlation(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Rank columns by the absolute value of their correlation with a target, constants last."""
-    order = "round(abs(correlation), 9) DESC NULLS LAST, feature_a"
-    return correlations(rows, columns, [target]).selectExpr(
-        "feature_a AS feature",
-        f"bigint(row_number() OVER (ORDER BY {order})) AS feature_rank",
-        "abs(correlation) AS abs_correlation",
+    strength = F.abs("correlation")
+    strongest_first = Window.orderBy(F.round(strength, 9).desc_nulls_last(), "feature_a")
+    return correlations(rows, columns, [target]).select(
+        F.col("feature_a").alias("feature"),
+        F.row_number().over(strongest_first).cast("bigint").alias("feature_rank"),
+        strength.alias("abs_correlation"),
     )

@@ -1,55 +1,55 @@
 """Thirteen features that describe the shape of a file's syntax tree."""
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from codeassay.functions.arrays import count_where, sum_of
-from codeassay.functions.literals import strings
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from codeassay.functions.arrays import total
 from codeassay.functions.numbers import ratio
-from codeassay.functions.python_syntax import COMPREHENSION_KINDS, TREE_DEPTH, nodes
 from codeassay.operators.syntax import parse
+from codeassay.parsing.nodes import DEPTH, KIND_COUNTS, SIGNATURES
 from codeassay.schemas import STRUCTURE_COLUMNS
 
-# The node kinds behind each count, at any depth. Saved models rely on two quirks: ast_functions
-# leaves out async functions, and ast_global_vars counts assignments in every scope.
-COUNTED_KINDS = {
-    "ast_functions": ("FunctionDef",),
-    "ast_classes": ("ClassDef",),
-    "ast_imports": ("Import", "ImportFrom"),
-    "ast_lambdas": ("Lambda",),
-    "ast_comprehensions": COMPREHENSION_KINDS,
-    "ast_try_blocks": ("Try",),
-    "ast_returns": ("Return",),
-    "ast_global_vars": ("Assign", "AnnAssign", "AugAssign"),
-    "ast_assert_count": ("Assert",),
-}
-
-PARTS = {
-    "constructs": nodes("kind", kinds=[k for kinds in COUNTED_KINDS.values() for k in kinds]),
-    "functions": nodes("parameters", "has_docstring", kinds=COUNTED_KINDS["ast_functions"]),
-    "depth": TREE_DEPTH,
-}
-
-
-def _mean_over_functions(value: str) -> str:
-    return ratio(sum_of("syntax.functions", "f", value), "array_size(syntax.functions)")
-
-
-_FEATURES = {
-    **{
-        name: count_where("syntax.constructs", f"n -> n.kind IN ({strings(kinds)})")
-        for name, kinds in COUNTED_KINDS.items()
-    },
-    "ast_max_depth": "bigint(syntax.depth)",
-    "ast_avg_args": _mean_over_functions("f.parameters"),
-    "ast_docstring_ratio": _mean_over_functions("int(f.has_docstring)"),
-    "ast_parse_error": "bigint(NOT parse_ok)",
-}
+PARTS = {"kind_counts": KIND_COUNTS, "signatures": SIGNATURES, "depth": DEPTH}
+
+
+def _count(*kinds: str) -> Column:
+    counts, zero = F.col("syntax.kind_counts"), F.lit(0)
+    return sum((F.coalesce(counts[kind], zero) for kind in kinds), zero)
+
+
+def _mean_over_functions(field: str) -> Column:
+    values = F.col("syntax.signatures")[field].cast("array<int>")
+    return ratio(total(values), F.array_size(values))
+
+
+@cache
+def _features() -> dict[str, Column]:
+    return {
+        "ast_functions": _count("FunctionDef"),
+        "ast_classes": _count("ClassDef"),
+        "ast_imports": _count("Import", "ImportFrom"),
+        "ast_max_depth": F.coalesce("syntax.depth", F.lit(0)),
+        "ast_avg_args": _mean_over_functions("parameters"),
+        "ast_lambdas": _count("Lambda"),
+        "ast_comprehensions": _count("ListComp", "SetComp", "DictComp", "GeneratorExp"),
+        "ast_try_blocks": _count("Try"),
+        "ast_returns": _count("Return"),
+        "ast_global_vars": _count("Assign", "AnnAssign", "AugAssign"),
+        "ast_docstring_ratio": _mean_over_functions("has_docstring"),
+        "ast_assert_count": _count("Assert"),
+        "ast_parse_error": (~F.col("parse_ok")).cast("bigint"),
+    }
 
 
 def add_structure(parsed: DataFrame) -> DataFrame:
-    """Add the features to rows parsed with ``PARTS``. A failure is a flag and twelve zeros."""
-    features = (f"coalesce({_FEATURES[name]}, 0) AS {name}" for name in STRUCTURE_COLUMNS)
-    return parsed.selectExpr("*", *features)
+    """Add the features to rows parsed with ``PARTS``. A failure is a flag and twelve zeros.
+
+    Counts cover every depth. Saved models rely on two quirks: ``ast_functions`` leaves out async
+    functions, and ``ast_global_vars`` counts assignments in every scope.
+    """
+    return parsed.withColumns(_features())
 
 
 def structure_features(files: DataFrame) -> DataFrame:

@@ -1,21 +1,28 @@
 """Code sent in for review: uploads, pasted text and named samples."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from codeassay.functions.text import decode_replacing, has_content
 from codeassay.operators.partitioning import broadcast_if_small
-from codeassay.operators.review import review
+from codeassay.operators.review import VERDICT_COLUMNS, review
 
 DEFAULT_DISPLAY_NAME = "Pasted code"
 
 ASSESSMENT_COLUMNS = (
-    *("verdict", "confidence", "quality_score", "parse_error", "reasons"),
-    *("mi_score", "avg_cc", "lint_errors", "lint_warnings"),
-    *("ast_max_depth", "ast_functions", "ast_classes"),
+    *VERDICT_COLUMNS,
+    "reasons",
+    "mi_score",
+    "avg_cc",
+    "lint_errors",
+    "lint_warnings",
+    "ast_max_depth",
+    "ast_functions",
+    "ast_classes",
 )
 
+_MAX_BROADCAST_SAMPLES = 1_000
+
 
 def resolve(submissions: DataFrame, samples: DataFrame) -> DataFrame:
     """One row per submission, with its ``code`` and a ``status`` of ok, blank or missing.
@@ -23,34 +30,39 @@ def resolve(submissions: DataFrame, samples: DataFrame) -> DataFrame:
     Only the field of the submission's own input mode counts. Redeliveries count once, and code is
     null unless the status is ok.
     """
-    sample_code = broadcast_if_small(samples.selectExpr("sample_name", "code AS sample_code"))
-    texts = (
+    mode, file_name, text = F.col("input_mode"), F.col("file_name"), F.col("text")
+    sample_code = samples.select("sample_name", F.col("code").alias("sample_code"))
+    sent = (
+        F.when(mode == "upload", decode_replacing(F.col("upload_bytes")))
+        .when(mode == "paste", F.col("pasted_text"))
+        .when(mode == "sample", F.col("sample_code"))
+    )
+    name = F.when((mode == "upload") & (file_name != ""), file_name).otherwise(DEFAULT_DISPLAY_NAME)
+    status = F.when(text.isNull(), "missing").when(has_content(text), "ok").otherwise("blank")
+    return (
         submissions.dropDuplicates(["submission_id"])
-        .join(sample_code, "sample_name", "left")
-        .selectExpr(
-            *("submission_id", "submitted_at", "input_mode"),
-            f"""IF(input_mode = 'upload' AND file_name != '', file_name, '{DEFAULT_DISPLAY_NAME}')
-            AS display_name""",
-            f"""CASE input_mode
-                WHEN 'upload' THEN {decode_replacing("upload_bytes")}
-                WHEN 'paste' THEN pasted_text
-                WHEN 'sample' THEN sample_code END AS text""",
+        .join(broadcast_if_small(sample_code, _MAX_BROADCAST_SAMPLES), "sample_name", "left")
+        .withColumn("text", sent)
+        .select(
+            "submission_id",
+            "submitted_at",
+            "input_mode",
+            name.alias("display_name"),
+            status.alias("status"),
+            F.when(has_content(text), text).alias("code"),
         )
     )
-    return texts.selectExpr(
-        "* EXCEPT (text)",
-        f"IF(text IS NULL, 'missing', IF({has_content('text')}, 'ok', 'blank')) AS status",
-        f"IF({has_content('text')}, text, NULL) AS code",
-    )
 
 
-def assess(resolved: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Review the accepted submissions. Refused ones are never analysed and get nulls."""
-    accepted = resolved.where("status = 'ok'").withColumnRenamed("submission_id", "file_id")
-    reviewed = review(accepted, keep).selectExpr(
-        "file_id AS submission_id", "explanation.reason AS reasons", "*"
-    )
-    refused = resolved.where("status != 'ok'").select("submission_id", *keep)
-    return reviewed.select("submission_id", *keep, *ASSESSMENT_COLUMNS).unionByName(
-        refused, allowMissingColumns=True
+def assess(resolved: DataFrame) -> DataFrame:
+    """Replace each resolved submission's code by the ``ASSESSMENT_COLUMNS`` of its review.
+
+    Refused submissions are never analysed, and get nulls.
+    """
+    refused = resolved.where(F.col("status") != "ok").drop("code")
+    return (
+        review(resolved)
+        .withColumn("reasons", F.col("explanation.reason"))
+        .select(*refused.columns, *ASSESSMENT_COLUMNS)
+        .unionByName(refused, allowMissingColumns=True)
     )

@@ -2,7 +2,7 @@
 
 ``parse`` attaches the requested pieces of syntax to each file's own row, as arrays. Syntax is many
 times the size of its source, so the per-file measures fold these arrays where they are made, and
-only the folded figures travel.
+only the folded figures ever reach a shuffle.
 """
 
 import tokenize
@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from codeassay.functions import python_syntax
-from codeassay.functions.python_syntax import TOKENS, ParsedFile, Part, nodes, storable
 from codeassay.operators.partitioning import spread
+from codeassay.parsing.nodes import NODES
+from codeassay.parsing.parts import ParsedFile, Part, storable
+from codeassay.parsing.tokens import TOKENS
 from codeassay.session import ship_with_tasks
 
-ship_with_tasks(python_syntax.__name__)
 ship_with_tasks(__name__)
 
 _CHUNK_BYTES = 256 * 1024
@@ -49,12 +49,18 @@ def _describe(text: bytes, parts: Mapping[str, Part]) -> tuple:
         return getattr(error, "lineno", None), storable(message), *[None] * len(parts)
 
 
+def having_code(files: DataFrame) -> DataFrame:
+    """The rows whose ``code`` isn't null."""
+    return files.where(F.col("code").isNotNull())
+
+
 def parse(files: DataFrame, **parts: Part) -> DataFrame:
     """Drop rows without ``code``, and add ``parse_ok`` and the struct ``syntax`` to the others.
 
     ``syntax`` holds ``error_line``, ``error_message`` and one field per requested part, which is
-    null if the file doesn't parse. The grammar is that of the executors' Python. Nothing is
-    grouped by content, so a heavily copied text can't overload a task.
+    null if the file doesn't parse. Catalyst can't prune inside a Python function, so ask only for
+    the parts that are needed. The grammar is that of the executors' Python. Nothing is grouped by
+    content, so a heavily copied text can't overload a task.
     """
     fields = [("error_line", pa.int64()), ("error_message", pa.string())]
     row_type = pa.struct(fields + [(name, part.type) for name, part in parts.items()])
@@ -68,41 +74,23 @@ def parse(files: DataFrame, **parts: Part) -> DataFrame:
                     yield pa.array([distinct[text] for text in chunk], row_type)
 
     # Marked non-deterministic only so that Catalyst never copies the call into a later filter.
-    syntax = read_syntax.asNondeterministic()(F.expr("binary(code)"))
-    parsed = spread(files.where("code IS NOT NULL")).withColumn("syntax", syntax)
-    return parsed.withColumn("parse_ok", F.expr("syntax.error_message IS NULL"))
+    syntax = read_syntax.asNondeterministic()(F.col("code").cast("binary"))
+    parsed = spread(having_code(files)).withColumn("syntax", syntax)
+    return parsed.withColumn("parse_ok", F.col("syntax.error_message").isNull())
 
 
 def parse_status(files: DataFrame) -> DataFrame:
     """Add ``parse_ok``, and ``error_line`` and ``error_message`` where the code doesn't parse."""
-    return parse(files).selectExpr("* EXCEPT (syntax)", "syntax.error_line", "syntax.error_message")
+    return parse(files).select("*", "syntax.*").drop("syntax")
 
 
 def syntax_nodes(files: DataFrame) -> DataFrame:
     """One row per syntax tree node, numbered in pre-order and linked to its parent."""
-    every_node = nodes("parent_no", "slot", "kind", "depth", "line", "name")
-    rows = parse(files, nodes=every_node).selectExpr("file_id", "posexplode(syntax.nodes)")
-    return rows.selectExpr(
-        "file_id",
-        "bigint(pos) AS node_no",
-        "bigint(col.parent_no) AS parent_no",
-        "substring_index(col.slot, '.', -1) AS parent_field",
-        "col.kind",
-        "bigint(col.depth) AS depth",
-        "bigint(col.line) AS line",
-        "col.name",
-    )
+    rows = parse(files, nodes=NODES).select("file_id", F.posexplode("syntax.nodes"))
+    return rows.select("file_id", F.col("pos").cast("bigint").alias("node_no"), "col.*")
 
 
 def source_tokens(files: DataFrame) -> DataFrame:
     """One row per lexical token, comments included, with its place and its logical line."""
-    rows = parse(files, tokens=TOKENS).selectExpr("file_id", "posexplode(syntax.tokens)")
-    return rows.selectExpr(
-        "file_id",
-        "pos + 1L AS token_no",
-        "bigint(col.statement_no) AS statement_no",
-        "col.token_type",
-        "col.token_text",
-        "bigint(col.start_line) AS start_line",
-        "bigint(col.end_line) AS end_line",
-    )
+    rows = parse(files, tokens=TOKENS).select("file_id", F.posexplode("syntax.tokens"))
+    return rows.select("file_id", (F.col("pos") + 1).cast("bigint").alias("token_no"), "col.*")

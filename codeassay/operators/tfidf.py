@@ -6,18 +6,21 @@ hundred terms, so weighing a file needs nothing but the file.
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import let, sum_of
+from codeassay.functions.arrays import let, total
 from codeassay.functions.literals import doubles, strings
 from codeassay.functions.numbers import ratio
 from codeassay.functions.terms import normalized, terms
-from codeassay.operators.partitioning import small_table, spread, top_per_group
+from codeassay.operators.partitioning import spread, top_per_group
+from codeassay.operators.syntax import having_code
 from codeassay.settings import VocabularySettings
+from codeassay.sources.tables import small_table
 
 # A frequent-items sketch of this size misses a count by less than 1/35,000 of all occurrences.
 _SKETCH_ITEMS = 98_000
@@ -32,24 +35,24 @@ class Vocabulary:
     idf: tuple[float, ...] = ()
 
     @classmethod
-    def of(cls, table: DataFrame) -> "Vocabulary":
+    def of(cls, table: DataFrame) -> Self:
         """Fetch a table made by ``vocabulary_table``, which has at most ``max_terms`` rows."""
         rows = sorted(table.select("term_index", "term", "idf").collect())
         return cls(tuple(row.term for row in rows), tuple(row.idf for row in rows))
 
-    def term_array(self) -> str:
-        """The terms as a SQL array literal."""
-        return f"CAST(array({strings(self.terms)}) AS array<string>)"
+    def term_at(self, index: Column) -> Column:
+        """The term with a given index."""
+        return strings(self.terms)[index]
 
 
 def _texts(files: DataFrame, *columns: str) -> DataFrame:
-    return spread(files.where("code IS NOT NULL").select(*columns, "code"))
+    return spread(having_code(files).select(*columns, "code"))
 
 
 def normalize(files: DataFrame) -> DataFrame:
     """Each file's code as lower-case words, without its strings and comments."""
-    texts = _texts(files, "file_id")
-    return texts.selectExpr("file_id", f"{normalized('code')} AS normalized_text")
+    text = normalized(F.col("code"))
+    return _texts(files, "file_id").select("file_id", text.alias("normalized_text"))
 
 
 def term_counts(files: DataFrame) -> DataFrame:
@@ -58,17 +61,18 @@ def term_counts(files: DataFrame) -> DataFrame:
     Each file emits its terms twice, once as they are and once without repeats, so a single
     aggregate by term yields both counts and (file, term) pairs are never shuffled.
     """
-    both_lists = let("found", terms("code"), "array(found, array_distinct(found))")
+    both_lists = let(terms(F.col("code")), lambda found: F.array(found, F.array_distinct(found)))
+    words = F.col("term").contains(" ").cast("bigint") + 1
     return (
         _texts(files)
-        .selectExpr(f"posexplode({both_lists}) AS (once_per_file, terms)")
-        .selectExpr("once_per_file", "explode(terms) AS term")
+        .select(F.posexplode(both_lists).alias("once_per_file", "terms"))
+        .select("once_per_file", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(
-            F.expr("sum(1 - once_per_file) AS total_count"),
-            F.expr("sum(once_per_file) AS file_count"),
+            F.sum(1 - F.col("once_per_file")).alias("total_count"),
+            F.sum("once_per_file").alias("file_count"),
         )
-        .selectExpr("term", "IF(contains(term, ' '), 2L, 1L) AS words", "* EXCEPT (term)")
+        .select("term", words.alias("words"), "total_count", "file_count")
     )
 
 
@@ -82,81 +86,87 @@ def vocabulary_table(
     Pass ``file_count``, the number of rows with code, if it is known; that saves a scan.
     """
     if file_count is None:
-        file_count = files.where("code IS NOT NULL").count()
+        file_count = having_code(files).count()
     max_files = math.floor(settings.max_file_share * file_count)
-    chosen = (
+    index = F.row_number().over(Window.orderBy("term")).cast("bigint") - 1
+    idf = F.ln((1 + file_count) / (1 + F.col("file_count"))) + 1
+    return (
         term_counts(files)
-        .where(f"file_count BETWEEN {settings.min_files} AND {max_files}")
+        .where(F.col("file_count").between(settings.min_files, max_files))
         .orderBy(F.desc("total_count"), "term")
         .limit(settings.max_terms)
-    )
-    return chosen.selectExpr(
-        "term",
-        "row_number() OVER (ORDER BY term) - 1L AS term_index",
-        "total_count",
-        "file_count",
-        f"ln({1 + file_count} / (1 + file_count)) + 1 AS idf",
+        .select("term", index.alias("term_index"), "total_count", "file_count", idf.alias("idf"))
     )
 
 
-def with_tfidf(
-    files: DataFrame, vocabulary: Vocabulary, output: str = "tfidf", counts: str | None = None
-) -> DataFrame:
+def _with_tf(files: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the array ``tf``: how often each vocabulary term occurs in the code."""
+    if not vocabulary.terms:
+        return files.withColumn("tf", doubles([]))
+    counter = CountVectorizerModel.from_vocabulary(list(vocabulary.terms), "found_terms", "tf")
+    counted = counter.transform(files.withColumn("found_terms", terms(F.col("code"))))
+    return counted.select(*files.columns, vector_to_array("tf").alias("tf"))
+
+
+def _unit_length(vector: Column) -> Column:
+    length = F.sqrt(total(F.transform(vector, lambda x: x * x), "double"))
+    return let(length, lambda divisor: F.transform(vector, lambda x: ratio(x, divisor)))
+
+
+def _weights(vocabulary: Vocabulary) -> Column:
+    def weight(tf: Column, idf: Column) -> Column:
+        return F.when(tf > 0, (1 + F.ln(tf)) * idf).otherwise(0.0)
+
+    return let(F.zip_with("tf", doubles(vocabulary.idf), weight), _unit_length)
+
+
+def with_tfidf(files: DataFrame, vocabulary: Vocabulary, output: str = "tfidf") -> DataFrame:
     """Add an array of unit length with one weight, (1 + ln tf) * idf, per vocabulary term.
 
-    A file without any of the terms gets zeros. If ``counts`` names a column, it receives the tf.
+    A file without any of the terms gets zeros.
     """
-    if vocabulary.terms:
-        counter = CountVectorizerModel.from_vocabulary(list(vocabulary.terms), "found_terms", "tf")
-        counted = counter.transform(files.selectExpr("*", f"{terms('code')} AS found_terms"))
-        counted = counted.select(*files.columns, vector_to_array("tf").alias("tf"))
-    else:
-        counted = files.selectExpr("*", f"{doubles([])} AS tf")
-    raw = f"zip_with(tf, {doubles(vocabulary.idf)}, (n, idf) -> IF(n > 0, (1 + ln(n)) * idf, 0D))"
-    length = f"sqrt({sum_of('raw', 'w', 'w * w', '0D')})"
-    weights = let("raw", raw, let("length", length, f"transform(raw, w -> {ratio('w', 'length')})"))
-    weighed = counted.selectExpr("*", f"{weights} AS {output}")
-    return weighed.withColumnRenamed("tf", counts) if counts else weighed.drop("tf")
+    return _with_tf(files, vocabulary).withColumn(output, _weights(vocabulary)).drop("tf")
 
 
 def weight_vectors(files: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each file's TF-IDF vector, and how many vocabulary terms the file holds."""
-    return with_tfidf(_texts(files, "file_id"), vocabulary, "weights").selectExpr(
-        "file_id", "bigint(array_size(array_remove(weights, 0D))) AS known_terms", "weights"
-    )
+    known_terms = F.array_size(F.array_remove("weights", 0.0)).cast("bigint")
+    vectors = with_tfidf(_texts(files, "file_id"), vocabulary, "weights")
+    return vectors.select("file_id", known_terms.alias("known_terms"), "weights")
 
 
 def weight_rows(files: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The non-zero entries of each file's TF-IDF vector, one row each."""
-    vectors = with_tfidf(_texts(files, "file_id"), vocabulary, "weight", counts="occurrences")
+    entries = F.arrays_zip("tf", _weights(vocabulary).alias("weight"))
     return (
-        vectors.selectExpr("file_id", "posexplode(arrays_zip(occurrences, weight))")
-        .where("col.occurrences > 0")
-        .selectExpr(
+        _with_tf(_texts(files, "file_id"), vocabulary)
+        .select("file_id", F.posexplode(entries).alias("term_index", "entry"))
+        .where(F.col("entry.tf") > 0)
+        .select(
             "file_id",
-            f"{vocabulary.term_array()}[pos] AS term",
-            "bigint(pos) AS term_index",
-            "bigint(col.occurrences) AS tf",
-            "col.weight",
+            vocabulary.term_at(F.col("term_index")).alias("term"),
+            F.col("term_index").cast("bigint"),
+            F.col("entry.tf").cast("bigint").alias("tf"),
+            "entry.weight",
         )
     )
 
 
 def top_terms_per_label(labeled: DataFrame, vocabulary: Vocabulary, k: int = 8) -> DataFrame:
-    """The terms with the highest mean weight in each class; a file that lacks a term counts as 0."""
+    """The terms with the highest mean weight in each class; a file without the term counts as 0."""
     # A plain explode makes Catalyst add a filter on the array, which would weigh every file twice.
     means = (
         with_tfidf(_texts(labeled, "quality_label"), vocabulary)
-        .selectExpr("quality_label", "posexplode_outer(tfidf) AS (term_index, weight)")
-        .where("term_index IS NOT NULL")
+        .select("quality_label", F.posexplode_outer("tfidf").alias("term_index", "weight"))
+        .where(F.col("term_index").isNotNull())
         .groupBy("quality_label", "term_index")
-        .agg(F.expr("avg(weight) AS mean_weight"))
+        .agg(F.avg("weight").alias("mean_weight"))
+        .withColumn("term", vocabulary.term_at(F.col("term_index")))
     )
     # Terms that always occur together must tie, whatever order their sums were merged in.
-    order = [F.desc(F.round("mean_weight", 12)), "term_index"]
-    return top_per_group(means, ["quality_label"], order, k, "term_rank").selectExpr(
-        "quality_label", "term_rank", f"{vocabulary.term_array()}[term_index] AS term", "mean_weight"
-    )
+    order = [F.desc(F.round("mean_weight", 12)), "term"]
+    ranked = top_per_group(means, ["quality_label"], order, k, "term_rank")
+    return ranked.select("quality_label", "term_rank", "term", "mean_weight")
 
 
 def estimate_top_terms(files: DataFrame, k: int = 200) -> DataFrame:
@@ -166,8 +176,9 @@ def estimate_top_terms(files: DataFrame, k: int = 200) -> DataFrame:
     only terms that rise above its error. If fewer than ``k`` do, all others are equally good, and
     the list is filled with some of them.
     """
-    occurrences = _texts(files).selectExpr(
-        f"spark_partition_id() % {_SKETCH_GROUPS} AS task_group", f"explode({terms('code')}) AS term"
+    occurrences = _texts(files).select(
+        (F.spark_partition_id() % _SKETCH_GROUPS).alias("task_group"),
+        F.explode(terms(F.col("code"))).alias("term"),
     )
     sketched = (
         occurrences.groupBy("task_group")

@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from codeassay.operators.dedupe import with_content_key
 from codeassay.operators.labeling import with_labels
 from codeassay.operators.partitioning import first_per_group, with_previous
-from codeassay.schemas import LABELED_COLUMNS
+from codeassay.schemas import LABELED_COLUMNS, PATH_KEY
 from codeassay.settings import Thresholds
 
-PATH_KEY = ["repo", "file_path"]
-
 # Oldest first; a fetch without a time is older than any other.
 FETCH_ORDER = ["fetched_at", "file_id"]
 
@@ -20,43 +18,44 @@ def newest_versions(fetches: DataFrame) -> DataFrame:
     return first_per_group(fetches, PATH_KEY, [F.desc_nulls_last(c) for c in FETCH_ORDER])
 
 
-def quality_changes(fetches: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Each fetch whose code differs from the path's fetch before, with both scores and labels.
+def _changed_versions(fetches: DataFrame) -> DataFrame:
+    """The fetches on either side of a change, with the ``change_ids`` of their one or two changes.
 
-    Changes are found on fingerprints, and only the versions that take part in one are measured.
+    A change is known by the id of its newer fetch.
     """
     history = with_content_key(fetches).select(*PATH_KEY, *FETCH_ORDER, "content_key")
-    changes = with_previous(history, PATH_KEY, FETCH_ORDER).where(
-        "previous.content_key != content_key"
-    )
-    versions = (
-        changes.selectExpr(
-            "file_id AS change_id", "explode(array(file_id, previous.file_id)) AS file_id"
-        )
+    both_sides = F.explode(F.array("file_id", "previous.file_id"))
+    return (
+        with_previous(history, PATH_KEY, FETCH_ORDER)
+        .where(F.col("previous.content_key") != F.col("content_key"))
+        .select(F.col("file_id").alias("change_id"), both_sides.alias("file_id"))
         .groupBy("file_id")
-        .agg(F.expr("collect_list(change_id) AS change_ids"))
+        .agg(F.collect_list("change_id").alias("change_ids"))
         .join(fetches.select("file_id", *PATH_KEY, "code"), "file_id")
     )
 
-    def side(is_new: bool, column: str) -> str:
-        return f"max(IF((file_id = change_id) = {is_new}, {column}, NULL))"
 
+def quality_changes(fetches: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Each fetch whose code differs from the path's fetch before, with both scores and labels.
+
+    Changes are found on fingerprints, and only the versions that take part in one are measured.
+    """
+    version = F.struct("file_id", "mi_score", "quality_label")
+    is_new = F.col("file_id") == F.col("change_id")
+    old, new = (F.max(F.when(side, version)) for side in (~is_new, is_new))
     return (
-        with_labels(versions, thresholds)
-        .selectExpr(
-            *("file_id", *PATH_KEY, "mi_score", "quality_label"),
-            "explode(change_ids) AS change_id",
-        )
+        with_labels(_changed_versions(fetches), thresholds)
+        .withColumn("change_id", F.explode("change_ids"))
         .groupBy("change_id", *PATH_KEY)
-        .agg(
-            F.expr(f"{side(False, 'file_id')} AS previous_file_id"),
-            F.expr(f"{side(False, 'mi_score')} AS old_mi"),
-            F.expr(f"{side(True, 'mi_score')} AS new_mi"),
-            F.expr(f"{side(False, 'quality_label')} AS old_label"),
-            F.expr(f"{side(True, 'quality_label')} AS new_label"),
-        )
-        .selectExpr(
-            "change_id AS file_id", "previous_file_id", "* EXCEPT (change_id, previous_file_id)"
+        .agg(old.alias("old"), new.alias("new"))
+        .select(
+            F.col("change_id").alias("file_id"),
+            F.col("old.file_id").alias("previous_file_id"),
+            *PATH_KEY,
+            F.col("old.mi_score").alias("old_mi"),
+            F.col("new.mi_score").alias("new_mi"),
+            F.col("old.quality_label").alias("old_label"),
+            F.col("new.quality_label").alias("new_label"),
         )
     )
 
@@ -69,18 +68,13 @@ def merge_crawl(
     ``outcome`` says whether the row was inserted, updated because its code changed, or kept.
     Nothing is deleted, and merging the same fetches again keeps every row.
     """
-    row = f"struct({', '.join(['file_id', *LABELED_COLUMNS])})"
+    row, old, new = F.struct("file_id", *LABELED_COLUMNS), F.col("old"), F.col("new")
     crawled = newest_versions(with_labels(fetches, thresholds).where("parse_ok"))
+    is_kept = new.isNull() | (new["code"] == old["code"])
+    outcome = F.when(is_kept, "kept").when(old.isNull(), "inserted").otherwise("updated")
     return (
-        stored.selectExpr(*PATH_KEY, f"{row} AS old")
-        .join(crawled.selectExpr(*PATH_KEY, f"{row} AS new"), PATH_KEY, "full")
-        .selectExpr(
-            "old",
-            "new",
-            """CASE WHEN old IS NULL THEN 'inserted'
-                WHEN new IS NULL OR new.code = old.code THEN 'kept'
-                ELSE 'updated' END AS outcome""",
-        )
-        .selectExpr("IF(outcome = 'kept', old, new) AS merged", "outcome")
+        stored.select(*PATH_KEY, row.alias("old"))
+        .join(crawled.select(*PATH_KEY, row.alias("new")), PATH_KEY, "full")
+        .select(F.when(is_kept, old).otherwise(new).alias("merged"), outcome.alias("outcome"))
         .select("merged.*", "outcome")
     )

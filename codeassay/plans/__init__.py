@@ -1 +1 @@
-"""Whole jobs: they chain operators, write their results into an output folder and report on them."""
+"""Whole jobs: they chain operators, write into an output folder and report what they did."""

@@ -2,7 +2,7 @@
 
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeassay.operators.dedupe import count_copies, drop_copies
@@ -45,7 +45,7 @@ def curate(
             table_path(output_dir, LABELED_TABLE),
         )
         rejects = write_table(
-            measured.where("NOT parse_ok").select("file_id", *RAW_COLUMNS, "error_message"),
+            measured.where(~F.col("parse_ok")).select("file_id", *RAW_COLUMNS, "error_message"),
             table_path(output_dir, REJECTS_TABLE),
         )
         per_label = measured.groupBy("quality_label").agg(F.count("*"), F.sum("copies")).collect()
@@ -77,6 +77,14 @@ def store_collected(files: DataFrame, output_dir: str) -> DataFrame | None:
     return None
 
 
+def _numbered(collected: DataFrame, searches: DataFrame, limits: CollectionLimits) -> DataFrame:
+    """Add a ``file_id`` that follows the collection order, without sorting the files."""
+    turn = F.row_number().over(Window.orderBy("search_no")).cast("bigint") - 1
+    repo_place = F.col("turn") * limits.repos_per_search + F.col("repo_rank") - 1
+    in_turns = collected.join(searches.select("search_no", turn.alias("turn")), "search_no")
+    return in_turns.withColumn("file_id", repo_place * limits.files_per_repo + F.col("file_rank"))
+
+
 def collect_and_label(
     searches: DataFrame,
     listings: DataFrame,
@@ -88,26 +96,21 @@ def collect_and_label(
 ) -> DataFrame:
     """Collect the searches' files, save them with their copies, and curate them.
 
-    A file's ``file_id`` encodes its place in the collection order, so that of equal texts the one
-    collected first stays. Returns the stored labelled table, or an empty one.
+    Of equal texts the one collected first stays. Returns the stored labelled table, or an empty
+    one if nothing was collected.
     """
     raw = store_collected(collect_files(searches, listings, entries, limits), output_dir)
     if raw is None:
         return empty_table(entries.sparkSession, TABLES["labeled_files"])
     if csv:
         write_csv(raw.select(*RAW_COLUMNS), f"{output_dir}/raw_code.csv")
-    turns = searches.selectExpr("search_no", "row_number() OVER (ORDER BY search_no) - 1L AS turn")
-    repo_place = f"turn * {limits.repos_per_search} + repo_rank - 1"
-    numbered = raw.join(turns, "search_no").selectExpr(
-        f"({repo_place}) * {limits.files_per_repo} + file_rank AS file_id", *RAW_COLUMNS
-    )
-    return curate(numbered, output_dir, thresholds, csv).labeled
+    return curate(_numbered(raw, searches, limits), output_dir, thresholds, csv).labeled
 
 
 def store_distinct_texts(raw: DataFrame, output_dir: str) -> DataFrame:
     """Write one row per distinct text, without the code, and report how many rows that removes."""
     survivors = write_table(count_copies(raw), table_path(output_dir, "distinct_texts"))
-    before, after = survivors.selectExpr("coalesce(sum(copies), 0)", "count(*)").first()
+    before, after = survivors.select(F.zeroifnull(F.sum("copies")), F.count("*")).first()
     figures = {"before": before, "after": after, "removed": before - after}
     publish_report(raw.sparkSession, output_dir, "dedupe", figures)
     return survivors
@@ -118,16 +121,16 @@ def ingest_exports(exports: DataFrame, output_dir: str) -> DataFrame:
 
     Quarantined records keep their status and their original text. Returns all stored records.
     """
+    is_ok = F.col("status") == "ok"
     with cached(parse_exports(exports)) as records:
         accepted = write_table(
-            records.where("status = 'ok'").drop("status", "record"),
-            table_path(output_dir, "ingested_files"),
+            records.where(is_ok).drop("status", "record"), table_path(output_dir, "ingested_files")
         )
         quarantined = write_table(
-            records.where("status != 'ok'"), table_path(output_dir, "quarantined_records")
+            records.where(~is_ok), table_path(output_dir, "quarantined_records")
         )
-        per_status = dict(records.groupBy("status").count().collect())
+        per_status = dict(sorted(records.groupBy("status").count().collect()))
     kept = per_status.pop("ok", 0)
-    figures = {"kept": kept, "dropped": sum(per_status.values()), **dict(sorted(per_status.items()))}
+    figures = {"kept": kept, "dropped": sum(per_status.values()), **per_status}
     publish_report(exports.sparkSession, output_dir, "ingest", figures)
     return quarantined.drop("record").unionByName(accepted.withColumn("status", F.lit("ok")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeassay.operators.features import IS_TRAINABLE, trainable
+from codeassay.operators.features import is_trainable, trainable
 from codeassay.operators.reports import label_counts
 from codeassay.operators.tfidf import vocabulary_table
 from codeassay.schemas import NAMED_FEATURES
@@ -11,6 +11,19 @@ from codeassay.settings import VocabularySettings
 from codeassay.sources.artifacts import model_metadata
 
 
+def _dataset_figures(labeled: DataFrame, settings: VocabularySettings) -> dict[str, int]:
+    counted = labeled.select(
+        F.count("*").alias("total_files"),
+        *label_counts(),
+        F.count_if(is_trainable()).alias("trainable_files"),
+    )
+    figures = counted.first().asDict() | {"feature_count": 0}
+    if trainable_files := figures.pop("trainable_files"):
+        terms = vocabulary_table(trainable(labeled), settings, trainable_files).count()
+        figures["feature_count"] = len(NAMED_FEATURES) + terms
+    return figures
+
+
 def summarize(
     labeled: DataFrame, artifacts: DataFrame, settings: VocabularySettings = VocabularySettings()
 ) -> DataFrame:
@@ -18,30 +31,13 @@ def summarize(
 
     The best model has the highest F1, the earliest run winning a tie.
     """
-    counts = (
-        labeled.agg(
-            F.expr("count(*) AS total_files"),
-            *label_counts(),
-            F.expr(f"count_if({IS_TRAINABLE}) AS trainable_files"),
-        )
-        .first()
-        .asDict()
-    )
-    feature_count = 0
-    if trainable_files := counts.pop("trainable_files"):
-        terms = vocabulary_table(trainable(labeled), settings, trainable_files).count()
-        feature_count = len(NAMED_FEATURES) + terms
-
-    by_f1 = "IF(f1 IS NULL, NULL, struct(f1, ~run_id))"
-    return (
-        model_metadata(artifacts)
-        .where("status = 'ok'")
-        .selectExpr(
-            *(f"{count}L AS {name}" for name, count in counts.items()),
-            f"{feature_count}L AS feature_count",
-            f"max_by(model_name, {by_f1}) AS best_model_name",
-            "max(f1) AS best_f1",
-            "max_by(model_name, run_id) AS saved_model_name",
-            "coalesce(max_by(accuracy, run_id), 0) AS saved_accuracy",
-        )
+    figures = _dataset_figures(labeled, settings)
+    merit = F.when(F.isnotnull("f1"), F.struct("f1", F.bitwise_not("run_id")))
+    models = model_metadata(artifacts).where(F.col("status") == "ok")
+    return models.select(
+        *(F.lit(count).cast("bigint").alias(name) for name, count in figures.items()),
+        F.max_by("model_name", merit).alias("best_model_name"),
+        F.max("f1").alias("best_f1"),
+        F.max_by("model_name", "run_id").alias("saved_model_name"),
+        F.zeroifnull(F.max_by("accuracy", "run_id")).alias("saved_accuracy"),
     )

@@ -1,7 +1,8 @@
 """Train classifiers on a training set, compare them on its test rows, and save one."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,12 @@ from codeassay.models.base import Learner, Model, examples, fit
 from codeassay.models.neural import Network, NetworkSettings, learning_curves
 from codeassay.models.store import save_model
 from codeassay.models.trees import COMPACT_FOREST, BoostingSettings, ForestSettings
-from codeassay.operators import features
 from codeassay.operators.evaluation import class_report, confusion_matrix, leaderboard, tally
-from codeassay.operators.partitioning import small_table
-from codeassay.operators.tfidf import Vocabulary, vocabulary_table
 from codeassay.plans.reporting import publish_report
-from codeassay.plans.training_set import FeatureSettings, TrainingSet, fit_split, train_vocabulary
-from codeassay.sources.storage import materialize, write_table
-from codeassay.sources.tables import table_path
+from codeassay.plans.training_set import TrainingSet, side_of_split
+from codeassay.session import side_by_side
+from codeassay.sources.storage import write_table
+from codeassay.sources.tables import small_table, table_path
 
 DEFAULT_LEARNERS: Mapping[str, Learner] = {
     "forest": ForestSettings(),
@@ -25,18 +24,26 @@ DEFAULT_LEARNERS: Mapping[str, Learner] = {
     "neural": NetworkSettings(),
 }
 
-# The metrics that the label is computed from.
-LABEL_INPUTS = ("mi_score", "avg_cc")
+_BY_MODEL = ["model_name"]
 
 _COMPARISON = """model_name string, n_train bigint, n_test bigint, n_features bigint,
     n_classes bigint, accuracy double, weighted_f1 double, is_best boolean, is_saved boolean"""
 
 
+class Scores(NamedTuple):
+    """How a model did on the test rows. Without test rows there are no scores."""
+
+    accuracy: float | None = None
+    weighted_f1: float | None = None
+    is_best: bool = False
+
+
 def train_models(data: TrainingSet, learners: Mapping[str, Learner]) -> dict[str, Model]:
-    """Fit each learner on the train rows, which are laid out and cached once for all of them."""
-    train = data.rows.where("split = 'train'")
+    """Fit the learners side by side on the train rows, which are cached once for all of them."""
+    train = side_of_split(data.rows, "train")
     with examples(train, len(data.state.labels), len(data.state.scaler.names)) as prepared:
-        return {name: fit(learner, prepared) for name, learner in learners.items()}
+        models = side_by_side(train.sparkSession, partial(fit, train=prepared), learners.values())
+    return dict(zip(learners, models))
 
 
 def top_importances(
@@ -52,23 +59,30 @@ def top_importances(
     return small_table(spark, rows, schema)
 
 
-def _test_scores(cells: DataFrame, output_dir: str) -> dict[str, dict]:
-    """Report each model's accuracy and weighted F1, from a tally by ``model_name``."""
-    board = leaderboard(cells, "model_name").select("model_name", "accuracy", "weighted_f1", "is_best")
-    scores = {row.model_name: row.asDict() for row in board.collect()}
-    publish_report(cells.sparkSession, output_dir, "scores", dict(sorted(scores.items())))
+def report_scores(tested: DataFrame, output_dir: str) -> dict[str, Scores]:
+    """Score (model_name, quality_label, predicted_label) rows by model, and report the result."""
+    cells = tally(tested, "quality_label", "predicted_label", _BY_MODEL)
+    board = leaderboard(cells, "model_name").select("model_name", *Scores._fields)
+    scores = {name: Scores(*figures) for name, *figures in sorted(board.collect())}
+    report = {name: figures._asdict() for name, figures in scores.items()}
+    publish_report(tested.sparkSession, output_dir, "scores", report)
     return scores
 
 
-def _save(
-    data: TrainingSet, output_dir: str, name: str, model: Model, scores: Mapping[str, dict]
-) -> None:
+def _test_predictions(data: TrainingSet, models: Mapping[str, Model]) -> DataFrame:
+    test = side_of_split(data.rows, "test")
+    per_model = (
+        model.predict(test, data.state.labels).withColumn("model_name", F.lit(name))
+        for name, model in models.items()
+    )
+    return reduce(DataFrame.unionByName, per_model).drop("features")
+
+
+def _save(data: TrainingSet, output_dir: str, name: str, model: Model, scores: Scores) -> None:
     """Save a model beside its feature state, so that the folder alone can classify new files."""
-    spark, score = data.rows.sparkSession, scores.get(name, {})
+    spark, labels = data.rows.sparkSession, data.state.labels
     data.state.save(spark, output_dir)
-    save_model(
-        spark, output_dir, model, name, data.state.labels, score.get("accuracy"), score.get("weighted_f1")
-    )
+    save_model(spark, output_dir, model, name, labels, scores.accuracy, scores.weighted_f1)
 
 
 def train_and_predict(
@@ -82,23 +96,43 @@ def train_and_predict(
         ),
         table_path(output_dir, "predictions"),
     )
-    tested = predictions.where("split = 'test'").withColumn("model_name", F.lit(name))
-    scores = _test_scores(tally(tested, "quality_label", "predicted_label", ["model_name"]), output_dir)
+    tested = side_of_split(predictions, "test").withColumn("model_name", F.lit(name))
+    scores = report_scores(tested, output_dir).get(name, Scores())
     if save:
         _save(data, output_dir, name, model, scores)
     return predictions
 
 
 def train_and_save(
-    data: TrainingSet, output_dir: str, name: str = "compact_forest", learner: Learner = COMPACT_FOREST
-) -> dict:
+    data: TrainingSet,
+    output_dir: str,
+    name: str = "compact_forest",
+    learner: Learner = COMPACT_FOREST,
+) -> Scores:
     """Train one model for serving, and save it with its test scores, which are returned."""
-    model = train_models(data, {name: learner})[name]
-    tested = model.predict(data.rows.where("split = 'test'"), data.state.labels)
-    named = tested.withColumn("model_name", F.lit(name))
-    scores = _test_scores(tally(named, "quality_label", "predicted_label", ["model_name"]), output_dir)
-    _save(data, output_dir, name, model, scores)
-    return scores.get(name, {})
+    models = train_models(data, {name: learner})
+    scores = report_scores(_test_predictions(data, models), output_dir).get(name, Scores())
+    _save(data, output_dir, name, models[name], scores)
+    return scores
+
+
+def _evidence(
+    data: TrainingSet, models: Mapping[str, Model], tested: DataFrame
+) -> dict[str, DataFrame]:
+    """The tables behind a comparison, by name."""
+    spark = tested.sparkSession
+    cells = tally(tested, "quality_label", "predicted_label", _BY_MODEL)
+    curves = {
+        f"{name}_learning_curves": learning_curves(spark, model)
+        for name, model in models.items()
+        if isinstance(model, Network)
+    }
+    return {
+        "confusion_matrices": confusion_matrix(cells, data.state.labels, _BY_MODEL),
+        "class_reports": class_report(cells, _BY_MODEL),
+        "feature_importances": top_importances(spark, models, data.state.scaler.names),
+        **curves,
+    }
 
 
 def train_and_compare(
@@ -114,80 +148,18 @@ def train_and_compare(
     """
     if save is not None and save not in learners:
         raise ValueError(f"there is no model named {save!r} to save")
-    spark, labels, names = data.rows.sparkSession, data.state.labels, data.state.scaler.names
-
-    def store(rows: DataFrame, table: str) -> DataFrame:
-        return write_table(rows, table_path(output_dir, table))
-
     models = train_models(data, learners)
-    test = data.rows.where("split = 'test'")
-    each = [
-        model.predict(test, labels).drop("features").withColumn("model_name", F.lit(name))
-        for name, model in models.items()
-    ]
-    predictions = store(reduce(DataFrame.unionByName, each), "test_predictions")
-    cells = tally(predictions, "quality_label", "predicted_label", ["model_name"])
-    cells = store(confusion_matrix(cells, labels, ["model_name"]), "confusion_matrices")
-    store(class_report(cells.where("files > 0"), ["model_name"]), "class_reports")
-    store(top_importances(spark, models, names), "feature_importances")
-    for name, model in models.items():
-        if isinstance(model, Network):
-            store(learning_curves(spark, model), f"{name}_learning_curves")
-
-    scores = _test_scores(cells, output_dir)
-    best = [name for name in models if scores.get(name, {}).get("is_best")]
-    saved = save or (best or list(models))[0]
-    _save(data, output_dir, saved, models[saved], scores)
-
-    sizes = dict(data.rows.groupBy("split").count().collect())
-    shape = (sizes.get("train", 0), sizes.get("test", 0), len(names), len(labels))
-    rows = [
-        (name, *shape, score.get("accuracy"), score.get("weighted_f1"), name in best, name == saved)
-        for name in models
-        for score in [scores.get(name, {})]
-    ]
-    return store(small_table(spark, rows, _COMPARISON), "model_comparison")
-
-
-def measure_leakage(
-    labeled: DataFrame,
-    output_dir: str,
-    learner: Learner = COMPACT_FOREST,
-    settings: FeatureSettings = FeatureSettings(),
-) -> DataFrame:
-    """Train one kind of model twice on the same rows: with all features, and blind to the leaks.
-
-    The blind model sees neither of the metrics that define the label, and its vocabulary comes
-    from train rows only. Code is parsed once for both. Features aren't scaled, so use a tree model.
-    """
-    split, _ = fit_split(labeled, settings.split)
-    everything = vocabulary_table(
-        features.trainable(labeled), settings.vocabulary, sum(split.sizes.values())
+    tested = write_table(
+        _test_predictions(data, models), table_path(output_dir, "test_predictions")
     )
-    vocabularies = {
-        "full": Vocabulary.of(everything),
-        "blind": train_vocabulary(labeled, split, settings.vocabulary),
-    }
-    table = materialize(split.apply(features.training_features(labeled, vocabularies)), "features")
-    named = features.named_features_of(table)
-    visible = {"full": named, "blind": [name for name in named if name not in LABEL_INPUTS]}
-
-    rows = table
-    for name, vocabulary in vocabularies.items():
-        vector = F.expr(features.feature_vector(visible[name], weights=name))
-        train = table.where("split = 'train'").withColumn("features", vector)
-        with examples(train, len(split.labels), len(visible[name]) + len(vocabulary.terms)) as prepared:
-            model = fit(learner, prepared)
-        rows = model.predict(rows.withColumn("features", vector), split.labels).drop("probabilities")
-        rows = rows.withColumnRenamed("predicted_label", f"predicted_{name}")
+    for table, rows in _evidence(data, models, tested).items():
+        write_table(rows, table_path(output_dir, table))
 
-    predictions = write_table(
-        rows.select("file_id", "quality_label", "split", "predicted_full", "predicted_blind"),
-        table_path(output_dir, "predictions"),
-    )
-    tested = predictions.where("split = 'test'").selectExpr(
-        "quality_label",
-        "stack(2, 'full', predicted_full, 'blind', predicted_blind) AS (model_name, predicted)",
-    )
-    _test_scores(tally(tested, "quality_label", "predicted", ["model_name"]), output_dir)
-    return predictions
+    scores = dict.fromkeys(models, Scores()) | report_scores(tested, output_dir)
+    saved = save or max(scores, key=lambda name: scores[name].is_best)
+    _save(data, output_dir, saved, models[saved], scores[saved])
+
+    shape = (*data.split_sizes(), len(data.state.scaler.names), len(data.state.labels))
+    summary = [(name, *shape, *scores[name], name == saved) for name in models]
+    comparison = small_table(tested.sparkSession, summary, _COMPARISON)
+    return write_table(comparison, table_path(output_dir, "model_comparison"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codeassay.models.base import Learner
 from codeassay.models.trees import COMPACT_FOREST
-from codeassay.operators.partitioning import small_table
 from codeassay.plans.curation import LABELED_TABLE, curate
 from codeassay.plans.modelling import train_and_save
 from codeassay.plans.reporting import log
@@ -16,7 +15,7 @@ from codeassay.plans.training_set import FeatureSettings, TrainingSet, build_tra
 from codeassay.schemas import ddl
 from codeassay.settings import Thresholds
 from codeassay.sources.storage import read_json, write_json
-from codeassay.sources.tables import read_table
+from codeassay.sources.tables import read_table, small_table
 
 PHASES = ("curate", "features", "model")
 
@@ -67,8 +66,8 @@ class CorpusToModel:
         if basis is None:
             raise RuntimeError(f"phase {phase} can't run before the phases ahead of it")
         write_json(self.spark, self._marker_path(phase), {"started": True})
-        figures = {"curate": self._curate, "features": self._features, "model": self._model}[phase]()
-        marker = {"basis": basis, "attempt": uuid.uuid4().hex, "figures": figures}
+        work = {"curate": self._curate, "features": self._features, "model": self._model}[phase]
+        marker = {"basis": basis, "attempt": uuid.uuid4().hex, "figures": work()}
         write_json(self.spark, self._marker_path(phase), marker)
 
     def _marker_path(self, phase: str) -> str:
@@ -98,19 +97,15 @@ class CorpusToModel:
     def _features(self) -> dict[str, Any]:
         labeled = read_table(self.spark, self.output_dir, LABELED_TABLE)
         data = build_training_set(labeled, self.output_dir, self.features)
-        sizes = dict(data.rows.groupBy("split").count().collect())
+        n_train, n_test = data.split_sizes()
         return {
             "n_features": len(data.state.scaler.names),
             "n_classes": len(data.state.labels),
-            "n_train": sizes.get("train", 0),
-            "n_test": sizes.get("test", 0),
+            "n_train": n_train,
+            "n_test": n_test,
         }
 
     def _model(self) -> dict[str, Any]:
         data = TrainingSet.load(self.spark, self.output_dir)
         scores = train_and_save(data, self.output_dir, self.model_name, self.learner)
-        return {
-            "model_name": self.model_name,
-            "accuracy": scores.get("accuracy"),
-            "weighted_f1": scores.get("weighted_f1"),
-        }
+        return {"model_name": self.model_name, **scores._asdict()}

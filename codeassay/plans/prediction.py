@@ -1,12 +1,15 @@
 """Classify unseen files with a saved model and saved feature state, refitting nothing."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codeassay.models.base import Model
 from codeassay.models.store import load_model
-from codeassay.operators.features import measured_features
+from codeassay.operators.features import with_named_features
+from codeassay.operators.tfidf import with_tfidf
 from codeassay.sources.fitted_state import FeatureState, SavedStateError
 
 
@@ -19,7 +22,7 @@ class Predictor:
     model_id: str
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Predictor":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Load a modelling job's output folder, refusing parts that don't belong together."""
         state, saved = FeatureState.load(spark, folder), load_model(spark, folder)
         if len(state.scaler.names) != saved.model.n_features:
@@ -36,12 +39,14 @@ class Predictor:
 
         Both are null if the code doesn't parse. No row depends on any other.
         """
-        inputs = measured_features(files, self.state.vocabulary).selectExpr(
-            "file_id", "parse_ok", f"{self.state.standardized_vector()} AS features"
+        measured = with_named_features(files.select("file_id", "code"))
+        inputs = with_tfidf(measured, self.state.vocabulary).select(
+            "file_id", "parse_ok", self.state.standardized_vector().alias("features")
         )
-        return self.model.predict(inputs, self.state.labels).selectExpr(
+        parse_ok = F.col("parse_ok")
+        return self.model.predict(inputs, self.state.labels).select(
             "file_id",
-            "parse_ok",
-            "IF(parse_ok, predicted_label, NULL) AS predicted_label",
-            "IF(parse_ok, array_max(probabilities), NULL) AS probability",
+            parse_ok,
+            F.when(parse_ok, F.col("predicted_label")).alias("predicted_label"),
+            F.when(parse_ok, F.array_max("probabilities")).alias("probability"),
         )

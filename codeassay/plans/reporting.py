@@ -11,7 +11,9 @@ from codeassay.sources.storage import write_json
 log = logging.getLogger("codeassay")
 
 
-def publish_report(spark: SparkSession, output_dir: str, job: str, figures: Mapping[str, Any]) -> None:
+def publish_report(
+    spark: SparkSession, output_dir: str, job: str, figures: Mapping[str, Any]
+) -> None:
     """Log a job's figures, and keep them beside its output as ``<job>_report.json``."""
     log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in figures.items()))
     write_json(spark, f"{output_dir}/{job}_report.json", figures)

@@ -1,9 +1,11 @@
 """From the labelled dataset to model input: features, split, scaling and the fitted state."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codeassay.operators import features
 from codeassay.operators.classes import StratifiedSplit
@@ -44,11 +46,21 @@ class TrainingSet(NamedTuple):
     state: FeatureState
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TrainingSet":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what ``build_training_set`` saved."""
         rows = spark.read.schema(_EXAMPLES).parquet(table_path(folder, EXAMPLES_TABLE))
         return cls(rows, FeatureState.load(spark, folder))
 
+    def split_sizes(self) -> tuple[int, int]:
+        """The number of train rows and of test rows."""
+        sizes = dict(self.rows.groupBy("split").count().collect())
+        return sizes.get("train", 0), sizes.get("test", 0)
+
+
+def side_of_split(rows: DataFrame, side: str) -> DataFrame:
+    """The train rows or the test rows."""
+    return rows.where(F.col("split") == side)
+
 
 def fit_split(labeled: DataFrame, settings: SplitSettings) -> tuple[StratifiedSplit, DataFrame]:
     """Fit the split of the trainable rows, and return it with their (file_id, quality_label).
@@ -63,9 +75,8 @@ def train_vocabulary(
     labeled: DataFrame, split: StratifiedSplit, settings: VocabularySettings
 ) -> Vocabulary:
     """Fit a vocabulary that has never seen a test row."""
-    train = split.apply(features.trainable(labeled)).where("split = 'train'")
-    file_count = sum(split.sizes.values()) - sum(split.quotas.values())
-    return Vocabulary.of(vocabulary_table(train, settings, file_count))
+    train = side_of_split(split.apply(features.trainable(labeled)), "train")
+    return Vocabulary.of(vocabulary_table(train, settings, split.n_train))
 
 
 def build_features(
@@ -77,14 +88,14 @@ def build_features(
         split, _ = fit_split(labeled, settings.split)
         vocabulary = train_vocabulary(labeled, split, settings.vocabulary)
     else:
-        rows = features.trainable(labeled)
-        vocabulary = Vocabulary.of(vocabulary_table(rows, settings.vocabulary, figures["rows_kept"]))
+        rows, row_count = features.trainable(labeled), figures["rows_kept"]
+        vocabulary = Vocabulary.of(vocabulary_table(rows, settings.vocabulary, row_count))
     table = write_table(
-        features.training_features(labeled, {"tfidf": vocabulary}).drop(*settings.excluded),
+        features.training_features(labeled, tfidf=vocabulary).drop(*settings.excluded),
         table_path(output_dir, FEATURES_TABLE),
     )
     if settings.csv:
-        flat = features.one_column_each(table, "tfidf", features.feature_names((), vocabulary))
+        flat = features.one_column_each(table, {"tfidf": features.feature_names((), vocabulary)})
         write_csv(flat, f"{output_dir}/features_dataset.csv")
     figures["values_still_missing"] = features.count_missing(table)
     figures["features"] = len(features.named_features_of(table)) + len(vocabulary.terms)
@@ -92,6 +103,14 @@ def build_features(
     return table, vocabulary
 
 
+def _export_csv(examples: DataFrame, names: Sequence[str], output_dir: str) -> None:
+    for side in ("train", "test"):
+        rows = side_of_split(examples, side)
+        x = features.one_column_each(rows.select("file_id", "features"), {"features": names})
+        write_csv(x, f"{output_dir}/x_{side}.csv")
+        write_csv(rows.select("file_id", "y"), f"{output_dir}/y_{side}.csv")
+
+
 def build_training_set(
     labeled: DataFrame, output_dir: str, settings: FeatureSettings = FeatureSettings()
 ) -> TrainingSet:
@@ -105,26 +124,20 @@ def build_training_set(
     assigned = split.apply(table)
     named = features.named_features_of(table)
     names = features.feature_names(named, vocabulary)
-    scaler = Scaler.fit(assigned.where("split = 'train'"), features.feature_vector(named), names)
+    scaler = Scaler.fit(side_of_split(assigned, "train"), features.feature_vector(named), names)
     state = FeatureState(vocabulary, scaler, tuple(split.labels))
+    scaled = state.standardized_vector().alias("features")
     rows = write_table(
-        assigned.selectExpr(
-            "file_id", "quality_label", "y", f"{state.standardized_vector()} AS features", "split"
-        ),
+        assigned.select("file_id", "quality_label", "y", scaled, "split"),
         table_path(output_dir, EXAMPLES_TABLE),
         partition_by=["split"],
     )
     state.save(labeled.sparkSession, output_dir)
     if settings.csv:
-        for part in ("train", "test"):
-            examples = rows.where(f"split = '{part}'")
-            x = features.one_column_each(examples.select("file_id", "features"), "features", names)
-            write_csv(x, f"{output_dir}/x_{part}.csv")
-            write_csv(examples.select("file_id", "y"), f"{output_dir}/y_{part}.csv")
-    n_test = sum(split.quotas.values())
+        _export_csv(rows, names, output_dir)
     figures = {
-        "n_train": sum(split.sizes.values()) - n_test,
-        "n_test": n_test,
+        "n_train": split.n_train,
+        "n_test": split.n_test,
         "class_files": split.sizes,
         "class_test_files": split.quotas,
     }

@@ -1,6 +1,7 @@
 """Static analysis of every landed file: syntax tables, metrics and lint."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codeassay.operators import (
     complexity,
@@ -58,7 +59,7 @@ def halstead_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine metrics of each file; null, and flagged as failed, where it doesn't parse."""
     measured = metrics.with_metrics(_files(spark, data_dir))
-    return measured.selectExpr("file_id", "NOT parse_ok AS failed", *METRIC_COLUMNS)
+    return measured.select("file_id", (~F.col("parse_ok")).alias("failed"), *METRIC_COLUMNS)
 
 
 def structure_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def structure_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _findings_of(rule: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    findings = lint.lint_findings(_files(spark, data_dir), [rule])
+    findings = lint.lint_findings(_files(spark, data_dir), rule)
     return findings.select("file_id", "line", "col", "name")
 
 

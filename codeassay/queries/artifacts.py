@@ -1,6 +1,7 @@
 """What earlier experiments saved."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codeassay.operators.partitioning import cached
 from codeassay.plans.reporting import log
@@ -14,7 +15,9 @@ def _artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_artifacts")
 
 
-def load_saved_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_saved_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """All saved label maps, vocabularies and scalers as one table.
 
     Damaged files give no rows; they are listed in the table ``damaged_state_files`` instead.
@@ -22,7 +25,7 @@ def load_saved_state(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = output_dir or new_folder(spark, "state")
     with cached(artifacts.state_files(_artifacts(spark, data_dir))) as files:
         path = table_path(output_dir, "damaged_state_files")
-        damaged = write_table(files.where("entries IS NULL").drop("entries"), path)
+        damaged = write_table(files.where(F.isnull("entries")).drop("entries"), path)
         log.info("passed over %d damaged state files, listed in %s", damaged.count(), path)
         return write_table(artifacts.state_entries(files), table_path(output_dir, "state_entries"))
 

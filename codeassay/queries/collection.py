@@ -10,7 +10,8 @@ from codeassay.sources.tables import read_table
 
 
 def _catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "repo_searches"), read_table(spark, data_dir, "repo_listings")
+    searches = read_table(spark, data_dir, "repo_searches")
+    return searches, read_table(spark, data_dir, "repo_listings")
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,9 @@ def collection_skip_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.skip_reasons(_entries(spark, data_dir))
 
 
-def collect_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def collect_raw_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the first files of the selected repositories as the raw table."""
     files = selection.collect_files(*_catalogue(spark, data_dir), _entries(spark, data_dir))
     stored = curation.store_collected(files, output_dir or new_folder(spark, "collection"))

@@ -1,11 +1,12 @@
 """Turning landed files into the labelled dataset, and keeping it current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codeassay.operators import dedupe, labeling, reports, versions
 from codeassay.plans import curation
 from codeassay.plans.upsert import LabeledDataset
-from codeassay.schemas import LABELED_COLUMNS, RAW_COLUMNS
+from codeassay.schemas import LABELED_COLUMNS, PATH_KEY, RAW_COLUMNS
 from codeassay.settings import STRICT_THRESHOLDS, Thresholds
 from codeassay.sources.csv_files import read_csv, write_csv
 from codeassay.sources.storage import new_folder
@@ -16,9 +17,12 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_code")
 
 
-def curate_raw_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def curate_raw_corpus(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every distinct text that parses with its metrics and label, and set the rest aside."""
-    return curation.curate(_raw(spark, data_dir), output_dir or new_folder(spark, "curation")).labeled
+    output_dir = output_dir or new_folder(spark, "curation")
+    return curation.curate(_raw(spark, data_dir), output_dir).labeled
 
 
 def dedupe_exact_copies(
@@ -45,7 +49,9 @@ def approx_distinct_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.estimate_distinct_texts(_raw(spark, data_dir))
 
 
-def raw_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def raw_csv_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the raw table as CSV, and return what reading the files gives."""
     columns = {"file_id": "bigint", **RAW_COLUMNS}
     path = f"{output_dir or new_folder(spark, 'export')}/raw_code.csv"
@@ -68,9 +74,9 @@ def upsert_labeled_dataset(
     """Store the labelled dataset, merge the crawl into it, and tell what happened to each path."""
     dataset = LabeledDataset(spark, output_dir or new_folder(spark, "dataset"))
     dataset.load(read_table(spark, data_dir, "labeled_files"))
-    return dataset.merge(_raw(spark, data_dir)).selectExpr(
-        *("repo", "file_path", "outcome", "file_id", "md5(code) AS content_hash"),
-        *("mi_score", "avg_cc", "quality_label"),
+    merged = dataset.merge(_raw(spark, data_dir)).withColumn("content_hash", F.md5("code"))
+    return merged.select(
+        *PATH_KEY, "outcome", "file_id", "content_hash", "mi_score", "avg_cc", "quality_label"
     )
 
 
@@ -89,9 +95,8 @@ def relabel_strict(
 def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance under all sixteen mixes of the default and the strict thresholds."""
     labeled = read_table(spark, data_dir, "labeled_files")
-    bounds = (f"bigint({name}) AS {name}" for name in ("mi_good", "mi_bad", "cc_good", "cc_bad"))
     sweep = labeling.sweep_thresholds(labeled, labeling.threshold_mixes())
-    return sweep.selectExpr(*bounds, "new_label", "files", "share_pct")
+    return sweep.withColumns({c: F.col(c).cast("bigint") for c in labeling.THRESHOLD_COLUMNS})
 
 
 DISTINCT_TEXTS_SQL = """

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeassay.operators import classes, features, reports, statistics
-from codeassay.operators.partitioning import broadcast_if_small
 from codeassay.plans import training_set
 from codeassay.plans.training_set import FeatureSettings
 from codeassay.schemas import LINT_COLUMNS, NAMED_FEATURES, STRUCTURE_COLUMNS
@@ -20,14 +19,16 @@ def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the unscaled features with the label, and export them as CSV with a column each."""
-    labeled = read_labeled(spark, table_path(data_dir, "labeled_files"))
+    labeled = read_labeled(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "features")
     return training_set.build_features(labeled, output_dir, FeatureSettings(csv=True))[0]
 
 
-def build_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_training_set(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the split, standardised examples and the fitted state, and return the examples."""
-    labeled = read_labeled(spark, table_path(data_dir, "labeled_files"))
+    labeled = read_labeled(spark, data_dir)
     data = training_set.build_training_set(labeled, output_dir or new_folder(spark, "training"))
     return data.rows.select("file_id", "split", "y", "features")
 
@@ -76,10 +77,8 @@ def lint_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_class_index(spark: SparkSession, data_dir: str) -> DataFrame:
     labeled = _labeled(spark, data_dir)
-    indices = classes.encode_labels(features.trainable(labeled)).selectExpr(
-        "quality_label", "class_index AS label_num"
-    )
-    return features.training_features(labeled).join(broadcast_if_small(indices), "quality_label")
+    index = classes.class_index(classes.labels_of(features.trainable(labeled)))
+    return features.training_features(labeled).withColumn("label_num", index)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +91,7 @@ def top_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named features, ranked by how closely they follow the class index."""
     rows = _with_class_index(spark, data_dir)
     ranked = statistics.rank_by_correlation(rows, NAMED_FEATURES, "label_num")
-    return ranked.withColumn("in_top_15", F.expr("feature_rank <= 15"))
+    return ranked.withColumn("in_top_15", F.col("feature_rank") <= 15)
 
 
 CLASS_INDICES_SQL = """

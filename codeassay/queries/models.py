@@ -6,7 +6,7 @@ from codeassay.models.neural import NetworkSettings, learning_curves
 from codeassay.models.trees import BoostingSettings, ForestSettings
 from codeassay.operators import features, reports
 from codeassay.operators.evaluation import class_report, tally
-from codeassay.operators.labeling import HAS_LABEL_METRICS, label_rule
+from codeassay.operators.labeling import has_label_metrics, label_rule
 from codeassay.plans import modelling
 from codeassay.plans.phases import CorpusToModel
 from codeassay.plans.prediction import Predictor
@@ -29,7 +29,9 @@ def _saved_training_set(
     return TrainingSet.load(spark, output_dir), output_dir
 
 
-def forest_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forest_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """What a class-balanced random forest makes of each training and test file."""
     data, output_dir = _saved_training_set(spark, data_dir, output_dir)
     return modelling.train_and_predict(data, output_dir, "forest", ForestSettings())
@@ -44,7 +46,9 @@ def boosting_predictions(
     return predictions.withColumnRenamed("probabilities", "scores")
 
 
-def neural_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def neural_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """What the neural classifier makes of each training and test file. The model is saved."""
     data, output_dir = _saved_training_set(spark, data_dir, output_dir)
     return modelling.train_and_predict(data, output_dir, "neural", NetworkSettings(), save=True)
@@ -55,7 +59,8 @@ def neural_training_history(
 ) -> DataFrame:
     """The neural classifier's loss, accuracy and learning rate, epoch by epoch."""
     data, _ = _saved_training_set(spark, data_dir, output_dir)
-    return learning_curves(spark, modelling.train_models(data, {"neural": NetworkSettings()})["neural"])
+    models = modelling.train_models(data, {"neural": NetworkSettings()})
+    return learning_curves(spark, models["neural"])
 
 
 def tree_feature_importances(
@@ -63,14 +68,15 @@ def tree_feature_importances(
 ) -> DataFrame:
     """The twenty features that the forest and the boosted trees each rely on most."""
     data, _ = _saved_training_set(spark, data_dir, output_dir)
-    models = modelling.train_models(data, {"forest": ForestSettings(), "boosting": BoostingSettings()})
+    learners = {"forest": ForestSettings(), "boosting": BoostingSettings()}
+    models = modelling.train_models(data, learners)
     return modelling.top_importances(spark, models, data.state.scaler.names)
 
 
 def train_and_compare_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score forest, boosting and neural classifier on the same test rows, and save the neural one."""
+    """Score all three classifiers on the same test rows, and save the neural one."""
     data, output_dir = _saved_training_set(spark, data_dir, output_dir)
     return modelling.train_and_compare(data, output_dir, save="neural")
 
@@ -84,13 +90,15 @@ def leakage_free_predictions(
 
 
 def save_serving_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> str:
-    """Train the compact forest on the labelled dataset, and return the folder that it is saved in."""
+    """Train the compact forest on the labelled dataset, and return the folder that holds it."""
     data, output_dir = _saved_training_set(spark, data_dir, output_dir)
     modelling.train_and_save(data, output_dir)
     return output_dir
 
 
-def predict_new_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_new_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and save a model, and classify the landed files from the saved copy alone."""
     predictor = Predictor.load(spark, save_serving_model(spark, data_dir, output_dir))
     return predictor.classify(read_table(spark, data_dir, "raw_code"))
@@ -106,7 +114,7 @@ def corpus_to_model_run(
 
 def rule_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the strict thresholds reproduce the recorded labels, class by class."""
-    judged = _labeled(spark, data_dir).where(f"quality_label IS NOT NULL AND {HAS_LABEL_METRICS}")
+    judged = _labeled(spark, data_dir).dropna(subset="quality_label").where(has_label_metrics())
     return class_report(tally(judged, "quality_label", label_rule(STRICT_THRESHOLDS)))
 
 

@@ -16,9 +16,9 @@ def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repo_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repository's good, medium and bad files, a copied text counting only where it was first."""
-    distinct = drop_copies(read_table(spark, data_dir, "raw_code").select("file_id", "repo", "code"))
-    return reports.quality_by_repo(with_labels(distinct).where("parse_ok"))
+    """Each repository's good, medium and bad files; a copied text counts where it came first."""
+    files = read_table(spark, data_dir, "raw_code").select("file_id", "repo", "code")
+    return reports.quality_by_repo(with_labels(drop_copies(files)).where("parse_ok"))
 
 
 def directory_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def quality_by_star_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_metric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of each recorded metric, per class."""
-    labeled = _labeled(spark, data_dir).where("quality_label IS NOT NULL")
+    labeled = _labeled(spark, data_dir).dropna(subset="quality_label")
     quartiles = statistics.estimate_quartiles(labeled, list(METRIC_COLUMNS), by=["quality_label"])
     return quartiles.withColumnRenamed("feature", "metric")
 

@@ -1,6 +1,7 @@
 """Rule-based reviews of landed files and of submissions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codeassay.operators import review, submissions
 from codeassay.operators.dedupe import drop_copies
@@ -22,7 +23,7 @@ def review_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's verdict, confidence and score."""
     reviews = review.review(_files(spark, data_dir))
-    return reviews.select("file_id", "verdict", "confidence", "quality_score", "parse_error")
+    return reviews.select("file_id", *review.VERDICT_COLUMNS)
 
 
 def review_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +34,13 @@ def review_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's whole review as one JSON document, for download or for a web page."""
     documents = review.review_documents(review.review(_files(spark, data_dir)))
-    return documents.selectExpr("file_id", "verdict", "to_json(struct(*)) AS document")
+    return documents.select("file_id", "verdict", F.to_json(F.struct("*")).alias("document"))
 
 
 def verdict_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much stricter the verdict is than the training label, over the distinct valid texts."""
-    signals = review.with_signals(drop_copies(_files(spark, data_dir))).where("ast_parse_error = 0")
-    cells = confusion_matrix(tally(signals, label_rule(), review.VERDICT), QUALITY_LABELS)
+    signals = review.with_signals(drop_copies(_files(spark, data_dir))).where("parse_ok")
+    cells = confusion_matrix(tally(signals, label_rule(), review.verdict_rule()), QUALITY_LABELS)
     return cells.toDF("quality_label", "verdict", "files")
 
 
@@ -56,4 +57,4 @@ def resolve_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assess_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review each submission, or refuse it as blank or missing."""
-    return submissions.assess(_resolved(spark, data_dir), keep=["display_name", "status"])
+    return submissions.assess(_resolved(spark, data_dir)).drop("submitted_at", "input_mode")

@@ -1,6 +1,7 @@
 """Words, the vocabulary and TF-IDF weights of the training corpus."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codeassay.operators import tfidf
 from codeassay.operators.features import trainable
@@ -41,7 +42,7 @@ def fit_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None =
 def preview_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty terms of the vocabulary, as a check before the features are built."""
     vocabulary = tfidf.vocabulary_table(_corpus(spark, data_dir))
-    return vocabulary.where("term_index < 20").select("term_index", "term", "file_count")
+    return vocabulary.where(F.col("term_index") < 20).select("term_index", "term", "file_count")
 
 
 def term_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Spark session defaults, and shipping of the few helpers that run in Python workers."""
+"""Spark session defaults, concurrent jobs, and shipping of the code that runs in Python workers."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -13,6 +14,8 @@ DEFAULT_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CONCURRENT_JOBS = 4
+
 
 def get_spark(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for these jobs. Under ``spark-submit``, leave ``master`` unset."""
@@ -22,6 +25,13 @@ def get_spark(master: str | None = None, conf: Mapping[str, str] | None = None)
     return builder.config(map={**DEFAULT_CONF, **(conf or {})}).getOrCreate()
 
 
+def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run independent Spark work for each item at once, so that one's pauses don't idle cores."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [job.result() for job in running]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with each task, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

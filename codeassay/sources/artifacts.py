@@ -5,12 +5,12 @@ short or of the wrong shape, and none of that is an error.
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import let
+from codeassay.functions.arrays import let, record
 from codeassay.functions.json_values import (
     as_integer,
     as_list,
@@ -19,8 +19,8 @@ from codeassay.functions.json_values import (
     field,
     object_entries,
 )
-from codeassay.functions.literals import strings
-from codeassay.functions.numbers import round_quotient
+from codeassay.functions.literals import constant
+from codeassay.functions.numbers import round_exact
 from codeassay.functions.text import decode_replacing
 from codeassay.operators.scaling import Scaler
 from codeassay.schemas import TABLES
@@ -70,72 +70,96 @@ _METADATA_FIELDS = {
     "accuracy": as_number,
     "n_features": as_integer,
     "n_classes": as_integer,
-    "labels": lambda value: as_list(value, as_string),
-}
-
-
-def _entry(index: str, name: str, mean: str = "NULL", scale: str = "NULL") -> str:
-    return f"""struct(bigint({index}) AS entry_index, {name} AS entry_name,
-        double({mean}) AS mean_value, double({scale}) AS scale_value)"""
-
-
-_INTEGER_KEY = r"IF(e.key RLIKE r'\A[+-]?[0-9]+\z', try_cast(e.key AS bigint), NULL)"
-_SCALER_LISTS = f"""struct(
-    {as_list(field("json", "feature_names"), as_string)} AS names,
-    {as_list(field("json", "mean_"), as_number)} AS means,
-    {as_list(field("json", "scale_"), as_number)} AS scales)"""
-_STATE_ENTRIES = {
-    ENCODER_FILE: f"transform(json, e -> {_entry(_INTEGER_KEY, as_string('e.value'))})",
-    VOCABULARY_FILE: f"transform(json, e -> {_entry(as_integer('e.value'), 'e.key')})",
-    SCALER_FILE: let(
-        "s",
-        _SCALER_LISTS,
-        f"""IF(array_size(s.means) = array_size(s.names)
-            AND array_size(s.scales) = array_size(s.names),
-        transform(s.names, (name, i) -> {_entry("i", "name", "s.means[i]", "s.scales[i]")}), NULL)""",
-    ),
+    "labels": partial(as_list, as_item=as_string),
 }
 
 
 def read_run_folders(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
     """Describe the files directly inside each run's folder. Only JSON files are opened."""
+    tables = [empty_table(spark, TABLES["run_artifacts"])]
+    is_json = F.col("file_name").endswith(".json")
+    for run_id, folder in folders.items():
+        if exists(spark, folder):
+            listed = spark.read.format("binaryFile").load(folder)
+            files = listed.select(
+                F.lit(run_id).alias("run_id"),
+                F.substring_index("path", "/", -1).alias("file_name"),
+                F.col("length").alias("size_bytes"),
+                decode_replacing(F.col("content")).alias("body"),
+            )
+            tables += [files.where(is_json), files.where(~is_json).withColumn("body", F.lit(None))]
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _entry(
+    index: Column, name: Column, mean: Column | None = None, scale: Column | None = None
+) -> Column:
+    return record(
+        entry_index=index.cast("bigint"),
+        entry_name=name,
+        mean_value=F.lit(mean).cast("double"),
+        scale_value=F.lit(scale).cast("double"),
+    )
 
-    def files(run_id: int, folder: str, is_json: bool) -> DataFrame:
-        listed = spark.read.format("binaryFile").load(folder)
-        return listed.where(f"endswith(path, '.json') = {is_json}").selectExpr(
-            f"{run_id}L AS run_id",
-            "substring_index(path, '/', -1) AS file_name",
-            "length AS size_bytes",
-            f"{decode_replacing('content') if is_json else 'string(NULL)'} AS body",
-        )
 
-    present = {run_id: folder for run_id, folder in folders.items() if exists(spark, folder)}
-    parts = [files(*run, is_json) for run in present.items() for is_json in (True, False)]
-    return reduce(DataFrame.unionByName, parts, empty_table(spark, TABLES["run_artifacts"]))
+def _label_entry(pair: Column) -> Column:
+    index = F.when(pair["key"].rlike(r"\A[+-]?[0-9]+\z"), pair["key"].try_cast("bigint"))
+    return _entry(index, as_string(pair["value"]))
+
+
+def _term_entry(pair: Column) -> Column:
+    return _entry(as_integer(pair["value"]), pair["key"])
+
+
+def _scaler_entries(json: Column) -> Column:
+    def zipped(lists: Column) -> Column:
+        names, means, scales = lists["names"], lists["means"], lists["scales"]
+        size = F.array_size(names)
+        entries = F.transform(names, lambda name, i: _entry(i, name, means[i], scales[i]))
+        return F.when((F.array_size(means) == size) & (F.array_size(scales) == size), entries)
+
+    lists = record(
+        names=as_list(field(json, "feature_names"), as_string),
+        means=as_list(field(json, "mean_"), as_number),
+        scales=as_list(field(json, "scale_"), as_number),
+    )
+    return let(lists, zipped)
+
+
+def _entries(json: Column) -> Column:
+    def if_sound(entries: Column) -> Column:
+        has_gap = F.exists(entries, lambda e: e["entry_index"].isNull() | e["entry_name"].isNull())
+        return F.when(~has_gap, F.array_distinct(entries))
+
+    name = F.col("file_name")
+    by_kind_of_file = (
+        F.when(name == ENCODER_FILE, F.transform(json, _label_entry))
+        .when(name == VOCABULARY_FILE, F.transform(json, _term_entry))
+        .otherwise(_scaler_entries(json))
+    )
+    return let(by_kind_of_file, if_sound)
 
 
 def state_files(artifacts: DataFrame) -> DataFrame:
-    """Each label map, vocabulary and scaler with its ``entries``, which are null if it is damaged."""
-    by_name = " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in _STATE_ENTRIES.items())
-    is_sound = "forall(rows, r -> r.entry_index IS NOT NULL AND r.entry_name IS NOT NULL)"
-    entries = let("rows", f"CASE file_name {by_name} END", f"IF({is_sound}, array_distinct(rows), NULL)")
+    """Each label map, vocabulary and scaler with its ``entries``, or null if it is damaged."""
     return (
-        artifacts.where(f"file_name IN ({strings(_STATE_ENTRIES)})")
+        artifacts.where(F.col("file_name").isin(ENCODER_FILE, VOCABULARY_FILE, SCALER_FILE))
         .dropDuplicates(["run_id", "file_name"])
-        .selectExpr("run_id", "file_name", f"{let('json', object_entries('body'), entries)} AS entries")
+        .withColumn("entries", let(object_entries(F.col("body")), _entries))
+        .select("run_id", "file_name", "entries")
     )
 
 
 def state_entries(files: DataFrame) -> DataFrame:
     """One row per entry of the sound ``state_files``."""
-    return files.selectExpr("run_id", "file_name", "inline(entries)")
+    return files.select("run_id", "file_name", F.inline("entries"))
 
 
 def newest_scaler(artifacts: DataFrame) -> Scaler:
     """The usable scaler of the highest run; one without features if there is none."""
-    scalers = state_files(artifacts.where(f"file_name = '{SCALER_FILE}'"))
-    newest = scalers.selectExpr("max_by(entries, IF(array_size(entries) > 0, run_id, NULL))")
-    entries = newest.first()[0] or []
+    scalers = state_files(artifacts.where(F.col("file_name") == SCALER_FILE))
+    usable_run = F.when(F.array_size("entries") > 0, F.col("run_id"))
+    entries = scalers.select(F.max_by("entries", usable_run)).first()[0] or []
     return Scaler(
         tuple(entry.entry_name for entry in entries),
         tuple(entry.mean_value for entry in entries),
@@ -148,31 +172,34 @@ def model_metadata(artifacts: DataFrame) -> DataFrame:
 
     A key that is absent or holds the wrong type gives null in its own column only.
     """
-    is_metadata = f"file_name = '{METADATA_FILE}'"
+    is_metadata, json = F.col("file_name") == METADATA_FILE, F.col("json")
+    fault = F.when(F.col("is_present"), "unreadable").otherwise("missing")
     return (
         artifacts.groupBy("run_id")
         .agg(
-            F.expr(f"any({is_metadata}) AS is_present"),
-            F.expr(f"max(IF({is_metadata}, body, NULL)) AS body"),
+            F.bool_or(is_metadata).alias("is_present"),
+            F.max(F.when(is_metadata, F.col("body"))).alias("body"),
         )
-        .selectExpr("run_id", "is_present", f"{object_entries('body')} AS json")
-        .selectExpr(
+        .withColumn("json", object_entries(F.col("body")))
+        .select(
             "run_id",
-            "IF(is_present, IF(json IS NULL, 'unreadable', 'ok'), 'missing') AS status",
-            *(f"{read(field('json', key))} AS {key}" for key, read in _METADATA_FIELDS.items()),
+            F.when(json.isNull(), fault).otherwise("ok").alias("status"),
+            *(read(field(json, key)).alias(key) for key, read in _METADATA_FIELDS.items()),
         )
     )
 
 
 def inventory(artifacts: DataFrame) -> DataFrame:
     """Which of the ``EXPECTED_FILES`` each run has, with their sizes in KB."""
-    places = " ".join(
-        f"WHEN '{name}' THEN struct('{kind}' AS kind, {number}L AS list_no)"
+    places = {
+        name: {"kind": kind, "list_no": number}
         for kind, names in EXPECTED_FILES.items()
         for number, name in enumerate(names, 1)
-    )
-    expected = [name for names in EXPECTED_FILES.values() for name in names]
-    size_kb = f"signum(size_bytes) * {round_quotient('abs(size_bytes)', '1024', 1)}"
-    return artifacts.where(f"file_name IN ({strings(expected)})").selectExpr(
-        "run_id", "file_name", f"inline(array(CASE file_name {places} END))", f"{size_kb} AS size_kb"
+    }
+    name = F.col("file_name")
+    place = constant(places, "map<string, struct<kind string, list_no bigint>>")[name]
+    return (
+        artifacts.where(name.isin(list(places)))
+        .withColumns({"place": place, "size_kb": round_exact(F.col("size_bytes") / 1024, 1)})
+        .select("run_id", name, "place.*", "size_kb")
     )

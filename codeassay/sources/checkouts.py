@@ -14,12 +14,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeassay.functions.literals import strings
-from codeassay.functions.text import decode_dropping
-from codeassay.operators.partitioning import small_table
+from codeassay.functions.text import decode_dropping, replace_each
 from codeassay.session import ship_with_tasks
 from codeassay.settings import CollectionLimits
 from codeassay.sources.storage import materialize, qualify
+from codeassay.sources.tables import small_table
 
 ship_with_tasks(__name__)
 
@@ -90,7 +89,7 @@ def _share_out(paths: DataFrame, count: int) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The relative ``path`` and ``size`` of every file below a folder; unreadable folders are skipped.
+    """The relative ``path`` and ``size`` of every file in the readable folders below ``root``.
 
     Each task descends only so far and hands back the folders that it didn't reach, which the next
     pass shares out again. So one enormous repository is listed by the whole cluster.
@@ -107,35 +106,43 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_checkout_entries(
-    spark: SparkSession, root: str, limits: CollectionLimits = CollectionLimits(), repo_depth: int = 2
+    spark: SparkSession,
+    root: str,
+    limits: CollectionLimits = CollectionLimits(),
+    repo_depth: int = 2,
 ) -> DataFrame:
     """The source files of acceptable size below ``root``, in the shape of a tree entries table.
 
     The first ``repo_depth`` folders of a path name its repository, as in ``owner/name``, and may be
     percent-encoded. Files are filtered before they are opened; an unreadable one has null content.
     """
-    wanted = list_files(spark, root).where(
-        f"""endswith(path, {strings([limits.suffix])})
-        AND size BETWEEN {limits.min_bytes} AND {limits.max_bytes}
-        AND array_size(split(path, '/')) > {repo_depth}"""
+    path = F.col("path")
+    wanted = (
+        list_files(spark, root)
+        .where(path.endswith(limits.suffix))
+        .where(F.col("size").between(limits.min_bytes, limits.max_bytes))
+        .where(F.array_size(F.split(path, "/")) > repo_depth)
     )
     contents = _share_out(wanted, wanted.count()).mapInArrow(
         partial(_read, qualify(spark, root)), "path string, file_bytes binary"
     )
-    return contents.withColumn("folder", F.substring_index("path", "/", repo_depth)).selectExpr(
-        "coalesce(try_url_decode(replace(folder, '+', '%2B')), folder) AS repo",
-        "substring(path, length(folder) + 2) AS file_path",
-        "'file' AS entry_type",
-        "bigint(length(file_bytes)) AS file_size",
+    folder = F.substring_index(path, "/", repo_depth)
+    return contents.select(
+        F.coalesce(F.try_url_decode(replace_each(folder, {"+": "%2B"})), folder).alias("repo"),
+        F.substr(path, F.length(folder) + 2).alias("file_path"),
+        F.lit("file").alias("entry_type"),
+        F.length("file_bytes").cast("bigint").alias("file_size"),
         "file_bytes",
     )
 
 
 def scan_checkouts(
-    spark: SparkSession, root: str, limits: CollectionLimits = CollectionLimits(), repo_depth: int = 2
+    spark: SparkSession,
+    root: str,
+    limits: CollectionLimits = CollectionLimits(),
+    repo_depth: int = 2,
 ) -> DataFrame:
     """The readable source files below ``root``: repo, file_path, file_size and decoded code."""
-    entries = read_checkout_entries(spark, root, limits, repo_depth).where("file_bytes IS NOT NULL")
-    return entries.selectExpr(
-        "repo", "file_path", "file_size", f"{decode_dropping('file_bytes')} AS code"
-    )
+    entries = read_checkout_entries(spark, root, limits, repo_depth).dropna(subset="file_bytes")
+    code = decode_dropping(F.col("file_bytes"))
+    return entries.select("repo", "file_path", "file_size", code.alias("code"))

@@ -4,18 +4,20 @@ Spark's CSV source takes one header for all files and can't tell a short record
 Here each export is one row, and regular expressions cut it into records and fields.
 """
 
-from collections.abc import Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import let
+from codeassay.functions.arrays import let, record
 from codeassay.functions.literals import strings
-from codeassay.functions.text import decode_replacing
+from codeassay.functions.text import decode_replacing, replace_each
+from codeassay.operators.partitioning import spread
 from codeassay.schemas import LABELED_COLUMNS
 
 # RFC 4180. Possessive quantifiers make the JVM loop instead of recurse, so fields of any size fit.
-_RECORD = strings([r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'])
-_FIELD = strings([r'((?:"[^"]*+")++|[^,]*+),'])
+_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
+_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 
 _NUMBER_PATTERNS = {
     "bigint": r"\A[+-]?[0-9]+\z",
@@ -23,59 +25,71 @@ _NUMBER_PATTERNS = {
 }
 
 
-def _fields(record: str) -> str:
-    unquoted = """replace(substring(f, 2, length(f) - 2), '""', '"')"""
-    found = f"regexp_extract_all({record} || ',', {_FIELD}, 1)"
-    return f"""transform({found}, f -> nullif(IF(startswith(f, '"'), {unquoted}, f), ''))"""
+def _unquoted(field: Column) -> Column:
+    inside = replace_each(F.substring(field, 2, F.length(field) - 2), {'""': '"'})
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
 
-def _typed(text: str, data_type: str) -> str:
-    if data_type not in _NUMBER_PATTERNS:
-        return text
-    pattern = strings([_NUMBER_PATTERNS[data_type]])
-    return f"IF({text} RLIKE {pattern}, try_cast({text} AS {data_type}), NULL)"
+def _fields(line: Column) -> Column:
+    """The texts of a record's fields; an empty one is null."""
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)), _unquoted)
+
+
+def _layout(names: Column) -> Column:
+    """A header's number of fields, and the place of each labelled column in it, or -1."""
+    places = F.transform(strings(LABELED_COLUMNS), lambda name: F.array_position(names, name) - 1)
+    return record(width=F.array_size(names), places=places.cast("array<int>"))
+
+
+@cache
+def _texts() -> dict[str, Column]:
+    places = F.col("header.places")
+    return {name: F.get("fields", places[i]) for i, name in enumerate(LABELED_COLUMNS)}
+
+
+@cache
+def _numbers() -> dict[str, Column]:
+    """Each numeric column from its text; null where that is no number of the column's type."""
+    return {
+        name: F.when(F.col(name).rlike(_NUMBER_PATTERNS[kind]), F.col(name).try_cast(kind))
+        for name, kind in LABELED_COLUMNS.items()
+        if kind in _NUMBER_PATTERNS
+    }
+
+
+def _status() -> Column:
+    unreadable = (F.isnotnull(name) & number.isNull() for name, number in _numbers().items())
+    return (
+        F.when(F.array_size("fields") != F.col("header.width"), "wrong_field_count")
+        .when(F.greatest(*unreadable), "bad_number")
+        .when(F.isnull("code") | F.isnull("quality_label"), "incomplete")
+        .otherwise("ok")
+    )
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Load CSV files from storage as one (export_id, body) row each; the id hashes the path."""
     files = spark.read.format("binaryFile").load(path)
-    return files.selectExpr("xxhash64(path) AS export_id", f"{decode_replacing('content')} AS body")
+    body = decode_replacing(F.col("content"))
+    return files.select(F.xxhash64("path").alias("export_id"), body.alias("body"))
 
 
-def parse_exports(exports: DataFrame, columns: Mapping[str, str] = LABELED_COLUMNS) -> DataFrame:
+def parse_exports(exports: DataFrame) -> DataFrame:
     """One typed row per record, with a ``status`` and the ``record`` as it was written.
 
     Columns are matched by header name; absent ones and empty fields are null. The status is the
     first of wrong_field_count, bad_number, incomplete (no code or no label) and ok that applies.
     With the first two, no value is trusted and all are null.
     """
-    places = f"transform(array({strings(columns)}), c -> int(array_position(names, c)))"
-    layout = let("names", _fields("get(records, 0)"), f"struct(array_size(names) AS width, {places} AS places)")
-    texts = (
-        exports.selectExpr("export_id", f"regexp_extract_all(body, {_RECORD}, 0) AS records")
-        .selectExpr("export_id", f"{layout} AS header", "records")
-        .selectExpr("export_id", "header", "explode(slice(records, 2, array_size(records))) AS record")
-        .selectExpr("export_id", "header", "record", f"{_fields('record')} AS fields")
-        .selectExpr(
-            "export_id",
-            "record",
-            "array_size(fields) = header.width AS is_whole",
-            *(f"get(fields, header.places[{i}] - 1) AS {name}" for i, name in enumerate(columns)),
-        )
-    )
-    bad_numbers = " OR ".join(
-        f"({name} IS NOT NULL AND {_typed(name, data_type)} IS NULL)"
-        for name, data_type in columns.items()
-        if data_type in _NUMBER_PATTERNS
-    )
-    status = f"""CASE
-        WHEN NOT is_whole THEN 'wrong_field_count'
-        WHEN {bad_numbers} THEN 'bad_number'
-        WHEN code IS NULL OR quality_label IS NULL THEN 'incomplete'
-        ELSE 'ok' END"""
-    values = (
-        f"IF(status IN ('ok', 'incomplete'), {_typed(name, data_type)}, NULL) AS {name}"
-        for name, data_type in columns.items()
+    trusted = F.when(F.col("status").isin("ok", "incomplete"), F.struct(*LABELED_COLUMNS))
+    return (
+        spread(exports)
+        .withColumn("records", F.regexp_extract_all("body", F.lit(_RECORD), 0))
+        .withColumn("header", let(_fields(F.get("records", 0)), _layout))
+        .withColumn("record", F.explode(F.slice("records", 2, F.array_size("records"))))
+        .withColumn("fields", _fields(F.col("record")))
+        .withColumns(_texts())
+        .withColumns({"status": _status(), **_numbers()})
+        .withColumn("trusted", trusted)
+        .select("export_id", "status", "trusted.*", "record")
     )
-    checked = texts.selectExpr("*", f"{status} AS status")
-    return checked.selectExpr("export_id", "status", *values, "record")

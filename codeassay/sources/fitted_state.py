@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 from codeassay.operators.features import feature_names, feature_vector
 from codeassay.operators.scaling import Scaler
@@ -58,6 +58,21 @@ def load_labels(spark: SparkSession, folder: str) -> tuple[str, ...]:
     return tuple(by_index[str(index)] for index in range(len(by_index)))
 
 
+def save_scaler(spark: SparkSession, folder: str, scaler: Scaler) -> None:
+    """Write the means, scales and feature names as three lists."""
+    lists = {"mean_": scaler.means, "scale_": scaler.scales, "feature_names": scaler.names}
+    write_json(spark, f"{folder}/{SCALER_FILE}", lists)
+
+
+def load_scaler(spark: SparkSession, folder: str) -> Scaler:
+    """Read back what ``save_scaler`` wrote."""
+    lists = require_json(spark, f"{folder}/{SCALER_FILE}")
+    names, means, scales = (tuple(lists.get(k, ())) for k in ("feature_names", "mean_", "scale_"))
+    if not len(names) == len(means) == len(scales):
+        raise SavedStateError(f"the scaler in {folder} has lists of unequal length")
+    return Scaler(names, means, scales)
+
+
 @dataclass(frozen=True)
 class FeatureState:
     """Everything needed to turn a new file into model input, and a class index into a label."""
@@ -66,8 +81,8 @@ class FeatureState:
     scaler: Scaler
     labels: tuple[str, ...]
 
-    def standardized_vector(self) -> str:
-        """SQL for the model input of a row with the named features and ``tfidf``."""
+    def standardized_vector(self) -> Column:
+        """The model input of a row with the named features and ``tfidf``."""
         named = self.scaler.names[: len(self.scaler.names) - len(self.vocabulary.terms)]
         return self.scaler.standardized(feature_vector(named))
 
@@ -75,22 +90,13 @@ class FeatureState:
         """Write the state into a folder, in place of any earlier one."""
         save_vocabulary(spark, folder, self.vocabulary)
         save_labels(spark, folder, self.labels)
-        lists = {
-            "mean_": self.scaler.means,
-            "scale_": self.scaler.scales,
-            "feature_names": self.scaler.names,
-        }
-        write_json(spark, f"{folder}/{SCALER_FILE}", lists)
+        save_scaler(spark, folder, self.scaler)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FeatureState":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read the state, refusing a scaler that wasn't fitted with this vocabulary."""
-        vocabulary = load_vocabulary(spark, folder)
-        lists = require_json(spark, f"{folder}/{SCALER_FILE}")
-        scaler = Scaler(*(tuple(lists.get(key, ())) for key in ("feature_names", "mean_", "scale_")))
-        if not len(scaler.names) == len(scaler.means) == len(scaler.scales):
-            raise SavedStateError(f"the scaler in {folder} has lists of unequal length")
+        vocabulary, scaler = load_vocabulary(spark, folder), load_scaler(spark, folder)
         named = [name for name in scaler.names if name in NAMED_FEATURES]
         if list(scaler.names) != feature_names(named, vocabulary):
-            raise SavedStateError(f"the scaler and the vocabulary in {folder} name different features")
+            raise SavedStateError(f"the scaler and the vocabulary in {folder} don't match")
         return cls(vocabulary, scaler, load_labels(spark, folder))

@@ -30,7 +30,9 @@ class IncrementalTable:
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make the rows the whole table, as write ``number`` or else as the next one."""
-        self._write(rows, max(self._markers(), default=-1) + 1 if number is None else number, "whole")
+        if number is None:
+            number = max(self._markers(), default=-1) + 1
+        self._write(rows, number, "whole")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a given write."""

@@ -15,14 +15,19 @@ def shared_folder(spark: SparkSession) -> str:
     This is ``spark.checkpoint.dir``. Only a local session may do without that setting.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="codeassay-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="codeassay-"))
+    return context.getCheckpointDir()
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of long iterations by checkpoints in the shared folder."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

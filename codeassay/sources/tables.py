@@ -1,8 +1,11 @@
-"""Read the input tables with their declared schemas."""
+"""Read the input tables with their declared schemas, and make small ones."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from codeassay.schemas import TABLES, ddl
 from codeassay.sources.storage import exists
@@ -13,15 +16,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of ``TABLES``. A declared column that the files lack comes back as nulls."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """Turn a few local rows into a table that Spark reads without starting Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """No rows, and every column."""
-    nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
-    return spark.range(0).selectExpr(*nulls)
+    return small_table(spark, [], ddl(columns))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of ``TABLES``. A declared column that the files lack comes back as nulls."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,8 +40,9 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return empty_table(spark, TABLES[name])
 
 
-def read_labeled(spark: SparkSession, path: str) -> DataFrame:
-    """Read a labelled dataset with the declared types, leaving out the columns that it lacks."""
+def read_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the labelled dataset with the declared types, leaving out the columns that it lacks."""
+    path = table_path(data_dir, "labeled_files")
     stored = spark.read.parquet(path).columns
     declared = {name: kind for name, kind in TABLES["labeled_files"].items() if name in stored}
     return spark.read.schema(ddl(declared)).parquet(path)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from codeassay.operators.dedupe import first_per_text, with_content_key
 from codeassay.operators.labeling import with_labels
 from codeassay.operators.partitioning import cached, first_per_group
-from codeassay.operators.versions import FETCH_ORDER, PATH_KEY
-from codeassay.schemas import LABELED_COLUMNS, RAW_COLUMNS
+from codeassay.operators.versions import FETCH_ORDER
+from codeassay.schemas import LABELED_COLUMNS, PATH_KEY, RAW_COLUMNS
 from codeassay.settings import Thresholds
 from codeassay.streaming.base import StreamJob, stored_for
 
@@ -38,18 +38,12 @@ class CurateFiles(CrawlJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        labeled, rejects = (
-            table.read(before=batch_id).selectExpr("content_key", "file_id AS known_id")
-            for table in (self._labeled, self._rejects)
-        )
-        with cached(first_per_text(with_content_key(batch.select("file_id", *RAW_COLUMNS)))) as texts:
-            known = stored_for(texts, labeled.unionByName(rejects), "content_key")
-            known = known.withColumnRenamed("content_key", "known_key")
-            fresh = texts.join(known, F.expr("known_key = content_key AND known_id <= file_id"), "anti")
-            measured = with_labels(fresh, self.thresholds).withColumn("content_hash", F.md5("code"))
-            with cached(measured):
+        texts = first_per_text(with_content_key(batch.select("file_id", *RAW_COLUMNS)))
+        with cached(texts):
+            fresh = self._not_yet_stored(texts, batch_id).withColumn("content_hash", F.md5("code"))
+            with cached(with_labels(fresh, self.thresholds)) as measured:
                 self._labeled.append(measured.where("parse_ok"), batch_id)
-                self._rejects.append(measured.where("NOT parse_ok"), batch_id)
+                self._rejects.append(measured.where(~F.col("parse_ok")), batch_id)
 
     def result(self) -> DataFrame:
         return self._first_of_each_text(self._labeled.read())
@@ -58,6 +52,17 @@ class CurateFiles(CrawlJob):
         """The distinct texts that don't parse, with the reason."""
         return self._first_of_each_text(self._rejects.read())
 
+    def _not_yet_stored(self, texts: DataFrame, batch_id: int) -> DataFrame:
+        """The texts that no earlier batch stored under the same or a lower id."""
+        labeled, rejects = (
+            table.read(before=batch_id).select("content_key", "file_id")
+            for table in (self._labeled, self._rejects)
+        )
+        known = stored_for(texts, labeled.unionByName(rejects), "content_key")
+        is_same_text = F.col("known_key") == F.col("content_key")
+        is_covered = is_same_text & (F.col("known_id") <= F.col("file_id"))
+        return texts.join(known.toDF("known_key", "known_id"), is_covered, "anti")
+
     @staticmethod
     def _first_of_each_text(rows: DataFrame) -> DataFrame:
         return first_per_group(rows, ["content_key"], ["file_id"]).drop("content_key")
@@ -71,20 +76,22 @@ class DailyLabelCounts(CrawlJob):
 
     output_mode = "complete"
 
-    _COLUMNS = {"fetch_day": "date", "quality_label": "string", "files": "bigint", "mean_mi": "double"}
+    _COLUMNS = {
+        "fetch_day": "date",
+        "quality_label": "string",
+        "files": "bigint",
+        "mean_mi": "double",
+    }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = stream.where("fetched_at IS NOT NULL").selectExpr(
-            "date_from_unix_date(int(floor(unix_seconds(fetched_at) / 86400))) AS fetch_day", "code"
-        )
+        utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86_400).cast("int"))
+        dated = stream.dropna(subset="fetched_at").select(utc_day.alias("fetch_day"), "code")
         # Scores have two places, so their decimal sum is exact in any order of arrival.
+        total_mi = F.sum(F.col("mi_score").cast("decimal(8, 2)")).cast("double")
         return (
             with_labels(dated, self.thresholds)
             .groupBy("fetch_day", "quality_label")
-            .agg(
-                F.expr("count(*) AS files"),
-                F.expr("double(sum(CAST(mi_score AS decimal(8, 2)))) / count(*) AS mean_mi"),
-            )
+            .agg(F.count("*").alias("files"), (total_mi / F.count("*")).alias("mean_mi"))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -115,11 +122,11 @@ class LatestVersions(CrawlJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         labeled = with_labels(stream.select(*PATH_KEY, *FETCH_ORDER, "code"), self.thresholds)
-        version = f"struct({', '.join(FETCH_ORDER)}, md5(code) AS content_hash, quality_label)"
+        version = F.struct(*FETCH_ORDER, F.md5("code").alias("content_hash"), "quality_label")
         return (
-            labeled.selectExpr(*PATH_KEY, f"{version} AS version")
+            labeled.select(*PATH_KEY, version.alias("version"))
             .groupBy(*PATH_KEY)
-            .agg(F.expr("max(version) AS newest"), F.expr("count(*) AS fetches"))
+            .agg(F.max("version").alias("newest"), F.count("*").alias("fetches"))
             .select(*PATH_KEY, "newest.*", "fetches")
         )
 

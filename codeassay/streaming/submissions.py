@@ -4,6 +4,7 @@ from abc import abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codeassay.operators.partitioning import cached
 from codeassay.operators.submissions import assess, resolve
@@ -40,7 +41,8 @@ class SubmissionJob(StreamJob):
         earlier = self._results.read(before=batch_id).select("submission_id")
         with cached(resolve(batch, self._samples)) as resolved:
             seen = stored_for(resolved, earlier, "submission_id")
-            self._results.append(self.handle(resolved.join(seen, "submission_id", "anti")), batch_id)
+            fresh = resolved.join(seen, "submission_id", "anti")
+            self._results.append(self.handle(fresh), batch_id)
 
     def result(self) -> DataFrame:
         return self._results.read()
@@ -61,7 +63,7 @@ class AssessSubmissions(SubmissionJob):
         super().__init__(spark, output_dir, samples, "assessments", columns)
 
     def handle(self, resolved: DataFrame) -> DataFrame:
-        return assess(resolved, keep=["submitted_at", "status"])
+        return assess(resolved)
 
 
 class ClassifySubmissions(SubmissionJob):
@@ -83,5 +85,5 @@ class ClassifySubmissions(SubmissionJob):
             raise SavedStateError(f"{output_dir} holds the predictions of another model")
 
     def handle(self, resolved: DataFrame) -> DataFrame:
-        files = resolved.selectExpr("submission_id AS file_id", "code")
+        files = resolved.select(F.col("submission_id").alias("file_id"), "code")
         return self._predictor.classify(files).withColumnRenamed("file_id", "submission_id")

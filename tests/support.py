@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from codeassay.operators.partitioning import small_table
+from codeassay.sources.tables import small_table
 from codeassay.schemas import TABLES, ddl
 
 

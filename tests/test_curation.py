@@ -9,7 +9,8 @@ from statistics import mean
 import pytest
 
 from codeassay.operators import dedupe, labeling, reports
-from codeassay.operators.partitioning import small_table, with_previous
+from codeassay.operators.partitioning import with_previous
+from codeassay.sources.tables import small_table
 from codeassay.plans.curation import curate
 from codeassay.plans.upsert import LabeledDataset
 from codeassay.queries import curation as queries

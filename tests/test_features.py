@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from codeassay.operators import evaluation, reports, statistics, tfidf
 from codeassay.operators.classes import StratifiedSplit, held_out_quotas
-from codeassay.operators.partitioning import small_table
+from codeassay.sources.tables import small_table
 from codeassay.operators.tfidf import Vocabulary
 from codeassay.plans.training_set import FeatureSettings, TrainingSet, build_training_set
 from codeassay.queries import features as queries

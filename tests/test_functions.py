@@ -6,16 +6,17 @@ from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from codeassay.functions import literals, numbers, terms, text
-from codeassay.operators.partitioning import small_table
+from codeassay.sources.tables import small_table
 from tests.support import records
 
 
 def evaluate(spark, schema, values, expression):
     """The expression's result for each value, or tuple of values, in order."""
     rows = [(i, *(v if isinstance(v, tuple) else (v,))) for i, v in enumerate(values)]
-    result = small_table(spark, rows, f"i int, {schema}").selectExpr("i", f"{expression} AS y")
+    result = small_table(spark, rows, f"i int, {schema}").select("i", expression.alias("y"))
     return [row["y"] for row in sorted(records(result), key=lambda row: row["i"])]
 
 
@@ -23,14 +24,14 @@ def test_rounding_follows_the_exact_binary_value(spark):
     values = [a / b for a in range(120) for b in (*range(1, 60), 200, 2000, 20_000, 80_000)]
     values += [2.675, 0.125, 64.995, -2.675, math.nextafter(0.125, 1), math.nextafter(0.375, 0)]
     for places in (2, 3, 4):
-        rounded = evaluate(spark, "x double", values, numbers.round_exact("x", places))
+        rounded = evaluate(spark, "x double", values, numbers.round_exact(F.col("x"), places))
         assert rounded == [round(value, places) for value in values]
 
 
 def test_quotients_round_halves_to_even(spark):
     pairs = [(a, b) for a in (*range(50), 9 * 10**17) for b in (7, 80, 2000, 4000, 8 * 10**17)]
     pairs = [(a, b) for a, b in pairs if a < 10**12 * b]
-    rounded = evaluate(spark, "a bigint, b bigint", [*pairs, (1, 0)], numbers.round_quotient("a", "b", 3))
+    rounded = evaluate(spark, "a bigint, b bigint", [*pairs, (1, 0)], numbers.round_quotient(F.col("a"), F.col("b"), 3))
     assert rounded == [*(float(round(Fraction(a, b), 3)) for a, b in pairs), None]
 
 
@@ -41,30 +42,30 @@ def test_decoding_matches_python_on_damaged_bytes(spark):
     draw = random.Random(1)
     soups = [b"".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(20_000)]
     for function, errors in ((text.decode_dropping, "ignore"), (text.decode_replacing, "replace")):
-        decoded = evaluate(spark, "b binary", soups, function("b"))
+        decoded = evaluate(spark, "b binary", soups, function(F.col("b")))
         assert decoded == [soup.decode(errors=errors) for soup in soups]
 
 
 def test_white_space_is_what_python_strips(spark):
     characters = [chr(code) for code in range(0x3100)] + ["", "\ufeff"]
-    filled = evaluate(spark, "s string", characters, text.has_content("s"))
+    filled = evaluate(spark, "s string", characters, text.has_content(F.col("s")))
     assert filled == [bool(character.strip()) for character in characters]
 
 
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.text("a\n\r\x0b\x0c\x1c\x1f\x85\u2028 ", max_size=6), min_size=100, max_size=100))
 def test_lines_are_counted_like_splitlines(spark, texts):
-    counted = evaluate(spark, "s string", texts, text.line_count("s", text.ANY_LINE_END))
+    counted = evaluate(spark, "s string", texts, text.line_count(F.col("s"), text.ANY_LINE_END))
     assert counted == [len(value.splitlines()) for value in texts]
 
 
 def test_only_ascii_letters_are_lowered(spark):
-    assert evaluate(spark, "s string", ["PyThon", "É\u212a"], text.ascii_lower("s")) == ["python", "É\u212a"]
+    assert evaluate(spark, "s string", ["PyThon", "É\u212a"], text.ascii_lower(F.col("s"))) == ["python", "É\u212a"]
 
 
-def test_literals_survive_the_sql_parser(spark):
+def test_constants_keep_every_character_and_bit(spark):
     words, values = ["it's", "back\\slash", '"q"', "a\nb", ""], [0.1, -1e-320, 1 / 3, math.inf]
-    row = spark.range(1).selectExpr(f"array({literals.strings(words)})", literals.doubles(values)).first()
+    row = spark.range(1).select(literals.strings(words), literals.doubles(values)).first()
     assert tuple(row) == (words, values)
 
 
@@ -77,10 +78,10 @@ def test_normalising(spark):
         'größe = "unclosed': "gr e unclosed",
         "": "",
     }
-    assert evaluate(spark, "s string", cases, terms.normalized("s")) == list(cases.values())
-    assert evaluate(spark, "s string", cases.values(), terms.normalized("s")) == list(cases.values())
+    assert evaluate(spark, "s string", cases, terms.normalized(F.col("s"))) == list(cases.values())
+    assert evaluate(spark, "s string", cases.values(), terms.normalized(F.col("s"))) == list(cases.values())
 
 
 def test_pairs_form_after_short_words_are_dropped(spark):
-    found = evaluate(spark, "s string", ["for i in xs", "9lives ab", "x"], terms.terms("s"))
+    found = evaluate(spark, "s string", ["for i in xs", "9lives ab", "x"], terms.terms(F.col("s")))
     assert found == [["for", "in", "xs", "for in", "in xs"], ["ab"], []]

@@ -16,6 +16,7 @@ from codeassay.models.neural import NetworkSettings, learning_curves
 from codeassay.models.store import load_model, save_model
 from codeassay.models.trees import COMPACT_FOREST, BoostingSettings, ForestSettings
 from codeassay.plans import modelling, phases
+from codeassay.plans.leakage import measure_leakage
 from codeassay.plans.phases import CorpusToModel
 from codeassay.plans.prediction import Predictor
 from codeassay.plans.training_set import TrainingSet
@@ -168,9 +169,9 @@ def test_state_that_does_not_fit_the_model_is_refused(spark, model_dir, tmp_path
 
 def test_the_blind_model_never_sees_the_label_inputs(spark, data_dir, tmp_path):
     labeled = read_table(spark, data_dir, "labeled_files")
-    honest = modelling.measure_leakage(labeled, str(tmp_path / "honest"))
+    honest = measure_leakage(labeled, str(tmp_path / "honest"))
     scrambled = labeled.selectExpr("* EXCEPT (mi_score, avg_cc)", "sin(file_id) AS mi_score", "1D AS avg_cc")
-    other = modelling.measure_leakage(scrambled, str(tmp_path / "scrambled"))
+    other = measure_leakage(scrambled, str(tmp_path / "scrambled"))
     assert tuples(honest, "file_id", "predicted_blind") == tuples(other, "file_id", "predicted_blind")
     scores = json.loads((tmp_path / "honest" / "scores_report.json").read_text())
     floor = majority_share(tuples(honest.where("split = 'test'"), "quality_label")) + 0.1

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from codeassay.operators.partitioning import small_table
+from codeassay.sources.tables import small_table
 from codeassay.plans.curation import ingest_exports
 from codeassay.plans.dashboard import summarize
 from codeassay.queries import artifacts as queries
