@@ -15,6 +15,9 @@ _NOISE_PATTERNS = (
     r"#[^\n]*",
 )
 
+# A run of ASCII letters and digits, which also ends between a small letter and a capital.
+_PIECE_PATTERN = "(?=[a-zA-Z0-9])(?:[A-Z0-9]|[a-z](?![A-Z]))*+[a-z]?"
+
 # A word is a letter followed by at least one letter or digit.
 _WORD_PATTERN = r"\b[a-z][a-z0-9]+"
 
@@ -24,8 +27,7 @@ def normalized(code: Column) -> Column:
     text = code
     for pattern in _NOISE_PATTERNS:
         text = F.regexp_replace(text, pattern, " ")
-    text = F.regexp_replace(text, "([a-z])([A-Z])", "$1 $2")
-    return F.lower(F.trim(F.regexp_replace(text, "[^a-zA-Z0-9]+", " ")))
+    return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(_PIECE_PATTERN), 0), " "))
 
 
 def terms(code: Column) -> Column:

@@ -5,9 +5,11 @@ times the size of its source, so the per-file measures fold these arrays where t
 only the folded figures ever reach a shuffle.
 """
 
+import gc
 import tokenize
 import warnings
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +41,17 @@ def _chunks(texts: pa.Array) -> Iterator[list[bytes]]:
         yield chunk
 
 
+@contextmanager
+def _parser_settings() -> Iterator[None]:
+    """Mute warnings about the parsed code, and pause the cycle collector: trees have no cycles."""
+    gc.disable()
+    try:
+        with warnings.catch_warnings(action="ignore"):
+            yield
+    finally:
+        gc.enable()
+
+
 def _describe(text: bytes, parts: Mapping[str, Part]) -> tuple:
     """One file's error line, error message and parts; a failure is a row like any other."""
     try:
@@ -67,11 +80,11 @@ def parse(files: DataFrame, **parts: Part) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(row_type))
     def read_syntax(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with warnings.catch_warnings(action="ignore"):
-            for batch in batches:
-                for chunk in _chunks(batch):
+        for batch in batches:
+            for chunk in _chunks(batch):
+                with _parser_settings():
                     distinct = {text: _describe(text, parts) for text in set(chunk)}
-                    yield pa.array([distinct[text] for text in chunk], row_type)
+                yield pa.array([distinct[text] for text in chunk], row_type)
 
     # Marked non-deterministic only so that Catalyst never copies the call into a later filter.
     syntax = read_syntax.asNondeterministic()(F.col("code").cast("binary"))

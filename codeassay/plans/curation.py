@@ -119,12 +119,14 @@ def store_distinct_texts(raw: DataFrame, output_dir: str) -> DataFrame:
 def ingest_exports(exports: DataFrame, output_dir: str) -> DataFrame:
     """Write the sound records of CSV exports as a typed table, and quarantine the others.
 
-    Quarantined records keep their status and their original text. Returns all stored records.
+    Sound records get a ``file_id``, so that the feature job can read their table. Quarantined ones
+    keep their status and their original text. Returns all stored records.
     """
     is_ok = F.col("status") == "ok"
     with cached(parse_exports(exports)) as records:
+        numbered = records.where(is_ok).withColumn("file_id", F.monotonically_increasing_id())
         accepted = write_table(
-            records.where(is_ok).drop("status", "record"), table_path(output_dir, "ingested_files")
+            numbered.drop("status", "record"), table_path(output_dir, "ingested_files")
         )
         quarantined = write_table(
             records.where(~is_ok), table_path(output_dir, "quarantined_records")
@@ -133,4 +135,5 @@ def ingest_exports(exports: DataFrame, output_dir: str) -> DataFrame:
     kept = per_status.pop("ok", 0)
     figures = {"kept": kept, "dropped": sum(per_status.values()), **per_status}
     publish_report(exports.sparkSession, output_dir, "ingest", figures)
-    return quarantined.drop("record").unionByName(accepted.withColumn("status", F.lit("ok")))
+    sound = accepted.drop("file_id").withColumn("status", F.lit("ok"))
+    return quarantined.drop("record").unionByName(sound)

@@ -10,9 +10,16 @@ from codeassay.models.base import Model
 from codeassay.models.store import load_model
 from codeassay.operators.features import with_named_features
 from codeassay.operators.tfidf import with_tfidf
+from codeassay.plans.modelling import train_and_save
+from codeassay.plans.training_set import build_training_set
 from codeassay.sources.fitted_state import FeatureState, SavedStateError
 
 
+def save_serving_model(labeled: DataFrame, output_dir: str) -> None:
+    """Train the compact forest on a labelled dataset, and save all that a ``Predictor`` needs."""
+    train_and_save(build_training_set(labeled, output_dir), output_dir)
+
+
 @dataclass(frozen=True)
 class Predictor:
     """A model together with the vocabulary, scaler and label map that it was trained with."""

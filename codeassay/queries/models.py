@@ -9,7 +9,7 @@ from codeassay.operators.evaluation import class_report, tally
 from codeassay.operators.labeling import has_label_metrics, label_rule
 from codeassay.plans import modelling
 from codeassay.plans.phases import CorpusToModel
-from codeassay.plans.prediction import Predictor
+from codeassay.plans.prediction import Predictor, save_serving_model
 from codeassay.plans.training_set import TrainingSet, build_training_set
 from codeassay.settings import STRICT_THRESHOLDS
 from codeassay.sources.storage import new_folder
@@ -89,19 +89,13 @@ def leakage_free_predictions(
     return modelling.measure_leakage(_labeled(spark, data_dir), output_dir)
 
 
-def save_serving_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> str:
-    """Train the compact forest on the labelled dataset, and return the folder that holds it."""
-    data, output_dir = _saved_training_set(spark, data_dir, output_dir)
-    modelling.train_and_save(data, output_dir)
-    return output_dir
-
-
 def predict_new_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train and save a model, and classify the landed files from the saved copy alone."""
-    predictor = Predictor.load(spark, save_serving_model(spark, data_dir, output_dir))
-    return predictor.classify(read_table(spark, data_dir, "raw_code"))
+    output_dir = output_dir or new_folder(spark, "model")
+    save_serving_model(_labeled(spark, data_dir), output_dir)
+    return Predictor.load(spark, output_dir).classify(read_table(spark, data_dir, "raw_code"))
 
 
 def corpus_to_model_run(

@@ -40,9 +40,9 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return empty_table(spark, TABLES[name])
 
 
-def read_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the labelled dataset with the declared types, leaving out the columns that it lacks."""
-    path = table_path(data_dir, "labeled_files")
+def read_labeled(spark: SparkSession, data_dir: str, table: str = "labeled_files") -> DataFrame:
+    """Read a labelled dataset with the declared types, leaving out the columns that it lacks."""
+    path = table_path(data_dir, table)
     stored = spark.read.parquet(path).columns
     declared = {name: kind for name, kind in TABLES["labeled_files"].items() if name in stored}
     return spark.read.schema(ddl(declared)).parquet(path)

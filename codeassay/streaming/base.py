@@ -50,19 +50,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The maintained table, as of the last whole batch."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start the job; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        writer = (
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run a batch at an interval such as "5 minutes", or else catch up once and stop."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/_progress")
             .foreachBatch(self.store)
+            .trigger(**trigger)
+            .start()
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has landed, stop, and return the maintained table."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream).awaitTermination()
         return self.result()
 
     def _table(self, name: str, columns: Mapping[str, str]) -> IncrementalTable:

@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from codeassay.queries.models import save_serving_model
+from codeassay.plans.prediction import save_serving_model
 from codeassay.session import get_spark
+from codeassay.sources.tables import read_table
 
 
 @pytest.fixture(scope="session")
@@ -40,4 +41,6 @@ def tiny_data_dir():
 @pytest.fixture(scope="session")
 def model_dir(spark, data_dir, tmp_path_factory):
     """A folder with a training set and a model that is ready to serve."""
-    return save_serving_model(spark, data_dir, str(tmp_path_factory.mktemp("model")))
+    folder = str(tmp_path_factory.mktemp("model"))
+    save_serving_model(read_table(spark, data_dir, "labeled_files"), folder)
+    return folder
