@@ -6,19 +6,30 @@ tests hold the two equal.
 """
 
 import inspect
-import pkgutil
 from collections.abc import Callable
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codeassay.queries import (
+    analysis,
+    artifacts,
+    collection,
+    curation,
+    features,
+    models,
+    reports,
+    reviews,
+    terms,
+)
+
+_MODULES = (collection, curation, analysis, reviews, terms, features, models, reports, artifacts)
+
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of this package's modules, by name."""
-    modules = (import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__))
     return {
         name: function
-        for module in modules
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -33,7 +33,9 @@ def syntax_nodes(code):
         number = len(rows)
         name = None
         if isinstance(node, (*DEFINITIONS, ast.alias, ast.Name, ast.Attribute, ast.arg)):
-            name = next(getattr(node, f) for f in ("name", "id", "attr", "arg") if f in node._fields)
+            name = next(
+                getattr(node, f) for f in ("name", "id", "attr", "arg") if f in node._fields
+            )
         rows.append(
             {
                 "node_no": number,
@@ -232,7 +234,9 @@ def metrics(code):
     if volume and lines["lloc"]:
         percent = 100 * (lines["comments"] + multi) / lines["sloc"] if lines["sloc"] else 0
         index = 171 - 5.2 * math.log(volume) - 0.23 * scores["total_cc"]
-        index += -16.2 * math.log(lines["lloc"]) + 50 * math.sin((2.46 * math.radians(percent)) ** 0.5)
+        index += -16.2 * math.log(lines["lloc"]) + 50 * math.sin(
+            (2.46 * math.radians(percent)) ** 0.5
+        )
         index = round(min(max(index * 100 / 171, 0.0), 100.0), 2)
     return {"mi_score": index, "avg_cc": scores["avg_cc"], "max_cc": scores["max_cc"], **lines}
 
@@ -430,7 +434,9 @@ def lint_findings(code):
             found.append(("unused_local", target, target.id))
 
     def severity(rule, name):
-        is_error = rule in ("undefined_name", "star_import") or re.search("undefined|SyntaxError", name)
+        is_error = rule in ("undefined_name", "star_import") or re.search(
+            "undefined|SyntaxError", name
+        )
         return "error" if is_error else "warning"
 
     return [
@@ -478,7 +484,9 @@ def review(code):
         "good": 0.68 + min((mi - 60) / 120, 0.2) + min(max(5 - cc, 0) / 50, 0.08),
         "medium": 0.6 + min(abs(mi - 55) / 120, 0.1),
     }
-    score = (mi - 5 * cc - depth) / 2 - total + 10 * s["ast_docstring_ratio"] + 2 * s["ast_functions"]
+    score = (mi - 5 * cc - depth) / 2 - total + 10 * s["ast_docstring_ratio"] + 2 * s[
+        "ast_functions"
+    ]
     holds = {
         "parse_error": s["ast_parse_error"],
         "lint_errors": s["lint_errors"],

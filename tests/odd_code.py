@@ -35,7 +35,8 @@ PARSEABLE = [
     "x = 0x" + "f" * 5000 + " + 1\n",
     "a = 1; b = {1: 2}; c = a[1:]\nif a: pass\nlambda: 0;\nprint(f'{a:>{b}} {{x}} :', (d := 1))\n",
     "x = 1 \\\n# after a backslash\ny = [\n    # inside\n    1,\n]\n",
-    '"""One line."""\n"""Two\n\n   lines."""\n"""With\ncomment."""  # here\n"a" "b"\nb"c"\nf"d"\n"e";\n',
+    '"""One line."""\n"""Two\n\n   lines."""\n'
+    '"""With\ncomment."""  # here\n"a" "b"\nb"c"\nf"d"\n"e";\n',
     "a = 1 + 1.0 + True + '1' + b'1' + x + y.x + f() + f() - -x\n",
     """
 class Shape(Base if flag else object):

@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from codeassay.sources.tables import small_table
 from codeassay.schemas import TABLES, ddl
+from codeassay.sources.tables import small_table
 
 
 def table(spark: SparkSession, name: str, records: Iterable[Mapping]) -> DataFrame:
@@ -61,7 +61,9 @@ def assert_same(actual: DataFrame | Sequence[Mapping], expected: Sequence[Mappin
 
     def order(record: Mapping) -> tuple:
         exact = [record[c] for c in columns if c not in floats]
-        return repr(exact), repr([record[c] and round(record[c], 6) for c in columns if c in floats])
+        return repr(exact), repr(
+            [record[c] and round(record[c], 6) for c in columns if c in floats]
+        )
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         assert sorted(got) == columns

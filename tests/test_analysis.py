@@ -4,7 +4,16 @@ import json
 
 import pytest
 
-from codeassay.operators import complexity, halstead, lines, lint, metrics, review, structure, syntax
+from codeassay.operators import (
+    complexity,
+    halstead,
+    lines,
+    lint,
+    metrics,
+    review,
+    structure,
+    syntax,
+)
 from codeassay.schemas import METRIC_COLUMNS
 from tests import brute_force, odd_code
 from tests.support import assert_same, code_table, records, stored, tuples
@@ -21,12 +30,14 @@ def files(spark, texts):
 
 
 def per_file(texts, describe, keep=brute_force.tree_of):
-    """Apply ``describe``, which gives a record or a list of them, to the texts that ``keep`` likes."""
+    """Apply ``describe``, which gives a record or a list of them, to the texts to ``keep``."""
     rows = []
     for file_id, code in enumerate(texts):
         if code is not None and keep(code):
             found = describe(code)
-            rows += [{"file_id": file_id, **row} for row in ([found] if type(found) is dict else found)]
+            rows += [
+                {"file_id": file_id, **row} for row in ([found] if type(found) is dict else found)
+            ]
     return rows
 
 
@@ -41,7 +52,10 @@ def test_the_odd_texts_are_what_they_claim_to_be():
 
 def test_every_failure_becomes_a_row(files, texts):
     status = syntax.parse_status(files).selectExpr(
-        "file_id", "parse_ok", "error_message IS NULL AS silent", "parse_ok AND error_line > 0 AS odd"
+        "file_id",
+        "parse_ok",
+        "error_message IS NULL AS silent",
+        "parse_ok AND error_line > 0 AS odd",
     )
 
     def describe(code):
@@ -87,7 +101,9 @@ def test_metrics_are_null_where_parsing_fails(files, texts):
 
 
 def test_structure(files, texts):
-    assert_same(structure.structure_features(files), per_file(texts, brute_force.structure, any_text))
+    assert_same(
+        structure.structure_features(files), per_file(texts, brute_force.structure, any_text)
+    )
 
 
 def test_lint_findings(files, texts):
@@ -141,7 +157,9 @@ def test_a_broken_file_is_bad_for_four_reasons(reviews, texts):
 
 def test_figures_worked_by_hand(spark):
     two_methods = "class A:\n def one(s): pass\n def three(s):\n  if s or s: pass\n"
-    branch = "def pick(items):\n    if len(items) > 0:\n        return items[0] + spare\n    return 0\n"
+    branch = (
+        "def pick(items):\n    if len(items) > 0:\n        return items[0] + spare\n    return 0\n"
+    )
     files = code_table(spark, [two_methods, "x = 1\n", branch])
     assert tuples(complexity.file_complexity(files)) == [
         (0, 3, 2.33, 3, 5),

@@ -32,7 +32,9 @@ def entry(path, size=600, content=b"x = 1\n", repo="r", entry_type="file"):
 
 
 def test_bounds_are_strict_and_nulls_fail(spark):
-    searches = table(spark, "repo_searches", [search(1, stars_above=5, size_below_kb=9, topic="Web")])
+    searches = table(
+        spark, "repo_searches", [search(1, stars_above=5, size_below_kb=9, topic="Web")]
+    )
     sound = {"size_kb": 8, "topics": [None, "WEB", "web"]}
     listings = [
         listing(1, "match", 6, **sound),
@@ -124,7 +126,9 @@ def test_eligible_files(spark, data_dir):
     assert_same(collection.eligible_source_files(spark, data_dir), eligible(data_dir))
 
 
-def test_the_job_keeps_the_first_of_each_text_and_saves_both_tables(spark, data_dir, collected, tmp_path):
+def test_the_job_keeps_the_first_of_each_text_and_saves_both_tables(
+    spark, data_dir, collected, tmp_path
+):
     firsts = {row["code"]: row for row in reversed(collected)}
     expected = [
         {key: row[key] for key in RAW_COLUMNS}
@@ -150,6 +154,7 @@ def test_nothing_is_written_when_nothing_is_collected(spark, tmp_path, caplog):
         table(spark, "tree_entries", [entry("a.py")]),
         str(tmp_path),
     )
-    assert labeled.columns == ["file_id", *LABELED_COLUMNS] and labeled.isEmpty()
+    assert labeled.columns == ["file_id", *LABELED_COLUMNS]
+    assert labeled.isEmpty()
     assert not list(tmp_path.iterdir())
     assert "no file was collected" in caplog.text

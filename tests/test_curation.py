@@ -10,7 +10,6 @@ import pytest
 
 from codeassay.operators import dedupe, labeling, reports
 from codeassay.operators.partitioning import with_previous
-from codeassay.sources.tables import small_table
 from codeassay.plans.curation import curate
 from codeassay.plans.upsert import LabeledDataset
 from codeassay.queries import curation as queries
@@ -18,6 +17,7 @@ from codeassay.queries import reports as report_queries
 from codeassay.queries.reviews import verdict_confusion_matrix
 from codeassay.schemas import LABELED_COLUMNS, RAW_COLUMNS
 from codeassay.settings import Thresholds
+from codeassay.sources.tables import small_table
 from tests import brute_force
 from tests.support import assert_same, code_table, records, stored, table, tuples
 from tests.test_collection import eligible
@@ -68,13 +68,23 @@ def test_only_exact_copies_are_dropped(spark):
     twin = "TEXTCOLLBYfGiJUETHQ4h{}cKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak"
     texts = ["a", "a", "a\n", "A", "", None, "", "é", "e\u0301", twin.format("A"), twin.format("E")]
     survivors = dedupe.drop_copies(code_table(spark, texts))
-    assert dict(tuples(survivors, "file_id", "copies")) == {0: 2, 4: 2} | dict.fromkeys([2, 3, 7, 8, 9, 10], 1)
+    assert dict(tuples(survivors, "file_id", "copies")) == {0: 2, 4: 2} | dict.fromkeys(
+        [2, 3, 7, 8, 9, 10], 1
+    )
     assert dedupe.drop_copies(survivors.drop("copies")).count() == 8
 
 
 def test_label_bounds(spark):
     nan = float("nan")
-    cases = [(65.0, 5.0), (64.99, 5.0), (40.0, 10.0), (39.99, 1.0), (90.0, 10.01), (nan, 1.0), (9.0, None)]
+    cases = [
+        (65.0, 5.0),
+        (64.99, 5.0),
+        (40.0, 10.0),
+        (39.99, 1.0),
+        (90.0, 10.01),
+        (nan, 1.0),
+        (9.0, None),
+    ]
     rows = [{"file_id": i, "mi_score": mi, "avg_cc": cc} for i, (mi, cc) in enumerate(cases)]
     labels = labeling.relabel(table(spark, "labeled_files", rows), Thresholds())
     expected = ["good", "medium", "medium", "bad", "bad", None, None]
@@ -87,7 +97,9 @@ def test_curation_and_its_funnel(spark, data_dir, fetches, curated, tmp_path):
     assert_same(queries.curate_raw_corpus(spark, data_dir, str(tmp_path)), curated)
     texts = {row["code"] for row in fetches}
     rejects = stored(tmp_path, "rejected_files")
-    assert sorted(row["code"] for row in rejects) == sorted(texts - {row["code"] for row in curated})
+    assert sorted(row["code"] for row in rejects) == sorted(
+        texts - {row["code"] for row in curated}
+    )
     assert all(row["error_message"] for row in rejects)
 
     counts = [len(stored(data_dir, "raw_code")), len(fetches), len(texts), len(curated)]
@@ -101,8 +113,11 @@ def test_curation_and_its_funnel(spark, data_dir, fetches, curated, tmp_path):
 
 def test_a_rerun_replaces_the_output_even_if_nothing_survives(spark, tmp_path):
     curate(table(spark, "raw_code", [{"file_id": 1, "code": "x = 1"}]), str(tmp_path))
-    result = curate(table(spark, "raw_code", [{"file_id": 2, "code": "def ("}]), str(tmp_path), csv=True)
-    assert result.labeled.columns == ["file_id", *LABELED_COLUMNS] and result.labeled.isEmpty()
+    result = curate(
+        table(spark, "raw_code", [{"file_id": 2, "code": "def ("}]), str(tmp_path), csv=True
+    )
+    assert result.labeled.columns == ["file_id", *LABELED_COLUMNS]
+    assert result.labeled.isEmpty()
     assert tuples(result.rejects, "file_id") == [(2,)]
 
 
@@ -122,14 +137,18 @@ def test_distinct_estimates_are_close(spark):
     truth = len({"" if i % 3 == 0 else i // 2 for i in range(60_000)})
     found = {row["repo"]: row for row in records(dedupe.estimate_distinct_texts(files))}
     assert (found["tiny"]["files"], found["tiny"]["distinct_estimate"]) == (3, 3)
-    assert (found[""]["files"], found[""]["distinct_estimate"]) == (60_000, pytest.approx(truth, rel=0.03))
+    assert (found[""]["files"], found[""]["distinct_estimate"]) == (
+        60_000, pytest.approx(truth, rel=0.03)
+    )
 
 
 def test_parse_error_rates(spark, data_dir, fetches):
     expected = [
         {"grain": grain, "repo": repo, "files": len(rows), "parse_errors": errors}
         | {"error_pct": 100 * errors / len(rows)}
-        for (grain, repo), rows in grouped(fetches, lambda row: [("repo", row["repo"]), ("corpus", "")])
+        for (grain, repo), rows in grouped(
+            fetches, lambda row: [("repo", row["repo"]), ("corpus", "")]
+        )
         for errors in [sum(not brute_force.tree_of(row["code"]) for row in rows)]
     ]
     assert_same(report_queries.parse_error_rate(spark, data_dir), expected)
@@ -192,7 +211,12 @@ def test_quality_changes(spark, data_dir, fetches):
         return (brute_force.metrics(row["code"]) or {}).get("mi_score")
 
     expected = [
-        {"file_id": new["file_id"], "previous_file_id": old["file_id"], "repo": repo, "file_path": path}
+        {
+            "file_id": new["file_id"],
+            "previous_file_id": old["file_id"],
+            "repo": repo,
+            "file_path": path,
+        }
         | {"old_mi": score(old), "new_mi": score(new)}
         | {"old_label": brute_force.label(old["code"]), "new_label": brute_force.label(new["code"])}
         for (repo, path), rows in grouped(fetches, lambda row: [(row["repo"], row["file_path"])])
@@ -204,10 +228,14 @@ def test_quality_changes(spark, data_dir, fetches):
 
 def test_a_group_that_spans_many_tasks_is_lagged_whole(spark):
     draw = random.Random(2)
-    rows = [(draw.choice(["a", "hot", "hot", "z"]), draw.choice([None, 1, 2]), i) for i in range(3000)]
+    rows = [
+        (draw.choice(["a", "hot", "hot", "z"]), draw.choice([None, 1, 2]), i) for i in range(3000)
+    ]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        lagged = with_previous(small_table(spark, rows, "k string, t int, id int"), ["k"], ["t", "id"])
+        lagged = with_previous(
+            small_table(spark, rows, "k string, t int, id int"), ["k"], ["t", "id"]
+        )
         found = dict(tuples(lagged.selectExpr("id", "previous.id AS before")))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -221,17 +249,32 @@ def test_a_group_that_spans_many_tasks_is_lagged_whole(spark):
 def test_merging_a_crawl(spark, tmp_path):
     def row(file_id, path, code, day=None, **more):
         when = day and datetime(2025, 3, day, tzinfo=UTC)
-        return {"file_id": file_id, "repo": "r", "file_path": path, "code": code, "fetched_at": when, **more}
+        return {
+            "file_id": file_id,
+            "repo": "r",
+            "file_path": path,
+            "code": code,
+            "fetched_at": when,
+            **more,
+        }
 
     dataset = LabeledDataset(spark, str(tmp_path))
-    existing = [row(1, "same", "old"), row(2, "same", "a = 1"), row(3, "edit", "b"), row(4, "null", None)]
-    dataset.load(table(spark, "labeled_files", [*existing, row(5, "idle", "c", quality_label="odd")]))
+    existing = [
+        row(1, "same", "old"), row(2, "same", "a = 1"), row(3, "edit", "b"), row(4, "null", None)
+    ]
+    dataset.load(
+        table(spark, "labeled_files", [*existing, row(5, "idle", "c", quality_label="odd")])
+    )
     crawl = table(
         spark,
         "raw_code",
         [
             row(10, "same", "a = 1", 1),
-            *(row(11, "edit", "b = 2", 2), row(12, "edit", "b = 1", 1), row(13, "edit", "b = (", 3)),
+            *(
+                row(11, "edit", "b = 2", 2),
+                row(12, "edit", "b = 1", 1),
+                row(13, "edit", "b = (", 3),
+            ),
             row(14, "null", ""),
             *(row(15, "new", "a = 1", 1), row(16, "new", "older")),
             row(17, "broken", "def ("),
@@ -250,4 +293,5 @@ def test_merging_a_crawl(spark, tmp_path):
         dataset.merge(failing)
     assert tuples(dataset.read().drop("outcome")) == merged
     again = dataset.merge(crawl)
-    assert tuples(again.drop("outcome")) == merged and set(tuples(again, "outcome")) == {("kept",)}
+    assert tuples(again.drop("outcome")) == merged
+    assert set(tuples(again, "outcome")) == {("kept",)}

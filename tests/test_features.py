@@ -15,12 +15,18 @@ from hypothesis import strategies as st
 
 from codeassay.operators import evaluation, reports, statistics, tfidf
 from codeassay.operators.classes import StratifiedSplit, held_out_quotas
-from codeassay.sources.tables import small_table
 from codeassay.operators.tfidf import Vocabulary
 from codeassay.plans.training_set import FeatureSettings, TrainingSet, build_training_set
 from codeassay.queries import features as queries
 from codeassay.queries.reports import approx_metric_quartiles, profile_labeled_dataset
-from codeassay.schemas import LINT_COLUMNS, METRIC_COLUMNS, NAMED_FEATURES, STRUCTURE_COLUMNS, TABLES
+from codeassay.schemas import (
+    LINT_COLUMNS,
+    METRIC_COLUMNS,
+    NAMED_FEATURES,
+    STRUCTURE_COLUMNS,
+    TABLES,
+)
+from codeassay.sources.tables import small_table
 from codeassay.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same, code_table, records, stored, table, tuples
@@ -28,7 +34,9 @@ from tests.support import assert_same, code_table, records, stored, table, tuple
 
 def test_terms_in_too_few_or_too_many_files_are_no_features(spark):
     spreads = {"once": 1, "twice": 2, "most": 19, "all": 20}
-    texts = [" 0 ".join(f"{word} zz{i}{word}" for word, n in spreads.items() if i < n) for i in range(20)]
+    texts = [
+        " 0 ".join(f"{word} zz{i}{word}" for word, n in spreads.items() if i < n) for i in range(20)
+    ]
     vocabulary = Vocabulary.of(tfidf.vocabulary_table(code_table(spark, texts)))
     assert vocabulary.terms == ("most", "twice")
     assert vocabulary.idf == pytest.approx([math.log(21 / 20) + 1, math.log(21 / 3) + 1])
@@ -50,11 +58,13 @@ def test_new_files_are_weighed_by_the_given_vocabulary(spark):
 
 def test_top_terms_are_estimated_within_their_error(spark):
     common = "'w' || string(int(log2(id % 1000 + 1)))"
-    files = spark.range(400_000).selectExpr(f"IF(id % 4 = 0, {common}, 'rare' || id) AS code").coalesce(1)
+    code = f"IF(id % 4 = 0, {common}, 'rare' || id) AS code"
+    files = spark.range(400_000).selectExpr(code).coalesce(1)
     truth = Counter(f"w{int(math.log2(i % 1000 + 1))}" for i in range(0, 400_000, 4))
     found = records(tfidf.estimate_top_terms(files, k=30))
     assert [row["term_rank"] for row in found] == list(range(1, 31))
-    assert len({row["term"] for row in found}) == 30 and set(truth) <= {row["term"] for row in found}
+    assert len({row["term"] for row in found}) == 30
+    assert set(truth) <= {row["term"] for row in found}
     assert all(abs(row["count_estimate"] - truth.get(row["term"], 1)) <= 40 for row in found)
 
 
@@ -67,10 +77,10 @@ def test_quotas_add_up_and_stay_proportional(sizes):
 
 
 def test_the_split_is_exact_even_and_independent_of_layout(spark):
-    assert held_out_quotas({"a": 146, "b": 448, "c": 412}, Fraction(1, 5)) == {"a": 29, "b": 90, "c": 83}
-    rows = spark.range(-1, 100_000).selectExpr(
-        "id AS file_id", "CASE WHEN id < 0 THEN 'lone' WHEN id % 10 = 0 THEN 'a' ELSE 'b' END AS quality_label"
-    )
+    quotas = held_out_quotas({"a": 146, "b": 448, "c": 412}, Fraction(1, 5))
+    assert quotas == {"a": 29, "b": 90, "c": 83}
+    label = "CASE WHEN id < 0 THEN 'lone' WHEN id % 10 = 0 THEN 'a' ELSE 'b' END"
+    rows = spark.range(-1, 100_000).selectExpr("id AS file_id", f"{label} AS quality_label")
     split = StratifiedSplit.fit(rows)
     assert split == StratifiedSplit.fit(rows.repartition(3))
     test = split.apply(rows).where("split = 'test'")
@@ -81,7 +91,9 @@ def test_the_split_is_exact_even_and_independent_of_layout(spark):
 
 def test_an_identifier_is_refused_as_a_class(spark):
     with pytest.raises(ValueError, match="at most"):
-        StratifiedSplit.fit(spark.range(2000).selectExpr("id AS file_id", "string(id) AS quality_label"))
+        StratifiedSplit.fit(
+            spark.range(2000).selectExpr("id AS file_id", "string(id) AS quality_label")
+        )
 
 
 @pytest.fixture(scope="module")
@@ -90,15 +102,19 @@ def expected_features(data_dir):
     for row in stored(data_dir, "labeled_files"):
         if row["code"] is not None and row["quality_label"] is not None:
             recorded = {name: 0 if pd.isna(row[name]) else row[name] for name in METRIC_COLUMNS}
-            computed = brute_force.structure(row["code"]) | brute_force.lint_counts(row["code"], recorded["loc"])
-            rows.append({"file_id": row["file_id"], **recorded, **computed, "quality_label": row["quality_label"]})
+            structure = brute_force.structure(row["code"])
+            lint = brute_force.lint_counts(row["code"], recorded["loc"])
+            identity = {key: row[key] for key in ("file_id", "quality_label")}
+            rows.append(identity | recorded | structure | lint)
     return pd.DataFrame(rows)
 
 
 @pytest.fixture(scope="module")
 def output(spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("training")
-    build_training_set(read_table(spark, data_dir, "labeled_files"), str(folder), FeatureSettings(csv=True))
+    build_training_set(
+        read_table(spark, data_dir, "labeled_files"), str(folder), FeatureSettings(csv=True)
+    )
     return folder
 
 
@@ -113,7 +129,8 @@ def test_the_feature_table(feature_table, expected_features, output):
     lengths = np.linalg.norm([row["tfidf"] for row in records(feature_table)], axis=1)
     assert np.all(np.isclose(lengths, 1) | (lengths == 0))
     report = json.loads((output / "features_report.json").read_text())
-    assert report["rows_kept"] == len(expected_features) == report["rows_read"] - report["rows_dropped"]
+    assert report["rows_kept"] == len(expected_features)
+    assert report["rows_kept"] == report["rows_read"] - report["rows_dropped"]
     assert report["values_filled"] > 0 == report["values_still_missing"]
 
 
@@ -127,7 +144,9 @@ def test_examples_are_standardised_by_the_train_rows(spark, feature_table, outpu
     assert len(rows) - len(train) == math.ceil(len(rows) / 5)
     assert np.allclose([row["features"] for row in rows], (x - train.mean(0)) / scale, atol=1e-9)
     assert data.state.labels == ("bad", "good", "medium")
-    assert [data.state.labels[row["y"]] for row in rows] == [row["quality_label"] for row in unscaled]
+    assert [data.state.labels[row["y"]] for row in rows] == [
+        row["quality_label"] for row in unscaled
+    ]
 
 
 def test_flat_exports_name_every_feature(spark, output):
@@ -137,14 +156,21 @@ def test_flat_exports_name_every_feature(spark, output):
 
     names = json.loads((output / "scaler.json").read_text())["feature_names"]
     terms = json.loads((output / "tfidf_vocab.json").read_text())
-    assert names == [*NAMED_FEATURES, *(f"tfidf_{term}" for term in sorted(terms))] and len(names) == 226
+    assert names == [*NAMED_FEATURES, *(f"tfidf_{term}" for term in sorted(terms))]
+    assert len(names) == 226
     assert header("features_dataset.csv") == ["file_id", *names, "quality_label"]
-    assert header("x_train.csv") == ["file_id", *names] and header("y_test.csv") == ["file_id", "y"]
+    assert header("x_train.csv") == ["file_id", *names]
+    assert header("y_test.csv") == ["file_id", "y"]
 
 
 def test_absent_and_excluded_metrics_are_left_out(spark, tmp_path):
-    rows = [{"file_id": i, "code": f"import only{i % 5}", "quality_label": "a", "sloc": 3} for i in range(5)]
-    labeled = table(spark, "labeled_files", rows).select("file_id", "sloc", "avg_cc", "quality_label", "code")
+    rows = [
+        {"file_id": i, "code": f"import only{i % 5}", "quality_label": "a", "sloc": 3}
+        for i in range(5)
+    ]
+    labeled = table(spark, "labeled_files", rows).select(
+        "file_id", "sloc", "avg_cc", "quality_label", "code"
+    )
     settings = FeatureSettings(excluded=("avg_cc",), vocabulary_from_train=True)
     data = build_training_set(labeled, str(tmp_path), settings)
     assert data.state.scaler.names == ("sloc", *STRUCTURE_COLUMNS, *LINT_COLUMNS)
@@ -158,12 +184,20 @@ def test_describe_matches_pandas(feature_table, expected_features):
     described = expected_features[columns].describe().set_axis(names).T.reset_index(names="feature")
     assert_same(statistics.describe(feature_table, columns), described.to_dict("records"))
     assert tuples(statistics.describe(feature_table.limit(0), ["loc"])) == [("loc", 0, *[None] * 7)]
-    assert tuples(statistics.describe(feature_table.limit(1), ["loc"]), "files", "std_value") == [(1, None)]
+    of_one_file = statistics.describe(feature_table.limit(1), ["loc"])
+    assert tuples(of_one_file, "files", "std_value") == [(1, None)]
 
 
 def test_box_statistics(spark):
-    groups = {"spread": [1, 2, 3, 4, 5, 6, 100, -50], "flat": [0, 7, 7, 7, 7, 9], "gap": [0, 0, 0, 8], "one": [3]}
-    rows = small_table(spark, [(g, v) for g, values in groups.items() for v in values], "g string, v int")
+    groups = {
+        "spread": [1, 2, 3, 4, 5, 6, 100, -50],
+        "flat": [0, 7, 7, 7, 7, 9],
+        "gap": [0, 0, 0, 8],
+        "one": [3],
+    }
+    rows = small_table(
+        spark, [(g, v) for g, values in groups.items() for v in values], "g string, v int"
+    )
     assert tuples(statistics.box_statistics(rows, ["v"], ["g"]).drop("feature")) == [
         ("flat", 6, 7.0, 7.0, 7.0, 7.0, 7.0, 2),
         ("gap", 4, 0.0, 0.0, 2.0, 0.0, 2.0, 1),
@@ -185,10 +219,16 @@ def test_lint_means(feature_table, expected_features):
 
 
 def test_correlations_match_pandas(spark, data_dir, expected_features):
-    numbered = expected_features.assign(label_num=expected_features.quality_label.astype("category").cat.codes)
+    numbered = expected_features.assign(
+        label_num=expected_features.quality_label.astype("category").cat.codes
+    )
     matrix = numbered[[*NAMED_FEATURES, "label_num"]].corr()
     expected = [
-        {"feature_a": a, "feature_b": b, "correlation": None if math.isnan(matrix[a][b]) else matrix[a][b]}
+        {
+            "feature_a": a,
+            "feature_b": b,
+            "correlation": None if math.isnan(matrix[a][b]) else matrix[a][b],
+        }
         for a in matrix
         for b in matrix
     ]
@@ -196,9 +236,13 @@ def test_correlations_match_pandas(spark, data_dir, expected_features):
 
 
 def test_constant_features_rank_last(spark):
-    rows = spark.range(999).selectExpr("id AS y", "0.1D AS flat", "-id * 1e-9 AS b", "id AS a", "id % 2 AS weak")
+    rows = spark.range(999).selectExpr(
+        "id AS y", "0.1D AS flat", "-id * 1e-9 AS b", "id AS a", "id % 2 AS weak"
+    )
     ranked = statistics.rank_by_correlation(rows, ["flat", "weak", "b", "a"], "y")
-    assert tuples(ranked, "feature_rank", "feature") == list(enumerate(["a", "b", "weak", "flat"], 1))
+    assert tuples(ranked, "feature_rank", "feature") == list(
+        enumerate(["a", "b", "weak", "flat"], 1)
+    )
     assert tuples(statistics.correlations(rows.limit(0), ["a"], ["a"])) == [("a", "a", None)]
 
 
@@ -207,7 +251,9 @@ def test_quartile_estimates_keep_their_rank_error(spark, data_dir):
     found = records(approx_metric_quartiles(spark, data_dir))
     assert len(found) == 27
     for row in found:
-        values = sorted(labeled[labeled.quality_label == row["quality_label"]][row["metric"]].dropna())
+        values = sorted(
+            labeled[labeled.quality_label == row["quality_label"]][row["metric"]].dropna()
+        )
         n = len(values)
         assert (row["files"], row["min_value"], row["max_value"]) == (n, values[0], values[-1])
         for name, share in statistics.QUARTILES.items():
@@ -218,7 +264,14 @@ def test_quartile_estimates_keep_their_rank_error(spark, data_dir):
 def test_profile(spark, data_dir):
     missing = pd.DataFrame(stored(data_dir, "labeled_files")).isna()
     expected = [
-        (name, number, kind, len(missing) - gaps, gaps, float(round(Fraction(100 * gaps, len(missing)), 1)))
+        (
+            name,
+            number,
+            kind,
+            len(missing) - gaps,
+            gaps,
+            float(round(Fraction(100 * gaps, len(missing)), 1)),
+        )
         for number, (name, kind) in enumerate(TABLES["labeled_files"].items(), 1)
         for gaps in [int(missing[name].sum())]
     ]
@@ -239,7 +292,10 @@ def test_always_guessing_one_class(spark):
         [("bad", "good", 29), ("good", "good", 90), ("medium", "good", 83)],
         "truth string, predicted string, files bigint",
     )
-    report = {(row["row_kind"], row["class_label"]): row for row in records(evaluation.class_report(cells))}
+    report = {
+        (row["row_kind"], row["class_label"]): row
+        for row in records(evaluation.class_report(cells))
+    }
     assert report["class", "bad"]["precision_value"] == report["class", "bad"]["f1"] == 0
     assert report["accuracy", ""]["f1"] == pytest.approx(0.4455, abs=1e-4)
     assert report["weighted", ""]["f1"] == pytest.approx(0.2747, abs=1e-4)
@@ -250,9 +306,13 @@ def test_equal_predictors_tie(spark):
     draw = random.Random(4)
     pairs = [(draw.choice("abcde"), draw.choice("abcdef")) for _ in range(500)]
     rows = [(model, *pair) for model in "xy" for pair in pairs] + [("z", t, "f") for t, _ in pairs]
-    cells = evaluation.tally(small_table(spark, rows, "model string, t string, p string"), "t", "p", ["model"])
+    cells = evaluation.tally(
+        small_table(spark, rows, "model string, t string, p string"), "t", "p", ["model"]
+    )
     board = evaluation.leaderboard(cells, "model")
-    assert tuples(board, "model", "predictor_rank", "is_best") == [("x", 1, True), ("y", 1, True), ("z", 3, False)]
+    assert tuples(board, "model", "predictor_rank", "is_best") == [
+        ("x", 1, True), ("y", 1, True), ("z", 3, False)
+    ]
 
 
 def test_baselines(feature_table, expected_features):
@@ -273,4 +333,6 @@ def test_baselines(feature_table, expected_features):
         | {"accuracy": float(np.mean(np.array(truth) == guess))}
         for name, guess in guesses.items()
     ]
-    assert_same(reports.baseline_leaderboard(feature_table).drop("predictor_rank", "is_best"), expected)
+    assert_same(
+        reports.baseline_leaderboard(feature_table).drop("predictor_rank", "is_best"), expected
+    )

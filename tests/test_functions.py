@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from fractions import Fraction
 
 from hypothesis import given, settings
@@ -31,7 +32,12 @@ def test_rounding_follows_the_exact_binary_value(spark):
 def test_quotients_round_halves_to_even(spark):
     pairs = [(a, b) for a in (*range(50), 9 * 10**17) for b in (7, 80, 2000, 4000, 8 * 10**17)]
     pairs = [(a, b) for a, b in pairs if a < 10**12 * b]
-    rounded = evaluate(spark, "a bigint, b bigint", [*pairs, (1, 0)], numbers.round_quotient(F.col("a"), F.col("b"), 3))
+    rounded = evaluate(
+        spark,
+        "a bigint, b bigint",
+        [*pairs, (1, 0)],
+        numbers.round_quotient(F.col("a"), F.col("b"), 3),
+    )
     assert rounded == [*(float(round(Fraction(a, b), 3)) for a, b in pairs), None]
 
 
@@ -53,14 +59,17 @@ def test_white_space_is_what_python_strips(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.text("a\n\r\x0b\x0c\x1c\x1f\x85\u2028 ", max_size=6), min_size=100, max_size=100))
+@given(
+    st.lists(st.text("a\n\r\x0b\x0c\x1c\x1f\x85\u2028 ", max_size=6), min_size=100, max_size=100)
+)
 def test_lines_are_counted_like_splitlines(spark, texts):
     counted = evaluate(spark, "s string", texts, text.line_count(F.col("s"), text.ANY_LINE_END))
     assert counted == [len(value.splitlines()) for value in texts]
 
 
 def test_only_ascii_letters_are_lowered(spark):
-    assert evaluate(spark, "s string", ["PyThon", "É\u212a"], text.ascii_lower(F.col("s"))) == ["python", "É\u212a"]
+    lowered = evaluate(spark, "s string", ["PyThon", "ÉK"], text.ascii_lower(F.col("s")))
+    assert lowered == ["python", "ÉK"]
 
 
 def test_constants_keep_every_character_and_bit(spark):
@@ -72,14 +81,26 @@ def test_constants_keep_every_character_and_bit(spark):
 def test_normalising(spark):
     cases = {
         "HTTPServer getURL a_b": "httpserver get url a b",
-        'def rankUser(user_id):\n    """Doc."""\n    return "x" + 100  # note': "def rank user user id return 100",
+        'def rankUser(user_id):\n    """Doc."""\n    return "x" + 100  # note': (
+            "def rank user user id return 100"
+        ),
         "a # it's\nswallowed 'b\nc": "a c",
         "a # comment\rstill comment\nb": "a b",
         'größe = "unclosed': "gr e unclosed",
         "": "",
     }
-    assert evaluate(spark, "s string", cases, terms.normalized(F.col("s"))) == list(cases.values())
-    assert evaluate(spark, "s string", cases.values(), terms.normalized(F.col("s"))) == list(cases.values())
+    normalized = terms.normalized(F.col("s"))
+    assert evaluate(spark, "s string", cases, normalized) == list(cases.values())
+    assert evaluate(spark, "s string", cases.values(), normalized) == list(cases.values())
+
+
+def test_identifiers_of_any_length_are_split_where_the_case_rises(spark):
+    draw = random.Random(6)
+    texts = ["".join(draw.choices("abAB1_ \u212a", k=draw.randrange(9))) for _ in range(5_000)]
+    texts.append("a1B" * 500_000)
+    spaced = (re.sub("(?<=[a-z])(?=[A-Z])|[^a-zA-Z0-9]", " ", value) for value in texts)
+    expected = [" ".join(value.lower().split()) for value in spaced]
+    assert evaluate(spark, "s string", texts, terms.normalized(F.col("s"))) == expected
 
 
 def test_pairs_form_after_short_words_are_dropped(spark):

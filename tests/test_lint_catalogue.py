@@ -72,4 +72,6 @@ def test_faults_are_found_and_sound_code_is_left_alone(spark):
 def test_odd_and_real_code_never_stops_the_job(spark):
     found = tuples(catalogue_findings(code_table(spark, odd_code.ALL)), "file_id", "severity")
     first_real = len(odd_code.ALL) - len(odd_code.REAL_MODULES)
-    assert not [file_id for file_id, severity in found if file_id >= first_real and severity == "error"]
+    assert not [
+        file_id for file_id, severity in found if file_id >= first_real and severity == "error"
+    ]

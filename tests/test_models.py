@@ -53,9 +53,11 @@ def test_held_out_accuracy(comparison, name):
     assert accuracy >= majority_share([row["quality_label"] for row in tested]) + 0.1
     assert accuracy >= MIN_ACCURACY.get(name, 0)
     assert summary[name]["accuracy"] == pytest.approx(accuracy)
-    assert summary[name]["n_test"] == len(tested) == math.ceil((len(tested) + summary[name]["n_train"]) / 5)
+    assert summary[name]["n_test"] == len(tested)
+    assert len(tested) == math.ceil((len(tested) + summary[name]["n_train"]) / 5)
     for row in tested:
-        assert sum(row["probabilities"]) == pytest.approx(1) and min(row["probabilities"]) >= 0
+        assert sum(row["probabilities"]) == pytest.approx(1)
+        assert min(row["probabilities"]) >= 0
         assert row["predicted_label"] == ("bad", "good", "medium")[np.argmax(row["probabilities"])]
 
 
@@ -69,7 +71,8 @@ def test_the_comparison_writes_its_evidence(comparison):
     importances = stored(folder, "feature_importances")
     for name in ("forest", "boosting"):
         own = [row for row in importances if row["model_name"] == name]
-        assert len(own) == 20 and 0 < sum(row["importance"] for row in own) <= 1 + 1e-9
+        assert len(own) == 20
+        assert 0 < sum(row["importance"] for row in own) <= 1 + 1e-9
         assert "mi_score" in [row["feature"] for row in own if row["feature_rank"] <= 5]
     metadata = json.loads((folder / "model_metadata.json").read_text())
     assert (metadata["model_name"], metadata["f1"]) == ("neural", summary["neural"]["weighted_f1"])
@@ -78,9 +81,13 @@ def test_the_comparison_writes_its_evidence(comparison):
 
 def test_the_saved_network_predicts_the_same(spark, data, comparison):
     folder, _ = comparison
-    reloaded = load_model(spark, str(folder)).model.predict(data.rows.where("split = 'test'"), data.state.labels)
+    reloaded = load_model(spark, str(folder)).model.predict(
+        data.rows.where("split = 'test'"), data.state.labels
+    )
     before = [row for row in stored(folder, "test_predictions") if row["model_name"] == "neural"]
-    assert tuples(reloaded, "file_id", "probabilities") == sorted((r["file_id"], r["probabilities"]) for r in before)
+    assert tuples(reloaded, "file_id", "probabilities") == sorted(
+        (r["file_id"], r["probabilities"]) for r in before
+    )
 
 
 def test_training_slows_down_and_stops_by_the_rules(comparison):
@@ -89,7 +96,8 @@ def test_training_slows_down_and_stops_by_the_rules(comparison):
     n_train = summary["neural"]["n_train"]
     best, stale, rate = epochs[0], -1, epochs[0]["learning_rate"]
     for number, epoch in enumerate(epochs, 1):
-        assert stale < 10 and (epoch["epoch"], epoch["learning_rate"]) == (number, rate)
+        assert stale < 10
+        assert (epoch["epoch"], epoch["learning_rate"]) == (number, rate)
         assert (epoch["n_validation"], epoch["n_fit"]) == (math.ceil(n_train / 5), n_train * 4 // 5)
         best, stale = (epoch, 0) if epoch["val_loss"] < best["val_loss"] else (best, stale + 1)
         rate /= 2 if stale == 5 else 1
@@ -103,22 +111,30 @@ def test_the_gradient_is_the_slope_of_the_loss():
     x, y = random.normal(size=(6, 4)), random.integers(2, size=6)
 
     def loss(at):
-        return -dense_layers.log_probabilities(at, sizes, x)[range(6), y].mean() + 0.1 * (at[:20] ** 2).sum()
+        logs = dense_layers.log_probabilities(at, sizes, x)
+        return -logs[range(6), y].mean() + 0.1 * (at[:20] ** 2).sum()
 
-    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
-    assert dense_layers.gradient(weights, sizes, x, y, (0, 0), 0.1, random) == pytest.approx(slopes, abs=1e-6)
+    slopes = [
+        (loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6
+    ]
+    gradient = dense_layers.gradient(weights, sizes, x, y, (0, 0), 0.1, random)
+    assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
 def toy_rows(spark, count):
-    return spark.range(count).selectExpr("id AS file_id", "id % 2 AS y", "array(id % 2 - 0.5D, sin(id)) AS features")
+    return spark.range(count).selectExpr(
+        "id AS file_id", "id % 2 AS y", "array(id % 2 - 0.5D, sin(id)) AS features"
+    )
 
 
 def test_shards_add_up_through_a_tree(spark, monkeypatch):
-    rows = toy_rows(spark, 100).selectExpr("y", "CAST(features AS array<float>)", "y = 1 AS held_out").repartition(7)
+    columns = ("y", "CAST(features AS array<float>)", "y = 1 AS held_out")
+    rows = toy_rows(spark, 100).selectExpr(*columns).repartition(7)
     work = partial(shard_work.evaluate_shard, dense_layers.initial_weights((2, 3, 2), 0), (2, 3, 2))
     flat = neural._sum_over_shards(rows, 7, work)
     monkeypatch.setattr(neural, "_FAN_IN", 2)
-    assert neural._sum_over_shards(rows, 7, work) == pytest.approx(flat) and flat[0] == flat[3] == 50
+    assert neural._sum_over_shards(rows, 7, work) == pytest.approx(flat)
+    assert flat[0] == flat[3] == 50
 
 
 @pytest.mark.parametrize(
@@ -129,11 +145,15 @@ def test_shards_add_up_through_a_tree(spark, monkeypatch):
 def test_models_cope_with_a_class_without_rows_and_reload(spark, tmp_path, learner):
     rows, labels = toy_rows(spark, 2_000), ["even", "odd", "unseen"]
     with examples(rows, n_classes=3, n_features=2) as train:
-        assert train.shards == 2 and train.balanced_weights() == [1, 1, 0]
+        assert train.shards == 2
+        assert train.balanced_weights() == [1, 1, 0]
         model = fit(learner, train)
     save_model(spark, str(tmp_path), model, "toy", labels, None, None)
     predictions = records(model.predict(rows, labels))
-    assert all(row["predicted_label"] == labels[row["y"]] and len(row["probabilities"]) == 3 for row in predictions)
+    assert all(
+        row["predicted_label"] == labels[row["y"]] and len(row["probabilities"]) == 3
+        for row in predictions
+    )
     assert_same(load_model(spark, str(tmp_path)).model.predict(rows, labels), predictions)
 
 
@@ -149,17 +169,23 @@ def test_new_files_are_classified_like_the_label_rule(spark, data_dir, model_dir
     for row in found:
         label = brute_force.label(texts[row["file_id"]])
         if label == "error":
-            assert (row["parse_ok"], row["predicted_label"], row["probability"]) == (False, None, None)
+            assert row["parse_ok"] is False
+            assert (row["predicted_label"], row["probability"]) == (None, None)
         else:
-            assert row["parse_ok"] and 0 < row["probability"] <= 1
+            assert row["parse_ok"]
+            assert 0 < row["probability"] <= 1
             agree.append(row["predicted_label"] == label)
     assert np.mean(agree) >= 0.9
 
 
 def test_state_that_does_not_fit_the_model_is_refused(spark, model_dir, tmp_path):
-    shutil.copytree(model_dir, tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc", "*.parquet.*"))
+    shutil.copytree(
+        model_dir, tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc", "*.parquet.*")
+    )
     scaler = tmp_path / "copy" / "scaler.json"
-    scaler.write_text(json.dumps({key: values[1:] for key, values in json.loads(scaler.read_text()).items()}))
+    scaler.write_text(
+        json.dumps({key: values[1:] for key, values in json.loads(scaler.read_text()).items()})
+    )
     with pytest.raises(SavedStateError, match="225 features"):
         Predictor.load(spark, str(tmp_path / "copy"))
     scaler.write_text(scaler.read_text()[:100])
@@ -170,9 +196,13 @@ def test_state_that_does_not_fit_the_model_is_refused(spark, model_dir, tmp_path
 def test_the_blind_model_never_sees_the_label_inputs(spark, data_dir, tmp_path):
     labeled = read_table(spark, data_dir, "labeled_files")
     honest = measure_leakage(labeled, str(tmp_path / "honest"))
-    scrambled = labeled.selectExpr("* EXCEPT (mi_score, avg_cc)", "sin(file_id) AS mi_score", "1D AS avg_cc")
+    scrambled = labeled.selectExpr(
+        "* EXCEPT (mi_score, avg_cc)", "sin(file_id) AS mi_score", "1D AS avg_cc"
+    )
     other = measure_leakage(scrambled, str(tmp_path / "scrambled"))
-    assert tuples(honest, "file_id", "predicted_blind") == tuples(other, "file_id", "predicted_blind")
+    assert tuples(honest, "file_id", "predicted_blind") == tuples(
+        other, "file_id", "predicted_blind"
+    )
     scores = json.loads((tmp_path / "honest" / "scores_report.json").read_text())
     floor = majority_share(tuples(honest.where("split = 'test'"), "quality_label")) + 0.1
     assert scores["full"]["accuracy"] > scores["blind"]["accuracy"] >= floor
@@ -196,7 +226,9 @@ def test_a_stopped_run_resumes_where_it_stopped(spark, data_dir, tmp_path, monke
     texts = [row["code"] for row in stored(data_dir, "raw_code") if row["code"] is not None]
     labels = [brute_force.label(code) for code in set(texts) if brute_force.tree_of(code)]
     n_test = math.ceil(len(labels) / 5)
-    assert summary[:7] == (len(texts), len(set(texts)), len(labels), 226, 3, len(labels) - n_test, n_test)
+    assert summary[:7] == (
+        len(texts), len(set(texts)), len(labels), 226, 3, len(labels) - n_test, n_test
+    )
     assert summary.accuracy >= majority_share(labels) + 0.1
 
     monkeypatch.setattr(phases, "train_and_save", stop)

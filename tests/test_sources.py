@@ -8,7 +8,6 @@ from types import SimpleNamespace
 
 import pytest
 
-from codeassay.sources.tables import small_table
 from codeassay.plans.curation import ingest_exports
 from codeassay.plans.dashboard import summarize
 from codeassay.queries import artifacts as queries
@@ -19,18 +18,24 @@ from codeassay.sources.csv_files import read_csv, write_csv
 from codeassay.sources.exports import parse_exports, read_export_files
 from codeassay.sources.increments import IncrementalTable
 from codeassay.sources.storage import shared_folder
+from codeassay.sources.tables import small_table
 from tests.support import assert_same, stored, table, tuples
 
 
 def test_csv_changes_no_character(spark, tmp_path):
     # Made-up texts of everything that troubles a CSV reader.
-    pieces = ["a", " ", '"', ",", "\\", "\n", "\r", "\r\n", "\0", "\ufeff", "é", "\t", "#", "\u2028", "😀"]
+    pieces = [
+        "a", " ", '"', ",", "\\", "\n", "\r", "\r\n", "\0", "\ufeff", "é", "\t", "#", "\u2028", "😀"
+    ]
     draw = random.Random(3)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(20_000)]
-    rows = [(text, i, texts[-i]) for i, text in enumerate([*texts[1:], None])] + [("x", -1, 'a"\n' * 500_000)]
+    rows = [(text, i, texts[-i]) for i, text in enumerate([*texts[1:], None])]
+    rows.append(("x", -1, 'a"\n' * 500_000))
     columns = {"first": "string", "id": "bigint", "last": "string"}
     path = str(tmp_path / "rows.csv")
-    write_csv(small_table(spark, [("earlier", -2, "run")], "first string, id bigint, last string"), path)
+    write_csv(
+        small_table(spark, [("earlier", -2, "run")], "first string, id bigint, last string"), path
+    )
     write_csv(small_table(spark, rows, "first string, id bigint, last string"), path)
 
     expected = {i: (first or None, last or None) for first, i, last in rows}
@@ -45,14 +50,18 @@ def test_csv_changes_no_character(spark, tmp_path):
 
 
 def read_like_python(export):
-    header, *rows = [row for row in csv.reader(io.StringIO(export["body"], newline="")) if row] or [[]]
+    lines = csv.reader(io.StringIO(export["body"], newline=""))
+    header, *rows = [row for row in lines if row] or [[]]
     convert = {"string": str, "bigint": int, "double": float}
     for row in rows:
         values, status = dict.fromkeys(LABELED_COLUMNS), "wrong_field_count"
         if len(row) == len(header):
             texts = dict(zip(header, row))
             try:
-                values = {c: convert[t](texts[c]) if texts.get(c) else None for c, t in LABELED_COLUMNS.items()}
+                values = {
+                    c: convert[t](texts[c]) if texts.get(c) else None
+                    for c, t in LABELED_COLUMNS.items()
+                }
                 status = "ok" if values["code"] and values["quality_label"] else "incomplete"
             except ValueError:
                 status = "bad_number"
@@ -64,13 +73,17 @@ def test_exports_are_read_like_python_reads_them(spark, data_dir, tmp_path):
     bodies = [
         "",
         "code,quality_label\r\n",
-        '\n"code",extra,quality_label,stars\r\n\r\n"a,""b""\r\n\r\n\0 ",,good,-7\n"""",x,"",\n""\n,,,',
+        '\n"code",extra,quality_label,stars\r\n\r\n"a,""b""\r\n\r\n\0 ",,good,-7\n'
+        '"""",x,"",\n""\n,,,',
         "quality_label,code,stars,mi_score\nok,x,1.0,1\nok,x,1,1e2\nok,x,1,1d\nok,x,1,1,1\n ,😀,,.5",
         "Code,quality_label\nx,good\n",
         'code,quality_label\n"' + 'say ""hi""\n' * 100_000 + '",bad\n',
     ]
     csv.field_size_limit(10**8)
-    exports = [*stored(data_dir, "labeled_exports"), *({"export_id": -1 - i, "body": b} for i, b in enumerate(bodies))]
+    exports = [
+        *stored(data_dir, "labeled_exports"),
+        *({"export_id": -1 - i, "body": b} for i, b in enumerate(bodies)),
+    ]
     expected = [row for export in exports for row in read_like_python(export)]
     assert_same(ingest_exports(table(spark, "labeled_exports", exports), str(tmp_path)), expected)
 
@@ -90,7 +103,13 @@ def test_broken_quoting_stays_in_its_own_file(spark, tmp_path):
 
 def test_checkouts_are_read_whole_however_they_are_named(spark, tmp_path, monkeypatch):
     root, body = tmp_path / "check outs", b"x = 1\n" * 100
-    wanted = ["__init__.py", "_private/.hidden/a.py", "k=v/[1] é%41.py", "pkg.py/gz.py", "d/" * 12 + "x.py"]
+    wanted = [
+        "__init__.py",
+        "_private/.hidden/a.py",
+        "k=v/[1] é%41.py",
+        "pkg.py/gz.py",
+        "d/" * 12 + "x.py",
+    ]
     files = {f"own/er+1/{path}": body for path in wanted} | {
         "own/sizes/500.py": b"\xff" + b"#" * 499,
         "own/sizes/499.py": b"#" * 499,
@@ -106,19 +125,40 @@ def test_checkouts_are_read_whole_however_they_are_named(spark, tmp_path, monkey
     monkeypatch.setattr(checkouts, "_EXTRA_FOLDERS_PER_TASK", 5)
 
     expected = [("own/er+1", path, 600, body.decode()) for path in sorted(wanted)]
-    assert tuples(checkouts.scan_checkouts(spark, str(root))) == [*expected, ("own/sizes", "500.py", 500, "#" * 499)]
+    assert tuples(checkouts.scan_checkouts(spark, str(root))) == [
+        *expected, ("own/sizes", "500.py", 500, "#" * 499)
+    ]
     assert checkouts.scan_checkouts(spark, str(tmp_path / "absent")).isEmpty()
 
 
 def saved(spark, name, bodies):
-    rows = [{"run_id": i, "file_name": name, "size_bytes": 1, "body": body} for i, body in enumerate(bodies)]
+    rows = [
+        {"run_id": i, "file_name": name, "size_bytes": 1, "body": body}
+        for i, body in enumerate(bodies)
+    ]
     return table(spark, "run_artifacts", rows)
 
 
 def test_damaged_state_gives_no_rows(spark):
     # Made-up files; in each list all but the first are damaged.
-    encoders = ['{"1": 5, "0": " A", "1": "b"}', '{"x": "a"}', '{"0": 1}', '{"0": null}', '{"0": "a"} x', None]
-    vocabularies = ['{"for in": 7}', '{"a": 1.0}', '{"a": "1"}', '{"a": 1', "", '[{"a": 1}]', "{'a': 1}", '{"a":1}]']
+    encoders = [
+        '{"1": 5, "0": " A", "1": "b"}',
+        '{"x": "a"}',
+        '{"0": 1}',
+        '{"0": null}',
+        '{"0": "a"} x',
+        None,
+    ]
+    vocabularies = [
+        '{"for in": 7}',
+        '{"a": 1.0}',
+        '{"a": "1"}',
+        '{"a": 1',
+        "",
+        '[{"a": 1}]',
+        "{'a': 1}",
+        '{"a":1}]',
+    ]
     scalers = [
         {"mean_": [1, 0.1], "scale_": [0, 2e-3], "feature_names": ["loc", "loc"], "extra": {}},
         {"mean_": [1], "scale_": [1, 2], "feature_names": ["a"]},
@@ -142,7 +182,8 @@ def test_damaged_state_gives_no_rows(spark):
     labeled = table(spark, "labeled_files", [{"file_id": 1, "loc": 4}, {"file_id": 2}])
     scaled = artifacts.newest_scaler(files).scale_columns(labeled, ["mi_score", "loc"])
     assert tuples(scaled) == [(1, "loc", 0, 3.0), (2, "loc", 0, -1.0)]
-    assert artifacts.newest_scaler(files.where("run_id > 0")).scale_columns(labeled, ["loc"]).isEmpty()
+    no_scaler = artifacts.newest_scaler(files.where("run_id > 0"))
+    assert no_scaler.scale_columns(labeled, ["loc"]).isEmpty()
 
 
 def test_saved_scalers_are_read_to_the_last_bit(spark, data_dir, tmp_path):
@@ -151,7 +192,9 @@ def test_saved_scalers_are_read_to_the_last_bit(spark, data_dir, tmp_path):
         if row["file_name"] == "scaler.json":
             try:
                 lists = json.loads(row["body"])
-                entries = list(zip(lists["feature_names"], lists["mean_"], lists["scale_"], strict=True))
+                entries = list(
+                    zip(lists["feature_names"], lists["mean_"], lists["scale_"], strict=True)
+                )
             except ValueError:
                 entries, damaged = [], damaged + 1
             expected += [(row["run_id"], i, *entry) for i, entry in enumerate(entries)]
@@ -163,13 +206,16 @@ def test_saved_scalers_are_read_to_the_last_bit(spark, data_dir, tmp_path):
 
 def test_metadata_and_the_dashboard(spark):
     bodies = [
-        '{"model_name": "a", "f1": 0.1, "f1": 1, "accuracy": 0.5, "n_features": 3, "labels": ["y", "x"]}',
+        '{"model_name": "a", "f1": 0.1, "f1": 1, "accuracy": 0.5,'
+        ' "n_features": 3, "labels": ["y", "x"]}',
         '{"model_name": "b", "f1": 1.0, "n_classes": 2.0, "labels": ["x", 1]}',
         '{"model_name": 7, "f1": "high", "accuracy": true, "labels": "x"}',
         '{"model_name": "cut',
         "[]",
     ]
-    files = saved(spark, "model_metadata.json", bodies).union(saved(spark, "scaler.json", ["{}"] * 6))
+    files = saved(spark, "model_metadata.json", bodies).union(
+        saved(spark, "scaler.json", ["{}"] * 6)
+    )
     assert tuples(artifacts.model_metadata(files)) == [
         (0, "ok", "a", 1.0, 0.5, 3, None, ["y", "x"]),
         (1, "ok", "b", 1.0, *[None] * 4),
@@ -178,17 +224,27 @@ def test_metadata_and_the_dashboard(spark):
         (4, "unreadable", *[None] * 6),
         (5, "missing", *[None] * 6),
     ]
-    pairs = [("good", "one two"), ("Good", "one two"), ("bad", "three"), ("bad", None), (None, "three")]
+    pairs = [
+        ("good", "one two"), ("Good", "one two"), ("bad", "three"), ("bad", None), (None, "three")
+    ]
     labeled = table(spark, "labeled_files", [{"quality_label": a, "code": b} for a, b in pairs])
     assert tuples(summarize(labeled, files)) == [(5, 1, 0, 2, 26 + 3, "a", 1.0, None, 0.0)]
 
 
 def test_the_dashboard_of_a_project_without_output(spark, tmp_path):
-    assert tuples(dashboard_summary(spark, str(tmp_path))) == [(0, 0, 0, 0, 0, None, None, None, 0.0)]
+    assert tuples(dashboard_summary(spark, str(tmp_path))) == [
+        (0, 0, 0, 0, 0, None, None, None, 0.0)
+    ]
 
 
 def test_inventory_of_real_folders(spark, tmp_path):
-    sizes = {"encoder.json": 256, "x_test.csv": 768, "rf_results.png": 1, "X_train.csv": 9, "notes.txt": 9}
+    sizes = {
+        "encoder.json": 256,
+        "x_test.csv": 768,
+        "rf_results.png": 1,
+        "X_train.csv": 9,
+        "notes.txt": 9,
+    }
     for name, size in sizes.items():
         (tmp_path / name).write_bytes(b" " * size)
     files = artifacts.read_run_folders(spark, {4: str(tmp_path), 5: str(tmp_path / "absent")})

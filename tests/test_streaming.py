@@ -23,7 +23,7 @@ from tests.test_submissions import assessments, submitted_texts
 
 
 def run_with_a_crash(spark, data_dir, name, make_job, folder):
-    """Land a shuffled table in three files, and crash after the second is stored but not committed."""
+    """Land a shuffled table in three files, and crash between storing and committing the second."""
     rows = pq.read_table(f"{data_dir}/{name}.parquet")
     order = random.Random(5).sample(range(rows.num_rows), rows.num_rows)
     landing = folder / "landing"
@@ -55,7 +55,9 @@ def fetches(data_dir):
 
 
 def test_curation(spark, data_dir, fetches, tmp_path):
-    job = run_with_a_crash(spark, data_dir, "raw_code", lambda out: CurateFiles(spark, out), tmp_path)
+    job = run_with_a_crash(
+        spark, data_dir, "raw_code", lambda out: CurateFiles(spark, out), tmp_path
+    )
     firsts = {row["code"]: row for row in sorted(fetches, key=lambda row: -row["file_id"])}
     expected = [
         {key: value for key, value in row.items() if key != "fetched_at"}
@@ -65,20 +67,26 @@ def test_curation(spark, data_dir, fetches, tmp_path):
         if brute_force.tree_of(code)
     ]
     assert_same(job.result(), expected)
-    rejected = sorted((row["file_id"],) for code, row in firsts.items() if not brute_force.tree_of(code))
+    rejected = sorted(
+        (row["file_id"],) for code, row in firsts.items() if not brute_force.tree_of(code)
+    )
     assert tuples(job.rejects(), "file_id") == rejected
 
 
 def test_daily_counts_use_utc_days(spark, data_dir, fetches, tmp_path):
     spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     try:
-        job = run_with_a_crash(spark, data_dir, "raw_code", lambda out: DailyLabelCounts(spark, out), tmp_path)
+        job = run_with_a_crash(
+            spark, data_dir, "raw_code", lambda out: DailyLabelCounts(spark, out), tmp_path
+        )
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     days = defaultdict(list)
     for row in fetches:
         if row["fetched_at"]:
-            days[row["fetched_at"].date(), brute_force.label(row["code"])].append(brute_force.metrics(row["code"]))
+            days[row["fetched_at"].date(), brute_force.label(row["code"])].append(
+                brute_force.metrics(row["code"])
+            )
     expected = [
         {"fetch_day": day, "quality_label": label, "files": len(found)}
         | {"mean_mi": None if label == "error" else mean(m["mi_score"] for m in found)}
@@ -88,7 +96,9 @@ def test_daily_counts_use_utc_days(spark, data_dir, fetches, tmp_path):
 
 
 def test_latest_versions(spark, data_dir, fetches, tmp_path):
-    job = run_with_a_crash(spark, data_dir, "raw_code", lambda out: LatestVersions(spark, out), tmp_path)
+    job = run_with_a_crash(
+        spark, data_dir, "raw_code", lambda out: LatestVersions(spark, out), tmp_path
+    )
     paths, never = defaultdict(list), datetime.min.replace(tzinfo=UTC)
     for row in sorted(fetches, key=lambda row: (row["fetched_at"] or never, row["file_id"])):
         paths[row["repo"], row["file_path"]].append(row)
@@ -103,9 +113,14 @@ def test_latest_versions(spark, data_dir, fetches, tmp_path):
 
 def test_each_submission_is_assessed_once(spark, data_dir, tmp_path):
     samples = read_table(spark, data_dir, "sample_snippets")
-    job = run_with_a_crash(spark, data_dir, "submissions", lambda out: AssessSubmissions(spark, out, samples), tmp_path)
+    job = run_with_a_crash(
+        spark, data_dir, "submissions", lambda out: AssessSubmissions(spark, out, samples), tmp_path
+    )
     result = job.result().drop("submitted_at")
-    assert_same(result, [{column: row[column] for column in result.columns} for row in assessments(data_dir)])
+    assert_same(
+        result,
+        [{column: row[column] for column in result.columns} for row in assessments(data_dir)],
+    )
 
 
 def test_streamed_predictions_equal_batch_predictions(spark, data_dir, model_dir, tmp_path):
@@ -115,7 +130,9 @@ def test_streamed_predictions_equal_batch_predictions(spark, data_dir, model_dir
         return ClassifySubmissions(spark, output_dir, samples, model_dir)
 
     job = run_with_a_crash(spark, data_dir, "submissions", make_job, tmp_path)
-    accepted = {key: text for key, text in submitted_texts(data_dir).items() if text and text.strip()}
+    accepted = {
+        key: text for key, text in submitted_texts(data_dir).items() if text and text.strip()
+    }
     batch = records(Predictor.load(spark, model_dir).classify(code_table(spark, accepted.values())))
     ids = list(accepted)
     assert_same(job.result(), [{"submission_id": ids[row.pop("file_id")], **row} for row in batch])

@@ -8,7 +8,12 @@ from tests.support import assert_same, stored, table, tuples
 
 def test_only_the_field_of_the_input_mode_counts(spark):
     samples = table(spark, "sample_snippets", [{"sample_name": "Clean", "code": "sample"}])
-    every_field = {"file_name": "a.py", "upload_bytes": b"upload", "pasted_text": " paste ", "sample_name": "Clean"}
+    every_field = {
+        "file_name": "a.py",
+        "upload_bytes": b"upload",
+        "pasted_text": " paste ",
+        "sample_name": "Clean",
+    }
     cases = [
         ("upload", {}, ("a.py", "ok", "upload")),
         ("paste", {}, ("Pasted code", "ok", " paste ")),
@@ -21,7 +26,10 @@ def test_only_the_field_of_the_input_mode_counts(spark):
         # Made-up damage: a byte order mark, then a sequence that is cut short.
         ("upload", {"upload_bytes": b"\xef\xbb\xbf\xf0\x9f\x98"}, ("a.py", "ok", "\ufeff\ufffd")),
     ]
-    rows = [{"submission_id": i, "input_mode": mode, **every_field, **odd} for i, (mode, odd, _) in enumerate(cases)]
+    rows = [
+        {"submission_id": i, "input_mode": mode, **every_field, **odd}
+        for i, (mode, odd, _) in enumerate(cases)
+    ]
     resolved = resolve(table(spark, "submissions", rows * 2), samples)
     assert tuples(resolved, "submission_id", "display_name", "status", "code") == [
         (i, *expected) for i, (*_, expected) in enumerate(cases)
@@ -33,7 +41,9 @@ def submitted_texts(data_dir):
     samples = {row["sample_name"]: row["code"] for row in stored(data_dir, "sample_snippets")}
     return {
         row["submission_id"]: {
-            "upload": None if row["upload_bytes"] is None else row["upload_bytes"].decode(errors="replace"),
+            "upload": None if row["upload_bytes"] is None else row["upload_bytes"].decode(
+                errors="replace"
+            ),
             "paste": row["pasted_text"],
             "sample": samples.get(row["sample_name"]),
         }.get(row["input_mode"])
@@ -46,7 +56,11 @@ def assessments(data_dir):
     for submission_id, text in submitted_texts(data_dir).items():
         status = "missing" if text is None else "ok" if text.strip() else "blank"
         found = brute_force.review(text) | brute_force.signals(text) if status == "ok" else {}
-        rows.append({"submission_id": submission_id, "status": status} | {c: found.get(c) for c in ASSESSMENT_COLUMNS})
+        rows.append(
+            {"submission_id": submission_id, "status": status} | {
+                c: found.get(c) for c in ASSESSMENT_COLUMNS
+            }
+        )
     return rows
 
 
