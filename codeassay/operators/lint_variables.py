@@ -41,8 +41,11 @@ def _mentions(files: DataFrame) -> DataFrame:
         rows("declarations", "position"),
         F.transform("syntax.exports", lambda item: row(item["name"], module, item, "position")),
     )
-    resolved = scopes.resolve_names(parse(files, **scopes.PARTS))
-    return resolved.select("file_id", F.inline(everything))
+    return (
+        scopes.resolve_names(parse(files, **scopes.PARTS))
+        .withColumn("has_star_import", F.array_contains("names.bindings.variable", "*"))
+        .select("file_id", "has_star_import", F.inline(everything))
+    )
 
 
 def _with_variable_facts(mentions: DataFrame) -> DataFrame:
@@ -80,16 +83,17 @@ def variable_rules() -> dict[str, Rule]:
     is_unused, never_has_value = ~F.col("is_used"), F.col("has_value_from").isNull()
     is_early = F.col("is_bound") & (never_has_value | (moment < F.col("has_value_from")))
     is_predefined = F.array_contains(strings(PREDEFINED_NAMES), F.col("name"))
-    has_no_fallback = F.col("at_home") & (in_function | (in_module & ~is_predefined))
+    may_be_imported = F.col("has_star_import")
+    has_no_fallback = in_function | (in_module & ~is_predefined & ~may_be_imported)
     is_assigned_here = F.array_contains("assigning_scopes", F.col("scope"))
     return {
         "used_before_assignment": Rule(
-            (usage == "read") & is_early & has_no_fallback,
+            (usage == "read") & F.col("at_home") & is_early & has_no_fallback,
             "'{name}' is read before it has a value",
             is_error=True,
         ),
         "undefined_export": Rule(
-            (usage == "export") & ~F.col("is_bound"),
+            (usage == "export") & ~F.col("is_bound") & ~may_be_imported,
             "__all__ lists '{name}', which the module doesn't define",
             is_error=True,
         ),

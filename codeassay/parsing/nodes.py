@@ -27,7 +27,8 @@ def _constant(node: ast.AST) -> str | None:
     """Text that is equal for constants of equal type and value. Huge integers only print as hex."""
     if type(node) is not ast.Constant:
         return None
-    return hex(node.value) if type(node.value) is int else ascii(node.value)
+    is_huge = type(node.value) is int and node.value.bit_length() > 1024
+    return hex(node.value) if is_huge else ascii(node.value)
 
 
 def _read_nodes(file: ParsedFile) -> list[tuple]:

@@ -55,6 +55,7 @@ SOUND = [
     "{'a': 1, 'a': 1, b: 2, 'b': 3}\nraise NotImplementedError\n",
     "f'{x:>10}'\n'%s%% %-5.2f' % (a, b)\n'%(a)s' % d\n'%s %s' % (*a,)\nn % 2\n",
     "'{0.x} {0[1]} {k!r:>{w}}'.format(a, k=1, w=2)\n'{} {}'.format(*a)\nformat(a)\ns.format(a)\n",
+    "from m import *\n__all__ = ['given']\nprint(early)\nearly = 1\n",
     "def (",
 ]
 
