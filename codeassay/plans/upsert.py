@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeassay.operators.partitioning import first_per_group
-from codeassay.operators.versions import PATH_KEY, merge_crawl
+from codeassay.operators.versions import merge_crawl
 from codeassay.plans.reporting import publish_report
-from codeassay.schemas import TABLES
+from codeassay.schemas import PATH_KEY, TABLES
 from codeassay.settings import Thresholds
 from codeassay.sources.increments import IncrementalTable
 

@@ -8,6 +8,7 @@ from codeassay.operators import features, reports
 from codeassay.operators.evaluation import class_report, tally
 from codeassay.operators.labeling import has_label_metrics, label_rule
 from codeassay.plans import modelling
+from codeassay.plans.leakage import measure_leakage
 from codeassay.plans.phases import CorpusToModel
 from codeassay.plans.prediction import Predictor, save_serving_model
 from codeassay.plans.training_set import TrainingSet, build_training_set
@@ -86,7 +87,7 @@ def leakage_free_predictions(
 ) -> DataFrame:
     """Predictions with and without the two metrics that the label is made from."""
     output_dir = output_dir or new_folder(spark, "leakage")
-    return modelling.measure_leakage(_labeled(spark, data_dir), output_dir)
+    return measure_leakage(_labeled(spark, data_dir), output_dir)
 
 
 def predict_new_files(
