@@ -1,10 +1,18 @@
-"""Fold, filter and build nested columns."""
+"""Fold, filter, search and group nested columns.
+
+A generated file can hold a hundred thousand names, so nothing here takes quadratic time.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from codeassay.functions.literals import constant
+
+# Up to this length, scanning an array is faster than bisecting it.
+_SCAN_LIMIT = 512
+
 
 def record(**fields: Column) -> Column:
     """A struct with the given field names."""
@@ -30,15 +38,58 @@ def total(numbers: Column, data_type: str = "bigint") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(data_type), lambda so_far, number: so_far + number)
 
 
+def first_from(ordered: Column, value: Column) -> Column:
+    """The first element of a sorted array that isn't below ``value``, by bisection; else null."""
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.get(ordered, further - 1) < value, further).otherwise(passed)
+
+    strides = constant([2**bit for bit in reversed(range(31))], "array<int>")
+    return F.get(ordered, F.aggregate(strides, F.lit(0), advance))
+
+
+def holds(ordered: Column, value: Column) -> Column:
+    """Whether a sorted array contains a value."""
+    scanned = F.when(F.array_size(ordered) <= _SCAN_LIMIT, F.array_contains(ordered, value))
+    return scanned.otherwise(first_from(ordered, value).eqNullSafe(value))
+
+
 def where_in(items: Column, field: str, values: Column) -> Column:
     """The structs of an array whose ``field`` is among ``values``."""
-    return let(values, lambda kept: F.filter(items, lambda x: F.array_contains(kept, x[field])))
+    return let(F.sort_array(values), lambda kept: F.filter(items, lambda x: holds(kept, x[field])))
 
 
 def where_follows(items: Column, predicate: Callable[[Column, Column], Column]) -> Column:
-    """Sort an array, and keep each element for which ``predicate(previous, element)`` holds."""
+    """Sort structs, and keep each one for which ``predicate(previous, struct)`` holds.
+
+    A kept struct gets its predecessor, which is null for the first, as the field ``previous``.
+    """
 
     def kept(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, i: predicate(F.get(ordered, i - 1), item))
+        def if_follows(item: Column, i: Column) -> Column:
+            previous = F.get(ordered, i - 1)
+            return F.when(predicate(previous, item), item.withField("previous", previous))
+
+        return F.array_compact(F.transform(ordered, if_follows))
 
     return let(F.sort_array(items), kept)
+
+
+def grouped(items: Column, key: str) -> Column:
+    """Cut structs into one sorted array for each value of ``key``, which is their first field."""
+
+    def groups(ordered: Column) -> Column:
+        def end_of_group(item: Column, i: Column) -> Column:
+            return F.when(~F.get(ordered, i + 1)[key].eqNullSafe(item[key]), i + 1)
+
+        def cut(ends: Column) -> Column:
+            def group(end: Column, i: Column) -> Column:
+                start = F.coalesce(F.get(ends, i - 1), F.lit(0))
+                return F.slice(ordered, start + 1, end - start)
+
+            return F.transform(ends, group)
+
+        return let(F.array_compact(F.transform(ordered, end_of_group)), cut)
+
+    return let(F.sort_array(items), groups)

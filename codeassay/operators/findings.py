@@ -1,11 +1,12 @@
 """What all lint rules share: how a rule is stated, and how its hits become findings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codeassay.functions.arrays import record
 from codeassay.functions.literals import constant, strings
 from codeassay.parsing.parts import COLUMN_BITS
 
@@ -21,6 +22,13 @@ class Rule(NamedTuple):
     is_error: bool = False
 
 
+class Check(NamedTuple):
+    """A file's array of (lint_rule, name, position) hits, and the rules behind them by title."""
+
+    hits: Column
+    rules: Mapping[str, Rule]
+
+
 def is_error(rules: Mapping[str, Rule], title: Column, name: Column) -> Column:
     """Whether a hit of the rule with the given title is an error rather than a warning."""
     always = strings(title for title, rule in rules.items() if rule.is_error)
@@ -42,8 +50,18 @@ def as_findings(hits: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     )
 
 
-def check_rows(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """Test rules that are conditions on (file_id, name, position, ...) rows, all in one pass."""
-    broken = F.array(*(F.when(rule.finds, title) for title, rule in rules.items()))
-    hits = rows.select("file_id", "name", "position", F.explode(broken).alias("lint_rule"))
-    return as_findings(hits.where(F.col("lint_rule").isNotNull()), rules)
+def titled(hit: Column, title: Column) -> Column:
+    """The (lint_rule, name, position) of something that breaks the rule with the given title."""
+    return record(lint_rule=title, name=hit["name"], position=hit["position"])
+
+
+def check_each(items: Column, rules_for: Callable[[Column], Mapping[str, Rule]]) -> Check:
+    """Test rules that are conditions on one item of an array, all in one pass over it."""
+    rules = {}
+
+    def hits_of(item: Column) -> Column:
+        rules.update(rules_for(item))
+        broken = F.array(*(F.when(rule.finds, title) for title, rule in rules.items()))
+        return F.transform(F.array_compact(broken), lambda title: titled(item, title))
+
+    return Check(F.flatten(F.transform(items, hits_of)), rules)

@@ -10,12 +10,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import count_where, record, where_follows, where_in
+from codeassay.functions.arrays import count_where, first_from, let, record, where_follows, where_in
 from codeassay.functions.literals import constant, strings
 from codeassay.functions.numbers import round_exact
 from codeassay.functions.text import ANY_LINE_END, line_count
 from codeassay.operators import scopes
-from codeassay.operators.findings import Rule, as_findings, is_error
+from codeassay.operators.findings import Rule, as_findings, is_error, titled
 from codeassay.operators.syntax import parse
 from codeassay.parsing.names import SIBLING_BINDINGS
 
@@ -42,17 +42,16 @@ def _star_imports() -> Column:
     return F.filter("names.bindings.mention", lambda mention: mention["usage"] == "star_import")
 
 
+@cache
 def _unread_bindings() -> Column:
-    unread = F.array_except("names.bindings.variable", "names.reads.variable")
+    """The bindings of variables that the file neither reads nor exports."""
+    used = F.concat("names.reads.variable", scopes.exported_variables())
+    unread = F.array_except("names.bindings.variable", used)
     return where_in(F.col("names.bindings"), "variable", unread)
 
 
 def _unused_imports() -> Column:
-    def is_private_import(binding: Column) -> Column:
-        is_exported = F.array_contains("syntax.exports.name", binding["variable"])
-        return binding["mention"]["usage"].isin("import", "dotted_import") & ~is_exported
-
-    return F.filter("unread", is_private_import)["mention"]
+    return F.filter("unread.mention", lambda bound: bound["usage"].isin("import", "dotted_import"))
 
 
 def _unused_locals() -> Column:
@@ -75,20 +74,27 @@ def _unused_locals() -> Column:
 def _redefinitions() -> Column:
     """Only siblings are compared, so alternatives in the branches of an if or try never clash."""
 
-    def replaces_unused(earlier: Column, later: Column) -> Column:
-        def lies_between(read: Column) -> Column:
-            is_between = read["position"].between(earlier["end"], later["end"])
-            return is_between & (read["name"] == later["name"])
-
+    def replaces(earlier: Column, later: Column) -> Column:
         return (
             ~earlier["is_assignment"]
             & (earlier["name"] == later["name"])
             & (earlier["block"] == later["block"])
             & (earlier["position"] < later["position"])
-            & ~F.exists("syntax.scopes", lambda scope: F.exists(scope["reads"], lies_between))
         )
 
-    return where_follows(F.col("syntax.siblings"), replaces_unused)
+    def spot(mention: Column, position: str) -> Column:
+        return record(name=mention["name"], position=mention[position])
+
+    def is_unread(later: Column, reads: Column) -> Column:
+        next_read = first_from(reads, spot(later["previous"], "end"))
+        return F.coalesce(next_read > spot(later, "end"), F.lit(True))
+
+    def unread_ones(replacing: Column) -> Column:
+        spots = F.transform(F.flatten("syntax.scopes.reads"), lambda read: spot(read, "position"))
+        needed = F.when(F.array_size(replacing) > 0, F.sort_array(spots))
+        return let(needed, lambda reads: F.filter(replacing, lambda later: is_unread(later, reads)))
+
+    return let(where_follows(F.col("syntax.siblings"), replaces), unread_ones)
 
 
 @cache
@@ -106,10 +112,8 @@ def core_rules() -> dict[str, Rule]:
 
 @cache
 def _hits_of(title: str) -> Column:
-    def titled(hit: Column) -> Column:
-        return record(lint_rule=F.lit(title), name=hit["name"], position=hit["position"])
-
-    return F.coalesce(F.transform(core_rules()[title].finds, titled), F.array())
+    hits = F.transform(core_rules()[title].finds, lambda hit: titled(hit, F.lit(title)))
+    return F.coalesce(hits, F.array())
 
 
 def _hits(*titles: str) -> Column:
@@ -117,7 +121,8 @@ def _hits(*titles: str) -> Column:
 
 
 def _with_rule_inputs(parsed: DataFrame) -> DataFrame:
-    return scopes.resolve_names(parsed).withColumn("unread", _unread_bindings())
+    resolved = scopes.resolve_names(parsed, "reads", "bindings")
+    return resolved.withColumn("unread", _unread_bindings())
 
 
 def lint_findings(files: DataFrame, *titles: str) -> DataFrame:

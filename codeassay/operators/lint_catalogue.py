@@ -5,11 +5,21 @@ meaning when a rule is added.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from codeassay.operators.lint_constructs import construct_findings
-from codeassay.operators.lint_variables import variable_findings
+from codeassay.operators import lint_constructs, lint_variables, scopes
+from codeassay.operators.findings import Rule, as_findings
+from codeassay.operators.syntax import parse
+
+
+def catalogue_rules() -> dict[str, Rule]:
+    """The rules by title."""
+    return {**lint_variables.check().rules, **lint_constructs.check().rules}
 
 
 def catalogue_findings(files: DataFrame) -> DataFrame:
-    """All findings beyond the core rules, in the same shape as those of the core rules."""
-    return variable_findings(files).unionByName(construct_findings(files))
+    """All findings beyond the core rules, in their shape, from one parse and without a shuffle."""
+    parsed = parse(files, **scopes.PARTS, **lint_constructs.PARTS)
+    resolved = scopes.resolve_names(parsed, *lint_variables.MOMENTS)
+    hits = F.concat(lint_variables.check().hits, lint_constructs.check().hits)
+    return as_findings(resolved.select("file_id", F.inline(hits)), catalogue_rules())

@@ -1,6 +1,6 @@
 """Lint rules about single constructs: misplaced statements, odd literals and broken formats.
 
-Each rule is a condition on one row, which holds a syntax node with two levels of its children.
+Each rule is a condition on one syntax node, which comes with two levels of its children.
 """
 
 import __future__
@@ -8,13 +8,12 @@ import __future__
 import ast
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import count_where, record, total, where_follows
+from codeassay.functions.arrays import count_where, let, record, total, where_follows
 from codeassay.functions.text import replace_each
-from codeassay.operators.findings import Rule, check_rows
-from codeassay.operators.syntax import parse
+from codeassay.operators.findings import Check, Rule, check_each
 from codeassay.parsing.nodes import excerpts
 
 # The kinds of node that the rules check, the module first, and the fields that they look into.
@@ -34,6 +33,8 @@ _CHECKED = {
 }
 _FOLLOWED = {**_CHECKED, ast.Expr: ["value"], ast.Attribute: ["value"], ast.ExceptHandler: ["type"]}
 
+PARTS = {"nodes": excerpts(list(_CHECKED), _FOLLOWED)}
+
 # A printf-style conversion: an optional key, flags, width and precision, then its letter.
 _CONVERSION = r"(?s)%(?:\([^)]*\))?[#0 +-]*(?:\*|\d+)?(?:\.(?:\*|\d*))?[hlL]?.?"
 
@@ -41,13 +42,12 @@ _CONVERSION = r"(?s)%(?:\([^)]*\))?[#0 +-]*(?:\*|\d+)?(?:\.(?:\*|\d*))?[hlL]?.?"
 _FORMAT_FIELD = r"[{]([^{}!:.\[]*)"
 
 
-def _children(field: str, node: Column | None = None) -> Column:
-    """The nodes in a field of the row's own node, or of one of its children."""
-    return (F.col("children") if node is None else node["children"])[field]
+def _children(node: Column, field: str) -> Column:
+    return node["children"][field]
 
 
-def _child(field: str, node: Column | None = None) -> Column:
-    return F.get(_children(field, node), 0)
+def _child(node: Column, field: str) -> Column:
+    return F.get(_children(node, field), 0)
 
 
 def _starred(nodes: Column) -> Column:
@@ -62,16 +62,16 @@ def _start_of_code(module: Column) -> Column:
     """The position of the first statement that is neither the docstring nor a future import."""
 
     def is_code(statement: Column, i: Column) -> Column:
-        is_docstring = (i == 0) & _child("value", statement)["text"].isNotNull()
+        is_docstring = (i == 0) & _child(statement, "value")["text"].isNotNull()
         return ~is_docstring & ~_is_future_import(statement["kind"], statement["name"])
 
-    return F.get(F.filter(_children("body", module), is_code), 0)["position"]
+    return F.get(F.filter(_children(module, "body"), is_code), 0)["position"]
 
 
-def _placement_rules() -> dict[str, Rule]:
-    kind, handlers = F.col("kind"), _children("handlers")
-    outside_function = F.col("scope_kind").isin("module", "class")
-    is_future = _is_future_import(kind, F.col("name"))
+def _placement_rules(node: Column) -> dict[str, Rule]:
+    kind, handlers = node["kind"], _children(node, "handlers")
+    outside_function = node["scope_kind"].isin("module", "class")
+    is_future = _is_future_import(kind, node["name"])
     features = __future__.all_feature_names
     all_but_last = F.slice(handlers, 1, F.greatest(F.array_size(handlers) - 1, F.lit(0)))
     return {
@@ -84,26 +84,26 @@ def _placement_rules() -> dict[str, Rule]:
             "yield or await stands outside any function",
         ),
         "jump_outside_loop": Rule(
-            kind.isin("Break", "Continue") & ~F.col("in_loop"),
+            kind.isin("Break", "Continue") & ~node["in_loop"],
             "break or continue has no loop",
         ),
         "bare_except_not_last": Rule(
-            (kind == "Try") & F.exists(all_but_last, lambda h: _child("type", h).isNull()),
+            (kind == "Try") & F.exists(all_but_last, lambda h: _child(h, "type").isNull()),
             "a bare except makes the handlers after it unreachable",
         ),
         "late_future_import": Rule(
-            is_future & (F.col("position") > F.col("start_of_code")),
+            is_future & (node["position"] > node["start_of_code"]),
             "a __future__ import must come before all other code",
         ),
         "unknown_future_feature": Rule(
-            is_future & F.exists(_children("names"), lambda item: ~item["name"].isin(features)),
+            is_future & F.exists(_children(node, "names"), lambda item: ~item["name"].isin(features)),
             "__future__ has no such feature",
         ),
     }
 
 
-def _compares_literal_by_identity() -> Column:
-    sides = F.concat(_children("left"), _children("comparators"))
+def _compares_literal_by_identity(node: Column) -> Column:
+    sides = F.concat(_children(node, "left"), _children(node, "comparators"))
 
     def is_literal(side: Column) -> Column:
         return ~side["constant"].isin("None", "True", "False", "Ellipsis")
@@ -112,10 +112,10 @@ def _compares_literal_by_identity() -> Column:
         has_literal = is_literal(sides[i]) | is_literal(sides[i + 1])
         return operator["kind"].isin("Is", "IsNot") & has_literal
 
-    return count_where(_children("ops"), is_fault) > 0
+    return count_where(_children(node, "ops"), is_fault) > 0
 
 
-def _repeated_key() -> Column:
+def _repeated_key(node: Column) -> Column:
     """A name or constant that a dictionary display gives different values, or null."""
 
     def spelling(node: Column) -> Column:
@@ -125,23 +125,24 @@ def _repeated_key() -> Column:
         unlike_any_other = F.concat(F.lit("#"), value["position"])
         return record(key=spelling(key), value=F.coalesce(spelling(value), unlike_any_other))
 
-    entries = F.zip_with(_children("keys"), _children("values"), entry)
+    entries = F.zip_with(_children(node, "keys"), _children(node, "values"), entry)
     clashes = where_follows(entries, lambda a, b: (a["key"] == b["key"]) & (a != b))
     return F.get(clashes, 0)["key"]
 
 
-def _expression_rules() -> dict[str, Rule]:
-    kind, test, raised, left = F.col("kind"), _child("test"), _child("exc"), _child("left")
-    raised_name = F.coalesce(raised["name"], _child("func", raised)["name"])
+def _expression_rules(node: Column) -> dict[str, Rule]:
+    kind = node["kind"]
+    test, raised, left = (_child(node, field) for field in ("test", "exc", "left"))
+    raised_name = F.coalesce(raised["name"], _child(raised, "func")["name"])
     is_print = (left["kind"] == "Name") & (left["name"] == "print")
-    has_fields = F.array_contains(_children("values")["kind"], "FormattedValue")
+    has_fields = F.array_contains(_children(node, "values")["kind"], "FormattedValue")
     return {
         "tuple_as_condition": Rule(
-            (test["kind"] == "Tuple") & (F.array_size(_children("elts", test)) > 0),
+            (test["kind"] == "Tuple") & (F.array_size(_children(test, "elts")) > 0),
             "a tuple as a condition is always true",
         ),
         "identity_with_literal": Rule(
-            (kind == "Compare") & _compares_literal_by_identity(),
+            (kind == "Compare") & _compares_literal_by_identity(node),
             "compare literals with ==, not is",
         ),
         "raise_not_implemented": Rule(
@@ -149,33 +150,33 @@ def _expression_rules() -> dict[str, Rule]:
             "NotImplemented is no exception; raise NotImplementedError",
         ),
         "print_chevron": Rule(
-            (_child("op")["kind"] == "RShift") & is_print,
+            (_child(node, "op")["kind"] == "RShift") & is_print,
             "print >> is old syntax; pass file= instead",
         ),
         "two_starred_targets": Rule(
-            (_child("ctx")["kind"] == "Store") & (_starred(_children("elts")) > 1),
+            (_child(node, "ctx")["kind"] == "Store") & (_starred(_children(node, "elts")) > 1),
             "only one target can be starred",
         ),
         "repeated_key": Rule(
-            (kind == "Dict") & (F.col("name") != ""),
+            (kind == "Dict") & (node["name"] != ""),
             "key {name} is given different values",
         ),
         "fstring_without_fields": Rule(
-            (kind == "JoinedStr") & ~F.col("in_format_spec") & ~has_fields,
+            (kind == "JoinedStr") & ~node["in_format_spec"] & ~has_fields,
             "this f-string formats nothing",
         ),
     }
 
 
-def _conversions() -> Column:
+def _conversions(node: Column) -> Column:
     """The conversions of a string literal on the left of ``%``, or null."""
-    found = F.regexp_extract_all(_child("left")["text"], F.lit(_CONVERSION), 0)
-    return F.when(_child("op")["kind"] == "Mod", F.array_remove(found, "%%"))
+    found = F.regexp_extract_all(_child(node, "left")["text"], F.lit(_CONVERSION), 0)
+    return F.when(_child(node, "op")["kind"] == "Mod", F.array_remove(found, "%%"))
 
 
-def _percent_format_rules() -> dict[str, Rule]:
-    conversions, right = F.col("conversions"), _child("right")
-    values = _children("elts", right)
+def _percent_format_rules(node: Column) -> dict[str, Rule]:
+    conversions, right = node["conversions"], _child(node, "right")
+    values = _children(right, "elts")
     keyed = count_where(conversions, lambda conversion: conversion.startswith("%("))
     taken = total(F.transform(conversions, lambda c: 1 + F.regexp_count(c, F.lit("[*]"))))
     has_unknown = F.exists(conversions, lambda conversion: ~conversion.rlike("[diouxXeEfFgGcrsa]$"))
@@ -192,15 +193,15 @@ def _percent_format_rules() -> dict[str, Rule]:
     }
 
 
-def _format_fields() -> Column:
+def _format_fields(node: Column) -> Column:
     """The fields of a string literal whose ``format`` method is called, or null."""
-    method = _child("func")
-    template = replace_each(_child("value", method)["text"], {"{{": ""})
+    method = _child(node, "func")
+    template = replace_each(_child(method, "value")["text"], {"{{": ""})
     return F.when(method["name"] == "format", F.regexp_extract_all(template, F.lit(_FORMAT_FIELD)))
 
 
-def _format_call_rules() -> dict[str, Rule]:
-    fields, arguments, keywords = F.col("fields"), _children("args"), _children("keywords")["name"]
+def _format_call_rules(node: Column) -> dict[str, Rule]:
+    fields, arguments, keywords = node["fields"], _children(node, "args"), _children(node, "keywords")["name"]
 
     def numbered(items: Column) -> Column:
         return F.transform(items, lambda _, i: i.cast("string"))
@@ -227,26 +228,28 @@ def _format_call_rules() -> dict[str, Rule]:
     }
 
 
-@cache
-def construct_rules() -> dict[str, Rule]:
-    """The rules by title."""
-    return _placement_rules() | _expression_rules() | _percent_format_rules() | _format_call_rules()
+def _rules(node: Column) -> dict[str, Rule]:
+    families = (_placement_rules, _expression_rules, _percent_format_rules, _format_call_rules)
+    return {title: rule for family in families for title, rule in family(node).items()}
 
 
-def construct_findings(files: DataFrame) -> DataFrame:
-    """One row per finding of the ``construct_rules``."""
-    nodes = F.col("syntax.nodes")
-    name = F.when(F.col("kind") == "Dict", _repeated_key()).otherwise(F.col("name"))
-    constructs = (
-        parse(files, nodes=excerpts(list(_CHECKED), _FOLLOWED))
-        .withColumn("start_of_code", _start_of_code(nodes[0]))
-        .select("file_id", "start_of_code", F.inline(nodes))
-        .withColumns(
-            {
-                "name": F.coalesce(name, F.lit("")),
-                "conversions": _conversions(),
-                "fields": _format_fields(),
-            }
-        )
+def _prepared(node: Column, start_of_code: Column) -> Column:
+    """A node with what several rules need to know of it, and with the name that findings cite."""
+    name = F.when(node["kind"] == "Dict", _repeated_key(node)).otherwise(node["name"])
+    return (
+        node.withField("name", F.coalesce(name, F.lit("")))
+        .withField("conversions", _conversions(node))
+        .withField("fields", _format_fields(node))
+        .withField("start_of_code", start_of_code)
     )
-    return check_rows(constructs, construct_rules())
+
+
+@cache
+def check() -> Check:
+    """The rules applied to a row parsed with ``PARTS``."""
+    nodes = F.col("syntax.nodes")
+
+    def prepared(start_of_code: Column) -> Column:
+        return F.transform(nodes, lambda node: _prepared(node, start_of_code))
+
+    return check_each(let(_start_of_code(nodes[0]), prepared), _rules)

@@ -1,33 +1,35 @@
 """Lint rules about the order and placement of what happens to a variable.
 
-Mentions become rows, and one window per variable tells each of them about the others. A variable
-belongs to one file, so no window outgrows a file.
+A file's mentions are grouped by variable. Each rule is a condition on one mention and on the facts
+that its group gives.
 """
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import record
+from codeassay.functions.arrays import grouped, holds, let, record
 from codeassay.functions.literals import strings
 from codeassay.operators import scopes
-from codeassay.operators.findings import Rule, check_rows
+from codeassay.operators.findings import Check, Rule, check_each
 from codeassay.operators.lint import PREDEFINED_NAMES
-from codeassay.operators.syntax import parse
 from codeassay.parsing.parts import COLUMN_BITS
 
+# The lists of mentions that the rules read, each with the field that tells where one takes effect.
+MOMENTS = {"reads": "position", "bindings": "takes_effect", "declarations": "position"}
 
-def _mentions(files: DataFrame) -> DataFrame:
-    """One row per read, binding, declaration and export; ``moment`` is where it takes effect."""
+
+def _mentions() -> Column:
+    """Every read, binding, declaration and export; ``moment`` is where it takes effect."""
 
     def row(variable: Column, scope: Column, mention: Column, moment: str) -> Column:
         return record(
             variable=variable,
             scope=scope,
-            scope_kind=scopes.kind_of_scope(scope),
-            **{field: mention[field] for field in ("name", "usage", "position")},
+            **{field: mention[field] for field in ("position", "name", "usage")},
             moment=mention[moment],
+            at_home=variable == scopes.variable_of(mention["name"], scope),
         )
 
     def rows(role: str, moment: str) -> Column:
@@ -35,65 +37,74 @@ def _mentions(files: DataFrame) -> DataFrame:
         return F.transform(resolved, lambda r: row(r["variable"], r["scope"], r["mention"], moment))
 
     module = F.lit(scopes.MODULE_SCOPE)
-    everything = F.concat(
-        rows("reads", "position"),
-        rows("bindings", "takes_effect"),
-        rows("declarations", "position"),
+    return F.concat(
+        *(rows(role, moment) for role, moment in MOMENTS.items()),
         F.transform("syntax.exports", lambda item: row(item["name"], module, item, "position")),
     )
-    return (
-        scopes.resolve_names(parse(files, **scopes.PARTS))
-        .withColumn("has_star_import", F.array_contains("names.bindings.variable", "*"))
-        .select("file_id", "has_star_import", F.inline(everything))
-    )
 
 
-def _with_variable_facts(mentions: DataFrame) -> DataFrame:
-    usage, moment = F.col("usage"), F.col("moment")
-    at_home = F.col("variable") == scopes.variable_of(F.col("name"), F.col("scope"))
-    reads = usage.isin("read", "annotation")
-    binds = ~reads & ~usage.isin("global", "nonlocal", "export")
-    # A binding made from another scope can come at any time, and `:=` can run before a read to
-    # its left.
-    gives_value_at = (
-        F.when(~binds | usage.isin("update", "annotate"), None)
-        .when(~at_home | (usage == "parameter"), 0)
+def _reads(mention: Column) -> Column:
+    return mention["usage"].isin("read", "annotation")
+
+
+def _binds(mention: Column) -> Column:
+    return ~mention["usage"].isin("read", "annotation", "global", "nonlocal", "export")
+
+
+def _gives_value_at(mention: Column) -> Column:
+    """A binding from another scope can come at any time, and ``:=`` before a read to its left."""
+    usage, moment = mention["usage"], mention["moment"]
+    return (
+        F.when(~_binds(mention) | usage.isin("update", "annotate"), None)
+        .when(~mention["at_home"] | (usage == "parameter"), 0)
         .when(usage == "store", moment - moment % 2**COLUMN_BITS)
         .otherwise(moment)
     )
-    facts = {
-        "is_bound": F.bool_or(binds),
-        "is_used": F.bool_or(reads),
-        "has_value_from": F.min(gives_value_at),
-        "imported_at": F.min(F.when(usage.endswith("import"), moment)),
-        "first_parameter": F.min(F.when(usage == "parameter", moment)),
-        "assigning_scopes": F.collect_set(F.when(binds & ~at_home, F.col("scope"))),
-    }
-    variable = Window.partitionBy("file_id", "variable")
-    return mentions.withColumns(
-        {"at_home": at_home, **{name: fact.over(variable) for name, fact in facts.items()}}
+
+
+def _with_facts(group: Column, may_be_imported: Column) -> Column:
+    """The mentions of one variable, each with the ``facts`` about that variable."""
+
+    def first_moment(usage: str) -> Column:
+        moments = F.transform(group, lambda m: F.when(m["usage"].endswith(usage), m["moment"]))
+        return F.array_min(moments)
+
+    def informed(mention: Column, known: Column) -> Column:
+        assigns = holds(known["assigning_scopes"], mention["scope"])
+        return mention.withField("facts", known["facts"]).withField("is_assigned_here", assigns)
+
+    facts = record(
+        is_bound=F.exists(group, _binds),
+        is_used=F.exists(group, _reads),
+        has_value_from=F.array_min(F.transform(group, _gives_value_at)),
+        imported_at=first_moment("import"),
+        first_parameter=first_moment("parameter"),
+        may_be_imported=may_be_imported,
+    )
+    assigning_scopes = F.filter(group, lambda m: ~m["at_home"] & _binds(m))["scope"]
+    return let(
+        record(facts=facts, assigning_scopes=assigning_scopes),
+        lambda known: F.transform(group, lambda mention: informed(mention, known)),
     )
 
 
-@cache
-def variable_rules() -> dict[str, Rule]:
-    """The rules by title. Each is a condition on a mention and the facts about its variable."""
-    usage, moment, scope_kind = F.col("usage"), F.col("moment"), F.col("scope_kind")
+def _rules(mention: Column) -> dict[str, Rule]:
+    usage, moment, facts = mention["usage"], mention["moment"], mention["facts"]
+    scope_kind = scopes.kind_of_scope(mention["scope"])
     in_module, in_function = scope_kind == "module", scope_kind == "function"
-    is_unused, never_has_value = ~F.col("is_used"), F.col("has_value_from").isNull()
-    is_early = F.col("is_bound") & (never_has_value | (moment < F.col("has_value_from")))
-    is_predefined = F.array_contains(strings(PREDEFINED_NAMES), F.col("name"))
-    may_be_imported = F.col("has_star_import")
+    is_unused, never_has_value = ~facts["is_used"], facts["has_value_from"].isNull()
+    is_early = facts["is_bound"] & (never_has_value | (moment < facts["has_value_from"]))
+    is_predefined = F.array_contains(strings(PREDEFINED_NAMES), mention["name"])
+    may_be_imported = facts["may_be_imported"]
     has_no_fallback = in_function | (in_module & ~is_predefined & ~may_be_imported)
-    is_assigned_here = F.array_contains("assigning_scopes", F.col("scope"))
     return {
         "used_before_assignment": Rule(
-            (usage == "read") & F.col("at_home") & is_early & has_no_fallback,
+            (usage == "read") & mention["at_home"] & is_early & has_no_fallback,
             "'{name}' is read before it has a value",
             is_error=True,
         ),
         "undefined_export": Rule(
-            (usage == "export") & ~F.col("is_bound") & ~may_be_imported,
+            (usage == "export") & ~facts["is_bound"] & ~may_be_imported,
             "__all__ lists '{name}', which the module doesn't define",
             is_error=True,
         ),
@@ -103,11 +114,11 @@ def variable_rules() -> dict[str, Rule]:
             is_error=True,
         ),
         "duplicate_parameter": Rule(
-            (usage == "parameter") & (moment > F.col("first_parameter")),
+            (usage == "parameter") & (moment > facts["first_parameter"]),
             "parameter '{name}' is named twice",
         ),
         "import_shadowed_by_loop": Rule(
-            (usage == "loop") & (F.col("imported_at") < moment),
+            (usage == "loop") & (facts["imported_at"] < moment),
             "loop variable '{name}' overwrites an import",
         ),
         "unused_exception": Rule(
@@ -119,12 +130,18 @@ def variable_rules() -> dict[str, Rule]:
             "local '{name}' is annotated and never used",
         ),
         "needless_declaration": Rule(
-            usage.isin("global", "nonlocal") & ~in_module & ~is_assigned_here,
+            usage.isin("global", "nonlocal") & ~in_module & ~mention["is_assigned_here"],
             "'{name}' is declared global or nonlocal where nothing assigns it",
         ),
     }
 
 
-def variable_findings(files: DataFrame) -> DataFrame:
-    """One row per finding of the ``variable_rules``."""
-    return check_rows(_with_variable_facts(_mentions(files)), variable_rules())
+@cache
+def check() -> Check:
+    """The rules applied to a row whose names were resolved for all of ``MOMENTS``."""
+
+    def informed(has_star_import: Column) -> Column:
+        variables = grouped(_mentions(), "variable")
+        return F.flatten(F.transform(variables, lambda group: _with_facts(group, has_star_import)))
+
+    return check_each(let(F.array_contains("names.bindings.variable", "*"), informed), _rules)

@@ -13,7 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import let, record
+from codeassay.functions.arrays import holds, let, record
 from codeassay.parsing.names import EXPORTS, SCOPES
 
 PARTS = {"scopes": SCOPES, "exports": EXPORTS}
@@ -26,17 +26,30 @@ def variable_of(name: Column, scope: Column) -> Column:
     return F.when(scope == MODULE_SCOPE, name).otherwise(F.concat_ws("@", name, scope))
 
 
-def _claims(scope: Column, number: Column) -> Column:
-    """A map from name to variable, for the names that a scope binds itself or declares global."""
+def exported_variables() -> Column:
+    """The module's variables that ``__all__`` lists. Its strings can't name those of a scope."""
+    return F.filter("syntax.exports.name", lambda name: ~name.contains("@"))
+
+
+def _claims(scope: Column) -> Column:
+    """The names that a scope binds itself, and those that it declares global, both sorted."""
     declarations = scope["declarations"]
     own = F.array_except(scope["bindings"]["name"], declarations["name"])
-    shared = F.array_distinct(F.filter(declarations, lambda d: d["usage"] == "global")["name"])
-    return F.map_from_entries(
-        F.concat(
-            F.transform(own, lambda name: record(name=name, variable=variable_of(name, number))),
-            F.transform(shared, lambda name: record(name=name, variable=name)),
+    shared = F.filter(declarations, lambda declaration: declaration["usage"] == "global")["name"]
+    return record(own=F.sort_array(own), shared=F.sort_array(shared))
+
+
+def _meaning(name: Column, visible: Column, claims: Column) -> Column:
+    """Visible scopes come outermost first, so the innermost claim overrides all others."""
+
+    def seen_from(outer_meaning: Column, scope: Column) -> Column:
+        return (
+            F.when(holds(claims[scope]["own"], name), variable_of(name, scope))
+            .when(holds(claims[scope]["shared"], name), name)
+            .otherwise(outer_meaning)
         )
-    )
+
+    return F.aggregate(visible, name, seen_from)
 
 
 def _resolved(role: str, claims: Column) -> Column:
@@ -44,11 +57,7 @@ def _resolved(role: str, claims: Column) -> Column:
 
     def of_scope(scope: Column, number: Column) -> Column:
         def resolve(mention: Column) -> Column:
-            name = mention["name"]
-            # Visible scopes come outermost first, so the innermost claim overrides all others.
-            variable = F.aggregate(
-                scope["visible"], name, lambda outer, inner: F.coalesce(claims[inner][name], outer)
-            )
+            variable = _meaning(mention["name"], scope["visible"], claims)
             return record(variable=variable, scope=number, mention=mention)
 
         return F.transform(scope[role], resolve)
@@ -57,21 +66,21 @@ def _resolved(role: str, claims: Column) -> Column:
 
 
 @cache
-def _names() -> Column:
-    roles = ("reads", "bindings", "declarations")
+def _names(roles: tuple[str, ...]) -> Column:
     return let(
         F.transform("syntax.scopes", _claims),
         lambda claims: record(**{role: _resolved(role, claims) for role in roles}),
     )
 
 
-def resolve_names(parsed: DataFrame) -> DataFrame:
+def resolve_names(parsed: DataFrame, *roles: str) -> DataFrame:
     """Add the struct ``names`` to rows parsed with ``PARTS``.
 
-    It holds the file's ``reads``, ``bindings`` and ``declarations``. Each is an array of the
-    ``variable`` meant, the number of the ``scope`` that it stands in, and the ``mention`` itself.
+    It holds the requested ones of the file's ``reads``, ``bindings`` and ``declarations``. Each is
+    an array of the ``variable`` meant, the number of the ``scope`` that it stands in, and the
+    ``mention`` itself.
     """
-    return parsed.withColumn("names", _names())
+    return parsed.withColumn("names", _names(roles))
 
 
 def kind_of_scope(number: Column) -> Column:

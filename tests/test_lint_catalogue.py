@@ -1,8 +1,6 @@
 """Each rule of the wider catalogue fires on its fault, and on nothing that merely resembles it."""
 
-from codeassay.operators.lint_catalogue import catalogue_findings
-from codeassay.operators.lint_constructs import construct_rules
-from codeassay.operators.lint_variables import variable_rules
+from codeassay.operators.lint_catalogue import catalogue_findings, catalogue_rules
 from tests import odd_code
 from tests.support import code_table, tuples
 
@@ -61,7 +59,7 @@ SOUND = [
 
 
 def test_every_rule_has_a_case(spark):
-    assert set(FAULTS.values()) == {*variable_rules(), *construct_rules()}
+    assert set(FAULTS.values()) == set(catalogue_rules())
 
 
 def test_faults_are_found_and_sound_code_is_left_alone(spark):

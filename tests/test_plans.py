@@ -32,6 +32,7 @@ def shuffles(plan):
         analysis.structure_features,
         analysis.lint_findings,
         analysis.lint_counts,
+        analysis.lint_full_catalogue,
         reviews.review_signals,
         reviews.review_reasons,
     ],
@@ -45,7 +46,7 @@ def test_analysis_parses_once_and_never_shuffles(spark, data_dir, large_input, q
 
 def test_names_are_resolved_once_for_all_rules(spark, data_dir, large_input):
     for query in (analysis.lint_findings, reviews.review_reasons, reviews.assess_submissions):
-        assert physical_plan(query(spark, data_dir)).count("map_from_entries") == 1
+        assert physical_plan(query(spark, data_dir)).count(".declarations.name") == 1
 
 
 def test_classifying_is_one_stage(spark, data_dir, model_dir, large_input):
