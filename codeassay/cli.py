@@ -15,11 +15,11 @@ from codeassay.plans.prediction import Predictor
 from codeassay.plans.reporting import log
 from codeassay.plans.training_set import FeatureSettings, TrainingSet, build_training_set
 from codeassay.queries import available_queries
-from codeassay.session import get_spark
+from codeassay.session import get_spark, size_shuffles
 from codeassay.settings import CollectionLimits, SplitSettings, Thresholds, VocabularySettings
 from codeassay.sources.checkouts import read_checkout_entries, scan_checkouts
 from codeassay.sources.exports import read_export_files
-from codeassay.sources.storage import write_table
+from codeassay.sources.storage import stored_bytes, write_table
 from codeassay.sources.tables import read_labeled, read_table, table_path
 from codeassay.streaming.base import read_landing
 from codeassay.streaming.crawl import CurateFiles, DailyLabelCounts, LatestVersions
@@ -204,4 +204,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    options.action(get_spark(options.master), options)
+    spark = get_spark(options.master)
+    if "data" in options and "landing" not in options:
+        size_shuffles(spark, stored_bytes(spark, options.data))
+    options.action(spark, options)

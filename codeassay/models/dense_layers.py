@@ -5,6 +5,7 @@ Parameters are one flat vector, so that tasks can add theirs up.
 
 from collections.abc import Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,6 +13,19 @@ import numpy as np
 _MOMENTUM_DECAY, _ENERGY_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
 
+class Regularization(NamedTuple):
+    """What keeps a network from memorising its rows.
+
+    ``dropout`` has one rate per hidden layer. The two penalties act on the first layer: ``l2`` on
+    its squared weights, and ``sparsity`` on the length of each input's weights, which switches
+    off the inputs that don't help (Yuan and Lin, 2006).
+    """
+
+    dropout: tuple[float, ...]
+    l2: float
+    sparsity: float
+
+
 def initial_weights(sizes: Sequence[int], seed: int) -> np.ndarray:
     """Uniform weights scaled to each layer's width (Glorot and Bengio, 2010), and zero biases."""
     random = np.random.default_rng(seed)
@@ -50,14 +64,13 @@ def gradient(
     sizes: Sequence[int],
     x: np.ndarray,
     y: np.ndarray,
-    dropout: Sequence[float],
-    l2: float,
+    regularization: Regularization,
     random: np.random.Generator,
 ) -> np.ndarray:
-    """The gradient of mean cross-entropy under dropout, plus an L2 penalty on the first layer."""
+    """The gradient of mean cross-entropy under dropout, plus that of the penalties."""
     layers = _layers(weights, sizes)
     inputs, gates = [x], []
-    for (matrix, bias), rate in zip(layers[:-1], dropout, strict=True):
+    for (matrix, bias), rate in zip(layers[:-1], regularization.dropout, strict=True):
         signal = inputs[-1] @ matrix + bias
         kept = (signal > 0) & (random.random(signal.shape) >= rate)
         gates.append(kept.astype(weights.dtype) / (1 - rate))
@@ -73,7 +86,9 @@ def gradient(
         slopes[depth][1][:] = error.sum(axis=0)
         if depth:
             error = error @ layers[depth][0].T * gates[depth - 1]
-    slopes[0][0][:] += 2 * l2 * layers[0][0]
+    first = layers[0][0]
+    lengths = np.sqrt((first * first).sum(axis=1, keepdims=True) + _EPSILON)
+    slopes[0][0][:] += first * (2 * regularization.l2 + regularization.sparsity / lengths)
     return result
 
 

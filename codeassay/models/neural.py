@@ -1,8 +1,9 @@
 """A neural softmax classifier, trained data-parallel with early stopping.
 
 In each epoch every shard runs mini-batch Adam over its own rows from the same starting point, and
-the results are averaged (McMahan et al., 2017). Only parameters travel. MLlib's perceptron has no
-mini-batches, dropout or per-epoch control, which the stopping and rate rules need.
+the results are averaged (McMahan et al., 2017). Only parameters travel, and the pass that scores
+one epoch already trains the next. MLlib's perceptron has no mini-batches, dropout or per-epoch
+control, which the stopping and rate rules need.
 """
 
 import math
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from codeassay.models import dense_layers, shard_work
 from codeassay.models.base import Examples, Model, model_input
+from codeassay.models.dense_layers import Regularization
+from codeassay.models.shard_work import EpochPlan
 from codeassay.operators.classes import StratifiedSplit
 from codeassay.operators.partitioning import cached
 from codeassay.settings import SplitSettings
@@ -95,16 +98,15 @@ def learning_curves(spark: SparkSession, model: Model) -> DataFrame:
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Hidden ReLU layers with their dropout, and when to slow down and stop.
+    """Hidden ReLU layers with their regularization, and when to slow down and stop.
 
     An epoch improves if its validation loss is the lowest so far. The rate halves after every
     ``halve_after`` epochs in a row that don't, and training ends after ``stop_after`` of them.
     """
 
     hidden: tuple[int, ...] = (128, 64)
-    dropout: tuple[float, ...] = (0.5, 0.3)
-    l2: float = 0.001
-    learning_rate: float = 0.001
+    regularization: Regularization = Regularization(dropout=(0.5, 0.3), l2=0.001, sparsity=0.03)
+    learning_rate: float = 0.004
     batch_size: int = 32
     max_epochs: int = 100
     halve_after: int = 5
@@ -119,40 +121,36 @@ class NetworkSettings:
         with cached(marked) as rows:
             return self._run_epochs(rows, train)
 
+    def _untrained(self, sizes: tuple[int, ...]) -> EpochPlan:
+        weights = dense_layers.initial_weights(sizes, self.seed)
+        state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
+        steps = (self.learning_rate, self.batch_size, self.regularization)
+        return EpochPlan(sizes, state, 0, *steps, seed=(self.seed, 0))
+
     def _run_epochs(self, rows: DataFrame, train: Examples) -> Network:
+        def run_pass(plan: EpochPlan) -> tuple[np.ndarray, EpochPlan]:
+            work = partial(shard_work.pass_over_shard, plan)
+            return shard_work.read_pass(plan, _sum_over_shards(rows, train.shards, work))
+
         sizes = (train.n_features, *self.hidden, train.n_classes)
-        start = dense_layers.initial_weights(sizes, self.seed)
-        state = np.stack([start, np.zeros_like(start), np.zeros_like(start)])
-        plan = shard_work.EpochPlan(
-            sizes, state, 0, self.learning_rate, self.batch_size, self.dropout, self.l2, (0, 0)
-        )
-        fitted = rows.where(~F.col("held_out"))
-        epochs, best_weights, stale = [], start, 0
-        while len(epochs) < self.max_epochs and stale < self.stop_after:
-            plan = _train_epoch(fitted, train.shards, plan._replace(seed=(self.seed, len(epochs))))
-            epoch = _evaluate(rows, train.shards, plan, len(epochs) + 1)
+        _, ahead = run_pass(self._untrained(sizes))
+        epochs, best_weights, stale = [], None, 0
+        while True:
+            plan = ahead._replace(seed=(self.seed, len(epochs) + 1))
+            scores, ahead = run_pass(plan)
+            epoch = _epoch(len(epochs) + 1, plan.learning_rate, scores)
             if all(epoch.val_loss < earlier.val_loss for earlier in epochs):
                 best_weights, stale = plan.state[0], 0
             else:
                 stale += 1
-                if stale % self.halve_after == 0:
-                    plan = plan._replace(learning_rate=plan.learning_rate / 2)
             epochs.append(epoch)
-        return Network(train.n_features, train.n_classes, sizes, best_weights, tuple(epochs))
-
-
-def _train_epoch(rows: DataFrame, shards: int, plan: shard_work.EpochPlan) -> shard_work.EpochPlan:
-    """Train every shard and average what they reached, weighted by their rows."""
-    total = _sum_over_shards(rows, shards, partial(shard_work.train_shard, plan))
-    if not total[0]:
-        return plan
-    mean = total / total[0]
-    return plan._replace(state=mean[2:].reshape(3, -1).astype(np.float32), steps_taken=int(mean[1]))
+            if len(epochs) >= self.max_epochs or stale >= self.stop_after:
+                return Network(sizes[0], sizes[-1], sizes, best_weights, tuple(epochs))
+            if stale and stale % self.halve_after == 0:
+                _, ahead = run_pass(plan._replace(learning_rate=plan.learning_rate / 2))
 
 
-def _evaluate(rows: DataFrame, shards: int, plan: shard_work.EpochPlan, number: int) -> Epoch:
-    work = partial(shard_work.evaluate_shard, plan.state[0], plan.sizes)
-    totals = _sum_over_shards(rows, shards, work).reshape(2, 3)
-    counts = totals[:, 0].astype(int)
-    means = totals[:, 1:] / np.maximum(counts, 1)[:, None]
-    return Epoch(number, *counts.tolist(), plan.learning_rate, *means.ravel().tolist())
+def _epoch(number: int, learning_rate: float, scores: np.ndarray) -> Epoch:
+    counts = scores[:, 0].astype(int)
+    means = scores[:, 1:] / np.maximum(counts, 1)[:, None]
+    return Epoch(number, *counts.tolist(), learning_rate, *means.ravel().tolist())

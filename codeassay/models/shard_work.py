@@ -24,8 +24,7 @@ class EpochPlan(NamedTuple):
     steps_taken: int
     learning_rate: float
     batch_size: int
-    dropout: Sequence[float]
-    l2: float
+    regularization: dense_layers.Regularization
     seed: tuple[int, int]
 
 
@@ -38,38 +37,47 @@ def _as_sum(shard: int, total: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": pa.array([shard], pa.int32()), "total": [packed]})
 
 
-def train_shard(plan: EpochPlan, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take one pass of Adam steps. Yields (rows, steps, state...), all but the first times rows."""
+def _score(plan: EpochPlan, x: np.ndarray, y: np.ndarray) -> tuple[int, float, int]:
+    logs = dense_layers.log_probabilities(plan.state[0], plan.sizes, x)
+    return len(y), -logs[np.arange(len(y)), y].sum(), (logs.argmax(axis=1) == y).sum()
+
+
+def pass_over_shard(plan: EpochPlan, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Score the plan's weights on all rows, and train on from them over the rows not held out.
+
+    Yields one vector for ``read_pass``, which can be added to those of other shards.
+    """
     shard = TaskContext.get().partitionId()
     random = np.random.default_rng([*plan.seed, shard])
-    state, step, rows = plan.state.copy(), plan.steps_taken, 0
+    state, step, scores = plan.state.copy(), plan.steps_taken, np.zeros((2, 3))
     for batch in batches:
         x, y = _matrix(batch["features"], plan.sizes[0]), batch["y"].to_numpy()
-        order = random.permutation(len(y))
-        for start in range(0, len(y), plan.batch_size):
+        held_out = batch["held_out"].to_numpy(zero_copy_only=False)
+        scores += [_score(plan, x[side], y[side]) for side in (~held_out, held_out)]
+        order = random.permutation(np.flatnonzero(~held_out))
+        for start in range(0, len(order), plan.batch_size):
             chosen = order[start : start + plan.batch_size]
             slope = dense_layers.gradient(
-                state[0], plan.sizes, x[chosen], y[chosen], plan.dropout, plan.l2, random
+                state[0], plan.sizes, x[chosen], y[chosen], plan.regularization, random
             )
             step += 1
             dense_layers.adam_step(state, slope, step, plan.learning_rate)
-        rows += len(y)
-    yield _as_sum(shard, rows * np.concatenate([[1.0, step], state.ravel()]))
-
-
-def evaluate_shard(
-    weights: np.ndarray, sizes: Sequence[int], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Yield (rows, summed cross-entropy, hits) for the fitted rows and then the held-out ones."""
-    totals = np.zeros((2, 3))
-    for batch in batches:
-        y = batch["y"].to_numpy()
-        logs = dense_layers.log_probabilities(weights, sizes, _matrix(batch["features"], sizes[0]))
-        losses, hits = -logs[np.arange(len(y)), y], logs.argmax(axis=1) == y
-        per_row = np.column_stack([np.ones(len(y)), losses, hits])
-        held_out = batch["held_out"].to_numpy(zero_copy_only=False)
-        totals += [per_row[~held_out].sum(axis=0), per_row[held_out].sum(axis=0)]
-    yield _as_sum(TaskContext.get().partitionId(), totals)
+    reached = scores[0, 0] * np.concatenate([[step], state.ravel()])
+    yield _as_sum(shard, np.concatenate([scores.ravel(), reached]))
+
+
+def read_pass(plan: EpochPlan, total: np.ndarray) -> tuple[np.ndarray, EpochPlan]:
+    """From the sum over all shards: the scores of a plan's weights, and where training got to.
+
+    The scores are (rows, summed cross-entropy, hits) of the fitted and of the held-out rows. The
+    new state is the mean of the shards' states, weighted by their fitted rows.
+    """
+    scores = total[:6].reshape(2, 3)
+    if not scores[0, 0]:
+        return scores, plan
+    mean = total[6:] / scores[0, 0]
+    state = mean[1:].reshape(plan.state.shape).astype(np.float32)
+    return scores, plan._replace(state=state, steps_taken=int(mean[0]))
 
 
 def total_of(sums: pa.Table) -> np.ndarray:

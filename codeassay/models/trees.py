@@ -149,7 +149,7 @@ class BoostingSettings:
     learning_rate: float = 0.1
     max_depth: int = 4
     row_share: float = 0.8
-    bins: int = 32
+    bins: int = 64
     seed: int = 42
 
     def fit(self, train: Examples) -> Boosting:

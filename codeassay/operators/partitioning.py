@@ -12,6 +12,9 @@ from codeassay.sources.storage import materialize
 BYTES_PER_CORE = 128 * 1024 * 1024
 MAX_BROADCAST_ROWS = 100_000
 
+# The largest limit per group that Spark applies before a shuffle.
+EARLY_LIMIT_ROWS = 1_000
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input before CPU-heavy work on its rows.
@@ -49,8 +52,8 @@ def top_per_group(
 ) -> DataFrame:
     """Keep the first ``k`` rows of each group and number them from 1 in the column ``rank``.
 
-    Spark applies the limit before the shuffle as well as after it, so a group of any size sends
-    at most ``k`` rows from each task.
+    Up to ``EARLY_LIMIT_ROWS``, Spark applies the limit before the shuffle as well as after it, so a
+    group of any size sends at most ``k`` rows from each task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     top = rows.withColumn(rank, place).where(F.col(rank) <= k)

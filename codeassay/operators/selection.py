@@ -3,21 +3,24 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import record
+from codeassay.functions.arrays import let, record
 from codeassay.functions.numbers import at_most
 from codeassay.functions.text import ascii_lower, decode_dropping
-from codeassay.operators.partitioning import broadcast_if_small, first_per_group, top_per_group
+from codeassay.operators.partitioning import (
+    EARLY_LIMIT_ROWS,
+    broadcast_if_small,
+    first_per_group,
+    top_per_group,
+)
 from codeassay.schemas import PATH_KEY, RAW_COLUMNS
 from codeassay.settings import CollectionLimits
+from codeassay.sources.storage import materialize
 
 COLLECTION_ORDER = ("search_no", "repo_rank", "file_rank")
 
-# The searches' shortlists meet in one task, so together they may hold this many entries.
-MAX_SHORTLISTED = 1_000_000
-
 _SELECTED = "repo string, search_no bigint, repo_rank bigint, repo_url string, stars bigint"
 
 
@@ -41,6 +44,12 @@ def matching_listings(
     )
 
 
+def with_turns(searches: DataFrame) -> DataFrame:
+    """Add ``turn``: each search's place in the order that they run in, from 0."""
+    turn = F.row_number().over(Window.orderBy("search_no")).cast("bigint") - 1
+    return searches.withColumn("turn", turn)
+
+
 def _take_turns(turns: Column, quota: int) -> Column:
     """Walk (search_no, shortlist) structs in order, each taking its first free candidates."""
 
@@ -54,19 +63,19 @@ def _take_turns(turns: Column, quota: int) -> Column:
                 stars=candidate["stars"],
             )
 
-        free = F.filter(turn["shortlist"], lambda c: ~F.array_contains(taken["repo"], c["repo"]))
-        return F.concat(taken, F.transform(F.slice(free, 1, quota), selected))
+        def free(gone: Column) -> Column:
+            return F.filter(turn["shortlist"], lambda c: ~F.array_contains(gone, c["repo"]))
+
+        return F.concat(taken, F.transform(F.slice(let(taken["repo"], free), 1, quota), selected))
 
     return F.aggregate(turns, F.array().cast(f"array<struct<{_SELECTED}>>"), take)
 
 
-def _select(searches: DataFrame, listings: DataFrame, quota: int, search_count: int) -> DataFrame:
-    places = quota * search_count
-    if places * search_count > MAX_SHORTLISTED:
-        raise ValueError(f"{search_count} searches of {quota} repositories are too many for a run")
-    by_stars = [F.desc("stars"), "repo", "listing_id"]
-    matches = matching_listings(searches, listings, search_count)
+def _select_together(matches: DataFrame, quota: int, search_count: int) -> DataFrame:
+    places, by_stars = quota * search_count, [F.desc("stars"), "repo", "listing_id"]
     best_listings = first_per_group(matches, ["search_no", "repo"], by_stars)
+    if search_count == 1:
+        best_listings = best_listings.orderBy(by_stars).limit(places)
     candidate = F.struct("place", "repo", "repo_url", "stars")
     return (
         top_per_group(best_listings, ["search_no"], by_stars, places, "place")
@@ -77,6 +86,23 @@ def _select(searches: DataFrame, listings: DataFrame, quota: int, search_count:
     )
 
 
+def _select(searches: DataFrame, listings: DataFrame, quota: int, search_count: int) -> DataFrame:
+    group_size = max(1, EARLY_LIMIT_ROWS // max(quota, 1))
+    if search_count <= group_size:
+        matches = matching_listings(searches, listings, search_count)
+        return _select_together(matches, quota, search_count)
+
+    def taken_by_group(start: int, free: DataFrame) -> DataFrame:
+        group = with_turns(searches).where(F.col("turn").between(start, start + group_size - 1))
+        return _select_together(matching_listings(group, free, group_size), quota, group_size)
+
+    taken = materialize(taken_by_group(0, listings), "repositories")
+    for start in range(group_size, search_count, group_size):
+        free = listings.join(broadcast_if_small(taken, row_bound=start * quota), "repo", "anti")
+        taken = materialize(taken.unionByName(taken_by_group(start, free)), "repositories")
+    return taken
+
+
 def select_repositories(
     searches: DataFrame, listings: DataFrame, limits: CollectionLimits = CollectionLimits()
 ) -> DataFrame:
@@ -84,7 +110,7 @@ def select_repositories(
 
     Taking turns is sequential, but no search can need more candidates than all searches take
     together. So the catalogue is reduced to those shortlists in parallel, and only they are
-    walked in order.
+    walked in order. Hundreds of searches go in groups, which keeps the shortlists short.
     """
     return _select(searches, listings, limits.repos_per_search, searches.count())
 

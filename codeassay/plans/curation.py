@@ -2,13 +2,13 @@
 
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeassay.operators.dedupe import count_copies, drop_copies
 from codeassay.operators.labeling import ERROR_LABEL, with_labels
 from codeassay.operators.partitioning import cached
-from codeassay.operators.selection import collect_files
+from codeassay.operators.selection import collect_files, with_turns
 from codeassay.plans.reporting import log, publish_report
 from codeassay.schemas import LABELED_COLUMNS, RAW_COLUMNS, TABLES
 from codeassay.settings import CollectionLimits, Thresholds
@@ -79,9 +79,8 @@ def store_collected(files: DataFrame, output_dir: str) -> DataFrame | None:
 
 def _numbered(collected: DataFrame, searches: DataFrame, limits: CollectionLimits) -> DataFrame:
     """Add a ``file_id`` that follows the collection order, without sorting the files."""
-    turn = F.row_number().over(Window.orderBy("search_no")).cast("bigint") - 1
     repo_place = F.col("turn") * limits.repos_per_search + F.col("repo_rank") - 1
-    in_turns = collected.join(searches.select("search_no", turn.alias("turn")), "search_no")
+    in_turns = collected.join(with_turns(searches).select("search_no", "turn"), "search_no")
     return in_turns.withColumn("file_id", repo_place * limits.files_per_repo + F.col("file_rank"))
 
 

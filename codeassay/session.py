@@ -14,6 +14,17 @@ DEFAULT_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Code packs tightly and is slow to analyse, so tasks read less than Spark's default, and a lost
+# one costs minutes. Rows are whole files, so fewer are decoded at a time.
+TUNING = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
+
+# About this much stored code fills a shuffle partition of 128 MB.
+_STORED_BYTES_PER_PARTITION = 32 * 1024 * 1024
+_MAX_SHUFFLE_PARTITIONS = 200_000
+
 _CONCURRENT_JOBS = 4
 
 
@@ -22,7 +33,26 @@ def get_spark(master: str | None = None, conf: Mapping[str, str] | None = None)
     builder = SparkSession.builder.appName("codeassay")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_CONF, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_CONF, **(conf or {})}).getOrCreate()
+    set_if_unset(spark, TUNING)
+    return spark
+
+
+def set_if_unset(spark: SparkSession, conf: Mapping[str, str]) -> None:
+    """Apply settings, except those that the user or the cluster has chosen."""
+    for key, value in conf.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give shuffles enough partitions for an input of this stored size, unless a number is set.
+
+    Adaptive execution merges the partitions of small shuffles, but can't split an aggregate's.
+    """
+    needed = min(input_bytes // _STORED_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    set_if_unset(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

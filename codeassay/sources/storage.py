@@ -66,6 +66,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if the path is absent."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a small folder; none if the folder is absent."""
     file_system, location = _locate(spark, folder)

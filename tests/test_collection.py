@@ -59,6 +59,26 @@ def test_repositories_already_taken_use_no_quota(spark):
     ]
 
 
+@pytest.mark.parametrize(("search_count", "quota"), [(230, 10), (2, 1_200), (2, 10**6)])
+def test_any_number_of_searches_and_any_quota_are_served_exactly(spark, search_count, quota):
+    searches = [search(3 * n, stars_above=(1 - n) % 7 * 40) for n in range(search_count)]
+    listings = [listing(i, f"r{i % 2_500}", i * 7_919 % 1_000) for i in range(3_000)]
+    by_stars = sorted(listings, key=lambda row: (-row["stars"], row["repo"]))
+    expected = {}
+    for one in searches:
+        matches = dict.fromkeys(r["repo"] for r in by_stars if r["stars"] > one["stars_above"])
+        free = [repo for repo in matches if repo not in expected]
+        expected |= {repo: (one["search_no"], rank) for rank, repo in enumerate(free[:quota], 1)}
+    taken = selection.select_repositories(
+        table(spark, "repo_searches", searches),
+        table(spark, "repo_listings", listings),
+        CollectionLimits(repos_per_search=quota),
+    )
+    assert tuples(taken, "search_no", "repo_rank", "repo") == sorted(
+        (*place, repo) for repo, place in expected.items()
+    )
+
+
 def test_which_entries_qualify_and_in_what_order(spark):
     kept = ["_x.py", "z.py", "a/x.py", "a-b/x.py", "a/b/x.py"]
     entries = [entry(path) for path in kept * 2] + [

@@ -9,9 +9,11 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from codeassay.models import dense_layers, neural, shard_work
 from codeassay.models.base import Examples, examples, fit
+from codeassay.models.dense_layers import Regularization
 from codeassay.models.neural import NetworkSettings, learning_curves
 from codeassay.models.store import load_model, save_model
 from codeassay.models.trees import COMPACT_FOREST, BoostingSettings, ForestSettings
@@ -112,12 +114,13 @@ def test_the_gradient_is_the_slope_of_the_loss():
 
     def loss(at):
         logs = dense_layers.log_probabilities(at, sizes, x)
-        return -logs[range(6), y].mean() + 0.1 * (at[:20] ** 2).sum()
+        lengths = np.linalg.norm(at[:20].reshape(4, 5), axis=1)
+        return -logs[range(6), y].mean() + 0.1 * (lengths**2).sum() + 0.2 * lengths.sum()
 
     slopes = [
         (loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6
     ]
-    gradient = dense_layers.gradient(weights, sizes, x, y, (0, 0), 0.1, random)
+    gradient = dense_layers.gradient(weights, sizes, x, y, Regularization((0, 0), 0.1, 0.2), random)
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
@@ -130,13 +133,26 @@ def toy_rows(spark, count):
 def test_shards_add_up_through_a_tree(spark, monkeypatch):
     columns = ("y", "CAST(features AS array<float>)", "y = 1 AS held_out")
     rows = toy_rows(spark, 100).selectExpr(*columns).repartition(7)
-    work = partial(shard_work.evaluate_shard, dense_layers.initial_weights((2, 3, 2), 0), (2, 3, 2))
+    work = partial(shard_work.pass_over_shard, NetworkSettings()._untrained((2, 3, 3, 2)))
     flat = neural._sum_over_shards(rows, 7, work)
     monkeypatch.setattr(neural, "_FAN_IN", 2)
     assert neural._sum_over_shards(rows, 7, work) == pytest.approx(flat)
     assert flat[0] == flat[3] == 50
 
 
+def test_on_noise_the_rate_halves_and_the_best_epoch_is_kept(spark):
+    noise = toy_rows(spark, 200).withColumn("y", F.pmod(F.xxhash64("file_id"), 2))
+    settings = NetworkSettings(halve_after=2, stop_after=5)
+    with examples(noise, n_classes=2, n_features=2) as train:
+        model = fit(settings, train)
+    best, *stale = model.epochs[-6:]
+    assert best == min(model.epochs, key=lambda epoch: epoch.val_loss)
+    assert [best.learning_rate / epoch.learning_rate for epoch in stale] == [1, 1, 2, 2, 4]
+    predictions = records(model.with_probabilities(noise))
+    loss = -sum(math.log(row["probabilities"][row["y"]]) for row in predictions)
+    assert loss == pytest.approx(best.n_fit * best.train_loss + best.n_validation * best.val_loss)
+
+
 @pytest.mark.parametrize(
     "learner",
     [ForestSettings(trees=3), BoostingSettings(iterations=2), NetworkSettings(max_epochs=2)],

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from codeassay.operators import partitioning, selection
-from codeassay.operators.partitioning import broadcast_if_small
+from codeassay.operators.partitioning import EARLY_LIMIT_ROWS, broadcast_if_small
 from codeassay.plans.prediction import Predictor
 from codeassay.queries import analysis, collection, curation, reports, reviews, terms
 from codeassay.settings import CollectionLimits
@@ -101,7 +101,8 @@ def test_only_small_tables_are_broadcast(spark):
     assert broadcast_if_small(rows, max_rows=100, row_bound=101) is rows
 
 
-def test_shortlists_that_would_overload_one_task_are_refused(spark, data_dir):
+def test_the_longest_shortlists_are_still_cut_before_the_shuffle(spark, data_dir):
     catalogue = [read_table(spark, data_dir, name) for name in ("repo_searches", "repo_listings")]
-    with pytest.raises(ValueError, match="too many"):
-        selection.select_repositories(*catalogue, CollectionLimits(repos_per_search=10**6))
+    limits = CollectionLimits(repos_per_search=EARLY_LIMIT_ROWS // catalogue[0].count())
+    plan = physical_plan(selection.select_repositories(*catalogue, limits))
+    assert re.search(rf"WindowGroupLimit .* {EARLY_LIMIT_ROWS}, Partial", plan)
