@@ -5,22 +5,34 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from codeassay.functions.text import decode_replacing
 from codeassay.operators.review import review
 from codeassay.plans import curation, modelling
+from codeassay.plans.dashboard import summarize
 from codeassay.plans.phases import PHASES, CorpusToModel
 from codeassay.plans.prediction import Predictor
 from codeassay.plans.reporting import log
 from codeassay.plans.training_set import FeatureSettings, TrainingSet, build_training_set
+from codeassay.plans.upsert import LabeledDataset
 from codeassay.queries import available_queries
 from codeassay.session import get_spark, size_shuffles
 from codeassay.settings import CollectionLimits, SplitSettings, Thresholds, VocabularySettings
+from codeassay.sources.artifacts import inventory, read_run_folders
 from codeassay.sources.checkouts import read_checkout_entries, scan_checkouts
 from codeassay.sources.exports import read_export_files
 from codeassay.sources.storage import stored_bytes, write_table
-from codeassay.sources.tables import read_labeled, read_table, table_path
+from codeassay.sources.tables import (
+    read_labeled,
+    read_table,
+    read_table_or_empty,
+    small_table,
+    table_path,
+)
 from codeassay.streaming.base import read_landing
 from codeassay.streaming.crawl import CurateFiles, DailyLabelCounts, LatestVersions
 from codeassay.streaming.submissions import AssessSubmissions, ClassifySubmissions
@@ -76,6 +88,14 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     curation.ingest_exports(read_export_files(spark, options.exports), options.output)
 
 
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge the landed files into a dataset of one row per path, which labeled_files starts."""
+    dataset = LabeledDataset(spark, options.output)
+    if dataset.read().isEmpty():
+        dataset.load(read_table_or_empty(spark, options.data, "labeled_files"))
+    dataset.merge(read_table(spark, options.data, "raw_code"), _settings(Thresholds, options))
+
+
 def _features(spark: SparkSession, options: Namespace) -> None:
     """Build, split and standardise the features of a labelled dataset."""
     settings = FeatureSettings(
@@ -117,6 +137,24 @@ def _review(spark: SparkSession, options: Namespace) -> None:
     _store(review(files).drop("code"), options.output, "reviews").groupBy("verdict").count().show()
 
 
+def _assess(spark: SparkSession, options: Namespace) -> None:
+    """Review a few files from this machine, and show the results. Blank files are passed over."""
+    uploads = [(str(path), path.read_bytes()) for path in options.files]
+    files = small_table(spark, uploads, "file_name string, content binary")
+    review(files.withColumn("code", decode_replacing(F.col("content")))).select(
+        "file_name", "verdict", "confidence", "quality_score", "explanation.message"
+    ).orderBy("file_name").show(len(uploads), truncate=False, vertical=True)
+
+
+def _dashboard(spark: SparkSession, options: Namespace) -> None:
+    """Show the headline figures of a labelled dataset and of some training runs."""
+    artifacts = read_run_folders(spark, dict(enumerate(options.runs or [options.data], 1)))
+    labeled = read_table_or_empty(spark, options.data, "labeled_files")
+    summarize(labeled, artifacts).show(truncate=False, vertical=True)
+    listed = inventory(artifacts).orderBy("run_id", "kind", "list_no")
+    listed.show(listed.count(), truncate=False)
+
+
 def _follow_crawl(spark: SparkSession, options: Namespace) -> None:
     """Keep a table up to date as fetched files land."""
     job = _CRAWL_JOBS[options.job](spark, options.output, _settings(Thresholds, options))
@@ -165,6 +203,7 @@ def _parser() -> ArgumentParser:
     collect.add_argument("--checkouts", help=f"{_FOLDERS['checkouts']}; else tree_entries is read")
     curate = command(_curate, "data", "output", settings=[Thresholds])
     command(_ingest, "exports", "output")
+    command(_merge, "data", "output", settings=[Thresholds])
 
     features = command(_features, "data", "output", settings=[VocabularySettings, SplitSettings])
     features.add_argument("--table", default="labeled_files", help="default: %(default)s")
@@ -180,6 +219,9 @@ def _parser() -> ArgumentParser:
     run = command(_run, "data", "output", settings=[Thresholds])
     run.add_argument("--phase", choices=PHASES, help="run only this phase, finished or not")
     command(_review, "checkouts", "output", settings=[CollectionLimits])
+    command(_assess).add_argument("files", nargs="+", type=Path, metavar="FILE")
+    dashboard = command(_dashboard, "data")
+    dashboard.add_argument("--runs", nargs="+", help="output folders, oldest first; else --data")
 
     crawl = command(_follow_crawl, "landing", "output", settings=[Thresholds])
     crawl.add_argument("job", choices=_CRAWL_JOBS)

@@ -36,11 +36,11 @@ def is_error(rules: Mapping[str, Rule], title: Column, name: Column) -> Column:
 
 
 def as_findings(hits: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """Give (file_id, lint_rule, name, position) rows their line, column, severity and message."""
+    """Give (..., lint_rule, name, position) rows their line, column, severity and message."""
     title, name, position = F.col("lint_rule"), F.col("name"), F.col("position")
     messages = constant({key: rule.message for key, rule in rules.items()}, "map<string, string>")
     return hits.select(
-        "file_id",
+        *(column for column in hits.columns if column not in ("lint_rule", "name", "position")),
         title,
         F.shiftright(position, COLUMN_BITS).alias("line"),
         (position % 2**COLUMN_BITS).alias("col"),

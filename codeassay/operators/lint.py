@@ -126,9 +126,10 @@ def _with_rule_inputs(parsed: DataFrame) -> DataFrame:
 
 
 def lint_findings(files: DataFrame, *titles: str) -> DataFrame:
-    """One row per finding of the named core rules, or of all, with its severity and message."""
+    """One row per finding of the named core rules, or of all, with its file's other columns."""
+    kept = [column for column in files.columns if column != "code"]
     resolved = _with_rule_inputs(parse(files, **PARTS))
-    return as_findings(resolved.select("file_id", F.inline(_hits(*titles))), core_rules())
+    return as_findings(resolved.select(*kept, F.inline(_hits(*titles))), core_rules())
 
 
 def _measured_lines() -> Column:

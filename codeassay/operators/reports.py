@@ -10,10 +10,13 @@ from codeassay.functions.literals import strings
 from codeassay.functions.numbers import nan_to_null, percent, round_quotient
 from codeassay.functions.text import content_key, parent_folders
 from codeassay.operators.complexity import block_complexity
+from codeassay.operators.dedupe import drop_copies
 from codeassay.operators.evaluation import leaderboard
-from codeassay.operators.labeling import label_rule
+from codeassay.operators.labeling import label_rule, with_labels
+from codeassay.operators.lint import lint_findings
 from codeassay.operators.partitioning import top_per_group
 from codeassay.operators.review import verdict_rule
+from codeassay.operators.selection import COLLECTION_ORDER
 from codeassay.operators.syntax import having_code, parse
 from codeassay.operators.versions import newest_versions
 from codeassay.settings import STRICT_THRESHOLDS
@@ -117,6 +120,30 @@ def quality_by_folder(labeled: DataFrame) -> DataFrame:
     return rows.groupBy("repo", "folder").agg(*_quality())
 
 
+def yield_by_search(searches: DataFrame, collected: DataFrame) -> DataFrame:
+    """What became of each search's files: dropped as copies or as unparseable, or labelled.
+
+    A text counts for the search that collected it first. A search without files gets zeros.
+    """
+    files = collected.select(*COLLECTION_ORDER, "code")
+    firsts = with_labels(drop_copies(files, COLLECTION_ORDER))
+    return (
+        searches.select("search_no")
+        .unionByName(files.select("search_no", "file_rank"), allowMissingColumns=True)
+        .unionByName(
+            firsts.select("search_no", "parse_ok", "quality_label"), allowMissingColumns=True
+        )
+        .groupBy("search_no")
+        .agg(
+            F.count_if(F.col("file_rank") == 1).alias("repos"),
+            F.count("file_rank").alias("collected"),
+            (F.count("file_rank") - F.count("parse_ok")).alias("copies"),
+            F.count_if(~F.col("parse_ok")).alias("unparseable"),
+            *label_counts(),
+        )
+    )
+
+
 def _star_band(bounds: Sequence[int]) -> Column:
     stars = F.col("stars")
     band = F.when(stars.isNull(), "unknown").when(stars <= bounds[0], f"up_to_{bounds[0]}")
@@ -150,6 +177,21 @@ def most_complex_functions(fetches: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def lint_rule_summary(files: DataFrame) -> DataFrame:
+    """Per core rule and severity: its findings, and the files and repositories that have one."""
+    return (
+        lint_findings(files.select("file_id", "repo", "code"))
+        .groupBy("lint_rule", "severity", "repo")
+        .agg(F.count("*").alias("findings"), F.count_distinct("file_id").alias("files"))
+        .groupBy("lint_rule", "severity")
+        .agg(
+            F.sum("findings").alias("findings"),
+            F.sum("files").alias("files"),
+            F.count("*").alias("repos"),
+        )
+    )
+
+
 def lint_means_by_label(features: DataFrame) -> DataFrame:
     """Mean lint errors, warnings and findings per file in each class, to three places."""
     files = F.count("*")

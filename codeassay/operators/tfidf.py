@@ -180,10 +180,12 @@ def estimate_top_terms(files: DataFrame, k: int = 200) -> DataFrame:
         (F.spark_partition_id() % _SKETCH_GROUPS).alias("task_group"),
         F.explode(terms(F.col("code"))).alias("term"),
     )
+    # Spark can't merge no sketches at all; with a grouping key, a corpus without terms has no row.
     sketched = (
         occurrences.groupBy("task_group")
         .agg(F.expr(f"approx_top_k_accumulate(term, {_SKETCH_ITEMS}) AS sketch"))
-        .selectExpr(f"approx_top_k_combine(sketch, {_SKETCH_ITEMS}) AS sketch")
+        .groupBy(F.lit("corpus"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {_SKETCH_ITEMS}) AS sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {k}))")
     )
     estimates = dict(sketched.collect())

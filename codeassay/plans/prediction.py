@@ -6,12 +6,16 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codeassay.functions.text import has_content
 from codeassay.models.base import Model
 from codeassay.models.store import load_model
+from codeassay.operators.evaluation import confusion_matrix, tally
 from codeassay.operators.features import with_named_features
+from codeassay.operators.review import verdict_rule
 from codeassay.operators.tfidf import with_tfidf
 from codeassay.plans.modelling import train_and_save
 from codeassay.plans.training_set import build_training_set
+from codeassay.schemas import QUALITY_LABELS
 from codeassay.sources.fitted_state import FeatureState, SavedStateError
 
 
@@ -46,14 +50,25 @@ class Predictor:
 
         Both are null if the code doesn't parse. No row depends on any other.
         """
-        measured = with_named_features(files.select("file_id", "code"))
-        inputs = with_tfidf(measured, self.state.vocabulary).select(
-            "file_id", "parse_ok", self.state.standardized_vector().alias("features")
-        )
-        parse_ok = F.col("parse_ok")
-        return self.model.predict(inputs, self.state.labels).select(
+        measured, parse_ok = with_named_features(files.select("file_id", "code")), F.col("parse_ok")
+        return self._predict(measured, "file_id", "parse_ok").select(
             "file_id",
             parse_ok,
             F.when(parse_ok, F.col("predicted_label")).alias("predicted_label"),
             F.when(parse_ok, F.array_max("probabilities")).alias("probability"),
         )
+
+    def compare_with_review(self, files: DataFrame) -> DataFrame:
+        """Count the files that parse and aren't blank by predicted label and rule-based verdict.
+
+        Both come from one parse, and every pair of quality classes gets a row.
+        """
+        measured = with_named_features(files.select("code").where(has_content(F.col("code"))))
+        reviewed = measured.where("parse_ok").withColumn("verdict", verdict_rule())
+        cells = tally(self._predict(reviewed, "verdict"), "predicted_label", "verdict")
+        return confusion_matrix(cells, QUALITY_LABELS).toDF("predicted_label", "verdict", "files")
+
+    def _predict(self, measured: DataFrame, *kept: str) -> DataFrame:
+        features = self.state.standardized_vector().alias("features")
+        inputs = with_tfidf(measured, self.state.vocabulary).select(*kept, features)
+        return self.model.predict(inputs, self.state.labels)

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codeassay.operators import selection
+from codeassay.operators import reports, selection
 from codeassay.plans import curation
 from codeassay.schemas import LABELED_COLUMNS
-from codeassay.sources.storage import new_folder
+from codeassay.sources.storage import materialize, new_folder
 from codeassay.sources.tables import read_table
 
 
@@ -64,6 +64,13 @@ def collect_and_label_corpus(
     return labeled.select(*LABELED_COLUMNS)
 
 
+def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many usable files of each class every search brings in, to tell which are worth it."""
+    searches, listings = _catalogue(spark, data_dir)
+    files = selection.collect_files(searches, listings, _entries(spark, data_dir))
+    return reports.yield_by_search(searches, materialize(files, "collection"))
+
+
 MATCHING_LISTINGS_SQL = """
 WITH alphabet AS (SELECT 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS capitals)
 SELECT search_no, listing_id, repo, stars

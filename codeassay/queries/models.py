@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from codeassay.models.neural import NetworkSettings, learning_curves
+from codeassay.models.store import load_model
 from codeassay.models.trees import BoostingSettings, ForestSettings
 from codeassay.operators import features, reports
 from codeassay.operators.evaluation import class_report, tally
@@ -11,7 +12,7 @@ from codeassay.plans import modelling
 from codeassay.plans.leakage import measure_leakage
 from codeassay.plans.phases import CorpusToModel
 from codeassay.plans.prediction import Predictor, save_serving_model
-from codeassay.plans.training_set import TrainingSet, build_training_set
+from codeassay.plans.training_set import TrainingSet, build_training_set, side_of_split
 from codeassay.settings import STRICT_THRESHOLDS
 from codeassay.sources.storage import new_folder
 from codeassay.sources.tables import read_table
@@ -30,6 +31,12 @@ def _saved_training_set(
     return TrainingSet.load(spark, output_dir), output_dir
 
 
+def _saved_serving_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    output_dir = output_dir or new_folder(spark, "model")
+    save_serving_model(_labeled(spark, data_dir), output_dir)
+    return output_dir
+
+
 def forest_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -94,9 +101,26 @@ def predict_new_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train and save a model, and classify the landed files from the saved copy alone."""
-    output_dir = output_dir or new_folder(spark, "model")
-    save_serving_model(_labeled(spark, data_dir), output_dir)
-    return Predictor.load(spark, output_dir).classify(read_table(spark, data_dir, "raw_code"))
+    predictor = Predictor.load(spark, _saved_serving_model(spark, data_dir, output_dir))
+    return predictor.classify(read_table(spark, data_dir, "raw_code"))
+
+
+def serving_model_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Precision, recall and F1 per class of the model that serves, reloaded, on the test files."""
+    output_dir = _saved_serving_model(spark, data_dir, output_dir)
+    data, model = TrainingSet.load(spark, output_dir), load_model(spark, output_dir).model
+    tested = model.predict(side_of_split(data.rows, "test"), data.state.labels)
+    return class_report(tally(tested, "quality_label", "predicted_label"))
+
+
+def model_verdict_agreement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Where the rule-based review and the trained model agree about landed files, and where not."""
+    predictor = Predictor.load(spark, _saved_serving_model(spark, data_dir, output_dir))
+    return predictor.compare_with_review(read_table(spark, data_dir, "raw_code"))
 
 
 def corpus_to_model_run(

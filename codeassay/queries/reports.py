@@ -37,6 +37,11 @@ def parse_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.parse_error_rates(read_table(spark, data_dir, "raw_code"))
 
 
+def lint_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lint rules fire most, and how widely, to see what drives the lint features."""
+    return reports.lint_rule_summary(read_table(spark, data_dir, "raw_code"))
+
+
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The project's headline figures. A table that isn't there yet counts as empty."""
     return summarize(

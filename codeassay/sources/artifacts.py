@@ -4,6 +4,7 @@ The input has one (run_id, file_name, size_bytes, body) row per file. Any file m
 short or of the wrong shape, and none of that is an error.
 """
 
+import re
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -24,7 +25,7 @@ from codeassay.functions.numbers import round_exact
 from codeassay.functions.text import decode_replacing
 from codeassay.operators.scaling import Scaler
 from codeassay.schemas import TABLES
-from codeassay.sources.storage import exists
+from codeassay.sources.storage import exists, qualify
 from codeassay.sources.tables import empty_table
 
 ENCODER_FILE = "encoder.json"
@@ -74,21 +75,29 @@ _METADATA_FIELDS = {
 }
 
 
+def _read_run_folder(spark: SparkSession, run_id: int, folder: str) -> DataFrame:
+    depth = len(re.split("/+", qualify(spark, folder).rstrip("/")))
+    segments = F.split("path", "/+")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    named = files.withColumn("file_name", segments[depth])
+    documents = named.where(F.col("path").endswith(".json") & (F.array_size(segments) == depth + 1))
+    bodies = documents.select("file_name", decode_replacing(F.col("content")).alias("body"))
+    return (
+        named.select("file_name", "length")
+        .unionByName(bodies, allowMissingColumns=True)
+        .groupBy(F.lit(run_id).alias("run_id"), "file_name")
+        .agg(F.sum("length").alias("size_bytes"), F.max("body").alias("body"))
+    )
+
+
 def read_run_folders(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
-    """Describe the files directly inside each run's folder. Only JSON files are opened."""
-    tables = [empty_table(spark, TABLES["run_artifacts"])]
-    is_json = F.col("file_name").endswith(".json")
-    for run_id, folder in folders.items():
-        if exists(spark, folder):
-            listed = spark.read.format("binaryFile").load(folder)
-            files = listed.select(
-                F.lit(run_id).alias("run_id"),
-                F.substring_index("path", "/", -1).alias("file_name"),
-                F.col("length").alias("size_bytes"),
-                decode_replacing(F.col("content")).alias("body"),
-            )
-            tables += [files.where(is_json), files.where(~is_json).withColumn("body", F.lit(None))]
-    return reduce(DataFrame.unionByName, tables)
+    """Describe what lies directly inside each run's folder. Only JSON files are opened.
+
+    A table that Spark wrote as a folder of parts counts as one file of their total size.
+    """
+    present = {run_id: folder for run_id, folder in folders.items() if exists(spark, folder)}
+    tables = (_read_run_folder(spark, *run) for run in present.items())
+    return reduce(DataFrame.unionByName, tables, empty_table(spark, TABLES["run_artifacts"]))
 
 
 def _entry(

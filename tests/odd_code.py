@@ -160,3 +160,17 @@ REAL_MODULES = [
 ]
 
 ALL = [*UNPARSEABLE, *PARSEABLE, *REAL_MODULES]
+
+
+# Made-up scraps of syntax and layout, for texts that nobody would think of writing.
+_SCRAPS = (
+    *("x", "x=1", "1", "pass", "if x:", "def f():", "class A:", "lambda", "import x", "..."),
+    *("\n", "\n", "\r", "\r\n", "\\\n", "\\\r\n", " ", "\t", "\f", "\x1c", "\x85", "\u2028"),
+    *("#", "#c", "'a'", '"""', "f'", "'", "{x}", "{{", "é", *";:()[]{},*="),
+)
+
+
+def scrambled(count):
+    """Short random strings of scraps, the same in every run. Few of them parse."""
+    draw = random.Random(0)
+    return sorted({"".join(draw.choices(_SCRAPS, k=draw.randint(1, 8))) for _ in range(count)})

@@ -1,6 +1,7 @@
 """Syntax tables, metrics, lint and reviews equal a brute-force version, on odd and on real code."""
 
 import json
+from collections import defaultdict
 
 import pytest
 
@@ -10,6 +11,7 @@ from codeassay.operators import (
     lines,
     lint,
     metrics,
+    reports,
     review,
     structure,
     syntax,
@@ -180,9 +182,28 @@ def test_lint_worked_by_hand(spark):
         "def f():\n    a = 1\n    a = 2\n": [("unused_local", "a", "warning")],
         "def f(): pass\ndef f(): pass\n": [("redefinition", "f", "warning")],
         "def f(): pass\nf = print(f)\n": [],
+        "__all__ = ['a', 'a@1']\ndef f(): a = 1\n": [("unused_local", "a", "warning")],
         "def f():\n    global g\n    g = 1\nprint(g)\n": [],
     }
     findings = lint.lint_findings(code_table(spark, cases))
     assert tuples(findings, "file_id", "lint_rule", "name", "severity") == [
         (file_id, *finding) for file_id, found in enumerate(cases.values()) for finding in found
     ]
+
+
+def test_the_rule_summary_counts_findings_files_and_repositories(files, texts):
+    found = defaultdict(list)
+    for finding in per_file(texts, brute_force.lint_findings, any_text):
+        found[finding["lint_rule"], finding["severity"]].append(finding["file_id"])
+    summary = reports.lint_rule_summary(files.selectExpr("*", "string(file_id % 40) AS repo"))
+    assert tuples(summary) == sorted(
+        (*rule, len(ids), len(set(ids)), len({i % 40 for i in ids})) for rule, ids in found.items()
+    )
+
+
+def test_random_layouts_are_counted_and_linted_like_any_code(spark):
+    texts = list(filter(brute_force.tree_of, odd_code.scrambled(100_000)))
+    assert len(texts) > 3_000
+    files = code_table(spark, texts)
+    assert_same(lines.line_counts(files), per_file(texts, brute_force.line_counts))
+    assert_same(lint.lint_counts(files), per_file(texts, brute_force.lint_counts))

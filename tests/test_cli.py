@@ -1,6 +1,7 @@
 """Each command reads what the one before it wrote."""
 
 import json
+import re
 import shutil
 
 import pytest
@@ -52,6 +53,31 @@ def test_from_searches_to_classified_files(run, data_dir, tiny_data_dir, tmp_pat
     assert len(stored(second, "classified_files")) == len(with_code)
 
 
+def test_the_dashboard_reads_the_output_of_a_run(run, model_dir, tiny_data_dir, tmp_path, capsys):
+    run("dashboard", "--data", tiny_data_dir, "--runs", tmp_path / "absent", model_dir)
+    shown = capsys.readouterr().out
+    assert re.search(rf"total_files +\| {len(stored(tiny_data_dir, 'labeled_files'))} ", shown)
+    assert re.search(r"saved_model_name +\| compact_forest", shown)
+    assert "scaler.json" in shown
+
+
+def test_merging_the_same_crawl_twice_changes_nothing(run, tiny_data_dir, tmp_path):
+    run("merge", "--data", tiny_data_dir, "--output", tmp_path)
+    first = report(tmp_path, "merge")
+    assert first["inserted"] and first["kept"]
+    run("merge", "--data", tiny_data_dir, "--output", tmp_path)
+    assert report(tmp_path, "merge") == {"inserted": 0, "updated": 0, "kept": sum(first.values())}
+
+
+def test_assessing_local_files(run, tmp_path, capsys):
+    # Made-up uploads, one of them with an invalid byte in a comment.
+    contents = {"_a.py": b"x = 1  # \xff\n", "b.py": b"def (", "blank.py": b" \n"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    run("assess", *(tmp_path / name for name in contents))
+    assert re.findall(r"verdict +\| (\w+)", capsys.readouterr().out) == ["good", "bad"]
+
+
 def test_thresholds_are_options(run, tiny_data_dir, tmp_path):
     unreachable = ("--data", tiny_data_dir, "--mi-good", 101, "--mi-bad", 101)
     run("curate", *unreachable, "--output", tmp_path / "curate")

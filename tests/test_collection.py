@@ -167,6 +167,17 @@ def test_the_job_keeps_the_first_of_each_text_and_saves_both_tables(
     assert sum(report["label_share_pct"].values()) == pytest.approx(100)
 
 
+def test_each_search_accounts_for_all_of_its_files(spark, data_dir, collected):
+    firsts = {row["code"]: row for row in reversed(collected)}
+    expected = []
+    for number in sorted(row["search_no"] for row in stored(data_dir, "repo_searches")):
+        own = [row for row in collected if row["search_no"] == number]
+        fates = [brute_force.label(r["code"]) if firsts[r["code"]] is r else "copy" for r in own]
+        counts = map(fates.count, ("copy", "error", "good", "medium", "bad"))
+        expected.append((number, len({row["repo"] for row in own}), len(own), *counts))
+    assert tuples(collection.search_yield(spark, data_dir)) == expected
+
+
 def test_nothing_is_written_when_nothing_is_collected(spark, tmp_path, caplog):
     labeled = collect_and_label(
         table(spark, "repo_searches", [search(1)]),

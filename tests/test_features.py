@@ -26,8 +26,7 @@ from codeassay.schemas import (
     STRUCTURE_COLUMNS,
     TABLES,
 )
-from codeassay.sources.tables import small_table
-from codeassay.sources.tables import read_table
+from codeassay.sources.tables import read_table, small_table
 from tests import brute_force
 from tests.support import assert_same, code_table, records, stored, table, tuples
 
@@ -336,3 +335,8 @@ def test_baselines(feature_table, expected_features):
     assert_same(
         reports.baseline_leaderboard(feature_table).drop("predictor_rank", "is_best"), expected
     )
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "x = 1"]])
+def test_a_corpus_without_terms_has_no_top_terms(spark, texts):
+    assert tfidf.estimate_top_terms(code_table(spark, texts)).isEmpty()

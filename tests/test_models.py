@@ -6,6 +6,7 @@ import shutil
 from collections import Counter
 from dataclasses import replace
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pytest
@@ -22,6 +23,7 @@ from codeassay.plans.leakage import measure_leakage
 from codeassay.plans.phases import CorpusToModel
 from codeassay.plans.prediction import Predictor
 from codeassay.plans.training_set import TrainingSet
+from codeassay.queries.models import serving_model_report
 from codeassay.sources.fitted_state import SavedStateError
 from codeassay.sources.tables import read_table
 from tests import brute_force
@@ -194,6 +196,27 @@ def test_new_files_are_classified_like_the_label_rule(spark, data_dir, model_dir
     assert np.mean(agree) >= 0.9
 
 
+def test_the_model_is_compared_with_the_review_file_by_file(spark, data_dir, model_dir):
+    texts = [row["code"] for row in stored(data_dir, "raw_code")] + [None, "", " \n", "def ("]
+    predictor, files = Predictor.load(spark, model_dir), code_table(spark, texts)
+    expected = Counter(
+        (row["predicted_label"], brute_force.review(texts[row["file_id"]])["verdict"])
+        for row in records(predictor.classify(files))
+        if row["parse_ok"] and texts[row["file_id"]].strip()
+    )
+    assert tuples(predictor.compare_with_review(files)) == [
+        (*pair, expected[pair]) for pair in product(("bad", "good", "medium"), repeat=2)
+    ]
+
+
+def test_the_reloaded_serving_model_earns_its_saved_scores(spark, data_dir, tmp_path):
+    report = {r["row_kind"]: r for r in records(serving_model_report(spark, data_dir, tmp_path))}
+    saved = json.loads((tmp_path / "model_metadata.json").read_text())
+    assert report["weighted"]["f1"] == pytest.approx(saved["f1"])
+    assert report["accuracy"]["f1"] == pytest.approx(saved["accuracy"])
+    assert saved["accuracy"] >= 0.9
+
+
 def test_state_that_does_not_fit_the_model_is_refused(spark, model_dir, tmp_path):
     shutil.copytree(
         model_dir, tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc", "*.parquet.*")
