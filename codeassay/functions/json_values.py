@@ -9,19 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import let
+from codeassay.functions.arrays import grouped, let, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _last_of_each_key(entries: Column) -> Column:
-    size = F.array_size(entries)
-
-    def is_last(entry: Column, i: Column) -> Column:
-        return ~F.array_contains(F.slice(entries["key"], i + 2, size), entry["key"])
-
-    all_differ = F.array_size(F.array_distinct(entries["key"])) == size
-    return F.when(all_differ, entries).otherwise(F.filter(entries, is_last))
+    places = F.transform(entries, lambda entry, place: record(key=entry["key"], place=place))
+    return F.transform(grouped(places, "key"), lambda same: entries[F.array_max(same["place"])])
 
 
 def object_entries(body: Column) -> Column:

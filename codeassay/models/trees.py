@@ -16,7 +16,6 @@ from codeassay.functions.arrays import let, total
 from codeassay.functions.literals import doubles
 from codeassay.models.base import Examples, Model, model_input
 from codeassay.session import side_by_side
-from codeassay.sources.storage import enable_checkpoints
 
 _COLUMNS = {"featuresCol": "vector", "labelCol": "label"}
 
@@ -68,9 +67,9 @@ class Forest(Model):
 class ForestSettings:
     """A random forest with balanced class weights. MLlib allows no depth above 30.
 
-    Fully grown trees get larger with the corpus, and the driver holds them all. So a leaf must also
-    carry ``min_leaf_share`` of the weight, which limits a tree to 4,000 leaves. Every row is still
-    trained on, and below some 5,000 rows the limit has no effect.
+    Fully grown trees get larger with the corpus, and a model must fit on one machine. So a leaf
+    must also carry ``min_leaf_share`` of the weight, which limits a tree to 4,000 leaves. Every row
+    is still trained on, and below some 5,000 rows the limit has no effect.
     """
 
     trees: int = 300
@@ -82,7 +81,6 @@ class ForestSettings:
     seed: int = 42
 
     def fit(self, train: Examples) -> Forest:
-        enable_checkpoints(train.rows.sparkSession)
         rows = _with_vector(train.rows).select(
             "vector",
             _label(F.col("y"), train.n_classes),
@@ -153,9 +151,6 @@ class BoostingSettings:
     seed: int = 42
 
     def fit(self, train: Examples) -> Boosting:
-        spark = train.rows.sparkSession
-        enable_checkpoints(spark)
-
         def fit_class(y: int) -> GBTClassificationModel:
             booster = GBTClassifier(
                 **_COLUMNS,
@@ -169,5 +164,5 @@ class BoostingSettings:
             is_own = _label(F.col("y") == y, 2)
             return booster.fit(_with_vector(train.rows).select("vector", is_own))
 
-        ensembles = tuple(side_by_side(spark, fit_class, range(train.n_classes)))
+        ensembles = tuple(side_by_side(train.rows.sparkSession, fit_class, range(train.n_classes)))
         return Boosting(train.n_features, train.n_classes, ensembles)

@@ -72,7 +72,7 @@ def _placement_rules(node: Column) -> dict[str, Rule]:
     kind, handlers = node["kind"], _children(node, "handlers")
     outside_function = node["scope_kind"].isin("module", "class")
     is_future = _is_future_import(kind, node["name"])
-    features = __future__.all_feature_names
+    imported, features = _children(node, "names"), __future__.all_feature_names
     all_but_last = F.slice(handlers, 1, F.greatest(F.array_size(handlers) - 1, F.lit(0)))
     return {
         "return_outside_function": Rule(
@@ -96,7 +96,7 @@ def _placement_rules(node: Column) -> dict[str, Rule]:
             "a __future__ import must come before all other code",
         ),
         "unknown_future_feature": Rule(
-            is_future & F.exists(_children(node, "names"), lambda item: ~item["name"].isin(features)),
+            is_future & F.exists(imported, lambda item: ~item["name"].isin(features)),
             "__future__ has no such feature",
         ),
     }
@@ -201,7 +201,8 @@ def _format_fields(node: Column) -> Column:
 
 
 def _format_call_rules(node: Column) -> dict[str, Rule]:
-    fields, arguments, keywords = node["fields"], _children(node, "args"), _children(node, "keywords")["name"]
+    fields, arguments = node["fields"], _children(node, "args")
+    keywords = _children(node, "keywords")["name"]
 
     def numbered(items: Column) -> Column:
         return F.transform(items, lambda _, i: i.cast("string"))

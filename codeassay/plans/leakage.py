@@ -44,8 +44,7 @@ def measure_leakage(
     def train(view: str) -> Model:
         width = len(visible[view]) + len(vocabularies[view].terms)
         train_rows = seen_by(view, side_of_split(rows, "train"))
-        with examples(train_rows, len(split.labels), width) as prepared:
-            return fit(learner, prepared)
+        return fit(learner, examples(train_rows, len(split.labels), width))
 
     predicted, columns = rows, [f"predicted_{view}" for view in visible]
     models = side_by_side(labeled.sparkSession, train, visible)

@@ -39,10 +39,10 @@ class Scores(NamedTuple):
 
 
 def train_models(data: TrainingSet, learners: Mapping[str, Learner]) -> dict[str, Model]:
-    """Fit the learners side by side on the train rows, which are cached once for all of them."""
+    """Fit the learners side by side on the train rows, which are sharded once for all of them."""
     train = side_of_split(data.rows, "train")
-    with examples(train, len(data.state.labels), len(data.state.scaler.names)) as prepared:
-        models = side_by_side(train.sparkSession, partial(fit, train=prepared), learners.values())
+    prepared = examples(train, len(data.state.labels), len(data.state.scaler.names))
+    models = side_by_side(train.sparkSession, partial(fit, train=prepared), learners.values())
     return dict(zip(learners, models))
 
 

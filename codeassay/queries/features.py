@@ -1,5 +1,7 @@
 """The feature table, the split, and statistics over the features."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,21 +77,33 @@ def lint_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.box_statistics(rows, signals, by=["quality_label"])
 
 
-def _with_class_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_class_index(spark: SparkSession, data_dir: str, order: Sequence[str]) -> DataFrame:
     labeled = _labeled(spark, data_dir)
-    index = classes.class_index(classes.labels_of(features.trainable(labeled)))
+    labels = classes.labels_of(features.trainable(labeled))
+    if order and (unplaced := set(labels) - set(order)):
+        raise ValueError(f"the class order lacks {sorted(unplaced)}")
+    index = classes.class_index(list(order) or labels)
     return features.training_features(labeled).withColumn("label_num", index)
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Pearson matrix of the named features and the class index."""
+def feature_correlations(
+    spark: SparkSession, data_dir: str, class_order: Sequence[str] = ()
+) -> DataFrame:
+    """The Pearson matrix of the named features and the class index.
+
+    Classes are numbered alphabetically, which puts good between bad and medium. For a true scale,
+    give ``("bad", "medium", "good")`` as the ``class_order``.
+    """
     variables = [*NAMED_FEATURES, "label_num"]
-    return statistics.correlations(_with_class_index(spark, data_dir), variables, variables)
+    rows = _with_class_index(spark, data_dir, class_order)
+    return statistics.correlations(rows, variables, variables)
 
 
-def top_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_label_correlations(
+    spark: SparkSession, data_dir: str, class_order: Sequence[str] = ()
+) -> DataFrame:
     """The named features, ranked by how closely they follow the class index."""
-    rows = _with_class_index(spark, data_dir)
+    rows = _with_class_index(spark, data_dir, class_order)
     ranked = statistics.rank_by_correlation(rows, NAMED_FEATURES, "label_num")
     return ranked.withColumn("in_top_15", F.col("feature_rank") <= 15)
 

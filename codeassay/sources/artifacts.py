@@ -138,11 +138,11 @@ def _scaler_entries(json: Column) -> Column:
 def _entries(json: Column) -> Column:
     def if_sound(entries: Column) -> Column:
         has_gap = F.exists(entries, lambda e: e["entry_index"].isNull() | e["entry_name"].isNull())
-        return F.when(~has_gap, F.array_distinct(entries))
+        return F.when(~has_gap, entries)
 
     name = F.col("file_name")
     by_kind_of_file = (
-        F.when(name == ENCODER_FILE, F.transform(json, _label_entry))
+        F.when(name == ENCODER_FILE, F.array_distinct(F.transform(json, _label_entry)))
         .when(name == VOCABULARY_FILE, F.transform(json, _term_entry))
         .otherwise(_scaler_entries(json))
     )

@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib cut the lineage of long iterations by checkpoints in the shared folder."""
+    """Let ``checkpoint()``, and MLlib in its long iterations, write to the shared folder."""
     folder = shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from codeassay.operators.partitioning import broadcast_if_small
@@ -22,8 +23,11 @@ def stored_for(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key occurs in the batch.
 
     A batch of ordinary size is broadcast, so the history is scanned for its keys but not shuffled.
+    Where keys grow over time, the batch's key range lets the scan skip nearly all of the history.
     """
-    return stored.join(broadcast_if_small(batch.select(key)), key, "left_semi")
+    size, low, high = batch.select(F.count("*"), F.min(key), F.max(key)).first()
+    keys = broadcast_if_small(batch.select(key), row_bound=size)
+    return stored.where(F.col(key).between(low, high)).join(keys, key, "left_semi")
 
 
 class StreamJob(ABC):

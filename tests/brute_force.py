@@ -484,9 +484,8 @@ def review(code):
         "good": 0.68 + min((mi - 60) / 120, 0.2) + min(max(5 - cc, 0) / 50, 0.08),
         "medium": 0.6 + min(abs(mi - 55) / 120, 0.1),
     }
-    score = (mi - 5 * cc - depth) / 2 - total + 10 * s["ast_docstring_ratio"] + 2 * s[
-        "ast_functions"
-    ]
+    credit = 10 * s["ast_docstring_ratio"] + 2 * s["ast_functions"]
+    score = (mi - 5 * cc - depth) / 2 - total + credit
     holds = {
         "parse_error": s["ast_parse_error"],
         "lint_errors": s["lint_errors"],

@@ -2,6 +2,7 @@
 
 import inspect
 import json.decoder
+import random
 import shlex
 import string
 import textwrap

@@ -340,3 +340,13 @@ def test_baselines(feature_table, expected_features):
 @pytest.mark.parametrize("texts", [[], [None, "", "x = 1"]])
 def test_a_corpus_without_terms_has_no_top_terms(spark, texts):
     assert tfidf.estimate_top_terms(code_table(spark, texts)).isEmpty()
+
+
+def test_classes_can_be_correlated_as_a_scale(spark, data_dir):
+    scale = ("bad", "medium", "good")
+    rows = pd.DataFrame(stored(data_dir, "labeled_files")).dropna(subset=["code", "quality_label"])
+    expected = rows["mi_score"].fillna(0).corr(rows["quality_label"].map(scale.index))
+    ranked = queries.top_label_correlations(spark, data_dir, scale)
+    assert ranked.where("feature = 'mi_score'").first().abs_correlation == pytest.approx(expected)
+    with pytest.raises(ValueError, match="good"):
+        queries.top_label_correlations(spark, data_dir, scale[:2])

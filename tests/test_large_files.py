@@ -6,7 +6,8 @@ import pytest
 
 from codeassay.operators.lint import lint_findings
 from codeassay.operators.lint_catalogue import catalogue_findings
-from tests.support import code_table, tuples
+from codeassay.sources.artifacts import state_entries, state_files
+from tests.support import code_table, table, tuples
 
 NAMES = 60_000
 
@@ -53,3 +54,10 @@ def test_the_wider_catalogue(spark):
         (0, "needless_declaration", NAMES // 4),
         (1, "used_before_assignment", NAMES),
     ]
+
+
+def test_a_saved_vocabulary_with_repeated_terms(spark):
+    body = "{" + lines('"t{0}": {0}, ') + '"t0": -1}'
+    saved = {"run_id": 1, "file_name": "tfidf_vocab.json", "body": body}
+    entries = state_entries(state_files(table(spark, "run_artifacts", [saved])))
+    assert tuples(entries, "entry_index") == [(index or -1,) for index in range(NAMES)]

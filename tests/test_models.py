@@ -145,8 +145,7 @@ def test_shards_add_up_through_a_tree(spark, monkeypatch):
 def test_on_noise_the_rate_halves_and_the_best_epoch_is_kept(spark):
     noise = toy_rows(spark, 200).withColumn("y", F.pmod(F.xxhash64("file_id"), 2))
     settings = NetworkSettings(halve_after=2, stop_after=5)
-    with examples(noise, n_classes=2, n_features=2) as train:
-        model = fit(settings, train)
+    model = fit(settings, examples(noise, n_classes=2, n_features=2))
     best, *stale = model.epochs[-6:]
     assert best == min(model.epochs, key=lambda epoch: epoch.val_loss)
     assert [best.learning_rate / epoch.learning_rate for epoch in stale] == [1, 1, 2, 2, 4]
@@ -162,10 +161,10 @@ def test_on_noise_the_rate_halves_and_the_best_epoch_is_kept(spark):
 )
 def test_models_cope_with_a_class_without_rows_and_reload(spark, tmp_path, learner):
     rows, labels = toy_rows(spark, 2_000), ["even", "odd", "unseen"]
-    with examples(rows, n_classes=3, n_features=2) as train:
-        assert train.shards == 2
-        assert train.balanced_weights() == [1, 1, 0]
-        model = fit(learner, train)
+    train = examples(rows, n_classes=3, n_features=2)
+    assert train.shards == 2
+    assert train.balanced_weights() == [1, 1, 0]
+    model = fit(learner, train)
     save_model(spark, str(tmp_path), model, "toy", labels, None, None)
     predictions = records(model.predict(rows, labels))
     assert all(
