@@ -102,7 +102,7 @@ class ForestSettings:
 
 
 # A forest that trains in a few passes and is small to ship, for serving and for comparisons.
-COMPACT_FOREST = ForestSettings(trees=40, max_depth=8, features_per_split="0.5", bins=64)
+COMPACT_FOREST = ForestSettings(trees=20, max_depth=6, features_per_split="0.5", bins=64)
 
 
 @dataclass(frozen=True)
