@@ -74,6 +74,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     (keys, order), each range is lagged by itself, and only the last row of each range crosses to
     the next one. The ranges are stored, so that a lost executor can't redraw their borders.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with cached(rows):
         ranged = rows.repartitionByRange(*keys, *order).select(
             *keys, F.spark_partition_id().alias("range_no"), F.struct(*rows.columns).alias("row")
@@ -91,6 +92,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return (
         ranged.withColumn("is_own", F.lit(True))
         .unionByName(handed_over, allowMissingColumns=True)
+        .repartitionById(partitions, "range_no")
         .withColumn("previous", F.lag("row").over(Window.partitionBy(*piece).orderBy(*row_order)))
         .where("is_own")
         .select("row.*", "previous")

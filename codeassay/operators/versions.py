@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from codeassay.operators.dedupe import with_content_key
 from codeassay.operators.labeling import with_labels
-from codeassay.operators.partitioning import first_per_group, with_previous
+from codeassay.operators.partitioning import MAX_BROADCAST_ROWS, first_per_group, with_previous
 from codeassay.schemas import LABELED_COLUMNS, PATH_KEY
 from codeassay.settings import Thresholds
 
@@ -60,14 +60,7 @@ def quality_changes(fetches: DataFrame, thresholds: Thresholds = Thresholds()) -
     )
 
 
-def merge_crawl(
-    stored: DataFrame, fetches: DataFrame, thresholds: Thresholds = Thresholds()
-) -> DataFrame:
-    """Merge each path's newest fetch that parses into a labelled table of one row per path.
-
-    ``outcome`` says whether the row was inserted, updated because its code changed, or kept.
-    Nothing is deleted, and merging the same fetches again keeps every row.
-    """
+def _merged(stored: DataFrame, fetches: DataFrame, thresholds: Thresholds) -> DataFrame:
     row, old, new = F.struct("file_id", *LABELED_COLUMNS), F.col("old"), F.col("new")
     crawled = newest_versions(with_labels(fetches, thresholds).where("parse_ok"))
     is_kept = new.isNull() | (new["code"] == old["code"])
@@ -78,3 +71,20 @@ def merge_crawl(
         .select(F.when(is_kept, old).otherwise(new).alias("merged"), outcome.alias("outcome"))
         .select("merged.*", "outcome")
     )
+
+
+def merge_crawl(
+    stored: DataFrame, fetches: DataFrame, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """Merge each path's newest fetch that parses into a labelled table of one row per path.
+
+    ``outcome`` says whether the row was inserted, updated because its code changed, or kept.
+    Nothing is deleted, and merging the same fetches again keeps every row. The paths of a small
+    crawl are broadcast, so that only the stored rows that it touches are shuffled.
+    """
+    if fetches.count() > MAX_BROADCAST_ROWS:
+        return _merged(stored, fetches, thresholds)
+    paths = F.broadcast(fetches.select(PATH_KEY))
+    touched = _merged(stored.join(paths, PATH_KEY, "semi"), fetches, thresholds)
+    untouched = stored.join(paths, PATH_KEY, "anti").withColumn("outcome", F.lit("kept"))
+    return touched.unionByName(untouched.select(touched.columns))
