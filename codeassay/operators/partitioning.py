@@ -16,14 +16,14 @@ MAX_BROADCAST_ROWS = 100_000
 EARLY_LIMIT_ROWS = 1_000
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_core: int = BYTES_PER_CORE) -> DataFrame:
     """Give every core a share of a small input before CPU-heavy work on its rows.
 
     Spark sizes tasks by bytes, and a megabyte of code takes half a second to analyse. An input
     that fills the cluster by itself is left alone, so nothing large is ever shuffled here.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not rows.isStreaming and _source_bytes(rows) >= cores * BYTES_PER_CORE:
+    if not rows.isStreaming and _source_bytes(rows) >= cores * bytes_per_core:
         return rows
     return rows.repartition(cores)
 
@@ -47,6 +47,16 @@ def broadcast_if_small(
     return F.broadcast(rows) if row_bound <= max_rows else rows
 
 
+def bounded_sample(rows: DataFrame, key: Column, max_rows: int) -> DataFrame:
+    """The ``max_rows`` rows whose keys have the smallest hashes; all rows if there are no more.
+
+    The choice depends on the keys alone, and only about ``max_rows`` rows are ever sorted.
+    """
+    draw = F.xxhash64(key, F.lit("sample"))
+    share = (1.1 * max_rows + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(max_rows)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column], k: int, rank: str
 ) -> DataFrame:

@@ -3,7 +3,8 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a folder inside the shared one for the duration of a block, and then remove it."""
+    folder = new_folder(spark, purpose)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return what was stored."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -44,8 +57,15 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into the shared folder, cutting their lineage."""
-    return write_table(rows, new_folder(rows.sparkSession, purpose))
+    """Compute rows once into a new table in the shared folder, cutting their lineage.
+
+    Lazy results may still read the table, so it is removed only when the application ends.
+    """
+    folder = new_folder(rows.sparkSession, purpose)
+    stored = write_table(rows, folder)
+    file_system, location = _locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return stored
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
