@@ -1,5 +1,6 @@
 """Helpers that keep work evenly spread, whatever the size and skew of the data."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -12,20 +13,28 @@ from codeassay.sources.storage import materialize
 BYTES_PER_CORE = 128 * 1024 * 1024
 MAX_BROADCAST_ROWS = 100_000
 
+# The longest list of values that is pushed into a scan as a filter.
+MAX_PUSHED_VALUES = 5_000
+
 # The largest limit per group that Spark applies before a shuffle.
 EARLY_LIMIT_ROWS = 1_000
 
+_BYTES_PER_TASK = 32 * 1024 * 1024
+
 
-def spread(rows: DataFrame, bytes_per_core: int = BYTES_PER_CORE) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_core: int | None = None) -> DataFrame:
     """Give every core a share of a small input before CPU-heavy work on its rows.
 
     Spark sizes tasks by bytes, and a megabyte of code takes half a second to analyse. An input
-    that fills the cluster by itself is left alone, so nothing large is ever shuffled here.
+    that fills the cluster by itself is left alone, so nothing large is ever shuffled here. So is a
+    stream, whose batches Spark splits by their own size.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not rows.isStreaming and _source_bytes(rows) >= cores * bytes_per_core:
+    if rows.isStreaming:
+        return rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _source_bytes(rows)
+    if size >= cores * (bytes_per_core or BYTES_PER_CORE):
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(max(cores, math.ceil(size / _BYTES_PER_TASK)))
 
 
 def _source_bytes(rows: DataFrame) -> int:

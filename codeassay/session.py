@@ -1,8 +1,9 @@
 """Spark session defaults, concurrent jobs, and shipping of the code that runs in Python workers."""
 
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -45,6 +46,23 @@ def set_if_unset(spark: SparkSession, conf: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def temporarily(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the duration of a block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    changed = {key: old for key, old in before.items() if old != conf[key]}
+    for key in changed:
+        spark.conf.set(key, conf[key])
+    try:
+        yield
+    finally:
+        for key, old in changed.items():
+            if old is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, old)
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Give shuffles enough partitions for an input of this stored size, unless a number is set.
 
