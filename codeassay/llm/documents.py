@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from codeassay.llm.batches import spread_texts, unused_name
 from codeassay.operators.partitioning import bounded_sample
+from codeassay.session import temporarily
 from codeassay.sources.storage import materialize
 
 _LARGEST_ID = 2**63 - 1
@@ -71,11 +72,5 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int
 
 def store_step(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows into the shared folder, and free the disk that their shuffles took."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with temporarily(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
         return materialize(rows, purpose)
-    finally:
-        if before != "true":
-            conf.set(_RELEASE_SHUFFLES, before)
