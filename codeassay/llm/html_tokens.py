@@ -31,6 +31,7 @@ _CONTENT_WORDS = {"article", "entry", "post", "story"}
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _KNOWN = INLINE | HEADINGS | PROSE | LISTS | FURNITURE | LAYOUT
 _CLOSED_BY_SIBLING = {"a", "dd", "dt", "li", "td", "th", "tr"}
 _WITHIN_PARAGRAPH = INLINE | {"br", "button", "label", "select", "textarea"}
@@ -78,9 +79,7 @@ class _Element:
 def read_page(html: str) -> list[Token]:
     """The visible tokens of a page, with character references decoded. Broken markup is accepted."""
     reader = _Reader()
-    # Marked sections are comments in HTML, and a tag that the page's end cuts short is no text.
-    head, closer, tail = html.replace("<![", "<! [").rpartition(">")
-    reader.feed(head + closer + re.split(r"<[A-Za-z/!?]", tail, maxsplit=1)[0] + "<!-- -->")
+    reader.feed(_made_safe(html))
     reader.close()
     _inherit(reader.elements)
 
@@ -95,6 +94,15 @@ def read_page(html: str) -> list[Token]:
     return tokens
 
 
+def _made_safe(html: str) -> str:
+    """Rewrite what the standard parser refuses or misreads, to mean what it means to a browser.
+
+    That is marked sections, numbers of thousands of digits, and a tag that the page's end cuts short.
+    """
+    head, closer, tail = _LONG_NUMBER.sub(r"&#\1", html).replace("<![", "<! [").rpartition(">")
+    return head + closer + re.split(r"<[A-Za-z/!?]", tail, maxsplit=1)[0] + "<!-- -->"
+
+
 class _Reader(HTMLParser):
     """Collects elements, and events (element, tag, size, text) in page order."""
 
