@@ -53,13 +53,11 @@ def first_matching_rule(rules: list[Rule]) -> Column:
     return case
 
 
-def learn_rules(
-    features: Features, targets: np.ndarray, min_precision: float = 0.7, min_support: int = 3
-) -> list[Rule]:
+def learn_rules(features: Features, targets: np.ndarray, min_precision: float = 0.7) -> list[Rule]:
     """Rules that cover the examples marked in ``targets``. The examples' order doesn't matter.
 
-    Learning ends with the first rule that covers fewer than ``min_support`` targets, or whose
-    precision on the pruning examples is below ``min_precision``.
+    Learning ends with the first rule whose smoothed precision on the pruning examples is below
+    ``min_precision``.
     """
     order = np.lexsort([*features.values(), targets])
     features, targets = {name: values[order] for name, values in features.items()}, targets[order]
@@ -69,11 +67,9 @@ def learn_rules(
     while conditions := _grow(features, targets, left & ~pruning):
         conditions = _prune(conditions, features, targets, left & pruning)
         hit = left & _meets(conditions, features)
-        right, wrong = _tally(hit, targets)
-        tested = _tally(hit & pruning, targets) if (hit & pruning).any() else (right, wrong)
-        if right < min_support or tested[0] < min_precision * sum(tested):
+        if _precision(hit & pruning, targets) < min_precision:
             break
-        rules.append(Rule(tuple(conditions), right, wrong))
+        rules.append(Rule(tuple(conditions), *_tally(hit, targets)))
         left &= ~hit
     return rules
 
@@ -122,12 +118,9 @@ def _prune(
     conditions: list[Condition], features: Features, targets: np.ndarray, rows: np.ndarray
 ) -> list[Condition]:
     """The shortest start of a rule with the best smoothed precision on the pruning examples."""
-    if not (rows & targets).any():
-        return conditions
 
     def worth(length: int) -> float:
-        right, wrong = _tally(rows & _meets(conditions[:length], features), targets)
-        return (right + 1) / (right + wrong + 2)
+        return _precision(rows & _meets(conditions[:length], features), targets)
 
     return conditions[: max(range(1, len(conditions) + 1), key=worth)]
 
@@ -136,5 +129,11 @@ def _meets(conditions: list[Condition], features: Features) -> np.ndarray:
     return reduce(and_, (each.holds(features[each.feature]) for each in conditions))
 
 
+def _precision(rows: np.ndarray, targets: np.ndarray) -> float:
+    """The share of targets among the rows by Laplace's rule, so that a few rows prove little."""
+    right, wrong = _tally(rows, targets)
+    return (right + 1) / (right + wrong + 2)
+
+
 def _tally(rows: np.ndarray, targets: np.ndarray) -> tuple[int, int]:
     return int((rows & targets).sum()), int((rows & ~targets).sum())
