@@ -20,7 +20,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import total
 from codeassay.llm.batches import map_chunks, share, spread_texts, with_computed
 from codeassay.llm.documents import keep_where, labelled_texts, store_step
 from codeassay.llm.lookup import HashTable
@@ -48,7 +47,7 @@ class ToxicitySettings:
     max_labelled_rows: int = 30_000
     prior_words: float = 0.1
     min_log_odds: float = 1.0
-    min_z: float = 2.0
+    min_z: float = 3.5
     min_share: float = 2e-6
     significance: float = 0.05
     threshold: float = 0.3
@@ -86,10 +85,14 @@ class ExtremeValueLaw:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the law of its segments in clean text, and the logistic map from evidence."""
+    """A lexicon, the law of its segments in clean text, and the logistic map from evidence.
+
+    ``floor`` is the share of toxic texts among those in which the lexicon finds nothing.
+    """
 
     lexicon: Lexicon
     law: ExtremeValueLaw
+    floor: float
     intercept: float
     slope: float
     settings: ToxicitySettings
@@ -100,7 +103,7 @@ class ToxicityModel:
         evidence = self.law.evidence([each.score for each in segments], n_words, significance)
         rated = [(*each, math.exp(self.law.log_p_value(each.score, n_words))) for each in segments]
         passages = [passage for passage in rated if passage[-1] <= significance]
-        return float(_logistic(self.intercept + self.slope * evidence)), passages
+        return max(float(_logistic(self.intercept + self.slope * evidence)), self.floor), passages
 
 
 def fit_toxicity(
@@ -117,7 +120,7 @@ def fit_toxicity(
     keys, counts, totals = _count_words(examples, settings)
     lexicon = _lexicon(keys, counts.sum(axis=1), totals.sum(axis=0), settings)
     if not len(lexicon.log_odds):
-        return ToxicityModel(lexicon, ExtremeValueLaw(1.0, 1.0), -math.inf, 0.0, settings)
+        return ToxicityModel(lexicon, ExtremeValueLaw(1.0, 1.0), 0.0, -math.inf, 0.0, settings)
     without_fold = [
         _lexicon(keys, counts.sum(axis=1) - counts[:, fold], totals.sum(0) - totals[fold], settings)
         for fold in range(_FOLDS)
@@ -207,10 +210,9 @@ def _lexicon(
     prior = settings.prior_words * counts.sum(axis=1, keepdims=True) * totals / totals.sum()
     rates = (counts + prior) / (totals * (1 + settings.prior_words))
     log_odds = np.log(rates[:, 1] / rates[:, 0])
-    # The error is that of a word of this frequency which leans by just ``min_log_odds``.
+    # A score test against a word that leans by just ``min_log_odds``, which holds for rare words too.
     odds = math.exp(settings.min_log_odds) * totals[1] / totals[0]
-    error = (1 + odds) / np.sqrt(odds * counts.sum(axis=1))
-    clear = log_odds - settings.min_z * error > settings.min_log_odds
+    clear = counts[:, 1] - odds * counts[:, 0] > settings.min_z * np.sqrt(odds * counts.sum(axis=1))
     in_clean, in_toxic = rates[clear & (keys & ~_STEM_BITS != 0)].sum(axis=0)
     ordinary = math.log1p(-in_toxic) - math.log1p(-in_clean)
     return Lexicon(HashTable(keys[clear], log_odds[clear]), min(ordinary, -1e-3))
@@ -218,7 +220,7 @@ def _lexicon(
 
 def _calibrate(
     examples: DataFrame, lexicons: list[Lexicon], settings: ToxicitySettings
-) -> tuple[ExtremeValueLaw, float, float]:
+) -> tuple[ExtremeValueLaw, float, float, float]:
     """Fit the law on the clean examples' segments, and the logistic map on all examples."""
     shared = share(examples.sparkSession, lexicons)
 
@@ -232,12 +234,7 @@ def _calibrate(
 
     scanned = with_computed(examples, scan, "n_words bigint, scores array<double>", "text", "fold")
     scanned = store_step(scanned.select("label", "n_words", "scores"), "toxicity-segments")
-    sizes = F.array_size("scores"), F.col("n_words"), total(F.col("scores"), "double")
-    # One imagined segment with a score of 1 keeps the law defined if clean text has none.
-    segments, words, mass = (
-        (value or 0) + 1 for value in scanned.where("not label").agg(*map(F.sum, sizes)).first()
-    )
-    law = ExtremeValueLaw(rate=segments / words, decay=segments / mass)
+    law = _fit_law(scanned.where("not label"))
 
     @F.arrow_udf("double")
     def evidence(scores: pa.Array, n_words: pa.Array) -> pa.Array:
@@ -245,7 +242,21 @@ def _calibrate(
         return pa.array([law.evidence(*text, settings.significance) for text in texts], pa.float64())
 
     points = scanned.select(evidence("scores", "n_words"), F.col("label").cast("double")).toArrow()
-    return law, *_fit_logistic(*(column.to_numpy() for column in points.columns))
+    evidences, labels = (column.to_numpy() for column in points.columns)
+    missed = (evidences == 0) & (labels == 1)
+    floor = missed.sum() / (np.count_nonzero(evidences == 0) + 1)
+    return law, float(floor), *_fit_logistic(evidences[~missed], labels[~missed])
+
+
+def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
+    """The decay comes from the median score, which a few wrongly labelled texts can't move.
+
+    Without any segment it is 1, as theory has it for true log-odds.
+    """
+    n_words = clean.agg(F.sum("n_words")).first()[0]
+    scores = clean.select(F.explode("scores").alias("score"))
+    segments, median = scores.agg(F.count("*"), F.median("score")).first()
+    return ExtremeValueLaw((segments + 1) / n_words, math.log(2) / median if segments else 1.0)
 
 
 def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
