@@ -75,6 +75,10 @@ class SuffixTree:
     common_counts: HashTable
     levels: list[Level]
 
+    def retained_contexts(self) -> list[int]:
+        """How many contexts of each length, from 1, passed the divergence test."""
+        return [len(level.backoffs) for level in self.levels]
+
 
 @dataclass(frozen=True)
 class _Grams:
