@@ -1,58 +1,58 @@
 """Class indices, the stratified train/test split and class weights."""
 
-import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeassay.functions.literals import constant, strings
+from codeassay.functions.arrays import record
 from codeassay.functions.numbers import percent
+from codeassay.operators.partitioning import broadcast_if_small
 from codeassay.settings import SplitSettings
-
-MAX_CLASSES = 1_000
+from codeassay.sources.storage import materialize, materialize_observed
 
 # Lots are counted in 4,096 ranges, so only that fraction of a class is ever sorted.
 _RANGE_SHIFT = 64 - 12
+_BORDER_KEY = ["label", "lot_range"]
+
+
+def _class_index(label: str) -> Column:
+    return F.row_number().over(Window.orderBy(label)).cast("bigint") - 1
 
 
 def encode_labels(labeled: DataFrame) -> DataFrame:
     """Number the labels from 0 in code point order, and count their rows."""
-    index = F.row_number().over(Window.orderBy("quality_label")).cast("bigint") - 1
+    index = _class_index("quality_label")
     sizes = labeled.groupBy("quality_label").agg(F.count("*").alias("files"))
     return sizes.select("quality_label", index.alias("class_index"), "files")
 
 
-def collect_classes(per_class: DataFrame) -> list[Row]:
-    """Fetch a table of one row per class, refusing a label column that is really an identifier."""
-    rows = per_class.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"a classification target can have at most {MAX_CLASSES} labels")
-    return rows
+def with_class_index(labeled: DataFrame, column: str) -> DataFrame:
+    """Add each row's class index to a stored table."""
+    indices = materialize(encode_labels(labeled).drop("files"), "classes")
+    named = broadcast_if_small(indices.withColumnRenamed("class_index", column))
+    return labeled.join(named, "quality_label")
 
 
-def labels_of(labeled: DataFrame) -> list[str]:
-    """The distinct labels in class index order."""
-    return sorted(row[0] for row in collect_classes(labeled.select("quality_label").distinct()))
-
-
-def class_index(labels: list[str]) -> Column:
-    """The place of a row's ``quality_label`` among the given labels, from 0."""
-    return F.array_position(strings(labels), F.col("quality_label")) - 1
+def with_quotas(classes: DataFrame, share: Fraction) -> DataFrame:
+    """Share ceil(share * n) test places among rows of (label, size) by largest remainder."""
+    everything = Window.partitionBy()
+    total, claim = F.col("total"), F.col("places") * F.col("size").cast("decimal(19, 0)")
+    wanted = total.cast("decimal(19, 0)") * share.numerator + (share.denominator - 1)
+    by_remainder = F.row_number().over(Window.orderBy(F.desc(claim % total), "label"))
+    left_over = F.col("places") - F.sum(_whole_times(claim, total)).over(everything)
+    return (
+        classes.withColumn("total", F.sum("size").over(everything))
+        .withColumn("places", _whole_times(wanted, F.lit(share.denominator)))
+        .withColumn("quota", _whole_times(claim, total) + (by_remainder <= left_over).cast("int"))
+        .drop("total", "places")
+    )
 
 
-def held_out_quotas(sizes: Mapping[str, int], share: Fraction) -> dict[str, int]:
-    """Share ceil(share * n) test places among the classes by largest remainder."""
-    total = sum(sizes.values())
-    places = math.ceil(share * total)
-    quotas = {label: places * size // total for label, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda label: (-(places * sizes[label] % total), label))
-    for label in by_remainder[: places - sum(quotas.values())]:
-        quotas[label] += 1
-    return quotas
+def _whole_times(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
 
 
 def _lot(seed: int) -> Column:
@@ -60,32 +60,33 @@ def _lot(seed: int) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), F.col("file_id").cast("bigint"))
 
 
-def _of_class(values: dict[str, int], label: Column) -> Column:
-    return constant(values, "map<string, bigint>")[label]
+def _border() -> Column:
+    """The range in which a class's quota runs out, and the place in it of the last lot taken."""
 
+    def advance(border: Column, bar: Column) -> Column:
+        further = record(
+            lot_range=bar["lot_range"], place=border["place"] - border["lots"], lots=bar["count"]
+        )
+        return F.when(border["place"] > border["lots"], further).otherwise(border)
 
-def _border(histogram: Mapping[int, int], quota: int) -> tuple[int, int]:
-    """The range in which a quota runs out, and how many of that range's lots it still takes."""
-    for lot_range in sorted(histogram):
-        if quota <= histogram[lot_range]:
-            return lot_range, quota
-        quota -= histogram[lot_range]
-    raise ValueError("the quota exceeds the class")
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate("histogram", record(lot_range=zero, place=F.col("quota"), lots=zero), advance)
 
 
 @dataclass(frozen=True)
 class StratifiedSplit:
     """A fitted split: in each class, the files whose lot is at most the cutoff are held out.
 
-    It can be applied to any table with ``file_id`` and the class column without a shuffle, and
-    doesn't depend on row order or partitioning.
+    ``classes`` is a stored table of (label, class_index, size, quota, cutoff), so there may be any
+    number of them. The split doesn't depend on row order or partitioning.
     """
 
     by: str
     seed: int
-    sizes: dict[str, int]
-    quotas: dict[str, int]
-    cutoffs: dict[str, int]
+    classes: DataFrame
+    n_classes: int
+    n_train: int
+    n_test: int
 
     @classmethod
     def fit(
@@ -96,51 +97,52 @@ class StratifiedSplit:
         Ranking a whole class would sort it in one task. A histogram of the lots shows in which
         narrow range the quota runs out, and only that range is ranked.
         """
-        label, lot = F.col("label"), _lot(settings.seed)
+        lot = _lot(settings.seed)
         lots = rows.select(
-            F.col(by).cast("string").alias("label"),
+            F.col(by).alias("label"),
             lot.alias("lot"),
             F.shiftright(lot, _RANGE_SHIFT).alias("lot_range"),
         )
-        histogram = F.map_from_entries(F.collect_list(F.struct("lot_range", "count")))
-        per_class = lots.groupBy(label, "lot_range").count().groupBy(label).agg(histogram)
-        histograms = dict(collect_classes(per_class))
-        sizes = {name: sum(histograms[name].values()) for name in sorted(histograms)}
-        quotas = held_out_quotas(sizes, settings.test_share)
-
-        ranges, places = {}, {}
-        for name, quota in quotas.items():
-            ranges[name], places[name] = _border(histograms[name], quota)
-        last_lots = (
-            lots.where(F.col("lot_range") == _of_class(ranges, label))
-            .withColumn("place", F.row_number().over(Window.partitionBy(label).orderBy("lot")))
-            .where(F.col("place") == _of_class(places, label))
-            .select(label, "lot")
+        histogram = F.sort_array(F.collect_list(F.struct("lot_range", "count")))
+        borders, totals = materialize_observed(
+            lots.groupBy("label", "lot_range")
+            .count()
+            .groupBy("label")
+            .agg(F.sum("count").alias("size"), histogram.alias("histogram"))
+            .transform(with_quotas, settings.test_share)
+            .withColumns({"class_index": _class_index("label"), "border": _border()})
+            .select("label", "class_index", "size", "quota", "border.lot_range", "border.place"),
+            "borders",
+            n_classes=F.count("*"),
+            n_train=F.zeroifnull(F.sum(F.col("size") - F.col("quota"))),
+            n_test=F.zeroifnull(F.sum("quota")),
         )
-        return cls(by, settings.seed, sizes, quotas, dict(last_lots.collect()))
-
-    @property
-    def labels(self) -> list[str]:
-        """The labels in class index order."""
-        return sorted(self.sizes)
-
-    @property
-    def n_test(self) -> int:
-        return sum(self.quotas.values())
-
-    @property
-    def n_train(self) -> int:
-        return sum(self.sizes.values()) - self.n_test
+        cutoff = F.get(F.sort_array(F.collect_list("lot")), F.max("place") - 1)
+        classes = (
+            lots.join(broadcast_if_small(borders, row_bound=totals["n_classes"]), _BORDER_KEY)
+            .unionByName(borders, allowMissingColumns=True)
+            .groupBy("label", "class_index", "size", "quota")
+            .agg(cutoff.alias("cutoff"))
+        )
+        return cls(by, settings.seed, materialize(classes, "classes"), **totals)
 
-    def is_held_out(self) -> Column:
-        """Whether a row is one of the test rows."""
-        cutoff = _of_class(self.cutoffs, F.col(self.by).cast("string"))
-        return (_lot(self.seed) <= cutoff).eqNullSafe(True)
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``class_index`` and ``held_out`` to rows with ``file_id`` and the class column."""
+        cutoffs = self.classes.select(F.col("label").alias(self.by), "class_index", "cutoff")
+        joined = rows.join(broadcast_if_small(cutoffs, row_bound=self.n_classes), self.by, "left")
+        held_out = (_lot(self.seed) <= F.col("cutoff")).eqNullSafe(True)
+        return joined.select(*rows.columns, "class_index", held_out.alias("held_out"))
 
     def apply(self, labeled: DataFrame) -> DataFrame:
         """Add ``split``, train or test, and the class index ``y``."""
-        split = F.when(self.is_held_out(), "test").otherwise("train")
-        return labeled.withColumns({"split": split, "y": class_index(self.labels)})
+        split = F.when(F.col("held_out"), "test").otherwise("train")
+        assigned = self.mark(labeled).withColumns({"split": split, "y": F.col("class_index")})
+        return assigned.drop("class_index", "held_out")
+
+    def per_class(self) -> dict[str, tuple[int, int]]:
+        """Each label's size and test quota in class index order, for a model's label map."""
+        rows = sorted(self.classes.select("class_index", "label", "size", "quota").collect())
+        return {label: (size, quota) for _, label, size, quota in rows}
 
 
 def split_balance(assigned: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ def measure_leakage(
     from train rows only. Code is parsed once for both. Features aren't scaled, so use a tree model.
     """
     split, _ = fit_split(labeled, settings.split)
+    labels = list(split.per_class())
     corpus, file_count = features.trainable(labeled), split.n_train + split.n_test
     vocabularies = {
         "full": Vocabulary.of(vocabulary_table(corpus, settings.vocabulary, file_count)),
@@ -44,12 +45,12 @@ def measure_leakage(
     def train(view: str) -> Model:
         width = len(visible[view]) + len(vocabularies[view].terms)
         train_rows = seen_by(view, side_of_split(rows, "train"))
-        return fit(learner, examples(train_rows, len(split.labels), width))
+        return fit(learner, examples(train_rows, len(labels), width))
 
     predicted, columns = rows, [f"predicted_{view}" for view in visible]
     models = side_by_side(labeled.sparkSession, train, visible)
     for view, model, column in zip(visible, models, columns):
-        predicted = model.predict(seen_by(view, predicted), split.labels)
+        predicted = model.predict(seen_by(view, predicted), labels)
         predicted = predicted.drop("probabilities").withColumnRenamed("predicted_label", column)
     stored = write_table(
         predicted.select("file_id", "quality_label", "split", *columns),

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codeassay.functions.literals import strings
 from codeassay.operators import classes, features, reports, statistics
 from codeassay.plans import training_set
 from codeassay.plans.training_set import FeatureSettings
 from codeassay.schemas import LINT_COLUMNS, NAMED_FEATURES, STRUCTURE_COLUMNS
 from codeassay.settings import SplitSettings
 from codeassay.sources.fitted_state import save_labels
-from codeassay.sources.storage import new_folder, write_table
+from codeassay.sources.storage import materialize, new_folder, write_table
 from codeassay.sources.tables import read_labeled, read_table, table_path
 
 
@@ -40,7 +41,7 @@ def encode_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
     output_dir = output_dir or new_folder(spark, "labels")
     encoded = classes.encode_labels(features.trainable(_labeled(spark, data_dir)))
     stored = write_table(encoded, table_path(output_dir, "classes"))
-    save_labels(spark, output_dir, sorted(row[0] for row in classes.collect_classes(stored)))
+    save_labels(spark, output_dir, sorted(row.quality_label for row in stored.toLocalIterator()))
     return stored
 
 
@@ -78,12 +79,13 @@ def lint_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_class_index(spark: SparkSession, data_dir: str, order: Sequence[str]) -> DataFrame:
-    labeled = _labeled(spark, data_dir)
-    labels = classes.labels_of(features.trainable(labeled))
-    if order and (unplaced := set(labels) - set(order)):
-        raise ValueError(f"the class order lacks {sorted(unplaced)}")
-    index = classes.class_index(list(order) or labels)
-    return features.training_features(labeled).withColumn("label_num", index)
+    rows = materialize(features.training_features(_labeled(spark, data_dir)), "features")
+    if not order:
+        return classes.with_class_index(rows, "label_num")
+    rows = rows.withColumn("label_num", F.array_position(strings(order), F.col("quality_label")) - 1)
+    if unplaced := rows.where(F.col("label_num") < 0).select("quality_label").first():
+        raise ValueError(f"the class order lacks {list(unplaced)}")
+    return rows
 
 
 def feature_correlations(

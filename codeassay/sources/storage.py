@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,6 +68,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return stored
 
 
+def observed(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and aggregates over them that can be read once the rows have been written."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return rows.observe(observation, *named), observation
+
+
+def materialize_observed(
+    rows: DataFrame, purpose: str, **figures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize rows, and compute some aggregates in the same pass."""
+    rows, observation = observed(rows, **figures)
+    return materialize(rows, purpose), observation.get
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects, so that paths mean what they mean to Spark."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
