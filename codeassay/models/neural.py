@@ -1,35 +1,31 @@
-"""A neural softmax classifier, trained data-parallel with early stopping.
+"""A neural softmax classifier: MLlib's multilayer perceptron, trained with early stopping.
 
-In each epoch every shard runs mini-batch Adam over its own rows from the same starting point, and
-the results are averaged (McMahan et al., 2017). Only parameters travel, and the pass that scores
-one epoch already trains the next. MLlib's perceptron has no mini-batches, dropout or per-epoch
-control, which the stopping and rate rules need.
+An epoch is one step of MLlib's gradient descent over all fit rows, from the weights of the epoch
+before. Between epochs Spark aggregates the losses that the stopping and rate rules need.
 """
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import (
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+)
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeassay.models import dense_layers, shard_work
-from codeassay.models.base import Examples, Model, model_input
-from codeassay.models.dense_layers import Regularization
-from codeassay.models.shard_work import EpochPlan
+from codeassay.models.base import Examples, Model, likeliest_class
+from codeassay.models.mllib import COLUMNS, as_label, as_shares, with_scores, with_vector
 from codeassay.operators.classes import StratifiedSplit
-from codeassay.operators.partitioning import cached
 from codeassay.settings import SplitSettings
 from codeassay.sources.fitted_state import require_json
 from codeassay.sources.storage import write_json
 from codeassay.sources.tables import small_table
 
-_FAN_IN = 64
+_LEAST_PROBABILITY = 1e-300
 
 _HISTORY = """epoch bigint, n_fit bigint, n_validation bigint, learning_rate double,
     train_loss double, train_accuracy double, val_loss double, val_accuracy double,
@@ -49,44 +45,29 @@ class Epoch(NamedTuple):
     val_accuracy: float
 
 
-def _sum_over_shards(rows: DataFrame, shards: int, work: Callable) -> np.ndarray:
-    """Add up one vector per shard, as a tree, so that no step takes in more than a few dozen."""
-    sums = rows.mapInArrow(work, shard_work.SUM_SCHEMA)
-    while shards > _FAN_IN:
-        groups = sums.groupBy((F.col("shard") / _FAN_IN).cast("int").alias("group"))
-        sums = groups.applyInArrow(shard_work.merge_sums, shard_work.SUM_SCHEMA)
-        shards = math.ceil(shards / _FAN_IN)
-    return shard_work.total_of(sums.toArrow())
-
-
 @dataclass(frozen=True)
 class Network(Model):
-    """A fitted network: its layer sizes, the best epoch's weights, and how it got there."""
+    """A fitted network: the best epoch's perceptron, and how training went."""
 
     kind = "neural"
 
-    sizes: tuple[int, ...]
-    weights: np.ndarray
+    perceptron: MultilayerPerceptronClassificationModel
     epochs: tuple[Epoch, ...] = ()
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        predict = partial(shard_work.predict_batch, self.weights, self.sizes)
-
-        @F.arrow_udf("array<double>")
-        def class_probabilities(vectors: pa.Array) -> pa.Array:
-            return predict(vectors)
-
-        return rows.withColumn("probabilities", class_probabilities(model_input()))
+        scored = with_scores(self.perceptron, with_vector(rows), "outputs")
+        shares = as_shares(F.slice("outputs", 1, self.n_classes))
+        return scored.select(*rows.columns, shares.alias("probabilities"))
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        saved = {"sizes": self.sizes, "weights": self.weights.tolist(), "epochs": self.epochs}
-        write_json(spark, f"{folder}/network.json", saved)
+        self.perceptron.write().overwrite().save(f"{folder}/perceptron")
+        write_json(spark, f"{folder}/epochs.json", self.epochs)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, n_features: int, n_classes: int) -> Model:
-        saved = require_json(spark, f"{folder}/network.json")
-        sizes, weights = tuple(saved["sizes"]), np.array(saved["weights"], np.float32)
-        return cls(sizes[0], sizes[-1], sizes, weights, tuple(Epoch(*e) for e in saved["epochs"]))
+        perceptron = MultilayerPerceptronClassificationModel.load(f"{folder}/perceptron")
+        epochs = tuple(Epoch(*epoch) for epoch in require_json(spark, f"{folder}/epochs.json"))
+        return cls(perceptron.numFeatures, n_classes, perceptron, epochs)
 
 
 def learning_curves(spark: SparkSession, model: Model) -> DataFrame:
@@ -98,16 +79,14 @@ def learning_curves(spark: SparkSession, model: Model) -> DataFrame:
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Hidden ReLU layers with their regularization, and when to slow down and stop.
+    """The hidden layers, and when to slow down and stop.
 
     An epoch improves if its validation loss is the lowest so far. The rate halves after every
     ``halve_after`` epochs in a row that don't, and training ends after ``stop_after`` of them.
     """
 
     hidden: tuple[int, ...] = (128, 64)
-    regularization: Regularization = Regularization(dropout=(0.5, 0.3), l2=0.001, sparsity=0.03)
-    learning_rate: float = 0.004
-    batch_size: int = 32
+    learning_rate: float = 1.0
     max_epochs: int = 100
     halve_after: int = 5
     stop_after: int = 10
@@ -116,41 +95,41 @@ class NetworkSettings:
 
     def fit(self, train: Examples) -> Network:
         validation = SplitSettings(self.validation_share, self.seed + 1)
-        held_out = StratifiedSplit.fit(train.rows, validation, by="y").is_held_out()
-        marked = train.rows.select("features", "y", held_out.alias("held_out"))
-        with cached(marked) as rows:
-            return self._run_epochs(rows, train)
-
-    def _untrained(self, sizes: tuple[int, ...]) -> EpochPlan:
-        weights = dense_layers.initial_weights(sizes, self.seed)
-        state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
-        steps = (self.learning_rate, self.batch_size, self.regularization)
-        return EpochPlan(sizes, state, 0, *steps, seed=(self.seed, 0))
-
-    def _run_epochs(self, rows: DataFrame, train: Examples) -> Network:
-        def run_pass(plan: EpochPlan) -> tuple[np.ndarray, EpochPlan]:
-            work = partial(shard_work.pass_over_shard, plan)
-            return shard_work.read_pass(plan, _sum_over_shards(rows, train.shards, work))
-
-        sizes = (train.n_features, *self.hidden, train.n_classes)
-        _, ahead = run_pass(self._untrained(sizes))
-        epochs, best_weights, stale = [], None, 0
-        while True:
-            plan = ahead._replace(seed=(self.seed, len(epochs) + 1))
-            scores, ahead = run_pass(plan)
-            epoch = _epoch(len(epochs) + 1, plan.learning_rate, scores)
+        marked = StratifiedSplit.fit(train.rows, validation, by="y").mark(train.rows)
+        rows = with_vector(marked).select("vector", as_label(F.col("y"), train.n_classes), "held_out")
+        rows = rows.checkpoint()
+        trainer = MultilayerPerceptronClassifier(
+            **COLUMNS,
+            layers=[train.n_features, *self.hidden, max(train.n_classes, 2)],
+            solver="gd",
+            maxIter=1,
+            seed=self.seed,
+        )
+        epochs, best, stale, rate = [], None, 0, self.learning_rate
+        while len(epochs) < self.max_epochs and stale < self.stop_after:
+            perceptron = trainer.setStepSize(rate).fit(rows.where(~F.col("held_out")))
+            epoch = _measure(perceptron, rows, len(epochs) + 1, rate)
             if all(epoch.val_loss < earlier.val_loss for earlier in epochs):
-                best_weights, stale = plan.state[0], 0
-            else:
-                stale += 1
+                best, stale = perceptron, 0
+            elif (stale := stale + 1) % self.halve_after == 0:
+                rate /= 2
             epochs.append(epoch)
-            if len(epochs) >= self.max_epochs or stale >= self.stop_after:
-                return Network(sizes[0], sizes[-1], sizes, best_weights, tuple(epochs))
-            if stale and stale % self.halve_after == 0:
-                _, ahead = run_pass(plan._replace(learning_rate=plan.learning_rate / 2))
-
-
-def _epoch(number: int, learning_rate: float, scores: np.ndarray) -> Epoch:
-    counts = scores[:, 0].astype(int)
-    means = scores[:, 1:] / np.maximum(counts, 1)[:, None]
-    return Epoch(number, *counts.tolist(), learning_rate, *means.ravel().tolist())
+            # Rounding drops the noise that comes from the order in which tasks finish.
+            trainer.setInitialWeights(Vectors.dense(perceptron.weights.toArray().astype(np.float32)))
+        best.clear(best.initialWeights)
+        return Network(train.n_features, train.n_classes, best, tuple(epochs))
+
+
+def _measure(
+    perceptron: MultilayerPerceptronClassificationModel, rows: DataFrame, number: int, rate: float
+) -> Epoch:
+    label = F.col("label").cast("int")
+    loss = -F.ln(F.greatest(F.col("probabilities")[label], F.lit(_LEAST_PROBABILITY)))
+    figures = (
+        with_scores(perceptron, rows, "probabilities")
+        .groupBy("held_out")
+        .agg(F.count("*"), F.avg(loss), F.avg((likeliest_class() == label).cast("double")))
+    )
+    sides = {held_out: rest for held_out, *rest in figures.collect()}
+    (n_fit, *fit), (n_held, *held) = (sides.get(side, (0, 0.0, 0.0)) for side in (False, True))
+    return Epoch(number, n_fit, n_held, rate, *fit, *held)

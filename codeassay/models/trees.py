@@ -1,5 +1,6 @@
 """Random forest and gradient-boosted trees, on MLlib."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -8,34 +9,14 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import let, total
 from codeassay.functions.literals import doubles
-from codeassay.models.base import Examples, Model, model_input
+from codeassay.models.base import Examples, Model
+from codeassay.models.mllib import COLUMNS, as_label, as_shares, with_scores, with_vector
 from codeassay.session import side_by_side
-
-_COLUMNS = {"featuresCol": "vector", "labelCol": "label"}
-
-
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("vector", array_to_vector(model_input()))
-
-
-def _label(value: Column, n_classes: int) -> Column:
-    """A label column that declares its classes, so that MLlib keeps one that has no rows."""
-    declared = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-    return value.cast("double").alias("label", metadata=declared)
-
-
-def _score(
-    model: RandomForestClassificationModel | GBTClassificationModel, rows: DataFrame, output: str
-) -> DataFrame:
-    """Add the model's class probabilities as an array, and nothing else."""
-    columns = {model.probabilityCol: output, model.rawPredictionCol: "", model.predictionCol: ""}
-    return model.transform(rows, columns).withColumn(output, vector_to_array(output))
+from codeassay.sources.storage import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -47,11 +28,11 @@ class Forest(Model):
     trees: RandomForestClassificationModel
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        scored = _score(self.trees, _with_vector(rows), "votes")
+        scored = with_scores(self.trees, with_vector(rows), "votes")
         probabilities = F.slice("votes", 1, self.n_classes)
         return scored.select(*rows.columns, probabilities.alias("probabilities"))
 
-    def importances(self) -> list[float]:
+    def importances(self, spark: SparkSession) -> list[float]:
         return self.trees.featureImportances.toArray().tolist()
 
     def write(self, spark: SparkSession, folder: str) -> None:
@@ -65,34 +46,27 @@ class Forest(Model):
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A random forest with balanced class weights. MLlib allows no depth above 30.
-
-    Fully grown trees get larger with the corpus, and a model must fit on one machine. So a leaf
-    must also carry ``min_leaf_share`` of the weight, which limits a tree to 4,000 leaves. Every row
-    is still trained on, and below some 5,000 rows the limit has no effect.
-    """
+    """A random forest with balanced class weights. MLlib allows no depth above 30."""
 
     trees: int = 300
     max_depth: int = 30
     min_leaf_rows: int = 2
-    min_leaf_share: float = 1 / 4_000
     features_per_split: str = "sqrt"
     bins: int = 32
     seed: int = 42
 
     def fit(self, train: Examples) -> Forest:
-        rows = _with_vector(train.rows).select(
+        rows = with_vector(train.rows).select(
             "vector",
-            _label(F.col("y"), train.n_classes),
+            as_label(F.col("y"), train.n_classes),
             doubles(train.balanced_weights())[F.col("y")].alias("weight"),
         )
         forest = RandomForestClassifier(
-            **_COLUMNS,
+            **COLUMNS,
             weightCol="weight",
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=self.min_leaf_share,
             featureSubsetStrategy=self.features_per_split,
             maxBins=self.bins,
             seed=self.seed,
@@ -114,16 +88,22 @@ class Boosting(Model):
     ensembles: tuple[GBTClassificationModel, ...]
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        scored = _with_vector(rows)
+        scored = with_vector(rows)
         for y, ensemble in enumerate(self.ensembles):
-            scored = _score(ensemble, scored, f"odds_{y}")
+            scored = with_scores(ensemble, scored, f"odds_{y}")
         own = F.array(*(F.col(f"odds_{y}")[1] for y in range(self.n_classes)))
-        shares = let(own, lambda odds: F.transform(odds, lambda p: p / total(odds, "double")))
-        return scored.select(*rows.columns, shares.alias("probabilities"))
-
-    def importances(self) -> list[float]:
-        summed = sum(ensemble.featureImportances.toArray() for ensemble in self.ensembles)
-        return (summed / (summed.sum() or 1)).tolist()
+        return scored.select(*rows.columns, as_shares(own).alias("probabilities"))
+
+    def importances(self, spark: SparkSession) -> list[float]:
+        """Pools all ensembles' splits. MLlib's own figures would give each class the same weight."""
+        with scratch_folder(spark, "trees") as folder:
+            self.write(spark, folder)
+            nodes = spark.read.parquet(*(f"{folder}/class-{y}/data" for y in range(self.n_classes)))
+            splits = nodes.select("nodeData.*").where(F.col("leftChild") >= 0)
+            reduction = F.sum(F.col("gain") * F.col("rawCount"))
+            pooled = dict(splits.groupBy("split.featureIndex").agg(reduction).collect())
+        whole = math.fsum(pooled.values()) or 1.0
+        return [pooled.get(feature, 0.0) / whole for feature in range(self.n_features)]
 
     def write(self, spark: SparkSession, folder: str) -> None:
         for y, ensemble in enumerate(self.ensembles):
@@ -153,7 +133,7 @@ class BoostingSettings:
     def fit(self, train: Examples) -> Boosting:
         def fit_class(y: int) -> GBTClassificationModel:
             booster = GBTClassifier(
-                **_COLUMNS,
+                **COLUMNS,
                 maxIter=self.iterations,
                 stepSize=self.learning_rate,
                 maxDepth=self.max_depth,
@@ -161,8 +141,8 @@ class BoostingSettings:
                 maxBins=self.bins,
                 seed=self.seed,
             )
-            is_own = _label(F.col("y") == y, 2)
-            return booster.fit(_with_vector(train.rows).select("vector", is_own))
+            is_own = as_label(F.col("y") == y, 2)
+            return booster.fit(with_vector(train.rows).select("vector", is_own))
 
         ensembles = tuple(side_by_side(train.rows.sparkSession, fit_class, range(train.n_classes)))
         return Boosting(train.n_features, train.n_classes, ensembles)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeassay.models.base import Learner, Model, examples, fit
+from codeassay.models.base import MAX_FIT_ROWS, Learner, Model, examples, fit
 from codeassay.models.neural import Network, NetworkSettings, learning_curves
 from codeassay.models.store import save_model
 from codeassay.models.trees import COMPACT_FOREST, BoostingSettings, ForestSettings
@@ -38,10 +38,12 @@ class Scores(NamedTuple):
     is_best: bool = False
 
 
-def train_models(data: TrainingSet, learners: Mapping[str, Learner]) -> dict[str, Model]:
-    """Fit the learners side by side on the train rows, which are sharded once for all of them."""
+def train_models(
+    data: TrainingSet, learners: Mapping[str, Learner], max_fit_rows: int = MAX_FIT_ROWS
+) -> dict[str, Model]:
+    """Fit the learners side by side on the same train rows, at most ``max_fit_rows`` of them."""
     train = side_of_split(data.rows, "train")
-    prepared = examples(train, len(data.state.labels), len(data.state.scaler.names))
+    prepared = examples(train, len(data.state.labels), len(data.state.scaler.names), max_fit_rows)
     models = side_by_side(train.sparkSession, partial(fit, train=prepared), learners.values())
     return dict(zip(learners, models))
 
@@ -52,7 +54,7 @@ def top_importances(
     """The ``k`` features that each tree model relies on most."""
     rows = []
     for model_name, model in models.items():
-        shares = zip(names, model.importances() or ())
+        shares = zip(names, model.importances(spark) or ())
         ranked = sorted(shares, key=lambda share: (-share[1], share[0]))[:k]
         rows += [(model_name, rank, *share) for rank, share in enumerate(ranked, 1)]
     schema = "model_name string, feature_rank bigint, feature string, importance double"
@@ -86,10 +88,15 @@ def _save(data: TrainingSet, output_dir: str, name: str, model: Model, scores: S
 
 
 def train_and_predict(
-    data: TrainingSet, output_dir: str, name: str, learner: Learner, save: bool = False
+    data: TrainingSet,
+    output_dir: str,
+    name: str,
+    learner: Learner,
+    save: bool = False,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Train one model, store its prediction for every row, and report its test scores."""
-    model = train_models(data, {name: learner})[name]
+    model = train_models(data, {name: learner}, max_fit_rows)[name]
     predictions = write_table(
         model.predict(data.rows, data.state.labels).select(
             "file_id", "quality_label", "split", "predicted_label", "probabilities"
@@ -140,6 +147,7 @@ def train_and_compare(
     output_dir: str,
     learners: Mapping[str, Learner] = DEFAULT_LEARNERS,
     save: str | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Train every learner, score all on the same test rows, and save ``save`` or else the best.
 
@@ -148,7 +156,7 @@ def train_and_compare(
     """
     if save is not None and save not in learners:
         raise ValueError(f"there is no model named {save!r} to save")
-    models = train_models(data, learners)
+    models = train_models(data, learners, max_fit_rows)
     tested = write_table(
         _test_predictions(data, models), table_path(output_dir, "test_predictions")
     )
