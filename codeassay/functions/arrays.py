@@ -38,15 +38,20 @@ def total(numbers: Column, data_type: str = "bigint") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(data_type), lambda so_far, number: so_far + number)
 
 
-def first_from(ordered: Column, value: Column) -> Column:
-    """The first element of a sorted array that isn't below ``value``, by bisection; else null."""
+def count_below(ordered: Column, value: Column) -> Column:
+    """How many elements of a sorted array are below ``value``, by bisection."""
 
     def advance(passed: Column, stride: Column) -> Column:
         further = passed + stride
         return F.when(F.get(ordered, further - 1) < value, further).otherwise(passed)
 
     strides = constant([2**bit for bit in reversed(range(31))], "array<int>")
-    return F.get(ordered, F.aggregate(strides, F.lit(0), advance))
+    return F.aggregate(strides, F.lit(0), advance)
+
+
+def first_from(ordered: Column, value: Column) -> Column:
+    """The first element of a sorted array that isn't below ``value``; else null."""
+    return F.get(ordered, count_below(ordered, value))
 
 
 def holds(ordered: Column, value: Column) -> Column:

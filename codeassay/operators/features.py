@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from codeassay.functions.arrays import count_where
 from codeassay.functions.numbers import nan_to_null, or_zero
-from codeassay.operators import lint, metrics, structure
+from codeassay.operators import lint, lint_catalogue, metrics, structure
 from codeassay.operators.syntax import parse
 from codeassay.operators.tfidf import Vocabulary, with_tfidf
 from codeassay.schemas import NAMED_FEATURES
@@ -35,43 +35,29 @@ def _values(named: Sequence[str]) -> Column:
     return F.array(*named).cast("array<double>")
 
 
-def _missing_values(rows: DataFrame) -> Column:
+def missing_values(rows: DataFrame) -> Column:
+    """The number of null or NaN values among a row's named features."""
     return count_where(_values(named_features_of(rows)), lambda value: nan_to_null(value).isNull())
 
 
-def audit(labeled: DataFrame) -> dict[str, int]:
-    """Count the rows read and kept, and the missing metrics of the kept rows, in one scan."""
-    kept = is_trainable()
-    counts = labeled.select(
-        F.count("*").alias("rows_read"),
-        F.count_if(kept).alias("rows_kept"),
-        F.count_if(~kept).alias("rows_dropped"),
-        F.zeroifnull(F.sum(F.when(kept, _missing_values(labeled)))).alias("values_filled"),
-    )
-    return counts.first().asDict()
-
-
-def count_missing(features: DataFrame) -> int:
-    """The number of null or NaN values among the named features."""
-    return features.select(F.sum(_missing_values(features))).first()[0] or 0
-
-
-def with_named_features(files: DataFrame) -> DataFrame:
+def with_named_features(files: DataFrame, all_lint_rules: bool = False) -> DataFrame:
     """Add ``parse_ok`` and the 26 named features to each row that has code, from one parse.
 
-    Where the code doesn't parse, the nine metrics are null.
+    Where the code doesn't parse, the nine metrics are null. With ``all_lint_rules`` the lint
+    features count the wider catalogue too, and the struct ``core_lint`` keeps the usual ones.
     """
-    return (
-        parse(files, **metrics.PARTS, **structure.PARTS, **lint.PARTS)
+    wider = lint_catalogue.PARTS if all_lint_rules else {}
+    rows = (
+        parse(files, **(metrics.PARTS | structure.PARTS | lint.PARTS | wider))
         .transform(metrics.add_metrics)
         .transform(structure.add_structure)
         .transform(lint.add_lint_counts)
-        .drop("syntax")
     )
+    return (lint_catalogue.add_to_lint_counts(rows) if all_lint_rules else rows).drop("syntax")
 
 
 def _with_recorded_metrics(labeled: DataFrame) -> DataFrame:
-    recorded = named_features_of(labeled)
+    recorded = [*named_features_of(labeled), missing_values(labeled).alias("values_filled")]
     return trainable(labeled).select("file_id", "quality_label", "code", *recorded).fillna(0)
 
 
@@ -88,8 +74,9 @@ def lint_features(labeled: DataFrame) -> DataFrame:
 def training_features(labeled: DataFrame, **vocabularies: Vocabulary) -> DataFrame:
     """The features and label of each trainable row, from one parse and without a join.
 
-    The nine metrics are the recorded ones, with 0 where missing; a metric that the table lacks is
-    left out. Each of the ``vocabularies`` adds an array of term weights under its name.
+    The nine metrics are the recorded ones, with 0 for the ``values_filled`` that are missing; a
+    metric that the table lacks is left out. Each of the ``vocabularies`` adds an array of term
+    weights under its name.
     """
     rows = (
         parse(_with_recorded_metrics(labeled), **structure.PARTS, **lint.PARTS)
@@ -98,7 +85,8 @@ def training_features(labeled: DataFrame, **vocabularies: Vocabulary) -> DataFra
     )
     for column, vocabulary in vocabularies.items():
         rows = with_tfidf(rows, vocabulary, column)
-    return rows.select("file_id", *named_features_of(rows), *vocabularies, "quality_label")
+    named = named_features_of(rows)
+    return rows.select("file_id", *named, *vocabularies, "quality_label", "values_filled")
 
 
 def feature_names(named: Sequence[str], vocabulary: Vocabulary) -> list[str]:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import record
+from codeassay.functions.arrays import record, where_follows
 from codeassay.functions.literals import constant, strings
 from codeassay.parsing.parts import COLUMN_BITS
 
@@ -65,3 +65,21 @@ def check_each(items: Column, rules_for: Callable[[Column], Mapping[str, Rule]])
         return F.transform(F.array_compact(broken), lambda title: titled(item, title))
 
     return Check(F.flatten(F.transform(items, hits_of)), rules)
+
+
+def check_whole(rules: Mapping[str, Rule]) -> Check:
+    """Apply rules that each find an array of structs with a ``name`` and a ``position``."""
+
+    def hits_of(title: str) -> Column:
+        hits = F.transform(rules[title].finds, lambda hit: titled(hit, F.lit(title)))
+        return F.coalesce(hits, F.array())
+
+    return Check(F.concat(*map(hits_of, rules)), rules)
+
+
+def combined(*checks: Check) -> Check:
+    """Several checks as one. Equal hits, as of two targets that start together, count once."""
+    hits = F.concat(*(F.coalesce(check.hits, F.array()) for check in checks))
+    distinct = where_follows(hits, lambda previous, hit: ~previous.eqNullSafe(hit))
+    rules = {title: rule for check in checks for title, rule in check.rules.items()}
+    return Check(F.transform(distinct, lambda hit: hit.dropFields("previous")), rules)

@@ -4,7 +4,6 @@ Each rule picks its hits from the resolved names of one file, mostly as a differ
 variables that are read and those that are bound.
 """
 
-import builtins
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -15,17 +14,14 @@ from codeassay.functions.literals import constant, strings
 from codeassay.functions.numbers import round_exact
 from codeassay.functions.text import ANY_LINE_END, line_count
 from codeassay.operators import scopes
-from codeassay.operators.findings import Rule, as_findings, is_error, titled
+from codeassay.operators.findings import Check, Rule, as_findings, check_whole, is_error
+from codeassay.operators.predefined import PREDEFINED_NAMES
 from codeassay.operators.syntax import parse
 from codeassay.parsing.names import SIBLING_BINDINGS
+from codeassay.schemas import LINT_COLUMNS
 
 PARTS = {**scopes.PARTS, "siblings": SIBLING_BINDINGS}
 
-# Names that need no binding: the interpreter's own, those that `site` adds, and the module's path.
-PREDEFINED_NAMES = sorted(
-    {*dir(builtins), "copyright", "credits", "exit", "help", "license", "quit", "__file__"} - {"_"}
-)
-
 
 def _syntax_errors() -> Column:
     whole_file = constant([{"name": "", "position": 0}], "array<struct<name:string,position:long>>")
@@ -111,13 +107,8 @@ def core_rules() -> dict[str, Rule]:
 
 
 @cache
-def _hits_of(title: str) -> Column:
-    hits = F.transform(core_rules()[title].finds, lambda hit: titled(hit, F.lit(title)))
-    return F.coalesce(hits, F.array())
-
-
-def _hits(*titles: str) -> Column:
-    return F.concat(*map(_hits_of, titles or core_rules()))
+def _check(*titles: str) -> Check:
+    return check_whole({title: core_rules()[title] for title in titles or core_rules()})
 
 
 def _with_rule_inputs(parsed: DataFrame) -> DataFrame:
@@ -129,7 +120,7 @@ def lint_findings(files: DataFrame, *titles: str) -> DataFrame:
     """One row per finding of the named core rules, or of all, with its file's other columns."""
     kept = [column for column in files.columns if column != "code"]
     resolved = _with_rule_inputs(parse(files, **PARTS))
-    return as_findings(resolved.select(*kept, F.inline(_hits(*titles))), core_rules())
+    return as_findings(resolved.select(*kept, F.inline(_check(*titles).hits)), core_rules())
 
 
 def _measured_lines() -> Column:
@@ -137,23 +128,33 @@ def _measured_lines() -> Column:
     return F.when(F.col("parse_ok"), line_count(code)).otherwise(line_count(code, ANY_LINE_END))
 
 
+def count_hits(
+    rows: DataFrame, check: Check, lines: Column | None = None, so_far: tuple = (0, 0)
+) -> DataFrame:
+    """Set the four lint features from a check's hits, on top of the errors and the total so far."""
+    lines = _measured_lines() if lines is None else lines
+    hits, errors, total = F.col("hits"), F.col("errors"), F.col("total")
+    found = count_where(hits, lambda hit: is_error(check.rules, hit["lint_rule"], hit["name"]))
+    counted = rows.withColumn("hits", check.hits).withColumns(
+        {"errors": found + so_far[0], "total": F.array_size(hits).cast("bigint") + so_far[1]}
+    )
+    return counted.withColumns(
+        {
+            "lint_errors": errors,
+            "lint_warnings": total - errors,
+            "lint_total": total,
+            "lint_per_loc": round_exact(total / F.greatest(lines, F.lit(1)), 4),
+        }
+    )
+
+
 def add_lint_counts(parsed: DataFrame, lines: Column | None = None) -> DataFrame:
     """Add the four lint features to rows parsed with ``PARTS``.
 
     ``lines`` is what ``lint_per_loc`` divides by; without it, the lines of the code are counted.
     """
-    rules = core_rules()
-    lines = _measured_lines() if lines is None else lines
-    found = _with_rule_inputs(parsed).withColumn("hits", _hits())
-    errors = count_where(F.col("hits"), lambda hit: is_error(rules, hit["lint_rule"], hit["name"]))
-    counted = found.withColumns({"errors": errors, "total": F.array_size("hits").cast("bigint")})
-    return counted.select(
-        *parsed.columns,
-        F.col("errors").alias("lint_errors"),
-        (F.col("total") - F.col("errors")).alias("lint_warnings"),
-        F.col("total").alias("lint_total"),
-        round_exact(F.col("total") / F.greatest(lines, F.lit(1)), 4).alias("lint_per_loc"),
-    )
+    counted = count_hits(_with_rule_inputs(parsed), _check(), lines)
+    return counted.select(*parsed.columns, *LINT_COLUMNS)
 
 
 def lint_counts(files: DataFrame) -> DataFrame:

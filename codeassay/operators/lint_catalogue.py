@@ -1,25 +1,80 @@
 """The wider lint catalogue: faults of order, placement, formatting and literals.
 
-These findings are reported, but they don't feed the lint features, so saved models keep their
-meaning when a rule is added.
+By default these findings don't feed the lint features, so saved models keep their meaning when a
+rule is added. A review can ask to count them.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeassay.operators import lint_constructs, lint_variables, scopes
-from codeassay.operators.findings import Rule, as_findings
+from codeassay.operators import lint, lint_constructs, lint_variables, scopes
+from codeassay.operators.findings import Check, Rule, as_findings, combined
 from codeassay.operators.syntax import parse
+from codeassay.schemas import LINT_COLUMNS
+
+PARTS = lint_variables.PARTS | lint_constructs.PARTS
+
+UNBOUND_READS = ("use_before_assignment", "use_after_delete")
+FORMAT_STRINGS = (
+    "fstring_without_fields",
+    "format_invalid",
+    "format_missing_argument",
+    "format_unused_argument",
+)
+MISPLACED_STATEMENTS = (
+    "return_outside_function",
+    "yield_outside_function",
+    "break_outside_loop",
+    "continue_outside_loop",
+    "bare_except_not_last",
+    "late_future_import",
+    "unknown_future_feature",
+    "duplicate_argument",
+    "several_starred_targets",
+)
+SUSPECT_EXPRESSIONS = (
+    "repeated_key",
+    "is_literal",
+    "tuple_condition",
+    "raise_not_implemented",
+    "print_redirect",
+    "bad_annotation",
+)
+
+
+@cache
+def _whole_catalogue() -> Check:
+    return combined(lint_variables.check(), lint_constructs.check())
 
 
 def catalogue_rules() -> dict[str, Rule]:
     """The rules by title."""
-    return {**lint_variables.check().rules, **lint_constructs.check().rules}
+    return dict(_whole_catalogue().rules)
+
+
+def catalogue_findings(files: DataFrame, *titles: str) -> DataFrame:
+    """The findings of the named rules or of all, in the core rules' shape and without a shuffle.
+
+    Names are only resolved, and nodes only fetched, if one of the rules needs them.
+    """
+    wanted = set(titles or catalogue_rules())
+    families = [each for each in (lint_variables, lint_constructs) if wanted & {*each.check().rules}]
+    rows = parse(files, **{name: part for each in families for name, part in each.PARTS.items()})
+    if lint_variables in families:
+        rows = scopes.resolve_names(rows, *lint_variables.ROLES)
+    hits, rules = combined(*(family.check() for family in families))
+    found = rows.select("file_id", F.inline(hits)).where(F.col("lint_rule").isin(sorted(wanted)))
+    return as_findings(found, rules)
+
 
+def add_to_lint_counts(counted: DataFrame) -> DataFrame:
+    """Count the catalogue's findings into the lint features of rows parsed with ``PARTS``.
 
-def catalogue_findings(files: DataFrame) -> DataFrame:
-    """All findings beyond the core rules, in their shape, from one parse and without a shuffle."""
-    parsed = parse(files, **scopes.PARTS, **lint_constructs.PARTS)
-    resolved = scopes.resolve_names(parsed, *lint_variables.MOMENTS)
-    hits = F.concat(lint_variables.check().hits, lint_constructs.check().hits)
-    return as_findings(resolved.select("file_id", F.inline(hits)), catalogue_rules())
+    The struct ``core_lint`` keeps the features as they were.
+    """
+    rows = counted.withColumn("core_lint", F.struct(*LINT_COLUMNS))
+    resolved = scopes.resolve_names(rows, *lint_variables.ROLES)
+    so_far = F.col("lint_errors"), F.col("lint_total")
+    return lint.count_hits(resolved, _whole_catalogue(), so_far=so_far).select(rows.columns)

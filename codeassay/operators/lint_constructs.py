@@ -1,20 +1,24 @@
-"""Lint rules about single constructs: misplaced statements, odd literals and broken formats.
+"""Lint rules about single constructs: misplaced statements and suspect expressions.
 
-Each rule is a condition on one syntax node, which comes with two levels of its children.
+A rule is a condition on one syntax node, or else picks the faulty ones of a node's children.
 """
 
 import __future__
 
 import ast
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import count_where, let, record, total, where_follows
-from codeassay.functions.text import replace_each
-from codeassay.operators.findings import Check, Rule, check_each
-from codeassay.parsing.nodes import excerpts
+from codeassay.functions.arrays import count_where, grouped, let, record, where_follows
+from codeassay.operators.excerpts import child, children, starred
+from codeassay.operators.findings import Check, Rule, check_each, check_whole, combined
+from codeassay.operators.lint_formats import format_rules, format_use
+from codeassay.parsing.nodes import QUOTED_ANNOTATIONS, excerpts
+
+_PARAMETER_FIELDS = ["posonlyargs", "args", "vararg", "kwonlyargs", "kwarg"]
 
 # The kinds of node that the rules check, the module first, and the fields that they look into.
 _CHECKED = {
@@ -30,50 +34,57 @@ _CHECKED = {
     ast.Call: ["func", "args", "keywords"],
     ast.JoinedStr: ["values"],
     ast.Dict: ["keys", "values"],
+    ast.arguments: _PARAMETER_FIELDS,
 }
 _FOLLOWED = {**_CHECKED, ast.Expr: ["value"], ast.Attribute: ["value"], ast.ExceptHandler: ["type"]}
 
-PARTS = {"nodes": excerpts(list(_CHECKED), _FOLLOWED)}
+PARTS = {
+    "nodes": excerpts(list(_CHECKED), _FOLLOWED, outlined=[ast.Compare, ast.Dict]),
+    "quoted_annotations": QUOTED_ANNOTATIONS,
+}
 
-# A printf-style conversion: an optional key, flags, width and precision, then its letter.
-_CONVERSION = r"(?s)%(?:\([^)]*\))?[#0 +-]*(?:\*|\d+)?(?:\.(?:\*|\d*))?[hlL]?.?"
 
-# The name or number at the start of a replacement field of str.format; empty if it has neither.
-_FORMAT_FIELD = r"[{]([^{}!:.\[]*)"
+def _is_future_import(node: Column) -> Column:
+    return (node["kind"] == "ImportFrom") & node["name"].eqNullSafe("__future__")
 
 
-def _children(node: Column, field: str) -> Column:
-    return node["children"][field]
+def _is_name(node: Column, name: str) -> Column:
+    return (node["kind"] == "Name") & (node["name"] == name)
 
 
-def _child(node: Column, field: str) -> Column:
-    return F.get(_children(node, field), 0)
+def _consists_of(node: Column, kinds: str) -> Column:
+    """Whether a node, and all that its nested tuples hold, is of the kinds in a pattern."""
+    return F.forall(node["outline"], lambda entry: entry.rlike(rf"\A(?:{kinds}) "))
 
 
-def _starred(nodes: Column) -> Column:
-    return count_where(nodes, lambda node: node["kind"] == "Starred")
+def _start_of_code(module: Column) -> Column:
+    """The position of the first statement that is neither the docstring nor a future import."""
 
+    def is_code(statement: Column, i: Column) -> Column:
+        is_docstring = (i == 0) & child(statement, "value")["text"].isNotNull()
+        return ~is_docstring & ~_is_future_import(statement)
 
-def _is_future_import(kind: Column, name: Column) -> Column:
-    return (kind == "ImportFrom") & name.eqNullSafe("__future__")
+    return F.get(F.filter(children(module, "body"), is_code), 0)["position"]
 
 
-def _start_of_code(module: Column) -> Column:
-    """The position of the first statement that is neither the docstring nor a future import."""
+def _compares_literal_by_identity(node: Column) -> Column:
+    def is_literal(side: Column) -> Column:
+        is_singleton = side["constant"].isin("None", "True", "False", "Ellipsis")
+        return _consists_of(side, "Constant|Tuple") & ~is_singleton.eqNullSafe(True)
 
-    def is_code(statement: Column, i: Column) -> Column:
-        is_docstring = (i == 0) & _child(statement, "value")["text"].isNotNull()
-        return ~is_docstring & ~_is_future_import(statement["kind"], statement["name"])
+    def faults(sides: Column) -> Column:
+        def is_fault(operator: Column, i: Column) -> Column:
+            has_literal = is_literal(sides[i]) | is_literal(sides[i + 1])
+            return operator["kind"].isin("Is", "IsNot") & has_literal
+
+        return count_where(children(node, "ops"), is_fault)
 
-    return F.get(F.filter(_children(module, "body"), is_code), 0)["position"]
+    return let(F.concat(children(node, "left"), children(node, "comparators")), faults) > 0
 
 
-def _placement_rules(node: Column) -> dict[str, Rule]:
-    kind, handlers = node["kind"], _children(node, "handlers")
+def _node_rules(node: Column) -> dict[str, Rule]:
+    kind, raised = node["kind"], child(node, "exc")
     outside_function = node["scope_kind"].isin("module", "class")
-    is_future = _is_future_import(kind, node["name"])
-    imported, features = _children(node, "names"), __future__.all_feature_names
-    all_but_last = F.slice(handlers, 1, F.greatest(F.array_size(handlers) - 1, F.lit(0)))
     return {
         "return_outside_function": Rule(
             (kind == "Return") & outside_function,
@@ -83,174 +94,144 @@ def _placement_rules(node: Column) -> dict[str, Rule]:
             kind.isin("Yield", "YieldFrom", "Await") & outside_function,
             "yield or await stands outside any function",
         ),
-        "jump_outside_loop": Rule(
-            kind.isin("Break", "Continue") & ~node["in_loop"],
-            "break or continue has no loop",
-        ),
-        "bare_except_not_last": Rule(
-            (kind == "Try") & F.exists(all_but_last, lambda h: _child(h, "type").isNull()),
-            "a bare except makes the handlers after it unreachable",
+        "break_outside_loop": Rule((kind == "Break") & ~node["in_loop"], "break has no loop"),
+        "continue_outside_loop": Rule(
+            (kind == "Continue") & ~node["in_loop"],
+            "continue has no loop",
         ),
         "late_future_import": Rule(
-            is_future & (node["position"] > node["start_of_code"]),
+            node["is_late_future_import"],
             "a __future__ import must come before all other code",
         ),
-        "unknown_future_feature": Rule(
-            is_future & F.exists(imported, lambda item: ~item["name"].isin(features)),
-            "__future__ has no such feature",
+        "several_starred_targets": Rule(
+            (child(node, "ctx")["kind"] == "Store") & (starred(children(node, "elts")) > 1),
+            "only one target can be starred",
         ),
+        "is_literal": Rule(
+            (kind == "Compare") & _compares_literal_by_identity(node),
+            "compare literals with ==, not is",
+        ),
+        "raise_not_implemented": Rule(
+            _is_name(raised, "NotImplemented") | _is_name(child(raised, "func"), "NotImplemented"),
+            "NotImplemented is no exception; raise NotImplementedError",
+        ),
+        **format_rules(node),
     }
 
 
-def _compares_literal_by_identity(node: Column) -> Column:
-    sides = F.concat(_children(node, "left"), _children(node, "comparators"))
+def _culprits(nodes: Column, named: bool = False) -> Column:
+    return F.transform(
+        nodes, lambda node: record(name=node["name"] if named else F.lit(""), position=node.position)
+    )
 
-    def is_literal(side: Column) -> Column:
-        return ~side["constant"].isin("None", "True", "False", "Ellipsis")
 
-    def is_fault(operator: Column, i: Column) -> Column:
-        has_literal = is_literal(sides[i]) | is_literal(sides[i + 1])
-        return operator["kind"].isin("Is", "IsNot") & has_literal
+def _early_bare_handlers(node: Column) -> Column:
+    handlers = children(node, "handlers")
 
-    return count_where(_children(node, "ops"), is_fault) > 0
+    def is_early_and_bare(handler: Column, i: Column) -> Column:
+        return child(handler, "type").isNull() & (i < F.array_size(handlers) - 1)
 
+    return _culprits(F.filter(handlers, is_early_and_bare))
 
-def _repeated_key(node: Column) -> Column:
-    """A name or constant that a dictionary display gives different values, or null."""
 
-    def spelling(node: Column) -> Column:
-        return F.when(node["kind"] == "Name", node["name"]).otherwise(node["constant"])
+def _unknown_features(node: Column) -> Column:
+    items = F.when(_is_future_import(node), children(node, "names"))
+    known = __future__.all_feature_names
+    return _culprits(F.filter(items, lambda item: ~item["name"].isin(known)), named=True)
 
-    def entry(key: Column, value: Column) -> Column:
-        unlike_any_other = F.concat(F.lit("#"), value["position"])
-        return record(key=spelling(key), value=F.coalesce(spelling(value), unlike_any_other))
 
-    entries = F.zip_with(_children(node, "keys"), _children(node, "values"), entry)
-    clashes = where_follows(entries, lambda a, b: (a["key"] == b["key"]) & (a != b))
-    return F.get(clashes, 0)["key"]
+def _repeated_parameters(node: Column) -> Column:
+    parameters = F.concat(*(children(node, field) for field in _PARAMETER_FIELDS))
+    repeats = where_follows(_culprits(parameters, named=True), lambda a, b: a["name"] == b["name"])
+    return _culprits(repeats, named=True)
 
 
-def _expression_rules(node: Column) -> dict[str, Rule]:
-    kind = node["kind"]
-    test, raised, left = (_child(node, field) for field in ("test", "exc", "left"))
-    raised_name = F.coalesce(raised["name"], _child(raised, "func")["name"])
-    is_print = (left["kind"] == "Name") & (left["name"] == "print")
-    has_fields = F.array_contains(_children(node, "values")["kind"], "FormattedValue")
-    return {
-        "tuple_as_condition": Rule(
-            (test["kind"] == "Tuple") & (F.array_size(_children(test, "elts")) > 0),
-            "a tuple as a condition is always true",
-        ),
-        "identity_with_literal": Rule(
-            (kind == "Compare") & _compares_literal_by_identity(node),
-            "compare literals with ==, not is",
-        ),
-        "raise_not_implemented": Rule(
-            (kind == "Raise") & (raised_name == "NotImplemented"),
-            "NotImplemented is no exception; raise NotImplementedError",
-        ),
-        "print_chevron": Rule(
-            (_child(node, "op")["kind"] == "RShift") & is_print,
-            "print >> is old syntax; pass file= instead",
-        ),
-        "two_starred_targets": Rule(
-            (_child(node, "ctx")["kind"] == "Store") & (_starred(_children(node, "elts")) > 1),
-            "only one target can be starred",
-        ),
-        "repeated_key": Rule(
-            (kind == "Dict") & (node["name"] != ""),
-            "key {name} is given different values",
-        ),
-        "fstring_without_fields": Rule(
-            (kind == "JoinedStr") & ~node["in_format_spec"] & ~has_fields,
-            "this f-string formats nothing",
-        ),
-    }
+def _repeated_keys(node: Column) -> Column:
+    """Every key of a dictionary display that equals another, unless their values are all equal."""
 
+    def identity(part: Column) -> Column:
+        unlike_any_other = F.array(part["position"].cast("string"))
+        is_comparable = _consists_of(part, "Constant|Name|Tuple")
+        return F.when(is_comparable, part["outline"]).otherwise(unlike_any_other)
 
-def _conversions(node: Column) -> Column:
-    """The conversions of a string literal on the left of ``%``, or null."""
-    found = F.regexp_extract_all(_child(node, "left")["text"], F.lit(_CONVERSION), 0)
-    return F.when(_child(node, "op")["kind"] == "Mod", F.array_remove(found, "%%"))
+    def entry(key: Column, value: Column) -> Column:
+        spelling = F.coalesce(key["name"], key["constant"], F.lit("(...)"))
+        found = record(key=identity(key), value=identity(value), name=spelling, position=key.position)
+        return F.when(key["position"].isNotNull(), found)
 
+    entries = F.array_compact(F.zip_with(children(node, "keys"), children(node, "values"), entry))
+    clashes = F.filter(
+        grouped(entries, "key"), lambda same: same[0]["value"] != F.element_at(same, -1)["value"]
+    )
+    return _culprits(F.flatten(clashes), named=True)
 
-def _percent_format_rules(node: Column) -> dict[str, Rule]:
-    conversions, right = node["conversions"], _child(node, "right")
-    values = _children(right, "elts")
-    keyed = count_where(conversions, lambda conversion: conversion.startswith("%("))
-    taken = total(F.transform(conversions, lambda c: 1 + F.regexp_count(c, F.lit("[*]"))))
-    has_unknown = F.exists(conversions, lambda conversion: ~conversion.rlike("[diouxXeEfFgGcrsa]$"))
-    has_plain_tuple = conversions.isNotNull() & (right["kind"] == "Tuple") & (_starred(values) == 0)
-    return {
-        "percent_format_invalid": Rule(
-            has_unknown | keyed.between(1, F.array_size(conversions) - 1),
-            "the % format has an unknown conversion, or mixes named and positional ones",
-        ),
-        "percent_format_mismatch": Rule(
-            has_plain_tuple & ((keyed > 0) | (F.array_size(values) != taken)),
-            "the % format doesn't fit the values that it is given",
-        ),
-    }
+
+def _tuple_tests(node: Column) -> Column:
+    def is_filled_tuple(test: Column) -> Column:
+        return (test["kind"] == "Tuple") & (F.array_size(children(test, "elts")) > 0)
+
+    return _culprits(F.filter(children(node, "test"), is_filled_tuple))
 
 
-def _format_fields(node: Column) -> Column:
-    """The fields of a string literal whose ``format`` method is called, or null."""
-    method = _child(node, "func")
-    template = replace_each(_child(method, "value")["text"], {"{{": ""})
-    return F.when(method["name"] == "format", F.regexp_extract_all(template, F.lit(_FORMAT_FIELD)))
+def _redirected_prints(node: Column) -> Column:
+    shifted = F.when(child(node, "op")["kind"] == "RShift", children(node, "left"))
+    return _culprits(F.filter(shifted, lambda left: _is_name(left, "print")))
 
 
-def _format_call_rules(node: Column) -> dict[str, Rule]:
-    fields, arguments = node["fields"], _children(node, "args")
-    keywords = _children(node, "keywords")["name"]
+def _in_nodes(pick: Callable[[Column], Column], *kinds: str) -> Column:
+    """What ``pick`` finds in the file's nodes of some kinds."""
+    nodes = F.filter("syntax.nodes", lambda node: node["kind"].isin(*kinds))
+    return F.flatten(F.array_compact(F.transform(nodes, pick)))
 
-    def numbered(items: Column) -> Column:
-        return F.transform(items, lambda _, i: i.cast("string"))
 
-    automatic = F.filter(fields, lambda field: field == "")
-    wanted = F.concat(F.array_remove(fields, ""), numbered(automatic))
-    given = F.concat(numbered(arguments), keywords)
-    is_mixed = (F.array_size(automatic) > 0) & F.exists(fields, lambda f: f.rlike("^[0-9]+$"))
-    unpacks = (_starred(arguments) > 0) | F.exists(keywords, F.isnull)
-    is_plain = fields.isNotNull() & ~is_mixed & ~unpacks
+def _child_rules() -> dict[str, Rule]:
     return {
-        "format_mixed_numbering": Rule(
-            is_mixed,
-            "the format mixes automatic and manual field numbers",
+        "bare_except_not_last": Rule(
+            _in_nodes(_early_bare_handlers, "Try"),
+            "a bare except makes the handlers after it unreachable",
         ),
-        "format_missing_argument": Rule(
-            is_plain & (F.array_size(F.array_except(wanted, given)) > 0),
-            "the format has a field that no argument fills",
+        "unknown_future_feature": Rule(
+            _in_nodes(_unknown_features, "ImportFrom"),
+            "__future__ has no feature '{name}'",
         ),
-        "format_unused_argument": Rule(
-            is_plain & (F.array_size(F.array_except(given, wanted)) > 0),
-            "format is given an argument that no field uses",
+        "duplicate_argument": Rule(
+            _in_nodes(_repeated_parameters, "arguments"),
+            "parameter '{name}' is named twice",
+        ),
+        "repeated_key": Rule(
+            _in_nodes(_repeated_keys, "Dict"),
+            "key {name} is given different values",
+        ),
+        "tuple_condition": Rule(
+            _in_nodes(_tuple_tests, "Assert", "If", "IfExp"),
+            "a tuple as a condition is always true",
+        ),
+        "print_redirect": Rule(
+            _in_nodes(_redirected_prints, "BinOp"),
+            "print >> is old syntax; pass file= instead",
+        ),
+        "bad_annotation": Rule(
+            _culprits(F.filter("syntax.quoted_annotations", lambda quoted: ~quoted["parses"])),
+            "this quoted annotation is no expression",
         ),
     }
 
 
-def _rules(node: Column) -> dict[str, Rule]:
-    families = (_placement_rules, _expression_rules, _percent_format_rules, _format_call_rules)
-    return {title: rule for family in families for title, rule in family(node).items()}
-
-
-def _prepared(node: Column, start_of_code: Column) -> Column:
-    """A node with what several rules need to know of it, and with the name that findings cite."""
-    name = F.when(node["kind"] == "Dict", _repeated_key(node)).otherwise(node["name"])
-    return (
-        node.withField("name", F.coalesce(name, F.lit("")))
-        .withField("conversions", _conversions(node))
-        .withField("fields", _format_fields(node))
-        .withField("start_of_code", start_of_code)
-    )
-
-
 @cache
 def check() -> Check:
     """The rules applied to a row parsed with ``PARTS``."""
     nodes = F.col("syntax.nodes")
 
     def prepared(start_of_code: Column) -> Column:
-        return F.transform(nodes, lambda node: _prepared(node, start_of_code))
-
-    return check_each(let(_start_of_code(nodes[0]), prepared), _rules)
+        def prepare(node: Column) -> Column:
+            is_late = _is_future_import(node) & (node["position"] > start_of_code)
+            return (
+                node.withField("is_late_future_import", is_late)
+                .withField("format", format_use(node))
+                .withField("name", F.lit(""))
+            )
+
+        return F.transform(nodes, prepare)
+
+    of_nodes = check_each(let(_start_of_code(nodes[0]), prepared), _node_rules)
+    return combined(of_nodes, check_whole(_child_rules()))

@@ -9,37 +9,52 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import grouped, holds, let, record
+from codeassay.functions.arrays import count_below, first_from, grouped, holds, let, record
 from codeassay.functions.literals import strings
 from codeassay.operators import scopes
 from codeassay.operators.findings import Check, Rule, check_each
-from codeassay.operators.lint import PREDEFINED_NAMES
-from codeassay.parsing.parts import COLUMN_BITS
+from codeassay.operators.predefined import PREDEFINED_NAMES
+from codeassay.parsing.names import GUARDS, TYPE_STATEMENTS
 
-# The lists of mentions that the rules read, each with the field that tells where one takes effect.
-MOMENTS = {"reads": "position", "bindings": "takes_effect", "declarations": "position"}
+PARTS = {**scopes.PARTS, "guards": GUARDS, "type_statements": TYPE_STATEMENTS}
+
+# The lists of mentions that the rules read, and whether theirs take effect over a span.
+ROLES = {"reads": False, "bindings": True, "deletions": True, "declarations": False}
 
 
 def _mentions() -> Column:
-    """Every read, binding, declaration and export; ``moment`` is where it takes effect."""
+    """Every mention and export, with the ``moment`` at which it takes effect and where it ``ends``."""
 
-    def row(variable: Column, scope: Column, mention: Column, moment: str) -> Column:
+    def row(variable: Column, scope: Column, mention: Column, has_span: bool) -> Column:
         return record(
             variable=variable,
             scope=scope,
             **{field: mention[field] for field in ("position", "name", "usage")},
-            moment=mention[moment],
+            moment=mention["takes_effect" if has_span else "position"],
+            ends=mention["ends"] if has_span else F.lit(None).cast("bigint"),
             at_home=variable == scopes.variable_of(mention["name"], scope),
         )
 
-    def rows(role: str, moment: str) -> Column:
+    def rows(role: str, spans: bool) -> Column:
         resolved = F.col("names")[role]
-        return F.transform(resolved, lambda r: row(r["variable"], r["scope"], r["mention"], moment))
+        return F.transform(resolved, lambda r: row(r["variable"], r["scope"], r["mention"], spans))
 
     module = F.lit(scopes.MODULE_SCOPE)
     return F.concat(
-        *(rows(role, moment) for role, moment in MOMENTS.items()),
-        F.transform("syntax.exports", lambda item: row(item["name"], module, item, "position")),
+        *(rows(role, spans) for role, spans in ROLES.items()),
+        F.transform("syntax.exports", lambda item: row(item["name"], module, item, False)),
+    )
+
+
+def _file_facts() -> Column:
+    """A read is no fault where a NameError is caught, or in a type statement, which runs lazily."""
+    guards = F.filter("syntax.guards", lambda guard: guard.is_bare | (guard.caught == "NameError"))
+    lazy = F.col("syntax.type_statements")
+    return record(
+        has_star_import=F.array_contains("names.bindings.variable", "*"),
+        declared=F.sort_array("names.declarations.mention.name"),
+        safe_starts=F.sort_array(F.concat(guards["start"], lazy["start"])),
+        safe_ends=F.sort_array(F.concat(guards["end"], lazy["end"])),
     )
 
 
@@ -48,26 +63,24 @@ def _reads(mention: Column) -> Column:
 
 
 def _binds(mention: Column) -> Column:
-    return ~mention["usage"].isin("read", "annotation", "global", "nonlocal", "export")
+    return ~mention["usage"].isin("read", "annotation", "delete", "global", "nonlocal", "export")
 
 
 def _gives_value_at(mention: Column) -> Column:
-    """A binding from another scope can come at any time, and ``:=`` before a read to its left."""
-    usage, moment = mention["usage"], mention["moment"]
+    """From where a mention gives its variable a value that lasts; null if it gives none."""
+    usage = mention["usage"]
     return (
-        F.when(~_binds(mention) | usage.isin("update", "annotate"), None)
-        .when(~mention["at_home"] | (usage == "parameter"), 0)
-        .when(usage == "store", moment - moment % 2**COLUMN_BITS)
-        .otherwise(moment)
+        F.when(~_binds(mention) | usage.isin("annotate", "handler"), None)
+        .when(usage == "parameter", 0)
+        .otherwise(mention["moment"])
     )
 
 
-def _with_facts(group: Column, may_be_imported: Column) -> Column:
+def _with_facts(group: Column, file: Column) -> Column:
     """The mentions of one variable, each with the ``facts`` about that variable."""
 
-    def first_moment(usage: str) -> Column:
-        moments = F.transform(group, lambda m: F.when(m["usage"].endswith(usage), m["moment"]))
-        return F.array_min(moments)
+    def having(usage: str) -> Column:
+        return F.filter(group, lambda mention: mention["usage"].endswith(usage))
 
     def informed(mention: Column, known: Column) -> Column:
         assigns = holds(known["assigning_scopes"], mention["scope"])
@@ -76,10 +89,11 @@ def _with_facts(group: Column, may_be_imported: Column) -> Column:
     facts = record(
         is_bound=F.exists(group, _binds),
         is_used=F.exists(group, _reads),
-        has_value_from=F.array_min(F.transform(group, _gives_value_at)),
-        imported_at=first_moment("import"),
-        first_parameter=first_moment("parameter"),
-        may_be_imported=may_be_imported,
+        valued_at=F.sort_array(F.array_compact(F.transform(group, _gives_value_at))),
+        imported_at=F.array_min(having("import")["moment"]),
+        handlers=having("handler"),
+        deletions=having("delete"),
+        file=file,
     )
     assigning_scopes = F.filter(group, lambda m: ~m["at_home"] & _binds(m))["scope"]
     return let(
@@ -88,23 +102,53 @@ def _with_facts(group: Column, may_be_imported: Column) -> Column:
     )
 
 
-def _rules(mention: Column) -> dict[str, Rule]:
-    usage, moment, facts = mention["usage"], mention["moment"], mention["facts"]
-    scope_kind = scopes.kind_of_scope(mention["scope"])
-    in_module, in_function = scope_kind == "module", scope_kind == "function"
-    is_unused, never_has_value = ~facts["is_used"], facts["has_value_from"].isNull()
-    is_early = facts["is_bound"] & (never_has_value | (moment < facts["has_value_from"]))
-    is_predefined = F.array_contains(strings(PREDEFINED_NAMES), mention["name"])
-    may_be_imported = facts["may_be_imported"]
-    has_no_fallback = in_function | (in_module & ~is_predefined & ~may_be_imported)
+def _unbound_read_rules(read: Column) -> dict[str, Rule]:
+    """Only the order in the source counts, whatever the branches and loops."""
+    moment, facts, file = read["moment"], read["facts"], read["facts"]["file"]
+    scope_kind = scopes.kind_of_scope(read["scope"])
+
+    def covers(span: Column) -> Column:
+        return (span["moment"] <= moment) & (moment < span["ends"])
+
+    def is_caught_since(start: Column) -> Column:
+        return F.exists(facts["handlers"], lambda each: (each["moment"] >= start) & covers(each))
+
+    def is_gone_by(deletion: Column) -> Column:
+        is_assigned = (first_from(facts["valued_at"], deletion["moment"]) <= moment).eqNullSafe(True)
+        return covers(deletion) & ~is_assigned & ~is_caught_since(deletion["moment"])
+
+    is_direct = (read["usage"] == "read") & read["at_home"] & facts["is_bound"]
+    had_value = (F.get(facts["valued_at"], 0) <= moment).eqNullSafe(True) | is_caught_since(F.lit(0))
+    is_predefined = F.array_contains(strings(PREDEFINED_NAMES), read["name"])
+    entered, left = (count_below(file[edge], moment + 1) for edge in ("safe_starts", "safe_ends"))
+    counts = (
+        ((scope_kind == "function") | ((scope_kind == "module") & ~is_predefined))
+        & ~holds(file["declared"], read["name"])
+        & (entered == left)
+    )
     return {
-        "used_before_assignment": Rule(
-            (usage == "read") & mention["at_home"] & is_early & has_no_fallback,
+        "use_before_assignment": Rule(
+            is_direct & ~had_value & counts,
             "'{name}' is read before it has a value",
             is_error=True,
         ),
+        "use_after_delete": Rule(
+            is_direct & had_value & F.exists(facts["deletions"], is_gone_by) & counts,
+            "'{name}' is read after it was deleted",
+            is_error=True,
+        ),
+    }
+
+
+def _rules(mention: Column) -> dict[str, Rule]:
+    usage, facts = mention["usage"], mention["facts"]
+    scope_kind = scopes.kind_of_scope(mention["scope"])
+    in_module, in_function = scope_kind == "module", scope_kind == "function"
+    is_unused, never_has_value = ~facts["is_used"], F.array_size(facts["valued_at"]) == 0
+    return {
+        **_unbound_read_rules(mention),
         "undefined_export": Rule(
-            (usage == "export") & ~facts["is_bound"] & ~may_be_imported,
+            (usage == "export") & ~facts["is_bound"] & ~facts["file"]["has_star_import"],
             "__all__ lists '{name}', which the module doesn't define",
             is_error=True,
         ),
@@ -113,12 +157,8 @@ def _rules(mention: Column) -> dict[str, Rule]:
             "a star import is allowed only at module level",
             is_error=True,
         ),
-        "duplicate_parameter": Rule(
-            (usage == "parameter") & (moment > facts["first_parameter"]),
-            "parameter '{name}' is named twice",
-        ),
         "import_shadowed_by_loop": Rule(
-            (usage == "loop") & (facts["imported_at"] < moment),
+            (usage == "loop") & (facts["imported_at"] < mention["moment"]),
             "loop variable '{name}' overwrites an import",
         ),
         "unused_exception": Rule(
@@ -138,10 +178,10 @@ def _rules(mention: Column) -> dict[str, Rule]:
 
 @cache
 def check() -> Check:
-    """The rules applied to a row whose names were resolved for all of ``MOMENTS``."""
+    """The rules applied to a row parsed with ``PARTS`` and resolved for all ``ROLES``."""
 
-    def informed(has_star_import: Column) -> Column:
+    def informed(file: Column) -> Column:
         variables = grouped(_mentions(), "variable")
-        return F.flatten(F.transform(variables, lambda group: _with_facts(group, has_star_import)))
+        return F.flatten(F.transform(variables, lambda group: _with_facts(group, file)))
 
-    return check_each(let(F.array_contains("names.bindings.variable", "*"), informed), _rules)
+    return check_each(let(_file_facts(), informed), _rules)

@@ -41,12 +41,12 @@ class Reason(NamedTuple):
     wording: str
 
 
-def verdict_rule() -> Column:
-    """The verdict on a row of the 26 named features."""
+def verdict_rule(errors: str = "lint_errors", findings: str = "lint_total") -> Column:
+    """The verdict on a row of the 26 named features, by the lint counts in the given columns."""
     mi, cc = F.col("mi_score"), F.col("avg_cc")
-    is_broken = (F.col("ast_parse_error") == 1) | (F.col("lint_errors") >= 3)
+    is_broken = (F.col("ast_parse_error") == 1) | (F.col(errors) >= 3)
     is_tangled = (mi < 40) | (cc > 10) | (F.col("max_cc") > 15)
-    is_clean = (mi >= 65) & (cc <= 5) & (F.col("lint_total") <= 1) & (F.col("ast_max_depth") <= 10)
+    is_clean = (mi >= 65) & (cc <= 5) & (F.col(findings) <= 1) & (F.col("ast_max_depth") <= 10)
     return F.when(is_broken | is_tangled, "bad").when(is_clean, "good").otherwise("medium")
 
 
@@ -108,7 +108,7 @@ def _explanation() -> Column:
     return F.transform(F.array_compact(F.array(*tested)), worded)
 
 
-def with_signals(files: DataFrame) -> DataFrame:
+def with_signals(files: DataFrame, all_lint_rules: bool = False) -> DataFrame:
     """Add the 26 named features, as a review shows them, to each file that isn't blank.
 
     A file that doesn't parse stays: its metrics are 0, apart from its number of lines.
@@ -119,7 +119,7 @@ def with_signals(files: DataFrame) -> DataFrame:
         "ast_avg_args": round_exact(F.col("ast_avg_args"), 2),
         "ast_docstring_ratio": round_exact(F.col("ast_docstring_ratio"), 3),
     }
-    return with_named_features(files.where(has_content(code))).withColumns(shown)
+    return with_named_features(files.where(has_content(code)), all_lint_rules).withColumns(shown)
 
 
 def with_verdicts(signals: DataFrame) -> DataFrame:
@@ -134,9 +134,23 @@ def with_verdicts(signals: DataFrame) -> DataFrame:
     )
 
 
-def review(files: DataFrame) -> DataFrame:
-    """Add the signals and the verdict to each file that isn't blank."""
-    return with_verdicts(with_signals(files))
+def review(files: DataFrame, all_lint_rules: bool = False) -> DataFrame:
+    """Add the signals and the verdict to each file that isn't blank.
+
+    With ``all_lint_rules`` the wider lint catalogue counts too, and ``core_verdict`` is added: the
+    verdict by the core rules alone.
+    """
+    reviews = with_verdicts(with_signals(files, all_lint_rules))
+    if not all_lint_rules:
+        return reviews
+    by_core_rules = verdict_rule("core_lint.lint_errors", "core_lint.lint_total")
+    return reviews.withColumn("core_verdict", by_core_rules).drop("core_lint")
+
+
+def signal_table() -> Column:
+    """The eighteen headline signals of a row as an array of names and values."""
+    values = F.array(*SIGNALS).cast("array<double>")
+    return F.arrays_zip(strings(SIGNALS).alias("signal_name"), values.alias("signal_value"))
 
 
 def _place() -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from codeassay.functions.text import decode_replacing, has_content
 from codeassay.operators.partitioning import broadcast_if_small
-from codeassay.operators.review import VERDICT_COLUMNS, review
+from codeassay.operators.review import VERDICT_COLUMNS, review, signal_table
 
 DEFAULT_DISPLAY_NAME = "Pasted code"
 
@@ -66,3 +66,17 @@ def assess(resolved: DataFrame) -> DataFrame:
         .select(*refused.columns, *ASSESSMENT_COLUMNS)
         .unionByName(refused, allowMissingColumns=True)
     )
+
+
+def explain(resolved: DataFrame) -> DataFrame:
+    """All that an accepted submission's result page shows. Refused ones give no row."""
+    return review(resolved.select("submission_id", "display_name", "code")).select(
+        "submission_id",
+        "display_name",
+        "verdict",
+        "confidence",
+        "quality_score",
+        F.col("explanation.reason").alias("reasons"),
+        F.col("explanation.message").alias("messages"),
+        signal_table().alias("signals"),
+    )

@@ -2,6 +2,7 @@
 
 import ast
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 
@@ -36,6 +37,11 @@ def _visible_from(scope: Scope) -> list[int]:
     return numbers[::-1]
 
 
+def _blocks(index: TreeIndex) -> Iterator[list[ast.stmt]]:
+    for node, _ in index.find(*_KINDS_WITH_BLOCKS):
+        yield from (getattr(node, field, []) for field in ("body", "orelse", "finalbody"))
+
+
 def _whole_targets(index: TreeIndex) -> Iterator[tuple[ast.AST, tuple[str, int]]]:
     """Each target of an assignment or loop, with its usage and where it takes effect."""
     for node, _ in index.find(ast.Assign):
@@ -47,6 +53,25 @@ def _whole_targets(index: TreeIndex) -> Iterator[tuple[ast.AST, tuple[str, int]]
         yield node.target, ("update", end_of(node))
     for node, _ in index.find(ast.For, ast.AsyncFor):
         yield node.target, ("loop", end_of(node.iter))
+    for node, _ in index.find(ast.TypeAlias):
+        yield node.name, ("store", end_of(node))
+
+
+def _targets(index: TreeIndex) -> dict[ast.AST, tuple[str, int]]:
+    """The whole targets, the names unpacked in them, and ``:=``, dated to its statement's start."""
+    targets = {}
+    for target, (usage, moment) in _whole_targets(index):
+        if type(target) is ast.Tuple or type(target) is ast.List:
+            targets.update(dict.fromkeys(ast.walk(target), ("store", moment)))
+        targets[target] = usage, moment
+    pending = [(node, 0) for node, _ in index.find(ast.Module) if any(index.find(ast.NamedExpr))]
+    while pending:
+        node, start = pending.pop()
+        start = start_of(node) if isinstance(node, ast.stmt) else start
+        if type(node) is ast.NamedExpr:
+            targets[node.target] = "store", min(start, start_of(node))
+        pending.extend((child, start) for child in ast.iter_child_nodes(node))
+    return targets
 
 
 def _imported(statement: ast.Import | ast.ImportFrom) -> Iterator[tuple[str, str, int]]:
@@ -64,48 +89,63 @@ def _imported(statement: ast.Import | ast.ImportFrom) -> Iterator[tuple[str, str
 
 def _mentions(index: TreeIndex) -> Iterator[tuple[Place, str, tuple]]:
     """Each mention of a name: where it stands, the list that it belongs in, and its row."""
-    targets = dict(_whole_targets(index))
+    targets = _targets(index)
     for node, place in index.find(ast.Name):
         start = start_of(node)
         if type(node.ctx) is ast.Store:
             usage, takes_effect = targets.get(node, ("store", start))
-            yield place, "bindings", (node.id, usage, start, takes_effect)
+            yield place, "bindings", (node.id, usage, start, takes_effect, None)
             if usage != "update":
                 continue
         yield place, "reads", (node.id, "annotation" if place.in_annotation else "read", start)
     for node, place in index.find(*_BINDERS):
         field, usage = _BINDERS[type(node)]
         if name := getattr(node, field):
-            start = start_of(node)
-            yield place, "bindings", (name, usage, start, start)
+            is_handler = usage == "handler"
+            span = (end_of(node.type), end_of(node)) if is_handler else (end_of(node), None)
+            yield place, "bindings", (name, usage, start_of(node), *span)
     for node, place in index.find(*DEFINITIONS):
-        yield place, "bindings", (node.name, "definition", start_of(node), end_of(node))
+        yield place, "bindings", (node.name, "definition", start_of(node), end_of(node), None)
     for node, place in index.find(ast.Import, ast.ImportFrom):
         for item in _imported(node):
-            yield place, "bindings", (*item, end_of(node))
+            yield place, "bindings", (*item, end_of(node), None)
     for node, place in index.find(ast.Global, ast.Nonlocal):
         for name in node.names:
             yield place, "declarations", (name, type(node).__name__.lower(), start_of(node))
 
 
+def _deletions(index: TreeIndex) -> Iterator[tuple[Place, str, tuple]]:
+    """Each deleted name, with the span from its statement's end to the end of that block."""
+    places = dict(index.find(ast.Delete))
+    for block in _blocks(index) if places else ():
+        for statement in filter(places.__contains__, block):
+            for node in ast.walk(statement):
+                if type(node) is ast.Name and type(node.ctx) is ast.Del:
+                    span = end_of(statement), end_of(block[-1])
+                    yield places[statement], "deletions", (node.id, "delete", start_of(node), *span)
+
+
 def _read_scopes(file: ParsedFile) -> list[dict]:
     scopes = [
-        dict(kind=scope.kind, visible=_visible_from(scope), reads=[], bindings=[], declarations=[])
+        {"kind": scope.kind, "visible": _visible_from(scope)}
+        | {"reads": [], "bindings": [], "deletions": [], "declarations": []}
         for scope in file.index.scopes
     ]
-    for place, role, row in _mentions(file.index):
+    for place, role, row in chain(_mentions(file.index), _deletions(file.index)):
         scopes[place.scope.number][role].append(row)
     return scopes
 
 
 # The module and then each other scope, with the mentions of names that stand directly in it.
-# ``visible`` holds places in this list. Deleting or updating a name also reads it.
+# ``visible`` holds places in this list. Deleting or updating a name also reads it. Only the binding
+# of a caught exception ends, with its handler.
 SCOPES = Part(
     rows_of(
         kind=pa.string(),
         visible=pa.list_(pa.int32()),
         reads=rows_of(**_MENTION),
-        bindings=rows_of(**_MENTION, takes_effect=pa.int64()),
+        bindings=rows_of(**_MENTION, takes_effect=pa.int64(), ends=pa.int64()),
+        deletions=rows_of(**_MENTION, takes_effect=pa.int64(), ends=pa.int64()),
         declarations=rows_of(**_MENTION),
     ),
     _read_scopes,
@@ -129,6 +169,26 @@ def _read_exports(file: ParsedFile) -> list[tuple]:
 EXPORTS = Part(rows_of(**_MENTION), _read_exports)
 
 
+def _read_guards(file: ParsedFile) -> list[tuple]:
+    return [
+        (start_of(node), end_of(node.body[-1]), caught is None, getattr(caught, "id", None))
+        for node, _ in file.index.find(ast.Try, ast.TryStar)
+        for handler in node.handlers
+        for caught in getattr(handler.type, "elts", [handler.type])
+    ]
+
+
+# The extent of a try body, once for each exception that its handlers name or for a bare one.
+GUARDS = Part(
+    rows_of(start=pa.int64(), end=pa.int64(), is_bare=pa.bool_(), caught=pa.string()), _read_guards
+)
+
+TYPE_STATEMENTS = Part(
+    rows_of(start=pa.int64(), end=pa.int64()),
+    lambda file: [(start_of(node), end_of(node)) for node, _ in file.index.find(ast.TypeAlias)],
+)
+
+
 def _bound_by(statement: ast.stmt) -> list[str]:
     kind = type(statement)
     if kind is ast.Assign:
@@ -140,12 +200,7 @@ def _bound_by(statement: ast.stmt) -> list[str]:
 
 
 def _read_siblings(file: ParsedFile) -> list[tuple]:
-    blocks = [
-        block
-        for node, _ in file.index.find(*_KINDS_WITH_BLOCKS)
-        for field in ("body", "orelse", "finalbody")
-        if len(block := getattr(node, field, ())) > 1
-    ]
+    blocks = [block for block in _blocks(file.index) if len(block) > 1]
     return [
         (number, name, start_of(statement), end_of(statement), type(statement) is ast.Assign)
         for number, block in enumerate(blocks)

@@ -1,13 +1,13 @@
 """Parts that describe the nodes of the syntax tree."""
 
 import ast
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from operator import attrgetter
 
 import pyarrow as pa
 
 from codeassay.parsing.parts import ParsedFile, Part, rows_of, start_of, text_of
-from codeassay.parsing.tree import DEFINITIONS, LOOPS
+from codeassay.parsing.tree import DEFINITIONS, FUNCTIONS, LOOPS
 
 _NAME_FIELDS = {
     ast.Name: "id",
@@ -145,6 +145,45 @@ OPERANDS = Part(
     ],
 )
 
+
+def _is_expression(text: str) -> bool:
+    try:
+        ast.parse(text, mode="eval")
+    except (SyntaxError, ValueError, RecursionError, MemoryError):
+        return False
+    return True
+
+
+# Each annotation that is a string, and whether the parser accepts what it says.
+QUOTED_ANNOTATIONS = Part(
+    rows_of(position=pa.int64(), parses=pa.bool_()),
+    lambda file: [
+        (start_of(hint), _is_expression(hint.value))
+        for node, _ in file.index.find(ast.arg, ast.AnnAssign, *FUNCTIONS)
+        if text_of(hint := node.returns if type(node) in FUNCTIONS else node.annotation) is not None
+    ],
+)
+
+
+def _by_value(value: object) -> str:
+    """Text that is equal for equal constants, such as 1, 1.0 and True."""
+    if isinstance(value, complex):
+        return _by_value(value.real) + (f" {value.imag}j" if value.imag else "")
+    is_whole = isinstance(value, (int, float)) and value.is_integer()
+    return hex(int(value)) if is_whole else ascii(value)
+
+
+def _outline(node: ast.AST) -> Iterator[str]:
+    """A node and what its nested tuples hold, in order: each one's kind and value, name or size."""
+    if type(node) is ast.Tuple:
+        yield f"Tuple {len(node.elts)}"
+        for element in node.elts:
+            yield from _outline(element)
+    else:
+        detail = _by_value(node.value) if type(node) is ast.Constant else _name(node)
+        yield f"{type(node).__name__} {detail}"
+
+
 _EXCERPT_NAME_FIELDS = {**_NAME_FIELDS, ast.keyword: "arg", ast.ImportFrom: "module"}
 _EXCERPT_COLUMNS = {
     "kind": pa.string(),
@@ -155,32 +194,36 @@ _EXCERPT_COLUMNS = {
 }
 
 
-def excerpts(kinds: Sequence[type], fields: Mapping[type, Sequence[str]]) -> Part:
+def excerpts(
+    kinds: Sequence[type], fields: Mapping[type, Sequence[str]], outlined: Sequence[type]
+) -> Part:
     """Ask for the nodes of some kinds, each with two levels of what the given ``fields`` hold.
 
-    A node's ``children`` map each such field to the list of nodes in it.
+    A node's ``children`` map each such field to the list of nodes in it. The children of the
+    ``outlined`` kinds also have an ``outline``. A relative import has no ``name``.
     """
 
-    def excerpt(node: ast.AST, levels: int) -> tuple:
+    def excerpt(node: ast.AST, levels: int, has_outline: bool = False) -> tuple:
         position = start_of(node) if hasattr(node, "lineno") else None
-        name = _name(node, _EXCERPT_NAME_FIELDS)
+        name = None if getattr(node, "level", 0) else _name(node, _EXCERPT_NAME_FIELDS)
         row = (type(node).__name__, name, _constant(node), text_of(node), position)
         if not levels:
             return row
-        children = []
+        children, below = [], (levels - 1, type(node) in outlined)
         for field in fields.get(type(node), ()):
             value = getattr(node, field) or []
             held = value if type(value) is list else [value]
-            children.append((field, [excerpt(child, levels - 1) for child in held]))
-        return *row, children
+            children.append((field, [excerpt(child, *below) for child in held]))
+        return *row, children, list(_outline(node)) if has_outline else None
 
     def read(file: ParsedFile) -> list[tuple]:
         return [
-            (*excerpt(node, levels=2), place.scope.kind, place.in_loop, place.in_format_spec)
+            (*excerpt(node, levels=2), place.scope.kind, place.in_loop, place.in_fstring)
             for node, place in file.index.find(*kinds)
         ]
 
     grandchildren = pa.map_(pa.string(), rows_of(**_EXCERPT_COLUMNS))
-    children = pa.map_(pa.string(), rows_of(**_EXCERPT_COLUMNS, children=grandchildren))
-    place = {"scope_kind": pa.string(), "in_loop": pa.bool_(), "in_format_spec": pa.bool_()}
-    return Part(rows_of(**_EXCERPT_COLUMNS, children=children, **place), read)
+    outline = {"outline": pa.list_(pa.string())}
+    children = pa.map_(pa.string(), rows_of(**_EXCERPT_COLUMNS, children=grandchildren, **outline))
+    place = {"scope_kind": pa.string(), "in_loop": pa.bool_(), "in_fstring": pa.bool_()}
+    return Part(rows_of(**_EXCERPT_COLUMNS, children=children, **outline, **place), read)

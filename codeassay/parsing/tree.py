@@ -50,7 +50,7 @@ class Place(NamedTuple):
     in_loop: bool = False
     in_assert: bool = False
     in_annotation: bool = False
-    in_format_spec: bool = False
+    in_fstring: bool = False
 
 
 def _parameters(arguments: ast.arguments) -> list[ast.arg]:
@@ -124,8 +124,8 @@ class TreeIndex:
             yield [node.test, node.msg], place._replace(in_assert=True)
         elif isinstance(node, ast.AnnAssign):
             yield [node.annotation], place._replace(in_annotation=True)
-        elif node.format_spec:
-            yield [node.format_spec], place._replace(in_format_spec=True)
+        else:
+            yield ast.iter_child_nodes(node), place._replace(in_fstring=True)
 
     def _definition_moves(
         self, node: ast.AST, place: Place

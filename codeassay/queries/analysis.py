@@ -105,3 +105,28 @@ def lint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def lint_full_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings beyond the core rules, from use before assignment to broken format strings."""
     return lint_catalogue.catalogue_findings(_files(spark, data_dir))
+
+
+def _in_drafts(rules: tuple[str, ...], spark: SparkSession, data_dir: str) -> DataFrame:
+    drafts = read_table(spark, data_dir, "draft_code").select("file_id", "code")
+    return lint_catalogue.catalogue_findings(drafts, *rules).drop("severity", "message")
+
+
+def lint_unbound_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that a draft reads before it assigns them, or after it deletes them."""
+    return _in_drafts(lint_catalogue.UNBOUND_READS, spark, data_dir)
+
+
+def lint_format_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drafts' format strings that are malformed, don't fit their arguments or format nothing."""
+    return _in_drafts(lint_catalogue.FORMAT_STRINGS, spark, data_dir).drop("name")
+
+
+def lint_misplaced_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What keeps a draft that parses from compiling, such as a return outside any function."""
+    return _in_drafts(lint_catalogue.MISPLACED_STATEMENTS, spark, data_dir)
+
+
+def lint_suspect_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drafts' expressions that hardly mean what they say, such as repeated dictionary keys."""
+    return _in_drafts(lint_catalogue.SUSPECT_EXPRESSIONS, spark, data_dir).drop("name")

@@ -7,7 +7,7 @@ from codeassay.operators import review, submissions
 from codeassay.operators.dedupe import drop_copies
 from codeassay.operators.evaluation import confusion_matrix, tally
 from codeassay.operators.labeling import label_rule
-from codeassay.schemas import QUALITY_LABELS
+from codeassay.schemas import LINT_COLUMNS, QUALITY_LABELS
 from codeassay.sources.tables import read_table
 
 
@@ -37,6 +37,24 @@ def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("file_id", "verdict", F.to_json(F.struct("*")).alias("document"))
 
 
+def full_lint_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review of each landed and draft file when every lint rule counts, and its usual verdict."""
+    landed, drafts = (
+        read_table(spark, data_dir, name).select(F.lit(name).alias("source_table"), "file_id", "code")
+        for name in ("raw_code", "draft_code")
+    )
+    return review.review(landed.union(drafts), all_lint_rules=True).select(
+        "source_table",
+        "file_id",
+        *LINT_COLUMNS,
+        "verdict",
+        "confidence",
+        "quality_score",
+        F.col("explanation.reason").alias("reasons"),
+        "core_verdict",
+    )
+
+
 def verdict_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much stricter the verdict is than the training label, over the distinct valid texts."""
     signals = review.with_signals(drop_copies(_files(spark, data_dir))).where("parse_ok")
@@ -58,3 +76,8 @@ def resolve_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def assess_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review each submission, or refuse it as blank or missing."""
     return submissions.assess(_resolved(spark, data_dir)).drop("submitted_at", "input_mode")
+
+
+def explain_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted submission's verdict with its worded reasons and its eighteen signals."""
+    return submissions.explain(_resolved(spark, data_dir))

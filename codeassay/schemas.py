@@ -80,6 +80,7 @@ TABLES = {
         "file_bytes": "binary",
     },
     "raw_code": {"file_id": "bigint", **RAW_COLUMNS, "fetched_at": "timestamp"},
+    "draft_code": {"file_id": "bigint", "repo": "string", "file_path": "string", "code": "string"},
     "labeled_files": {"file_id": "bigint", **LABELED_COLUMNS},
     "labeled_exports": {"export_id": "bigint", "body": "string"},
     "submissions": {

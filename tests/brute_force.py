@@ -1,10 +1,10 @@
 """The per-file measures as plain recursive Python, sharing no code with the library."""
 
 import ast
-import builtins
 import io
 import math
 import re
+import subprocess
 import sys
 import tokenize
 import warnings
@@ -16,6 +16,11 @@ FUNCTIONS = (ast.FunctionDef, ast.AsyncFunctionDef)
 DEFINITIONS = (*FUNCTIONS, ast.ClassDef)
 COMPREHENSIONS = (ast.ListComp, ast.SetComp, ast.DictComp, ast.GeneratorExp)
 
+# Asked of a fresh interpreter, since the test runner may add to its own.
+BUILT_INS = set(
+    subprocess.check_output([sys.executable, "-c", "print(*dir(__builtins__))"], text=True).split()
+)
+
 
 @cache
 def tree_of(code):
@@ -420,7 +425,7 @@ def lint_findings(code):
         if isinstance(node, ast.ImportFrom) and node.names[0].name == "*":
             found.append(("star_import", node, "*"))
     for read, scope in names.reads:
-        predefined = read.id == "__file__" or read.id in vars(builtins)
+        predefined = read.id == "__file__" or read.id in BUILT_INS
         if (read.id, scope.home(read.id)) not in bound and not predefined:
             found.append(("undefined_name", read, read.id))
     for name, item, scope in names.imports:
@@ -476,8 +481,8 @@ def verdict(s):
     return "bad" if s["ast_parse_error"] or any(faults) else "good" if all(merits) else "medium"
 
 
-def review(code):
-    s = signals(code)
+def review(code, **other_signals):
+    s = signals(code) | other_signals
     mi, cc, total, depth = s["mi_score"], s["avg_cc"], s["lint_total"], s["ast_max_depth"]
     confidence = {
         "bad": 0.72 + min(max(10 - mi, 0) / 40, 0.12) + min((s["lint_errors"] + total) / 60, 0.1),

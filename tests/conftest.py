@@ -27,15 +27,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root):
     """Tables with some hundreds of files each."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def tiny_data_dir():
+def tiny_data_dir(data_root):
     """Tables with some dozens of files each."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -16,6 +16,7 @@ from codeassay.operators import (
     structure,
     syntax,
 )
+from codeassay.queries import analysis
 from codeassay.schemas import METRIC_COLUMNS
 from tests import brute_force, odd_code
 from tests.support import assert_same, code_table, records, stored, tuples
@@ -207,3 +208,23 @@ def test_random_layouts_are_counted_and_linted_like_any_code(spark):
     files = code_table(spark, texts)
     assert_same(lines.line_counts(files), per_file(texts, brute_force.line_counts))
     assert_same(lint.lint_counts(files), per_file(texts, brute_force.lint_counts))
+
+
+@pytest.mark.parametrize(
+    ("query", "rule"),
+    [
+        (analysis.lint_undefined_names, "undefined_name"),
+        (analysis.lint_unused_imports, "unused_import"),
+        (analysis.lint_unused_locals, "unused_local"),
+        (analysis.lint_redefinitions, "redefinition"),
+    ],
+)
+def test_each_single_rule_query_reports_its_own_rule(spark, data_dir, query, rule):
+    expected = sorted(
+        (row["file_id"], finding["line"], finding["col"], finding["name"])
+        for row in stored(data_dir, "raw_code")
+        if row["code"] is not None
+        for finding in brute_force.lint_findings(row["code"])
+        if finding["lint_rule"] == rule
+    )
+    assert tuples(query(spark, data_dir)) == expected != []

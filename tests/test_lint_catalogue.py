@@ -1,42 +1,81 @@
 """Each rule of the wider catalogue fires on its fault, and on nothing that merely resembles it."""
 
-from codeassay.operators.lint_catalogue import catalogue_findings, catalogue_rules
-from tests import odd_code
-from tests.support import code_table, tuples
+import builtins
+import importlib
+import random
+from collections import Counter
+
+import pytest
+
+from codeassay.operators import predefined
+from codeassay.operators.lint import lint_findings
+from codeassay.operators.lint_catalogue import FORMAT_STRINGS, catalogue_findings, catalogue_rules
+from codeassay.queries import analysis
+from codeassay.queries.reviews import full_lint_review
+from codeassay.sources.tables import read_table
+from tests import brute_force, brute_force_catalogue, odd_code
+from tests.support import assert_same, code_table, stored, table, tuples
+
+FAMILIES = {
+    analysis.lint_unbound_reads: brute_force_catalogue.unbound_reads,
+    analysis.lint_format_strings: brute_force_catalogue.format_strings,
+    analysis.lint_misplaced_statements: brute_force_catalogue.misplaced_statements,
+    analysis.lint_suspect_expressions: brute_force_catalogue.suspect_expressions,
+}
 
 # Made-up faults, each with the rule that must report it, once.
 FAULTS = {
-    "print(x)\nx = 1\n": "used_before_assignment",
-    "n = 0\ndef f():\n    n = n + 1\n": "used_before_assignment",
-    "def f():\n    n += 1\n": "used_before_assignment",
+    "print(x)\nx = 1\n": "use_before_assignment",
+    "n = 0\ndef f():\n    n = n + 1\n": "use_before_assignment",
+    "def f():\n    n += 1\n": "use_before_assignment",
     "__all__ = ['gone', 'f']\ndef f(): pass\n": "undefined_export",
     "def f():\n    from m import *\n": "nested_star_import",
-    "def f(a, b, a): pass\n": "duplicate_parameter",
+    "def f(a, b, a): pass\n": "duplicate_argument",
     "import os\nfor os in []: pass\n": "import_shadowed_by_loop",
     "try: pass\nexcept Exception as error: pass\n": "unused_exception",
     "def f():\n    x: int\n": "unused_annotation",
     "x = 1\ndef f():\n    global x\n    return x\n": "needless_declaration",
     "class A:\n    return 1\n": "return_outside_function",
     "yield 1\n": "yield_outside_function",
-    "for i in []:\n    def f(): break\n": "jump_outside_loop",
-    "while 1: pass\nelse: continue\n": "jump_outside_loop",
+    "for i in []:\n    def f(): break\n": "break_outside_loop",
+    "while 1: pass\nelse: continue\n": "continue_outside_loop",
     "try: pass\nexcept: pass\nexcept A: pass\n": "bare_except_not_last",
     "import os\nfrom __future__ import annotations\n": "late_future_import",
     "if 1:\n    from __future__ import annotations\n": "late_future_import",
     "from __future__ import braces\n": "unknown_future_feature",
-    "assert (x, 'why')\n": "tuple_as_condition",
-    "0 < x is 'a'\n": "identity_with_literal",
+    "assert (x, 'why')\n": "tuple_condition",
+    "0 < x is 'a'\n": "is_literal",
     "raise NotImplemented('no')\n": "raise_not_implemented",
-    "print >> log, 'a'\n": "print_chevron",
-    "*a, *b = c\n": "two_starred_targets",
-    "{'a': 1, **b, 'c': 2, 'a': 3}\n": "repeated_key",
+    "print >> log, 'a'\n": "print_redirect",
+    "*a, *b = c\n": "several_starred_targets",
     "f'plain'\n": "fstring_without_fields",
-    "'%y' % x\n": "percent_format_invalid",
-    "'%s %(a)s' % x\n": "percent_format_invalid",
-    "'%s and %*d' % (a, b)\n": "percent_format_mismatch",
-    "'{} {1}'.format(a, b)\n": "format_mixed_numbering",
+    "'%y' % x\n": "format_invalid",
+    "'%s %(a)s' % x\n": "format_invalid",
+    "'%s and %*d' % (a, b)\n": "format_missing_argument",
+    "'{} {1}'.format(a, b)\n": "format_invalid",
     "'{} {name}'.format(a)\n": "format_missing_argument",
     "'{0} {{1}}'.format(a, b)\n": "format_unused_argument",
+    "'a}'.format()\n": "format_invalid",
+    "x is ()\n": "is_literal",
+    "x is not (1, (None, 'a'))\n": "is_literal",
+    "x = 1\ndel x\nprint(x)\n": "use_after_delete",
+    "def f(x):\n    del x\n    if 1: return x\n": "use_after_delete",
+    "a, b = b, 1\n": "use_before_assignment",
+    "for a, b in b: pass\n": "use_before_assignment",
+    "try: pass\nexcept A as e: pass\nprint(e)\n": "use_before_assignment",
+    "from m import *\nprint(early)\nearly = 1\n": "use_before_assignment",
+    "[*a, *b], *c, *d = e\n": "several_starred_targets",
+    "def f(a: 'list of int'): pass\n": "bad_annotation",
+}
+
+# Made-up faults with several findings, and the column of each.
+SEVERAL = {
+    "{'a': 1, **b, 'c': 2, 'a': 3}": [("repeated_key", 1), ("repeated_key", 22)],
+    "{'a':1,'a':2,'b':1,'b':2}": [("repeated_key", col) for col in (1, 7, 13, 19)],
+    "{1:'a', 1.0:'b'}": [("repeated_key", 1), ("repeated_key", 8)],
+    "{(k, 0j): f(), (k, False): f()}": [("repeated_key", 1), ("repeated_key", 15)],
+    "'%(a)s' % {'b': 1}": [("format_missing_argument", 0), ("format_unused_argument", 0)],
+    "from __future__ import a, b": [("unknown_future_feature", col) for col in (23, 26)],
 }
 
 SOUND = [
@@ -53,13 +92,22 @@ SOUND = [
     "{'a': 1, 'a': 1, b: 2, 'b': 3}\nraise NotImplementedError\n",
     "f'{x:>10}'\n'%s%% %-5.2f' % (a, b)\n'%(a)s' % d\n'%s %s' % (*a,)\nn % 2\n",
     "'{0.x} {0[1]} {k!r:>{w}}'.format(a, k=1, w=2)\n'{} {}'.format(*a)\nformat(a)\ns.format(a)\n",
-    "from m import *\n__all__ = ['given']\nprint(early)\nearly = 1\n",
+    "from m import *\n__all__ = ['given']\n",
+    "try: unicode\nexcept NameError: unicode = str\n",
+    "z = (y\n     if (y := g()) else 0)\n",
+    "x = 1\nif x: del x\nprint(x)\ndel x\nx = 2\nprint(x)\n",
+    "e = 1\ndel e\ntry: pass\nexcept A as e: print(e)\n",
+    "type Tree = list[Tree | Leaf]\nclass Leaf: pass\n",
+    "import os\nfrom .__future__ import mine\nraise errors.NotImplemented\n",
+    "{-1: 1, -1: 2, 'a': 1, b'a': 2, **x, **y}\nx is (y,)\nz: 'list[int]'\n",
+    "f'{f\"inner\"}'\n'%s' % {'a': 1}\n'%(a(b))s' % {'a(b)': 1}\n'{a[}]}'.format(a=1)\n",
     "def (",
 ]
 
 
 def test_every_rule_has_a_case(spark):
-    assert set(FAULTS.values()) == set(catalogue_rules())
+    several = (rule for found in SEVERAL.values() for rule, _ in found)
+    assert {*FAULTS.values(), *several} == set(catalogue_rules())
 
 
 def test_faults_are_found_and_sound_code_is_left_alone(spark):
@@ -74,3 +122,75 @@ def test_odd_and_real_code_never_stops_the_job(spark):
     assert not [
         file_id for file_id, severity in found if file_id >= first_real and severity == "error"
     ]
+
+
+def test_each_fault_of_one_construct_gets_its_row(spark):
+    found = tuples(catalogue_findings(code_table(spark, SEVERAL)), "file_id", "lint_rule", "col")
+    assert found == [(i, *hit) for i, hits in enumerate(SEVERAL.values()) for hit in hits]
+
+
+@pytest.fixture(scope="module")
+def drafts(spark, data_root, tmp_path_factory):
+    """Thousands of drafts together with the made-up cases: their folder and their texts."""
+    folder = tmp_path_factory.mktemp("drafts")
+    texts = [row["code"] for row in stored(f"{data_root}/sf0.1", "draft_code")]
+    texts += [*FAULTS, *SEVERAL, *SOUND]
+    rows = [{"file_id": file_id, "code": code} for file_id, code in enumerate(texts)]
+    table(spark, "draft_code", rows).write.parquet(f"{folder}/draft_code.parquet")
+    return str(folder), texts
+
+
+@pytest.mark.parametrize("query", FAMILIES, ids=lambda query: query.__name__)
+def test_drafts_have_the_findings_of_plain_python(spark, drafts, query):
+    folder, texts = drafts
+    found = query(spark, folder)
+    assert tuples(found) == sorted(
+        (file_id, *hit)[: len(found.columns)]
+        for file_id, code in enumerate(texts)
+        for hit in brute_force_catalogue.findings(FAMILIES[query], code)
+    )
+
+
+def test_random_templates_are_judged_as_python_judges_them(spark):
+    draw, texts = random.Random(1), []
+    for pieces, uses in (
+        ([*"%%%()a.*1sdly ", "%(a)"], [" % (1, 2)", " % {'a': 1}", " % (1,)"]),
+        ([*"{{{}}}:!r[].a0", "{}", "{a:"], [".format(1)", ".format(a=1)"]),
+    ):
+        for _ in range(4_000):
+            texts.append(repr("".join(draw.choices(pieces, k=draw.randint(1, 7)))) + draw.choice(uses))
+    found = catalogue_findings(code_table(spark, texts), *FORMAT_STRINGS)
+    assert {(texts[i], rule) for i, rule in tuples(found, "file_id", "lint_rule")} == {
+        (code, rule)
+        for code in texts
+        for rule, *_ in brute_force_catalogue.findings(brute_force_catalogue.format_strings, code)
+    }
+
+
+def test_names_added_to_the_built_ins_change_no_finding(spark, monkeypatch):
+    monkeypatch.setattr(builtins, "display", print, raising=False)
+    assert {*importlib.reload(predefined).PREDEFINED_NAMES} == {*brute_force.BUILT_INS, "__file__"}
+    assert tuples(lint_findings(code_table(spark, ["display(1)"])), "name") == [("display",)]
+
+
+def test_the_catalogue_reaches_counts_and_verdicts(spark, data_dir):
+    expected = []
+    for name in ("raw_code", "draft_code"):
+        wider = catalogue_findings(read_table(spark, data_dir, name))
+        extra = Counter(tuples(wider, "file_id", "severity"))
+        for row in stored(data_dir, name):
+            if not (code := row["code"]) or not code.strip():
+                continue
+            core = brute_force.lint_counts(code)
+            errors = core["lint_errors"] + extra[row["file_id"], "error"]
+            warnings = core["lint_warnings"] + extra[row["file_id"], "warning"]
+            counts = dict(lint_errors=errors, lint_warnings=warnings, lint_total=errors + warnings)
+            per_line = round((errors + warnings) / max(brute_force.signals(code)["loc"], 1), 4)
+            review = brute_force.review(code, **counts)
+            del review["parse_error"]
+            expected.append(
+                {"source_table": name, "file_id": row["file_id"], "lint_per_loc": per_line}
+                | {"core_verdict": brute_force.review(code)["verdict"], **counts, **review}
+            )
+    assert any(row["verdict"] != row["core_verdict"] for row in expected)
+    assert_same(full_lint_review(spark, data_dir), expected)

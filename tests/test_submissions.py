@@ -1,9 +1,10 @@
 """Resolving and assessing submissions."""
 
+from codeassay.operators.review import SIGNALS
 from codeassay.operators.submissions import ASSESSMENT_COLUMNS, resolve
-from codeassay.queries.reviews import assess_submissions
+from codeassay.queries.reviews import assess_submissions, explain_submissions
 from tests import brute_force
-from tests.support import assert_same, stored, table, tuples
+from tests.support import assert_same, records, stored, table, tuples
 
 
 def test_only_the_field_of_the_input_mode_counts(spark):
@@ -66,3 +67,18 @@ def assessments(data_dir):
 
 def test_assessments(spark, data_dir):
     assert_same(assess_submissions(spark, data_dir).drop("display_name"), assessments(data_dir))
+
+
+def test_result_pages(spark, data_dir):
+    accepted = {key: text for key, text in submitted_texts(data_dir).items() if text and text.strip()}
+    pages = records(explain_submissions(spark, data_dir))
+    assert sorted(page["submission_id"] for page in pages) == sorted(accepted)
+    for page in pages:
+        code = accepted[page["submission_id"]]
+        signals, review = brute_force.signals(code), brute_force.review(code)
+        assert (page["verdict"], page["reasons"]) == (review["verdict"], review["reasons"])
+        assert [tuple(signal.values()) for signal in page["signals"]] == [
+            (name, signals[name]) for name in SIGNALS
+        ]
+        worded = dict(zip(page["reasons"], page["messages"], strict=True))
+        assert "mi_strong" not in worded or f"{signals['mi_score']:.2f}" in worded["mi_strong"]
