@@ -17,7 +17,7 @@ from codeassay.functions.arrays import let, total
 from codeassay.functions.literals import doubles, strings
 from codeassay.functions.numbers import ratio
 from codeassay.functions.terms import normalized, terms
-from codeassay.operators.partitioning import spread, top_per_group
+from codeassay.operators.partitioning import cached, spread, top_per_group
 from codeassay.operators.syntax import having_code
 from codeassay.settings import VocabularySettings
 from codeassay.sources.tables import small_table
@@ -26,6 +26,9 @@ from codeassay.sources.tables import small_table
 _SKETCH_ITEMS = 98_000
 _SKETCH_GROUPS = 64
 
+# No term is empty, so one empty term from each file counts the files.
+_EVERY_FILE = ""
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -40,6 +43,16 @@ class Vocabulary:
         rows = sorted(table.select("term_index", "term", "idf").collect())
         return cls(tuple(row.term for row in rows), tuple(row.idf for row in rows))
 
+    @classmethod
+    def fit(cls, files: DataFrame, settings: VocabularySettings = VocabularySettings()) -> Self:
+        """The terms of ``vocabulary_table``, from a single scan that also counts the files."""
+        found = F.array_append(terms(F.col("code")), _EVERY_FILE)
+        counts_files = F.col("term") == _EVERY_FILE
+        is_needed = counts_files | (F.col("file_count") >= settings.min_files)
+        with cached(_count_terms(files, found).where(is_needed)) as counts:
+            file_count = sum(row.file_count for row in counts.where(counts_files).collect())
+            return cls.of(_commonest(counts.where(~counts_files), settings, file_count))
+
     def term_at(self, index: Column) -> Column:
         """The term with a given index."""
         return strings(self.terms)[index]
@@ -56,12 +69,17 @@ def normalize(files: DataFrame) -> DataFrame:
 
 
 def term_counts(files: DataFrame) -> DataFrame:
-    """Per word or word pair: how often it occurs, and in how many files.
+    """Per word or word pair: how often it occurs, and in how many files."""
+    return _count_terms(files, terms(F.col("code")))
+
+
+def _count_terms(files: DataFrame, of_file: Column) -> DataFrame:
+    """Count the elements of an array of terms.
 
     Each file emits its terms twice, once as they are and once without repeats, so a single
     aggregate by term yields both counts and (file, term) pairs are never shuffled.
     """
-    both_lists = let(terms(F.col("code")), lambda found: F.array(found, F.array_distinct(found)))
+    both_lists = let(of_file, lambda found: F.array(found, F.array_distinct(found)))
     words = F.col("term").contains(" ").cast("bigint") + 1
     return (
         _texts(files)
@@ -87,12 +105,15 @@ def vocabulary_table(
     """
     if file_count is None:
         file_count = having_code(files).count()
+    return _commonest(term_counts(files), settings, file_count)
+
+
+def _commonest(counts: DataFrame, settings: VocabularySettings, file_count: int) -> DataFrame:
     max_files = math.floor(settings.max_file_share * file_count)
     index = F.row_number().over(Window.orderBy("term")).cast("bigint") - 1
     idf = F.ln((1 + file_count) / (1 + F.col("file_count"))) + 1
     return (
-        term_counts(files)
-        .where(F.col("file_count").between(settings.min_files, max_files))
+        counts.where(F.col("file_count").between(settings.min_files, max_files))
         .orderBy(F.desc("total_count"), "term")
         .limit(settings.max_terms)
         .select("term", index.alias("term_index"), "total_count", "file_count", idf.alias("idf"))
@@ -173,8 +194,8 @@ def estimate_top_terms(files: DataFrame, k: int = 200) -> DataFrame:
     """Estimate the ``k`` commonest terms in fixed memory, without a count for every term.
 
     Each task keeps a frequent-items sketch, and the sketches merge in two steps. A sketch reports
-    only terms that rise above its error. If fewer than ``k`` do, all others are equally good, and
-    the list is filled with some of them.
+    only terms that rise above its error. If fewer than ``k`` do, the others are counted exactly,
+    and the commonest of them fill the list.
     """
     occurrences = _texts(files).select(
         (F.spark_partition_id() % _SKETCH_GROUPS).alias("task_group"),
@@ -190,8 +211,8 @@ def estimate_top_terms(files: DataFrame, k: int = 200) -> DataFrame:
     )
     estimates = dict(sketched.collect())
     if len(estimates) < k:
-        others = occurrences.select("term").where(~F.col("term").isin(list(estimates))).distinct()
-        estimates |= {row.term: 1 for row in others.limit(k - len(estimates)).collect()}
+        others = occurrences.where(~F.col("term").isin(list(estimates))).groupBy("term").count()
+        estimates |= others.orderBy(F.desc("count"), "term").limit(k - len(estimates)).collect()
     ranked = sorted(estimates.items(), key=lambda entry: (-entry[1], entry[0]))
     return small_table(
         files.sparkSession,

@@ -15,7 +15,7 @@ from codeassay.plans.reporting import publish_report
 from codeassay.settings import SplitSettings, VocabularySettings
 from codeassay.sources.csv_files import write_csv
 from codeassay.sources.fitted_state import FeatureState
-from codeassay.sources.storage import materialize, write_table
+from codeassay.sources.storage import materialize, observed, write_table
 from codeassay.sources.tables import table_path
 
 FEATURES_TABLE = "features"
@@ -83,21 +83,25 @@ def build_features(
     labeled: DataFrame, output_dir: str, settings: FeatureSettings = FeatureSettings()
 ) -> tuple[DataFrame, Vocabulary]:
     """Fit the vocabulary, and write the unscaled features of every trainable row with its label."""
-    figures = features.audit(labeled)
     if settings.vocabulary_from_train:
         split, _ = fit_split(labeled, settings.split)
         vocabulary = train_vocabulary(labeled, split, settings.vocabulary)
     else:
-        rows, row_count = features.trainable(labeled), figures["rows_kept"]
-        vocabulary = Vocabulary.of(vocabulary_table(rows, settings.vocabulary, row_count))
-    table = write_table(
-        features.training_features(labeled, tfidf=vocabulary).drop(*settings.excluded),
-        table_path(output_dir, FEATURES_TABLE),
+        vocabulary = Vocabulary.fit(features.trainable(labeled), settings.vocabulary)
+    rows = features.training_features(labeled, tfidf=vocabulary).drop(*settings.excluded)
+    rows, audit = observed(
+        rows.withColumn("values_missing", features.missing_values(rows)),
+        rows_kept=F.count("*"),
+        values_filled=F.zeroifnull(F.sum("values_filled")),
+        values_still_missing=F.zeroifnull(F.sum("values_missing")),
     )
+    rows = rows.drop("values_filled", "values_missing")
+    table = write_table(rows, table_path(output_dir, FEATURES_TABLE))
     if settings.csv:
         flat = features.one_column_each(table, {"tfidf": features.feature_names((), vocabulary)})
         write_csv(flat, f"{output_dir}/features_dataset.csv")
-    figures["values_still_missing"] = features.count_missing(table)
+    figures = {"rows_read": labeled.count(), **audit.get}
+    figures["rows_dropped"] = figures["rows_read"] - figures["rows_kept"]
     figures["features"] = len(features.named_features_of(table)) + len(vocabulary.terms)
     publish_report(labeled.sparkSession, output_dir, "features", figures)
     return table, vocabulary
@@ -116,8 +120,8 @@ def build_training_set(
 ) -> TrainingSet:
     """Build the features, split them, standardise by the train rows, and save data and state.
 
-    Code is read while the features are built and never again. Everything after that is a narrow
-    pass over the stored features, with no shuffle of rows.
+    Code is read once for the vocabulary and once for the features. Everything after that is a
+    narrow pass over the stored features, with no shuffle of rows.
     """
     table, vocabulary = build_features(labeled, output_dir, settings)
     split = StratifiedSplit.fit(table, settings.split)
@@ -125,7 +129,8 @@ def build_training_set(
     named = features.named_features_of(table)
     names = features.feature_names(named, vocabulary)
     scaler = Scaler.fit(side_of_split(assigned, "train"), features.feature_vector(named), names)
-    state = FeatureState(vocabulary, scaler, tuple(split.labels))
+    classes = split.per_class()
+    state = FeatureState(vocabulary, scaler, tuple(classes))
     scaled = state.standardized_vector().alias("features")
     rows = write_table(
         assigned.select("file_id", "quality_label", "y", scaled, "split"),
@@ -138,8 +143,8 @@ def build_training_set(
     figures = {
         "n_train": split.n_train,
         "n_test": split.n_test,
-        "class_files": split.sizes,
-        "class_test_files": split.quotas,
+        "class_files": {label: size for label, (size, _) in classes.items()},
+        "class_test_files": {label: quota for label, (_, quota) in classes.items()},
     }
     publish_report(labeled.sparkSession, output_dir, "split", figures)
     return TrainingSet(rows, state)

@@ -10,11 +10,11 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from codeassay.operators import evaluation, reports, statistics, tfidf
-from codeassay.operators.classes import StratifiedSplit, held_out_quotas
+from codeassay.operators.classes import StratifiedSplit, with_quotas
 from codeassay.operators.tfidf import Vocabulary
 from codeassay.plans.training_set import FeatureSettings, TrainingSet, build_training_set
 from codeassay.queries import features as queries
@@ -67,32 +67,54 @@ def test_top_terms_are_estimated_within_their_error(spark):
     assert all(abs(row["count_estimate"] - truth.get(row["term"], 1)) <= 40 for row in found)
 
 
+def test_terms_that_the_sketch_misses_are_filled_in_by_count_and_spelling(spark):
+    code = "IF(id < 300000, 'rare' || id, IF(id < 300002, 'twice', 'common')) AS code"
+    files = spark.range(400_000).selectExpr(code)
+    found = tuples(tfidf.estimate_top_terms(files, k=4), "term_rank", "term", "count_estimate")
+    assert found[1:] == [(2, "twice", 2), (3, "rare0", 1), (4, "rare1", 1)]
+
+
+def test_one_scan_fits_the_same_vocabulary(spark, data_dir):
+    files = read_table(spark, data_dir, "raw_code")
+    assert Vocabulary.fit(files) == Vocabulary.of(tfidf.vocabulary_table(files))
+
+
+def held_out_quotas(spark, sizes):
+    classes = small_table(spark, list(sizes.items()), "label string, size bigint")
+    return dict(tuples(with_quotas(classes, Fraction(1, 5)), "label", "quota"))
+
+
+@settings(deadline=None, max_examples=25)
 @given(st.dictionaries(st.text(max_size=2), st.integers(1, 10**12), max_size=8))
-def test_quotas_add_up_and_stay_proportional(sizes):
-    quotas, total = held_out_quotas(sizes, Fraction(1, 5)), sum(sizes.values())
+def test_quotas_add_up_and_stay_proportional(spark, sizes):
+    quotas, total = held_out_quotas(spark, sizes), sum(sizes.values())
     places = -(-total // 5)
     assert sum(quotas.values()) == places
     assert all(abs(quotas[label] - Fraction(places * n, total)) < 1 for label, n in sizes.items())
 
 
 def test_the_split_is_exact_even_and_independent_of_layout(spark):
-    quotas = held_out_quotas({"a": 146, "b": 448, "c": 412}, Fraction(1, 5))
+    quotas = held_out_quotas(spark, {"a": 146, "b": 448, "c": 412})
     assert quotas == {"a": 29, "b": 90, "c": 83}
     label = "CASE WHEN id < 0 THEN 'lone' WHEN id % 10 = 0 THEN 'a' ELSE 'b' END"
     rows = spark.range(-1, 100_000).selectExpr("id AS file_id", f"{label} AS quality_label")
     split = StratifiedSplit.fit(rows)
-    assert split == StratifiedSplit.fit(rows.repartition(3))
+    assert tuples(split.classes) == tuples(StratifiedSplit.fit(rows.repartition(3)).classes)
     test = split.apply(rows).where("split = 'test'")
     assert tuples(test.groupBy("quality_label", "y").count()) == [("a", 0, 2000), ("b", 1, 18_001)]
     per_range = test.selectExpr("file_id div 10000 AS part").groupBy("part").count()
     assert all(1800 < count < 2200 for _, count in tuples(per_range))
 
 
-def test_an_identifier_is_refused_as_a_class(spark):
-    with pytest.raises(ValueError, match="at most"):
-        StratifiedSplit.fit(
-            spark.range(2000).selectExpr("id AS file_id", "string(id) AS quality_label")
-        )
+def test_any_number_of_labels_is_encoded_and_split(spark, tmp_path):
+    labels = [f"{number:04}" for number in range(1_001)]
+    rows = [{"file_id": i, "code": "", "quality_label": labels[i // 5]} for i in range(5_005)]
+    table(spark, "labeled_files", rows).write.parquet(f"{tmp_path}/labeled_files.parquet")
+    encoded = queries.encode_labels(spark, str(tmp_path), str(tmp_path))
+    assert tuples(encoded) == [(label, index, 5) for index, label in enumerate(labels)]
+    assert list(json.loads((tmp_path / "encoder.json").read_text()).values()) == labels
+    held_out = queries.stratified_split(spark, str(tmp_path)).where("split = 'test'")
+    assert tuples(held_out, "quality_label") == [(label,) for label in labels]
 
 
 @pytest.fixture(scope="module")
@@ -350,3 +372,18 @@ def test_classes_can_be_correlated_as_a_scale(spark, data_dir):
     assert ranked.where("feature = 'mi_score'").first().abs_correlation == pytest.approx(expected)
     with pytest.raises(ValueError, match="good"):
         queries.top_label_correlations(spark, data_dir, scale[:2])
+
+
+def test_lint_means_of_the_labelled_files(spark, data_dir, expected_features):
+    found = pd.DataFrame(records(queries.lint_means_by_label(spark, data_dir)))
+    means = found.set_index("quality_label").sort_index().select_dtypes("float")
+    by_label = expected_features.groupby("quality_label")[list(LINT_COLUMNS)].mean()
+    assert means.to_numpy() == pytest.approx(by_label.to_numpy()[:, : means.shape[1]], abs=6e-4)
+    assert means.shape[1] >= 3
+
+
+def test_lint_boxes_of_the_labelled_files(spark, data_dir, expected_features):
+    signals = ["lint_errors", "lint_warnings", "lint_per_loc"]
+    rows = spark.createDataFrame(expected_features[["quality_label", *signals]])
+    expected = statistics.box_statistics(rows, signals, by=["quality_label"])
+    assert_same(queries.lint_box_stats(spark, data_dir), records(expected))
