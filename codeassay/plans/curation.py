@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeassay.operators.dedupe import count_copies, drop_copies
-from codeassay.operators.labeling import ERROR_LABEL, with_labels
+from codeassay.operators.labeling import with_labels
 from codeassay.operators.partitioning import cached
 from codeassay.operators.selection import collect_files, with_turns
 from codeassay.plans.reporting import log, publish_report
-from codeassay.schemas import LABELED_COLUMNS, RAW_COLUMNS, TABLES
+from codeassay.schemas import LABELED_COLUMNS, QUALITY_LABELS, RAW_COLUMNS, TABLES
 from codeassay.settings import CollectionLimits, Thresholds
 from codeassay.sources.csv_files import write_csv
-from codeassay.sources.exports import parse_exports
-from codeassay.sources.storage import write_table
-from codeassay.sources.tables import empty_table, table_path
+from codeassay.sources.exports import FAULTS, parse_exports
+from codeassay.sources.storage import observed, write_table
+from codeassay.sources.tables import TABLE_GROUPS, empty_table, table_path, write_group
 
 RAW_TABLE = "raw_files"
-LABELED_TABLE = "labeled_files"
-REJECTS_TABLE = "rejected_files"
+LABELED_TABLE, REJECTS_TABLE = TABLE_GROUPS["curated"]
+INGESTED_TABLE, QUARANTINE_TABLE = TABLE_GROUPS["ingested"]
 
 
 class Curation(NamedTuple):
@@ -36,30 +36,32 @@ def curate(
     """Write each distinct text once: labelled if it parses, and as a reject if it doesn't.
 
     Of equal texts the lowest ``file_id`` stays. Copies go before anything is parsed, which is the
-    job's only shuffle. With ``csv``, the labelled table is exported as CSV files too.
+    job's only shuffle, and one pass writes both tables and counts their rows. With ``csv``, the
+    labelled table is exported as CSV files too.
     """
     measured = with_labels(drop_copies(raw.select("file_id", *RAW_COLUMNS)), thresholds)
-    with cached(measured):
-        labeled = write_table(
-            measured.where("parse_ok").select("file_id", *LABELED_COLUMNS),
-            table_path(output_dir, LABELED_TABLE),
-        )
-        rejects = write_table(
-            measured.where(~F.col("parse_ok")).select("file_id", *RAW_COLUMNS, "error_message"),
-            table_path(output_dir, REJECTS_TABLE),
-        )
-        per_label = measured.groupBy("quality_label").agg(F.count("*"), F.sum("copies")).collect()
+    measured, counts = observed(
+        measured,
+        collected=F.zeroifnull(F.sum("copies")),
+        unparseable=F.count_if(~F.col("parse_ok")),
+        **{label: F.count_if(F.col("quality_label") == label) for label in QUALITY_LABELS},
+    )
+    table = F.when(F.col("error_message").isNull(), LABELED_TABLE).otherwise(REJECTS_TABLE)
+    rows = measured.select("file_id", *LABELED_COLUMNS, "error_message")
+    labeled, rejects = write_group(rows, output_dir, "curated", table)
+    labeled = labeled.drop("error_message")
+    rejects = rejects.select("file_id", *RAW_COLUMNS, "error_message")
     if csv:
         write_csv(labeled.drop("file_id"), f"{output_dir}/labeled_dataset.csv")
 
-    texts = {label: count for label, count, _ in per_label}
-    unparseable = texts.pop(ERROR_LABEL, 0)
+    figures = counts.get
+    texts = {label: figures[label] for label in QUALITY_LABELS if figures[label]}
     kept = sum(texts.values())
     report = {
         "fetched": raw.count(),
-        "collected": sum(copies for *_, copies in per_label),
-        "deduplicated": kept + unparseable,
-        "unparseable": unparseable,
+        "collected": figures["collected"],
+        "deduplicated": kept + figures["unparseable"],
+        "unparseable": figures["unparseable"],
         "labeled": kept,
         "label_files": dict(sorted(texts.items())),
         "label_share_pct": {label: 100 * texts[label] / kept for label in sorted(texts)},
@@ -122,17 +124,16 @@ def ingest_exports(exports: DataFrame, output_dir: str) -> DataFrame:
     keep their status and their original text. Returns all stored records.
     """
     is_ok = F.col("status") == "ok"
-    with cached(parse_exports(exports)) as records:
-        numbered = records.where(is_ok).withColumn("file_id", F.monotonically_increasing_id())
-        accepted = write_table(
-            numbered.drop("status", "record"), table_path(output_dir, "ingested_files")
-        )
-        quarantined = write_table(
-            records.where(~is_ok), table_path(output_dir, "quarantined_records")
-        )
-        per_status = dict(sorted(records.groupBy("status").count().collect()))
-    kept = per_status.pop("ok", 0)
-    figures = {"kept": kept, "dropped": sum(per_status.values()), **per_status}
-    publish_report(exports.sparkSession, output_dir, "ingest", figures)
-    sound = accepted.drop("file_id").withColumn("status", F.lit("ok"))
-    return quarantined.drop("record").unionByName(sound)
+    records, counts = observed(
+        parse_exports(exports),
+        kept=F.count_if(is_ok),
+        dropped=F.count_if(~is_ok),
+        **{fault: F.count_if(F.col("status") == fault) for fault in FAULTS},
+    )
+    numbered = records.withColumns(
+        {"record": F.when(~is_ok, F.col("record")), "file_id": F.monotonically_increasing_id()}
+    )
+    table = F.when(is_ok, INGESTED_TABLE).otherwise(QUARANTINE_TABLE)
+    accepted, quarantined = write_group(numbered, output_dir, "ingested", table)
+    publish_report(exports.sparkSession, output_dir, "ingest", counts.get)
+    return quarantined.unionByName(accepted).drop("record", "file_id")

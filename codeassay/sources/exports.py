@@ -15,6 +15,8 @@ from codeassay.functions.text import decode_replacing, replace_each
 from codeassay.operators.partitioning import spread
 from codeassay.schemas import LABELED_COLUMNS
 
+FAULTS = ("wrong_field_count", "bad_number", "incomplete")
+
 # RFC 4180. Possessive quantifiers make the JVM loop instead of recurse, so fields of any size fit.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
 _FIELD = r'((?:"[^"]*+")++|[^,]*+),'

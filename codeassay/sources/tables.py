@@ -3,12 +3,18 @@
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from codeassay.schemas import TABLES, ddl
-from codeassay.sources.storage import exists
+from codeassay.sources.storage import exists, write_table
+
+# Tables that one pass writes together, by the folder in which they are partitions.
+TABLE_GROUPS = {
+    "curated": ("labeled_files", "rejected_files"),
+    "ingested": ("ingested_files", "quarantined_records"),
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,6 +22,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def partition_path(group: str, name: str) -> str:
+    """Where a table of one of the ``TABLE_GROUPS`` lies below its job's output folder."""
+    return f"{group}/table={name}"
+
+
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of a table: that of a job's output in the folder if there is one, else the usual."""
+    for group, names in TABLE_GROUPS.items():
+        if name in names and exists(spark, path := f"{data_dir}/{partition_path(group, name)}"):
+            return path
+    return table_path(data_dir, name)
+
+
+def write_group(rows: DataFrame, output_dir: str, group: str, table: Column) -> list[DataFrame]:
+    """Write each row to the ``table`` that it names, in one pass, and return the group's tables."""
+    spark, tables = rows.sparkSession, []
+    write_table(rows.withColumn("table", table), f"{output_dir}/{group}", partition_by=["table"])
+    for name in TABLE_GROUPS[group]:
+        path = f"{output_dir}/{partition_path(group, name)}"
+        if not exists(spark, path):
+            write_table(empty_table(spark, dict(rows.dtypes)), path)
+        tables.append(spark.read.schema(rows.schema).parquet(path))
+    return tables
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """Turn a few local rows into a table that Spark reads without starting Python workers."""
     struct = StructType.fromDDL(schema)
@@ -30,19 +61,19 @@ def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of ``TABLES``. A declared column that the files lack comes back as nulls."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return spark.read.schema(ddl(TABLES[name])).parquet(find_table(spark, data_dir, name))
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table that may not have been written yet."""
-    if exists(spark, table_path(data_dir, name)):
+    if exists(spark, find_table(spark, data_dir, name)):
         return read_table(spark, data_dir, name)
     return empty_table(spark, TABLES[name])
 
 
 def read_labeled(spark: SparkSession, data_dir: str, table: str = "labeled_files") -> DataFrame:
     """Read a labelled dataset with the declared types, leaving out the columns that it lacks."""
-    path = table_path(data_dir, table)
+    path = find_table(spark, data_dir, table)
     stored = spark.read.parquet(path).columns
     declared = {name: kind for name, kind in TABLES["labeled_files"].items() if name in stored}
     return spark.read.schema(ddl(declared)).parquet(path)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -25,7 +26,8 @@ def code_table(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def stored(folder: str, name: str) -> list[dict]:
     """The records of a Parquet table, read without Spark."""
-    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+    path = next(Path(folder).glob(f"*/table={name}"), f"{folder}/{name}.parquet")
+    return pq.read_table(path, partitioning=None).to_pylist()
 
 
 def records(rows: DataFrame | pa.Table) -> list[dict]:
@@ -74,3 +76,9 @@ def assert_same(actual: DataFrame | Sequence[Mapping], expected: Sequence[Mappin
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The plan that adaptive execution arrives at when the rows are computed."""
+    rows.collect()
+    return physical_plan(rows).partition("== Initial Plan ==")[0]
