@@ -54,17 +54,19 @@ def copies_between_repos(files: DataFrame) -> DataFrame:
     finds its earliest file, the few group winners settle the original, and the answer returns to
     each group by its salt.
     """
+    # Both sides of the join below must read the same holders, so that Spark computes them once. So
+    # both use every column, and the keys can't be null, which would add a filter to one side only.
     holders = (
-        with_content_key(files)
+        having_code(files)
+        .withColumn("content_key", F.coalesce(content_key(F.col("code")), F.lit(b"")))
         .groupBy("content_key", "repo")
         .agg(
             F.min("file_id").alias("first_id"),
             F.count("*").alias("files"),
             F.max(F.octet_length("code")).alias("text_bytes"),
         )
-        .withColumn("salt", F.pmod(F.xxhash64("repo"), _SALTS))
+        .withColumn("salt", F.xxhash64("repo").bitwiseAND(_SALTS - 1))
     )
-    # Both sides of the join use every column of the holders, so Spark computes those only once.
     original = F.min("earliest").over(Window.partitionBy("content_key"))
     originals = (
         holders.groupBy("content_key", "salt")

@@ -11,6 +11,7 @@ from codeassay.functions.numbers import at_most
 from codeassay.functions.text import ascii_lower, decode_dropping
 from codeassay.operators.partitioning import (
     EARLY_LIMIT_ROWS,
+    MAX_PUSHED_VALUES,
     broadcast_if_small,
     first_per_group,
     top_per_group,
@@ -18,6 +19,7 @@ from codeassay.operators.partitioning import (
 from codeassay.schemas import PATH_KEY, RAW_COLUMNS
 from codeassay.settings import CollectionLimits
 from codeassay.sources.storage import materialize
+from codeassay.sources.tables import small_table
 
 COLLECTION_ORDER = ("search_no", "repo_rank", "file_rank")
 
@@ -140,15 +142,18 @@ def eligible_files(entries: DataFrame, limits: CollectionLimits = CollectionLimi
     return _decoded_once(_qualifying(entries, limits).select(*PATH_KEY, "file_size", "file_bytes"))
 
 
+def _breadth_first() -> list[Column]:
+    segments = F.split("file_path", "/")
+    return [F.array_size(segments), segments]
+
+
 def first_files(entries: DataFrame, limits: CollectionLimits = CollectionLimits()) -> DataFrame:
     """Each repository's first qualifying files in breadth-first order, numbered by ``file_rank``.
 
     Only paths are ranked; no content is shuffled.
     """
     paths = _qualifying(entries, limits).select(*PATH_KEY, "file_size").distinct()
-    segments = F.split("file_path", "/")
-    breadth_first = [F.array_size(segments), segments]
-    ranked = top_per_group(paths, ["repo"], breadth_first, limits.files_per_repo, "file_rank")
+    ranked = top_per_group(paths, ["repo"], _breadth_first(), limits.files_per_repo, "file_rank")
     return ranked.select(*PATH_KEY, "file_rank", "file_size")
 
 
@@ -160,19 +165,27 @@ def collect_files(
 ) -> DataFrame:
     """The first files of every selected repository, with its metadata and the collection order.
 
-    The winners are chosen by path, and only their content is fetched afterwards. The limits bound
-    both the repositories and the winners, which is what lets them be broadcast.
+    The searches and their quota bound the selection. Its names are pushed into the scan of the
+    entries, so only the selected repositories' rows are read, once. Thousands of names are joined.
     """
     search_count = searches.count()
     most_repos = search_count * limits.repos_per_search
     selected = _select(searches, listings, limits.repos_per_search, search_count)
+    if most_repos <= MAX_PUSHED_VALUES:
+        chosen = selected.collect()
+        entries = entries.where(F.col("repo").isin([row.repo for row in chosen]))
+        selected = small_table(entries.sparkSession, chosen, _SELECTED)
     repos = broadcast_if_small(selected, row_bound=most_repos)
-    winners = broadcast_if_small(
-        first_files(entries.join(repos, "repo", "left_semi"), limits).join(repos, "repo"),
-        row_bound=most_repos * limits.files_per_repo,
+    # Entries that a retried listing repeated share their rank.
+    file_rank = F.dense_rank().over(Window.partitionBy("repo").orderBy(_breadth_first()))
+    first = (
+        _qualifying(entries, limits)
+        .join(repos, "repo")
+        .withColumn("file_rank", file_rank)
+        .where(F.col("file_rank") <= limits.files_per_repo)
+        .withColumn("file_rank", F.col("file_rank").cast("bigint"))
     )
-    contents = _qualifying(entries, limits).select(*PATH_KEY, "file_bytes")
-    return _decoded_once(contents.join(winners, PATH_KEY)).select(*RAW_COLUMNS, *COLLECTION_ORDER)
+    return _decoded_once(first).select(*RAW_COLUMNS, *COLLECTION_ORDER)
 
 
 def skip_reasons(entries: DataFrame, limits: CollectionLimits = CollectionLimits()) -> DataFrame:

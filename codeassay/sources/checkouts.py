@@ -11,7 +11,7 @@ from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeassay.functions.text import decode_dropping, replace_each
@@ -88,16 +88,34 @@ def _share_out(paths: DataFrame, count: int) -> DataFrame:
     return paths.select("path").repartition(max(cores, count // _PATHS_PER_TASK), "path")
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The relative ``path`` and ``size`` of every file in the readable folders below ``root``.
+def _list_once(folders: DataFrame, uri: str, extra: int) -> DataFrame:
+    return materialize(folders.mapInArrow(partial(_walk, uri, extra), _LISTING), "listing")
+
+
+def _repo_name(folder: Column) -> Column:
+    return F.coalesce(F.try_url_decode(replace_each(folder, {"+": "%2B"})), folder)
+
+
+def _repo_folders(spark: SparkSession, root: str, repos: DataFrame, repo_depth: int) -> DataFrame:
+    """The folders of the given repositories. No repository's own folder is listed for this."""
+    folders = small_table(spark, [("",)], "path string")
+    for _ in range(repo_depth):
+        listed = _list_once(_share_out(folders, folders.count()), qualify(spark, root), extra=0)
+        folders = listed.where("is_folder")
+    return folders.join(repos, _repo_name(F.col("path")) == F.col("repo"), "left_semi")
+
+
+def list_files(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
+    """The relative ``path`` and ``size`` of every readable file below ``root``, or some ``folders``.
 
     Each task descends only so far and hands back the folders that it didn't reach, which the next
     pass shares out again. So one enormous repository is listed by the whole cluster.
     """
-    uri = qualify(spark, root)
-    folders, extra, passes = small_table(spark, [("",)], "path string"), 0, []
+    uri, extra, passes = qualify(spark, root), 0, []
+    if folders is None:
+        folders = small_table(spark, [("",)], "path string")
     while True:
-        listed = materialize(folders.mapInArrow(partial(_walk, uri, extra), _LISTING), "listing")
+        listed = _list_once(folders, uri, extra)
         passes.append(listed.where("NOT is_folder").select("path", "size"))
         unreached = listed.where("is_folder")
         if not (count := unreached.count()):
@@ -110,15 +128,18 @@ def read_checkout_entries(
     root: str,
     limits: CollectionLimits = CollectionLimits(),
     repo_depth: int = 2,
+    repos: DataFrame | None = None,
 ) -> DataFrame:
     """The source files of acceptable size below ``root``, in the shape of a tree entries table.
 
     The first ``repo_depth`` folders of a path name its repository, as in ``owner/name``, and may be
-    percent-encoded. Files are filtered before they are opened; an unreadable one has null content.
+    percent-encoded. Given ``repos`` with the column ``repo``, no other repository is entered. Files
+    are filtered before they are opened; an unreadable one has null content.
     """
     path = F.col("path")
+    folders = None if repos is None else _repo_folders(spark, root, repos, repo_depth)
     wanted = (
-        list_files(spark, root)
+        list_files(spark, root, folders)
         .where(path.endswith(limits.suffix))
         .where(F.col("size").between(limits.min_bytes, limits.max_bytes))
         .where(F.array_size(F.split(path, "/")) > repo_depth)
@@ -128,7 +149,7 @@ def read_checkout_entries(
     )
     folder = F.substring_index(path, "/", repo_depth)
     return contents.select(
-        F.coalesce(F.try_url_decode(replace_each(folder, {"+": "%2B"})), folder).alias("repo"),
+        _repo_name(folder).alias("repo"),
         F.substr(path, F.length(folder) + 2).alias("file_path"),
         F.lit("file").alias("entry_type"),
         F.length("file_bytes").cast("bigint").alias("file_size"),
