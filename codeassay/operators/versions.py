@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from codeassay.operators.dedupe import with_content_key
 from codeassay.operators.labeling import with_labels
-from codeassay.operators.partitioning import MAX_BROADCAST_ROWS, first_per_group, with_previous
-from codeassay.schemas import LABELED_COLUMNS, PATH_KEY
+from codeassay.operators.partitioning import first_per_group, with_previous
+from codeassay.operators.syntax import parse
+from codeassay.schemas import PATH_KEY
 from codeassay.settings import Thresholds
 
 # Oldest first; a fetch without a time is older than any other.
@@ -60,31 +61,22 @@ def quality_changes(fetches: DataFrame, thresholds: Thresholds = Thresholds()) -
     )
 
 
-def _merged(stored: DataFrame, fetches: DataFrame, thresholds: Thresholds) -> DataFrame:
-    row, old, new = F.struct("file_id", *LABELED_COLUMNS), F.col("old"), F.col("new")
-    crawled = newest_versions(with_labels(fetches, thresholds).where("parse_ok"))
-    is_kept = new.isNull() | (new["code"] == old["code"])
-    outcome = F.when(is_kept, "kept").when(old.isNull(), "inserted").otherwise("updated")
-    return (
-        stored.select(*PATH_KEY, row.alias("old"))
-        .join(crawled.select(*PATH_KEY, row.alias("new")), PATH_KEY, "full")
-        .select(F.when(is_kept, old).otherwise(new).alias("merged"), outcome.alias("outcome"))
-        .select("merged.*", "outcome")
-    )
+def newest_that_parse(fetches: DataFrame) -> DataFrame:
+    """The path, ``file_id`` and ``content_key`` of each path's newest fetch that parses.
 
+    Nothing is measured, and no code is shuffled.
+    """
+    valid = parse(fetches.select(*PATH_KEY, *FETCH_ORDER, "code")).where("parse_ok")
+    keys = with_content_key(valid).select(*PATH_KEY, *FETCH_ORDER, "content_key")
+    return newest_versions(keys).drop("fetched_at")
 
-def merge_crawl(
-    stored: DataFrame, fetches: DataFrame, thresholds: Thresholds = Thresholds()
-) -> DataFrame:
-    """Merge each path's newest fetch that parses into a labelled table of one row per path.
 
-    ``outcome`` says whether the row was inserted, updated because its code changed, or kept.
-    Nothing is deleted, and merging the same fetches again keeps every row. The paths of a small
-    crawl are broadcast, so that only the stored rows that it touches are shuffled.
-    """
-    if fetches.count() > MAX_BROADCAST_ROWS:
-        return _merged(stored, fetches, thresholds)
-    paths = F.broadcast(fetches.select(PATH_KEY))
-    touched = _merged(stored.join(paths, PATH_KEY, "semi"), fetches, thresholds)
-    untouched = stored.join(paths, PATH_KEY, "anti").withColumn("outcome", F.lit("kept"))
-    return touched.unionByName(untouched.select(touched.columns))
+def changes_against(stored: DataFrame, crawled: DataFrame) -> DataFrame:
+    """(file_id, outcome) of the crawled versions that are inserted, or that update a stored text."""
+    known = stored.select(*PATH_KEY, F.struct("content_key").alias("old"))
+    outcome = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
+    return (
+        crawled.join(known, PATH_KEY, "left")
+        .where(~F.col("content_key").eqNullSafe(F.col("old.content_key")))
+        .select("file_id", outcome.alias("outcome"))
+    )

@@ -5,43 +5,64 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeassay.operators.partitioning import first_per_group
-from codeassay.operators.versions import merge_crawl
+from codeassay.functions.text import content_key
+from codeassay.operators.labeling import with_labels
+from codeassay.operators.partitioning import broadcast_if_small, first_per_group
+from codeassay.operators.versions import changes_against, newest_that_parse
 from codeassay.plans.reporting import publish_report
 from codeassay.schemas import PATH_KEY, TABLES
 from codeassay.settings import Thresholds
-from codeassay.sources.increments import IncrementalTable
+from codeassay.sources.increments import KeyedTable
+from codeassay.sources.storage import materialize, materialize_observed
+
+_COLUMNS = TABLES["labeled_files"]
 
 
 @dataclass(frozen=True)
 class LabeledDataset:
     """One row per path, with all labelled columns and the ``outcome`` of the latest merge.
 
-    Each change is written beside the current table, which stays readable until the change is whole.
+    A merge compares hashes, and measures and writes only the rows that change. They land beside the
+    current files, which stay as they are and remain readable if the merge stops.
     """
 
     spark: SparkSession
     folder: str
 
     @property
-    def _table(self) -> IncrementalTable:
-        columns = {**TABLES["labeled_files"], "outcome": "string"}
-        return IncrementalTable(self.spark, f"{self.folder}/labeled_dataset", columns)
+    def _table(self) -> KeyedTable:
+        columns = {**_COLUMNS, "content_key": "binary", "outcome": "string"}
+        return KeyedTable(self.spark, f"{self.folder}/labeled_dataset", columns, PATH_KEY)
 
     def read(self) -> DataFrame:
         """The dataset as it is stored now."""
-        return self._table.read()
+        is_latest = F.col("write_no") == self._table.last_write()
+        outcome = F.when(is_latest, F.col("outcome")).otherwise("kept")
+        return self._table.read().select(*_COLUMNS, outcome.alias("outcome"))
 
     def load(self, labeled: DataFrame) -> None:
         """Start the dataset from labelled files, keeping the highest ``file_id`` of each path."""
         latest = first_per_group(labeled, PATH_KEY, [F.desc("file_id")])
-        self._table.replace(latest.withColumn("outcome", F.lit("inserted")))
+        self._table.replace(_with_key(latest).withColumn("outcome", F.lit("inserted")))
 
     def merge(self, fetches: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-        """Add new paths, relabel those whose code changed, and return what is stored."""
-        self._table.replace(merge_crawl(self.read(), fetches, thresholds))
+        """Merge in each path's newest fetch that parses, and return what is stored.
+
+        New paths are inserted, and those whose code changed are updated. Nothing is deleted.
+        """
+        crawled = materialize(newest_that_parse(fetches), "crawled")
+        changes, figures = materialize_observed(
+            changes_against(self._table.lookup(crawled), crawled),
+            "changes",
+            **{name: F.count_if(F.col("outcome") == name) for name in ("inserted", "updated")},
+        )
+        changed = sum(figures.values())
+        files = fetches.join(broadcast_if_small(changes, row_bound=changed), "file_id")
+        self._table.append(_with_key(with_labels(files, thresholds)))
         stored = self.read()
-        outcomes = dict(stored.groupBy("outcome").count().collect())
-        figures = {name: outcomes.get(name, 0) for name in ("inserted", "updated", "kept")}
-        publish_report(self.spark, self.folder, "merge", figures)
+        publish_report(self.spark, self.folder, "merge", figures | {"kept": stored.count() - changed})
         return stored
+
+
+def _with_key(files: DataFrame) -> DataFrame:
+    return files.withColumn("content_key", content_key(F.col("code")))

@@ -1,60 +1,173 @@
-"""A Parquet table that changes by numbered writes, none of which disturbs what is there."""
+"""Parquet tables that change by numbered writes, none of which disturbs what is there."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from codeassay.operators.partitioning import MAX_PUSHED_VALUES, broadcast_if_small
 from codeassay.schemas import ddl
-from codeassay.sources.storage import list_names, write_json
+from codeassay.sources.storage import read_json, write_json, write_table
 from codeassay.sources.tables import empty_table
 
+# Up to this many folders, none is merged.
+UNMERGED_FOLDERS = 8
+
+_PREFIX_BITS = 24
+
+
+class Part(NamedTuple):
+    """A folder with the rows of the writes from ``first_write`` on, and how many they replaced."""
+
+    folder: str
+    first_write: int
+    rows: int
+    replaced: int = 0
+
+
+class State(NamedTuple):
+    """The parts of a table after write ``number``, and which of its two state files says so."""
+
+    number: int = -1
+    slot: int = 1
+    parts: tuple[Part, ...] = ()
+
 
 @dataclass(frozen=True)
 class IncrementalTable:
-    """Each write lands in its own folder and counts once a marker for it exists.
+    """Each write lands in its own folder, and counts once the table's state file lists it.
+
+    Two state files take turns, so readers never see a write that was cut short. Repeating a number
+    changes nothing, which makes the table an exactly-once sink for stream batches. The newest
+    folders are merged once they outgrow an older one, so a read opens a few dozen at most, and a
+    row is rewritten only when its folder doubles.
 
-    A write either adds to the earlier ones or supersedes them. Readers never see one that was cut
-    short, and repeating a number that already counts changes nothing, which makes the table an
-    exactly-once sink for stream batches. There must be one writer at a time. Superseded folders
-    stay for readers that are still on them; expiring them is up to the operator.
+    There must be one writer at a time. Folders that ``folders`` no longer lists stay for readers
+    that are still on them; expiring them is up to the operator.
     """
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
 
-    def append(self, rows: DataFrame, number: int) -> None:
-        """Add rows as write ``number``."""
-        self._write(rows, number, "adds")
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
+        """Add rows, as write ``number`` or else as the next one."""
+        self._write(rows, number, keep_earlier=True)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make the rows the whole table, as write ``number`` or else as the next one."""
-        if number is None:
-            number = max(self._markers(), default=-1) + 1
-        self._write(rows, number, "whole")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a given write."""
-        markers = {n: kind for n, kind in self._markers().items() if before is None or n < before}
-        start = max((number for number, kind in markers.items() if kind == "whole"), default=0)
-        folders = [self._folder(number) for number in markers if number >= start]
-        if not folders:
-            return empty_table(self.spark, self.columns)
-        return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/write-{number:010d}"
-
-    def _markers(self) -> dict[int, str]:
-        names = (name.split(".") for name in list_names(self.spark, f"{self.path}/_markers"))
-        return {int(number): kind for number, kind, *_ in names if number.isdigit()}
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        writer = rows.select(*self.columns).write.mode("overwrite")
-        if number in self._markers():
+        self._write(rows, number, keep_earlier=False)
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self._rows(self._state().parts)
+
+    def last_write(self) -> int:
+        """The number of the latest write; -1 before the first."""
+        return self._state().number
+
+    def folders(self) -> list[str]:
+        """The folders that the table consists of now."""
+        return [f"{self.path}/{part.folder}" for part in self._state().parts]
+
+    def _state(self) -> State:
+        saved = (read_json(self.spark, f"{self.path}/_state-{slot}.json") for slot in (0, 1))
+        number, slot, parts = max(filter(None, saved), default=State())
+        return State(number, slot, tuple(Part(*part) for part in parts))
+
+    def _write(self, rows: DataFrame, number: int | None, keep_earlier: bool) -> None:
+        state, rows = self._state(), rows.select(*self.columns)
+        number = state.number + 1 if number is None else number
+        if number <= state.number:
             # A replayed stream batch must still be computed, or its state wouldn't advance.
-            writer.format("noop").save()
+            rows.write.mode("overwrite").format("noop").save()
             return
-        writer.parquet(self._folder(number))
-        write_json(self.spark, f"{self.path}/_markers/{number:010d}.{kind}", {})
+        earlier = state.parts if keep_earlier else ()
+        added = self._add(rows, Part(f"write-{number:010d}", number, 0), earlier)
+        parts = [part for part in (*earlier, added) if part.rows]
+        if (start := _outgrown([part.rows for part in parts])) is not None:
+            merged = Part(f"merged-{number:010d}", parts[start].first_write, 0)
+            parts[start:] = [self._merge(parts[start:], merged)]
+        slot = 1 - state.slot
+        write_json(self.spark, f"{self.path}/_state-{slot}.json", State(number, slot, tuple(parts)))
+
+    def _rows(self, parts: Sequence[Part]) -> DataFrame:
+        return self._scan(parts, self.columns)
+
+    def _add(self, rows: DataFrame, part: Part, earlier: Sequence[Part]) -> Part:
+        return part._replace(rows=self._store(rows, part).count())
+
+    def _merge(self, parts: Sequence[Part], merged: Part) -> Part:
+        return merged._replace(rows=self._store(self._rows(parts), merged).count())
+
+    def _store(self, rows: DataFrame, part: Part, below: str = "") -> DataFrame:
+        return write_table(rows, f"{self.path}/{part.folder}{below}")
+
+    def _scan(self, parts: Sequence[Part], columns: Mapping[str, str], below: str = "") -> DataFrame:
+        if not parts:
+            return empty_table(self.spark, columns)
+        folders = (f"{self.path}/{part.folder}{below}" for part in parts)
+        return self.spark.read.schema(ddl(columns)).parquet(*folders)
+
+
+@dataclass(frozen=True)
+class KeyedTable(IncrementalTable):
+    """A table with one row per non-null ``key``: an appended row replaces the one before it.
+
+    A write lists the rows that it replaces, and a read leaves those out by an anti-join, which is a
+    broadcast while they are few. Rows are stored in order of a prefix of their key's hash, so that
+    Parquet's statistics lead a small batch straight to its keys. They are read with that
+    ``key_prefix``, and with the ``write_no`` that stored them.
+    """
+
+    key: Sequence[str]
+
+    def lookup(self, batch: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``batch``, which should be stored or cached."""
+        return self._lookup(batch, self._state().parts)
+
+    def _lookup(self, batch: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        rows, keys = self._rows(parts), batch.select(*self.key)
+        if not parts:
+            return rows
+        size = keys.count()
+        if size <= MAX_PUSHED_VALUES:
+            prefixes = {prefix for (prefix,) in keys.select(self._prefix()).collect()}
+            rows = rows.where(F.col("key_prefix").isin(prefixes))
+        return rows.join(broadcast_if_small(keys, row_bound=size), list(self.key), "left_semi")
+
+    def _prefix(self) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(*self.key), 64 - _PREFIX_BITS).cast("int")
+
+    def _replaced(self, parts: Sequence[Part]) -> DataFrame:
+        columns = {name: self.columns[name] for name in self.key} | {"write_no": "bigint"}
+        return self._scan([part for part in parts if part.replaced], columns, "/replaced")
+
+    def _rows(self, parts: Sequence[Part]) -> DataFrame:
+        rows = self._scan(parts, {**self.columns, "key_prefix": "int", "write_no": "bigint"}, "/rows")
+        if not (count := sum(part.replaced for part in parts)):
+            return rows
+        replaced = broadcast_if_small(self._replaced(parts), row_bound=count)
+        return rows.join(replaced, replaced.columns, "left_anti").select(rows.columns)
+
+    def _add(self, rows: DataFrame, part: Part, earlier: Sequence[Part]) -> Part:
+        added = {"key_prefix": self._prefix(), "write_no": F.lit(part.first_write).cast("bigint")}
+        stored = self._store(rows.withColumns(added).sortWithinPartitions("key_prefix"), part, "/rows")
+        replaced = self._lookup(stored, earlier).select(*self.key, "write_no")
+        count = self._store(replaced, part, "/replaced").count() if earlier else 0
+        return part._replace(rows=stored.count(), replaced=count)
+
+    def _merge(self, parts: Sequence[Part], merged: Part) -> Part:
+        rows = self._store(self._rows(parts).orderBy("key_prefix"), merged, "/rows")
+        in_older_parts = self._replaced(parts).where(F.col("write_no") < merged.first_write)
+        replaced = self._store(in_older_parts, merged, "/replaced")
+        return merged._replace(rows=rows.count(), replaced=replaced.count())
+
+
+def _outgrown(sizes: Sequence[int]) -> int | None:
+    """The first of many parts that is no larger than all later ones together, if there is one."""
+    if len(sizes) <= UNMERGED_FOLDERS:
+        return None
+    return next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), None)

@@ -1,7 +1,7 @@
 """What the streaming jobs share: their source, their life cycle and their memory of keys."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from codeassay.operators.partitioning import broadcast_if_small
 from codeassay.schemas import TABLES, ddl
-from codeassay.sources.increments import IncrementalTable
+from codeassay.session import temporarily
+from codeassay.sources.increments import IncrementalTable, KeyedTable
 
 
 def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -54,17 +55,29 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The maintained table, as of the last whole batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as "5 minutes", or else catch up once and stop."""
+    def state_settings(self) -> dict[str, str]:
+        """The Spark settings that suit this job's state."""
+        return {}
+
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch at an interval such as "5 minutes", or else catch up once and stop.
+
+        ``partitions`` is the number of shuffle and state partitions, by default the session's. The
+        first start of a stream fixes it for good.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output_dir}/_progress")
-            .foreachBatch(self.store)
-            .trigger(**trigger)
-            .start()
-        )
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with temporarily(self.spark, self.state_settings() | sizing):
+            return (
+                self.prepare(stream)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.output_dir}/_progress")
+                .foreachBatch(self.store)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has landed, stop, and return the maintained table."""
@@ -73,3 +86,6 @@ class StreamJob(ABC):
 
     def _table(self, name: str, columns: Mapping[str, str]) -> IncrementalTable:
         return IncrementalTable(self.spark, f"{self.output_dir}/{name}", columns)
+
+    def _keyed_table(self, name: str, columns: Mapping[str, str], key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output_dir}/{name}", columns, key)

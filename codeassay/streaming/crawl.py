@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from codeassay.operators.dedupe import first_per_text, with_content_key
 from codeassay.operators.labeling import with_labels
-from codeassay.operators.partitioning import cached, first_per_group
+from codeassay.operators.partitioning import cached
 from codeassay.operators.versions import FETCH_ORDER
 from codeassay.schemas import LABELED_COLUMNS, PATH_KEY, RAW_COLUMNS
 from codeassay.settings import Thresholds
@@ -13,6 +13,13 @@ from codeassay.streaming.base import StreamJob, stored_for
 
 _TEXT_KEY = {"content_key": "binary", "content_hash": "string", "file_id": "bigint"}
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class CrawlJob(StreamJob):
     """A job that labels fetched files."""
@@ -25,47 +32,41 @@ class CrawlJob(StreamJob):
 class CurateFiles(CrawlJob):
     """Keep the labelled dataset equal to what the batch job would make of all files so far.
 
-    The stored tables are the memory of what was seen. A batch adds only the texts that are new, or
-    that it holds under a lower id than any before, and reading keeps each text's lowest id. So a
-    batch writes in proportion to itself, never to the dataset.
+    The stored tables are the memory of what was seen. A batch measures and writes only the texts
+    that are new, or that it holds under a lower id than the stored one.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, thresholds: Thresholds = Thresholds()):
         super().__init__(spark, output_dir, thresholds)
-        self._labeled = self._table("labeled_files", {**_TEXT_KEY, **LABELED_COLUMNS})
-        self._rejects = self._table(
-            "rejected_files", {**_TEXT_KEY, **RAW_COLUMNS, "error_message": "string"}
-        )
+        labeled = {**_TEXT_KEY, **LABELED_COLUMNS}
+        rejected = {**_TEXT_KEY, **RAW_COLUMNS, "error_message": "string"}
+        self._labeled = self._keyed_table("labeled_files", labeled, ["content_key"])
+        self._rejects = self._keyed_table("rejected_files", rejected, ["content_key"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         texts = first_per_text(with_content_key(batch.select("file_id", *RAW_COLUMNS)))
         with cached(texts):
-            fresh = self._not_yet_stored(texts, batch_id).withColumn("content_hash", F.md5("code"))
+            fresh = self._not_yet_stored(texts).withColumn("content_hash", F.md5("code"))
             with cached(with_labels(fresh, self.thresholds)) as measured:
                 self._labeled.append(measured.where("parse_ok"), batch_id)
                 self._rejects.append(measured.where(~F.col("parse_ok")), batch_id)
 
     def result(self) -> DataFrame:
-        return self._first_of_each_text(self._labeled.read())
+        return self._labeled.read().select(*self._labeled.columns).drop("content_key")
 
     def rejects(self) -> DataFrame:
         """The distinct texts that don't parse, with the reason."""
-        return self._first_of_each_text(self._rejects.read())
+        return self._rejects.read().select(*self._rejects.columns).drop("content_key")
 
-    def _not_yet_stored(self, texts: DataFrame, batch_id: int) -> DataFrame:
-        """The texts that no earlier batch stored under the same or a lower id."""
+    def _not_yet_stored(self, texts: DataFrame) -> DataFrame:
+        """The texts that aren't stored under the same or a lower id."""
         labeled, rejects = (
-            table.read(before=batch_id).select("content_key", "file_id")
+            table.lookup(texts).select("content_key", "file_id")
             for table in (self._labeled, self._rejects)
         )
-        known = stored_for(texts, labeled.unionByName(rejects), "content_key")
+        known = labeled.unionByName(rejects).toDF("known_key", "known_id")
         is_same_text = F.col("known_key") == F.col("content_key")
-        is_covered = is_same_text & (F.col("known_id") <= F.col("file_id"))
-        return texts.join(known.toDF("known_key", "known_id"), is_covered, "anti")
-
-    @staticmethod
-    def _first_of_each_text(rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, ["content_key"], ["file_id"]).drop("content_key")
+        return texts.join(known, is_same_text & (F.col("known_id") <= F.col("file_id")), "anti")
 
 
 class DailyLabelCounts(CrawlJob):
@@ -104,8 +105,8 @@ class DailyLabelCounts(CrawlJob):
 class LatestVersions(CrawlJob):
     """Each path's newest version, its label and its number of fetches.
 
-    The state holds a fingerprint and a label per path, never code. A batch writes the paths that
-    it touched, and reading keeps each path's last write, which is the one with the most fetches.
+    The state holds a fingerprint and a label per path, never code. It grows with the paths, so it
+    lives in RocksDB unless the session names a state store. A batch writes the paths that it touched.
     """
 
     output_mode = "update"
@@ -120,6 +121,9 @@ class LatestVersions(CrawlJob):
         "fetches": "bigint",
     }
 
+    def state_settings(self) -> dict[str, str]:
+        return {key: self.spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         labeled = with_labels(stream.select(*PATH_KEY, *FETCH_ORDER, "code"), self.thresholds)
         version = F.struct(*FETCH_ORDER, F.md5("code").alias("content_hash"), "quality_label")
@@ -131,8 +135,8 @@ class LatestVersions(CrawlJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table("latest_versions", self._COLUMNS).append(batch, batch_id)
+        self._keyed_table("latest_versions", self._COLUMNS, PATH_KEY).append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        writes = self._table("latest_versions", self._COLUMNS).read()
-        return first_per_group(writes, PATH_KEY, [F.desc("fetches")])
+        stored = self._keyed_table("latest_versions", self._COLUMNS, PATH_KEY).read()
+        return stored.select(*self._COLUMNS)

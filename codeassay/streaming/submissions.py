@@ -38,7 +38,7 @@ class SubmissionJob(StreamJob):
         """The results for resolved submissions that weren't seen before."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._results.read(before=batch_id).select("submission_id")
+        earlier = self._results.read().select("submission_id")
         with cached(resolve(batch, self._samples)) as resolved:
             seen = stored_for(resolved, earlier, "submission_id")
             fresh = resolved.join(seen, "submission_id", "anti")

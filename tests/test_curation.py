@@ -17,7 +17,7 @@ from codeassay.queries import reports as report_queries
 from codeassay.queries.reviews import verdict_confusion_matrix
 from codeassay.schemas import LABELED_COLUMNS, RAW_COLUMNS
 from codeassay.settings import Thresholds
-from codeassay.sources.tables import small_table
+from codeassay.sources.tables import read_table, small_table
 from tests import brute_force
 from tests.support import assert_same, code_table, records, stored, table, tuples
 from tests.test_collection import eligible
@@ -280,6 +280,11 @@ def test_merging_a_crawl(spark, tmp_path):
             row(17, "broken", "def ("),
         ],
     )
+    loaded = tuples(dataset.read())
+    failing = crawl.selectExpr("* EXCEPT (stars)", "bigint(raise_error('stopped')) AS stars")
+    with pytest.raises(Exception, match="stopped"):
+        dataset.merge(failing)
+    assert tuples(dataset.read()) == loaded
     assert tuples(dataset.merge(crawl), "file_id", "file_path", "outcome", "quality_label") == [
         (2, "same", "kept", None),
         (5, "idle", "kept", "odd"),
@@ -288,10 +293,21 @@ def test_merging_a_crawl(spark, tmp_path):
         (15, "new", "inserted", "good"),
     ]
     merged = tuples(dataset.read().drop("outcome"))
-    failing = crawl.selectExpr("* EXCEPT (stars)", "bigint(raise_error('stopped')) AS stars")
-    with pytest.raises(Exception, match="stopped"):
-        dataset.merge(failing)
-    assert tuples(dataset.read().drop("outcome")) == merged
     again = dataset.merge(crawl)
     assert tuples(again.drop("outcome")) == merged
     assert set(tuples(again, "outcome")) == {("kept",)}
+
+
+def test_a_merge_writes_only_what_changes(spark, data_dir, tmp_path):
+    def data_files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/*/rows/*.parquet")}
+
+    dataset = LabeledDataset(spark, str(tmp_path))
+    dataset.load(read_table(spark, data_dir, "labeled_files"))
+    before, size = data_files(), dataset.read().count()
+    edited, unchanged = records(dataset.read().where("code IS NOT NULL").limit(2))
+    merged = dataset.merge(table(spark, "raw_code", [edited | {"code": "x = 1"}, unchanged]))
+    assert dict(tuples(merged.groupBy("outcome").count())) == {"kept": size - 1, "updated": 1}
+    assert before.items() <= data_files().items()
+    added = spark.read.parquet(*map(str, data_files().keys() - before))
+    assert tuples(added, "code") == [("x = 1",)]

@@ -7,10 +7,14 @@ import pytest
 from codeassay.operators import partitioning, selection
 from codeassay.operators.partitioning import EARLY_LIMIT_ROWS, broadcast_if_small
 from codeassay.plans.prediction import Predictor
+from codeassay.plans.training_set import build_training_set
 from codeassay.queries import analysis, collection, curation, reports, reviews, terms
+from codeassay.session import temporarily
 from codeassay.settings import CollectionLimits
 from codeassay.sources.tables import read_table
-from tests.support import physical_plan
+from codeassay.streaming.base import read_landing
+from codeassay.streaming.crawl import DailyLabelCounts, LatestVersions
+from tests.support import final_plan, physical_plan
 
 
 @pytest.fixture
@@ -106,3 +110,50 @@ def test_the_longest_shortlists_are_still_cut_before_the_shuffle(spark, data_dir
     limits = CollectionLimits(repos_per_search=EARLY_LIMIT_ROWS // catalogue[0].count())
     plan = physical_plan(selection.select_repositories(*catalogue, limits))
     assert re.search(rf"WindowGroupLimit .* {EARLY_LIMIT_ROWS}, Partial", plan)
+
+
+def test_collection_reads_only_the_selected_repositories_and_once(spark, data_dir):
+    names = "repo_searches", "repo_listings", "tree_entries"
+    files = selection.collect_files(*(read_table(spark, data_dir, name) for name in names))
+    with temporarily(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        (scan,) = re.findall("FileScan .*", physical_plan(files))
+    assert "file_bytes" in scan
+    assert "In(repo, [" in scan.partition("PushedFilters")[2]
+
+
+def test_copies_between_repositories_come_from_one_scan(spark, data_dir):
+    assert final_plan(curation.copies_between_repos(spark, data_dir)).count("FileScan") == 1
+
+
+def test_curation_and_ingest_keep_nothing_on_the_executors(spark, tiny_data_dir, monkeypatch):
+    for method in ("persist", "cache"):
+        monkeypatch.setattr(type(spark.range(0)), method, lambda *_: pytest.fail("rows were kept"))
+    assert curation.curate_raw_corpus(spark, tiny_data_dir).count()
+    assert curation.ingest_labeled_exports(spark, tiny_data_dir).count()
+
+
+def test_the_feature_job_reads_the_code_twice(spark, tiny_data_dir, tmp_path):
+    def plans():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        run = spark._jsparkSession.sharedState().statusStore().executionsList()
+        latest = (run.apply(i) for i in range(max(run.size() - 50, 0), run.size()))
+        return {each.executionId(): each.physicalPlanDescription() for each in latest}
+
+    last = max(plans(), default=-1)
+    build_training_set(read_table(spark, tiny_data_dir, "labeled_files"), str(tmp_path))
+    scans = [
+        (scan, "InMemoryRelation" in plan)
+        for number, plan in plans().items()
+        for scan in re.findall("ReadSchema: .*code:string", plan)
+        if number > last
+    ]
+    # The scan behind cached term counts shows in each plan that uses them.
+    assert len({scan for scan, is_cached in scans if is_cached}) == 1
+    assert len([scan for scan, is_cached in scans if not is_cached]) == 1
+
+
+def test_a_stream_keeps_the_partitions_of_its_batches(spark, tmp_path):
+    stream = read_landing(spark, str(tmp_path), "raw_code", files_per_batch=1)
+    for job in (DailyLabelCounts, LatestVersions):
+        prepared = job(spark, str(tmp_path)).prepare(stream)
+        assert "Repartition" not in prepared._jdf.queryExecution().analyzed().toString()

@@ -109,6 +109,7 @@ def test_latest_versions(spark, data_dir, fetches, tmp_path):
         for rows in paths.values()
     ]
     assert_same(job.result().drop("fetched_at"), expected)
+    assert "RocksDB" in (tmp_path / "output/_progress/offsets/0").read_text()
 
 
 def test_each_submission_is_assessed_once(spark, data_dir, tmp_path):
