@@ -6,12 +6,13 @@ Here values stay variants until their type has been checked, and anything unexpe
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from codeassay.functions.arrays import grouped, let, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def _last_of_each_key(entries: Column) -> Column:
@@ -19,15 +20,22 @@ def _last_of_each_key(entries: Column) -> Column:
     return F.transform(grouped(places, "key"), lambda same: entries[F.array_max(same["place"])])
 
 
-def object_entries(body: Column) -> Column:
+def object_entries(spark: SparkSession, body: Column) -> Column:
     """The (key, value) entries of a body that is exactly one JSON object, else null.
 
-    Of a repeated key, the last entry counts. The body is parsed as the first of two list items,
-    so that the parser has to read to its very end.
+    Of a repeated key the last entry counts, at any depth, which the session is set to allow. The
+    body is parsed as the first of two list items, so that the parser has to read to its very end.
+    The second holds the body's own hash, which the body can't forge.
     """
-    pair = F.from_json(F.format_string("[%s, {}]", body), "array<map<string, variant>>", _STRICT)
-    entries = let(pair, lambda items: F.when(F.array_size(items) == 2, F.map_entries(items[0])))
-    return let(entries, _last_of_each_key)
+    spark.conf.set(_REPEATED_KEYS, "true")
+    seal = F.sha2(body, 256)
+
+    def if_sealed(items: Column) -> Column:
+        return F.when(F.map_contains_key(F.get(items, 1), seal), F.map_entries(items[0]))
+
+    sealed = F.format_string('[%s, {"%s": 0}]', body, seal)
+    items = F.from_json(sealed, "array<map<string, variant>>", _STRICT)
+    return let(let(items, if_sealed), _last_of_each_key)
 
 
 def field(entries: Column, key: str) -> Column:

@@ -75,12 +75,19 @@ _METADATA_FIELDS = {
 }
 
 
-def _read_run_folder(spark: SparkSession, run_id: int, folder: str) -> DataFrame:
+def _files_below(spark: SparkSession, folder: str) -> DataFrame:
+    """The data files below a folder, with the ``segments`` of their relative paths."""
+    if not exists(spark, folder):
+        return empty_table(spark, {"segments": "array<string>", "length": "bigint"})
     depth = len(re.split("/+", qualify(spark, folder).rstrip("/")))
-    segments = F.split("path", "/+")
+    segments = F.filter(F.split("path", "/+"), lambda _, place: place >= depth)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    named = files.withColumn("file_name", segments[depth])
-    documents = named.where(F.col("path").endswith(".json") & (F.array_size(segments) == depth + 1))
+    return files.withColumn("segments", segments)
+
+
+def _read_run_folder(spark: SparkSession, run_id: int, folder: str) -> DataFrame:
+    named = _files_below(spark, folder).withColumn("file_name", F.col("segments")[0])
+    documents = named.where(F.col("path").endswith(".json") & (F.array_size("segments") == 1))
     bodies = documents.select("file_name", decode_replacing(F.col("content")).alias("body"))
     return (
         named.select("file_name", "length")
@@ -100,6 +107,28 @@ def read_run_folders(spark: SparkSession, folders: Mapping[int, str]) -> DataFra
     return reduce(DataFrame.unionByName, tables, empty_table(spark, TABLES["run_artifacts"]))
 
 
+def folder_inventory(spark: SparkSession, folder: str, expected: Mapping[str, str]) -> DataFrame:
+    """Which artifacts a folder holds, with their numbers of files and their sizes.
+
+    ``expected`` maps each artifact to its file or folder, relative to ``folder``. Files are listed
+    and never opened. Those whose names start with ``.`` or ``_`` don't count.
+    """
+    artifacts = [
+        {"artifact": artifact, "list_no": number, "location": location}
+        for number, (artifact, location) in enumerate(expected.items(), 1)
+    ]
+    listed = constant(artifacts, "array<struct<artifact string, list_no bigint, location string>>")
+    path = F.concat(F.array_join("segments", "/"), F.lit("/"))
+    holders = F.filter(listed, lambda each: path.startswith(F.concat(each["location"], F.lit("/"))))
+    return (
+        _files_below(spark, folder)
+        .select(F.inline(holders), "length")
+        .groupBy("artifact", "list_no", "location")
+        .agg(F.count("*").alias("data_files"), F.sum("length").alias("size_bytes"))
+        .withColumn("size_kb", round_exact(F.col("size_bytes") / 1024, 1))
+    )
+
+
 def _entry(
     index: Column, name: Column, mean: Column | None = None, scale: Column | None = None
 ) -> Column:
@@ -154,7 +183,7 @@ def state_files(artifacts: DataFrame) -> DataFrame:
     return (
         artifacts.where(F.col("file_name").isin(ENCODER_FILE, VOCABULARY_FILE, SCALER_FILE))
         .dropDuplicates(["run_id", "file_name"])
-        .withColumn("entries", let(object_entries(F.col("body")), _entries))
+        .withColumn("entries", let(object_entries(artifacts.sparkSession, F.col("body")), _entries))
         .select("run_id", "file_name", "entries")
     )
 
@@ -189,7 +218,7 @@ def model_metadata(artifacts: DataFrame) -> DataFrame:
             F.bool_or(is_metadata).alias("is_present"),
             F.max(F.when(is_metadata, F.col("body"))).alias("body"),
         )
-        .withColumn("json", object_entries(F.col("body")))
+        .withColumn("json", object_entries(artifacts.sparkSession, F.col("body")))
         .select(
             "run_id",
             F.when(json.isNull(), fault).otherwise("ok").alias("status"),

@@ -16,10 +16,10 @@ from codeassay.schemas import LABELED_COLUMNS
 from codeassay.sources import artifacts, checkouts
 from codeassay.sources.csv_files import read_csv, write_csv
 from codeassay.sources.exports import parse_exports, read_export_files
-from codeassay.sources.increments import IncrementalTable
+from codeassay.sources.increments import UNMERGED_FOLDERS, IncrementalTable, KeyedTable
 from codeassay.sources.storage import shared_folder
 from codeassay.sources.tables import small_table
-from tests.support import assert_same, stored, table, tuples
+from tests.support import assert_same, physical_plan, stored, table, tuples
 
 
 def test_csv_changes_no_character(spark, tmp_path):
@@ -270,7 +270,55 @@ def test_incremental_writes_count_once_and_only_when_whole(spark, tmp_path):
     log.replace(numbers(12))
     log.append(numbers(13), 3)
     assert tuples(log.read()) == [(12,), (13,)]
-    assert tuples(log.read(before=1)) == [(10,)]
+
+
+def test_a_state_file_that_was_cut_short_leaves_the_write_before(spark, tmp_path):
+    log = IncrementalTable(spark, str(tmp_path), {"id": "bigint"})
+    log.append(spark.range(1))
+    log.append(spark.range(1, 2))
+    # Made-up damage: the second write's state file ends early.
+    (tmp_path / "._state-1.json.crc").unlink()
+    (tmp_path / "_state-1.json").write_text("[1, 1, [")
+    assert tuples(log.read()) == [(0,)]
+    log.append(spark.range(5, 6), 1)
+    assert tuples(log.read()) == [(0,), (5,)]
+
+
+def test_many_writes_leave_few_folders_and_the_newest_rows(spark, tmp_path):
+    columns, draw = {"key": "bigint", "value": "bigint"}, random.Random(4)
+    log = IncrementalTable(spark, f"{tmp_path}/log", columns)
+    keyed = KeyedTable(spark, f"{tmp_path}/keyed", columns, ["key"])
+    written = []
+    for number in range(20):
+        rows = [(key, number) for key in draw.sample(range(300), 10 if number else 250)]
+        written += rows
+        for each in (log, keyed):
+            each.append(small_table(spark, rows, "key bigint, value bigint").coalesce(1), number)
+            assert len(each.folders()) <= UNMERGED_FOLDERS
+    assert tuples(log.read()) == sorted(written)
+    newest = sorted(dict(written).items())
+    assert tuples(keyed.read(), *columns) == newest
+    assert keyed.folders()[0].endswith("write-0000000000")
+    wanted = keyed.lookup(spark.range(50).toDF("key"))
+    assert tuples(wanted, *columns) == [row for row in newest if row[0] < 50]
+    assert "In(key_prefix" in physical_plan(wanted)
+    assert " Exchange" not in physical_plan(keyed.read())
+
+
+def test_a_body_must_be_one_object_but_may_repeat_nested_keys(spark):
+    # Made-up files: one sound and one damaged of each kind.
+    scaler = '{"mean_":[1],"scale_":[2],"feature_names":["loc"],"notes":{"a":1,"a":2}}'
+    files = [
+        (1, "model_metadata.json", '{"f1":0.5,"extra":{"a":1,"a":2}}'),
+        (2, "model_metadata.json", '{"f1":0.5}, {}]'),
+        (1, "scaler.json", scaler),
+        (2, "encoder.json", '{"0":"bad"}, {}] junk'),
+    ]
+    rows = small_table(spark, files, "run_id bigint, file_name string, body string")
+    metadata = tuples(artifacts.model_metadata(rows), "run_id", "status", "f1")
+    assert metadata == [(1, "ok", 0.5), (2, "unreadable", None)]
+    entries = artifacts.state_entries(artifacts.state_files(rows))
+    assert tuples(entries) == [(1, "scaler.json", 0, "loc", 1.0, 2.0)]
 
 
 def test_a_cluster_must_name_its_shared_folder(spark):
