@@ -2,23 +2,49 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codeassay.models.base import Learner
 from codeassay.models.trees import COMPACT_FOREST
 from codeassay.plans.curation import LABELED_TABLE, curate
 from codeassay.plans.modelling import train_and_save
 from codeassay.plans.reporting import log
-from codeassay.plans.training_set import FeatureSettings, TrainingSet, build_training_set
+from codeassay.plans.training_set import (
+    EXAMPLES_TABLE,
+    FEATURES_TABLE,
+    FeatureSettings,
+    TrainingSet,
+    build_training_set,
+)
 from codeassay.schemas import ddl
 from codeassay.settings import Thresholds
+from codeassay.sources.artifacts import ENCODER_FILE, METADATA_FILE, SCALER_FILE, VOCABULARY_FILE
+from codeassay.sources.fitted_state import IDF_FILE
 from codeassay.sources.storage import read_json, write_json
-from codeassay.sources.tables import read_table, small_table
+from codeassay.sources.tables import partition_path, read_table, small_table
 
 PHASES = ("curate", "features", "model")
 
+# What to look for in a run's folder, and where. The chart is for a plotting tool to add.
+RUN_ARTIFACTS = {
+    "labeled_table": partition_path("curated", LABELED_TABLE),
+    "feature_table": f"{FEATURES_TABLE}.parquet",
+    "train_set": f"{EXAMPLES_TABLE}.parquet/split=train",
+    "test_set": f"{EXAMPLES_TABLE}.parquet/split=test",
+    "label_map": ENCODER_FILE,
+    "scaler": SCALER_FILE,
+    "vocabulary": VOCABULARY_FILE,
+    "idf_values": IDF_FILE,
+    "model": "model",
+    "model_metadata": METADATA_FILE,
+    "label_chart": "label_distribution.png",
+}
+
 _SUMMARY = {
     "raw_files": "bigint",
     "distinct_files": "bigint",
@@ -33,13 +59,28 @@ _SUMMARY = {
 }
 
 
+def _fingerprint(raw: DataFrame) -> str:
+    """Changes with the rows' ids and with the path, size or time of their files.
+
+    No code is read for this, unless the rows don't come straight from files.
+    """
+    try:
+        file = raw.metadataColumn("_metadata")
+        traits = ["file_id", file["file_path"], file["file_size"], file["file_modification_time"]]
+    except AnalysisException:
+        traits = raw.columns
+    rows, digest = raw.select(F.count("*"), F.sum(F.xxhash64(*traits).cast("decimal(20, 0)"))).first()
+    return f"{rows} rows, {digest}"
+
+
 @dataclass(frozen=True)
 class CorpusToModel:
     """The three phases, joined only by what they store.
 
     A phase is finished once its marker says so. The marker is cleared before the phase writes
-    anything and set after it wrote everything, and it names the settings and the attempt of the
-    phase before. So output that is half written, or made from older input, is never taken as done.
+    anything and set after it wrote everything, and it names the settings and the input: a
+    fingerprint of the raw files, or the attempt of the phase before. So output that is half written,
+    or made from other input, is never taken as done.
     """
 
     spark: SparkSession
@@ -70,6 +111,10 @@ class CorpusToModel:
         marker = {"basis": basis, "attempt": uuid.uuid4().hex, "figures": work()}
         write_json(self.spark, self._marker_path(phase), marker)
 
+    @cached_property
+    def _input(self) -> str:
+        return _fingerprint(self.raw)
+
     def _marker_path(self, phase: str) -> str:
         return f"{self.output_dir}/_phases/{phase}.json"
 
@@ -78,7 +123,7 @@ class CorpusToModel:
         place = PHASES.index(phase)
         settings = (self.thresholds, self.features, (self.model_name, self.learner))[place]
         if place == 0:
-            return repr(settings)
+            return f"{settings!r} on {self._input}"
         before = self._finished(PHASES[place - 1])
         return before and f"{settings!r} after {before['attempt']}"
 

@@ -10,10 +10,11 @@ from codeassay.operators.evaluation import class_report, tally
 from codeassay.operators.labeling import has_label_metrics, label_rule
 from codeassay.plans import modelling
 from codeassay.plans.leakage import measure_leakage
-from codeassay.plans.phases import CorpusToModel
+from codeassay.plans.phases import RUN_ARTIFACTS, CorpusToModel
 from codeassay.plans.prediction import Predictor, save_serving_model
 from codeassay.plans.training_set import TrainingSet, build_training_set, side_of_split
 from codeassay.settings import STRICT_THRESHOLDS
+from codeassay.sources.artifacts import folder_inventory
 from codeassay.sources.storage import new_folder
 from codeassay.sources.tables import read_table
 
@@ -131,6 +132,15 @@ def corpus_to_model_run(
     return CorpusToModel(spark, raw, output_dir or new_folder(spark, "run")).run()
 
 
+def run_output_inventory(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Go from landed files to a saved model, and list what the run left in storage."""
+    output_dir = output_dir or new_folder(spark, "run")
+    corpus_to_model_run(spark, data_dir, output_dir)
+    return folder_inventory(spark, output_dir, RUN_ARTIFACTS)
+
+
 def rule_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the strict thresholds reproduce the recorded labels, class by class."""
     judged = _labeled(spark, data_dir).dropna(subset="quality_label").where(has_label_metrics())

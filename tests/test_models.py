@@ -5,25 +5,26 @@ import math
 import shutil
 from collections import Counter
 from dataclasses import replace
-from functools import partial
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from codeassay.models import dense_layers, neural, shard_work
 from codeassay.models.base import Examples, examples, fit
-from codeassay.models.dense_layers import Regularization
 from codeassay.models.neural import NetworkSettings, learning_curves
 from codeassay.models.store import load_model, save_model
 from codeassay.models.trees import COMPACT_FOREST, BoostingSettings, ForestSettings
 from codeassay.plans import modelling, phases
 from codeassay.plans.leakage import measure_leakage
-from codeassay.plans.phases import CorpusToModel
+from codeassay.plans.phases import RUN_ARTIFACTS, CorpusToModel
 from codeassay.plans.prediction import Predictor
 from codeassay.plans.training_set import TrainingSet
+from codeassay.queries import models as queries
 from codeassay.queries.models import serving_model_report
+from codeassay.session import side_by_side
+from codeassay.sources.artifacts import folder_inventory
 from codeassay.sources.fitted_state import SavedStateError
 from codeassay.sources.tables import read_table
 from tests import brute_force
@@ -109,21 +110,22 @@ def test_training_slows_down_and_stops_by_the_rules(comparison):
     assert [epoch for epoch in epochs if epoch["is_best"]] == [best] != epochs[:1]
 
 
-def test_the_gradient_is_the_slope_of_the_loss():
-    random, sizes = np.random.default_rng(0), (4, 5, 3, 2)
-    weights = random.normal(size=dense_layers.initial_weights(sizes, 0).shape)
-    x, y = random.normal(size=(6, 4)), random.integers(2, size=6)
-
-    def loss(at):
-        logs = dense_layers.log_probabilities(at, sizes, x)
-        lengths = np.linalg.norm(at[:20].reshape(4, 5), axis=1)
-        return -logs[range(6), y].mean() + 0.1 * (lengths**2).sum() + 0.2 * lengths.sum()
-
-    slopes = [
-        (loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6
-    ]
-    gradient = dense_layers.gradient(weights, sizes, x, y, Regularization((0, 0), 0.1, 0.2), random)
-    assert gradient == pytest.approx(slopes, abs=1e-6)
+def test_the_prediction_queries_agree_with_the_comparison(spark, data_dir, data, comparison):
+    folder, _ = comparison
+    by_model = {
+        "forest": queries.forest_predictions,
+        "boosting": queries.boosting_predictions,
+        "neural": queries.neural_predictions,
+    }
+    results = side_by_side(spark, lambda query: query(spark, data_dir), by_model.values())
+    for name, found in zip(by_model, results):
+        identity = "file_id", "quality_label", "split"
+        assert tuples(found, *identity) == tuples(data.rows, *identity)
+        tested = [row for row in stored(folder, "test_predictions") if row["model_name"] == name]
+        assert tuples(found.where("split = 'test'").drop("quality_label", "split")) == [
+            (row["file_id"], row["predicted_label"], pytest.approx(row["probabilities"], abs=1e-4))
+            for row in sorted(tested, key=lambda row: row["file_id"])
+        ]
 
 
 def toy_rows(spark, count):
@@ -132,14 +134,58 @@ def toy_rows(spark, count):
     )
 
 
-def test_shards_add_up_through_a_tree(spark, monkeypatch):
-    columns = ("y", "CAST(features AS array<float>)", "y = 1 AS held_out")
-    rows = toy_rows(spark, 100).selectExpr(*columns).repartition(7)
-    work = partial(shard_work.pass_over_shard, NetworkSettings()._untrained((2, 3, 3, 2)))
-    flat = neural._sum_over_shards(rows, 7, work)
-    monkeypatch.setattr(neural, "_FAN_IN", 2)
-    assert neural._sum_over_shards(rows, 7, work) == pytest.approx(flat)
-    assert flat[0] == flat[3] == 50
+def saved_nodes(spark, model, folder):
+    model.write(spark, str(folder))
+    tables = (pq.read_table(path) for path in folder.glob("*/data"))
+    return [node for nodes in tables for node in nodes["nodeData"].to_pylist()]
+
+
+def test_a_forest_on_many_rows_still_grows_leaves_of_two(spark, tmp_path):
+    noise = spark.range(40_000).selectExpr(
+        "id AS file_id",
+        "pmod(xxhash64(id, 1), 2) AS y",
+        "transform(sequence(2, 5), i -> double(hash(id, i))) AS features",
+    )
+    forest = fit(ForestSettings(trees=1), examples(noise, n_classes=2, n_features=4))
+    leaves = [n["rawCount"] for n in saved_nodes(spark, forest, tmp_path) if n["leftChild"] < 0]
+    # The size of a tree's bootstrap sample varies a little.
+    assert (min(leaves), sum(leaves)) == (2, pytest.approx(40_000, rel=0.02))
+    assert len(leaves) > 4_000
+
+
+def test_fit_rows_are_bounded_within_each_class_whatever_the_layout(spark):
+    rows = toy_rows(spark, 10_000).withColumn("y", (F.col("file_id") % 5 == 0).cast("bigint"))
+    train = examples(rows, n_classes=2, n_features=2, max_rows=2_500)
+    assert train.class_sizes == (2_000, 500)
+    other = examples(rows.repartition(2), n_classes=2, n_features=2, max_rows=2_500)
+    layouts = [tuples(t.rows.select("file_id", F.monotonically_increasing_id())) for t in (train, other)]
+    assert layouts[0] == layouts[1]
+
+
+def test_every_file_is_predicted_though_few_are_fitted(data, tmp_path):
+    class Counting:
+        def fit(self, train):
+            assert train.rows.count() == 50
+            return COMPACT_FOREST.fit(train)
+
+    found = modelling.train_and_predict(data, str(tmp_path), "few", Counting(), max_fit_rows=50)
+    assert tuples(found.dropna(), "file_id") == tuples(data.rows, "file_id")
+
+
+def test_boosting_importances_pool_the_splits_of_all_classes(spark, tmp_path):
+    rows = spark.range(1_000).selectExpr(
+        "id AS file_id",
+        "bigint(IF(cos(7 * id) > 0.99, 2, IF(sin(id) > 0, 1, 0))) AS y",
+        "array(sin(id), cos(7 * id)) AS features",
+    )
+    model = fit(BoostingSettings(iterations=3), examples(rows, n_classes=3, n_features=2))
+    reduction = np.zeros(2)
+    for node in saved_nodes(spark, model, tmp_path):
+        if node["leftChild"] >= 0:
+            reduction[node["split"]["featureIndex"]] += node["gain"] * node["impurityStats"][0]
+    assert model.importances(spark) == pytest.approx(reduction / reduction.sum())
+    class_by_class = np.mean([each.featureImportances[1] for each in model.ensembles])
+    assert model.importances(spark)[1] < class_by_class / 2
 
 
 def test_on_noise_the_rate_halves_and_the_best_epoch_is_kept(spark):
@@ -156,13 +202,13 @@ def test_on_noise_the_rate_halves_and_the_best_epoch_is_kept(spark):
 
 @pytest.mark.parametrize(
     "learner",
-    [ForestSettings(trees=3), BoostingSettings(iterations=2), NetworkSettings(max_epochs=2)],
+    [ForestSettings(trees=3), BoostingSettings(iterations=2), NetworkSettings(hidden=(4,), max_epochs=10)],
     ids=["forest", "boosting", "neural"],
 )
 def test_models_cope_with_a_class_without_rows_and_reload(spark, tmp_path, learner):
     rows, labels = toy_rows(spark, 2_000), ["even", "odd", "unseen"]
     train = examples(rows, n_classes=3, n_features=2)
-    assert train.shards == 2
+    assert train.rows.select(F.spark_partition_id()).distinct().count() == 2
     assert train.balanced_weights() == [1, 1, 0]
     model = fit(learner, train)
     save_model(spark, str(tmp_path), model, "toy", labels, None, None)
@@ -175,7 +221,7 @@ def test_models_cope_with_a_class_without_rows_and_reload(spark, tmp_path, learn
 
 
 def test_balanced_weights():
-    assert Examples(None, (10, 30), 1, 1).balanced_weights() == pytest.approx([2, 2 / 3])
+    assert Examples(None, (10, 30), 1).balanced_weights() == pytest.approx([2, 2 / 3])
 
 
 def test_new_files_are_classified_like_the_label_rule(spark, data_dir, model_dir):
@@ -277,6 +323,26 @@ def test_a_stopped_run_resumes_where_it_stopped(spark, data_dir, tmp_path, monke
         run.run()
 
 
+def test_a_run_notices_new_input_and_its_output_is_listed(spark, data_dir, tiny_data_dir, tmp_path):
+    landed, output = tmp_path / "raw_code.parquet", tmp_path / "run"
+    assert folder_inventory(spark, str(output), RUN_ARTIFACTS).isEmpty()
+    for source in (tiny_data_dir, data_dir):
+        shutil.copyfile(f"{source}/raw_code.parquet", landed)
+        summary = queries.corpus_to_model_run(spark, str(tmp_path), str(output)).first()
+        assert summary.raw_files == sum(row["code"] is not None for row in stored(source, "raw_code"))
+
+    markers = [path.read_text() for path in sorted(output.glob("_phases/*.json"))]
+    listed = records(queries.run_output_inventory(spark, str(tmp_path), str(output)))
+    assert [path.read_text() for path in sorted(output.glob("_phases/*.json"))] == markers
+    assert sorted(row["list_no"] for row in listed) == list(range(1, 11))
+    for row in listed:
+        place = output / row["location"]
+        files = [place] if place.is_file() else [p for p in place.rglob("[!._]*") if p.is_file()]
+        size = sum(path.stat().st_size for path in files)
+        assert (row["data_files"], row["size_bytes"]) == (len(files), size)
+        assert row["size_kb"] == round(size / 1024, 1)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     summary = CorpusToModel(spark, table(spark, "raw_code", []), str(tmp_path)).run()
     assert tuples(summary) == [(0, 0, 0, 26, 0, 0, 0, "compact_forest", None, None)]
