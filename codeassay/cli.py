@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -11,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeassay.functions.text import decode_replacing
+from codeassay.models.base import MAX_FIT_ROWS
 from codeassay.operators.review import review
+from codeassay.operators.selection import select_repositories
 from codeassay.plans import curation, modelling
 from codeassay.plans.dashboard import summarize
-from codeassay.plans.phases import PHASES, CorpusToModel
+from codeassay.plans.phases import PHASES, RUN_ARTIFACTS, CorpusToModel
 from codeassay.plans.prediction import Predictor
 from codeassay.plans.reporting import log
 from codeassay.plans.training_set import FeatureSettings, TrainingSet, build_training_set
@@ -22,7 +25,7 @@ from codeassay.plans.upsert import LabeledDataset
 from codeassay.queries import available_queries
 from codeassay.session import get_spark, size_shuffles
 from codeassay.settings import CollectionLimits, SplitSettings, Thresholds, VocabularySettings
-from codeassay.sources.artifacts import inventory, read_run_folders
+from codeassay.sources.artifacts import folder_inventory, inventory, read_run_folders
 from codeassay.sources.checkouts import read_checkout_entries, scan_checkouts
 from codeassay.sources.exports import read_export_files
 from codeassay.sources.storage import stored_bytes, write_table
@@ -45,6 +48,7 @@ _FOLDERS = {
     "exports": "a labelled CSV file, or a folder of them",
     "landing": "the folder that Parquet files arrive in",
     "model": "the output folder of a training run",
+    "run": "the output folder of the command run",
     "output": "the folder to write into; earlier output of the same job is replaced",
 }
 
@@ -61,14 +65,16 @@ def _store(rows: DataFrame, output_dir: str, table: str) -> DataFrame:
 def _collect(spark: SparkSession, options: Namespace) -> None:
     """Select repositories, take their first files, and write the raw and labelled tables."""
     limits = _settings(CollectionLimits, options)
+    searches = read_table(spark, options.data, "repo_searches")
+    listings = read_table(spark, options.data, "repo_listings")
     if options.checkouts:
-        found = read_checkout_entries(spark, options.checkouts, limits)
-        entries = _store(found, options.output, "checkout_entries")
+        selected = select_repositories(searches, listings, limits)
+        entries = read_checkout_entries(spark, options.checkouts, limits, repos=selected)
     else:
         entries = read_table(spark, options.data, "tree_entries")
     curation.collect_and_label(
-        read_table(spark, options.data, "repo_searches"),
-        read_table(spark, options.data, "repo_listings"),
+        searches,
+        listings,
         entries,
         options.output,
         limits,
@@ -112,7 +118,8 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     """Train classifiers on the output of the feature job, compare them and save one."""
     learners = {name: modelling.DEFAULT_LEARNERS[name] for name in options.models}
     data = TrainingSet.load(spark, options.data)
-    modelling.train_and_compare(data, options.output, learners, options.save).show()
+    settings = learners, options.save, options.max_fit_rows
+    modelling.train_and_compare(data, options.output, *settings).show()
 
 
 def _predict(spark: SparkSession, options: Namespace) -> None:
@@ -132,16 +139,18 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 
 def _review(spark: SparkSession, options: Namespace) -> None:
-    """Give every source file of some checkouts a verdict, a score and reasons."""
-    files = scan_checkouts(spark, options.checkouts, _settings(CollectionLimits, options))
-    _store(review(files).drop("code"), options.output, "reviews").groupBy("verdict").count().show()
+    """Give every source file of some checkouts that isn't blank a verdict, a score and reasons."""
+    limits = CollectionLimits(min_bytes=options.min_bytes, max_bytes=options.max_bytes)
+    reviews = review(scan_checkouts(spark, options.checkouts, limits), options.all_lint_rules)
+    _store(reviews.drop("code"), options.output, "reviews").groupBy("verdict").count().show()
 
 
 def _assess(spark: SparkSession, options: Namespace) -> None:
     """Review a few files from this machine, and show the results. Blank files are passed over."""
     uploads = [(str(path), path.read_bytes()) for path in options.files]
     files = small_table(spark, uploads, "file_name string, content binary")
-    review(files.withColumn("code", decode_replacing(F.col("content")))).select(
+    files = files.withColumn("code", decode_replacing(F.col("content")))
+    review(files, options.all_lint_rules).select(
         "file_name", "verdict", "confidence", "quality_score", "explanation.message"
     ).orderBy("file_name").show(len(uploads), truncate=False, vertical=True)
 
@@ -155,11 +164,16 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
     listed.show(listed.count(), truncate=False)
 
 
+def _inventory(spark: SparkSession, options: Namespace) -> None:
+    """List the tables, fitted state and model that a run left, with their sizes."""
+    folder_inventory(spark, options.run, RUN_ARTIFACTS).orderBy("list_no").show(truncate=False)
+
+
 def _follow_crawl(spark: SparkSession, options: Namespace) -> None:
     """Keep a table up to date as fetched files land."""
     job = _CRAWL_JOBS[options.job](spark, options.output, _settings(Thresholds, options))
     stream = read_landing(spark, options.landing, "raw_code", options.files_per_batch)
-    job.start(stream, options.every).awaitTermination()
+    job.start(stream, options.every, options.partitions).awaitTermination()
 
 
 def _follow_submissions(spark: SparkSession, options: Namespace) -> None:
@@ -170,7 +184,7 @@ def _follow_submissions(spark: SparkSession, options: Namespace) -> None:
     else:
         job = AssessSubmissions(spark, options.output, samples)
     stream = read_landing(spark, options.landing, "submissions", options.files_per_batch)
-    job.start(stream, options.every).awaitTermination()
+    job.start(stream, options.every, options.partitions).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -215,11 +229,20 @@ def _parser() -> ArgumentParser:
     train, models = command(_train, "data", "output"), list(modelling.DEFAULT_LEARNERS)
     train.add_argument("--models", nargs="+", choices=models, default=models)
     train.add_argument("--save", choices=models, help="default: the best by weighted F1")
+    train.add_argument(
+        "--max-fit-rows", type=int, default=MAX_FIT_ROWS, help="train rows used; default: %(default)s"
+    )
     command(_predict, "model", "data", "output")
     run = command(_run, "data", "output", settings=[Thresholds])
     run.add_argument("--phase", choices=PHASES, help="run only this phase, finished or not")
-    command(_review, "checkouts", "output", settings=[CollectionLimits])
-    command(_assess).add_argument("files", nargs="+", type=Path, metavar="FILE")
+    command(_inventory, "run")
+
+    checkouts, assess = command(_review, "checkouts", "output"), command(_assess)
+    checkouts.add_argument("--min-bytes", type=int, default=0, help="default: no limit")
+    checkouts.add_argument("--max-bytes", type=int, default=sys.maxsize, help="default: no limit")
+    assess.add_argument("files", nargs="+", type=Path, metavar="FILE")
+    for reviewing in (checkouts, assess):
+        reviewing.add_argument("--all-lint-rules", action="store_true", help="not just the core six")
     dashboard = command(_dashboard, "data")
     dashboard.add_argument("--runs", nargs="+", help="output folders, oldest first; else --data")
 
@@ -230,6 +253,7 @@ def _parser() -> ArgumentParser:
     for streaming in (crawl, submissions):
         streaming.add_argument("--files-per-batch", type=int, default=1_000, help="default: 1000")
         streaming.add_argument("--every", help="such as '5 minutes'; else catch up once and stop")
+        streaming.add_argument("--partitions", type=int, help="of state; fixed by the first start")
 
     query = command(_query, "data")
     query.add_argument("name", choices=available_queries(), metavar="NAME")

@@ -7,7 +7,9 @@ import shutil
 import pytest
 
 from codeassay.cli import main
-from tests.support import stored
+from codeassay.queries.collection import select_repositories
+from codeassay.sources.checkouts import read_checkout_entries
+from tests.support import stored, tuples
 
 
 @pytest.fixture
@@ -91,9 +93,22 @@ def test_reviewing_checkouts(run, tmp_path):
     repo.mkdir(parents=True)
     (repo / "__init__.py").write_text("x = 1\n")
     (repo / "broken.py").write_text("def (\n")
-    run("review", "--checkouts", tmp_path / "checkouts", "--output", tmp_path, "--min-bytes", 0)
+    (repo / "large.py").write_text("x = 1\n" * 10_000)
+    run("review", "--checkouts", tmp_path / "checkouts", "--output", tmp_path)
     verdicts = {row["file_path"]: row["verdict"] for row in stored(tmp_path, "reviews")}
-    assert verdicts == {"__init__.py": "good", "broken.py": "bad"}
+    assert verdicts == {"__init__.py": "good", "broken.py": "bad", "large.py": "good"}
+
+
+def test_collecting_from_checkouts_enters_only_selected_repositories(spark, run, data_dir, tmp_path):
+    selected = select_repositories(spark, data_dir)
+    chosen = selected.first().repo
+    for repo in (chosen, "nobody/wanted"):
+        (tmp_path / "checkouts" / repo).mkdir(parents=True)
+        (tmp_path / "checkouts" / repo / "a.py").write_text("x = 1\n" * 100)
+    opened = read_checkout_entries(spark, str(tmp_path / "checkouts"), repos=selected)
+    assert tuples(opened, "repo") == [(chosen,)]
+    run("collect", "--data", data_dir, "--checkouts", tmp_path / "checkouts", "--output", tmp_path)
+    assert [row["repo"] for row in stored(tmp_path, "labeled_files")] == [chosen]
 
 
 def test_following_landed_files(run, tiny_data_dir, tmp_path):
