@@ -7,21 +7,24 @@ documents it starts at a cover position.
 
 1. Anchors are hashed at cover positions only, and shuffled to find those that occur twice.
 2. Each shared anchor is extended, left and right, to the whole windows around it. Equal extensions
-   meet by a 128-bit hash and are compared with their earliest holder, so no pairs are formed.
+   meet by their hash and are compared with their earliest holder, so no pairs are formed.
 3. The words under the later windows are cut out.
 
-A task settles its own repeats and sends on one holder of each, so a passage that a third of the
-corpus shares is no hot key.
+Occurrences travel in packed blocks, to buckets whose number grows with the corpus. A task settles
+its own repeats and sends on one holder of each, so a passage that a third of the corpus shares is no
+hot key. Windows count as equal if they agree in their bucket and in 64 more bits of hash, which
+makes under one mistake in 30 trillion windows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeassay.llm.batches import combined, map_chunks, spread_texts, with_computed
@@ -29,7 +32,9 @@ from codeassay.llm.documents import attach, document_key, store_step
 from codeassay.llm.ragged import (
     SPANS,
     as_binary,
+    changes,
     covered,
+    from_binary,
     from_lists,
     marked_spans,
     offsets_of,
@@ -38,6 +43,16 @@ from codeassay.llm.ragged import (
 )
 from codeassay.llm.words import Words, chain, gram_hashes
 
+# A bucket gets about this many occurrences at most.
+BUCKET_ROWS = 1 << 20
+
+# An occurrence is its hash, the fields that name its holder, its position, and whether the task
+# that found it already knows it to be a repeat.
+_PLACE = [("position", "<i4"), ("settled", "?")]
+_ANCHOR = np.dtype([("hash", "<u4"), ("holder", "<i8"), *_PLACE])
+_WINDOW = np.dtype([("hash", "<u8"), ("rank", "<i8"), ("text_hash", "<i8"), *_PLACE])
+_BYTES_PER_WORD = 4
+
 
 @dataclass(frozen=True)
 class DifferenceCover:
@@ -95,34 +110,27 @@ def remove_repeated_passages(
 def _shared_anchors(docs: DataFrame, length: int, cover: DifferenceCover) -> DataFrame:
     """(holder, positions) of the anchors that occur more than once in the corpus.
 
-    A hash collision here only adds a candidate, so 64 bits do for both anchors and holders.
+    A hash collision here only adds a candidate, so short hashes do for both anchors and holders.
     """
 
     def occurrences(texts: pa.Array, holders: pa.Array) -> tuple:
         words = Words.of(texts)
         starts = np.flatnonzero(cover.holds(words.positions) & (words.remaining >= length))
         anchors = gram_hashes(words.hashes(), starts, length)
-        return anchors, holders.to_numpy()[words.owners[starts]], words.positions[starts]
+        return anchors, anchors, holders.to_numpy()[words.owners[starts]], words.positions[starts]
 
-    def combine(chunks: Iterator[tuple]) -> Iterator[dict]:
-        for anchors, holders, positions in combined(occurrences(*chunk) for chunk in chunks):
-            series = pd.Series(anchors, copy=False)
-            yield {
-                "anchor": _scatter(anchors, series.duplicated().to_numpy(), holders, positions),
-                "holder": holders,
-                "position": positions,
-                "settled": series.duplicated(keep=False).to_numpy(),
-            }
+    def is_shared(found: np.ndarray) -> np.ndarray:
+        return pd.Series(found["hash"]).duplicated(keep=False).to_numpy()
 
-    schema = "anchor bigint, holder bigint, position int, settled boolean"
-    found = map_chunks(docs.select("text", F.xxhash64(document_key())), combine, schema)
-    shared = F.col("settled") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
-    by_holder = found.withColumn("shared", shared).where("shared").groupBy("holder")
-    return by_holder.agg(F.collect_set("position").alias("positions"))
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    expected = text_bytes // _BYTES_PER_WORD * len(cover.residues) // cover.period
+    texts = docs.select("text", F.xxhash64(document_key()))
+    return _repeats(texts, occurrences, _ANCHOR, is_shared, expected)
 
 
 def _repeated_windows(docs: DataFrame, anchors: DataFrame, window: int, period: int) -> DataFrame:
     """(key, positions) of the windows that also start in a document of smaller rank."""
+    half = (window + 1) // 2
 
     def extensions(texts: pa.Array, keys: pa.Array, positions: pa.Array) -> tuple:
         words = Words.of(texts)
@@ -130,53 +138,73 @@ def _repeated_windows(docs: DataFrame, anchors: DataFrame, window: int, period:
         leftmost = shared - np.minimum(words.positions[shared], period - 1)
         around = covered(len(words), leftmost, shared + 1)
         starts = np.flatnonzero(around & (words.remaining >= window))
-        high, low = (gram_hashes(words.hashes(seed), starts, window) for seed in (0, 1))
-        ranks, text_hashes = (field.to_numpy()[words.owners[starts]] for field in keys.flatten())
-        return high, low, ranks, text_hashes, words.positions[starts]
-
-    def combine(chunks: Iterator[tuple]) -> Iterator[dict]:
-        for high, low, ranks, text_hashes, positions in combined(extensions(*c) for c in chunks):
-            settled = _has_earlier_holder(high, low, ranks)
-            yield {
-                "high": _scatter(high, settled, ranks ^ text_hashes, positions),
-                "low": np.where(settled, 0, low.view(np.int64)),
-                "rank": ranks,
-                "text_hash": text_hashes,
-                "position": positions,
-                "settled": settled,
-            }
+        head, tail = gram_hashes(words.hashes(), np.stack([starts, starts + window - half]), half)
+        holders = (field.to_numpy()[words.owners[starts]] for field in keys.flatten())
+        return chain(tail, head), chain(head, tail), *holders, words.positions[starts]
+
+    def has_earlier_holder(found: np.ndarray) -> np.ndarray:
+        groups, distinct = pd.factorize(found["hash"])
+        least = np.full(len(distinct), np.iinfo(np.int64).max)
+        np.minimum.at(least, groups, np.ascontiguousarray(found["rank"]))
+        return found["rank"] > least[groups]
 
+    expected = (anchors.agg(F.sum(F.array_size("positions"))).first()[0] or 0) * period
     keyed = docs.select("text", document_key().alias("key"))
     holders = keyed.join(anchors, F.xxhash64("key") == F.col("holder")).drop("holder")
-    schema = "high bigint, low bigint, rank bigint, text_hash bigint, position int, settled boolean"
-    earliest = F.min("rank").over(Window.partitionBy("high", "low"))
-    return (
-        map_chunks(holders, combine, schema)
-        .withColumn("repeated", F.col("settled") | (earliest < F.col("rank")))
-        .where("repeated")
-        .groupBy("rank", "text_hash")
-        .agg(F.collect_set("position").alias("positions"))
-        .select(F.struct("rank", "text_hash").alias("key"), "positions")
-    )
+    repeated = _repeats(holders, extensions, _WINDOW, has_earlier_holder, expected)
+    return repeated.select(F.struct("rank", "text_hash").alias("key"), "positions")
 
 
-def _has_earlier_holder(high: np.ndarray, low: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Marks windows that equal one of smaller rank among these."""
-    groups, distinct = pd.factorize(high)
-    least = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(least, groups, ranks)
-    later = ranks > least[groups]
-    low_of_least = np.zeros(len(distinct), np.uint64)
-    low_of_least[groups[~later]] = low[~later]
-    return later & (low == low_of_least[groups])
+def _repeats(
+    texts: DataFrame,
+    occurrences: Callable[..., tuple],
+    layout: np.dtype,
+    is_repeat: Callable[[np.ndarray], np.ndarray],
+    expected: int,
+) -> DataFrame:
+    """Bring equal occurrences together, and list for each holder the positions of its repeats.
+
+    ``occurrences`` turns a chunk into a hash that picks the bucket, and the fields of ``layout``.
+    ``is_repeat`` judges some occurrences by each other, first within a task and then in a bucket.
+    """
+    buckets = max(expected // BUCKET_ROWS + 1, texts.sparkSession.sparkContext.defaultParallelism)
+    holder = layout.names[1 : -len(_PLACE)]
+
+    def send(chunks: Iterator[tuple]) -> Iterator[dict]:
+        for routes, *fields in combined(occurrences(*chunk) for chunk in chunks):
+            found = np.zeros(len(routes), layout)
+            for name, values in zip(layout.names, fields):
+                found[name] = values
+            found["settled"] = is_repeat(found)
+            # Only the first of equal settled rows need meet others. The rest are scattered.
+            spare = found["settled"] & pd.Series(routes).duplicated().to_numpy()
+            routes[spare] = reduce(chain, (field[spare].view(np.uint64) for field in fields[1:]))
+            yield _blocks(found, (routes >> np.uint64(32)) % np.uint64(buckets))
+
+    def judge(blocks: pa.Table) -> pa.Table:
+        found = from_binary(blocks["block"].combine_chunks())[0].view(layout)
+        found = found[found["settled"] | is_repeat(found)]
+        repeats = pa.table({name: found[name] for name in (*holder, "position")})
+        lists = repeats.group_by(holder, use_threads=False).aggregate([("position", "distinct")])
+        return lists.rename_columns({"position_distinct": "positions"})
+
+    schema = "".join(f"{name} bigint, " for name in holder) + "positions array<int>"
+    return (
+        map_chunks(texts, send, "bucket bigint, block binary")
+        .groupBy("bucket")
+        .applyInArrow(judge, schema)
+        .groupBy(*holder)
+        .agg(F.flatten(F.collect_list("positions")).alias("positions"))
+    )
 
 
-def _scatter(
-    keys: np.ndarray, settled: np.ndarray, holders: np.ndarray, positions: np.ndarray
-) -> np.ndarray:
-    """Give rows that need not meet their equals a shuffle key of their own."""
-    own = chain(holders.view(np.uint64), positions.view(np.uint64))
-    return np.where(settled, own, keys).view(np.int64)
+def _blocks(found: np.ndarray, buckets: np.ndarray) -> dict:
+    """One row for each bucket, with the bytes of its occurrences."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
+    firsts = np.flatnonzero(changes(buckets[order]))
+    offsets = np.append(firsts, len(order)) * found.itemsize
+    packed = found.view(np.uint8).reshape(len(found), -1).take(order, axis=0)
+    return {"bucket": buckets[order[firsts]], "block": as_binary(packed.ravel(), offsets)}
 
 
 def _word_numbers(words: Words, positions: pa.Array) -> np.ndarray:

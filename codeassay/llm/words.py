@@ -103,8 +103,8 @@ class Words:
         """The number of words from each word to the end of its text, itself included."""
         return np.repeat(self.counts, self.counts) - self.positions
 
-    def hashes(self, seed: int = 0) -> np.ndarray:
-        """A 64-bit hash of each word. Different seeds give independent hashes."""
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
         sizes = self.ends - self.starts
         lanes = (sizes + 7) >> 3
         lane_offsets = offsets_of(lanes)
@@ -113,7 +113,7 @@ class Words:
         eight_bytes = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         values = eight_bytes[np.repeat(self.starts, lanes) + (places << 3)]
         values[lane_offsets[1:] - 1] <<= ((-sizes & 7) << 3).view(np.uint64)
-        keys = mix(np.arange(1, lanes.max(initial=0) + 1, dtype=np.uint64) + np.uint64(seed << 32))
+        keys = mix(np.arange(1, lanes.max(initial=0) + 1, dtype=np.uint64))
         totals = sums(mix(values ^ keys[places]), lane_offsets, np.uint64)
         return chain(totals, sizes.view(np.uint64))
 
