@@ -1,7 +1,7 @@
 """Learn an ordered list of threshold rules by sequential covering (Cohen, 1995).
 
-Each rule is grown on two thirds of the examples that no earlier rule covers, and pruned on the other
-third. The list is applied as one ``CASE WHEN`` expression.
+Each rule is grown on two thirds of the examples that no earlier rule covers, and pruned on the
+other third. The list is applied as one ``CASE WHEN`` expression.
 """
 
 from collections.abc import Mapping

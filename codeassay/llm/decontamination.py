@@ -1,8 +1,8 @@
 """Find the passages of benchmark items in training documents, by winnowing.
 
 The fingerprints of documents are joined with those of the items, and each hit is extended word by
-word. A benchmark of checked size is indexed once and broadcast, so the corpus is read once and never
-shuffled. A larger one is joined by shuffle, with the same result.
+word. A benchmark of checked size is indexed once and broadcast, so the corpus is read once and
+never shuffled. A larger one is joined by shuffle, with the same result.
 """
 
 from collections.abc import Iterator
@@ -31,10 +31,10 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``hit_spans``, ``item_ids`` and ``contaminated``.
 
-    ``benchmark`` has ``item_id`` and ``text``. A window is ``winnowing.window`` consecutive words of
-    an item, or the whole of a shorter item, ignoring ASCII case and punctuation. A document's word
-    is hit if it lies in any occurrence of a window. ``hit_spans`` are half-open word numbers, and
-    ``item_ids`` is sorted and distinct.
+    ``benchmark`` has ``item_id`` and ``text``. A window is ``winnowing.window`` consecutive words
+    of an item, or the whole of a shorter item, ignoring ASCII case and punctuation. A document's
+    word is hit if it lies in any occurrence of a window. ``hit_spans`` are half-open word numbers,
+    and ``item_ids`` is sorted and distinct.
 
     Null texts have no words, on either side. Rows with the same ``item_id`` count as one item. An
     item with a null id hits words, but isn't listed. With no items, nothing is contaminated.

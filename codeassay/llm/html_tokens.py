@@ -77,7 +77,7 @@ class _Element:
 
 
 def read_page(html: str) -> list[Token]:
-    """The visible tokens of a page, with character references decoded. Broken markup is accepted."""
+    """A page's visible tokens, with character references decoded. Broken markup is accepted."""
     reader = _Reader()
     reader.feed(_made_safe(html))
     reader.close()
@@ -97,7 +97,8 @@ def read_page(html: str) -> list[Token]:
 def _made_safe(html: str) -> str:
     """Rewrite what the standard parser refuses or misreads, to mean what it means to a browser.
 
-    That is marked sections, numbers of thousands of digits, and a tag that the page's end cuts short.
+    That is marked sections, numbers of thousands of digits, and a tag that the page's end cuts
+    short.
     """
     head, closer, tail = _LONG_NUMBER.sub(r"&#\1", html).replace("<![", "<! [").rpartition(">")
     return head + closer + re.split(r"<[A-Za-z/!?]", tail, maxsplit=1)[0] + "<!-- -->"

@@ -57,14 +57,15 @@ class LanguageModel:
         cells, counts = gram_counts(texts, rows, self.longest_gram, bits)
         row_offsets = np.searchsorted(cells, np.arange(len(texts) + 1) << bits)
         buckets = cells & ((1 << bits) - 1)
-        joint = self.log_priors + np.column_stack(
-            [sums(weights[buckets] * counts, row_offsets, float) for weights in self.log_likelihoods]
-        )
+        products = [sums(row[buckets] * counts, row_offsets, float) for row in self.log_likelihoods]
+        joint = self.log_priors + np.column_stack(products)
         odds = np.exp(joint - joint.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, settings: LanguageSettings = LanguageSettings()
+) -> LanguageModel:
     """Fit on the whole ``text`` of all rows in which neither it nor ``lang`` is null."""
     examples = spread_texts(docs.select("text", "lang")).dropna()
     bits, longest = settings.bucket_bits, settings.longest_gram
@@ -96,8 +97,8 @@ def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability ``score``, from the text alone.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no
-    language. A tie goes to the language that sorts first.
+    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows
+    no language. A tie goes to the language that sorts first.
     """
     shared = share(docs.sparkSession, model)
 

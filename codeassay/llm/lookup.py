@@ -16,7 +16,7 @@ class HashTable:
         return len(self.keys)
 
     def get(self, keys: np.ndarray, default: float | np.ndarray) -> np.ndarray:
-        """The value under each key, or ``default`` (one for all, or one for each) if it is absent."""
+        """The value under each key, or else ``default``: one for all keys, or one for each."""
         rows = self.keys.get_indexer(keys.view(np.int64))
         values = self.values[rows] if len(self) else np.zeros(len(rows), self.values.dtype)
         return np.where(rows >= 0, values, default)

@@ -29,6 +29,7 @@ _TEXT_TAGS = INLINE | HEADINGS | PROSE | {"br"}
 _PRIOR_TOKENS = 20
 _SUREST = 0.99
 _LABEL_WORDS = 4
+_COUNTS = "zone string, is_tag boolean, name string, is_furniture boolean, content long, seen long"
 
 
 @dataclass(frozen=True)
@@ -53,9 +54,10 @@ def learn_token_weights(
 ) -> TokenWeights:
     """Learn from a repeatable sample of at most ``max_pages`` distinct pages.
 
-    ``label`` names a column with the true main text; rows where it is null are ignored. Without one,
-    the label is what a page's author marked with ``article`` or ``main``, and pages without such a
-    mark teach nothing. Each page also counts with its marks hidden, to prepare for those pages.
+    ``label`` names a column with the true main text; rows where it is null are ignored. Without
+    one, the label is what a page's author marked with ``article`` or ``main``, and pages without
+    such a mark teach nothing. Each page also counts with its marks hidden, to prepare for those
+    pages.
     """
     truth = F.col(label) if label else F.lit(None).cast("string")
     examples = pages.select("html", truth.alias("truth"), F.xxhash64("html", truth).alias("page"))
@@ -74,9 +76,8 @@ def learn_token_weights(
         contexts = {name: [getattr(each, name) for each in seen] for name in Context._fields}
         yield {**contexts, "content": [content[each] for each in seen], "seen": [*seen.values()]}
 
-    schema = "zone string, is_tag boolean, name string, is_furniture boolean, content long, seen long"
     tasks = pages.sparkSession.sparkContext.defaultParallelism
-    counted = map_chunks(examples.select("html", "truth").repartition(tasks), count, schema)
+    counted = map_chunks(examples.select("html", "truth").repartition(tasks), count, _COUNTS)
     rows = counted.groupBy(*Context._fields).sum("content", "seen").collect()
     return TokenWeights({Context(*row[:-2]): tuple(row[-2:]) for row in rows})
 
@@ -84,8 +85,9 @@ def learn_token_weights(
 def extract_main_text(pages: DataFrame, weights: TokenWeights = TokenWeights()) -> DataFrame:
     """Add ``text``, the main text of the whole ``html``, and ``n_chars``, its code points.
 
-    White space within a block becomes one space, and blocks are joined by line feeds. A page that is
-    null, empty or all furniture gives an empty text. Of two equally good regions the first counts.
+    White space within a block becomes one space, and blocks are joined by line feeds. A page that
+    is null, empty or all furniture gives an empty text. Of two equally good regions the first
+    counts.
     """
 
     def extract(htmls: pa.Array) -> dict:

@@ -36,7 +36,8 @@ def learn_quality_rules(
     examples = labelled_texts(docs, labels, "quality", settings.max_labelled_rows)
     undecided = with_text_statistics(examples).where(~settings.base_failed())
     table = undecided.select("label", *RATIOS).toArrow()
-    return learn_rules({name: table[name].to_numpy() for name in RATIOS}, ~table["label"].to_numpy())
+    is_bad = ~table["label"].to_numpy()
+    return learn_rules({name: table[name].to_numpy() for name in RATIOS}, is_bad)
 
 
 def apply_quality_rules(
@@ -44,7 +45,8 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Add the text statistics, ``base_failed``, the first ``failed_rule``, and ``kept``.
 
-    A row is kept if it fails neither the fixed limits nor a rule. A null or empty text is too short.
+    A row is kept if it fails neither the fixed limits nor a rule. A null or empty text is too
+    short.
     """
     judged = with_text_statistics(spread_texts(docs)).withColumns(
         {"base_failed": settings.base_failed(), "failed_rule": first_matching_rule(rules)}

@@ -39,10 +39,11 @@ class TreeSettings:
     """How the tree is grown.
 
     Contexts have up to ``max_depth`` tokens. A run of tokens is frequent if it makes up
-    ``min_share`` of the training tokens, so a level has at most ``1 / min_share`` of them. A context
-    is retained if its count times its divergence, in nats, reaches ``min_divergence``. Smoothing
-    takes ``discount`` from each count, and gives the suffix that and ``concentration`` more.
-    ``broadcast_words`` bounds the part of the vocabulary that is broadcast, and changes no score.
+    ``min_share`` of the training tokens, so a level has at most ``1 / min_share`` of them. A
+    context is retained if its count times its divergence, in nats, reaches ``min_divergence``.
+    Smoothing takes ``discount`` from each count, and gives the suffix that and ``concentration``
+    more. ``broadcast_words`` bounds the part of the vocabulary that is broadcast, and changes no
+    score.
     """
 
     max_depth: int = 3
@@ -157,7 +158,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, value)
-    return scanned.join(rare, "row_no", "left").select(row.alias("row")).select("row.*").drop("text")
+    scored = scanned.join(rare, "row_no", "left").select(row.alias("row"))
+    return scored.select("row.*").drop("text")
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +186,8 @@ def _count(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataF
             keys, counts = np.unique(keys.view(np.int64), return_counts=True)
             yield {"key": keys, "n": counts}
 
-    return map_chunks(texts, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    by_task = map_chunks(texts, count, "key bigint, n bigint")
+    return by_task.groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _summarise(vocabulary: DataFrame, max_words: int) -> tuple[int, int, int]:
@@ -244,8 +247,8 @@ def _grow(
     listed = (counts - discount + freed[contexts] * shorter) / weight[contexts]
     backoffs = (freed + unlisted / unlisted_before) / weight
 
-    # Each occurrence is left out of the estimate that scores it. Otherwise any context that was seen
-    # only a few times would seem to diverge.
+    # Each occurrence is left out of the estimate that scores it. Otherwise any context that was
+    # seen only a few times would seem to diverge.
     others = np.where(counts > 1, counts - 1 - discount, -discount * shorter)
     ratios = (others / shorter + freed[contexts]) / (weight[contexts] - 1)
     unlisted_ratios = (freed + np.maximum(unlisted - 1, 0) / unlisted_before) / (weight - 1)

@@ -1,4 +1,4 @@
-"""Count what tells prose from junk: word sizes, symbols, capitals, and repeated lines and phrases."""
+"""Count what tells prose from junk: word sizes, symbols, capitals and repetition."""
 
 import numpy as np
 import pandas as pd
@@ -46,8 +46,8 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
 
     Words are split at ASCII white space, and ``word_chars`` counts their code points. A short word
     has up to three bytes. Lines end at a line feed and count if they hold a word; ``n_dup_lines``
-    of them equal an earlier one. ``n_repeat_words`` lie in a run of three words that occurs twice or
-    more. Capitals and digits are those of ASCII.
+    of them equal an earlier one. ``n_repeat_words`` lie in a run of three words that occurs twice
+    or more. Capitals and digits are those of ASCII.
     """
     counted = with_computed(docs, _count, ", ".join(f"{name} bigint" for name in _COUNTS))
     return counted.withColumns(
@@ -68,13 +68,14 @@ def _count(texts: pa.Array) -> dict:
     starts = np.flatnonzero(words.remaining >= PHRASE_WORDS)
     phrases = gram_hashes(words.hashes(), starts, PHRASE_WORDS)
     repeated = starts[_repeats(phrases, words.owners[starts], keep=False)]
+    in_repeats = covered(len(words), repeated, repeated + PHRASE_WORDS)
     continuation_bytes = bytes_in((0x80, 0xBF))
     return {
         "n_words": words.counts,
         "word_chars": sums(sizes, words.offsets) - continuation_bytes,
         "n_symbols": bytes_in(*zip(SYMBOLS, SYMBOLS)),
         "n_dup_lines": sums(has_word & seen_before, lines.offsets),
-        "n_repeat_words": sums(covered(len(words), repeated, repeated + PHRASE_WORDS), words.offsets),
+        "n_repeat_words": sums(in_repeats, words.offsets),
         "n_lines": sums(has_word, lines.offsets),
         "n_capitals": bytes_in(tuple(b"AZ")),
         "n_digits": bytes_in(tuple(b"09")),

@@ -13,6 +13,7 @@ Steps 3 and 4 are fitted on texts that were scored by a lexicon made without the
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +76,8 @@ class ExtremeValueLaw:
     def log_p_value(self, score: float, n_words: int) -> float:
         """The log of the chance that a clean text of this length has a segment as good."""
         log_expected = math.log(self.rate * n_words) - self.decay * score
-        return log_expected if log_expected < -30 else math.log(-math.expm1(-math.exp(log_expected)))
+        chance = -math.expm1(-math.exp(log_expected))
+        return math.log(chance) if chance > 1e-12 else log_expected
 
     def evidence(self, scores: list[float], n_words: int, significance: float) -> float:
         """Fisher's sum over the best segment and all other significant ones, on a log scale."""
@@ -210,7 +212,8 @@ def _lexicon(
     prior = settings.prior_words * counts.sum(axis=1, keepdims=True) * totals / totals.sum()
     rates = (counts + prior) / (totals * (1 + settings.prior_words))
     log_odds = np.log(rates[:, 1] / rates[:, 0])
-    # A score test against a word that leans by just ``min_log_odds``, which holds for rare words too.
+    # A score test against a word that leans by just ``min_log_odds``, which holds for rare words
+    # too.
     odds = math.exp(settings.min_log_odds) * totals[1] / totals[0]
     clear = counts[:, 1] - odds * counts[:, 0] > settings.min_z * np.sqrt(odds * counts.sum(axis=1))
     in_clean, in_toxic = rates[clear & (keys & ~_STEM_BITS != 0)].sum(axis=0)
@@ -238,8 +241,8 @@ def _calibrate(
 
     @F.arrow_udf("double")
     def evidence(scores: pa.Array, n_words: pa.Array) -> pa.Array:
-        texts = zip(scores.to_pylist(), n_words.to_pylist())
-        return pa.array([law.evidence(*text, settings.significance) for text in texts], pa.float64())
+        texts = scores.to_pylist(), n_words.to_pylist()
+        return pa.array(map(law.evidence, *texts, repeat(settings.significance)), pa.float64())
 
     points = scanned.select(evidence("scores", "n_words"), F.col("label").cast("double")).toArrow()
     evidences, labels = (column.to_numpy() for column in points.columns)

@@ -22,8 +22,8 @@ CLASHING = (
 def prose(seed: object, words: int, letters: str = "abcdefghijklmnop") -> str:
     """Made-up words with a long-tailed frequency."""
     draw = random.Random(str(seed))
-    numbers = (int(5_000 ** draw.random()) for _ in range(words))
-    return " ".join("".join(letters[int(d, 16) % len(letters)] for d in f"{n * 37:x}") for n in numbers)
+    numbers = (f"{int(5_000 ** draw.random()) * 37:x}" for _ in range(words))
+    return " ".join("".join(letters[int(d, 16) % len(letters)] for d in n) for n in numbers)
 
 
 LONG_TEXT = prose("long", 300_000)

@@ -16,7 +16,9 @@ from tests.llm.support import LONG_TEXT
 from tests.support import assert_same, physical_plan, records, stored, tuples
 
 # Its markers can form where a content meets the closing marker, as in "|" + "||".
-OVERLAPPING = ChatTemplate("^", (("user", "U|", "||"), ("assistant", "A|", "||")), ("R|", "=", "||"))
+OVERLAPPING = ChatTemplate(
+    "^", (("user", "U|", "||"), ("assistant", "A|", "||")), ("R|", "=", "||")
+)
 
 
 def turns_table(spark, rows):
@@ -64,8 +66,8 @@ def test_no_text_can_forge_a_turn(spark, template):
 
 
 def test_text_outside_the_grammar_is_refused(spark):
-    texts = [None, "", "[INST]a[/INST]", "<s>a", "<s>[INST]a", "<s>[INST]a</s>", "<s>[INST][/INST]b"]
-    texts += ["<s><s>", "<s>[ROLE]a[/ROLE]", "<s>[INST][INST]a[/INST]", "a<s>", "<s>"]
+    texts = [None, "", "[INST]a[/INST]", "<s>a", "<s>[INST]a", "<s>[INST]a</s>", "<s><s>", "a<s>"]
+    texts += ["<s>[INST][/INST]b", "<s>[ROLE]a[/ROLE]", "<s>[INST][INST]a[/INST]", "<s>"]
     rows = small_table(spark, [(text,) for text in texts], "text string")
     assert tuples(rows.where(parse_chat(F.col("text")).isNotNull())) == [("<s>",)]
 
@@ -84,8 +86,8 @@ def test_digests_of_the_conversations_and_of_odd_rows(spark, data_dir):
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
         trained = "".join(text for *_, role, text in sorted(own) if role == "assistant")
         expected.append(
-            {"conv_id": conv_id, "n_turns": len(own), "loss_chars": len(trained), "round_trip": True}
-            | {"turns_sha256": sha256(lines.encode()).hexdigest()}
+            {"conv_id": conv_id, "n_turns": len(own), "loss_chars": len(trained)}
+            | {"turns_sha256": sha256(lines.encode()).hexdigest(), "round_trip": True}
             | {"loss_sha256": sha256(trained.encode()).hexdigest()}
         )
     clashing = {name: F.lit(1) for name in ("source", "piece", "start", "turns", "part")}

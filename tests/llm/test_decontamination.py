@@ -23,7 +23,9 @@ from tests.llm.support import (
 )
 from tests.support import assert_same, records
 
-BOTH_JOINS = pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, -1], ids=["broadcast", "shuffle"])
+BOTH_JOINS = pytest.mark.parametrize(
+    "limit", [MAX_BROADCAST_BYTES, -1], ids=["broadcast", "shuffle"]
+)
 
 
 def benchmark(spark, items):
@@ -83,8 +85,8 @@ def test_odd_rows(spark, limit):
 @BOTH_JOINS
 def test_no_rows_or_no_items(spark, limit):
     for rows, items in (([], [(1, "a")]), ([(1, "a")], [])):
-        found = find_contamination(documents(spark, rows), benchmark(spark, items), Winnowing(), limit)
-        assert_exact(records(found), rows, items)
+        tables = documents(spark, rows), benchmark(spark, items)
+        assert_exact(records(find_contamination(*tables, Winnowing(), limit)), rows, items)
 
 
 def test_two_sevenths_of_the_hashes_are_kept():

@@ -33,10 +33,13 @@ def grams(text):
 
 def test_posteriors_equal_those_of_unhashed_counts(spark):
     train = [("Abba, ab!", "one"), ("bab éa", "one"), ("ÉBB 😀 ba", "two")]
-    counts = {"one": Counter(grams(train[0][0]) + grams(train[1][0])), "two": Counter(grams(train[2][0]))}
+    counts = {"one": Counter(), "two": Counter()}
+    for text, lang in train:
+        counts[lang].update(grams(text))
     seen = {*counts["one"], *counts["two"]}
     model = fit_languages(examples(spark, train), LanguageSettings(bucket_bits=22, smoothing=5))
-    for row in records(identify_languages(documents(spark, enumerate(["ab", "é b", "z😀"])), model)):
+    docs = documents(spark, enumerate(["ab", "é b", "z😀"]))
+    for row in records(identify_languages(docs, model)):
         joint = {
             lang: prior
             * math.prod(

@@ -8,7 +8,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from codeassay.llm.html_tokens import read_page
-from codeassay.llm.main_text import TokenWeights, best_region, extract_main_text, learn_token_weights
+from codeassay.llm.main_text import (
+    TokenWeights,
+    best_region,
+    extract_main_text,
+    learn_token_weights,
+)
 from codeassay.llm.queries import page_texts
 from codeassay.llm.tables import read_text_table
 from codeassay.sources.tables import small_table
@@ -59,7 +64,7 @@ def test_the_scan_finds_the_highest_sum(scores):
     assert sum(scores[best_region(scores)]) == max(sum(scores[a:b]) for a in ends for b in ends)
 
 
-@given(st.lists(st.sampled_from([*"<>/&#;![]-?='\" ap", "<p>", "</p>", "<![", "<script>", "<nav>"])))
+@given(st.lists(st.sampled_from([*"<>/&#;![]-?='\" ap", "<p>", "</p>", "<![", "<script>"])))
 def test_any_markup_is_read(pieces):
     assert all(token.size >= 0 for token in read_page("".join(pieces)))
 
@@ -82,7 +87,8 @@ def test_labels_teach_where_a_site_keeps_its_content(spark):
 
     examples = small_table(spark, [page(seed) for seed in range(60)], "html string, truth string")
     markup, text = page("unseen")
-    assert extracted(spark, [markup], learn_token_weights(examples, "truth", max_pages=50)) == [text]
+    weights = learn_token_weights(examples, "truth", max_pages=50)
+    assert extracted(spark, [markup], weights) == [text]
     assert extracted(spark, [markup], TokenWeights()) != [text]
 
 

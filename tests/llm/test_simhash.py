@@ -105,7 +105,8 @@ def test_a_long_path_and_a_large_star_are_joined_whole(spark):
     path = random.Random(4).sample(range(300), 300)
     links = [*zip(path, path[1:]), *((9_999, leaf) for leaf in range(1_000, 3_000)), (5_000, 5_000)]
     roots = dict(tuples(connected_components(small_table(spark, links, "a long, b long"))))
-    assert roots == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1_001, 3_000), 9_999], 1_000)
+    star = dict.fromkeys([*range(1_001, 3_000), 9_999], 1_000)
+    assert roots == dict.fromkeys(range(1, 300), 0) | star
 
 
 def test_the_documents(spark, data_dir):

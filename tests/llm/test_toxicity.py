@@ -4,6 +4,7 @@ The toxic words here are made up: "zorbish" and the like.
 """
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -54,11 +55,13 @@ def model(spark):
 def test_the_scan_finds_the_segments_of_the_definition(scores):
     def beats_its_parts(start, end):
         parts = ((a, b) for a in range(start, end) for b in range(a, end + 1))
-        return all(sum(scores[a:b]) < sum(scores[start:end]) for a, b in parts if b - a < end - start)
+        whole = sum(scores[start:end])
+        return all(sum(scores[a:b]) < whole for a, b in parts if b - a < end - start)
 
     spans = [(a, b) for b in range(len(scores) + 1) for a in range(b) if beats_its_parts(a, b)]
     widest = [(a, b) for a, b in spans if sum(c <= a and b <= d for c, d in spans) == 1]
-    assert maximal_segments(np.array(scores, float)) == [(a, b, sum(scores[a:b])) for a, b in widest]
+    found = maximal_segments(np.array(scores, float))
+    assert found == [(a, b, sum(scores[a:b])) for a, b in widest]
 
 
 def test_every_passage_of_a_long_text_is_located(spark, model):
@@ -83,10 +86,11 @@ def test_odd_rows(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_DOCUMENTS, (None, insulting("new"))]))
     found = records(score_toxicity(docs, model))
     assert all(0 <= row["score"] <= 1 for row in found)
-    assert [row["text"] for row in found if row["is_toxic"] or row["passages"]] == [insulting("new")]
+    suspect = [row["text"] for row in found if row["is_toxic"] or row["passages"]]
+    assert suspect == [insulting("new")]
     assert_others_pass_through(found, "score", "is_toxic")
     kept = records(drop_toxic(docs, model))
-    assert sorted(str((row["doc_id"], row["text"])) for row in kept) == sorted(map(str, ODD_DOCUMENTS))
+    assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(ODD_DOCUMENTS)
     assert_others_pass_through(kept)
 
 
