@@ -229,9 +229,7 @@ def _parser() -> ArgumentParser:
     train, models = command(_train, "data", "output"), list(modelling.DEFAULT_LEARNERS)
     train.add_argument("--models", nargs="+", choices=models, default=models)
     train.add_argument("--save", choices=models, help="default: the best by weighted F1")
-    train.add_argument(
-        "--max-fit-rows", type=int, default=MAX_FIT_ROWS, help="train rows used; default: %(default)s"
-    )
+    train.add_argument("--max-fit-rows", type=int, default=MAX_FIT_ROWS, help="train rows to use")
     command(_predict, "model", "data", "output")
     run = command(_run, "data", "output", settings=[Thresholds])
     run.add_argument("--phase", choices=PHASES, help="run only this phase, finished or not")
@@ -242,7 +240,7 @@ def _parser() -> ArgumentParser:
     checkouts.add_argument("--max-bytes", type=int, default=sys.maxsize, help="default: no limit")
     assess.add_argument("files", nargs="+", type=Path, metavar="FILE")
     for reviewing in (checkouts, assess):
-        reviewing.add_argument("--all-lint-rules", action="store_true", help="not just the core six")
+        reviewing.add_argument("--all-lint-rules", action="store_true", help="count every rule")
     dashboard = command(_dashboard, "data")
     dashboard.add_argument("--runs", nargs="+", help="output folders, oldest first; else --data")
 

@@ -96,8 +96,8 @@ class NetworkSettings:
     def fit(self, train: Examples) -> Network:
         validation = SplitSettings(self.validation_share, self.seed + 1)
         marked = StratifiedSplit.fit(train.rows, validation, by="y").mark(train.rows)
-        rows = with_vector(marked).select("vector", as_label(F.col("y"), train.n_classes), "held_out")
-        rows = rows.checkpoint()
+        label = as_label(F.col("y"), train.n_classes)
+        rows = with_vector(marked).select("vector", label, "held_out").checkpoint()
         trainer = MultilayerPerceptronClassifier(
             **COLUMNS,
             layers=[train.n_features, *self.hidden, max(train.n_classes, 2)],
@@ -115,7 +115,8 @@ class NetworkSettings:
                 rate /= 2
             epochs.append(epoch)
             # Rounding drops the noise that comes from the order in which tasks finish.
-            trainer.setInitialWeights(Vectors.dense(perceptron.weights.toArray().astype(np.float32)))
+            weights = perceptron.weights.toArray().astype(np.float32)
+            trainer.setInitialWeights(Vectors.dense(weights))
         best.clear(best.initialWeights)
         return Network(train.n_features, train.n_classes, best, tuple(epochs))
 

@@ -95,7 +95,7 @@ class Boosting(Model):
         return scored.select(*rows.columns, as_shares(own).alias("probabilities"))
 
     def importances(self, spark: SparkSession) -> list[float]:
-        """Pools all ensembles' splits. MLlib's own figures would give each class the same weight."""
+        """Pools all ensembles' splits, as MLlib's own figures would weigh every class alike."""
         with scratch_folder(spark, "trees") as folder:
             self.write(spark, folder)
             nodes = spark.read.parquet(*(f"{folder}/class-{y}/data" for y in range(self.n_classes)))

@@ -70,7 +70,8 @@ def _border() -> Column:
         return F.when(border["place"] > border["lots"], further).otherwise(border)
 
     zero = F.lit(0).cast("bigint")
-    return F.aggregate("histogram", record(lot_range=zero, place=F.col("quota"), lots=zero), advance)
+    start = record(lot_range=zero, place=F.col("quota"), lots=zero)
+    return F.aggregate("histogram", start, advance)
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from codeassay.operators.syntax import parse
 from codeassay.schemas import LINT_COLUMNS
 
 PARTS = lint_variables.PARTS | lint_constructs.PARTS
+_FAMILIES = (lint_variables, lint_constructs)
 
 UNBOUND_READS = ("use_before_assignment", "use_after_delete")
 FORMAT_STRINGS = (
@@ -46,7 +47,7 @@ SUSPECT_EXPRESSIONS = (
 
 @cache
 def _whole_catalogue() -> Check:
-    return combined(lint_variables.check(), lint_constructs.check())
+    return combined(*(family.check() for family in _FAMILIES))
 
 
 def catalogue_rules() -> dict[str, Rule]:
@@ -60,7 +61,7 @@ def catalogue_findings(files: DataFrame, *titles: str) -> DataFrame:
     Names are only resolved, and nodes only fetched, if one of the rules needs them.
     """
     wanted = set(titles or catalogue_rules())
-    families = [each for each in (lint_variables, lint_constructs) if wanted & {*each.check().rules}]
+    families = [family for family in _FAMILIES if wanted & {*family.check().rules}]
     rows = parse(files, **{name: part for each in families for name, part in each.PARTS.items()})
     if lint_variables in families:
         rows = scopes.resolve_names(rows, *lint_variables.ROLES)

@@ -120,9 +120,10 @@ def _node_rules(node: Column) -> dict[str, Rule]:
 
 
 def _culprits(nodes: Column, named: bool = False) -> Column:
-    return F.transform(
-        nodes, lambda node: record(name=node["name"] if named else F.lit(""), position=node.position)
-    )
+    def culprit(node: Column) -> Column:
+        return record(name=node["name"] if named else F.lit(""), position=node["position"])
+
+    return F.transform(nodes, culprit)
 
 
 def _early_bare_handlers(node: Column) -> Column:
@@ -155,8 +156,8 @@ def _repeated_keys(node: Column) -> Column:
         return F.when(is_comparable, part["outline"]).otherwise(unlike_any_other)
 
     def entry(key: Column, value: Column) -> Column:
-        spelling = F.coalesce(key["name"], key["constant"], F.lit("(...)"))
-        found = record(key=identity(key), value=identity(value), name=spelling, position=key.position)
+        name = F.coalesce(key["name"], key["constant"], F.lit("(...)"))
+        found = record(key=identity(key), value=identity(value), name=name, position=key.position)
         return F.when(key["position"].isNotNull(), found)
 
     entries = F.array_compact(F.zip_with(children(node, "keys"), children(node, "values"), entry))

@@ -55,7 +55,7 @@ def format_rules(node: Column) -> dict[str, Rule]:
         ),
         "format_invalid": Rule(use["is_invalid"], "no arguments can make this format work"),
         "format_missing_argument": Rule(missing, "the format has a field that no argument fills"),
-        "format_unused_argument": Rule(unused, "the format is given an argument that no field uses"),
+        "format_unused_argument": Rule(unused, "no field of the format uses some argument"),
     }
 
 
@@ -112,7 +112,8 @@ def _method_use(template: Column, call: Column) -> Column:
     is_plain = (starred(arguments) == 0) & F.forall(keywords, F.isnotnull)
 
     def names_in(token: Column) -> Column:
-        starts = F.array_remove(F.regexp_extract_all(token, F.lit(r"\{\{|" + _FIELD_START), 0), "{{")
+        found = F.regexp_extract_all(token, F.lit(r"\{\{|" + _FIELD_START), 0)
+        starts = F.array_remove(found, "{{")
         return F.transform(starts, lambda start: F.regexp_extract(start, _FIELD_START, 1))
 
     def use(tokens: Column, names: Column) -> Column:

@@ -23,7 +23,7 @@ ROLES = {"reads": False, "bindings": True, "deletions": True, "declarations": Fa
 
 
 def _mentions() -> Column:
-    """Every mention and export, with the ``moment`` at which it takes effect and where it ``ends``."""
+    """Every mention and export, with the ``moment`` that it takes effect and where it ``ends``."""
 
     def row(variable: Column, scope: Column, mention: Column, has_span: bool) -> Column:
         return record(
@@ -110,15 +110,16 @@ def _unbound_read_rules(read: Column) -> dict[str, Rule]:
     def covers(span: Column) -> Column:
         return (span["moment"] <= moment) & (moment < span["ends"])
 
-    def is_caught_since(start: Column) -> Column:
-        return F.exists(facts["handlers"], lambda each: (each["moment"] >= start) & covers(each))
+    def is_bound_since(start: Column) -> Column:
+        caught = F.exists(facts["handlers"], lambda each: (each["moment"] >= start) & covers(each))
+        return (first_from(facts["valued_at"], start) <= moment).eqNullSafe(True) | caught
 
     def is_gone_by(deletion: Column) -> Column:
-        is_assigned = (first_from(facts["valued_at"], deletion["moment"]) <= moment).eqNullSafe(True)
-        return covers(deletion) & ~is_assigned & ~is_caught_since(deletion["moment"])
+        return covers(deletion) & ~is_bound_since(deletion["moment"])
 
     is_direct = (read["usage"] == "read") & read["at_home"] & facts["is_bound"]
-    had_value = (F.get(facts["valued_at"], 0) <= moment).eqNullSafe(True) | is_caught_since(F.lit(0))
+    follows_first_value = (F.get(facts["valued_at"], 0) <= moment).eqNullSafe(True)
+    had_value = follows_first_value | F.exists(facts["handlers"], covers)
     is_predefined = F.array_contains(strings(PREDEFINED_NAMES), read["name"])
     entered, left = (count_below(file[edge], moment + 1) for edge in ("safe_starts", "safe_ends"))
     counts = (

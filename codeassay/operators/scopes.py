@@ -77,8 +77,8 @@ def resolve_names(parsed: DataFrame, *roles: str) -> DataFrame:
     """Add the struct ``names`` to rows parsed with ``PARTS``.
 
     It holds the requested ones of the file's ``reads``, ``bindings``, ``deletions`` and
-    ``declarations``. Each is an array of the ``variable`` meant, the number of the ``scope`` that it
-    stands in, and the ``mention`` itself.
+    ``declarations``. Each is an array of the ``variable`` meant, the number of the ``scope`` that
+    it stands in, and the ``mention`` itself.
     """
     return parsed.withColumn("names", _names(roles))
 

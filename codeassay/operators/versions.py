@@ -72,7 +72,7 @@ def newest_that_parse(fetches: DataFrame) -> DataFrame:
 
 
 def changes_against(stored: DataFrame, crawled: DataFrame) -> DataFrame:
-    """(file_id, outcome) of the crawled versions that are inserted, or that update a stored text."""
+    """(file_id, outcome) of the crawled versions that are inserted or update a stored text."""
     known = stored.select(*PATH_KEY, F.struct("content_key").alias("old"))
     outcome = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
     return (

@@ -69,7 +69,8 @@ def _fingerprint(raw: DataFrame) -> str:
         traits = ["file_id", file["file_path"], file["file_size"], file["file_modification_time"]]
     except AnalysisException:
         traits = raw.columns
-    rows, digest = raw.select(F.count("*"), F.sum(F.xxhash64(*traits).cast("decimal(20, 0)"))).first()
+    hashes = F.xxhash64(*traits).cast("decimal(20, 0)")
+    rows, digest = raw.select(F.count("*"), F.sum(hashes)).first()
     return f"{rows} rows, {digest}"
 
 
@@ -79,8 +80,8 @@ class CorpusToModel:
 
     A phase is finished once its marker says so. The marker is cleared before the phase writes
     anything and set after it wrote everything, and it names the settings and the input: a
-    fingerprint of the raw files, or the attempt of the phase before. So output that is half written,
-    or made from other input, is never taken as done.
+    fingerprint of the raw files, or the attempt of the phase before. So output that is half
+    written, or made from other input, is never taken as done.
     """
 
     spark: SparkSession

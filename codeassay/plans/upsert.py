@@ -60,7 +60,8 @@ class LabeledDataset:
         files = fetches.join(broadcast_if_small(changes, row_bound=changed), "file_id")
         self._table.append(_with_key(with_labels(files, thresholds)))
         stored = self.read()
-        publish_report(self.spark, self.folder, "merge", figures | {"kept": stored.count() - changed})
+        figures["kept"] = stored.count() - changed
+        publish_report(self.spark, self.folder, "merge", figures)
         return stored
 
 

@@ -118,7 +118,7 @@ def lint_unbound_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lint_format_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drafts' format strings that are malformed, don't fit their arguments or format nothing."""
+    """The drafts' formats that are malformed, don't fit their arguments or format nothing."""
     return _in_drafts(lint_catalogue.FORMAT_STRINGS, spark, data_dir).drop("name")
 
 

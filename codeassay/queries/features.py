@@ -82,7 +82,8 @@ def _with_class_index(spark: SparkSession, data_dir: str, order: Sequence[str])
     rows = materialize(features.training_features(_labeled(spark, data_dir)), "features")
     if not order:
         return classes.with_class_index(rows, "label_num")
-    rows = rows.withColumn("label_num", F.array_position(strings(order), F.col("quality_label")) - 1)
+    place = F.array_position(strings(order), F.col("quality_label")) - 1
+    rows = rows.withColumn("label_num", place)
     if unplaced := rows.where(F.col("label_num") < 0).select("quality_label").first():
         raise ValueError(f"the class order lacks {list(unplaced)}")
     return rows

@@ -38,9 +38,11 @@ def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_lint_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review of each landed and draft file when every lint rule counts, and its usual verdict."""
+    """Each landed and draft file's review when every lint rule counts, and its usual verdict."""
     landed, drafts = (
-        read_table(spark, data_dir, name).select(F.lit(name).alias("source_table"), "file_id", "code")
+        read_table(spark, data_dir, name)
+        .select("file_id", "code")
+        .withColumn("source_table", F.lit(name))
         for name in ("raw_code", "draft_code")
     )
     return review.review(landed.union(drafts), all_lint_rules=True).select(

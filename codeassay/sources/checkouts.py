@@ -106,7 +106,7 @@ def _repo_folders(spark: SparkSession, root: str, repos: DataFrame, repo_depth:
 
 
 def list_files(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
-    """The relative ``path`` and ``size`` of every readable file below ``root``, or some ``folders``.
+    """The relative ``path`` and ``size`` of every file below ``root``, or in some ``folders``.
 
     Each task descends only so far and hands back the folders that it didn't reach, which the next
     pass shares out again. So one enormous repository is listed by the whole cluster.

@@ -105,7 +105,9 @@ class IncrementalTable:
     def _store(self, rows: DataFrame, part: Part, below: str = "") -> DataFrame:
         return write_table(rows, f"{self.path}/{part.folder}{below}")
 
-    def _scan(self, parts: Sequence[Part], columns: Mapping[str, str], below: str = "") -> DataFrame:
+    def _scan(
+        self, parts: Sequence[Part], columns: Mapping[str, str], below: str = ""
+    ) -> DataFrame:
         if not parts:
             return empty_table(self.spark, columns)
         folders = (f"{self.path}/{part.folder}{below}" for part in parts)
@@ -146,7 +148,8 @@ class KeyedTable(IncrementalTable):
         return self._scan([part for part in parts if part.replaced], columns, "/replaced")
 
     def _rows(self, parts: Sequence[Part]) -> DataFrame:
-        rows = self._scan(parts, {**self.columns, "key_prefix": "int", "write_no": "bigint"}, "/rows")
+        columns = {**self.columns, "key_prefix": "int", "write_no": "bigint"}
+        rows = self._scan(parts, columns, "/rows")
         if not (count := sum(part.replaced for part in parts)):
             return rows
         replaced = broadcast_if_small(self._replaced(parts), row_bound=count)
@@ -154,7 +157,8 @@ class KeyedTable(IncrementalTable):
 
     def _add(self, rows: DataFrame, part: Part, earlier: Sequence[Part]) -> Part:
         added = {"key_prefix": self._prefix(), "write_no": F.lit(part.first_write).cast("bigint")}
-        stored = self._store(rows.withColumns(added).sortWithinPartitions("key_prefix"), part, "/rows")
+        ordered = rows.withColumns(added).sortWithinPartitions("key_prefix")
+        stored = self._store(ordered, part, "/rows")
         replaced = self._lookup(stored, earlier).select(*self.key, "write_no")
         count = self._store(replaced, part, "/replaced").count() if earlier else 0
         return part._replace(rows=stored.count(), replaced=count)
@@ -170,4 +174,4 @@ def _outgrown(sizes: Sequence[int]) -> int | None:
     """The first of many parts that is no larger than all later ones together, if there is one."""
     if len(sizes) <= UNMERGED_FOLDERS:
         return None
-    return next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), None)
+    return next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), None)

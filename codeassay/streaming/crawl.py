@@ -106,7 +106,8 @@ class LatestVersions(CrawlJob):
     """Each path's newest version, its label and its number of fetches.
 
     The state holds a fingerprint and a label per path, never code. It grows with the paths, so it
-    lives in RocksDB unless the session names a state store. A batch writes the paths that it touched.
+    lives in RocksDB unless the session names a state store. A batch writes the paths that it
+    touched.
     """
 
     output_mode = "update"
@@ -122,7 +123,8 @@ class LatestVersions(CrawlJob):
     }
 
     def state_settings(self) -> dict[str, str]:
-        return {key: self.spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
+        conf = self.spark.conf
+        return {key: conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         labeled = with_labels(stream.select(*PATH_KEY, *FETCH_ORDER, "code"), self.thresholds)

@@ -210,7 +210,7 @@ def misplaced_statements(tree):
             case ast.arguments():
                 written = [n for n in ast.iter_child_nodes(node) if isinstance(n, ast.arg)]
                 for one in written:
-                    if any(other.arg == one.arg and _start(other) < _start(one) for other in written):
+                    if any(p.arg == one.arg and _start(p) < _start(one) for p in written):
                         yield "duplicate_argument", one, one.arg
             case ast.Tuple(elements, ast.Store()) | ast.List(elements, ast.Store()):
                 if [*map(type, elements)].count(ast.Starred) > 1:

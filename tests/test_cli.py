@@ -99,7 +99,7 @@ def test_reviewing_checkouts(run, tmp_path):
     assert verdicts == {"__init__.py": "good", "broken.py": "bad", "large.py": "good"}
 
 
-def test_collecting_from_checkouts_enters_only_selected_repositories(spark, run, data_dir, tmp_path):
+def test_collecting_enters_only_the_selected_checkouts(spark, run, data_dir, tmp_path):
     selected = select_repositories(spark, data_dir)
     chosen = selected.first().repo
     for repo in (chosen, "nobody/wanted"):

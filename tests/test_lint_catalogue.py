@@ -158,7 +158,8 @@ def test_random_templates_are_judged_as_python_judges_them(spark):
         ([*"{{{}}}:!r[].a0", "{}", "{a:"], [".format(1)", ".format(a=1)"]),
     ):
         for _ in range(4_000):
-            texts.append(repr("".join(draw.choices(pieces, k=draw.randint(1, 7)))) + draw.choice(uses))
+            template = "".join(draw.choices(pieces, k=draw.randint(1, 7)))
+            texts.append(repr(template) + draw.choice(uses))
     found = catalogue_findings(code_table(spark, texts), *FORMAT_STRINGS)
     assert {(texts[i], rule) for i, rule in tuples(found, "file_id", "lint_rule")} == {
         (code, rule)

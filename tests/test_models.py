@@ -158,8 +158,8 @@ def test_fit_rows_are_bounded_within_each_class_whatever_the_layout(spark):
     train = examples(rows, n_classes=2, n_features=2, max_rows=2_500)
     assert train.class_sizes == (2_000, 500)
     other = examples(rows.repartition(2), n_classes=2, n_features=2, max_rows=2_500)
-    layouts = [tuples(t.rows.select("file_id", F.monotonically_increasing_id())) for t in (train, other)]
-    assert layouts[0] == layouts[1]
+    layout = "file_id", F.monotonically_increasing_id()
+    assert tuples(train.rows.select(*layout)) == tuples(other.rows.select(*layout))
 
 
 def test_every_file_is_predicted_though_few_are_fitted(data, tmp_path):
@@ -202,7 +202,11 @@ def test_on_noise_the_rate_halves_and_the_best_epoch_is_kept(spark):
 
 @pytest.mark.parametrize(
     "learner",
-    [ForestSettings(trees=3), BoostingSettings(iterations=2), NetworkSettings(hidden=(4,), max_epochs=10)],
+    [
+        ForestSettings(trees=3),
+        BoostingSettings(iterations=2),
+        NetworkSettings(hidden=(4,), max_epochs=10),
+    ],
     ids=["forest", "boosting", "neural"],
 )
 def test_models_cope_with_a_class_without_rows_and_reload(spark, tmp_path, learner):
@@ -329,7 +333,8 @@ def test_a_run_notices_new_input_and_its_output_is_listed(spark, data_dir, tiny_
     for source in (tiny_data_dir, data_dir):
         shutil.copyfile(f"{source}/raw_code.parquet", landed)
         summary = queries.corpus_to_model_run(spark, str(tmp_path), str(output)).first()
-        assert summary.raw_files == sum(row["code"] is not None for row in stored(source, "raw_code"))
+        with_code = [row for row in stored(source, "raw_code") if row["code"] is not None]
+        assert summary.raw_files == len(with_code)
 
     markers = [path.read_text() for path in sorted(output.glob("_phases/*.json"))]
     listed = records(queries.run_output_inventory(spark, str(tmp_path), str(output)))

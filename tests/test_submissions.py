@@ -70,7 +70,8 @@ def test_assessments(spark, data_dir):
 
 
 def test_result_pages(spark, data_dir):
-    accepted = {key: text for key, text in submitted_texts(data_dir).items() if text and text.strip()}
+    texts = submitted_texts(data_dir)
+    accepted = {key: text for key, text in texts.items() if text and text.strip()}
     pages = records(explain_submissions(spark, data_dir))
     assert sorted(page["submission_id"] for page in pages) == sorted(accepted)
     for page in pages:
