@@ -39,13 +39,15 @@ _SHARD_TREES = "bucket bigint, shard bigint, values binary, edges binary, first_
 class SearchLayout:
     """Sizes that shape the plan of the search, and never its result.
 
-    ``bucket_rows`` is the mean bucket size that decides how long bucket keys get. A bucket of over
-    ``shard_rows`` is crowded. Other buckets are searched ``task_rows`` fingerprints at a time.
+    ``bucket_rows`` is the mean bucket size that decides how long bucket keys get. Buckets of up to
+    ``probe_rows`` are searched ``task_rows`` fingerprints at a time. A larger one is crowded: it is
+    cut into trees of about ``shard_rows``, and its members search them ``probe_rows`` at a time.
     Shard trees with over ``max_broadcast_nodes`` nodes in all (24 bytes each) travel by shuffle.
     """
 
     bucket_rows: int = 32
-    shard_rows: int = 4_096
+    probe_rows: int = 128
+    shard_rows: int = 16_384
     task_rows: int = 50_000
     max_broadcast_nodes: int = 1_000_000
 
@@ -121,7 +123,7 @@ def hamming_links(
     members = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
 
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    crowded = store_step(sizes.where(F.col("size") > layout.shard_rows), "crowded-buckets")
+    crowded = store_step(sizes.where(F.col("size") > layout.probe_rows), "crowded-buckets")
     buckets, nodes = crowded.agg(F.count("*"), F.sum("size")).first()
     crowded = broadcast_if_small(crowded, row_bound=buckets)
 
@@ -175,7 +177,7 @@ def _search_shards(members: DataFrame, radius: int, nodes: int, layout: SearchLa
         return pa.table({"bucket": [key[0]], "shard": [key[1]], **arrays})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
             tree = BKForest(
                 np.frombuffer(row["values"], np.uint64),
                 np.frombuffer(row["edges"], np.uint64),
@@ -188,9 +190,16 @@ def _search_shards(members: DataFrame, radius: int, nodes: int, layout: SearchLa
     shard = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("size") / layout.shard_rows))
     shards = members.withColumn("shard", shard).drop("size").groupBy("bucket", "shard")
     trees = store_step(shards.applyInArrow(build, _SHARD_TREES), "shard-trees")
-    probes = trees.select("bucket", "shard", "values").toDF("bucket", "own_shard", "probes")
+    step = F.lit(layout.probe_rows * _BITS // 8)
+    starts = F.explode(F.sequence(F.lit(1), F.length("values"), step))
+    probes = trees.withColumn("start", starts).select(
+        "bucket",
+        F.col("shard").alias("own_shard"),
+        F.substr("values", "start", step).alias("probes"),
+    )
     shared = broadcast_if_small(trees, layout.max_broadcast_nodes, row_bound=nodes)
-    visits = probes.repartition("bucket", "own_shard").join(shared, "bucket")
+    tasks = max(members.sparkSession.sparkContext.defaultParallelism, nodes // layout.shard_rows)
+    visits = probes.repartition(tasks, "probes").join(shared, "bucket")
     return visits.where("shard <= own_shard").mapInArrow(search, _LINKS)
 
 

@@ -58,6 +58,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def assert_others_pass_through(found: list[dict], *results: str) -> None:
     assert {row[name] for row in found for name in CLASHING if name not in results} == {"mine"}
+    assert not [name for name in found[0] if re.search("_[0-9a-f]{12}$", name)]
 
 
 def words_of(text: str | None) -> list[str]:

@@ -90,7 +90,11 @@ def test_bucket_keys_grow_with_the_corpus_and_miss_no_pair():
 
 @pytest.mark.parametrize(
     "layout",
-    [SearchLayout(), SearchLayout(shard_rows=90), SearchLayout(0.01, 90, 300, 0)],
+    [
+        SearchLayout(probe_rows=10_000),
+        SearchLayout(probe_rows=40, shard_rows=200),
+        SearchLayout(bucket_rows=0.01, shard_rows=200, task_rows=300, max_broadcast_nodes=0),
+    ],
     ids=["whole buckets", "broadcast shards", "long keys and shuffled shards"],
 )
 def test_the_layout_never_changes_the_groups(spark, layout):
