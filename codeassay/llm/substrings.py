@@ -51,6 +51,7 @@ BUCKET_ROWS = 1 << 20
 _PLACE = [("position", "<i4"), ("settled", "?")]
 _ANCHOR = np.dtype([("hash", "<u4"), ("holder", "<i8"), *_PLACE])
 _WINDOW = np.dtype([("hash", "<u8"), ("rank", "<i8"), ("text_hash", "<i8"), *_PLACE])
+_BLOCKS = "bucket bigint, block binary"
 _BYTES_PER_WORD = 4
 
 
@@ -169,6 +170,7 @@ def _repeats(
     """
     buckets = max(expected // BUCKET_ROWS + 1, texts.sparkSession.sparkContext.defaultParallelism)
     holder = layout.names[1 : -len(_PLACE)]
+    result = np.dtype([(name, layout[name]) for name in (*holder, "position")])
 
     def send(chunks: Iterator[tuple]) -> Iterator[dict]:
         for routes, *fields in combined(occurrences(*chunk) for chunk in chunks):
@@ -178,33 +180,51 @@ def _repeats(
             found["settled"] = is_repeat(found)
             # Only the first of equal settled rows need meet others. The rest are scattered.
             spare = found["settled"] & pd.Series(routes).duplicated().to_numpy()
-            routes[spare] = reduce(chain, (field[spare].view(np.uint64) for field in fields[1:]))
-            yield _blocks(found, (routes >> np.uint64(32)) % np.uint64(buckets))
+            own = _hash_of(found, result.names)
+            yield _blocks(found, own, np.where(spare, own, routes), buckets)
 
     def judge(blocks: pa.Table) -> pa.Table:
-        found = from_binary(blocks["block"].combine_chunks())[0].view(layout)
-        found = found[found["settled"] | is_repeat(found)]
-        repeats = pa.table({name: found[name] for name in (*holder, "position")})
-        lists = repeats.group_by(holder, use_threads=False).aggregate([("position", "distinct")])
-        return lists.rename_columns({"position_distinct": "positions"})
-
-    schema = "".join(f"{name} bigint, " for name in holder) + "positions array<int>"
+        found = _unpack(blocks, layout)
+        repeats = found[list(result.names)][found["settled"] | is_repeat(found)].astype(result)
+        own, home = _hash_of(repeats, result.names), _hash_of(repeats, holder)
+        return pa.table(_blocks(repeats, own, home, buckets))
+
+    def gather(blocks: pa.Table) -> pa.Table:
+        repeats = _unpack(blocks, result)
+        by_holder = pa.table({name: repeats[name] for name in result.names}).group_by(holder, False)
+        lists = by_holder.aggregate([("position", "list")])
+        return lists.rename_columns({"position_list": "positions"})
+
+    schema = ", ".join([*(f"{name} bigint" for name in holder), "positions array<int>"])
     return (
-        map_chunks(texts, send, "bucket bigint, block binary")
+        map_chunks(texts, send, _BLOCKS)
+        .groupBy("bucket")
+        .applyInArrow(judge, _BLOCKS)
         .groupBy("bucket")
-        .applyInArrow(judge, schema)
-        .groupBy(*holder)
-        .agg(F.flatten(F.collect_list("positions")).alias("positions"))
+        .applyInArrow(gather, schema)
     )
 
 
-def _blocks(found: np.ndarray, buckets: np.ndarray) -> dict:
-    """One row for each bucket, with the bytes of its occurrences."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
-    firsts = np.flatnonzero(changes(buckets[order]))
-    offsets = np.append(firsts, len(order)) * found.itemsize
-    packed = found.view(np.uint8).reshape(len(found), -1).take(order, axis=0)
-    return {"bucket": buckets[order[firsts]], "block": as_binary(packed.ravel(), offsets)}
+def _hash_of(records: np.ndarray, fields: tuple[str, ...]) -> np.ndarray:
+    return reduce(chain, (records[name].astype(np.uint64) for name in fields))
+
+
+def _blocks(records: np.ndarray, own: np.ndarray, routes: np.ndarray, buckets: int) -> dict:
+    """One row for each bucket, with the bytes of the records that are routed to it.
+
+    ``own`` is a hash of each record's holder and position. Repeated rows agree in it, and go once.
+    """
+    order = np.flatnonzero(~pd.Series(own).duplicated().to_numpy())
+    targets = ((routes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = order[np.argsort(targets[order], kind="stable")]
+    firsts = np.flatnonzero(changes(targets[order]))
+    packed = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
+    blocks = as_binary(packed.ravel(), np.append(firsts, len(order)) * records.itemsize)
+    return {"bucket": targets[order[firsts]].astype(np.int64), "block": blocks.cast(pa.binary())}
+
+
+def _unpack(blocks: pa.Table, layout: np.dtype) -> np.ndarray:
+    return from_binary(blocks["block"].combine_chunks())[0].view(layout)
 
 
 def _word_numbers(words: Words, positions: pa.Array) -> np.ndarray:
