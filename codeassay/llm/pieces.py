@@ -145,14 +145,18 @@ def load_piece_model(path: str | None = None) -> PieceModel:
 
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
+    """Add ``token_ids``, ``n_tokens``, and ``round_trip``: whether the ids decode to the text.
+
+    A null or empty text has no tokens.
+    """
     shared = share(docs.sparkSession, model)
 
     def encode(texts: pa.Array) -> dict:
         ids = shared.value.encode(texts)
-        return {"token_ids": ids, "n_tokens": ids.value_lengths()}
+        same = pc.equal(shared.value.decode(ids), texts.cast(pa.large_binary()))
+        return {"token_ids": ids, "n_tokens": ids.value_lengths(), "round_trip": same}
 
-    schema = "token_ids array<int>, n_tokens bigint"
+    schema = "token_ids array<int>, n_tokens bigint, round_trip boolean"
     return with_computed(spread_texts(docs), encode, schema, chunk_bytes=_CHUNK_BYTES)
 
 

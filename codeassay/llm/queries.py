@@ -12,7 +12,7 @@ from codeassay.llm.chat import format_conversations, masked_texts, parse_chat
 from codeassay.llm.decontamination import find_contamination
 from codeassay.llm.language import fit_languages, identify_languages
 from codeassay.llm.main_text import extract_main_text, learn_token_weights
-from codeassay.llm.pieces import decode_tokens, encode_texts, load_piece_model
+from codeassay.llm.pieces import encode_texts, load_piece_model
 from codeassay.llm.quality import apply_quality_rules, learn_quality_rules
 from codeassay.llm.simhash import near_duplicate_groups
 from codeassay.llm.substrings import remove_repeated_passages
@@ -95,10 +95,7 @@ def piece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = No
 
 def tokens_with_round_trip(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """(doc_id, token_ids, n_tokens, round_trip) of any documents."""
-    model = load_piece_model(model_path)
-    decoded = decode_tokens(encode_texts(docs, model), model)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "token_ids", "n_tokens", same.alias("round_trip"))
+    return encode_texts(docs.select("doc_id", "text"), load_piece_model(model_path)).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,12 @@ from codeassay.llm.pieces import (
 )
 from codeassay.llm.queries import piece_tokens
 from codeassay.sources.tables import small_table
-from tests.llm.support import ODD_DOCUMENTS, assert_others_pass_through, documents, with_clashing_columns
+from tests.llm.support import (
+    ODD_DOCUMENTS,
+    assert_others_pass_through,
+    documents,
+    with_clashing_columns,
+)
 from tests.support import records, stored, tuples
 
 BYTE_PIECES = [f"<0x{byte:02X}>" for byte in range(256)]
@@ -94,7 +99,7 @@ def test_odd_rows(spark, model, library):
     encoded = encode_texts(with_clashing_columns(documents(spark, rows)), model)
     found = records(decode_tokens(encoded, model))
     assert len(found) == len(rows)
-    assert all(row["decoded"] == (row["text"] or "") for row in found)
+    assert all(row["decoded"] == (row["text"] or "") and row["round_trip"] for row in found)
     assert all((row["n_tokens"] > 0) == bool(row["text"]) for row in found)
     assert min(min(row["token_ids"], default=9) for row in found) > library.eos_id()
     assert_others_pass_through(found, "token_ids")
