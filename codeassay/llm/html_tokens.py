@@ -40,17 +40,22 @@ _KINDS = {
     for kind, names in (("heading", HEADINGS), ("prose", PROSE), ("list", LISTS))
     for name in names
 }
+_LANDMARKS = ("article", "main")
 _WRAPPER_SHARE = 0.9
+_CORE_SHARE = 0.25
+_MENU_LINKS = 3
 
 
 class Context(NamedTuple):
     """What the weight of a token depends on.
 
-    ``zone`` is ``inside`` or ``outside`` the page's ``article`` (else ``main``) elements, and
-    ``unmarked`` if it has none. ``name`` is a tag's name, or for words the kind of their element.
+    ``zone`` is ``inside`` or ``outside`` the element that the page marks as its article, and
+    ``unmarked`` if there is none. ``is_central`` says that the token shares a box with the headline
+    or, without one, with most of the text. ``name`` is that of a tag, or a word's kind of block.
     """
 
     zone: str
+    is_central: bool
     is_tag: bool
     name: str
     is_furniture: bool
@@ -64,16 +69,27 @@ class Token(NamedTuple):
     text: str
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
+    """An element, numbered in page order. Its descendants have the numbers up to ``last``."""
+
     name: str
     parent: "_Element | None"
+    number: int = 0
+    last: int = 0
+    kind: str = "bare"
+    landmark: str = ""
+    nearest_landmark: str = ""
     is_furniture: bool = False
     is_unseen: bool = False
     has_headline: bool = False
+    own_words: int = 0
     words: int = 0
-    landmarks: frozenset[str] = frozenset()
-    kind: str = "bare"
+    plain_words: int = 0
+    links: int = 0
+
+    def holds(self, other: "_Element") -> bool:
+        return self.number <= other.number <= self.last
 
 
 def read_page(html: str) -> list[Token]:
@@ -81,16 +97,16 @@ def read_page(html: str) -> list[Token]:
     reader = _Reader()
     reader.feed(_made_safe(html))
     reader.close()
-    _inherit(reader.elements)
-
-    with_words = (element for element, _, size, text in reader.events if text and size)
-    marks = {mark for each in with_words if not each.is_furniture for mark in each.landmarks}
-    landmark = min(marks, default=None)
+    _mark_furniture(reader.elements)
+    _count_plain_words(reader.elements)
+    core = _core(reader.elements)
+    article = _marked_article(reader.elements, core)
     tokens = []
     for element, tag, size, text in reader.events:
-        zone = "inside" if landmark in element.landmarks else "outside" if landmark else "unmarked"
+        zone = "unmarked" if not article else "inside" if article.holds(element) else "outside"
         name = (tag if tag in _KNOWN else "other") if tag else element.kind
-        tokens.append(Token(Context(zone, bool(tag), name, element.is_furniture), size, text))
+        context = Context(zone, core.holds(element), bool(tag), name, element.is_furniture)
+        tokens.append(Token(context, size, text))
     return tokens
 
 
@@ -120,6 +136,7 @@ class _Reader(HTMLParser):
         elif self.open["p"] and tag in _KNOWN and tag not in _WITHIN_PARAGRAPH:
             self.handle_endtag("p")
         element = _describe(tag, {name: value or "" for name, value in attrs}, self.current)
+        element.number = element.last = len(self.elements)
         self.elements.append(element)
         self._note(element, tag, 1, "")
         if tag not in VOID:
@@ -140,41 +157,81 @@ class _Reader(HTMLParser):
     def _note(self, element: _Element, tag: str, size: int, text: str) -> None:
         if not element.is_unseen:
             self.events.append((element, tag, size, text))
-            element.words += 0 if tag else size
+            element.own_words += 0 if tag else size
 
 
 def _describe(tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     words = {word.lower() for word in _NAME_PART.findall(_DESCRIPTIVE_CLASS.sub("", names))}
     hints = (words | {tag}) & _FURNITURE_WORDS | {tag} & FURNITURE
-    is_main = tag == "main" or attributes.get("role") == "main"
-    landmarks = parent.landmarks | ({"main"} if is_main else {tag} & {"article"})
-    # An article's own header holds its headline.
-    if landmarks or words & _CONTENT_WORDS:
+    landmark = next((name for name in _LANDMARKS if name in (tag, attributes.get("role"))), "")
+    # An article's own header holds its headline, and an article within it is a comment.
+    if parent.nearest_landmark or words & _CONTENT_WORDS:
         hints.discard("header")
+    is_comment = landmark == parent.nearest_landmark == "article"
+    is_whole_page = tag in ("html", "body") or landmark == "main"
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+    is_link = (tag == "a" and "href" in attributes) or parent.kind == "link"
     return _Element(
         tag,
         parent,
-        is_furniture=bool(hints) and not is_main and tag not in ("html", "body"),
+        kind="link" if is_link else _KINDS.get(tag, parent.kind if tag in INLINE else "bare"),
+        landmark=landmark,
+        nearest_landmark=landmark or parent.nearest_landmark,
+        is_furniture=(is_comment or bool(hints)) and not is_whole_page,
         is_unseen=parent.is_unseen or tag in UNSEEN or bool(hidden),
-        has_headline=is_main or tag == "h1",
-        landmarks=landmarks,
+        has_headline=tag == "h1" or landmark == "main",
+        links=int(tag == "a"),
     )
 
 
-def _inherit(elements: list[_Element]) -> None:
-    """Pass furniture and kind down the tree. Parents come before their children in the list."""
-    page = elements[0]
-    for element in reversed(elements[1:]):
-        element.parent.words += element.words
-        element.parent.has_headline |= element.has_headline
-    for element in elements[1:]:
-        name, parent = element.name, element.parent
+def _mark_furniture(elements: list[_Element]) -> None:
+    """Add up each element's subtree, and pass down which elements are furniture."""
+    page, *inner = elements
+    for element in reversed(elements):
+        element.words += element.own_words
+        if parent := element.parent:
+            parent.words += element.words
+            parent.links += element.links
+            parent.has_headline |= element.has_headline
+            parent.last = max(parent.last, element.last)
+    for element in inner:
         # Some sites wrap the whole page in a form, or in a box named after its sidebar.
-        is_wrapper = element.has_headline and element.words >= _WRAPPER_SHARE * page.words
-        element.is_furniture = parent.is_furniture or (element.is_furniture and not is_wrapper)
-        if name == "a" or parent.kind == "link":
-            element.kind = "link"
-        else:
-            element.kind = _KINDS.get(name, parent.kind if name in INLINE else "bare")
+        if element.has_headline and element.words >= _WRAPPER_SHARE * page.words:
+            element.is_furniture = False
+        element.is_furniture |= element.parent.is_furniture
+
+
+def _count_plain_words(elements: list[_Element]) -> None:
+    """Count words outside links and furniture. A box of links without any is a menu."""
+    for element in reversed(elements):
+        if not element.is_furniture and element.kind != "link":
+            element.plain_words += element.own_words
+        if element.parent:
+            element.parent.plain_words += element.plain_words
+    for element in elements[1:]:
+        is_box = element.kind in ("bare", "list")
+        is_menu = is_box and element.links >= _MENU_LINKS and not element.plain_words
+        element.is_furniture |= is_menu or element.parent.is_furniture
+
+
+def _core(elements: list[_Element]) -> _Element:
+    """The smallest box around the headline, or else the longest block, with much of the text."""
+    filled = [element for element in elements if element.plain_words] or elements
+    headlines = (element for element in filled if element.name == "h1")
+    core = next(headlines, None) or max(filled, key=lambda element: element.own_words)
+    enough = max(core.plain_words, _CORE_SHARE * elements[0].plain_words)
+    while core.parent and core.plain_words <= enough and not core.landmark:
+        core = core.parent
+    return core
+
+
+def _marked_article(elements: list[_Element], core: _Element) -> _Element | None:
+    """The ``article``, else ``main``, element that is the core or has much of the page's text."""
+    enough = _CORE_SHARE * elements[0].plain_words
+    for name in _LANDMARKS:
+        if core.landmark == name:
+            return core
+        if marked := [e for e in elements if e.landmark == name and e.plain_words > enough]:
+            return max(marked, key=lambda element: element.plain_words)
+    return None

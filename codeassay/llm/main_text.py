@@ -25,18 +25,20 @@ MAX_LABELLED_PAGES = 5_000
 
 # Before any page is seen: the chance of being content, for words by the kind of their element.
 _WORD_PRIORS = {"prose": 0.9, "heading": 0.9, "list": 0.6, "bare": 0.4, "link": 0.1}
+_PERIPHERY_FACTOR = 0.2
 _TEXT_TAGS = INLINE | HEADINGS | PROSE | {"br"}
 _PRIOR_TOKENS = 20
 _SUREST = 0.99
 _LABEL_WORDS = 4
-_COUNTS = "zone string, is_tag boolean, name string, is_furniture boolean, content long, seen long"
+_COUNTS = """zone string, is_central boolean, is_tag boolean, name string, is_furniture boolean,
+    content bigint, seen bigint"""
 
 
 @dataclass(frozen=True)
 class TokenWeights:
     """For each context, its tokens in the content regions of labelled pages and in all of them.
 
-    Contexts are drawn from fixed lists, so there are under a thousand.
+    Contexts are drawn from fixed lists, so there are under two thousand.
     """
 
     counts: dict[Context, tuple[int, int]] = field(default_factory=dict)
@@ -118,7 +120,7 @@ def _prior(context: Context) -> float:
     if context.zone == "outside" or context.is_furniture:
         return 0.5 if context.is_tag and context.zone == "unmarked" else 1 - _SUREST
     if not context.is_tag:
-        return _WORD_PRIORS[context.name]
+        return _WORD_PRIORS[context.name] * (1 if context.is_central else _PERIPHERY_FACTOR)
     return 0.9 if context.name in _TEXT_TAGS else 0.7 if context.name in LISTS else 0.1
 
 

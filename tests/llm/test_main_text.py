@@ -4,7 +4,7 @@ import html
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from codeassay.llm.html_tokens import read_page
@@ -30,14 +30,20 @@ STORY = (
 STORY_TEXT = f"A title\n{FIRST} inline &é<p>\none thing\ntwo things\n{SECOND}\nEnd."
 MENU = "<ul>" + "<li><a href=x>Some link</a></li>" * 6 + "</ul>"
 COMMENTS = f"<section id=comments><article><p>{NOISE * 9}</p></article></section>"
+FRAGMENTS = "<p>|</p>|<![|<script>|<nav>|<h1>|<article>|<div role=main>|</div>|<li>|<a/>".split("|")
 LAYOUTS = [
     f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{STORY}</article>{COMMENTS}",
     f"<div><p>{NOISE}</p></div><main>{STORY}{COMMENTS}</main><aside><p>{NOISE}</p></aside>",
     f"<div>{MENU}</div><div>Accept all</div><div>{STORY}</div><div>{MENU}</div><div>© Us</div>",
     f"<div class=cookieNotice><p>{NOISE}</div><div>{STORY}</div><div id=footer><p>{NOISE}</div>",
+    f"<div role=main><div>{STORY}</div></div><div><p>{NOISE}</p></div>",
     f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}</table>",
     f"<body class='has-sidebar comments-open'><form><nav>Home</nav><div>{STORY}</div></form>",
     f"<article>{STORY}</article><div><div><article><a href=x>Read on</a></article></div></div>",
+    f"<div><div>{STORY}</div><div>{f'<div><div>Ann</div><p>{NOISE}</p></div>' * 4}</div></div>",
+    f"<article>{STORY}</article><section>{f'<article><p>{NOISE * 5}</article>' * 2}</section>",
+    f"<article>{STORY}{MENU}<article><p>{NOISE}</p></article></article>",
+    f"<div>{STORY}</div><div><div><article><p>Also worth a look.</p></article></div></div>",
 ]
 
 
@@ -64,7 +70,8 @@ def test_the_scan_finds_the_highest_sum(scores):
     assert sum(scores[best_region(scores)]) == max(sum(scores[a:b]) for a in ends for b in ends)
 
 
-@given(st.lists(st.sampled_from([*"<>/&#;![]-?='\" ap", "<p>", "</p>", "<![", "<script>"])))
+@settings(max_examples=1_000)
+@given(st.lists(st.sampled_from([*"<>/&#;![]-?='\" ap", *FRAGMENTS])))
 def test_any_markup_is_read(pieces):
     assert all(token.size >= 0 for token in read_page("".join(pieces)))
 
