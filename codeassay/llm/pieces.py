@@ -85,7 +85,8 @@ class PieceModel:
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.surfaces)))
         data, offsets = from_binary(self.surfaces.take(pc.if_else(known, ids, None)).fill_null(b""))
         texts = as_binary(data, offsets[id_offsets])
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        unprefixed = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), unprefixed, texts)
 
     def _segment(self, parts: pa.Array) -> pa.Array:
         """The ids along the best path through each part's lattice."""
@@ -134,7 +135,8 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
     stored = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = range(stored.get_piece_size())
-    special = {n for n in ids if stored.is_control(n) or stored.is_unknown(n) or stored.is_unused(n)}
+    kinds = stored.is_control, stored.is_unknown, stored.is_unused
+    special = {number for is_of_kind in kinds for number in filter(is_of_kind, ids)}
     scores = [stored.get_score(number) for number in ids]
     if all(score.is_integer() for score in scores):
         ranked = [number for number in ids if number not in special and not stored.is_byte(number)]
@@ -163,8 +165,8 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
 def decode_tokens(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``.
 
-    A null list gives an empty text. Null, special and unknown ids are skipped, and bytes that aren't
-    valid UTF-8 become U+FFFD.
+    A null list gives an empty text. Null, special and unknown ids are skipped, and bytes that
+    aren't valid UTF-8 become U+FFFD.
     """
     shared = share(rows.sparkSession, model)
 

@@ -11,8 +11,8 @@ documents it starts at a cover position.
 3. The words under the later windows are cut out.
 
 Occurrences travel in packed blocks, to buckets whose number grows with the corpus. A task settles
-its own repeats and sends on one holder of each, so a passage that a third of the corpus shares is no
-hot key. Windows count as equal if they agree in their bucket and in 64 more bits of hash, which
+its own repeats and sends on one holder of each, so a passage that a third of the corpus shares is
+no hot key. Windows count as equal if they agree in their bucket and in 64 more bits of hash, which
 makes under one mistake in 30 trillion windows.
 """
 
