@@ -4,7 +4,7 @@ A file's mentions are grouped by variable. Each rule is a condition on one menti
 that its group gives.
 """
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,36 +76,26 @@ def _gives_value_at(mention: Column) -> Column:
     )
 
 
-def _with_facts(group: Column, file: Column) -> Column:
-    """The mentions of one variable, each with the ``facts`` about that variable."""
+def _facts(group: Column) -> Column:
+    """What the mentions of one variable say about it."""
 
     def having(usage: str) -> Column:
         return F.filter(group, lambda mention: mention["usage"].endswith(usage))
 
-    def informed(mention: Column, known: Column) -> Column:
-        assigns = holds(known["assigning_scopes"], mention["scope"])
-        return mention.withField("facts", known["facts"]).withField("is_assigned_here", assigns)
-
-    facts = record(
+    return record(
         is_bound=F.exists(group, _binds),
         is_used=F.exists(group, _reads),
         valued_at=F.sort_array(F.array_compact(F.transform(group, _gives_value_at))),
         imported_at=F.array_min(having("import")["moment"]),
         handlers=having("handler"),
         deletions=having("delete"),
-        file=file,
-    )
-    assigning_scopes = F.filter(group, lambda m: ~m["at_home"] & _binds(m))["scope"]
-    return let(
-        record(facts=facts, assigning_scopes=assigning_scopes),
-        lambda known: F.transform(group, lambda mention: informed(mention, known)),
+        assigning_scopes=F.filter(group, lambda m: ~m["at_home"] & _binds(m))["scope"],
     )
 
 
-def _unbound_read_rules(read: Column) -> dict[str, Rule]:
+def _unbound_read_rules(read: Column, facts: Column, file: Column) -> dict[str, Rule]:
     """Only the order in the source counts, whatever the branches and loops."""
-    moment, facts, file = read["moment"], read["facts"], read["facts"]["file"]
-    scope_kind = scopes.kind_of_scope(read["scope"])
+    moment, scope_kind = read["moment"], scopes.kind_of_scope(read["scope"])
 
     def covers(span: Column) -> Column:
         return (span["moment"] <= moment) & (moment < span["ends"])
@@ -141,15 +131,15 @@ def _unbound_read_rules(read: Column) -> dict[str, Rule]:
     }
 
 
-def _rules(mention: Column) -> dict[str, Rule]:
-    usage, facts = mention["usage"], mention["facts"]
-    scope_kind = scopes.kind_of_scope(mention["scope"])
+def _rules(mention: Column, facts: Column, file: Column) -> dict[str, Rule]:
+    usage, scope_kind = mention["usage"], scopes.kind_of_scope(mention["scope"])
+    is_assigned_here = holds(facts["assigning_scopes"], mention["scope"])
     in_module, in_function = scope_kind == "module", scope_kind == "function"
     is_unused, never_has_value = ~facts["is_used"], F.array_size(facts["valued_at"]) == 0
     return {
-        **_unbound_read_rules(mention),
+        **_unbound_read_rules(mention, facts, file),
         "undefined_export": Rule(
-            (usage == "export") & ~facts["is_bound"] & ~facts["file"]["has_star_import"],
+            (usage == "export") & ~facts["is_bound"] & ~file["has_star_import"],
             "__all__ lists '{name}', which the module doesn't define",
             is_error=True,
         ),
@@ -171,7 +161,7 @@ def _rules(mention: Column) -> dict[str, Rule]:
             "local '{name}' is annotated and never used",
         ),
         "needless_declaration": Rule(
-            usage.isin("global", "nonlocal") & ~in_module & ~mention["is_assigned_here"],
+            usage.isin("global", "nonlocal") & ~in_module & ~is_assigned_here,
             "'{name}' is declared global or nonlocal where nothing assigns it",
         ),
     }
@@ -180,9 +170,17 @@ def _rules(mention: Column) -> dict[str, Rule]:
 @cache
 def check() -> Check:
     """The rules applied to a row parsed with ``PARTS`` and resolved for all ``ROLES``."""
+    rules = {}
+
+    def hits_in(group: Column, file: Column, facts: Column) -> Column:
+        of_variable = check_each(group, lambda mention: _rules(mention, facts, file))
+        rules.update(of_variable.rules)
+        return of_variable.hits
+
+    def hits(file: Column) -> Column:
+        def of_group(group: Column) -> Column:
+            return let(_facts(group), partial(hits_in, group, file))
 
-    def informed(file: Column) -> Column:
-        variables = grouped(_mentions(), "variable")
-        return F.flatten(F.transform(variables, lambda group: _with_facts(group, file)))
+        return F.flatten(F.transform(grouped(_mentions(), "variable"), of_group))
 
-    return check_each(let(_file_facts(), informed), _rules)
+    return Check(let(_file_facts(), hits), rules)

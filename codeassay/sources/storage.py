@@ -109,14 +109,6 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a small folder; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Save a small value as one JSON file."""
     file_system, location = _locate(spark, path)

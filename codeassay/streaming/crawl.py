@@ -9,7 +9,7 @@ from codeassay.operators.partitioning import cached
 from codeassay.operators.versions import FETCH_ORDER
 from codeassay.schemas import LABELED_COLUMNS, PATH_KEY, RAW_COLUMNS
 from codeassay.settings import Thresholds
-from codeassay.streaming.base import StreamJob, stored_for
+from codeassay.streaming.base import StreamJob
 
 _TEXT_KEY = {"content_key": "binary", "content_hash": "string", "file_id": "bigint"}
 

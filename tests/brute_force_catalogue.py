@@ -5,6 +5,7 @@ import __future__
 import ast
 import string
 from collections import defaultdict
+from itertools import starmap
 
 from tests.brute_force import BUILT_INS, FUNCTIONS, _Names, tree_of
 
@@ -249,11 +250,12 @@ def unbound_reads(tree):
     context = _Context(tree)
     declared = {name for scope in context.scope_of.values() for name in scope.declared}
     deletions = [(n, s) for n, s in context.reads if isinstance(n.ctx, ast.Del)]
+    lambdas = {context.scope_of[n.body] for n in ast.walk(tree) if isinstance(n, ast.Lambda)}
     for read, scope in context.reads:
         predefined = scope.kind == "module" and read.id in {*BUILT_INS, "__file__"}
         if scope.kind not in ("module", "function") or read.id not in scope.bound - declared:
             continue
-        if predefined or any(_is_exempt(*step) for step in context.way_up(read)):
+        if predefined or scope in lambdas or any(starmap(_is_exempt, context.way_up(read))):
             continue
         moments = (_binds_at(context, binder, read) for binder in context.binders[read.id, scope])
         if not (before := [at for at in moments if at and at <= _start(read)]):

@@ -52,7 +52,7 @@ def test_the_wider_catalogue(spark):
     ]
     assert counted(catalogue_findings(code_table(spark, texts))) == [
         (0, "needless_declaration", NAMES // 4),
-        (1, "used_before_assignment", NAMES),
+        (1, "use_before_assignment", NAMES),
     ]
 
 
