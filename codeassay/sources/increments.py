@@ -131,14 +131,15 @@ class KeyedTable(IncrementalTable):
         return self._lookup(batch, self._state().parts)
 
     def _lookup(self, batch: DataFrame, parts: Sequence[Part]) -> DataFrame:
-        rows, keys = self._rows(parts), batch.select(*self.key)
+        rows, keys = self._written(parts), batch.select(*self.key)
         if not parts:
             return rows
         size = keys.count()
         if size <= MAX_PUSHED_VALUES:
             prefixes = {prefix for (prefix,) in keys.select(self._prefix()).collect()}
             rows = rows.where(F.col("key_prefix").isin(prefixes))
-        return rows.join(broadcast_if_small(keys, row_bound=size), list(self.key), "left_semi")
+        found = rows.join(broadcast_if_small(keys, row_bound=size), list(self.key), "left_semi")
+        return self._current(found, parts)
 
     def _prefix(self) -> Column:
         return F.shiftrightunsigned(F.xxhash64(*self.key), 64 - _PREFIX_BITS).cast("int")
@@ -147,9 +148,14 @@ class KeyedTable(IncrementalTable):
         columns = {name: self.columns[name] for name in self.key} | {"write_no": "bigint"}
         return self._scan([part for part in parts if part.replaced], columns, "/replaced")
 
-    def _rows(self, parts: Sequence[Part]) -> DataFrame:
+    def _written(self, parts: Sequence[Part]) -> DataFrame:
         columns = {**self.columns, "key_prefix": "int", "write_no": "bigint"}
-        rows = self._scan(parts, columns, "/rows")
+        return self._scan(parts, columns, "/rows")
+
+    def _rows(self, parts: Sequence[Part]) -> DataFrame:
+        return self._current(self._written(parts), parts)
+
+    def _current(self, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
         if not (count := sum(part.replaced for part in parts)):
             return rows
         replaced = broadcast_if_small(self._replaced(parts), row_bound=count)

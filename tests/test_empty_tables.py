@@ -20,6 +20,7 @@ FIXED_ROWS = {
     "model_verdict_agreement": 9,
     "parse_error_rate": 1,
     "profile_labeled_dataset": 17,
+    "run_output_inventory": 7,
     "top_label_correlations": 26,
     "train_and_compare_models": 3,
     "verdict_confusion_matrix": 9,

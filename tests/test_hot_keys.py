@@ -3,8 +3,10 @@
 from pyspark.sql import functions as F
 
 from codeassay.operators import versions
-from codeassay.operators.partitioning import first_per_group, with_previous
+from codeassay.operators.partitioning import with_previous
+from codeassay.plans import upsert
 from codeassay.schemas import PATH_KEY
+from codeassay.sources import increments
 from codeassay.sources.tables import read_table
 from tests.support import assert_same, records, tuples
 
@@ -22,13 +24,21 @@ def test_a_long_history_is_shared_evenly_among_tasks(spark):
     assert tuples(pairs) == [(number - 3, number) for number in range(3, ROWS, 3)]
 
 
-def test_small_and_large_crawls_merge_alike(spark, data_dir, monkeypatch):
-    stored = first_per_group(read_table(spark, data_dir, "labeled_files"), PATH_KEY, ["file_id"])
+def test_small_and_large_crawls_merge_alike(spark, data_dir, monkeypatch, tmp_path):
+    stored = read_table(spark, data_dir, "labeled_files")
     hot, is_hot = stored.first(), F.col("file_id") % 3 == 0
     fetches = read_table(spark, data_dir, "raw_code").withColumns(
         {column: F.when(is_hot, hot[column]).otherwise(F.col(column)) for column in PATH_KEY}
     )
-    by_broadcast = records(versions.merge_crawl(stored, fetches))
+
+    def merged(folder):
+        dataset = upsert.LabeledDataset(spark, str(tmp_path / folder))
+        dataset.load(stored)
+        return records(dataset.merge(fetches))
+
+    by_broadcast = merged("small")
     assert {row["outcome"] for row in by_broadcast} == {"inserted", "updated", "kept"}
-    monkeypatch.setattr(versions, "MAX_BROADCAST_ROWS", 0)
-    assert_same(versions.merge_crawl(stored, fetches), by_broadcast)
+    monkeypatch.setattr(increments, "MAX_PUSHED_VALUES", 0)
+    for module in (increments, upsert):
+        monkeypatch.setattr(module, "broadcast_if_small", lambda rows, **_: rows.hint("merge"))
+    assert_same(merged("large"), by_broadcast)
