@@ -127,10 +127,8 @@ def hamming_links(
     buckets, nodes = crowded.agg(F.count("*"), F.sum("size")).first()
     crowded = broadcast_if_small(crowded, row_bound=buckets)
 
-    tasks = max(
-        count * len(masks) // layout.task_rows,
-        fingerprints.sparkSession.sparkContext.defaultParallelism,
-    )
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(count * len(masks) // layout.task_rows, partitions)
     links = _search_buckets(members.join(crowded, "bucket", "left_anti"), radius, tasks)
     if not buckets:
         return links
