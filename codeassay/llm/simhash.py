@@ -87,11 +87,12 @@ def drop_near_duplicates(
     """
     keyed = docs.select(document_key().alias("doc_id"), "text")
     groups = near_duplicate_groups(keyed, shingle_words, radius, layout)
-    winners = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    winners = groups.where("doc_id = component_id").select("doc_id.*")
+    key = [document_key()[name].alias(name) for name in winners.columns]
+    rows = docs.select(*key, F.struct("*").alias("row"))
     # Rows that agree in id and text differ at most in their other columns, which then decide.
-    distinct = first_per_group(rows, ["key"], [F.to_json(F.col("row").dropFields("text"))])
-    return distinct.join(winners, "key", "left_semi").select("row.*")
+    distinct = first_per_group(rows, winners.columns, [F.to_json(F.col("row").dropFields("text"))])
+    return distinct.join(winners, winners.columns, "left_semi").select("row.*")
 
 
 def with_components(

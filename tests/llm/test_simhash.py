@@ -17,6 +17,7 @@ from codeassay.llm.simhash import (
     near_duplicate_groups,
     with_components,
 )
+from codeassay.session import temporarily
 from codeassay.sources.tables import small_table
 from tests.llm.support import (
     ODD_DOCUMENTS,
@@ -27,7 +28,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same, records, stored, tuples
+from tests.support import assert_same, physical_plan, records, stored, tuples
 
 
 def fingerprint_of(text):
@@ -140,5 +141,13 @@ def test_odd_rows(spark):
     )
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(drop_near_duplicates(documents(spark, [(1, "a"), (2, "a")])))
+    # Two shuffles of fingerprints find the winners, which then meet the texts by rank.
+    assert plan.count("Exchange hashpartitioning") == 4
+    assert plan.count("Exchange hashpartitioning(rank") == 2
+
+
 def test_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
