@@ -1,7 +1,15 @@
-"""A table keyed by 64-bit hashes, for looking up whole arrays of them."""
+"""A table and a filter keyed by 64-bit hashes, for looking up whole arrays of them."""
+
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Spark's bitmaps have 2 ** 15 bits each.
+_PAGE_BITS = 15
 
 
 class HashTable:
@@ -20,3 +28,33 @@ class HashTable:
         rows = self.keys.get_indexer(keys.view(np.int64))
         values = self.values[rows] if len(self) else np.zeros(len(rows), self.values.dtype)
         return np.where(rows >= 0, values, default)
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """One mark for each value of a key's first ``bits`` bits, so its size is fixed.
+
+    It never denies a key that it was given. The fuller it gets, the more others it lets through.
+    """
+
+    bits: int
+    marks: np.ndarray
+
+    @classmethod
+    def empty(cls, bits: int) -> Self:
+        """A filter that denies every key."""
+        return cls(bits, np.zeros(1 << max(bits, _PAGE_BITS) >> 3, np.uint8))
+
+    def with_keys(self, rows: DataFrame) -> Self:
+        """This filter with the ``key`` of every row added. Only the marks are collected."""
+        slot = F.shiftrightunsigned("key", 64 - self.bits)
+        page = F.bitmap_construct_agg(slot % (1 << _PAGE_BITS))
+        pages = self.marks.reshape(-1, 1 << _PAGE_BITS >> 3).copy()
+        for number, marks in rows.groupBy(F.shiftright(slot, _PAGE_BITS)).agg(page).collect():
+            pages[number] |= np.frombuffer(marks, np.uint8)
+        return type(self)(self.bits, pages.ravel())
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """Marks the keys that may have been added."""
+        slots = (keys.view(np.uint64) >> np.uint64(64 - self.bits)).view(np.int64)
+        return (self.marks[slots >> 3] >> (slots.astype(np.uint8) & 7) & 1).view(bool)

@@ -28,13 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeassay.llm.batches import combined, map_chunks, spread_texts, with_computed
+from codeassay.llm.blocks import BLOCKS, pack, unpack
 from codeassay.llm.documents import attach, document_key, store_step
 from codeassay.llm.ragged import (
     SPANS,
     as_binary,
-    changes,
     covered,
-    from_binary,
     from_lists,
     marked_spans,
     offsets_of,
@@ -51,7 +50,6 @@ BUCKET_ROWS = 1 << 20
 _PLACE = [("position", "<i4"), ("settled", "?")]
 _ANCHOR = np.dtype([("hash", "<u4"), ("holder", "<i8"), *_PLACE])
 _WINDOW = np.dtype([("hash", "<u8"), ("rank", "<i8"), ("text_hash", "<i8"), *_PLACE])
-_BLOCKS = "bucket bigint, block binary"
 _BYTES_PER_WORD = 4
 
 
@@ -184,22 +182,22 @@ def _repeats(
             yield _blocks(found, own, np.where(spare, own, routes), buckets)
 
     def judge(blocks: pa.Table) -> pa.Table:
-        found = _unpack(blocks, layout)
+        found = unpack(blocks, layout)
         repeats = found[list(result.names)][found["settled"] | is_repeat(found)].astype(result)
         own, home = _hash_of(repeats, result.names), _hash_of(repeats, holder)
         return pa.table(_blocks(repeats, own, home, buckets))
 
     def gather(blocks: pa.Table) -> pa.Table:
-        repeats = _unpack(blocks, result)
+        repeats = unpack(blocks, result)
         by_holder = pa.table({name: repeats[name] for name in result.names}).group_by(holder, False)
         lists = by_holder.aggregate([("position", "list")])
         return lists.rename_columns({"position_list": "positions"})
 
     schema = ", ".join([*(f"{name} bigint" for name in holder), "positions array<int>"])
     return (
-        map_chunks(texts, send, _BLOCKS)
+        map_chunks(texts, send, BLOCKS)
         .groupBy("bucket")
-        .applyInArrow(judge, _BLOCKS)
+        .applyInArrow(judge, BLOCKS)
         .groupBy("bucket")
         .applyInArrow(gather, schema)
     )
@@ -214,17 +212,7 @@ def _blocks(records: np.ndarray, own: np.ndarray, routes: np.ndarray, buckets: i
 
     ``own`` is a hash of each record's holder and position. Repeated rows agree in it, and go once.
     """
-    order = np.flatnonzero(~pd.Series(own).duplicated().to_numpy())
-    targets = ((routes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = order[np.argsort(targets[order], kind="stable")]
-    firsts = np.flatnonzero(changes(targets[order]))
-    packed = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
-    blocks = as_binary(packed.ravel(), np.append(firsts, len(order)) * records.itemsize)
-    return {"bucket": targets[order[firsts]].astype(np.int64), "block": blocks.cast(pa.binary())}
-
-
-def _unpack(blocks: pa.Table, layout: np.dtype) -> np.ndarray:
-    return from_binary(blocks["block"].combine_chunks())[0].view(layout)
+    return pack(records, routes, buckets, ~pd.Series(own).duplicated().to_numpy())
 
 
 def _word_numbers(words: Words, positions: pa.Array) -> np.ndarray:

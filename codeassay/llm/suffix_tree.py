@@ -1,21 +1,22 @@
 """Score texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-Tokens are a text's words, lower-cased in A to Z, and then one end token, which is also the context
-of the first word. Tokens and contexts are identified by 64-bit hashes.
-
-- The root is the add-one distribution over the whole vocabulary. It is a table that grows with the
-  corpus: its most frequent words are broadcast, and all others are joined.
-- The tree grows one level per pass over all training texts. As in the published method, a context
-  is a candidate if it makes up a least share of the tokens.
-- A candidate is retained if its next-token distribution diverges enough from its suffix's.
+- The root is the add-one distribution over the whole vocabulary.
+- The tree grows one level per pass over all training texts. A context is a candidate if some token
+  follows it often enough to estimate, and is retained if its next-token distribution diverges
+  enough from its suffix's.
 - Distributions are smoothed by absolute discounting, and back off to the suffix for tokens that are
   rare or unseen after the context. Each adds up to 1.
 - A token is scored in the state of the longest retained suffix of what precedes it.
+
+The tree is a table of runs of tokens, and grows with the corpus without any bound. Each run has a
+*lift*: what it changes in the log probability of its last token, against the next shorter state,
+plus what backing off from it costs the token after. A text's score is its score under the root plus
+the lifts of all its runs. The commonest runs are broadcast, and all others are joined.
 """
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
@@ -23,91 +24,111 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeassay.llm.batches import combined, map_chunks, share, spread_texts, with_computed
+from codeassay.llm.batches import share, spread_texts, with_computed
 from codeassay.llm.documents import store_step
-from codeassay.llm.lookup import HashTable
-from codeassay.llm.ragged import as_lists, offsets_of, sums
-from codeassay.llm.words import Words, chain
-
-_END = np.uint64(1)
-_NO_CONTEXT = np.uint64(0)
-_COMBINED_TOKENS = 1 << 22
+from codeassay.llm.lookup import HashTable, KeyFilter
+from codeassay.llm.ragged import as_lists, offsets_of, owners_of, sums
+from codeassay.llm.runs import candidate_runs, count_tokens, frequent_runs, tokens_of
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How the tree is grown.
 
-    Contexts have up to ``max_depth`` tokens. A run of tokens is frequent if it makes up
-    ``min_share`` of the training tokens, so a level has at most ``1 / min_share`` of them. A
-    context is retained if its count times its divergence, in nats, reaches ``min_divergence``.
-    Smoothing takes ``discount`` from each count, and gives the suffix that and ``concentration``
-    more. ``broadcast_words`` bounds the part of the vocabulary that is broadcast, and changes no
-    score.
+    Contexts have up to ``max_depth`` tokens. A token is listed after a context if it was seen there
+    ``min_count`` times, in a corpus of any size. A context is retained if its count times its
+    divergence, in nats, reaches ``min_divergence``. Smoothing takes ``discount`` from each count,
+    and gives the suffix that and ``concentration`` more.
+
+    Tasks are sent at most ``broadcast_runs`` runs, and a filter of ``2 ** filter_bits`` bits that
+    saves shuffling runs which the tree can't have. Neither changes a score.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
+    min_count: int = 5
     min_divergence: float = 2.0
     discount: float = 0.9
     concentration: float = 10.0
-    broadcast_words: int = 1_000_000
+    broadcast_runs: int = 1_000_000
+    filter_bits: int = 27
 
 
 @dataclass(frozen=True)
-class Level:
-    """The retained contexts of one length.
-
-    ``lifts`` has log10 P(token | context) / P(token) for the tokens listed after a context. Other
-    tokens have their probability after the suffix, times the context's weight in ``backoffs``.
-    """
+class Crown:
+    """The part of a tree that every task holds: its commonest runs, and a filter of the others."""
 
-    backoffs: HashTable
+    counts: HashTable
     lifts: HashTable
+    frequent: KeyFilter
+    depth: int
+
+    def scan(self, texts: pa.Array) -> dict:
+        """Add up each text's common runs, and list the keys of the ``rare`` ones to look up."""
+        tokens, offsets = tokens_of(texts)
+        found = [(tokens, owners_of(np.diff(offsets)))]
+        for runs in islice(candidate_runs(tokens, offsets, self.frequent), self.depth):
+            likely = np.flatnonzero(self.frequent.may_hold(runs.keys))
+            found.append((runs.keys[likely], runs.owners[likely]))
+        keys, owners = map(np.concatenate, zip(*found))
+        lifts = self.lifts.get(keys, np.nan)
+        rare = np.flatnonzero(np.isnan(lifts))
+        lifts[rare] = 0.0
+        rare = rare[np.argsort(owners[rare], kind="stable")]
+        rare_offsets = offsets_of(np.bincount(owners[rare], minlength=len(texts)))
+        return {
+            "n_tokens": np.diff(offsets),
+            "n_known": sums((counts := self.counts.get(tokens, 0)) > 0, offsets),
+            "log_counts": sums(np.log10(counts + 1), offsets, float),
+            "lift": np.bincount(owners, lifts),
+            "rare": as_lists(keys[rare].view(np.int64), rare_offsets),
+        }
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. ``vocabulary`` is the stored table (key, n) of all training tokens."""
+    """A fitted model.
 
-    vocabulary: DataFrame
+    ``runs`` is the stored table (key, n, is_token, lift), in which a retained context has a second
+    row for its back-off. ``contexts`` has the stored table of those for each length.
+    """
+
+    runs: DataFrame
+    contexts: list[DataFrame]
     train_tokens: int
     distinct_tokens: int
-    common_counts: HashTable
-    levels: list[Level]
+    crown: Crown
 
     def retained_contexts(self) -> list[int]:
         """How many contexts of each length, from 1, passed the divergence test."""
-        return [len(level.backoffs) for level in self.levels]
-
-
-@dataclass(frozen=True)
-class _Grams:
-    """The frequent runs of one length: hash, last token, count, and that token's probability."""
-
-    hashes: np.ndarray
-    tokens: np.ndarray
-    counts: np.ndarray
-    probabilities: np.ndarray
-    root_probabilities: np.ndarray
+        return [level.count() for level in self.contexts]
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Fit on the whole ``text`` of all rows. Repeated rows count each time."""
     texts = spread_texts(docs.select("text"))
-    vocabulary = store_step(_count(texts, lambda texts: _tokens(texts)[0]), "vocabulary")
-    total, distinct, common_from = _summarise(vocabulary, settings.broadcast_words)
-    least = settings.min_share * total
-    common = vocabulary.where(F.col("n") >= min(least, common_from)).toArrow().sort_by("key")
-    keys, counts = common["key"].to_numpy().view(np.uint64), common["n"].to_numpy()
-
-    frequent = counts >= least
-    root = (counts[frequent] + 1) / (total + distinct + 1)
-    grams, levels = _Grams(keys[frequent], keys[frequent], counts[frequent], root, root), []
-    for depth in range(1, settings.max_depth + 1):
-        level, grams = _grow(grams, *_frequent_extensions(texts, grams, depth, least), settings)
+    vocabulary = store_step(count_tokens(texts), "vocabulary")
+    distinct, total = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
+    root = (F.col("n") + 1) / (total + distinct + 1)
+    level = vocabulary.where(F.col("n") >= settings.min_count).withColumn("probability", root)
+    frequent = KeyFilter.empty(settings.filter_bits).with_keys(level)
+
+    levels, contexts = [], []
+    for length in range(2, settings.max_depth + 2):
+        shared = share(docs.sparkSession, frequent)
+        runs = frequent_runs(texts, length, settings.min_count, shared, total)
+        suffixes = level.select("key", "probability").toDF("suffix", "before")
+        runs = store_step(runs.join(suffixes, "suffix").drop("suffix"), "runs")
+        shared.destroy()
+        contexts.append(store_step(_retained_contexts(runs, level, settings), "contexts"))
+        level = store_step(_smoothed(runs, contexts[-1], settings), "level")
         levels.append(level)
-    return SuffixTree(vocabulary, total, distinct, HashTable(keys, counts), levels)
+        frequent = frequent.with_keys(level)
+
+    parts = [part.select("key", "n", "lift") for part in (*levels, *contexts)]
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    runs = reduce(stack, parts, vocabulary.withColumn("is_token", F.lit(True)))
+    runs = runs.fillna({"is_token": False, "lift": 0.0})
+    return SuffixTree(runs, contexts, total, distinct, _crown(runs, frequent, settings))
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -117,43 +138,32 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     tokens seen in training. A null or blank text is just the end token. All unseen words share one
     probability, so under a tree fitted on no rows every text scores 0.
     """
-    shared = share(docs.sparkSession, (tree.common_counts, tree.levels))
-
-    def score(texts: pa.Array) -> dict:
-        common_counts, levels = shared.value
-        tokens, offsets = _tokens(texts)
-        lifts = np.zeros(len(tokens))
-        for level, (contexts, grams) in zip(levels, _contexts(tokens, offsets)):
-            lifts = level.lifts.get(grams, lifts + level.backoffs.get(contexts, 0.0))
-        counts = common_counts.get(tokens, 0)
-        rare = counts == 0
-        return {
-            "n_tokens": np.diff(offsets),
-            "lift": sums(lifts, offsets, float),
-            "log_counts": sums(np.log10(counts + 1), offsets, float),
-            "rare": as_lists(tokens[rare].view(np.int64), offsets_of(sums(rare, offsets))),
-        }
-
+    crown = share(docs.sparkSession, tree.crown)
     rest = F.struct("*").withField("text", F.lit(None).cast("string"))
     rows = spread_texts(docs).select("text", rest.alias("row"))
-    schema = "n_tokens bigint, lift double, log_counts double, rare array<bigint>"
-    scanned = with_computed(rows, score, schema).drop("text")
+    schema = "n_tokens bigint, n_known bigint, log_counts double, lift double, rare array<bigint>"
+    scanned = with_computed(rows, lambda texts: crown.value.scan(texts), schema).drop("text")
     # Row numbers are stored with their rows, so a retried task can't mix them up.
     scanned = store_step(scanned.withColumn("row_no", F.monotonically_increasing_id()), "scanned")
     rare = (
         scanned.select("row_no", F.explode("rare").alias("key"))
-        .join(tree.vocabulary, "key")
+        .join(tree.runs.where("is_token or lift != 0"), "key")
         .groupBy("row_no")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("found_counts"))
+        .agg(
+            F.count_if("is_token").alias("rare_known"),
+            F.sum(F.when(F.col("is_token"), F.log10(F.col("n") + 1))).alias("rare_counts"),
+            F.sum("lift").alias("rare_lift"),
+        )
     )
     log_total = math.log10(tree.train_tokens + tree.distinct_tokens + 1)
-    base = F.col("log_counts") + F.zeroifnull("found_counts") - F.col("n_tokens") * log_total
+    base = F.col("log_counts") + F.zeroifnull("rare_counts") - F.col("n_tokens") * log_total
+    score = base + F.col("lift") + F.zeroifnull("rare_lift")
     results = {
         "n_tokens": F.col("n_tokens"),
-        "n_known": F.col("n_tokens") - F.array_size("rare") + F.zeroifnull("found"),
+        "n_known": F.col("n_known") + F.zeroifnull("rare_known"),
         "base_score": base,
-        "score": base + F.col("lift"),
-        "perplexity": F.pow(F.lit(10.0), -(base + F.col("lift")) / F.col("n_tokens")),
+        "score": score,
+        "perplexity": F.pow(F.lit(10.0), -score / F.col("n_tokens")),
     }
     row = F.col("row")
     for name, value in results.items():
@@ -162,103 +172,57 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     return scored.select("row.*").drop("text")
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts, and where each text's begin."""
-    words = Words.of(texts, lower=True)
-    return np.insert(words.hashes(), words.offsets[1:], _END), offsets_of(words.counts + 1)
-
-
-def _contexts(tokens: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For the lengths 1, 2, ...: the hash of each token's context, without and with the token."""
-    grams, at_start = tokens, _END
-    while True:
-        contexts = np.roll(grams, 1)
-        contexts[offsets[:-1]] = at_start
-        grams, at_start = chain(contexts, tokens), _NO_CONTEXT
-        yield contexts, grams
-
+def _retained_contexts(runs: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
+    """(key, n, freed, lift) of the contexts that pass the divergence test.
 
-def _count(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """(key, n) over all texts. Tasks count their own keys first, so a frequent one isn't hot."""
-
-    def count(chunks: Iterator[tuple]) -> Iterator[dict]:
-        for (keys,) in combined(((keys_of(texts),) for (texts,) in chunks), _COMBINED_TOKENS):
-            keys, counts = np.unique(keys.view(np.int64), return_counts=True)
-            yield {"key": keys, "n": counts}
-
-    by_task = map_chunks(texts, count, "key bigint, n bigint")
-    return by_task.groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _summarise(vocabulary: DataFrame, max_words: int) -> tuple[int, int, int]:
-    """All tokens, the distinct ones, and a count that no more than ``max_words`` of them reach."""
-    bands = vocabulary.groupBy(F.length(F.bin("n"))).agg(F.count("*"), F.sum("n")).collect()
-    total, distinct, common_from = 0, 0, 1
-    for bits, words, tokens in sorted(bands, reverse=True):
-        total, distinct = total + tokens, distinct + words
-        if distinct > max_words:
-            common_from = max(common_from, 1 << bits)
-    return total, distinct, common_from
+    A run's ``before`` is the probability of its last token in the next shorter state. ``freed`` is
+    the count that smoothing hands to that state, and ``lift`` the log of the back-off weight.
+    """
+    n, prior = F.col("n"), settings.concentration
+    # Each occurrence is left out of the estimate that scores it. Otherwise any context that was
+    # seen only a few times would seem to diverge.
+    listed = runs.groupBy(F.col("context").alias("key")).agg(
+        (prior + settings.discount * F.count("*")).alias("freed"),
+        F.sum(n).alias("listed"),
+        F.sum(n * F.ln(prior + (n - 1) / F.col("before"))).alias("of_listed"),
+        F.greatest(1 - F.sum("before"), F.lit(math.ulp(1.0))).alias("unlisted_before"),
+    )
+    unlisted, unlisted_before = n - F.col("listed"), F.col("unlisted_before")
+    of_unlisted = unlisted * F.ln(prior + F.greatest(unlisted - 1, F.lit(0)) / unlisted_before)
+    divergence = F.col("of_listed") + of_unlisted - n * F.ln(prior + n - 1)
+    backoff = (F.col("freed") + unlisted / unlisted_before) / (prior + n)
+    retained = listed.join(shorter.select("key", "n"), "key").where(
+        divergence >= settings.min_divergence
+    )
+    return retained.select("key", "n", "freed", F.log10(backoff).alias("lift"))
 
 
-def _frequent_extensions(
-    texts: DataFrame, grams: _Grams, depth: int, least: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The frequent runs of ``depth + 1`` tokens, as (context, suffix, count).
+def _smoothed(runs: DataFrame, contexts: DataFrame, settings: TreeSettings) -> DataFrame:
+    """(key, n, probability, lift). A run whose context wasn't retained changes nothing.
 
-    Context and suffix are the run without its last or first token, as rows of ``grams``. A run can
-    only be frequent if both are, so no other is shuffled.
+    A context has at most one run for each distinct word, and adaptive execution splits the join
+    where even those are many.
     """
-    size = max(len(grams.hashes), 1)
-    shared = share(texts.sparkSession, HashTable(grams.hashes, np.arange(len(grams.hashes))))
-
-    def pairs(texts: pa.Array) -> np.ndarray:
-        tokens, offsets = _tokens(texts)
-        runs = [tokens, *(runs for _, runs in islice(_contexts(tokens, offsets), depth - 1))][-1]
-        suffixes = shared.value.get(runs, -1)
-        contexts = np.roll(suffixes, 1)
-        if depth > 1:
-            contexts[offsets[:-1]] = -1
-        return (contexts * size + suffixes)[(contexts >= 0) & (suffixes >= 0)]
-
-    frequent = store_step(_count(texts, pairs).where(F.col("n") >= least), "frequent-runs")
-    shared.destroy()
-    frequent = frequent.toArrow().sort_by("key")
-    return *np.divmod(frequent["key"].to_numpy(), size), frequent["n"].to_numpy()
-
-
-def _grow(
-    grams: _Grams,
-    contexts: np.ndarray,
-    suffixes: np.ndarray,
-    counts: np.ndarray,
-    settings: TreeSettings,
-) -> tuple[Level, _Grams]:
-    """Smooth the distribution after each candidate context, and test it against its suffix's."""
-
-    def by_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(contexts, values, len(grams.counts))
-
-    discount, shorter = settings.discount, grams.probabilities[suffixes]
-    weight = grams.counts + settings.concentration
-    freed = settings.concentration + discount * by_context(None)
-    unlisted = grams.counts - by_context(counts)
-    unlisted_before = np.maximum(1 - by_context(shorter), np.finfo(float).eps)
-    listed = (counts - discount + freed[contexts] * shorter) / weight[contexts]
-    backoffs = (freed + unlisted / unlisted_before) / weight
-
-    # Each occurrence is left out of the estimate that scores it. Otherwise any context that was
-    # seen only a few times would seem to diverge.
-    others = np.where(counts > 1, counts - 1 - discount, -discount * shorter)
-    ratios = (others / shorter + freed[contexts]) / (weight[contexts] - 1)
-    unlisted_ratios = (freed + np.maximum(unlisted - 1, 0) / unlisted_before) / (weight - 1)
-    divergence = by_context(counts * np.log(ratios)) + unlisted * np.log(unlisted_ratios)
-    retained = divergence >= settings.min_divergence
-
-    tokens, root = grams.tokens[suffixes], grams.root_probabilities[suffixes]
-    hashes, kept = chain(grams.hashes[contexts], tokens), retained[contexts]
-    level = Level(
-        HashTable(grams.hashes[retained], np.log10(backoffs[retained])),
-        HashTable(hashes[kept], np.log10(listed[kept] / root[kept])),
+    before, weight = F.col("before"), F.col("seen") + settings.concentration
+    probability = (F.col("n") - settings.discount + F.col("freed") * before) / weight
+    states = contexts.toDF("context", "seen", "freed", "backoff")
+    return runs.join(states, "context", "left").select(
+        "key",
+        "n",
+        F.coalesce(probability, before).alias("probability"),
+        F.zeroifnull(F.log10(probability / before) - F.col("backoff")).alias("lift"),
     )
-    return level, _Grams(hashes, tokens, counts, np.where(kept, listed, shorter), root)
+
+
+def _crown(runs: DataFrame, frequent: KeyFilter, settings: TreeSettings) -> Crown:
+    """Collect the runs that reach a count which no more than ``broadcast_runs`` of them do."""
+    band = F.floor(4 * F.log2("n"))
+    lowest, held = math.inf, 0
+    for number, size in sorted(runs.groupBy(band).count().collect(), reverse=True):
+        if (held := held + size) <= settings.broadcast_runs:
+            lowest = number
+    token_count = F.max(F.when(F.col("is_token"), F.col("n")).otherwise(0))
+    common = runs.where(band >= lowest).groupBy("key").agg(token_count, F.sum("lift"))
+    keys, counts, lifts = (column.to_numpy() for column in common.toArrow().columns)
+    of_tokens = HashTable(keys[counts > 0], counts[counts > 0])
+    return Crown(of_tokens, HashTable(keys, lifts), frequent, settings.max_depth)

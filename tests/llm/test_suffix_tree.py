@@ -2,12 +2,13 @@
 
 import math
 import random
-from collections import Counter
-from dataclasses import replace
+from collections import Counter, defaultdict
+from functools import cache
 from itertools import product
 
 import pytest
 
+from codeassay.llm import runs
 from codeassay.llm.queries import UNIGRAM_SCORES_SQL, suffix_tree_scores
 from codeassay.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
 from tests.llm.support import (
@@ -49,20 +50,74 @@ def test_only_diverging_contexts_are_retained_and_the_longest_is_used(spark):
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     # With "?" for any unseen word, the texts up to this length hold nearly all of the mass.
     train = ["a", "a b", "a b a", "b", "", "b a"] * 200 + ["b b b", "a a"]
-    tree = fit_suffix_tree(documents(spark, enumerate(train)), TreeSettings(min_share=0.001))
+    tree = fit_suffix_tree(documents(spark, enumerate(train)), TreeSettings(min_count=4))
     assert all(tree.retained_contexts()[:2])
     texts = [" ".join(words) for size in range(10) for words in product("ab?", repeat=size)]
     assert 1 - 1e-5 < math.fsum(10**score for score in scores_of(spark, texts, tree)) <= 1
 
 
-def test_what_is_broadcast_changes_no_score(spark):
-    texts = [f"{prose(seed, 80)} {source(seed)}" for seed in range(150)]
-    docs, settings = documents(spark, enumerate(texts[:100])), TreeSettings(min_share=0.001)
-    everything, little = (
-        scores_of(spark, texts, fit_suffix_tree(docs, each))
-        for each in (settings, replace(settings, broadcast_words=10))
-    )
-    assert everything == pytest.approx(little, abs=1e-9)
+def brute_force_scores(train, texts, settings):
+    """The same model as dictionaries of words, walked from each token's longest context down."""
+    prior, discount = settings.concentration, settings.discount
+
+    def steps(text):
+        tokens = (" end", *words_of(ascii_lower(text)), " end")
+        for place in range(1, len(tokens)):
+            yield tokens[max(place - settings.max_depth, 0) : place], tokens[place]
+
+    after = defaultdict(Counter)
+    for context, token in (step for text in train for step in steps(text)):
+        for start in range(len(context) + 1):
+            after[context[start:]][token] += 1
+    whole = after[()].total() + len(after[()]) + 1
+
+    @cache
+    def state(context):
+        seen = after[context].total()
+        listed = {token: n for token, n in after[context].items() if n >= settings.min_count}
+        cells = [(n, probability(context[1:], token)) for token, n in listed.items()]
+        rest = seen - sum(listed.values()), 1 - sum(before for _, before in cells)
+        divergence = sum(
+            n * math.log((n - 1 + prior * before) / (seen - 1 + prior) / before)
+            for n, before in [*cells, rest]
+            if n
+        )
+        return divergence >= settings.min_divergence, seen, listed, rest[0] / rest[1]
+
+    def probability(context, token):
+        if not context:
+            return (after[()][token] + 1) / whole
+        before = probability(context[1:], token)
+        retained, seen, listed, unlisted = state(context)
+        own = listed[token] - discount if token in listed else unlisted * before
+        freed = prior + discount * len(listed)
+        return (own + freed * before) / (seen + prior) if retained else before
+
+    return [sum(math.log10(probability(*step)) for step in steps(text)) for text in texts]
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [TreeSettings(), TreeSettings(broadcast_runs=10, filter_bits=8)],
+    ids=["all broadcast", "nearly all joined, with a full filter"],
+)
+def test_scores_equal_brute_force_whatever_is_broadcast(spark, settings, monkeypatch):
+    monkeypatch.setattr(runs, "BUCKET_TOKENS", 500)
+    texts = [f"{prose(seed, 80)} {prose(seed % 9, 12)} {source(seed)}" for seed in range(150)]
+    texts = [None, "", "A"] * 6 + texts
+    tree = fit_suffix_tree(documents(spark, enumerate(texts[:120])), settings)
+    assert all(tree.retained_contexts())
+    assert len(tree.crown.lifts) <= settings.broadcast_runs
+    expected = brute_force_scores(texts[:120], texts, settings)
+    assert scores_of(spark, texts, tree) == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_rare_phrase_is_learned_however_much_else_there_is(spark):
+    filler = spark.range(4_000).selectExpr("id AS doc_id", "repeat('a b ', 1000) AS text")
+    tree = fit_suffix_tree(filler.union(documents(spark, enumerate(["seldom said"] * 5))))
+    assert tree.train_tokens > 8_000_000
+    said, unsaid = scores_of(spark, ["a seldom said a", "a said seldom a"], tree)
+    assert said - unsaid > 4
 
 
 def test_the_documents(spark, data_dir):
