@@ -1,11 +1,19 @@
 """Shuffle small fixed-size records in packed blocks, which costs far less than a row for each."""
 
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from codeassay.llm.batches import combined
 from codeassay.llm.ragged import as_binary, changes, from_binary
 
 BLOCKS = "bucket bigint, block binary"
+REQUEST = np.dtype([("key", "<i8"), ("holder", "<i8")])
 
 
 def pack(
@@ -27,3 +35,49 @@ def pack(
 def unpack(blocks: pa.Table, layout: np.dtype) -> np.ndarray:
     """The records of some blocks."""
     return from_binary(blocks["block"].combine_chunks())[0].view(layout)
+
+
+def requested_sums(requests: DataFrame, table: DataFrame, buckets: int) -> DataFrame:
+    """For each ``holder``, the sum of each value column of ``table`` over the keys it requests.
+
+    ``requests`` are blocks of ``REQUEST`` records, routed by their keys. A task holds one bucket of
+    the table at a time and streams the requests past it, so their number takes no memory.
+    """
+    values = [name for name in table.columns if name != "key"]
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = pd.DataFrame(columns=values, index=np.zeros(0, np.int64), dtype=float)
+        for turn, parts in groupby(_cut_at_turns(batches), lambda part: part["turn"][0].as_py()):
+            if turn % 2 == 0:
+                entries = pa.concat_tables(parts).select(["key", *values]).to_pandas()
+                entries = entries.groupby("key", sort=False).sum()
+                continue
+            records = (unpack(part, REQUEST) for part in parts)
+            for keys, holders in combined((each["key"], each["holder"]) for each in records):
+                rows = entries.index.get_indexer(keys)
+                groups, holders = pd.factorize(holders[rows >= 0])
+                found = entries.to_numpy(float)[rows[rows >= 0]]
+                sums = (np.bincount(groups, column).astype(float) for column in found.T)
+                yield pa.record_batch([holders, *sums], names=["holder", *values])
+
+    # Each bucket's entries take an even turn, and its requests the next one.
+    entries = table.withColumn("turn", 2 * _bucket_of(F.col("key"), buckets))
+    asking = requests.select((2 * F.col("bucket") + 1).alias("turn"), "block")
+    return (
+        entries.unionByName(asking, allowMissingColumns=True)
+        .repartition(F.shiftright("turn", 1))
+        .sortWithinPartitions("turn")
+        .mapInArrow(answer, ", ".join(["holder bigint", *(f"{name} double" for name in values)]))
+        .groupBy("holder")
+        .agg(*(F.sum(name).alias(name) for name in values))
+    )
+
+
+def _bucket_of(route: Column, buckets: int) -> Column:
+    return F.shiftrightunsigned(route, 32) % buckets
+
+
+def _cut_at_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for batch in batches:
+        starts = np.flatnonzero(changes(batch["turn"].to_numpy()))
+        yield from (pa.table(batch[start:end]) for start, end in pairwise([*starts, len(batch)]))

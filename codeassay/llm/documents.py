@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from codeassay.llm.batches import spread_texts, unused_name
 from codeassay.operators.partitioning import bounded_sample
 from codeassay.session import temporarily
-from codeassay.sources.storage import materialize
+from codeassay.sources.storage import materialize, write_table
 
 _LARGEST_ID = 2**63 - 1
 _SALTS = 256
@@ -70,7 +70,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int
     return texts.join(F.broadcast(sample), "doc_id").select("text", "label")
 
 
-def store_step(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows into the shared folder, and free the disk that their shuffles took."""
+def store_step(rows: DataFrame, purpose: str, scratch: str | None = None) -> DataFrame:
+    """Compute rows into the shared folder, and free the disk that their shuffles took.
+
+    Rows that are needed only for a while go to the caller's own ``scratch`` folder.
+    """
     with temporarily(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
-        return materialize(rows, purpose)
+        return write_table(rows, f"{scratch}/{purpose}") if scratch else materialize(rows, purpose)

@@ -6,6 +6,7 @@ without its first. Tokens and runs are identified by 64-bit hashes.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeassay.llm.batches import combined, map_chunks
@@ -25,6 +26,9 @@ from codeassay.llm.words import Words, chain
 # A bucket gets the runs of about this many tokens at most.
 BUCKET_TOKENS = 1 << 20
 
+# A counted run takes three times the bytes of a word, so only half of them are shuffled at a time.
+_COUNTING_PASSES = 2
+_PASS_BITS = 0xFF
 _END = np.uint64(1)
 _COMBINED_WORDS = 1 << 22
 _COUNTED = np.dtype([("context", "<u8"), ("suffix", "<u8"), ("n", "<u4")])
@@ -61,6 +65,17 @@ def candidate_runs(tokens: np.ndarray, offsets: np.ndarray, frequent: KeyFilter)
         yield Runs(keys, contexts, suffixes, owners)
 
 
+def pass_of[Keys: (np.ndarray, Column)](keys: Keys, passes: int) -> Keys:
+    """The pass that takes each key, where a job makes several to bound its scratch disk."""
+    low = keys.bitwiseAND(_PASS_BITS) if isinstance(keys, Column) else keys.astype(np.uint8)
+    return low % passes
+
+
+def bucket_count(spark: SparkSession, n_tokens: int) -> int:
+    """How many buckets a shuffle of one run for each of so many tokens needs."""
+    return max(n_tokens // BUCKET_TOKENS + 1, spark.sparkContext.defaultParallelism)
+
+
 def count_tokens(texts: DataFrame) -> DataFrame:
     """(key, n) over all texts. Tasks count their own tokens first, so a frequent one isn't hot."""
 
@@ -75,20 +90,22 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 def frequent_runs(
     texts: DataFrame, length: int, min_count: int, shorter: Broadcast, n_tokens: int
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """(key, context, suffix, n) of every run of ``length`` tokens seen ``min_count`` times or more.
 
     ``shorter`` is a filter of all shorter such runs, and ``n_tokens`` the size of the texts. Tasks
-    count their own runs first, so a frequent one isn't hot.
+    count their own runs first, so a frequent one isn't hot. The runs come in parts, which are to be
+    stored one after another.
     """
-    buckets = max(n_tokens // BUCKET_TOKENS + 1, texts.sparkSession.sparkContext.defaultParallelism)
+    buckets = bucket_count(texts.sparkSession, n_tokens // _COUNTING_PASSES)
 
-    def candidates(texts: pa.Array) -> tuple:
+    def candidates(texts: pa.Array, number: int) -> tuple:
         runs = next(islice(candidate_runs(*tokens_of(texts), shorter.value), length - 2, None))
-        return runs.keys, runs.contexts, runs.suffixes
+        due = np.flatnonzero(pass_of(runs.keys, _COUNTING_PASSES) == number)
+        return runs.keys[due], runs.contexts[due], runs.suffixes[due]
 
-    def send(chunks: Iterator[tuple]) -> Iterator[dict]:
-        for keys, contexts, suffixes in combined(candidates(texts) for (texts,) in chunks):
+    def send(number: int, chunks: Iterator[tuple]) -> Iterator[dict]:
+        for keys, contexts, suffixes in combined(candidates(texts, number) for (texts,) in chunks):
             keys, places, counts = _tally(keys)
             counted = np.rec.fromarrays([contexts[places], suffixes[places], counts], _COUNTED)
             yield pack(np.asarray(counted), keys, buckets)
@@ -101,8 +118,9 @@ def frequent_runs(
         columns = {"key": keys[enough], **halves, "n": counts[enough]}
         return pa.table({name: values.astype(np.int64) for name, values in columns.items()})
 
-    by_bucket = map_chunks(texts, send, BLOCKS).groupBy("bucket")
-    return by_bucket.applyInArrow(add_up, "key bigint, context bigint, suffix bigint, n bigint")
+    for number in range(_COUNTING_PASSES):
+        by_bucket = map_chunks(texts, partial(send, number), BLOCKS).groupBy("bucket")
+        yield by_bucket.applyInArrow(add_up, "key bigint, context bigint, suffix bigint, n bigint")
 
 
 def _tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:

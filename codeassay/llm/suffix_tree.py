@@ -11,24 +11,39 @@
 The tree is a table of runs of tokens, and grows with the corpus without any bound. Each run has a
 *lift*: what it changes in the log probability of its last token, against the next shorter state,
 plus what backing off from it costs the token after. A text's score is its score under the root plus
-the lifts of all its runs. The commonest runs are broadcast, and all others are joined.
+the lifts of all its runs. The commonest runs are broadcast, and others looked up by shuffle.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeassay.llm.batches import share, spread_texts, with_computed
+from codeassay.llm.batches import combined, map_chunks, share, spread_texts, with_computed
+from codeassay.llm.blocks import BLOCKS, REQUEST, pack, requested_sums
 from codeassay.llm.documents import store_step
 from codeassay.llm.lookup import HashTable, KeyFilter
-from codeassay.llm.ragged import as_lists, offsets_of, owners_of, sums
-from codeassay.llm.runs import candidate_runs, count_tokens, frequent_runs, tokens_of
+from codeassay.llm.ragged import owners_of, sums
+from codeassay.llm.runs import (
+    bucket_count,
+    candidate_runs,
+    count_tokens,
+    frequent_runs,
+    pass_of,
+    tokens_of,
+)
+from codeassay.sources.storage import scratch_folder
+
+_SUMS = ("n_known", "log_counts", "lift")
+
+_stack = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -55,34 +70,46 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class Crown:
-    """The part of a tree that every task holds: its commonest runs, and a filter of the others."""
+    """The part of a tree that every task holds: its commonest runs, and a filter of the others.
+
+    ``is_whole`` says that there are no others.
+    """
 
     counts: HashTable
     lifts: HashTable
     frequent: KeyFilter
     depth: int
+    is_whole: bool
 
-    def scan(self, texts: pa.Array) -> dict:
-        """Add up each text's common runs, and list the keys of the ``rare`` ones to look up."""
+    def add_up(self, texts: pa.Array) -> dict:
+        """Each text's tokens, and the sums over its common runs."""
         tokens, offsets = tokens_of(texts)
-        found = [(tokens, owners_of(np.diff(offsets)))]
-        for runs in islice(candidate_runs(tokens, offsets, self.frequent), self.depth):
-            likely = np.flatnonzero(self.frequent.may_hold(runs.keys))
-            found.append((runs.keys[likely], runs.owners[likely]))
-        keys, owners = map(np.concatenate, zip(*found))
-        lifts = self.lifts.get(keys, np.nan)
-        rare = np.flatnonzero(np.isnan(lifts))
-        lifts[rare] = 0.0
-        rare = rare[np.argsort(owners[rare], kind="stable")]
-        rare_offsets = offsets_of(np.bincount(owners[rare], minlength=len(texts)))
+        counts = self.counts.get(tokens, 0)
+        keys, owners = self._likely_runs(tokens, offsets)
         return {
             "n_tokens": np.diff(offsets),
-            "n_known": sums((counts := self.counts.get(tokens, 0)) > 0, offsets),
+            "n_known": sums(counts > 0, offsets),
             "log_counts": sums(np.log10(counts + 1), offsets, float),
-            "lift": np.bincount(owners, lifts),
-            "rare": as_lists(keys[rare].view(np.int64), rare_offsets),
+            "lift": np.bincount(owners, self.lifts.get(keys, 0.0)),
         }
 
+    def rare_runs(self, texts: pa.Array, number: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
+        """The key and the text of each other run that the tree may have, for one of the passes."""
+        keys, owners = self._likely_runs(*tokens_of(texts), number, passes)
+        rare = np.flatnonzero(np.isnan(self.lifts.get(keys, np.nan)))
+        return keys[rare], owners[rare]
+
+    def _likely_runs(
+        self, tokens: np.ndarray, offsets: np.ndarray, number: int = 0, passes: int = 1
+    ) -> tuple[np.ndarray, ...]:
+        due = np.flatnonzero(pass_of(tokens, passes) == number)
+        found = [(tokens[due], owners_of(np.diff(offsets))[due])]
+        for runs in islice(candidate_runs(tokens, offsets, self.frequent), self.depth):
+            due = np.flatnonzero(pass_of(runs.keys, passes) == number)
+            due = due[self.frequent.may_hold(runs.keys[due])]
+            found.append((runs.keys[due], runs.owners[due]))
+        return tuple(map(np.concatenate, zip(*found)))
+
 
 @dataclass(frozen=True)
 class SuffixTree:
@@ -115,18 +142,20 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     levels, contexts = [], []
     for length in range(2, settings.max_depth + 2):
         shared = share(docs.sparkSession, frequent)
-        runs = frequent_runs(texts, length, settings.min_count, shared, total)
         suffixes = level.select("key", "probability").toDF("suffix", "before")
-        runs = store_step(runs.join(suffixes, "suffix").drop("suffix"), "runs")
+        with scratch_folder(docs.sparkSession, "runs") as scratch:
+            parts = frequent_runs(texts, length, settings.min_count, shared, total)
+            parts = (part.join(suffixes, "suffix").drop("suffix") for part in parts)
+            stored = (store_step(part, str(number), scratch) for number, part in enumerate(parts))
+            runs = reduce(_stack, stored)
+            contexts.append(store_step(_retained_contexts(runs, level, settings), "contexts"))
+            level = store_step(_smoothed(runs, contexts[-1], settings), "level")
         shared.destroy()
-        contexts.append(store_step(_retained_contexts(runs, level, settings), "contexts"))
-        level = store_step(_smoothed(runs, contexts[-1], settings), "level")
         levels.append(level)
         frequent = frequent.with_keys(level)
 
     parts = [part.select("key", "n", "lift") for part in (*levels, *contexts)]
-    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    runs = reduce(stack, parts, vocabulary.withColumn("is_token", F.lit(True)))
+    runs = reduce(_stack, parts, vocabulary.withColumn("is_token", F.lit(True)))
     runs = runs.fillna({"is_token": False, "lift": 0.0})
     return SuffixTree(runs, contexts, total, distinct, _crown(runs, frequent, settings))
 
@@ -140,27 +169,17 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """
     crown = share(docs.sparkSession, tree.crown)
     rest = F.struct("*").withField("text", F.lit(None).cast("string"))
-    rows = spread_texts(docs).select("text", rest.alias("row"))
-    schema = "n_tokens bigint, n_known bigint, log_counts double, lift double, rare array<bigint>"
-    scanned = with_computed(rows, lambda texts: crown.value.scan(texts), schema).drop("text")
-    # Row numbers are stored with their rows, so a retried task can't mix them up.
-    scanned = store_step(scanned.withColumn("row_no", F.monotonically_increasing_id()), "scanned")
-    rare = (
-        scanned.select("row_no", F.explode("rare").alias("key"))
-        .join(tree.runs.where("is_token or lift != 0"), "key")
-        .groupBy("row_no")
-        .agg(
-            F.count_if("is_token").alias("rare_known"),
-            F.sum(F.when(F.col("is_token"), F.log10(F.col("n") + 1))).alias("rare_counts"),
-            F.sum("lift").alias("rare_lift"),
-        )
-    )
+    texts = spread_texts(docs).select("text", F.xxhash64("text").alias("holder"), rest.alias("row"))
+    schema = "n_tokens bigint, n_known bigint, log_counts double, lift double"
+    scanned = with_computed(texts, lambda texts: crown.value.add_up(texts), schema).drop("text")
+    if not tree.crown.is_whole:
+        scanned = _with_rare_runs(store_step(scanned, "scanned"), texts.drop("row"), tree, crown)
     log_total = math.log10(tree.train_tokens + tree.distinct_tokens + 1)
-    base = F.col("log_counts") + F.zeroifnull("rare_counts") - F.col("n_tokens") * log_total
-    score = base + F.col("lift") + F.zeroifnull("rare_lift")
+    base = F.col("log_counts") - F.col("n_tokens") * log_total
+    score = base + F.col("lift")
     results = {
         "n_tokens": F.col("n_tokens"),
-        "n_known": F.col("n_known") + F.zeroifnull("rare_known"),
+        "n_known": F.col("n_known").cast("bigint"),
         "base_score": base,
         "score": score,
         "perplexity": F.pow(F.lit(10.0), -score / F.col("n_tokens")),
@@ -168,8 +187,43 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, value)
-    scored = scanned.join(rare, "row_no", "left").select(row.alias("row"))
-    return scored.select("row.*").drop("text")
+    return scanned.select(row.alias("row")).select("row.*").drop("text")
+
+
+def _with_rare_runs(
+    scanned: DataFrame, texts: DataFrame, tree: SuffixTree, crown: Broadcast
+) -> DataFrame:
+    """Add the runs outside the crown to the sums of each text, which its hash ``holder`` names.
+
+    There are as many passes as lengths of runs, so each shuffles about one run per token at most.
+    """
+    passes = tree.crown.depth + 1
+    n_tokens = scanned.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
+    buckets = bucket_count(texts.sparkSession, max(n_tokens, tree.train_tokens) // passes)
+
+    def request(number: int, chunks: Iterator[tuple]) -> Iterator[dict]:
+        def of_chunk(texts: pa.Array, holders: pa.Array) -> tuple:
+            keys, owners = crown.value.rare_runs(texts, number, passes)
+            return keys, holders.to_numpy()[owners]
+
+        for keys, holders in combined(of_chunk(*chunk) for chunk in chunks):
+            records = np.rec.fromarrays([keys.view(np.int64), holders], REQUEST)
+            yield pack(np.asarray(records), keys, buckets)
+
+    is_token = F.col("is_token").cast("int")
+    table = tree.runs.where("is_token or lift != 0").select(
+        "key", is_token, is_token * F.log10(F.col("n") + 1), "lift"
+    )
+    parts = [scanned.select("holder", F.lit(1).alias("copies"))]
+    for number in range(passes):
+        requests = map_chunks(texts, partial(request, number), BLOCKS)
+        due = table.where(pass_of(F.col("key"), passes) == number).toDF("key", *_SUMS)
+        parts.append(store_step(requested_sums(requests, due, buckets), "rare-runs"))
+    # Each copy of a text has made the same requests.
+    per_copy = (F.zeroifnull(F.sum(name) / F.sum("copies")).alias(name) for name in _SUMS)
+    rare = reduce(_stack, parts).groupBy("holder").agg(F.struct(*per_copy).alias("rare"))
+    joined = scanned.join(store_step(rare, "rare-sums"), "holder")
+    return joined.withColumns({name: F.col(name) + F.col("rare")[name] for name in _SUMS})
 
 
 def _retained_contexts(runs: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -225,4 +279,5 @@ def _crown(runs: DataFrame, frequent: KeyFilter, settings: TreeSettings) -> Crow
     common = runs.where(band >= lowest).groupBy("key").agg(token_count, F.sum("lift"))
     keys, counts, lifts = (column.to_numpy() for column in common.toArrow().columns)
     of_tokens = HashTable(keys[counts > 0], counts[counts > 0])
-    return Crown(of_tokens, HashTable(keys, lifts), frequent, settings.max_depth)
+    is_whole = held <= settings.broadcast_runs
+    return Crown(of_tokens, HashTable(keys, lifts), frequent, settings.max_depth, is_whole)

@@ -127,13 +127,15 @@ def test_the_documents(spark, data_dir):
     assert gain > 0.1
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_runs", [1_000_000, 0])
+def test_odd_rows(spark, broadcast_runs):
     def tokens(text):
         return [*words_of(ascii_lower(text)), " end"]
 
     train = ODD_DOCUMENTS[::2]
     counts = Counter(token for _, text in train for token in tokens(text))
-    tree = fit_suffix_tree(with_clashing_columns(documents(spark, train)))
+    settings = TreeSettings(broadcast_runs=broadcast_runs)
+    tree = fit_suffix_tree(with_clashing_columns(documents(spark, train)), settings)
     found = records(score_texts(with_clashing_columns(documents(spark, ODD_DOCUMENTS)), tree))
     whole = counts.total() + len(counts) + 1
     expected = [
