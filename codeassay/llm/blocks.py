@@ -41,11 +41,13 @@ def requested_sums(requests: DataFrame, table: DataFrame, buckets: int) -> DataF
     """For each ``holder``, the sum of each value column of ``table`` over the keys it requests.
 
     ``requests`` are blocks of ``REQUEST`` records, routed by their keys. A task holds one bucket of
-    the table at a time and streams the requests past it, so their number takes no memory.
+    the table at a time and streams the requests past it, so their number takes no memory. Its
+    partial sums, at most one per request, return to their holders in blocks too.
     """
     values = [name for name in table.columns if name != "key"]
+    layout = np.dtype([("holder", "<i8"), *((name, "<f8") for name in values)])
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         entries = pd.DataFrame(columns=values, index=np.zeros(0, np.int64), dtype=float)
         for turn, parts in groupby(_cut_at_turns(batches), lambda part: part["turn"][0].as_py()):
             if turn % 2 == 0:
@@ -55,10 +57,17 @@ def requested_sums(requests: DataFrame, table: DataFrame, buckets: int) -> DataF
             records = (unpack(part, REQUEST) for part in parts)
             for keys, holders in combined((each["key"], each["holder"]) for each in records):
                 rows = entries.index.get_indexer(keys)
-                groups, holders = pd.factorize(holders[rows >= 0])
-                found = entries.to_numpy(float)[rows[rows >= 0]]
-                sums = (np.bincount(groups, column).astype(float) for column in found.T)
-                yield pa.record_batch([holders, *sums], names=["holder", *values])
+                found = np.flatnonzero(rows >= 0)
+                yield holders[found], *(entries[name].to_numpy()[rows[found]] for name in values)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in combined(hits(batches)):
+            sums = np.asarray(np.rec.fromarrays(_sums_by_holder(*found), layout))
+            yield pa.record_batch(pack(sums, sums["holder"].view(np.uint64), buckets))
+
+    def gather(blocks: pa.Table) -> pa.Table:
+        sums = unpack(blocks, layout)
+        return pa.table(_sums_by_holder(*(sums[name] for name in layout.names)), layout.names)
 
     # Each bucket's entries take an even turn, and its requests the next one.
     entries = table.withColumn("turn", 2 * _bucket_of(F.col("key"), buckets))
@@ -67,12 +76,17 @@ def requested_sums(requests: DataFrame, table: DataFrame, buckets: int) -> DataF
         entries.unionByName(asking, allowMissingColumns=True)
         .repartition(F.shiftright("turn", 1))
         .sortWithinPartitions("turn")
-        .mapInArrow(answer, ", ".join(["holder bigint", *(f"{name} double" for name in values)]))
-        .groupBy("holder")
-        .agg(*(F.sum(name).alias(name) for name in values))
+        .mapInArrow(answer, BLOCKS)
+        .groupBy("bucket")
+        .applyInArrow(gather, ", ".join(["holder bigint", *(f"{name} double" for name in values)]))
     )
 
 
+def _sums_by_holder(holders: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    groups, distinct = pd.factorize(holders)
+    return [distinct, *(np.bincount(groups, column) for column in columns)]
+
+
 def _bucket_of(route: Column, buckets: int) -> Column:
     return F.shiftrightunsigned(route, 32) % buckets
 

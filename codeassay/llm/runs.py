@@ -5,6 +5,7 @@ the first word. A run's *context* is the run without its last token, and its *su
 without its first. Tokens and runs are identified by 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
@@ -26,8 +27,8 @@ from codeassay.llm.words import Words, chain
 # A bucket gets the runs of about this many tokens at most.
 BUCKET_TOKENS = 1 << 20
 
-# A counted run takes three times the bytes of a word, so only half of them are shuffled at a time.
-_COUNTING_PASSES = 2
+# A counted run takes three times the bytes of a word, so a pass shuffles only this many per token.
+_RUNS_PER_TOKEN = 0.5
 _PASS_BITS = 0xFF
 _END = np.uint64(1)
 _COMBINED_WORDS = 1 << 22
@@ -89,19 +90,20 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def frequent_runs(
-    texts: DataFrame, length: int, min_count: int, shorter: Broadcast, n_tokens: int
+    texts: DataFrame, length: int, min_count: int, shorter: Broadcast, n_shorter: int, n_tokens: int
 ) -> Iterator[DataFrame]:
     """(key, context, suffix, n) of every run of ``length`` tokens seen ``min_count`` times or more.
 
-    ``shorter`` is a filter of all shorter such runs, and ``n_tokens`` the size of the texts. Tasks
-    count their own runs first, so a frequent one isn't hot. The runs come in parts, which are to be
-    stored one after another.
+    ``shorter`` is a filter of all shorter such runs. Those with one token less occur ``n_shorter``
+    times among the ``n_tokens`` of the texts, which bounds the candidates. Tasks count their own
+    runs first, so a frequent one isn't hot. The runs come in parts, to be stored one after another.
     """
-    buckets = bucket_count(texts.sparkSession, n_tokens // _COUNTING_PASSES)
+    passes = math.ceil(n_shorter / (_RUNS_PER_TOKEN * n_tokens)) if n_shorter else 1
+    buckets = bucket_count(texts.sparkSession, n_shorter // passes)
 
     def candidates(texts: pa.Array, number: int) -> tuple:
         runs = next(islice(candidate_runs(*tokens_of(texts), shorter.value), length - 2, None))
-        due = np.flatnonzero(pass_of(runs.keys, _COUNTING_PASSES) == number)
+        due = np.flatnonzero(pass_of(runs.keys, passes) == number)
         return runs.keys[due], runs.contexts[due], runs.suffixes[due]
 
     def send(number: int, chunks: Iterator[tuple]) -> Iterator[dict]:
@@ -118,7 +120,7 @@ def frequent_runs(
         columns = {"key": keys[enough], **halves, "n": counts[enough]}
         return pa.table({name: values.astype(np.int64) for name, values in columns.items()})
 
-    for number in range(_COUNTING_PASSES):
+    for number in range(passes):
         by_bucket = map_chunks(texts, partial(send, number), BLOCKS).groupBy("bucket")
         yield by_bucket.applyInArrow(add_up, "key bigint, context bigint, suffix bigint, n bigint")
 

@@ -143,8 +143,9 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     for length in range(2, settings.max_depth + 2):
         shared = share(docs.sparkSession, frequent)
         suffixes = level.select("key", "probability").toDF("suffix", "before")
+        n_shorter = level.agg(F.zeroifnull(F.sum("n"))).first()[0]
         with scratch_folder(docs.sparkSession, "runs") as scratch:
-            parts = frequent_runs(texts, length, settings.min_count, shared, total)
+            parts = frequent_runs(texts, length, settings.min_count, shared, n_shorter, total)
             parts = (part.join(suffixes, "suffix").drop("suffix") for part in parts)
             stored = (store_step(part, str(number), scratch) for number, part in enumerate(parts))
             runs = reduce(_stack, stored)
@@ -195,9 +196,9 @@ def _with_rare_runs(
 ) -> DataFrame:
     """Add the runs outside the crown to the sums of each text, which its hash ``holder`` names.
 
-    There are as many passes as lengths of runs, so each shuffles about one run per token at most.
+    Few tokens lie outside the crown, so with a pass per level each shuffles up to one run a token.
     """
-    passes = tree.crown.depth + 1
+    passes = max(tree.crown.depth, 1)
     n_tokens = scanned.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
     buckets = bucket_count(texts.sparkSession, max(n_tokens, tree.train_tokens) // passes)
 
