@@ -2,7 +2,8 @@
 
 The fingerprints of documents are joined with those of the items, and each hit is extended word by
 word. A benchmark of checked size is indexed once and broadcast, so the corpus is read once and
-never shuffled. A larger one is joined by shuffle, with the same result.
+never shuffled. A larger one is joined by shuffle, with the same result. There a hit is extended
+before it meets the items, so a phrase that many documents and many items use makes no pairs.
 """
 
 from collections.abc import Iterator
@@ -14,13 +15,17 @@ from pyspark.sql import functions as F
 
 from codeassay.llm.batches import map_chunks, share, spread_texts, with_computed
 from codeassay.llm.documents import attach, document_key, keep_where, salt_of, store_step
-from codeassay.llm.ragged import SPANS, as_lists, covered, marked_spans, sums
+from codeassay.llm.lookup import KeyFilter
+from codeassay.llm.ragged import SPANS, as_lists, covered, from_lists, marked_spans, sums
 from codeassay.llm.winnowing import ItemIndex, Winnowing, plain_words
+from codeassay.llm.words import Words, gram_hashes, mix
 
 # An index takes about three times the bytes of its items' text.
 MAX_BROADCAST_BYTES = 16 << 20
 
 _BYTES_PER_ITEM = 64
+# The filter of a large benchmark's fingerprints takes 16 MB.
+_FILTER_BITS = 27
 
 
 def find_contamination(
@@ -40,8 +45,7 @@ def find_contamination(
     item with a null id hits words, but isn't listed. With no items, nothing is contaminated.
     """
     items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).where("text != ''")
-    id_type = items.schema["item_id"].dataType.simpleString()
-    schema = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<{id_type}>"
+    schema = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<{_id_type(items)}>"
     size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 0
     match = _match_by_broadcast if size <= max_broadcast_bytes else _match_by_shuffle
     return match(spread_texts(docs), items, winnowing, schema).withColumns(
@@ -61,6 +65,38 @@ def drop_contaminated(
     )
 
 
+def shared_windows(docs: DataFrame, items: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """(holder, start, end, item_id) for each place in a document that has a window of an item.
+
+    ``holder`` is the hash of the document's key. Only fingerprints that pass a filter of the items'
+    are extended and shuffled, and a window that many documents have is split by a salt.
+    """
+    wanted = store_step(_item_windows(items, winnowing), "item-windows")
+    lengths = [row.length for row in wanted.select("length").distinct().collect()]
+    known = share(docs.sparkSession, _item_fingerprints(items, winnowing))
+
+    def extended_hits(chunks: Iterator[tuple]) -> Iterator[dict]:
+        for texts, holders in chunks:
+            words = plain_words(texts)
+            hashes = words.hashes()
+            for length in lengths:
+                starts, prints = winnowing.fingerprints(words, hashes, length)
+                hits = starts[known.value.may_hold(mix(prints))]
+                firsts, passages = winnowing.extend(words, hashes, hits, length)
+                yield {
+                    "passage": passages.view(np.int64),
+                    "holder": holders.take(words.owners[firsts]),
+                    "start": words.positions[firsts],
+                }
+
+    texts = docs.select("text", F.xxhash64(document_key()))
+    held = map_chunks(texts, extended_hits, "passage bigint, holder bigint, start int")
+    held = store_step(held.distinct().withColumn("salt", salt_of("holder")), "document-windows")
+    wanted = held.select("passage", "salt").distinct().join(wanted, "passage")
+    end = (F.col("start") + F.col("length")).alias("end")
+    return held.join(wanted, ["passage", "salt"]).select("holder", "start", end, "item_id")
+
+
 def _match_by_broadcast(
     docs: DataFrame, items: DataFrame, winnowing: Winnowing, schema: str
 ) -> DataFrame:
@@ -72,51 +108,54 @@ def _match_by_broadcast(
 def _match_by_shuffle(
     docs: DataFrame, items: DataFrame, winnowing: Winnowing, schema: str
 ) -> DataFrame:
-    """Bring to each document only the items with which it shares a fingerprint."""
-    numbered = items.distinct().withColumn("item", F.monotonically_increasing_id())
-    items = store_step(numbered, "items")
-    candidates = (
-        _sharing_a_fingerprint(docs, items, winnowing)
-        .join(items, "item")
-        .groupBy("holder")
-        .agg(F.collect_list(F.struct("item", "item_id", "text")).alias("items"))
-    )
+    """Bring to each document the places and the items of its own windows, and nothing else."""
+    places = F.collect_set(F.struct("start", "end")).alias("places")
+    findings = F.struct(places, F.collect_set("item_id").alias("item_ids"))
+    by_holder = shared_windows(docs, items, winnowing).groupBy("holder").agg(findings)
 
-    def hits(texts: pa.Array, lists: pa.Array) -> dict:
-        listed = lists.flatten()
-        listed = listed.take(np.unique(listed.field("item").to_numpy(), return_index=True)[1])
-        return _hits(texts, ItemIndex(listed.field("text"), winnowing), listed.field("item_id"))
+    def hits(texts: pa.Array, places: pa.Array, item_ids: pa.Array) -> dict:
+        words, (windows, offsets) = plain_words(texts), from_lists(places)
+        firsts = np.repeat(words.offsets[:-1], np.diff(offsets))
+        hit = covered(len(words), *(firsts + edge.to_numpy() for edge in windows.flatten()))
+        return _findings(words, hit, as_lists(*from_lists(item_ids)))
 
-    joined, listed = attach(docs, candidates, F.xxhash64(document_key()))
-    return with_computed(joined, hits, schema, "text", listed).drop(listed)
+    joined, own = attach(docs, store_step(by_holder, "hits"), F.xxhash64(document_key()))
+    return with_computed(joined, hits, schema, "text", own.places, own.item_ids).drop(own)
 
 
-def _sharing_a_fingerprint(docs: DataFrame, items: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """Distinct (holder, item). A fingerprint that many documents have is split by a salt."""
+def _item_fingerprints(items: DataFrame, winnowing: Winnowing) -> KeyFilter:
+    """A filter of the items' fingerprints. They are minima, so they are scrambled to fill it."""
 
-    def of_items(chunks: Iterator[tuple]) -> Iterator[dict]:
-        for texts, numbers in chunks:
+    def fingerprints(chunks: Iterator[tuple]) -> Iterator[dict]:
+        for (texts,) in chunks:
             words = plain_words(texts)
-            starts, prints = winnowing.of_items(words, words.hashes())
-            owners = words.owners[starts]
-            windows = winnowing.windows_of(words)[owners]
-            yield {"print": prints.view(np.int64), "item": numbers.take(owners), "window": windows}
+            yield {"key": mix(winnowing.of_items(words, words.hashes())[1]).view(np.int64)}
 
-    schema = "print bigint, item bigint, window int"
-    wanted = store_step(map_chunks(items.select("text", "item"), of_items, schema), "item-prints")
-    lengths = [row.window for row in wanted.select("window").distinct().collect()]
+    keys = map_chunks(items.select("text"), fingerprints, "key bigint")
+    return KeyFilter.empty(_FILTER_BITS).with_keys(keys)
 
-    def of_documents(chunks: Iterator[tuple]) -> Iterator[dict]:
-        for texts, holders in chunks:
+
+def _item_windows(items: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """Distinct (passage, length, item_id), where ``passage`` is the hash of a window."""
+
+    def windows(chunks: Iterator[tuple]) -> Iterator[dict]:
+        for texts, item_ids in chunks:
             words = plain_words(texts)
-            starts, prints = winnowing.of_documents(words, words.hashes(), lengths)
-            yield {"print": prints.view(np.int64), "holder": holders.take(words.owners[starts])}
+            hashes, lengths = words.hashes(), winnowing.windows_of(words)[words.owners]
+            for length in np.unique(lengths).tolist():
+                firsts = np.flatnonzero((lengths == length) & (words.remaining >= length))
+                yield {
+                    "passage": gram_hashes(hashes, firsts, length).view(np.int64),
+                    "length": lengths[firsts],
+                    "item_id": item_ids.take(words.owners[firsts]),
+                }
 
-    texts = docs.select("text", F.xxhash64(document_key()))
-    held = map_chunks(texts, of_documents, "print bigint, holder bigint")
-    held = store_step(held.withColumn("salt", salt_of("holder")), "document-prints")
-    wanted = held.select("print", "salt").distinct().join(wanted, "print")
-    return held.join(wanted, ["print", "salt"]).select("holder", "item").distinct()
+    schema = f"passage bigint, length int, item_id {_id_type(items)}"
+    return map_chunks(items.select("text", "item_id"), windows, schema).distinct()
+
+
+def _id_type(items: DataFrame) -> str:
+    return items.schema["item_id"].dataType.simpleString()
 
 
 def _hits(texts: pa.Array, index: ItemIndex, item_ids: pa.Array) -> dict:
@@ -128,9 +167,13 @@ def _hits(texts: pa.Array, index: ItemIndex, item_ids: pa.Array) -> dict:
         pairs = np.union1d(pairs, words.owners[starts] * stride + items)
     owners, items = np.divmod(pairs, stride)
     offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+    return _findings(words, hit, as_lists(item_ids.take(items), offsets))
+
+
+def _findings(words: Words, hit: np.ndarray, item_ids: pa.Array) -> dict:
     return {
         "n_words": words.counts,
         "n_hit": sums(hit, words.offsets),
         "hit_spans": marked_spans(hit, words.offsets),
-        "item_ids": as_lists(item_ids.take(items), offsets),
+        "item_ids": item_ids,
     }

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from codeassay.llm.ragged import changes, ranges, slabs
+from codeassay.llm.ragged import changes, covered, ranges, slabs
 from codeassay.llm.words import NOT_LOWER_ALPHANUMERIC, Words, chain, gram_hashes
 
 _FILTER_BITS = 22
@@ -72,6 +72,15 @@ class Winnowing:
             found.append((starts[own], prints[own]))
         return _concatenate(found)
 
+    def extend(
+        self, words: Words, hashes: np.ndarray, starts: np.ndarray, window: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the hash of each whole window around the k-grams at ``starts``."""
+        reach = np.minimum(words.positions[starts], max(window - self.gram, 0))
+        around = covered(len(words), starts - reach, starts + 1)
+        firsts = np.flatnonzero(around & (words.remaining >= window))
+        return firsts, gram_hashes(hashes, firsts, window)
+
     def windows_of(self, items: Words) -> np.ndarray:
         """Each item's window length: an item shorter than the usual window is one window."""
         return np.minimum(items.counts, self.window)

@@ -7,7 +7,13 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
-from codeassay.llm.decontamination import MAX_BROADCAST_BYTES, drop_contaminated, find_contamination
+from codeassay.llm import decontamination
+from codeassay.llm.decontamination import (
+    MAX_BROADCAST_BYTES,
+    drop_contaminated,
+    find_contamination,
+    shared_windows,
+)
 from codeassay.llm.queries import BENCHMARK_OVERLAP_SQL, benchmark_overlap
 from codeassay.llm.winnowing import Winnowing, plain_words
 from codeassay.sources.tables import small_table
@@ -21,7 +27,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same, records
+from tests.support import assert_same, records, tuples
 
 BOTH_JOINS = pytest.mark.parametrize(
     "limit", [MAX_BROADCAST_BYTES, -1], ids=["broadcast", "shuffle"]
@@ -89,6 +95,23 @@ def test_no_rows_or_no_items(spark, limit):
         assert_exact(records(find_contamination(*tables, Winnowing(), limit)), rows, items)
 
 
+def test_a_phrase_in_every_text_pairs_no_documents_with_items(spark):
+    phrase = prose("common", 9)
+    rows = [(i, f"before{i} {phrase} after{i}") for i in range(2_000)]
+    items = [(i, f"question{i} {phrase} answer{i}") for i in range(2_000)]
+    items.append((-1, f"{phrase} after7"))
+    found = shared_windows(documents(spark, rows), benchmark(spark, items), Winnowing())
+    assert tuples(found, "start", "end", "item_id") == [(1, 11, -1)]
+
+
+def test_a_full_filter_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_FILTER_BITS", 2)
+    rows = [(i, f"{prose(i, 40)} {prose(i % 7, 8 + i % 5)}") for i in range(10, 60)]
+    items = [(i, prose(i, 30)) for i in range(5)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), Winnowing(), -1)
+    assert_exact(records(found), rows, items)
+
+
 def test_two_sevenths_of_the_hashes_are_kept():
     words = plain_words(pa.array([LONG_TEXT]))
     starts, _ = Winnowing().fingerprints(words, words.hashes(), 10)
