@@ -7,15 +7,16 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeassay.functions.arrays import record
+from codeassay.functions.arrays import record, total
 from codeassay.functions.numbers import percent
 from codeassay.operators.partitioning import broadcast_if_small
 from codeassay.settings import SplitSettings
 from codeassay.sources.storage import materialize, materialize_observed
 
-# Lots are counted in 4,096 ranges, so only that fraction of a class is ever sorted.
-_RANGE_SHIFT = 64 - 12
-_BORDER_KEY = ["label", "lot_range"]
+# A range of lots is cut into 4,096 narrower ones until it holds few enough to sort in a task.
+_RANGE_BITS = 12
+_MAX_SORTED_LOTS = 100_000
+_CLASS_COLUMNS = ["label", "class_index", "size", "quota"]
 
 
 def _class_index(label: str) -> Column:
@@ -39,14 +40,14 @@ def with_class_index(labeled: DataFrame, column: str) -> DataFrame:
 def with_quotas(classes: DataFrame, share: Fraction) -> DataFrame:
     """Share ceil(share * n) test places among rows of (label, size) by largest remainder."""
     everything = Window.partitionBy()
-    total, claim = F.col("total"), F.col("places") * F.col("size").cast("decimal(19, 0)")
-    wanted = total.cast("decimal(19, 0)") * share.numerator + (share.denominator - 1)
-    by_remainder = F.row_number().over(Window.orderBy(F.desc(claim % total), "label"))
-    left_over = F.col("places") - F.sum(_whole_times(claim, total)).over(everything)
+    whole, claim = F.col("total"), F.col("places") * F.col("size").cast("decimal(19, 0)")
+    wanted = whole.cast("decimal(19, 0)") * share.numerator + (share.denominator - 1)
+    by_remainder = F.row_number().over(Window.orderBy(F.desc(claim % whole), "label"))
+    left_over = F.col("places") - F.sum(_whole_times(claim, whole)).over(everything)
     return (
         classes.withColumn("total", F.sum("size").over(everything))
         .withColumn("places", _whole_times(wanted, F.lit(share.denominator)))
-        .withColumn("quota", _whole_times(claim, total) + (by_remainder <= left_over).cast("int"))
+        .withColumn("quota", _whole_times(claim, whole) + (by_remainder <= left_over).cast("int"))
         .drop("total", "places")
     )
 
@@ -60,7 +61,14 @@ def _lot(seed: int) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), F.col("file_id").cast("bigint"))
 
 
-def _border() -> Column:
+def _histograms(lots: DataFrame, shift: int) -> DataFrame:
+    """Each label's ``histogram``: its lots counted in ranges of ``2 ** shift``, in order."""
+    bars = lots.groupBy("label", F.shiftright("lot", shift).alias("lot_range")).count()
+    histogram = F.sort_array(F.collect_list(F.struct("lot_range", "count")))
+    return bars.groupBy("label").agg(histogram.alias("histogram"))
+
+
+def _border(quota: Column) -> Column:
     """The range in which a class's quota runs out, and the place in it of the last lot taken."""
 
     def advance(border: Column, bar: Column) -> Column:
@@ -69,8 +77,7 @@ def _border() -> Column:
         )
         return F.when(border["place"] > border["lots"], further).otherwise(border)
 
-    zero = F.lit(0).cast("bigint")
-    start = record(lot_range=zero, place=F.col("quota"), lots=zero)
+    start = record(lot_range=F.lit(None).cast("bigint"), place=quota, lots=F.lit(0).cast("bigint"))
     return F.aggregate("histogram", start, advance)
 
 
@@ -96,33 +103,44 @@ class StratifiedSplit:
         """Find the cutoffs that give every class exactly its quota.
 
         Ranking a whole class would sort it in one task. A histogram of the lots shows in which
-        narrow range the quota runs out, and only that range is ranked.
+        narrow range the quota runs out. While that range is crowded, a histogram of it narrows it
+        further, and only the last one is ranked.
         """
-        lot = _lot(settings.seed)
-        lots = rows.select(
-            F.col(by).alias("label"),
-            lot.alias("lot"),
-            F.shiftright(lot, _RANGE_SHIFT).alias("lot_range"),
-        )
-        histogram = F.sort_array(F.collect_list(F.struct("lot_range", "count")))
+        lots = rows.select(F.col(by).alias("label"), _lot(settings.seed).alias("lot"))
+        shift, most_lots = 64 - _RANGE_BITS, F.zeroifnull(F.max("lots"))
         borders, totals = materialize_observed(
-            lots.groupBy("label", "lot_range")
-            .count()
-            .groupBy("label")
-            .agg(F.sum("count").alias("size"), histogram.alias("histogram"))
+            _histograms(lots, shift)
+            .withColumn("size", total(F.col("histogram.count")))
             .transform(with_quotas, settings.test_share)
-            .withColumns({"class_index": _class_index("label"), "border": _border()})
-            .select("label", "class_index", "size", "quota", "border.lot_range", "border.place"),
+            .withColumns({"class_index": _class_index("label"), "border": _border(F.col("quota"))})
+            .select(*_CLASS_COLUMNS, "border.*"),
             "borders",
             n_classes=F.count("*"),
             n_train=F.zeroifnull(F.sum(F.col("size") - F.col("quota"))),
             n_test=F.zeroifnull(F.sum("quota")),
+            crowd=most_lots,
         )
+
+        def lots_in(borders: DataFrame, shift: int) -> DataFrame:
+            ranged = lots.withColumn("lot_range", F.shiftright("lot", shift))
+            borders = broadcast_if_small(borders, row_bound=totals["n_classes"])
+            return ranged.join(borders, ["label", "lot_range"])
+
+        crowd = totals.pop("crowd")
+        while crowd > _MAX_SORTED_LOTS and shift >= _RANGE_BITS:
+            finer = _histograms(lots_in(borders, shift), shift - _RANGE_BITS)
+            narrowed = borders.join(finer, "label", "left")
+            narrowed = narrowed.withColumn("border", _border(F.col("place")))
+            borders, found = materialize_observed(
+                narrowed.select(*_CLASS_COLUMNS, "border.*"), "borders", crowd=most_lots
+            )
+            crowd, shift = found["crowd"], shift - _RANGE_BITS
+
         cutoff = F.get(F.sort_array(F.collect_list("lot")), F.max("place") - 1)
         classes = (
-            lots.join(broadcast_if_small(borders, row_bound=totals["n_classes"]), _BORDER_KEY)
+            lots_in(borders, shift)
             .unionByName(borders, allowMissingColumns=True)
-            .groupBy("label", "class_index", "size", "quota")
+            .groupBy(*_CLASS_COLUMNS)
             .agg(cutoff.alias("cutoff"))
         )
         return cls(by, settings.seed, materialize(classes, "classes"), **totals)

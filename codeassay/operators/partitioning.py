@@ -91,14 +91,10 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     This is ``lag`` for groups too large for one task. Rows are cut into evenly filled ranges of
     (keys, order), each range is lagged by itself, and only the last row of each range crosses to
-    the next one. The ranges are stored, so that a lost executor can't redraw their borders.
+    the next one.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with cached(rows):
-        ranged = rows.repartitionByRange(*keys, *order).select(
-            *keys, F.spark_partition_id().alias("range_no"), F.struct(*rows.columns).alias("row")
-        )
-        ranged = materialize(ranged, "ranges")
+    ranged = _stored_ranges(rows, keys, order)
     piece = [*keys, "range_no"]
     row_order = [f"row.{column}" for column in order]
     across_ranges = Window.partitionBy(*keys).orderBy("range_no")
@@ -118,6 +114,36 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
 
 
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str
+) -> DataFrame:
+    """Add the ``running_total`` of ``amount`` up to each row of a group, and the ``group_total``.
+
+    This is a cumulative window for groups too large for one task. Each range of (keys, order) is
+    added up by itself, and starts from the sums of the ranges before it. Null keys form a group.
+    """
+    ranged = _stored_ranges(rows, keys, order).withColumn("piece", F.struct(*keys, "range_no"))
+    added, group = F.sum(f"row.{amount}"), Window.partitionBy(*(f"piece.{key}" for key in keys))
+    totals = ranged.groupBy("piece").agg(added.alias("own"))
+    totals = totals.select(
+        "piece",
+        (F.sum("own").over(group.orderBy("piece.range_no")) - F.col("own")).alias("before"),
+        F.sum("own").over(group).alias("group_total"),
+    )
+    in_range = Window.partitionBy("piece").orderBy(*(f"row.{column}" for column in order))
+    running = (F.col("before") + added.over(in_range)).alias("running_total")
+    return ranged.join(totals, "piece").select("row.*", running, "group_total")
+
+
+def _stored_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """(keys, range_no, row), stored so that a lost executor can't redraw the ranges' borders."""
+    with cached(rows):
+        ranged = rows.repartitionByRange(*keys, *order).select(
+            *keys, F.spark_partition_id().alias("range_no"), F.struct(*rows.columns).alias("row")
+        )
+        return materialize(ranged, "ranges")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several actions. Lost blocks are recomputed from lineage."""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from codeassay.functions.literals import strings
 from codeassay.functions.numbers import nan_to_null, round_quotient
+from codeassay.operators.partitioning import broadcast_if_small, with_running_total
+from codeassay.sources.storage import materialize_observed
 from codeassay.sources.tables import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -44,41 +46,45 @@ def _long_form(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Da
 
 
 def _ranked_histogram(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Each distinct value with its frequency, and the size and exact quartiles of its group.
+    """Each distinct value with its frequency, and the size, mean and exact quartiles of its group.
 
-    Counting equal values first leaves the windows a group's distinct values instead of its rows.
-    These features are counts and small ratios, so those stay few however large the corpus gets.
+    Equal values are counted first, and the distinct ones are ranked range by range. So no task
+    holds a whole group, even if all its values differ.
     """
-    group = Window.partitionBy(*by, "feature")
+    keys, value, files = [*by, "feature"], F.col("value"), F.col("files")
 
     def value_at(place: Column) -> Column:
-        return F.min(F.when(F.col("up_to_here") > place, F.col("value"))).over(group)
+        return F.min(F.when(F.col("running_total") > place, value))
 
     def interpolated(share: float) -> Column:
-        place = share * (F.col("files") - 1)
+        place = share * (files - 1)
         low, high = value_at(F.floor(place)), value_at(F.ceil(place))
         return low + (high - low) * (place - F.floor(place))
 
-    return (
+    histogram = (
         _long_form(rows, columns, by)
-        .where(F.col("value").isNotNull())
-        .groupBy(*by, "feature", "value")
+        .where(value.isNotNull())
+        .groupBy(*keys, "value")
         .agg(F.count("*").alias("frequency"))
-        .withColumn("up_to_here", F.sum("frequency").over(group.orderBy("value")))
-        .withColumn("files", F.sum("frequency").over(group))
-        .withColumns({name: interpolated(share) for name, share in QUARTILES.items()})
+        .transform(with_running_total, keys, ["value"], "frequency")
+        .withColumns({"group": F.struct(*keys), "files": F.col("group_total")})
+    )
+    figures = histogram.groupBy("group", "files").agg(
+        (F.sum(value * F.col("frequency")) / files).alias("mean"),
+        *(interpolated(share).alias(name) for name, share in QUARTILES.items()),
     )
+    figures, found = materialize_observed(figures, "quartiles", groups=F.count("*"))
+    figures = broadcast_if_small(figures, row_bound=found["groups"])
+    return histogram.select("group", *keys, "value", "frequency").join(figures, "group")
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles; one row per column, always."""
     value, frequency, files = F.col("value"), F.col("frequency"), F.max("files")
-    mean = F.sum(value * frequency).over(Window.partitionBy("feature")) / F.col("files")
     squares = F.sum(frequency * (value - F.col("mean")) ** 2)
     every_feature = small_table(rows.sparkSession, [(c,) for c in columns], "feature string")
     return (
         _ranked_histogram(rows, columns, by=())
-        .withColumn("mean", mean)
         .unionByName(every_feature, allowMissingColumns=True)
         .groupBy("feature")
         .agg(

@@ -1,9 +1,12 @@
 """A key that holds a third of all rows neither overloads a task nor changes a result."""
 
+import numpy as np
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from codeassay.operators import versions
-from codeassay.operators.partitioning import with_previous
+from codeassay.operators import classes, statistics
+from codeassay.operators.partitioning import with_previous, with_running_total
 from codeassay.plans import upsert
 from codeassay.schemas import PATH_KEY
 from codeassay.sources import increments
@@ -13,10 +16,16 @@ from tests.support import assert_same, records, tuples
 ROWS = 30_000
 
 
-def test_a_long_history_is_shared_evenly_among_tasks(spark):
+@pytest.fixture
+def numbers(spark):
+    """A range of ids, in a session that leaves small shuffle partitions apart."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(ROWS).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    return session.range(ROWS)
+
+
+def test_a_long_history_is_shared_evenly_among_tasks(numbers):
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     linked = with_previous(rows, ["key"], ["id"]).withColumn("task", F.spark_partition_id())
     loads = linked.groupBy("task").agg(F.count("*"), F.count("previous"))
     assert max(load for _, load, _ in tuples(loads)) < ROWS / 5
@@ -24,6 +33,35 @@ def test_a_long_history_is_shared_evenly_among_tasks(spark):
     assert tuples(pairs) == [(number - 3, number) for number in range(3, ROWS, 3)]
 
 
+def test_running_totals_of_a_large_group_are_shared_among_tasks(numbers):
+    rows = numbers.selectExpr("if(id % 9 > 0, NULL, id % 4) AS key", "id", "id % 5 AS amount")
+    found = with_running_total(rows, ["key"], ["id"], "amount")
+    group, added = Window.partitionBy("key"), F.sum("amount")
+    expected = rows.select("*", added.over(group.orderBy("id")), added.over(group))
+    assert tuples(found) == tuples(expected)
+    tasks = found.where("key is null and running_total >= 0").select(F.spark_partition_id())
+    assert len(set(tuples(tasks))) > 2
+
+
+def test_quartiles_of_distinct_values_are_exact_across_ranges(numbers):
+    rows = numbers.selectExpr("if(id % 9 > 0, NULL, 'rare') AS key", "tan(id) AS value_of")
+    found = statistics.box_statistics(rows, ["value_of"], ["key"])
+    quartiles, values = tuples(found, "key", *statistics.QUARTILES), tuples(rows)
+    assert [key for key, *_ in quartiles] == [None, "rare"]
+    for key, *own in quartiles:
+        expected = np.quantile([value for of, value in values if of == key], [0.25, 0.5, 0.75])
+        assert own == pytest.approx(expected, rel=1e-12)
+
+
+def test_narrowing_crowded_ranges_changes_no_cutoff(numbers, monkeypatch):
+    label = "CASE WHEN id = 0 THEN 'lone' WHEN id % 3 = 0 THEN 'hot' ELSE string(id % 5) END"
+    rows = numbers.selectExpr("id AS file_id", f"{label} AS quality_label")
+    at_once = tuples(classes.StratifiedSplit.fit(rows).classes)
+    monkeypatch.setattr(classes, "_RANGE_BITS", 3)
+    monkeypatch.setattr(classes, "_MAX_SORTED_LOTS", 40)
+    assert tuples(classes.StratifiedSplit.fit(rows).classes) == at_once
+
+
 def test_small_and_large_crawls_merge_alike(spark, data_dir, monkeypatch, tmp_path):
     stored = read_table(spark, data_dir, "labeled_files")
     hot, is_hot = stored.first(), F.col("file_id") % 3 == 0
