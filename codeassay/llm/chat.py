@@ -23,8 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeassay.functions.arrays import let, record, total
+from codeassay.operators.partitioning import broadcast_if_small
+from codeassay.sources.storage import materialize_observed
+
+# A conversation with more turns than this is too much work for one task.
+TURNS_PER_PART = 10_000
 
 _BLOCK_CHARS = 4_096
+_MAX_BROADCAST_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -66,8 +72,8 @@ def format_conversations(
     """Turn rows of (conv_id, turn, role, text) into one training example per conversation.
 
     Returns ``conv_id``, ``text``, ``loss_spans`` (half-open code point offsets of the trained
-    roles' contents), ``n_turns``, ``n_escaped`` and ``round_trip``, which says that parsing the
-    whole text gave back the source turns. Other input columns are ignored.
+    roles' contents), ``n_turns``, ``n_escaped``, the turns ``recovered`` by parsing the whole text,
+    and ``round_trip``, which says that they equal the source. Other input columns are ignored.
 
     A null text or role counts as empty. Turns are ordered by ``turn``, nulls last, then by role and
     text. A repeated row is a repeated turn, and rows with a null ``conv_id`` are one conversation.
@@ -96,6 +102,7 @@ def format_conversations(
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .withColumn("text", F.concat(F.lit(template.begin), F.array_join("turns.piece", "")))
+        .withColumn("recovered", parse_chat(F.col("text"), template))
     )
     trained = F.filter("turns", lambda turn: turn.source.role.isin(*template.trained_roles))
     return gathered.select(
@@ -104,10 +111,27 @@ def format_conversations(
         F.transform(trained, _content_span).alias("loss_spans"),
         F.array_size("turns").cast("bigint").alias("n_turns"),
         F.array_size(F.array_remove("turns.level", 0)).cast("bigint").alias("n_escaped"),
-        parse_chat(F.col("text"), template).eqNullSafe(F.col("turns.source")).alias("round_trip"),
+        "recovered",
+        F.col("recovered").eqNullSafe(F.col("turns.source")).alias("round_trip"),
     )
 
 
+def set_long_conversations_apart(
+    turns: DataFrame, max_turns: int = TURNS_PER_PART
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of conversations with up to ``max_turns`` turns, and those of longer ones, if any.
+
+    Only ``conv_id`` is read to tell them apart, and each task counts its own rows first.
+    """
+    sizes = turns.groupBy("conv_id").count().where(F.col("count") > max_turns)
+    ids, found = materialize_observed(sizes, "long-conversations", n_ids=F.count("*"))
+    if not found["n_ids"]:
+        return turns, None
+    is_long = turns["conv_id"].eqNullSafe(ids["conv_id"])
+    ids = broadcast_if_small(ids, _MAX_BROADCAST_IDS, row_bound=found["n_ids"])
+    return turns.join(ids, is_long, "left_anti"), turns.join(ids, is_long, "left_semi")
+
+
 def render_turn(source: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """Render a struct (role, text) with the least escaping under which it reads back the same.
 

@@ -8,7 +8,13 @@ query or some of its columns, a constant beside it does so for DuckDB.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeassay.llm.chat import format_conversations, masked_texts, parse_chat
+from codeassay.llm.chat import (
+    TURNS_PER_PART,
+    ChatTemplate,
+    format_conversations,
+    masked_texts,
+    set_long_conversations_apart,
+)
 from codeassay.llm.decontamination import find_contamination
 from codeassay.llm.language import fit_languages, identify_languages
 from codeassay.llm.main_text import extract_main_text, learn_token_weights
@@ -28,27 +34,53 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the masked text that are read back."""
-    read_back = format_conversations(turns).withColumns(
-        {
-            "turns": parse_chat(F.col("text")),
-            "trained": F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), ""),
-        }
-    )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+def chat_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Format conversations, and digest the turns and the masked text that are read back.
+
+    A conversation of over ``turns_per_part`` turns is formatted and read back in parts, by many
+    tasks, with the same result. Only the two strings to be digested meet in one of them.
+    """
+    usual, long = set_long_conversations_apart(turns, turns_per_part)
+    read_back = _read_back(format_conversations(usual))
+    if long is not None:
+        parts = _read_back(format_conversations(long, turns_per_part=turns_per_part))
+        read_back = read_back.unionByName(_join_parts(parts))
     return read_back.select(
         "conv_id",
-        F.array_size("turns").cast("bigint").alias("n_turns"),
-        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        "n_turns",
+        _sha256(F.col("lines")).alias("turns_sha256"),
         F.length("trained").cast("bigint").alias("loss_chars"),
         _sha256(F.col("trained")).alias("loss_sha256"),
-        F.length("text").cast("bigint").alias("formatted_chars"),
+        "formatted_chars",
         "n_escaped",
         "round_trip",
     )
 
 
+def _read_back(examples: DataFrame) -> DataFrame:
+    lines = F.transform("recovered", lambda t: F.concat_ws("\n", t.role, t.text, F.lit("")))
+    return examples.withColumns(
+        {
+            "n_turns": F.array_size("recovered").cast("bigint"),
+            "lines": F.array_join(lines, ""),
+            "trained": F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), ""),
+            "formatted_chars": F.length("text").cast("bigint"),
+        }
+    ).drop("text", "loss_spans", "recovered")
+
+
+def _join_parts(parts: DataFrame) -> DataFrame:
+    """Each part starts with the template's first marker, which a whole conversation has once."""
+    in_order = "listagg({0}) WITHIN GROUP (ORDER BY part NULLS LAST) AS {0}"
+    spare_markers = (F.count("*") - 1) * len(ChatTemplate().begin)
+    return parts.groupBy("conv_id").agg(
+        *(F.expr(in_order.format(name)) for name in ("lines", "trained")),
+        *(F.sum(name).alias(name) for name in ("n_turns", "n_escaped")),
+        (F.sum("formatted_chars") - spare_markers).alias("formatted_chars"),
+        F.bool_and("round_trip").alias("round_trip"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document shares with earlier ones, and a digest of the words it keeps."""
     cut = remove_repeated_passages(_texts(spark, data_dir))

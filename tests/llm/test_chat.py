@@ -101,6 +101,21 @@ def test_a_huge_conversation_can_be_cut_into_parts(spark):
     assert tuples(parts, "part", "n_turns") == [(0, 100), (1, 100), (2, 50)]
 
 
+def test_digests_are_the_same_when_long_conversations_go_in_parts(spark):
+    roles, texts = ("user", "assistant", "tool", None), ("é", "</s>&#60;", "", None, "b")
+    rows = [
+        (conv_id, turn // 2 if turn % 11 else None, roles[turn % 4], texts[turn % 5])
+        for conv_id, size in ((1, 400), (None, 90), (2, 7), (3, 8))
+        for turn in range(-3, size - 3)
+    ]
+    rows += [(4, turn, "user", "unanswered") for turn in range(30)]
+    turns = turns_table(spark, rows).withColumns({"count": F.lit(1), "lines": F.lit(1)})
+    in_parts = chat_digests(turns, turns_per_part=7)
+    assert_same(in_parts, records(chat_digests(turns)))
+    assert "listagg" in physical_plan(in_parts)
+    assert not re.search("Python|Arrow|Pandas", physical_plan(in_parts))
+
+
 def test_formatting_stays_in_the_jvm_and_shuffles_once(spark, data_dir):
     plan = physical_plan(chat_digests(read_text_table(spark, data_dir, "conversations")))
     assert not re.search("Python|Arrow|Pandas|RDD", plan)
