@@ -12,7 +12,7 @@ content is escaped more and the comparison repeated: first its markers, then als
 like an escape. So ordinary text is never changed, and no text can forge a turn. An escape writes a
 marker's first character as a numeric reference, as in ``&#91;INST]``.
 
-Everything here is a Spark expression, and a table is shuffled once.
+Everything here is a Spark expression, and the texts are shuffled once.
 """
 
 import re

@@ -70,10 +70,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int
     return texts.join(F.broadcast(sample), "doc_id").select("text", "label")
 
 
-def store_step(rows: DataFrame, purpose: str, scratch: str | None = None) -> DataFrame:
+def store_step(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
     """Compute rows into the shared folder, and free the disk that their shuffles took.
 
-    Rows that are needed only for a while go to the caller's own ``scratch`` folder.
+    Rows that are to last shorter or longer than the application go to the caller's own ``folder``.
     """
     with temporarily(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
-        return write_table(rows, f"{scratch}/{purpose}") if scratch else materialize(rows, purpose)
+        return write_table(rows, f"{folder}/{purpose}") if folder else materialize(rows, purpose)

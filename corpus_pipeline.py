@@ -6,6 +6,9 @@ blank texts aren't toxic or contaminated; they are copies of each other, so one
 has no tokens. No documents give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ from codeassay.llm.simhash import drop_near_duplicates
 from codeassay.llm.substrings import remove_repeated_passages
 from codeassay.llm.tables import read_text_table
 from codeassay.llm.toxicity import drop_toxic
+from codeassay.session import get_spark, size_shuffles
+from codeassay.sources.storage import exists, stored_bytes
+from codeassay.sources.tables import table_path
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +67,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result as Parquet for the next to read.
+
+    The results stay in ``output_dir``, which must be new, under the names of their stages. Without
+    one they go to the shared folder, and last as long as the application.
+    """
+    if output_dir and exists(spark, output_dir):
+        raise FileExistsError(f"{output_dir} already exists")
     docs = read_text_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store_step(stage(spark, docs, sf_dir), name)
+        docs = store_step(stage(spark, docs, sf_dir), name, output_dir)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages from the command line, and print how many documents each one kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--data", required=True, help="a folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a folder that doesn't exist yet")
+    options = parser.parse_args(arguments)
+    spark = get_spark(options.master)
+    size_shuffles(spark, stored_bytes(spark, table_path(options.data, "documents")))
+    run(spark, options.data, options.output)
+    for name, _ in STAGES:
+        kept = spark.read.parquet(f"{options.output}/{name}")
+        print(f"{name:28}{kept.count()}")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,10 +1,12 @@
 """Each stage takes out what it should from all that the stage before it kept."""
 
+import pytest
+
 from codeassay.llm.documents import store_step
 from codeassay.llm.pieces import decode_tokens, load_piece_model
 from codeassay.llm.tables import TEXT_TABLES
 from codeassay.sources.tables import small_table
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from tests.llm.support import LONG_TEXT, assert_others_pass_through, prose, with_clashing_columns
 from tests.support import records, stored, tuples
 
@@ -50,6 +52,20 @@ def test_most_clean_documents_come_through(spark, data_dir):
         assert least <= sum(doc_id in kept for doc_id in ids) / len(ids) <= most
 
 
+def test_the_command_keeps_every_stage_and_replaces_nothing(spark, tiny_data_dir, tmp_path, capsys):
+    arguments = ["--data", tiny_data_dir, "--output", f"{tmp_path}/out"]
+    main(arguments)
+    with pytest.raises(FileExistsError):
+        main(arguments)
+    printed = dict(map(str.split, capsys.readouterr().out.splitlines()))
+    left = {(row["doc_id"],) for row in stored(tiny_data_dir, "documents")}
+    for name, _ in STAGES:
+        kept = tuples(spark.read.parquet(f"{tmp_path}/out/{name}"), "doc_id")
+        assert int(printed[name]) == len(kept) > 0
+        assert set(kept) <= left
+        left = set(kept)
+
+
 def test_empty_tables(spark, tmp_path):
     for name, schema in TEXT_TABLES.items():
         small_table(spark, [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
