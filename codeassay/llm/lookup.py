@@ -57,4 +57,4 @@ class KeyFilter:
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """Marks the keys that may have been added."""
         slots = (keys.view(np.uint64) >> np.uint64(64 - self.bits)).view(np.int64)
-        return (self.marks[slots >> 3] >> (slots.astype(np.uint8) & 7) & 1).view(bool)
+        return (self.marks.take(slots >> 3) >> (slots.astype(np.uint8) & 7) & 1).view(bool)

@@ -22,6 +22,9 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
+# The bits of a lane that lie beyond its word, by the bytes that the word has left.
+_SPARE_BITS = np.arange(64, -1, -8).astype(np.uint64)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
@@ -104,17 +107,24 @@ class Words:
         return np.repeat(self.counts, self.counts) - self.positions
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
+        """A 64-bit hash of each word, from its lanes of eight bytes. Most words have only one."""
         sizes = self.ends - self.starts
-        lanes = (sizes + 7) >> 3
-        lane_offsets = offsets_of(lanes)
-        places = ranges(0, lanes)
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_bytes = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        values = eight_bytes[np.repeat(self.starts, lanes) + (places << 3)]
-        values[lane_offsets[1:] - 1] <<= ((-sizes & 7) << 3).view(np.uint64)
-        keys = mix(np.arange(1, lanes.max(initial=0) + 1, dtype=np.uint64))
-        totals = sums(mix(values ^ keys[places]), lane_offsets, np.uint64)
+        keys = mix(np.arange(1, (sizes.max(initial=0) >> 3) + 2, dtype=np.uint64))
+
+        def lanes(starts: np.ndarray, bytes_left: np.ndarray, keys: np.ndarray) -> np.ndarray:
+            values = eight_bytes[starts]
+            values <<= _SPARE_BITS.take(bytes_left, mode="clip")
+            values ^= keys
+            return mix(values)
+
+        totals, long = lanes(self.starts, sizes, keys[:1]), np.flatnonzero(sizes > 8)
+        further = (sizes[long] - 1) >> 3
+        owners, places = np.repeat(long, further), ranges(1, further)
+        skipped = places << 3
+        later = lanes(self.starts[owners] + skipped, sizes[owners] - skipped, keys[places])
+        np.add.at(totals, owners, later)
         return chain(totals, sizes.view(np.uint64))
 
     def spaced(self) -> tuple[bytes, np.ndarray]:
