@@ -354,3 +354,17 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     predictor = Predictor.load(spark, str(tmp_path))
     assert tuples(predictor.classify(code_table(spark, ["x = 1"]))) == [(0, True, None, None)]
     assert learning_curves(spark, predictor.model).isEmpty()
+
+
+def widest_stage(spark, learner, train):
+    """The most tasks that one of the last stages of a fit had."""
+    tracker = spark.sparkContext.statusTracker()
+    fit(learner, train)
+    last_job = tracker.getJobInfo(max(tracker.getJobIdsForGroup()))
+    return max(tracker.getStageInfo(stage).numTasks for stage in last_job.stageIds)
+
+
+def test_boosting_makes_its_many_passes_in_few_tasks_over_all_rows(spark):
+    train = examples(toy_rows(spark, 20_000), n_classes=2, n_features=2)
+    assert widest_stage(spark, BoostingSettings(iterations=2), train) == 4
+    assert tuples(train.in_large_shards().rows) == tuples(train.rows)
