@@ -368,3 +368,9 @@ def test_boosting_makes_its_many_passes_in_few_tasks_over_all_rows(spark):
     train = examples(toy_rows(spark, 20_000), n_classes=2, n_features=2)
     assert widest_stage(spark, BoostingSettings(iterations=2), train) == 4
     assert tuples(train.in_large_shards().rows) == tuples(train.rows)
+
+
+def test_only_a_forest_of_many_nodes_is_grown_in_few_tasks(spark):
+    train = examples(toy_rows(spark, 20_000), n_classes=2, n_features=2)
+    assert widest_stage(spark, ForestSettings(trees=3), train) == 4
+    assert widest_stage(spark, COMPACT_FOREST, train) == 20
