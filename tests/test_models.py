@@ -3,6 +3,7 @@
 import json
 import math
 import shutil
+import threading
 from collections import Counter
 from dataclasses import replace
 from itertools import product
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from codeassay.models import neural
 from codeassay.models.base import Examples, examples, fit
 from codeassay.models.neural import NetworkSettings, learning_curves
 from codeassay.models.store import load_model, save_model
@@ -374,3 +376,24 @@ def test_only_a_forest_of_many_nodes_is_grown_in_few_tasks(spark):
     train = examples(toy_rows(spark, 20_000), n_classes=2, n_features=2)
     assert widest_stage(spark, ForestSettings(trees=3), train) == 4
     assert widest_stage(spark, COMPACT_FOREST, train) == 20
+
+
+def test_an_epoch_is_measured_while_the_next_is_fitted(spark, monkeypatch):
+    trainer, steps, second_step = neural.MultilayerPerceptronClassifier, [], threading.Event()
+    step, measure = trainer.fit, neural._measure
+
+    def counted_step(*arguments):
+        steps.append(arguments)
+        if len(steps) == 2:
+            second_step.set()
+        return step(*arguments)
+
+    def late_measure(*arguments):
+        assert second_step.wait(30)
+        return measure(*arguments)
+
+    monkeypatch.setattr(trainer, "fit", counted_step)
+    monkeypatch.setattr(neural, "_measure", late_measure)
+    train = examples(toy_rows(spark, 200), n_classes=2, n_features=2)
+    model = fit(NetworkSettings(hidden=(4,), max_epochs=3), train)
+    assert len(model.epochs) == len(steps) == 3
