@@ -1,19 +1,24 @@
 """Shuffle small fixed-size records in packed blocks, which costs far less than a row for each."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeassay.llm.batches import combined
 from codeassay.llm.ragged import as_binary, changes, from_binary
 
 BLOCKS = "bucket bigint, block binary"
-REQUEST = np.dtype([("key", "<i8"), ("holder", "<i8")])
+TURNS = "turn bigint, block binary"
+
+_REQUEST = np.dtype([("key", "<i8"), ("holder", "<i8")])
+
+# What the blocks of a bucket hold, in the order of their turns.
+_KINDS = _ENTRIES, _REQUESTS, _KNOWN_SUMS = range(3)
 
 
 def pack(
@@ -37,44 +42,62 @@ def unpack(blocks: pa.Table, layout: np.dtype) -> np.ndarray:
     return from_binary(blocks["block"].combine_chunks())[0].view(layout)
 
 
+def requests_for(keys: np.ndarray, holders: np.ndarray, buckets: int) -> dict:
+    """``TURNS`` in which each holder asks for the values under its key."""
+    return _turns(_REQUESTS, [keys.view(np.int64), holders], _REQUEST, buckets)
+
+
+def known_sums(holders: np.ndarray, values: Sequence[np.ndarray], buckets: int) -> dict:
+    """``TURNS`` in which each holder brings values of its own, one for each value column."""
+    return _turns(_KNOWN_SUMS, [holders, *values], _valued(len(values)), buckets)
+
+
 def requested_sums(requests: DataFrame, table: DataFrame, buckets: int) -> DataFrame:
     """For each ``holder``, the sum of each value column of ``table`` over the keys it requests.
 
-    ``requests`` are blocks of ``REQUEST`` records, routed by their keys. A task holds one bucket of
-    the table at a time and streams the requests past it, so their number takes no memory. Its
-    partial sums, at most one per request, return to their holders in blocks too.
+    ``requests`` come from ``requests_for``, and any ``known_sums`` among them are added in. A task
+    holds one bucket of the table at a time and streams the requests past it, so their number takes
+    no memory. Its partial sums, at most one per request, return to their holders in blocks too.
     """
     values = [name for name in table.columns if name != "key"]
-    layout = np.dtype([("holder", "<i8"), *((name, "<f8") for name in values)])
+    layout = _valued(len(values))
+    fields = layout.names[1:]
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in combined([each.to_numpy() for each in batch.columns] for batch in batches):
+            yield pa.record_batch(_turns(_ENTRIES, columns, layout, buckets))
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        entries = pd.DataFrame(columns=values, index=np.zeros(0, np.int64), dtype=float)
+        index, entries = pd.Index(np.zeros(0, np.int64)), [np.zeros(0)] * len(fields)
         for turn, parts in groupby(_cut_at_turns(batches), lambda part: part["turn"][0].as_py()):
-            if turn % 2 == 0:
-                entries = pa.concat_tables(parts).select(["key", *values]).to_pandas()
-                entries = entries.groupby("key", sort=False).sum()
-                continue
-            records = (unpack(part, REQUEST) for part in parts)
-            for keys, holders in combined((each["key"], each["holder"]) for each in records):
-                rows = entries.index.get_indexer(keys)
-                found = np.flatnonzero(rows >= 0)
-                yield holders[found], *(entries[name].to_numpy()[rows[found]] for name in values)
+            if turn % len(_KINDS) == _ENTRIES:
+                held = unpack(pa.concat_tables(parts), layout)
+                keys, *entries = _sums_by_id(*(held[name] for name in layout.names))
+                index = pd.Index(keys)
+            elif turn % len(_KINDS) == _REQUESTS:
+                for asked in (unpack(part, _REQUEST) for part in parts):
+                    rows = index.get_indexer(asked["key"])
+                    found = np.flatnonzero(rows >= 0)
+                    rows = rows[found]
+                    yield asked["holder"][found], *(column[rows] for column in entries)
+            else:
+                for known in (unpack(part, layout) for part in parts):
+                    yield tuple(known[name] for name in layout.names)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in combined(hits(batches)):
-            sums = np.asarray(np.rec.fromarrays(_sums_by_holder(*found), layout))
-            yield pa.record_batch(pack(sums, sums["holder"].view(np.uint64), buckets))
+        for found in combined(_sums_by_id(*each) for each in hits(batches)):
+            sums = np.asarray(np.rec.fromarrays(_sums_by_id(*found), layout))
+            yield pa.record_batch(pack(sums, sums["id"].view(np.uint64), buckets))
 
     def gather(blocks: pa.Table) -> pa.Table:
         sums = unpack(blocks, layout)
-        return pa.table(_sums_by_holder(*(sums[name] for name in layout.names)), layout.names)
+        return pa.table(_sums_by_id(*(sums[name] for name in layout.names)), ["holder", *values])
 
-    # Each bucket's entries take an even turn, and its requests the next one.
-    entries = table.withColumn("turn", 2 * _bucket_of(F.col("key"), buckets))
-    asking = requests.select((2 * F.col("bucket") + 1).alias("turn"), "block")
     return (
-        entries.unionByName(asking, allowMissingColumns=True)
-        .repartition(F.shiftright("turn", 1))
+        table.select("key", *values)
+        .mapInArrow(offer, TURNS)
+        .unionByName(requests)
+        .repartition(F.floor(F.col("turn") / len(_KINDS)))
         .sortWithinPartitions("turn")
         .mapInArrow(answer, BLOCKS)
         .groupBy("bucket")
@@ -82,13 +105,21 @@ def requested_sums(requests: DataFrame, table: DataFrame, buckets: int) -> DataF
     )
 
 
-def _sums_by_holder(holders: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    groups, distinct = pd.factorize(holders)
-    return [distinct, *(np.bincount(groups, column) for column in columns)]
+def _valued(n_values: int) -> np.dtype:
+    """The layout of a key or a holder with its values."""
+    return np.dtype([("id", "<i8"), *((f"value_{n}", "<f8") for n in range(n_values))])
+
 
+def _turns(kind: int, columns: Sequence[np.ndarray], layout: np.dtype, buckets: int) -> dict:
+    """Blocks of one kind, routed by the first column."""
+    records = np.asarray(np.rec.fromarrays(columns, layout))
+    packed = pack(records, columns[0].view(np.uint64), buckets)
+    return {"turn": len(_KINDS) * packed["bucket"] + kind, "block": packed["block"]}
 
-def _bucket_of(route: Column, buckets: int) -> Column:
-    return F.shiftrightunsigned(route, 32) % buckets
+
+def _sums_by_id(ids: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    groups, distinct = pd.factorize(ids)
+    return [distinct, *(np.bincount(groups, column) for column in columns)]
 
 
 def _cut_at_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

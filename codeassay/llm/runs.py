@@ -9,7 +9,6 @@ import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,49 +20,49 @@ from pyspark.sql import functions as F
 from codeassay.llm.batches import combined, map_chunks
 from codeassay.llm.blocks import BLOCKS, pack, unpack
 from codeassay.llm.lookup import KeyFilter
-from codeassay.llm.ragged import offsets_of, owners_of
+from codeassay.llm.ragged import as_lists, offsets_of
 from codeassay.llm.words import Words, chain
 
+# The keys of all runs in this much text, or among this many tokens, stay in the processor's cache.
+SCAN_BYTES = 1 << 18
+_SCAN_TOKENS = 1 << 15
+
 # A bucket gets the runs of about this many tokens at most.
 BUCKET_TOKENS = 1 << 20
 
 # A counted run takes three times the bytes of a word, so a pass shuffles only this many per token.
-_RUNS_PER_TOKEN = 0.5
+_RUNS_PER_TOKEN = 0.35
 _PASS_BITS = 0xFF
 _END = np.uint64(1)
-_COMBINED_WORDS = 1 << 22
+_BLOCK_TOKENS = 1 << 21
+_TOKEN_BLOCKS = "keys array<bigint>, counts array<bigint>, size bigint, codes binary"
+_CODE = np.dtype("<u4")
 _COUNTED = np.dtype([("context", "<u8"), ("suffix", "<u8"), ("n", "<u4")])
 
 
-class Runs(NamedTuple):
-    """Occurrences of runs of one length, and the text that each stands in."""
-
-    keys: np.ndarray
-    contexts: np.ndarray
-    suffixes: np.ndarray
-    owners: np.ndarray
-
-
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts, and where each text's begin."""
     words = Words.of(texts, lower=True)
     return np.insert(words.hashes(), words.offsets[1:], _END), offsets_of(words.counts + 1)
 
 
-def candidate_runs(tokens: np.ndarray, offsets: np.ndarray, frequent: KeyFilter) -> Iterator[Runs]:
-    """For the lengths 2, 3, ...: the runs whose context and suffix may both be frequent.
+def with_start(tokens: np.ndarray) -> np.ndarray:
+    """The tokens of some texts after one more end token, so that one stands before each text."""
+    return np.concatenate([[_END], tokens])
+
 
-    No other run can be frequent itself.
+def run_keys(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the lengths 1, 2, ...: the key of the run from each place, and whether it is in one text.
+
+    The context of a run is the shorter run from the same place, and its suffix that from the next.
     """
-    keys, owners = np.insert(tokens, offsets[:-1], _END), owners_of(np.diff(offsets) + 1)
-    # One place is skipped after each text, so that no run reaches into the next.
-    places = np.arange(len(keys)) + owners
+    keys, inside = tokens, np.ones(len(tokens), bool)
+    yield keys, inside
+    joins = inside[1:]
     while True:
-        likely = frequent.may_hold(keys)
-        pairs = np.flatnonzero(likely[:-1] & likely[1:] & (np.diff(places) == 1))
-        contexts, suffixes = keys[pairs], keys[1:][pairs]
-        keys, places, owners = chain(contexts, suffixes), places[pairs], owners[pairs]
-        yield Runs(keys, contexts, suffixes, owners)
+        keys, inside = chain(keys[:-1], keys[1:]), inside[1:] & joins
+        yield keys, inside
+        joins = tokens[1 : len(keys)] != _END
 
 
 def pass_of[Keys: (np.ndarray, Column)](keys: Keys, passes: int) -> Keys:
@@ -77,40 +76,82 @@ def bucket_count(spark: SparkSession, n_tokens: int) -> int:
     return max(n_tokens // BUCKET_TOKENS + 1, spark.sparkContext.defaultParallelism)
 
 
-def count_tokens(texts: DataFrame) -> DataFrame:
-    """(key, n) over all texts. Tasks count their own tokens first, so a frequent one isn't hot."""
+def token_blocks(texts: DataFrame) -> DataFrame:
+    """The tokens of all texts at about two bytes each, for jobs that read them many times.
 
-    def count(chunks: Iterator[tuple]) -> Iterator[dict]:
-        for (keys,) in combined((tokens_of(texts)[:1] for (texts,) in chunks), _COMBINED_WORDS):
-            keys, counts = np.unique(keys.view(np.int64), return_counts=True)
-            yield {"key": keys, "n": counts}
+    A row holds some whole texts: their distinct ``keys``, commonest first, the ``counts`` of those,
+    and for each of their ``size`` tokens its place among the keys, as compressed ``codes``.
+    """
 
-    by_task = map_chunks(texts, count, "key bigint, n bigint")
-    return by_task.groupBy("key").agg(F.sum("n").alias("n"))
+    def encode(chunks: Iterator[tuple]) -> Iterator[dict]:
+        for (tokens,) in combined((tokens_of(texts)[:1] for (texts,) in chunks), _BLOCK_TOKENS):
+            groups, keys = pd.factorize(tokens.view(np.int64), size_hint=_SCAN_TOKENS)
+            counts = np.bincount(groups)
+            order = np.argsort(-counts)
+            codes = np.argsort(order).astype(_CODE)[groups]
+            # The high bytes are mostly zero, and compress best when they lie together.
+            planes = codes.view(np.uint8).reshape(-1, _CODE.itemsize).T.tobytes()
+            yield {
+                "keys": as_lists(keys[order], [0, len(keys)]),
+                "counts": as_lists(counts[order], [0, len(keys)]),
+                "size": [len(codes)],
+                "codes": [pa.compress(planes, "zstd", asbytes=True)],
+            }
+
+    return map_chunks(texts, encode, _TOKEN_BLOCKS, SCAN_BYTES)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[np.ndarray]:
+    """The tokens of (keys, size, codes) blocks, in short stretches that overlap within a block."""
+    for keys, size, packed in (row for batch in batches for row in zip(*batch.columns)):
+        codes = np.empty(size.as_py(), _CODE)
+        planes = np.frombuffer(pa.decompress(packed.as_buffer(), codes.nbytes, "zstd"), np.uint8)
+        for byte, plane in enumerate(planes.reshape(_CODE.itemsize, -1)):
+            codes.view(np.uint8)[byte :: _CODE.itemsize] = plane
+        # A block's last token is an end token, which also has to stand before its first text.
+        codes, keys = np.concatenate([codes[-1:], codes]), keys.values.to_numpy().view(np.uint64)
+        for start in range(0, len(codes) - overlap, _SCAN_TOKENS):
+            yield keys.take(codes[start : start + _SCAN_TOKENS + overlap])
+
+
+def count_tokens(blocks: DataFrame) -> DataFrame:
+    """(key, n) over all ``token_blocks``. Each has counted its own, so no token is hot."""
+    by_block = blocks.select(F.inline(F.arrays_zip("keys", "counts"))).toDF("key", "n")
+    return by_block.groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def frequent_runs(
-    texts: DataFrame, length: int, min_count: int, shorter: Broadcast, n_shorter: int, n_tokens: int
+    tokens: DataFrame,
+    length: int,
+    min_count: int,
+    shorter: Broadcast,
+    n_shorter: int,
+    n_tokens: int,
 ) -> Iterator[DataFrame]:
     """(key, context, suffix, n) of every run of ``length`` tokens seen ``min_count`` times or more.
 
-    ``shorter`` is a filter of all shorter such runs. Those with one token less occur ``n_shorter``
-    times among the ``n_tokens`` of the texts, which bounds the candidates. Tasks count their own
-    runs first, so a frequent one isn't hot. The runs come in parts, to be stored one after another.
+    ``tokens`` are the ``token_blocks`` of the texts, and ``shorter`` is a filter of all shorter
+    such runs. Those with one token less occur ``n_shorter`` times among the ``n_tokens``, which
+    bounds the candidates: a run can only be frequent if its context and its suffix are. Tasks count
+    their own runs first, so a frequent one isn't hot. The runs come in parts, to be stored one
+    after another.
     """
     passes = math.ceil(n_shorter / (_RUNS_PER_TOKEN * n_tokens)) if n_shorter else 1
-    buckets = bucket_count(texts.sparkSession, n_shorter // passes)
-
-    def candidates(texts: pa.Array, number: int) -> tuple:
-        runs = next(islice(candidate_runs(*tokens_of(texts), shorter.value), length - 2, None))
-        due = np.flatnonzero(pass_of(runs.keys, passes) == number)
-        return runs.keys[due], runs.contexts[due], runs.suffixes[due]
-
-    def send(number: int, chunks: Iterator[tuple]) -> Iterator[dict]:
-        for keys, contexts, suffixes in combined(candidates(texts, number) for (texts,) in chunks):
+    buckets = bucket_count(tokens.sparkSession, n_shorter // passes)
+
+    def candidates(stretch: np.ndarray, number: int) -> tuple:
+        (halves, _), (keys, inside) = islice(run_keys(stretch), length - 2, length)
+        due = np.flatnonzero(inside & (pass_of(keys, passes) == number))
+        for half in (halves, halves[1:]):
+            due = due.compress(shorter.value.may_hold(half[due]))
+        return keys[due], halves[due], halves[1:][due]
+
+    def send(number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (candidates(stretch, number) for stretch in _stretches(batches, length - 1))
+        for keys, contexts, suffixes in combined(found):
             keys, places, counts = _tally(keys)
             counted = np.rec.fromarrays([contexts[places], suffixes[places], counts], _COUNTED)
-            yield pack(np.asarray(counted), keys, buckets)
+            yield pa.record_batch(pack(np.asarray(counted), keys, buckets))
 
     def add_up(blocks: pa.Table) -> pa.Table:
         counted = unpack(blocks, _COUNTED)
@@ -120,8 +161,9 @@ def frequent_runs(
         columns = {"key": keys[enough], **halves, "n": counts[enough]}
         return pa.table({name: values.astype(np.int64) for name, values in columns.items()})
 
+    coded = tokens.select("keys", "size", "codes")
     for number in range(passes):
-        by_bucket = map_chunks(texts, partial(send, number), BLOCKS).groupBy("bucket")
+        by_bucket = coded.mapInArrow(partial(send, number), BLOCKS).groupBy("bucket")
         yield by_bucket.applyInArrow(add_up, "key bigint, context bigint, suffix bigint, n bigint")
 
 

@@ -27,21 +27,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeassay.llm.batches import combined, map_chunks, share, spread_texts, with_computed
-from codeassay.llm.blocks import BLOCKS, REQUEST, pack, requested_sums
+from codeassay.llm.blocks import TURNS, known_sums, requested_sums, requests_for
 from codeassay.llm.documents import store_step
 from codeassay.llm.lookup import HashTable, KeyFilter
 from codeassay.llm.ragged import owners_of, sums
 from codeassay.llm.runs import (
+    SCAN_BYTES,
     bucket_count,
-    candidate_runs,
     count_tokens,
     frequent_runs,
     pass_of,
+    run_keys,
+    token_blocks,
     tokens_of,
+    with_start,
 )
 from codeassay.sources.storage import scratch_folder
 
-_SUMS = ("n_known", "log_counts", "lift")
+_SUMS = ("n_tokens", "n_known", "log_counts", "lift")
+
+# A guess that only sizes a shuffle, before the texts are split into words.
+_BYTES_PER_TOKEN = 6
 
 _stack = partial(DataFrame.unionByName, allowMissingColumns=True)
 
@@ -81,34 +87,36 @@ class Crown:
     depth: int
     is_whole: bool
 
-    def add_up(self, texts: pa.Array) -> dict:
-        """Each text's tokens, and the sums over its common runs."""
+    def scan(self, texts: pa.Array) -> tuple[dict, np.ndarray, np.ndarray]:
+        """Each text's sums over its common runs, and the key and the text of each possible other.
+
+        No run is commoner than its context or its suffix, so most lookups can be left out.
+        """
         tokens, offsets = tokens_of(texts)
-        counts = self.counts.get(tokens, 0)
-        keys, owners = self._likely_runs(tokens, offsets)
-        return {
+        owners, counts = owners_of(np.diff(offsets)), self.counts.get(tokens, 0)
+        started = with_start(tokens)
+        lifts = self.lifts.get(started, np.nan)
+        common, likely = ~np.isnan(lifts), self.frequent.may_hold(started)
+        # Each run counts at the place where it starts, and a text starts at an end token.
+        places = np.flatnonzero(~common[:-1])
+        lifts[places], rare = 0.0, [(started[places], owners[places])]
+        for keys, inside in islice(run_keys(started), 1, self.depth + 1):
+            common, likely = (inside & marks[:-1] & marks[1:] for marks in (common, likely))
+            places = np.flatnonzero(common)
+            found = self.lifts.get(keys[places], np.nan)
+            common[places] = is_held = ~np.isnan(found)
+            lifts[places.compress(is_held)] += found.compress(is_held)
+            places = np.flatnonzero(likely & ~common)
+            likely[places] = may_exist = self.frequent.may_hold(keys[places])
+            places = places.compress(may_exist)
+            rare.append((keys[places], owners[places]))
+        totals = {
             "n_tokens": np.diff(offsets),
             "n_known": sums(counts > 0, offsets),
             "log_counts": sums(np.log10(counts + 1), offsets, float),
-            "lift": np.bincount(owners, self.lifts.get(keys, 0.0)),
+            "lift": sums(lifts[:-1], offsets, float),
         }
-
-    def rare_runs(self, texts: pa.Array, number: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
-        """The key and the text of each other run that the tree may have, for one of the passes."""
-        keys, owners = self._likely_runs(*tokens_of(texts), number, passes)
-        rare = np.flatnonzero(np.isnan(self.lifts.get(keys, np.nan)))
-        return keys[rare], owners[rare]
-
-    def _likely_runs(
-        self, tokens: np.ndarray, offsets: np.ndarray, number: int = 0, passes: int = 1
-    ) -> tuple[np.ndarray, ...]:
-        due = np.flatnonzero(pass_of(tokens, passes) == number)
-        found = [(tokens[due], owners_of(np.diff(offsets))[due])]
-        for runs in islice(candidate_runs(tokens, offsets, self.frequent), self.depth):
-            due = np.flatnonzero(pass_of(runs.keys, passes) == number)
-            due = due[self.frequent.may_hold(runs.keys[due])]
-            found.append((runs.keys[due], runs.owners[due]))
-        return tuple(map(np.concatenate, zip(*found)))
+        return totals, *map(np.concatenate, zip(*rare))
 
 
 @dataclass(frozen=True)
@@ -132,8 +140,14 @@ class SuffixTree:
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Fit on the whole ``text`` of all rows. Repeated rows count each time."""
-    texts = spread_texts(docs.select("text"))
-    vocabulary = store_step(count_tokens(texts), "vocabulary")
+    with scratch_folder(docs.sparkSession, "tokens") as scratch:
+        blocks = token_blocks(spread_texts(docs.select("text")))
+        return _grow(store_step(blocks, "blocks", scratch), settings)
+
+
+def _grow(tokens: DataFrame, settings: TreeSettings) -> SuffixTree:
+    spark = tokens.sparkSession
+    vocabulary = store_step(count_tokens(tokens), "vocabulary")
     distinct, total = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
     root = (F.col("n") + 1) / (total + distinct + 1)
     level = vocabulary.where(F.col("n") >= settings.min_count).withColumn("probability", root)
@@ -141,11 +155,11 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
 
     levels, contexts = [], []
     for length in range(2, settings.max_depth + 2):
-        shared = share(docs.sparkSession, frequent)
+        shared = share(spark, frequent)
         suffixes = level.select("key", "probability").toDF("suffix", "before")
         n_shorter = level.agg(F.zeroifnull(F.sum("n"))).first()[0]
-        with scratch_folder(docs.sparkSession, "runs") as scratch:
-            parts = frequent_runs(texts, length, settings.min_count, shared, n_shorter, total)
+        with scratch_folder(spark, "runs") as scratch:
+            parts = frequent_runs(tokens, length, settings.min_count, shared, n_shorter, total)
             parts = (part.join(suffixes, "suffix").drop("suffix") for part in parts)
             stored = (store_step(part, str(number), scratch) for number, part in enumerate(parts))
             runs = reduce(_stack, stored)
@@ -171,15 +185,18 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     crown = share(docs.sparkSession, tree.crown)
     rest = F.struct("*").withField("text", F.lit(None).cast("string"))
     texts = spread_texts(docs).select("text", F.xxhash64("text").alias("holder"), rest.alias("row"))
-    schema = "n_tokens bigint, n_known bigint, log_counts double, lift double"
-    scanned = with_computed(texts, lambda texts: crown.value.add_up(texts), schema).drop("text")
-    if not tree.crown.is_whole:
-        scanned = _with_rare_runs(store_step(scanned, "scanned"), texts.drop("row"), tree, crown)
+    if tree.crown.is_whole:
+        schema = "n_tokens bigint, n_known bigint, log_counts double, lift double"
+        scanned = with_computed(
+            texts, lambda texts: crown.value.scan(texts)[0], schema, chunk_bytes=SCAN_BYTES
+        )
+    else:
+        scanned = _with_all_sums(texts, tree, crown)
     log_total = math.log10(tree.train_tokens + tree.distinct_tokens + 1)
     base = F.col("log_counts") - F.col("n_tokens") * log_total
     score = base + F.col("lift")
     results = {
-        "n_tokens": F.col("n_tokens"),
+        "n_tokens": F.col("n_tokens").cast("bigint"),
         "n_known": F.col("n_known").cast("bigint"),
         "base_score": base,
         "score": score,
@@ -191,40 +208,50 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     return scanned.select(row.alias("row")).select("row.*").drop("text")
 
 
-def _with_rare_runs(
-    scanned: DataFrame, texts: DataFrame, tree: SuffixTree, crown: Broadcast
-) -> DataFrame:
-    """Add the runs outside the crown to the sums of each text, which its hash ``holder`` names.
+def _with_all_sums(texts: DataFrame, tree: SuffixTree, crown: Broadcast) -> DataFrame:
+    """Replace each text, which its hash ``holder`` names, by its sums in and outside the crown.
 
-    Few tokens lie outside the crown, so with a pass per level each shuffles up to one run a token.
+    The texts are dealt to passes, so each is split into words once. Few tokens lie outside the
+    crown, so with a pass per level each shuffles about one run for a token of the corpus at most.
     """
     passes = max(tree.crown.depth, 1)
-    n_tokens = scanned.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
+    rows = store_step(texts.select("holder", "row", F.octet_length("text").alias("size")), "rows")
+    n_tokens = rows.agg(F.zeroifnull(F.sum("size"))).first()[0] // _BYTES_PER_TOKEN
     buckets = bucket_count(texts.sparkSession, max(n_tokens, tree.train_tokens) // passes)
 
-    def request(number: int, chunks: Iterator[tuple]) -> Iterator[dict]:
-        def of_chunk(texts: pa.Array, holders: pa.Array) -> tuple:
-            keys, owners = crown.value.rare_runs(texts, number, passes)
-            return keys, holders.to_numpy()[owners]
+    def request(chunks: Iterator[tuple]) -> Iterator[dict]:
+        known = []
+
+        def rare_runs(texts: pa.Array, holders: pa.Array) -> tuple:
+            totals, keys, owners = crown.value.scan(texts)
+            # A view of the holders would keep the texts of their whole batch in memory.
+            holders = holders.to_numpy().copy()
+            known.append((holders, *(totals[name] for name in _SUMS)))
+            return keys, holders[owners]
+
+        def send_known() -> Iterator[dict]:
+            for holders, *values in combined(known):
+                yield known_sums(holders, values, buckets)
+            known.clear()
 
-        for keys, holders in combined(of_chunk(*chunk) for chunk in chunks):
-            records = np.rec.fromarrays([keys.view(np.int64), holders], REQUEST)
-            yield pack(np.asarray(records), keys, buckets)
+        for keys, holders in combined(rare_runs(*chunk) for chunk in chunks):
+            yield requests_for(keys, holders, buckets)
+            yield from send_known()
+        yield from send_known()
 
     is_token = F.col("is_token").cast("int")
     table = tree.runs.where("is_token or lift != 0").select(
-        "key", is_token, is_token * F.log10(F.col("n") + 1), "lift"
+        "key", F.lit(0), is_token, is_token * F.log10(F.col("n") + 1), "lift"
     )
-    parts = [scanned.select("holder", F.lit(1).alias("copies"))]
+    table, parts = table.toDF("key", *_SUMS), [rows.select("holder", F.lit(1).alias("copies"))]
     for number in range(passes):
-        requests = map_chunks(texts, partial(request, number), BLOCKS)
-        due = table.where(pass_of(F.col("key"), passes) == number).toDF("key", *_SUMS)
-        parts.append(store_step(requested_sums(requests, due, buckets), "rare-runs"))
+        due = texts.drop("row").where(pass_of(F.col("holder"), passes) == number)
+        requests = map_chunks(due, request, TURNS, SCAN_BYTES)
+        parts.append(store_step(requested_sums(requests, table, buckets), "partial-sums"))
     # Each copy of a text has made the same requests.
-    per_copy = (F.zeroifnull(F.sum(name) / F.sum("copies")).alias(name) for name in _SUMS)
-    rare = reduce(_stack, parts).groupBy("holder").agg(F.struct(*per_copy).alias("rare"))
-    joined = scanned.join(store_step(rare, "rare-sums"), "holder")
-    return joined.withColumns({name: F.col(name) + F.col("rare")[name] for name in _SUMS})
+    per_copy = ((F.sum(name) / F.sum("copies")).alias(name) for name in _SUMS)
+    totals = reduce(_stack, parts).groupBy("holder").agg(*per_copy)
+    return rows.join(store_step(totals, "sums"), "holder")
 
 
 def _retained_contexts(runs: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:

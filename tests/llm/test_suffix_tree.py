@@ -7,6 +7,7 @@ from functools import cache
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from codeassay.llm import runs
 from codeassay.llm.queries import UNIGRAM_SCORES_SQL, suffix_tree_scores
@@ -153,3 +154,19 @@ def test_no_rows(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert scores_of(spark, [], tree) == []
     assert scores_of(spark, ["a b", None], tree) == [0, 0]
+
+
+def test_fitting_reads_each_text_once_and_loses_no_run_between_stretches(spark, monkeypatch):
+    monkeypatch.setattr(runs, "_SCAN_TOKENS", 7)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    texts = [source(seed) for seed in range(60)] + ["", None, "a"] * 5
+    tree = fit_suffix_tree(documents(spark, enumerate(texts)).withColumn("text", counted("text")))
+    assert reads.value == len(texts)
+    expected = brute_force_scores(texts, texts, TreeSettings())
+    assert scores_of(spark, texts, tree) == pytest.approx(expected, abs=1e-9)
