@@ -1,8 +1,10 @@
 """Syntax tables, metrics, lint and reviews equal a brute-force version, on odd and on real code."""
 
+import gc
 import json
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from codeassay.operators import (
@@ -16,6 +18,7 @@ from codeassay.operators import (
     structure,
     syntax,
 )
+from codeassay.parsing.parts import Part
 from codeassay.queries import analysis
 from codeassay.schemas import METRIC_COLUMNS
 from tests import brute_force, odd_code
@@ -228,3 +231,12 @@ def test_each_single_rule_query_reports_its_own_rule(spark, data_dir, query, rul
         if finding["lint_rule"] == rule
     )
     assert tuples(query(spark, data_dir)) == expected != []
+
+
+def test_the_cycle_collector_rests_until_the_syntax_is_converted(spark):
+    class CollectorState:
+        def __index__(self):
+            return int(gc.isenabled())
+
+    probe = Part(pa.int64(), lambda file: CollectorState())
+    assert tuples(syntax.parse(code_table(spark, ["x = 1"]), probe=probe), "syntax.probe") == [(0,)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from codeassay.functions import literals, numbers, terms, text
 from codeassay.sources.tables import small_table
-from tests.support import records
+from tests.support import physical_plan, records
 
 
 def evaluate(spark, schema, values, expression):
@@ -106,3 +106,10 @@ def test_identifiers_of_any_length_are_split_where_the_case_rises(spark):
 def test_pairs_form_after_short_words_are_dropped(spark):
     found = evaluate(spark, "s string", ["for i in xs", "9lives ab", "x"], terms.terms(F.col("s")))
     assert found == [["for", "in", "xs", "for in", "in xs"], ["ab"], []]
+
+
+def test_usual_line_ends_are_counted_without_a_pattern(spark):
+    values = ["", "a", "\n", "a\r", "a\r\nb", "\r\r\n\n", "é\n\ré", "a\x0cb", None]
+    count = text.line_count(F.col("x"))
+    assert evaluate(spark, "x string", values, count) == [0, 1, 1, 1, 2, 3, 3, 1, None]
+    assert "regexp" not in physical_plan(spark.range(1).selectExpr("string(id) AS x").select(count))
