Give the wider lint rules only candidates in full_lint_review

Symptom: full_lint_review took 7,038 CPU seconds a GB on 100,000 files: JVM 3,174, Python 3,769, GC 85.
Evidence: The variable rules were the costliest expression, as they resolved, sorted and grouped every mention of every name. Every signature, dictionary, raise and top-level statement was also sent from Python to Spark.
Fix: Pick the few names and nodes that can break a rule first, and run the unchanged rules on those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3686 -> 2721 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 303 -> 224 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 20791 -> 14431 s, shuffle 2.96 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 464 -> 328 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 3724 -> 2557 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 307 -> 205 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -47,16 +47,15 @@ def with_named_features(files: DataFrame, all_lint_rules: bool = False) -> DataF
     features count the wider catalogue too, and the struct ``core_lint`` keeps the usual ones.
     """
     wider = lint_catalogue.PARTS if all_lint_rules else {}
-    wider_roles = lint_catalogue.ROLES if all_lint_rules else ()
     rows = (
         parse(files, **(metrics.PARTS | structure.PARTS | lint.PARTS | wider))
         .transform(metrics.add_metrics)
         .transform(structure.add_structure)
-        .transform(scopes.resolve_names, *lint.ROLES, *wider_roles)
+        .transform(scopes.resolve_names, *lint.ROLES)
         .transform(lint.add_lint_counts, is_resolved=True)
     )
     if all_lint_rules:
-        rows = lint_catalogue.add_to_lint_counts(rows, is_resolved=True)
+        rows = lint_catalogue.add_to_lint_counts(rows)
     return rows.drop("syntax", "names")
 
 

@@ -9,13 +9,12 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeassay.operators import lint, lint_constructs, lint_variables, scopes
+from codeassay.operators import lint, lint_constructs, lint_variables
 from codeassay.operators.findings import Check, Rule, as_findings, combined
 from codeassay.operators.syntax import parse
 from codeassay.schemas import LINT_COLUMNS
 
 PARTS = lint_variables.PARTS | lint_constructs.PARTS
-ROLES = tuple(lint_variables.ROLES)
 _FAMILIES = (lint_variables, lint_constructs)
 
 UNBOUND_READS = ("use_before_assignment", "use_after_delete")
@@ -65,19 +64,19 @@ def catalogue_findings(files: DataFrame, *titles: str) -> DataFrame:
     families = [family for family in _FAMILIES if wanted & {*family.check().rules}]
     rows = parse(files, **{name: part for each in families for name, part in each.PARTS.items()})
     if lint_variables in families:
-        rows = scopes.resolve_names(rows, *lint_variables.ROLES)
+        rows = lint_variables.resolve_suspects(rows)
     hits, rules = combined(*(family.check() for family in families))
     found = rows.select("file_id", F.inline(hits)).where(F.col("lint_rule").isin(sorted(wanted)))
     return as_findings(found, rules)
 
 
-def add_to_lint_counts(counted: DataFrame, is_resolved: bool = False) -> DataFrame:
+def add_to_lint_counts(counted: DataFrame) -> DataFrame:
     """Count the catalogue's findings into the lint features of rows parsed with ``PARTS``.
 
-    The struct ``core_lint`` keeps the features as they were. ``is_resolved`` says that the rows
-    already have their ``names`` for the ``ROLES``.
+    The struct ``core_lint`` keeps the features as they were. ``syntax`` is used up and dropped.
     """
     rows = counted.withColumn("core_lint", F.struct(*LINT_COLUMNS))
-    resolved = rows if is_resolved else scopes.resolve_names(rows, *ROLES)
+    resolved = lint_variables.resolve_suspects(rows)
     so_far = F.col("lint_errors"), F.col("lint_total")
-    return lint.count_hits(resolved, _whole_catalogue(), so_far=so_far).select(rows.columns)
+    recounted = lint.count_hits(resolved, _whole_catalogue(), so_far=so_far)
+    return recounted.select(rows.columns).drop("syntax")

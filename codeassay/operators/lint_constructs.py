@@ -38,21 +38,70 @@ _CHECKED = {
 }
 _FOLLOWED = {**_CHECKED, ast.Expr: ["value"], ast.Attribute: ["value"], ast.ExceptHandler: ["type"]}
 
+
+def _has_repeats(values: list) -> bool:
+    return len(set(values)) < len(values)
+
+
+def _parameter_names(node: ast.arguments) -> list[str]:
+    parameters = *node.posonlyargs, *node.args, node.vararg, *node.kwonlyargs, node.kwarg
+    return [parameter.arg for parameter in parameters if parameter]
+
+
+def _rough_key(key: ast.expr | None) -> object:
+    """Equal for equal dictionary keys: a constant's value, a name, or else just the kind."""
+    return key.value if type(key) is ast.Constant else getattr(key, "id", type(key))
+
+
+def _may_test_identity_of_literal(node: ast.Compare) -> bool:
+    return not {ast.Is, ast.IsNot}.isdisjoint(map(type, node.ops)) and any(
+        type(side) is ast.Tuple or (type(side) is ast.Constant and side.value is not None)
+        for side in (node.left, *node.comparators)
+    )
+
+
+def _raised_name(node: ast.Raise) -> str | None:
+    return getattr(getattr(node.exc, "func", node.exc), "id", None)
+
+
+def _opening(body: list[ast.stmt]) -> list[ast.stmt]:
+    """A module's statements, up to the first that can be neither docstring nor future import."""
+    for count, statement in enumerate(body, 1):
+        if type(statement) is not ast.Expr and getattr(statement, "module", None) != "__future__":
+            return body[:count]
+    return body
+
+
 # Fetching a node costs more than testing it, so common kinds come only in the shapes that some rule
 # is about. A new rule about one of these kinds may need its condition widened.
 _SHAPES = {
-    ast.Return: lambda _, place: place.scope.kind != "function",
+    **dict.fromkeys(
+        (ast.Return, ast.Yield, ast.YieldFrom, ast.Await),
+        lambda _, place: place.scope.kind != "function",
+    ),
+    **dict.fromkeys((ast.Break, ast.Continue), lambda _, place: not place.in_loop),
     **dict.fromkeys((ast.Assert, ast.If, ast.IfExp), lambda node, _: type(node.test) is ast.Tuple),
     **dict.fromkeys((ast.Tuple, ast.List), lambda node, _: ast.Starred in map(type, node.elts)),
     ast.ImportFrom: lambda node, _: node.module == "__future__",
-    ast.Compare: lambda node, _: not {ast.Is, ast.IsNot}.isdisjoint(map(type, node.ops)),
+    ast.Try: lambda node, _: len(node.handlers) > 1,
+    ast.Raise: lambda node, _: _raised_name(node) == "NotImplemented",
+    ast.Compare: lambda node, _: _may_test_identity_of_literal(node),
     ast.BinOp: lambda node, _: (type(node.left), type(node.op))
     in ((ast.Constant, ast.Mod), (ast.Name, ast.RShift)),
     ast.Call: lambda node, _: getattr(node.func, "attr", None) == "format",
+    ast.JoinedStr: lambda node, _: ast.FormattedValue not in map(type, node.values),
+    ast.Dict: lambda node, _: _has_repeats([_rough_key(key) for key in node.keys]),
+    ast.arguments: lambda node, _: _has_repeats(_parameter_names(node)),
 }
 
 PARTS = {
-    "nodes": excerpts(list(_CHECKED), _FOLLOWED, [ast.Compare, ast.Dict], only_if=_SHAPES),
+    "nodes": excerpts(
+        list(_CHECKED),
+        _FOLLOWED,
+        [ast.Compare, ast.Dict],
+        only_if=_SHAPES,
+        trimmed={ast.Module: _opening},
+    ),
     "quoted_annotations": QUOTED_ANNOTATIONS,
 }
 

@@ -1,12 +1,12 @@
 """Lint rules about the order and placement of what happens to a variable.
 
-A file's mentions are grouped by variable. Each rule is a condition on one mention and on the facts
-that its group gives.
+The mentions of a file's suspect names are grouped by variable. Each rule is a condition on one
+mention and on the facts that its group gives.
 """
 
 from functools import cache, partial
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeassay.functions.arrays import count_below, first_from, grouped, holds, let, record
@@ -21,6 +21,79 @@ PARTS = {**scopes.PARTS, "guards": GUARDS, "type_statements": TYPE_STATEMENTS}
 # The lists of mentions that the rules read, and whether theirs take effect over a span.
 ROLES = {"reads": False, "bindings": True, "deletions": True, "declarations": False}
 
+# In a scope with more bindings, searching them for each read costs more than grouping all names.
+_MAX_SEARCHED_BINDINGS = 256
+
+
+def _names_with(bindings: Column, *usages: str) -> Column:
+    return F.filter(bindings, lambda binding: binding["usage"].isin(*usages))["name"]
+
+
+def _maybe_read_early(scope: Column) -> Column:
+    """The names that a scope reads ahead of the binding that it lists first for them."""
+    bindings = scope["bindings"]
+
+    def among(bound: Column) -> Column:
+        def is_early(read: Column) -> Column:
+            binding = F.get(bindings, F.array_position(bound, read["name"]).cast("int") - 1)
+            return binding["takes_effect"] > read["position"]
+
+        early = F.filter(scope["reads"], is_early)["name"]
+        return F.when(F.array_size(bound) <= _MAX_SEARCHED_BINDINGS, early).otherwise(bound)
+
+    def without_parameters(names: Column) -> Column:
+        others = F.array_except(names, _names_with(bindings, "parameter"))
+        return F.when(F.array_size(names) > 0, others).otherwise(names)
+
+    return let(let(bindings["name"], among), without_parameters)
+
+
+def _suspect_names() -> Column:
+    """The few names of a file that a rule can be about. A new rule may need this widened."""
+
+    def oddly_bound(bindings: Column) -> Column:
+        imported = F.filter(bindings, lambda binding: binding["usage"].endswith("import"))["name"]
+        return F.concat(
+            _names_with(bindings, "handler", "annotate", "star_import"),
+            F.array_intersect(imported, _names_with(bindings, "loop")),
+        )
+
+    return F.concat(
+        F.flatten(F.transform("syntax.scopes", _maybe_read_early)),
+        let(F.flatten("syntax.scopes.bindings"), oddly_bound),
+        F.flatten("syntax.scopes.deletions")["name"],
+        F.flatten("syntax.scopes.declarations")["name"],
+        # An export that reads name@scope is grouped with that variable.
+        F.transform("syntax.exports.name", lambda name: F.substring_index(name, "@", 1)),
+    )
+
+
+@cache
+def _suspect_scopes() -> Column:
+    """The scopes with only their mentions of suspect names; none if the file has no such name."""
+
+    def keeping(names: Column) -> Column:
+        def is_kept(mention: Column) -> Column:
+            return holds(names, mention["name"])
+
+        def narrowed(scope: Column) -> Column:
+            kept = {role: F.filter(scope[role], is_kept) for role in ROLES}
+            return record(kind=scope["kind"], visible=scope["visible"], **kept)
+
+        every_scope = F.transform("syntax.scopes", narrowed)
+        return F.when(F.array_size(names) > 0, every_scope).otherwise(F.array())
+
+    return let(F.sort_array(F.array_distinct(_suspect_names())), keeping)
+
+
+def resolve_suspects(parsed: DataFrame) -> DataFrame:
+    """Cut ``syntax.scopes`` down to the suspect names, and resolve those for all ``ROLES``.
+
+    What a name means depends on no other name, so the rules find what they would among all names.
+    """
+    syntax = F.col("syntax").withField("scopes", _suspect_scopes())
+    return scopes.resolve_names(parsed.withColumn("syntax", syntax), *ROLES)
+
 
 def _mentions() -> Column:
     """Every mention and export, with the ``moment`` that it takes effect and where it ``ends``."""

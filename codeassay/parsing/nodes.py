@@ -199,12 +199,14 @@ def excerpts(
     fields: Mapping[type, Sequence[str]],
     outlined: Sequence[type],
     only_if: Mapping[type, Callable[[ast.AST, Place], bool]],
+    trimmed: Mapping[type, Callable[[list[ast.AST]], list[ast.AST]]],
 ) -> Part:
     """Ask for the nodes of some kinds, each with two levels of what the given ``fields`` hold.
 
     A node's ``children`` map each such field to the list of nodes in it. The children of the
     ``outlined`` kinds also have an ``outline``. A relative import has no ``name``. Of a kind in
-    ``only_if``, just the nodes that meet its condition are fetched.
+    ``only_if``, just the nodes that meet its condition are fetched, and of one in ``trimmed``, just
+    the children that its function keeps.
     """
 
     def excerpt(node: ast.AST, levels: int, has_outline: bool = False) -> tuple:
@@ -217,6 +219,8 @@ def excerpts(
         for field in fields.get(type(node), ()):
             value = getattr(node, field) or []
             held = value if type(value) is list else [value]
+            if type(node) in trimmed:
+                held = trimmed[type(node)](held)
             children.append((field, [excerpt(child, *below) for child in held]))
         return *row, children, list(_outline(node)) if has_outline else None
 

@@ -6,8 +6,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from codeassay.operators import lint_constructs, predefined
+from codeassay.operators import lint_constructs, lint_variables, predefined, scopes
 from codeassay.operators.lint import lint_findings
 from codeassay.operators.lint_catalogue import FORMAT_STRINGS, catalogue_findings, catalogue_rules
 from codeassay.operators.syntax import parse
@@ -205,3 +206,49 @@ def test_nodes_that_no_rule_is_about_are_not_fetched(spark):
         (0, ["Module"]),
         (1, ["Module", "Compare", "Call"]),
     ]
+
+
+def test_sound_constructs_and_later_statements_are_not_fetched(spark):
+    code = (
+        '"""Doc."""\nimport os\nimport re\n'
+        "def f(a, *b):\n for c in b:\n  try: yield {'k': a, c: f'{a}'}\n"
+        "  except E: raise ValueError(a)\n  if c is None: break\n"
+    )
+    parsed = parse(code_table(spark, [code]), **lint_constructs.PARTS)
+    fetched = parsed.selectExpr("syntax.nodes.kind", "syntax.nodes[0].children.body.kind AS body")
+    assert tuples(fetched) == [(["Module"], ["Expr", "Import"])]
+
+
+def test_only_suspect_names_are_resolved(spark):
+    sound = "import os\ndef f(a):\n a = b = os.x(a)\n for c in b: print(a, c)\n"
+    parsed = parse(code_table(spark, [sound, sound + "late = late\n"]), **lint_variables.PARTS)
+    resolved = lint_variables.resolve_suspects(parsed).select(
+        "file_id", F.concat("names.reads.variable", "names.bindings.variable")
+    )
+    assert tuples(resolved) == [(0, []), (1, ["late", "late"])]
+
+
+def test_suspect_names_give_the_hits_of_all_names(spark):
+    # Made up for the test: random statements about a few names, in and around nested scopes.
+    statements = (
+        "{} = {}|{} += {}|{}: {}|{}: int = {}|print({}, {})|del {}|global {}|nonlocal {}|import {}|"
+        "import {}.m|from m import *|for {} in {}: pass|[({} := 1) for i in {}]|lambda {}: {}|"
+        "__all__ = ['{}', '{}@1']|with {} as {}: pass|try: {}\nexcept E as {}: pass|type {} = {}"
+    ).split("|")
+    draw = random.Random(1)
+
+    def block(depth):
+        chosen = draw.choices(statements, k=draw.randint(1, 3))
+        lines = "\n".join(each.format(*draw.choices("abcd", k=2)) for each in chosen).split("\n")
+        return "".join(" " * depth + line + "\n" for line in lines)
+
+    texts = [None, "", *FAULTS, *SOUND] + [
+        f"{block(0)}def f(a):\n{block(1)} {inner}:\n{block(2)}{block(1)}{block(0)}"
+        for inner in ["def g(b)", "class C"] * 400
+    ]
+    files = code_table(spark, texts)
+    parsed = parse(files.union(files.where("file_id < 5")), **lint_variables.PARTS)
+    hits = F.to_json(lint_variables.check().hits).alias("hits")
+    of_all = tuples(scopes.resolve_names(parsed, *lint_variables.ROLES).select("file_id", hits))
+    assert [file_id for file_id, _ in of_all] == sorted([*range(1, len(texts)), 1, 2, 3, 4])
+    assert tuples(lint_variables.resolve_suspects(parsed).select("file_id", hits)) == of_all
